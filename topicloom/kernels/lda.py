@@ -1,0 +1,146 @@
+"""The per-document arithmetic of latent Dirichlet allocation.
+
+Every method divides a document's count of a term among the topics in proportion to a
+document factor times a term factor. The methods differ only in how they derive the two
+factors, so inference, EM and online training all share :class:`Tiles`.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from topicloom.kernels.arrays import chunks, list_lengths, list_values, places, run_starts
+
+TILE_WIDTH = 16
+
+# Inference stops once a document's masses change by no more than this on average.
+_TOLERANCE = 1e-3
+_TINY = 1e-100
+_BLOCK_SLOTS = 32_768
+
+# Coefficients of the digamma function's asymptotic series in 1/x**2, highest power first.
+_DIGAMMA_SERIES = (1 / 12, -691 / 32760, 1 / 132, -1 / 240, 1 / 252, -1 / 120, 1 / 12, 0.0)
+_DIGAMMA_SHIFT = 6
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function of positive numbers, accurate to about 1e-13."""
+    shifted = x + _DIGAMMA_SHIFT
+    series = np.polyval(_DIGAMMA_SERIES, 1 / (shifted * shifted))
+    recurrence = sum(1 / (x + step) for step in range(_DIGAMMA_SHIFT))
+    return np.log(shifted) - 0.5 / shifted - series - recurrence
+
+
+def affinities(weights: np.ndarray) -> np.ndarray:
+    """Variational term factors of a terms-by-topics matrix of pseudo-counts.
+
+    Only the ratios within a term matter, so each term is scaled to a maximum of 1. That keeps
+    terms that are rare in every topic from underflowing.
+    """
+    weights = np.maximum(weights, _TINY)
+    logs = digamma(weights) - digamma(weights.sum(axis=0))
+    return np.exp(logs - logs.max(axis=1, keepdims=True))
+
+
+def probabilities(weights: np.ndarray) -> np.ndarray:
+    """Each term's share of each topic's pseudo-counts."""
+    return weights / np.maximum(weights.sum(axis=0), _TINY)
+
+
+class Tiles(NamedTuple):
+    """Term counts of non-empty documents, each padded to whole tiles of equal width.
+
+    Equal widths turn the sparse products into batched matrix multiplications. No tile is shared,
+    so a document's result does not depend on its batch, down to the last bit.
+    """
+
+    terms: np.ndarray
+    counts: np.ndarray
+    per_document: np.ndarray
+
+    @classmethod
+    def pack(cls, lengths: np.ndarray, term_ids: np.ndarray, counts: np.ndarray) -> "Tiles":
+        """Tile sparse rows that lie end to end. Rows of length 0 are left out."""
+        lengths = lengths[lengths > 0]
+        per_document = -(-lengths // TILE_WIDTH)
+        slots = np.repeat(run_starts(per_document) * TILE_WIDTH, lengths) + places(lengths)
+        padded = np.zeros((2, per_document.sum() * TILE_WIDTH), np.int32)
+        padded[:, slots] = term_ids, counts
+        return cls(*padded.reshape(2, -1, TILE_WIDTH), per_document)
+
+    def spread(self, by_document: np.ndarray) -> np.ndarray:
+        """Repeat each document's entry for all of its tiles."""
+        return np.repeat(by_document, self.per_document, axis=0)
+
+    def gather(self, by_tile: np.ndarray) -> np.ndarray:
+        """Add up the entries of each document's tiles."""
+        return np.add.reduceat(by_tile, run_starts(self.per_document), axis=0)
+
+    def token_counts(self) -> np.ndarray:
+        return self.gather(self.counts.sum(axis=1))
+
+    def log_likelihoods(self, mixtures: np.ndarray, by_topic: np.ndarray) -> np.ndarray:
+        """Each document's log-probability, given the probability of every term in every topic."""
+        logs = np.log(self.totals(mixtures, by_topic[self.terms]))
+        return self.gather((self.counts * logs).sum(axis=1))
+
+    def totals(self, document_factors: np.ndarray, tiled_factors: np.ndarray) -> np.ndarray:
+        """For every slot, the sum over topics of document factor times term factor."""
+        return (tiled_factors @ self.spread(document_factors)[:, :, None])[:, :, 0] + _TINY
+
+    def document_shares(
+        self, document_factors: np.ndarray, tiled_factors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What each topic receives from each document, and every slot's count over its total."""
+        scales = self.counts / self.totals(document_factors, tiled_factors)
+        received = self.gather((scales[:, None, :] @ tiled_factors)[:, 0, :])
+        return document_factors * received, scales
+
+    def divide(
+        self, document_factors: np.ndarray, term_factors: np.ndarray, term_sums: np.ndarray
+    ) -> np.ndarray:
+        """Divide all counts among the topics and return the documents-by-topics shares.
+
+        ``term_sums`` (topics by terms) is added to in place. Times the term factors, it gives the
+        shares by term, so that product is taken once per pass instead of once per batch.
+        """
+        shares, scales = self.document_shares(document_factors, term_factors[self.terms])
+        terms = self.terms.ravel().astype(np.intp)
+        for sums, factors in zip(term_sums, self.spread(document_factors).T):
+            np.add.at(sums, terms, (scales * factors[:, None]).ravel())
+        return shares
+
+
+def tile_blocks(term_ids: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, Tiles]]:
+    """Cut a batch of count vectors into cache-sized blocks: the non-empty rows and their tiles."""
+    lengths = list_lengths(term_ids)
+    for block in chunks(lengths + TILE_WIDTH // 2, _BLOCK_SLOTS):
+        rows = block.start + np.flatnonzero(lengths[block])
+        if len(rows):
+            values = list_values(term_ids[block]), list_values(counts[block])
+            yield rows, Tiles.pack(lengths[block], *values)
+
+
+def fit_masses(tiles: Tiles, term_factors: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+    """Each document's variational topic masses, iterated from 1 until they settle."""
+    result = np.empty((len(tiles.per_document), len(alpha)))
+    masses = np.ones_like(result)
+    documents = np.arange(len(result))
+    unsettled = np.ones(len(result), bool)
+    tiled_factors = term_factors[tiles.terms]
+    while len(documents):
+        previous = masses
+        masses = alpha + tiles.document_shares(np.exp(digamma(masses)), tiled_factors)[0]
+        settled = unsettled & ~(np.abs(masses - previous).mean(axis=1) > _TOLERANCE)
+        result[documents[settled]] = masses[settled]
+        unsettled &= ~settled
+        # Dropping settled documents copies the tiles, so it waits until enough have settled.
+        if unsettled.mean() < 0.7:
+            kept = tiles.spread(unsettled)
+            tiles = Tiles(tiles.terms[kept], tiles.counts[kept], tiles.per_document[unsettled])
+            tiled_factors = tiled_factors[kept]
+            documents, masses = documents[unsettled], masses[unsettled]
+            unsettled = unsettled[unsettled]
+    return result
