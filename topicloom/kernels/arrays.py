@@ -11,7 +11,7 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 def list_lengths(lists: ArrowColumn) -> np.ndarray:
     """The length of every list, with 0 for a null."""
-    return pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
 def list_values(lists: ArrowColumn) -> np.ndarray:
@@ -19,6 +19,12 @@ def list_values(lists: ArrowColumn) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def list_sums(lists: ArrowColumn) -> np.ndarray:
+    """The sum of every list of integers."""
+    running = np.concatenate([[0], np.cumsum(list_values(lists))])
+    return np.diff(running[np.cumsum(list_lengths(lists))], prepend=0)
+
+
 def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])

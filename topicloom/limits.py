@@ -22,7 +22,8 @@ BROADCAST_BYTES = Limit("spark.topicloom.broadcastBytes", 64 << 20)
 # Stored vectors, and queries, that one step of a partitioned neighbour search holds in memory.
 CELL_ROWS = Limit("spark.topicloom.cellRows", 100_000)
 
-# Topics times terms. Every task holds the whole topic matrix, so larger models are refused.
+# Terms, and topics times terms. Every task holds the whole model, so larger ones are refused.
+MODEL_TERMS = Limit("spark.topicloom.modelTerms", 2_000_000)
 MODEL_WEIGHTS = Limit("spark.topicloom.modelWeights", 50_000_000)
 
 # Partial sums of a training pass are merged on the executors until they fit in this size.

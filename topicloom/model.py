@@ -1,6 +1,7 @@
 """A topic model together with everything needed to read new text the way it was trained."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -9,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.kernels.arrays import from_matrix, to_matrix
-from topicloom.limits import MODEL_WEIGHTS
+from topicloom.limits import MODEL_TERMS, MODEL_WEIGHTS
 from topicloom.operators.terms import Tokenizer
-from topicloom.operators.vocabulary import check_vocabulary
 
 TOPICS_SCHEMA = "topic_id bigint, alpha double, weights array<double>"
 
@@ -48,11 +48,26 @@ class TopicModel:
     def spark(self) -> SparkSession:
         return self.topics.sparkSession
 
+    @cached_property
+    def _terms(self) -> pa.Table:
+        """The vocabulary, collected within the size limit and checked."""
+        marked = self.tokenizer.with_is_term(self.vocabulary.select("term_id", "term"))
+        terms = marked.limit(MODEL_TERMS.of(self.spark) + 1).toArrow()
+        check_model_size(self.spark, 1, len(terms))
+        if not len(terms):
+            raise ValueError("the vocabulary is empty")
+        gapless = np.array_equal(np.sort(terms["term_id"].to_numpy()), np.arange(len(terms)))
+        if not gapless or len(terms["term"].unique()) != len(terms):
+            raise ValueError("terms and ids must pair one to one without gaps")
+        return terms
+
+    def countable_terms(self) -> pa.Table:
+        """Collect the vocabulary entries that the text settings still accept as terms."""
+        return self._terms.filter(self._terms["is_term"])
+
     def parameters(self) -> Parameters:
         """Collect the topics, after checking that they fit the vocabulary and the size limit."""
-        term_count = check_vocabulary(self.vocabulary)
-        if not term_count:
-            raise ValueError("the vocabulary is empty")
+        term_count = len(self._terms)
         fitting = F.when(F.size("weights") == term_count, F.col("weights"))
         topics = (
             self.topics.select("topic_id", "alpha", fitting.alias("weights"))
@@ -77,8 +92,6 @@ class TopicModel:
 
 def check_model_size(spark: SparkSession, topic_count: int, term_count: int) -> None:
     """Refuse a topic matrix that is too large to give to every task."""
-    if topic_count * term_count > MODEL_WEIGHTS.of(spark):
-        raise ValueError(
-            f"{topic_count} topics of {term_count} terms exceed {MODEL_WEIGHTS.key}; "
-            "choose a smaller vocabulary or raise that setting"
-        )
+    for limit, size in ((MODEL_TERMS, term_count), (MODEL_WEIGHTS, topic_count * term_count)):
+        if size > limit.of(spark):
+            raise ValueError(f"the model exceeds {limit.key}; use fewer terms or raise that setting")

@@ -1,9 +1,9 @@
 """Fitting topics by expectation-maximization, with checkpoints that a later run can resume.
 
 Documents never move. Each iteration broadcasts the topics, updates the documents' topic masses
-where they are cached, and adds up one topics-by-terms array per task. The state between two
-iterations is a single table with two kinds of row: blocks of documents, and the partial sums
-that define the topics. Writing that table is therefore a complete checkpoint.
+where they are cached, and adds up one terms-by-topics array per task. The state between two
+iterations is a single table with two kinds of row: blocks of documents with their masses, and the
+partial sums that make up the topics. Writing that table is therefore a complete checkpoint.
 """
 
 import hashlib
@@ -17,22 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.kernels.lda import TILE_WIDTH, Tiles, tile_blocks
-from topicloom.operators.partial_sums import PARTIAL_SCHEMA, add_up, to_partial
+from topicloom.cluster import checkpoint
+from topicloom.kernels.sparse import CountBlock, count_blocks
+from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
 from topicloom.sources.files import VersionedFolder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_BLOCK_COLUMNS = ["terms", "counts", "per_document", "masses"]
-_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_COLUMNS)
-_STATE_SCHEMA = f"{_BLOCK_SCHEMA}, {PARTIAL_SCHEMA}"
-_STATE_TYPES = pa.schema(
-    dict.fromkeys(_BLOCK_COLUMNS, pa.binary())
-    | {"source": pa.int32(), "start": pa.int64(), "sums": pa.binary()}
-)
+_STATE_SCHEMA = f"block binary, masses binary, {PARTIAL_SCHEMA}"
+_STATE_TYPES = pa.schema({"block": pa.binary(), "masses": pa.binary(), **PARTIAL_TYPES})
 
-# Blocks are large rows, and a Parquet reader decodes a whole row group of them at once.
-_ROW_GROUP_BYTES = 16 << 20
+# Blocks are large rows, and Parquet holds a whole row group of them in memory at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
@@ -50,46 +46,49 @@ class ExpectationMaximization:
     checkpoint_folder: str | None = None
 
     def fit(self, vectors: DataFrame, start: np.ndarray) -> np.ndarray:
-        """Terms-by-topics masses fitted to ``(term_ids, term_counts)`` rows from given ones."""
-        spark = vectors.sparkSession
+        """Terms-by-topics masses fitted to ``(term_ids, term_counts)`` rows from given ones.
+
+        The work is done in the precision of ``start``.
+        """
+        spark, vectors = vectors.sparkSession, vectors.select("term_ids", "term_counts")
         folder = VersionedFolder(spark, self.checkpoint_folder or scratch_folder(spark, "training"))
-        run = self._fingerprint(vectors, start) if self.checkpoint_folder else "run"
-        done = self._iterations_done(folder, run)
-        if done:
+        run = self._fingerprint(vectors, start) if self.checkpoint_folder else "scratch"
+        if done := self._iterations_done(folder, run):
             logger.info("resuming training after iteration %d", done)
             state = _read_checkpoint(folder)
-            weights = _topics(state, state.agg(F.max("source")).first()[0] + 1, start.shape)
+            weights = add_up(state, state.agg(F.max("source")).first()[0] + 1, like=start)
         else:
-            state = vectors.select("term_ids", "term_counts").mapInArrow(_pack, _BLOCK_SCHEMA)
-            weights = start
+            state, weights = checkpoint(vectors.mapInArrow(_pack, _STATE_SCHEMA)), start
         tasks = state.rdd.getNumPartitions()
 
         for iteration in range(done + 1, self.iterations + 1):
             factors = spark.sparkContext.broadcast(self._term_factors(weights))
             previous, state = state, _iterate(state, factors, self.doc_concentration - 1)
-            needed_later = iteration < self.iterations
             try:
-                if iteration % self.checkpoint_interval == 0 and (
-                    needed_later or self.checkpoint_folder
-                ):
+                if self._checkpoints_after(iteration):
                     state = _write_checkpoint(state, folder, f"{run}.{iteration}")
-                    weights = _topics(state, tasks, start.shape)
-                    tasks = state.rdd.getNumPartitions()
+                    weights, tasks = add_up(state, tasks, like=start), state.rdd.getNumPartitions()
                 else:
-                    weights = _topics(state.persist() if needed_later else state, tasks, start.shape)
+                    state = state.persist() if iteration < self.iterations else state
+                    weights = add_up(state, tasks, like=start)
             finally:
-                # Both stay recomputable, which a lost executor's blocks depend on.
+                # The broadcast is not destroyed: blocks lost with an executor are computed again.
                 previous.unpersist()
                 factors.unpersist()
         return weights
 
     def _term_factors(self, weights: np.ndarray) -> np.ndarray:
         smoothing = self.topic_concentration - 1
-        return (weights + smoothing) / (weights.sum(axis=0) + smoothing * len(weights))
+        totals = weights.sum(axis=0, dtype=float) + smoothing * len(weights)
+        return (weights + smoothing) / totals.astype(weights.dtype)
+
+    def _checkpoints_after(self, iteration: int) -> bool:
+        of_use = iteration < self.iterations or self.checkpoint_folder is not None
+        return of_use and iteration % self.checkpoint_interval == 0
 
     def _fingerprint(self, vectors: DataFrame, start: np.ndarray) -> str:
         """Identifies the inputs, so that no run resumes from the checkpoint of another."""
-        content = F.xxhash64("term_ids", "term_counts").cast("decimal(38,0)")
+        content = F.xxhash64(*vectors.columns).cast("decimal(38,0)")
         corpus = tuple(vectors.agg(F.count("*"), F.sum(content)).first())
         settings = repr((corpus, self.doc_concentration, self.topic_concentration, start.shape))
         return hashlib.sha256(settings.encode() + start.tobytes()).hexdigest()[:16]
@@ -103,11 +102,10 @@ class ExpectationMaximization:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn count vectors into blocks of tiles, whose documents have no topic masses yet."""
+    """Turn count vectors into blocks whose documents have no topic masses yet."""
     for batch in batches:
-        for _, tiles in tile_blocks(*batch.columns):
-            values = [*(array.astype(np.int32).tobytes() for array in tiles), None]
-            yield pa.record_batch([pa.array([value], pa.binary()) for value in values], _BLOCK_COLUMNS)
+        for block in count_blocks(*batch.columns):
+            yield _state_rows([{"block": block.to_bytes()}])
 
 
 def _iterate(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> DataFrame:
@@ -115,40 +113,27 @@ def _iterate(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> Data
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         term_factors = factors.value
-        term_sums = np.zeros(term_factors.T.shape)
-        for batch in batches:
-            updated = []
-            for *arrays, masses in zip(*batch.columns):
-                terms, counts, per_document = (np.frombuffer(a.as_buffer(), np.int32) for a in arrays)
-                tiles = Tiles(terms.reshape(-1, TILE_WIDTH), counts.reshape(-1, TILE_WIDTH), per_document)
-                document_factors = np.full((len(per_document), len(term_sums)), doc_smoothing, float)
-                if masses.is_valid:
-                    document_factors += np.frombuffer(masses.as_buffer()).reshape(-1, len(term_sums))
-                updated.append(tiles.divide(document_factors, term_factors, term_sums).tobytes())
-            yield _as_state(batch.drop_columns("masses").append_column("masses", pa.array(updated)))
-        yield _as_state(to_partial(term_sums.T * term_factors))
-
-    blocks = state.where(F.col("terms").isNotNull()).select(_BLOCK_COLUMNS)
-    return blocks.mapInArrow(step, _STATE_SCHEMA)
-
+        term_masses = np.zeros_like(term_factors)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            block = CountBlock.from_bytes(row["block"])
+            masses = np.zeros((block.document_count, term_factors.shape[1]), term_factors.dtype)
+            before = np.frombuffer(row["masses"], masses.dtype) if row["masses"] else masses
+            document_factors = before.reshape(masses.shape) + doc_smoothing
+            block.by_document.add_shares(document_factors, term_factors, masses)
+            block.by_term.add_shares(term_factors, document_factors, term_masses)
+            yield _state_rows([{"block": row["block"], "masses": masses.tobytes()}])
+        yield _state_rows(partial_rows(term_masses))
 
-def _as_state(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Fill the columns of the other kind of row with nulls."""
-    columns = [
-        rows[field.name] if field.name in rows.column_names else pa.nulls(len(rows), field.type)
-        for field in _STATE_TYPES
-    ]
-    return pa.record_batch(columns, schema=_STATE_TYPES)
+    return state.where("block IS NOT NULL").select("block", "masses").mapInArrow(step, _STATE_SCHEMA)
 
 
-def _topics(state: DataFrame, tasks: int, shape: tuple[int, ...]) -> np.ndarray:
-    partials = state.where(F.col("source").isNotNull()).select("source", "start", "sums")
-    return add_up(partials, tasks, shape)
+def _state_rows(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, _STATE_TYPES)
 
 
 def _write_checkpoint(state: DataFrame, folder: VersionedFolder, label: str) -> DataFrame:
     with folder.new_version(label=label) as path:
-        state.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        state.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(path)
     folder.drop_superseded()
     return _read_checkpoint(folder)
 

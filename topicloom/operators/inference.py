@@ -1,16 +1,16 @@
 """Topic mixtures of documents under a fixed model."""
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import share, with_column_once
-from topicloom.kernels.arrays import from_matrix
-from topicloom.kernels.lda import Tiles, affinities, fit_masses, probabilities, tile_blocks
+from topicloom.kernels.arrays import from_matrix, list_sums
 from topicloom.kernels.terms import TermCounter
+from topicloom.kernels.variational import affinities, log_likelihoods, probabilities, topic_masses
 from topicloom.model import TopicModel
 
 
@@ -25,53 +25,49 @@ class Scorer:
         self.model = model
         self._weights, alpha = model.parameters()
         self.topic_count = len(alpha)
-        counter = TermCounter(model.tokenizer.only_terms(model.vocabulary).toArrow())
-        self._shared = share(model.spark, _Inference(counter, affinities(self._weights), alpha))
+        counter = TermCounter(model.countable_terms())
+        self._inference = share(model.spark, _Inference(counter, affinities(self._weights), alpha))
 
     def with_mixtures(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``known_tokens`` and ``theta``, the weights by topic id."""
-        shared = self._shared
+        inference = self._inference
 
         @F.arrow_udf("known_tokens bigint, theta array<double>")
         def score(texts: pa.Array) -> pa.Array:
-            tokens = np.zeros(len(texts), np.int64)
-            mixtures = np.zeros((len(texts), len(shared.value.alpha)))
-            for rows, tiles, theta in shared.value.mixtures(texts):
-                tokens[rows], mixtures[rows] = tiles.token_counts(), theta
-            columns = [tokens, from_matrix(mixtures)]
+            _, counts, mixtures = inference.value.run(texts)
+            columns = [list_sums(counts), from_matrix(mixtures)]
             return pa.StructArray.from_arrays(columns, ["known_tokens", "theta"])
 
-        return _replace_text(documents, score)
+        return _replace_text(documents, score("text"))
 
     def with_fit(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``known_tokens`` and their ``log_likelihood`` under its mixture."""
-        shared = self._shared
+        inference = self._inference
         by_topic = share(self.model.spark, probabilities(self._weights))
 
         @F.arrow_udf("known_tokens bigint, log_likelihood double")
         def score(texts: pa.Array) -> pa.Array:
-            tokens, fit = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            for rows, tiles, theta in shared.value.mixtures(texts):
-                tokens[rows] = tiles.token_counts()
-                fit[rows] = tiles.log_likelihoods(theta, by_topic.value)
-            return pa.StructArray.from_arrays([tokens, fit], ["known_tokens", "log_likelihood"])
+            term_ids, counts, mixtures = inference.value.run(texts)
+            columns = [list_sums(counts), log_likelihoods(term_ids, counts, by_topic.value, mixtures)]
+            return pa.StructArray.from_arrays(columns, ["known_tokens", "log_likelihood"])
 
-        return _replace_text(documents, score)
+        return _replace_text(documents, score("text"))
 
 
-class _Inference:
+class _Inference(NamedTuple):
     """The part of a model that tasks need."""
 
-    def __init__(self, counter: TermCounter, term_factors: np.ndarray, alpha: np.ndarray):
-        self.counter, self.term_factors, self.alpha = counter, term_factors, alpha
+    counter: TermCounter
+    term_factors: np.ndarray
+    alpha: np.ndarray
 
-    def mixtures(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, Tiles, np.ndarray]]:
-        """Block by block: the rows that have known terms, their counts and their mixtures."""
-        for rows, tiles in tile_blocks(*self.counter(texts).flatten()):
-            masses = fit_masses(tiles, self.term_factors, self.alpha)
-            yield rows, tiles, masses / masses.sum(axis=1, keepdims=True)
+    def run(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The texts' term ids, term counts and mixtures."""
+        term_ids, counts = self.counter(texts).flatten()
+        masses = topic_masses(term_ids, counts, self.term_factors, self.alpha)
+        totals = masses.sum(axis=1, keepdims=True)
+        return term_ids, counts, np.divide(masses, totals, out=masses, where=totals > 0)
 
 
-def _replace_text(documents: DataFrame, score) -> DataFrame:
-    scored = with_column_once(documents, "score", score("text"))
-    return scored.select("*", "score.*").drop("text", "score")
+def _replace_text(documents: DataFrame, score: Column) -> DataFrame:
+    return with_column_once(documents, "score", score).select("*", "score.*").drop("text", "score")

@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicloom.kernels.lda import affinities, digamma, fit_masses, tile_blocks
+from topicloom.kernels.arrays import list_lengths, list_values, owners
+from topicloom.kernels.sparse import SparseRows
+from topicloom.kernels.variational import affinities, digamma, topic_masses
 from topicloom.model import Parameters
-from topicloom.operators.partial_sums import PARTIAL_SCHEMA, add_up, to_partial
+from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
 
 # Iteration t moves the topics (offset + t) ** -decay of the way to what its batch suggests.
 _LEARNING_OFFSET = 64
@@ -28,7 +30,7 @@ class OnlineVariational:
 
     def fit(self, vectors: DataFrame, start: np.ndarray) -> np.ndarray:
         """Terms-by-topics pseudo-counts fitted to ``(term_ids, term_counts)`` rows."""
-        weights, alpha = start, np.full(start.shape[1], self.doc_concentration)
+        weights, alpha = start.astype(float), np.full(start.shape[1], self.doc_concentration)
         seeds = np.random.default_rng(self.seed).integers(1 << 62, size=self.iterations)
         vectors = vectors.select("term_ids", "term_counts").persist()
         try:
@@ -50,7 +52,7 @@ def absorb(parameters: Parameters, vectors: DataFrame) -> Parameters:
 
     A batch moves the topics in proportion to its tokens, so a tiny one cannot upset them.
     """
-    weights = parameters.weights
+    weights, vectors = parameters.weights, vectors.select("term_ids", "term_counts")
     grown = weights + _expected_counts(vectors, vectors.rdd.getNumPartitions(), parameters)
     return Parameters(grown * (weights.sum() / grown.sum()), parameters.alpha)
 
@@ -58,18 +60,20 @@ def absorb(parameters: Parameters, vectors: DataFrame) -> Parameters:
 def _expected_counts(vectors: DataFrame, tasks: int, parameters: Parameters) -> np.ndarray:
     """How many of each term's occurrences in the documents each topic accounts for."""
     weights, alpha = parameters
-    factors = vectors.sparkSession.sparkContext.broadcast(term_factors := affinities(weights))
+    factors = vectors.sparkSession.sparkContext.broadcast(affinities(weights))
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term_sums = np.zeros(factors.value.T.shape)
+        expected = np.zeros_like(factors.value)
         for batch in batches:
-            for _, tiles in tile_blocks(*batch.columns):
-                masses = fit_masses(tiles, factors.value, alpha)
-                tiles.divide(np.exp(digamma(masses)), factors.value, term_sums)
-        yield to_partial(term_sums.T)
+            term_ids, counts = batch.filter(list_lengths(batch["term_ids"]) > 0).columns
+            if len(term_ids):
+                masses = topic_masses(term_ids, counts, factors.value, alpha)
+                documents = owners(list_lengths(term_ids))
+                by_term = SparseRows.of(list_values(term_ids), documents, list_values(counts))
+                by_term.add_shares(factors.value, np.exp(digamma(masses)), expected)
+        yield pa.RecordBatch.from_pylist(partial_rows(expected), pa.schema(PARTIAL_TYPES))
 
-    partials = vectors.select("term_ids", "term_counts").mapInArrow(sum_in_task, PARTIAL_SCHEMA)
     try:
-        return term_factors * add_up(partials, tasks, weights.shape)
+        return add_up(vectors.mapInArrow(sum_in_task, PARTIAL_SCHEMA), tasks, like=weights)
     finally:
         factors.destroy()

@@ -1,6 +1,7 @@
 """Adding up one model-sized array per task, however many tasks there are."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,52 +12,45 @@ from pyspark.sql import functions as F
 from topicloom.limits import COLLECT_BYTES
 
 PARTIAL_SCHEMA = "source int, start bigint, sums binary"
+PARTIAL_TYPES = {"source": pa.int32(), "start": pa.int64(), "sums": pa.binary()}
 
 _SLICE_VALUES = 1 << 18
 _FAN_IN = 32
 
 
-def to_partial(sums: np.ndarray) -> pa.RecordBatch:
-    """The running task's array as rows of :data:`PARTIAL_SCHEMA`."""
-    values = sums.ravel()
-    starts = range(0, len(values), _SLICE_VALUES)
-    return pa.record_batch(
-        {
-            "source": pa.array([TaskContext.get().partitionId()] * len(starts), pa.int32()),
-            "start": pa.array(starts, pa.int64()),
-            "sums": [values[start : start + _SLICE_VALUES].tobytes() for start in starts],
-        }
-    )
+def partial_rows(sums: np.ndarray) -> list[dict]:
+    """The running task's array, cut into rows of :data:`PARTIAL_SCHEMA`."""
+    source, values = TaskContext.get().partitionId(), sums.ravel()
+    return [
+        {"source": source, "start": start, "sums": values[start : start + _SLICE_VALUES].tobytes()}
+        for start in range(0, len(values), _SLICE_VALUES)
+    ]
 
 
-def add_up(partials: DataFrame, sources: int, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of the arrays of ``sources`` tasks.
+def add_up(rows: DataFrame, sources: int, like: np.ndarray) -> np.ndarray:
+    """The sum of the arrays of ``sources`` tasks, which have the shape and type of ``like``.
 
     While they are too large to collect, they are merged on the executors, slice by slice and
-    32 at a time.
+    32 at a time. Rows of other kinds are ignored.
     """
-    size = math.prod(shape)
-    while sources > 1 and sources * size * 8 > COLLECT_BYTES.of(partials.sparkSession):
-        sources = math.ceil(sources / _FAN_IN)
-        partials = (
-            partials.withColumn("target", F.col("source") % sources)
-            .groupBy("target", "start")
-            .applyInArrow(_merge, PARTIAL_SCHEMA)
-        )
-    total = np.zeros(size)
-    for start, values in _slices(partials.toArrow()):
-        total[start : start + len(values)] += values
-    return total.reshape(shape)
+    dtype = like.dtype
 
+    def merge(group: pa.Table) -> pa.Table:
+        merged = sum(values for _, values in _slices(group, dtype)).tobytes()
+        return pa.table({"source": group["target"][:1], "start": group["start"][:1], "sums": [merged]})
 
-def _merge(group: pa.Table) -> pa.Table:
-    total = sum(values for _, values in _slices(group))
-    return pa.table(
-        {"source": group["target"][:1], "start": group["start"][:1], "sums": [total.tobytes()]}
-    )
+    partials = rows.where("source IS NOT NULL").selectExpr(*PARTIAL_TYPES)
+    while sources > 1 and sources * like.nbytes > COLLECT_BYTES.of(rows.sparkSession):
+        sources = math.ceil(sources / _FAN_IN)
+        targets = partials.withColumn("target", F.col("source") % sources)
+        partials = targets.groupBy("target", "start").applyInArrow(merge, PARTIAL_SCHEMA)
+    total = np.zeros(like.size, dtype)
+    for start, values in _slices(partials.toArrow(), dtype):
+        total[start : start + len(values)] += values
+    return total.reshape(like.shape)
 
 
-def _slices(partials: pa.Table):
+def _slices(partials: pa.Table, dtype: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
     """Slices in the order of their sources, so that the floating-point sum is repeatable."""
     for row in np.argsort(partials["source"].to_numpy()):
-        yield partials["start"][row].as_py(), np.frombuffer(partials["sums"][row].as_buffer())
+        yield partials["start"][row].as_py(), np.frombuffer(partials["sums"][row].as_buffer(), dtype)

@@ -23,9 +23,17 @@ class Tokenizer:
     stopwords: DataFrame | None = None
     rule: TermRule = TermRule.CHARACTERS
 
-    def only_terms(self, table: DataFrame) -> DataFrame:
+    def with_is_term(self, words: DataFrame) -> DataFrame:
+        """Add ``is_term``, which tells whether the word in the ``term`` column really is one."""
+        is_term = self.rule.accepts(F.col("term"))
+        if self.stopwords is None:
+            return words.withColumn("is_term", is_term)
+        stopped = F.col("term").isin(self.stopwords.select("word").dropna())
+        return words.withColumn("is_term", is_term & ~stopped)
+
+    def only_terms(self, words: DataFrame) -> DataFrame:
         """The rows whose ``term`` really is one."""
-        long_enough = table.where(self.rule.accepts(F.col("term")))
+        long_enough = words.where(self.rule.accepts(F.col("term")))
         if self.stopwords is None:
             return long_enough
         stopwords = self.stopwords.select(F.col("word").alias("term"))

@@ -125,10 +125,11 @@ def fit_model(corpus: Corpus, options: TrainingOptions, start: np.ndarray | None
         fraction = min(1.0, 0.05 + 1 / corpus.document_count)
         method = OnlineVariational(options.iterations, *options.concentrations, fraction, options.seed)
     if start is None:
+        # Single precision halves the cost of EM, and matters far less than the choice of seed.
         shape = (corpus.vocabulary_size, options.topic_count)
-        start = np.random.default_rng(options.seed).gamma(100, 1 / 100, shape)
+        start = np.random.default_rng(options.seed).gamma(100, 1 / 100, shape).astype(np.float32)
     vectors = corpus.vectors.coalesce(corpus.token_count // _MIN_TOKENS_PER_TASK + 1)
     alpha = np.full(options.topic_count, method.doc_concentration)
-    topics = Parameters(method.fit(vectors, start), alpha).to_table(spark)
+    topics = Parameters(method.fit(vectors, start).astype(float), alpha).to_table(spark)
     vocabulary = corpus.vocabulary.select("term_id", "term")
     return TopicModel(topics, vocabulary, corpus.tokenizer, options.keep_letters)

@@ -3,11 +3,12 @@
 Parsers take a DataFrame with a ``line`` column and never fail on a malformed line.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import with_column_once
-from topicloom.functions.formats import parse_weights
 from topicloom.functions.text import trim_controls
 from topicloom.functions.vectors import is_mixture
 from topicloom.sources.files import VersionedFolder
@@ -15,7 +16,8 @@ from topicloom.sources.files import VersionedFolder
 # The accepted shapes of "7,word word", "(word,0)" and "(7,[0.5,1.7E-4])".
 _KEYED_LINE = r"\A([+-]?[0-9]+),([^,]++),*+\z"
 _VOCABULARY_LINE = r"(?s)\A\((.+),([0-9]+)\)\z"
-_MIXTURE_LINE = r"\A\([+-]?[0-9]+,\[([0-9.,eE+-]++)\]\)\z"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_MIXTURE_LINE = rf"\A\([+-]?[0-9]+,\[{_NUMBER}(,{_NUMBER})*\]\)\z"
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -75,7 +77,7 @@ def parse_keyed_lines(lines: DataFrame) -> DataFrame:
 
 def parse_mixture_lines(lines: DataFrame, topic_count: int) -> DataFrame:
     """Replace ``line`` by ``is_valid``, ``articleid`` and ``theta``, which are null if malformed."""
-    theta = parse_weights(F.regexp_extract("line", _MIXTURE_LINE, 1))
+    theta = F.arrow_udf(_weights_of, "array<double>")("line")
     key = F.substr(F.substring_index("line", ",", 1), F.lit(2))
     well_formed = is_mixture(F.col("theta"), topic_count)
     return _with_verdict(with_column_once(lines, "theta", theta), key, "theta", well_formed)
@@ -86,6 +88,13 @@ def valid_only(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_valid").drop("is_valid")
 
 
+def _weights_of(lines: pa.Array) -> pa.Array:
+    """The numbers of well-formed mixture lines. Arrow reads long decimals far faster than the JVM."""
+    lines = pc.if_else(pc.match_substring_regex(lines, _MIXTURE_LINE), lines, None)
+    numbers = pc.ascii_rtrim(pc.list_element(pc.split_pattern(lines, "[", max_splits=1), 1), "])")
+    return pc.split_pattern(numbers, ",").cast(pa.list_(pa.float64()))
+
+
 def _with_verdict(lines: DataFrame, key: Column, payload: str, well_formed: Column) -> DataFrame:
     articleid = F.when(well_formed, key.try_cast("long"))
     return lines.withColumn("articleid", articleid).select(
