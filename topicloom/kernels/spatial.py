@@ -11,6 +11,8 @@ _HIT = pa.struct({"high": pa.int64(), "low": pa.int64(), "neighbor_id": pa.int64
 NO_HITS = pa.array([[]], pa.list_(_HIT))
 
 _LEAF_SIZE = 512
+_SPLIT_SAMPLE = 512
+_PAIRS_PER_STEP = 4096
 _QUERIES_PER_STEP = 512
 
 
@@ -23,20 +25,35 @@ class KdTree:
 
     def __init__(self, vectors: np.ndarray, leaf_size: int, cover_space: bool = False):
         self._splits: dict[int, tuple[int, float, int]] = {}
-        self._boxes: list[np.ndarray] = []
-        nodes = [(vectors, np.outer([-np.inf, np.inf], np.ones(vectors.shape[1])))]
-        for node, (members, region) in enumerate(nodes):
-            nodes[node] = None
-            extent = np.array([members.min(axis=0), members.max(axis=0)], float)
-            self._boxes.append(region if cover_space else extent)
-            if len(members) <= leaf_size or (extent[0] == extent[1]).all():
-                continue
-            axis, cut = _widest_gap(members)
-            self._splits[node] = axis, cut, len(nodes)
-            below, above = region.copy(), region.copy()
-            below[1, axis] = above[0, axis] = cut
-            is_below = members[:, axis] <= cut
-            nodes += [(members[is_below], below), (members[~is_below], above)]
+        members = [np.arange(len(vectors))]
+        for node, rows in enumerate(members):
+            if len(rows) > leaf_size and (split := _choose_split(vectors, rows)):
+                axis, cut = split
+                self._splits[node] = axis, cut, len(members)
+                is_below = vectors[rows, axis] <= cut
+                members += [rows[is_below], rows[~is_below]]
+
+        self._lows = np.full((len(members), vectors.shape[1]), -np.inf)
+        self._highs = -self._lows
+        if cover_space:
+            self._bound_by_cuts()
+        else:
+            self._bound_by_members(vectors, members)
+
+    def _bound_by_cuts(self) -> None:
+        for node, (axis, cut, child) in self._splits.items():
+            self._lows[child : child + 2] = self._lows[node]
+            self._highs[child : child + 2] = self._highs[node]
+            self._highs[child, axis] = self._lows[child + 1, axis] = cut
+
+    def _bound_by_members(self, vectors: np.ndarray, members: list[np.ndarray]) -> None:
+        for node in reversed(range(len(members))):
+            if node in self._splits:
+                child = self._splits[node][2]
+                lows, highs = self._lows[child : child + 2], self._highs[child : child + 2]
+            else:
+                lows = highs = vectors.take(members[node], axis=0)
+            self._lows[node], self._highs[node] = lows.min(axis=0), highs.max(axis=0)
 
     def homes(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of ``vectors`` that fall into it."""
@@ -67,8 +84,8 @@ class KdTree:
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            gaps = vectors[rows].astype(float, copy=False)
-            gaps -= np.minimum(np.maximum(gaps, self._boxes[node][0]), self._boxes[node][1])
+            gaps = vectors.take(rows, axis=0).astype(float, copy=False)
+            gaps -= np.minimum(np.maximum(gaps, self._lows[node]), self._highs[node])
             near = np.einsum("ij,ij->i", gaps, gaps) <= reach[rows]
             rows = rows[near & (home[rows] != node)]
             if not len(rows):
@@ -80,17 +97,21 @@ class KdTree:
                 yield node, rows
 
 
-def _widest_gap(vectors: np.ndarray) -> tuple[int, float]:
-    """The axis of most variance, and a cut between its light and its heavy values.
+def _choose_split(vectors: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
+    """The axis of most variance and a cut between its light and heavy values, unless all are equal.
 
     Most weights of a topic mixture are close to 0, so a median would only cut through noise.
     """
-    axis = int(vectors.var(axis=0).argmax())
-    values = vectors[:, axis]
-    cut = (values.min() + values.max()) / 2
-    for _ in range(3):
-        cut = (values[values <= cut].mean() + values[values > cut].mean()) / 2
-    return axis, cut
+    for chosen in (rows[:: len(rows) // _SPLIT_SAMPLE + 1], rows):
+        sample = vectors.take(chosen, axis=0)
+        if (sample != sample[0]).any():
+            axis = int((sample - sample[0]).var(axis=0).argmax())
+            values = sample[:, axis].astype(float)
+            cut = (values.min() + values.max()) / 2
+            for _ in range(3):
+                cut = (values[values <= cut].mean() + values[values > cut].mean()) / 2
+            return axis, cut
+    return None
 
 
 class ExactSearch:
@@ -136,19 +157,23 @@ class ExactSearch:
         rows, members, squares = map(np.concatenate, zip(*shortlist))
         kept = squares <= reach[rows]
         rows, members = rows[kept], members[kept]
-        return rank_pairs(queries, rows, self._ids[members], self._vectors[members], self._k)
+        return rank_pairs(queries, rows, members, self._ids, self._vectors, self._k)
 
 
 def rank_pairs(
-    queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    queries: np.ndarray, rows: np.ndarray, members: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pa.ListArray:
-    """For each query, the ``k`` nearest of the candidates that ``rows`` pairs with it.
+    """For each query, the ``k`` nearest of the vectors that ``rows`` and ``members`` pair with it.
 
     A squared distance can pass 64 bits, so it is given exactly as ``high * 2**32 + low``.
     """
-    squares = np.square(queries[rows].astype(np.int64) - vectors)
-    carry, low = np.divmod((squares & 0xFFFFFFFF).sum(axis=1), 1 << 32)
-    high = (squares >> 32).sum(axis=1) + carry
+    ids, (high, low) = ids[members], np.empty((2, len(rows)), np.int64)
+    for start in range(0, len(rows), _PAIRS_PER_STEP):
+        step = slice(start, start + _PAIRS_PER_STEP)
+        ends = queries.take(rows[step], axis=0), vectors.take(members[step], axis=0)
+        squares = np.square(np.subtract(*ends, dtype=np.int64)).view(np.uint64)
+        carry, low[step] = np.divmod(np.einsum("ij->i", squares & 0xFFFFFFFF), 1 << 32)
+        high[step] = np.einsum("ij->i", squares >> 32) + carry
     counts = np.bincount(rows, minlength=len(queries))
     chosen = np.lexsort((ids, low, high, rows))[places(counts) < k]
     hits = pa.StructArray.from_arrays([high[chosen], low[chosen], ids[chosen]], fields=list(_HIT))

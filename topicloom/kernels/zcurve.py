@@ -1,11 +1,14 @@
 """Bit-interleaved (z-order) keys, and neighbour search along the order they define."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from topicloom.kernels.spatial import rank_pairs
 
-_QUERIES_PER_STEP = 1024
+_QUERIES_PER_STEP = 256
 
 
 def z_keys(vectors: np.ndarray, bits: int) -> np.ndarray:
@@ -19,32 +22,41 @@ def z_keys(vectors: np.ndarray, bits: int) -> np.ndarray:
     return packed.view(f"S{packed.shape[1]}").ravel()
 
 
-def search_along_curve(
-    queries: np.ndarray,
-    query_keys: np.ndarray,
-    ids: np.ndarray,
-    vectors: np.ndarray,
-    keys: np.ndarray,
-    k: int,
-    per_side: int,
+def shifted_keys(vectors: np.ndarray, bits: int, seed: int) -> np.ndarray:
+    """Keys of ``bits``-bit vectors after adding a seeded random vector, which takes one more bit."""
+    shift = np.random.default_rng(seed).integers(1 << bits, size=vectors.shape[1], dtype=np.int32)
+    return z_keys(vectors + shift, bits + 1)
+
+
+def search_along_curves(
+    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, bits: int, seeds: Iterable[int]
 ) -> pa.ListArray:
-    """For each query, the ``k`` nearest of the vectors whose keys surround its own."""
-    order = np.argsort(ids)
-    order = order[np.argsort(keys[order], kind="stable")]
-    ids, vectors = ids[order], vectors[order]
-    width = min(2 * per_side, len(ids))
-    firsts = np.clip(np.searchsorted(keys[order], query_keys) - per_side, 0, len(ids) - width)
-    windows = np.lib.stride_tricks.sliding_window_view(
-        vectors.astype(float), (width, vectors.shape[1])
-    )[:, 0]
+    """For each query, the ``k`` nearest of the vectors close to it in any shifted key order."""
+    by_id = np.argsort(ids)
+    ids, vectors = ids[by_id], vectors[by_id]
+    pairs = []
+    for seed in seeds:
+        keys = shifted_keys(vectors, bits, seed)
+        order = np.argsort(keys, kind="stable")
+        positions = np.searchsorted(keys[order], shifted_keys(queries, bits, seed))
+        for rows, places in _nearest_in_windows(queries, positions, vectors[order], k):
+            pairs.append(rows << 32 | order[places])
+    pairs = np.sort(np.concatenate(pairs))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return rank_pairs(queries, pairs >> 32, pairs & 0xFFFFFFFF, ids, vectors, k)
+
+
+def _nearest_in_windows(
+    queries: np.ndarray, positions: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each query with the ``k`` nearest of the ``4 * k`` vectors around its position."""
+    width = min(4 * k, len(vectors))
+    firsts = np.clip(positions - 2 * k, 0, len(vectors) - width)
+    windows = sliding_window_view(vectors.astype(float), (width, vectors.shape[1]))[:, 0]
     last = min(k, width) - 1
-    shortlist = []
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(start, start + _QUERIES_PER_STEP)
-        gaps = windows[firsts[step]]
-        gaps -= queries[step, None, :].astype(float)
+    for rows in np.array_split(np.argsort(firsts), len(queries) // _QUERIES_PER_STEP + 1):
+        gaps = windows[firsts[rows]]
+        gaps -= queries[rows, None, :].astype(float)
         squares = np.einsum("ijk,ijk->ij", gaps, gaps)
         row, offset = np.nonzero(squares <= np.partition(squares, last, axis=1)[:, [last]])
-        shortlist.append((start + row, firsts[start + row] + offset))
-    rows, members = map(np.concatenate, zip(*shortlist))
-    return rank_pairs(queries, rows, ids[members], vectors[members], k)
+        yield rows[row], firsts[rows[row]] + offset

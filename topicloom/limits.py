@@ -20,7 +20,7 @@ BROADCAST_ROWS = Limit("spark.topicloom.broadcastRows", 500_000)
 BROADCAST_BYTES = Limit("spark.topicloom.broadcastBytes", 64 << 20)
 
 # Stored vectors, and queries, that one step of a partitioned neighbour search holds in memory.
-CELL_ROWS = Limit("spark.topicloom.cellRows", 100_000)
+CELL_ROWS = Limit("spark.topicloom.cellRows", 50_000)
 
 # Terms, and topics times terms. Every task holds the whole model, so larger ones are refused.
 MODEL_TERMS = Limit("spark.topicloom.modelTerms", 2_000_000)

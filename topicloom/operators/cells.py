@@ -9,17 +9,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small, checkpoint
-from topicloom.kernels.arrays import to_matrix
-from topicloom.limits import CELL_ROWS
+from topicloom.cluster import checkpoint
+from topicloom.kernels.arrays import list_lengths, to_matrix
+from topicloom.limits import BROADCAST_ROWS, CELL_ROWS
 
 # Neighbours with their exact squared distance, high * 2**32 + low. They sort nearest first.
 HITS = "array<struct<high: bigint, low: bigint, neighbor_id: bigint>>"
 
 _CELL = ["group", "cell"]
+_MEETING = [*_CELL, "query_slice", "point_slice"]
 _SAMPLED_PER_CELL = 256
 _MAX_SAMPLED_COORDINATES = 20_000_000
 
@@ -64,40 +65,44 @@ def search_cells(
     asking = queries.select("id", "group", "vector", "reach", F.explode("cells").alias("cell"))
     stored = points.select("id", "group", "vector", F.explode("cells").alias("cell"))
     # The inner join also keeps the points of cells that nobody asks about out of the shuffle.
-    slices = broadcast_if_small(_count_slices(asking, "query").join(_count_slices(stored, "point"), _CELL))
+    slices = checkpoint(_count_slices(asking, "query").join(_count_slices(stored, "point"), _CELL))
+    spark = queries.sparkSession
+    cell_count, rows = slices.agg(
+        F.count("*"), F.expr("sum(query_rows * point_slices + point_rows * query_slices)")
+    ).first()
+    if cell_count <= BROADCAST_ROWS.of(spark):
+        slices = F.broadcast(slices)
+    # Searching is costly per byte, so tasks are sized by rows and not left to adaptive execution.
+    tasks = max(1, min(cell_count, spark.sparkContext.defaultParallelism), (rows or 0) // CELL_ROWS.of(spark))
 
     def search_slice(some_queries: pa.Table, some_points: pa.Table) -> pa.Table:
         if not len(some_queries) or not len(some_points):
             return pa.table({})
-        return pa.table({"id": some_queries["id"], "hits": search(some_queries, some_points)})
+        hits = search(some_queries, some_points)
+        return pa.table({"id": some_queries["id"], "hits": hits}).filter(list_lengths(hits) > 0)
 
-    meeting = [*_CELL, "query_slice", "point_slice"]
-    asking = _deal(asking.join(slices, _CELL), own="query", other="point").groupBy(meeting)
-    stored = _deal(stored.join(slices, _CELL), own="point", other="query").groupBy(meeting)
+    asking = _deal(asking.join(slices, _CELL), tasks, own="query", other="point")
+    stored = _deal(stored.join(slices, _CELL), tasks, own="point", other="query")
+    found = asking.cogroup(stored).applyInArrow(search_slice, f"id bigint, hits {HITS}")
     # A query brings at most k hits from each slice that it visited.
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, k)
-    hits = (
-        asking.cogroup(stored)
-        .applyInArrow(search_slice, f"id bigint, hits {HITS}")
-        .where(F.size("hits") > 0)
-        .groupBy("id")
-        .agg(best.alias("hits"))
-    )
+    hits = found.groupBy("id").agg(best.alias("hits"))
     answered = queries.drop("cells").join(hits, "id", "left")
     return answered.withColumn("hits", F.coalesce("hits", F.array()))
 
 
 def _count_slices(rows: DataFrame, side: str) -> DataFrame:
     limit = CELL_ROWS.of(rows.sparkSession)
-    return rows.groupBy(_CELL).agg(F.ceil(F.count("*") / limit).alias(f"{side}_slices"))
+    size = F.count("*")
+    return rows.groupBy(_CELL).agg(size.alias(f"{side}_rows"), F.ceil(size / limit).alias(f"{side}_slices"))
 
 
-def _deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+def _deal(rows: DataFrame, tasks: int, own: str, other: str) -> GroupedData:
     """Put each row into one slice of its own side, and copy it to every slice of the other."""
     dealt = (
         rows.withColumn(f"{own}_slice", F.pmod(F.hash("id"), F.col(f"{own}_slices")))
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-        .drop("query_slices", "point_slices")
+        .drop("query_rows", "query_slices", "point_rows", "point_slices")
     )
     # Fresh column identities let Spark tell the sides apart when both come from one table.
-    return dealt.toDF(*dealt.columns)
+    return dealt.toDF(*dealt.columns).repartition(tasks, *_MEETING).groupBy(_MEETING)

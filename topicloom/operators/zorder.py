@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from topicloom.cluster import checkpoint, share
 from topicloom.functions.vectors import SCALE, squared_distance, to_distance
 from topicloom.kernels.arrays import from_matrix, to_matrix
-from topicloom.kernels.zcurve import search_along_curve, z_keys
+from topicloom.kernels.zcurve import search_along_curves, shifted_keys, z_keys
 from topicloom.operators.cells import by_group, drop_surplus_copies, sample_points, search_cells
 from topicloom.operators.neighbors import NeighborIndex
 from topicloom.operators.ranking import number_as_stored, number_rows
 
 KEY_BITS = SCALE.bit_length()
-_SHIFTED_KEY_BITS = KEY_BITS + 1
 
 
 def z_key(vector: Column, bits: int = KEY_BITS) -> Column:
@@ -78,54 +77,50 @@ def key_neighbors(queries: DataFrame, points: DataFrame, per_side: int) -> DataF
 class ZOrderIndex(NeighborIndex):
     """Takes candidates from several key orders, each under its own shift, and ranks them exactly.
 
-    The work per query is fixed, whatever the data. Each order is divided into key ranges, and a
-    query searches its own range only; the other orders have their borders elsewhere.
+    The work per query is fixed, whatever the data. Shuffling once per order would be wasteful, so
+    only ``layouts`` of the orders divide the points into key ranges, and the others are searched
+    within those ranges. A neighbour cut off by the border of one layout is found in another.
     """
 
-    def __init__(self, points: DataFrame, k: int, orders: int = 10, seed: int = 42):
+    def __init__(self, points: DataFrame, k: int, orders: int = 10, layouts: int = 3, seed: int = 42):
         super().__init__(k)
-        self._orders, self._seed = orders, seed
+        self._seeds, self._layouts = range(seed, seed + orders), min(layouts, orders)
         points = drop_surplus_copies(points.select("id", "group", "vector"), k)
         sample, per_cell = sample_points(points)
         # A range gets 2k or more sampled points, so it holds k even after losing equal keys.
         step = max(per_cell, 2 * k)
         borders = {
-            (group, order): np.sort(_shifted_keys(vectors, order, seed))[step : 1 - step : step]
+            group: [
+                np.sort(shifted_keys(vectors, KEY_BITS, seed))[step : 1 - step : step]
+                for seed in self._seeds[:layouts]
+            ]
             for group, _, vectors in by_group(sample["group"], sample["vector"].combine_chunks())
             if len(vectors) >= 2 * step
-            for order in range(orders)
         }
         self._borders = share(points.sparkSession, borders)
         self._points = self._in_cells(points)
 
     def _with_hits(self, queries: DataFrame) -> DataFrame:
-        k, orders, seed = self.k, self._orders, self._seed
+        k, seeds, layouts = self.k, self._seeds, self._layouts
 
         def search(asking: pa.Table, stored: pa.Table) -> pa.Array:
-            order = asking["cell"][0].as_py() % orders
-            queries, vectors = to_matrix(asking["vector"]), to_matrix(stored["vector"])
-            query_keys, keys = (_shifted_keys(matrix, order, seed) for matrix in (queries, vectors))
-            return search_along_curve(queries, query_keys, stored["id"].to_numpy(), vectors, keys, k, 2 * k)
+            own_seeds = seeds[asking["cell"][0].as_py() % layouts :: layouts]
+            ids, vectors = stored["id"].to_numpy(), to_matrix(stored["vector"])
+            return search_along_curves(to_matrix(asking["vector"]), ids, vectors, k, KEY_BITS, own_seeds)
 
         return search_cells(self._in_cells(queries), self._points, search, k)
 
     def _in_cells(self, rows: DataFrame) -> DataFrame:
-        """A cell's number is its key range times the number of orders, plus its order."""
-        borders, orders, seed = self._borders, self._orders, self._seed
+        """A cell's number is its key range times the number of layouts, plus its layout."""
+        borders, seeds, layouts = self._borders, self._seeds, self._layouts
 
         @F.arrow_udf("array<int>")
         def ranges(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-            cells = np.tile(np.arange(orders, dtype=np.int32), (len(groups), 1))
+            cells = np.tile(np.arange(layouts, dtype=np.int32), (len(groups), 1))
             for group, members, matrix in by_group(groups, vectors):
-                for order in range(orders):
-                    if (group, order) in borders.value:
-                        keys = _shifted_keys(matrix, order, seed)
-                        cells[members, order] += orders * np.searchsorted(borders.value[group, order], keys)
+                for layout, edges in enumerate(borders.value.get(group, [])):
+                    keys = shifted_keys(matrix, KEY_BITS, seeds[layout])
+                    cells[members, layout] += layouts * np.searchsorted(edges, keys)
             return from_matrix(cells)
 
         return checkpoint(rows.withColumn("cells", ranges("group", "vector")))
-
-
-def _shifted_keys(vectors: np.ndarray, order: int, seed: int) -> np.ndarray:
-    shift = np.random.default_rng([seed, order]).integers(1 << KEY_BITS, size=vectors.shape[1])
-    return z_keys(vectors + shift.astype(np.int32), _SHIFTED_KEY_BITS)
