@@ -40,7 +40,7 @@ def squared_distance(left: Column, right: Column) -> Column:
     """The exact squared Euclidean distance of two quantized vectors of equal length."""
     gaps = F.zip_with(left, right, lambda a, b: a.cast("long") - b)
     total = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap * gap)
-    return F.coalesce(total, F.raise_error("cannot compare vectors of different lengths"))
+    return F.coalesce(total, F.raise_error("vectors differ in length"))
 
 
 def to_distance(squared: Column) -> Column:

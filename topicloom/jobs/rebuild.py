@@ -61,19 +61,19 @@ class Rebuild:
 
     def _training_corpus(self) -> DataFrame:
         stage = self._stage("training_corpus")
-        if not stage.current():
+        if not stage.has():
             write_training_corpus(self.training_articles, self.segmenter, stage.path, self.options.keep_letters)
         return read_documents(stage.spark, stage.path)
 
     def _keyed_corpus(self) -> DataFrame:
         stage = self._stage("keyed_corpus")
-        if not stage.current():
+        if not stage.has():
             write_keyed_corpus(self.articles, self.segmenter, stage.path, self.options.keep_letters)
         return read_keyed_documents(stage.spark, stage.path)
 
     def _model(self) -> tuple[TopicModel, str]:
         stage = self._stage("model")
-        if not stage.current():
+        if not stage.has():
             model = train(self._training_corpus(), self.tokenizer, self.options)
             save_model(model, stage, label=uuid.uuid4().hex[:12])
         return load_model(stage), stage.current()[0].label

@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, and helpers for ragged data."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,16 @@ def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def require_one_length(*lengths: int) -> None:
+    if len(set(lengths)) > 1:
+        raise ValueError(f"vectors differ in length: {sorted(set(lengths))}")
+
+
 def to_matrix(lists: ArrowColumn) -> np.ndarray:
     """One matrix row per list. The lists must be equally long."""
-    widths = np.unique(list_lengths(lists))
-    if len(widths) > 1:
-        raise ValueError(f"vectors differ in length: {widths.tolist()}")
-    return list_values(lists).reshape(len(lists), widths.sum())
+    widths = np.unique(list_lengths(lists)).tolist()
+    require_one_length(*widths)
+    return list_values(lists).reshape(len(lists), max(widths, default=0))
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -64,3 +68,15 @@ def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff(run_starts(sizes) // budget)) + 1
     edges = [0, *cuts.tolist(), len(sizes)]
     return (slice(start, stop) for start, stop in zip(edges, edges[1:]))
+
+
+def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches until they hold at least that many rows, or run out."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.Table.from_batches(pending).combine_chunks()
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending).combine_chunks()

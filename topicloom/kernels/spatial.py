@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from topicloom.kernels.arrays import places, to_lists
+from topicloom.kernels.arrays import places, require_one_length, to_lists
 
 _HIT = pa.struct({"high": pa.int64(), "low": pa.int64(), "neighbor_id": pa.int64()})
 NO_HITS = pa.array([[]], pa.list_(_HIT))
@@ -57,6 +57,7 @@ class KdTree:
 
     def homes(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of ``vectors`` that fall into it."""
+        require_one_length(vectors.shape[1], self._lows.shape[1])
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()

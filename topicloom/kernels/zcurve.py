@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+from topicloom.kernels.arrays import require_one_length
 from topicloom.kernels.spatial import rank_pairs
 
 _QUERIES_PER_STEP = 256
@@ -32,6 +33,7 @@ def search_along_curves(
     queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, bits: int, seeds: Iterable[int]
 ) -> pa.ListArray:
     """For each query, the ``k`` nearest of the vectors close to it in any shifted key order."""
+    require_one_length(queries.shape[1], vectors.shape[1])
     by_id = np.argsort(ids)
     ids, vectors = ids[by_id], vectors[by_id]
     pairs = []

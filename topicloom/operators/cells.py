@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.kernels.arrays import list_lengths, to_matrix
+from topicloom.kernels.arrays import ArrowColumn, list_lengths, to_matrix
 from topicloom.limits import BROADCAST_ROWS, CELL_ROWS
 
 # Neighbours with their exact squared distance, high * 2**32 + low. They sort nearest first.
@@ -31,7 +31,7 @@ def drop_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     Spark applies the limit before the shuffle too, so a hot vector does not load one task.
     """
     copies = Window.partitionBy("group", "vector").orderBy("id")
-    ranked = points.withColumn("copy", F.row_number().over(copies))
+    ranked = points.select("id", "group", "vector", F.row_number().over(copies).alias("copy"))
     return checkpoint(ranked.where(F.col("copy") <= k).drop("copy"))
 
 
@@ -44,8 +44,9 @@ def sample_points(points: DataFrame) -> tuple[pa.Table, int]:
     return points.where(drawn).toArrow(), max(16, int(fraction * cell_rows))
 
 
-def by_group(groups: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def by_group(groups: ArrowColumn, vectors: ArrowColumn) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each group that occurs in a batch, with its row numbers and the matrix of its vectors."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     rows = np.flatnonzero(groups.is_valid().to_numpy(zero_copy_only=False))
     keys = groups.drop_null().to_numpy()
     order = np.argsort(keys, kind="stable")
@@ -86,9 +87,12 @@ def search_cells(
     found = asking.cogroup(stored).applyInArrow(search_slice, f"id bigint, hits {HITS}")
     # A query brings at most k hits from each slice that it visited.
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, k)
-    hits = found.groupBy("id").agg(best.alias("hits"))
-    answered = queries.drop("cells").join(hits, "id", "left")
-    return answered.withColumn("hits", F.coalesce("hits", F.array()))
+    return join_hits(queries.drop("cells"), found.groupBy("id").agg(best.alias("hits")))
+
+
+def join_hits(queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give every query its ``hits``, which are empty if nothing was found."""
+    return queries.join(hits, "id", "left").withColumn("hits", F.coalesce("hits", F.array()))
 
 
 def _count_slices(rows: DataFrame, side: str) -> DataFrame:

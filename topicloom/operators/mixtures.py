@@ -35,7 +35,7 @@ def keywords_by_topic(published: DataFrame, topic_count: int) -> DataFrame:
 
     A topic's distinct keyword lists are all kept, joined in code point order.
     """
-    known = published.where(F.col("id").between(0, topic_count - 1) & (F.col("terms") != ""))
+    known = published.where(F.col("id").between(0, topic_count - 1) & (F.length("terms") > 0))
     return known.groupBy("id").agg(comma_list(F.sort_array(F.collect_set("terms"))).alias("terms"))
 
 

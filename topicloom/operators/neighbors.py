@@ -5,19 +5,27 @@ its own ``group``, and a null group matches nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint, share, with_column_once
 from topicloom.functions.vectors import SCALE, quantize, squared_distance, to_distance
-from topicloom.kernels.arrays import to_lists, to_matrix
+from topicloom.kernels.arrays import tables_of, to_lists, to_matrix
 from topicloom.kernels.spatial import NO_HITS, ExactSearch, KdTree
-from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS
-from topicloom.operators.cells import HITS, by_group, drop_surplus_copies, sample_points, search_cells
+from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, CELL_ROWS
+from topicloom.operators.cells import (
+    HITS,
+    by_group,
+    drop_surplus_copies,
+    join_hits,
+    sample_points,
+    search_cells,
+)
 
 # Widens a squared distance past any error of its floating-point form.
 _SAFETY = 1 + 1e-9
@@ -68,7 +76,7 @@ class BroadcastIndex(NeighborIndex):
         ids = table["id"].to_numpy()
         searches = {
             group: ExactSearch(ids[rows], vectors, k)
-            for group, rows, vectors in by_group(table["group"], table["vector"].combine_chunks())
+            for group, rows, vectors in by_group(table["group"], table["vector"])
         }
         self._searches = share(points.sparkSession, searches)
 
@@ -88,8 +96,45 @@ class BroadcastIndex(NeighborIndex):
         return with_column_once(queries, "hits", find("group", "vector", "reach"))
 
 
+class ScanningIndex(NeighborIndex):
+    """For few queries: every task gets them all, and the stored points are read once, unshuffled."""
+
+    def __init__(self, points: DataFrame, k: int):
+        super().__init__(k)
+        self._points = points.select("id", "group", "vector")
+
+    def _with_hits(self, queries: DataFrame) -> DataFrame:
+        k, rows_at_once = self.k, CELL_ROWS.of(queries.sparkSession)
+        table = queries.select("id", "group", "vector", "reach").toArrow()
+        groups = {
+            group: (table["id"].take(rows), vectors, table["reach"].take(rows).to_numpy())
+            for group, rows, vectors in by_group(table["group"], table["vector"])
+        }
+        asking = share(queries.sparkSession, groups)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stored in tables_of(batches, rows_at_once):
+                for group, rows, vectors in by_group(stored["group"], stored["vector"]):
+                    if group in asking.value:
+                        ids, *question = asking.value[group]
+                        hits = ExactSearch(stored["id"].take(rows).to_numpy(), vectors, k)(*question)
+                        yield from pa.table({"id": ids, "hits": hits}).to_batches()
+
+        # Spark applies this limit in every task too, so each sends on only k hits per query.
+        place = F.row_number().over(Window.partitionBy("id").orderBy("hit"))
+        hits = (
+            self._points.mapInArrow(scan, f"id bigint, hits {HITS}")
+            .select("id", F.explode("hits").alias("hit"))
+            .withColumn("place", place)
+            .where(F.col("place") <= k)
+            .groupBy("id")
+            .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+        )
+        return join_hits(queries, hits)
+
+
 class PartitionedIndex(NeighborIndex):
-    """For any number of stored points: a k-d tree over a sample divides them into cells.
+    """For any number of points and queries: a k-d tree over a sample divides them into cells.
 
     A query first searches its own cell. The distance to its k-th neighbour there bounds the true
     one, so a second pass visits only the few cells that lie within that distance.
@@ -101,7 +146,7 @@ class PartitionedIndex(NeighborIndex):
         sample, per_cell = sample_points(points)
         trees = {
             group: KdTree(vectors, per_cell, cover_space=True)
-            for group, _, vectors in by_group(sample["group"], sample["vector"].combine_chunks())
+            for group, _, vectors in by_group(sample["group"], sample["vector"])
             if len(vectors) > per_cell
         }
         self._trees = share(points.sparkSession, trees)
@@ -154,17 +199,31 @@ class PartitionedIndex(NeighborIndex):
         return checkpoint(queries.withColumn("cells", nearby("group", "vector", "reach")))
 
 
+class LargeIndex(NeighborIndex):
+    """For many stored points: scans them for a few queries, and partitions them once for many."""
+
+    def __init__(self, points: DataFrame, k: int):
+        super().__init__(k)
+        self._points = points
+
+    @cached_property
+    def _partitioned(self) -> PartitionedIndex:
+        return PartitionedIndex(self._points, self.k)
+
+    def _with_hits(self, queries: DataFrame) -> DataFrame:
+        queries = checkpoint(queries)
+        few = _can_broadcast(queries, CELL_ROWS.of(queries.sparkSession) // 2)
+        return (ScanningIndex(self._points, self.k) if few else self._partitioned)._with_hits(queries)
+
+
 IndexBuilder = Callable[[DataFrame, int], NeighborIndex]
 
 
 def exact_index(points: DataFrame, k: int) -> NeighborIndex:
-    """The index that suits the number of stored points. Both give the same answers."""
-    spark = points.sparkSession
+    """The index that suits the number of stored points. All give the same answers."""
     points = checkpoint(points.where(F.col("group").isNotNull()).select("id", "group", "vector"))
-    count, coordinates = points.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    if count <= BROADCAST_ROWS.of(spark) and 4 * (coordinates or 0) <= BROADCAST_BYTES.of(spark):
-        return BroadcastIndex(points, k)
-    return PartitionedIndex(points, k)
+    few = _can_broadcast(points, BROADCAST_ROWS.of(points.sparkSession))
+    return BroadcastIndex(points, k) if few else LargeIndex(points, k)
 
 
 def search_among(points: DataFrame, k: int, build_index: IndexBuilder = exact_index) -> DataFrame:
@@ -187,5 +246,10 @@ def with_distance_from(points: DataFrame, origin: list[float]) -> DataFrame:
     return points.withColumn("distance", to_distance(squared_distance(F.col("vector"), quantized)))
 
 
+def _can_broadcast(points: DataFrame, max_rows: int) -> bool:
+    count, coordinates = points.selectExpr("count(*)", "sum(size(vector))").first()
+    return count <= max_rows and 4 * (coordinates or 0) <= BROADCAST_BYTES.of(points.sparkSession)
+
+
 def _squared(hit: Column) -> Column:
     return hit.high * float(1 << 32) + hit.low

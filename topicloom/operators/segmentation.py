@@ -66,11 +66,11 @@ class WordModel:
         return Lookup(self.entries, build, candidates, "text", "string")
 
 
-def learn_word_model(documents: DataFrame) -> WordModel:
+def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordModel:
     """Learn word boundaries from ``text`` in which spaces mark them.
 
-    Words seen once stand in for words never seen: they tell how often a new word of each length
-    turns up. Its spelling is scored by how often each character is used in the distinct words.
+    The model lists the most frequent words, and spells out any other. Words seen once tell how
+    often a new word of each length turns up, and the distinct words how common each character is.
     """
     word, uses = F.col("word"), F.col("uses")
     words = checkpoint(
@@ -94,7 +94,9 @@ def learn_word_model(documents: DataFrame) -> WordModel:
         ).first()
     )
     entries = (
-        words.unionByName(chars, allowMissingColumns=True)
+        words.orderBy(uses.desc(), word)
+        .limit(listed_words)
+        .unionByName(chars, allowMissingColumns=True)
         .groupBy("word")
         .agg(
             F.log(F.max(uses) / all_uses).alias("word_score"),

@@ -1,9 +1,10 @@
 """Choosing, checking and comparing vocabularies."""
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
@@ -32,34 +33,29 @@ def choose_vocabulary(counts: DataFrame, size: int = DEFAULT_VOCABULARY_SIZE) ->
     return rank_terms(counts, size).withColumn("term_id", F.col("term_id").cast("int"))
 
 
-def check_vocabulary(vocabulary: DataFrame) -> int:
-    """Return the vocabulary's size, or fail unless its terms pair one to one with 0, 1, 2, ..."""
-    size, ids, terms, last = vocabulary.agg(
-        F.count("*"), F.count_distinct("term_id"), F.count_distinct("term"), F.max("term_id")
+def check_vocabulary(vocabulary: DataFrame) -> None:
+    """Fail unless the terms pair one to one with the ids 0, 1, 2, ..."""
+    size, ids, terms, first, last = vocabulary.selectExpr(
+        "count(*)", "count(DISTINCT term_id)", "count(DISTINCT term)", "min(term_id)", "max(term_id)"
     ).first()
-    if not size == ids == terms == (-1 if last is None else last) + 1:
+    if size and (ids, terms, first, last) != (size, size, 0, size - 1):
         raise ValueError(
             f"terms and ids must pair one to one without gaps, but {size} entries hold "
-            f"{terms} terms and {ids} ids, the highest being {last}"
+            f"{terms} terms and {ids} ids from {first} to {last}"
         )
-    return size
 
 
 def summarize_corpus(documents: DataFrame, counts: DataFrame, size: int) -> DataFrame:
     """One row: documents, distinct terms, and the size and token total of a capped vocabulary."""
     counts = checkpoint(counts.select("term_count"))
     chosen = counts if size == ALL_TERMS else counts.orderBy(F.desc("term_count")).limit(size)
-    parts = (
-        documents.agg(F.count("*").alias("document_count"))
-        .unionByName(counts.agg(F.count("*").alias("distinct_terms")), allowMissingColumns=True)
-        .unionByName(
-            chosen.agg(
-                F.count("*").alias("vocabulary_size"), F.sum("term_count").alias("vocabulary_tokens")
-            ),
-            allowMissingColumns=True,
-        )
-    )
-    return parts.agg(*[_total(name).alias(name) for name in parts.columns])
+    figures = [
+        documents.selectExpr("count(*) AS document_count"),
+        counts.selectExpr("count(*) AS distinct_terms"),
+        chosen.selectExpr("count(*) AS vocabulary_size", "sum(term_count) AS vocabulary_tokens"),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns]).fillna(0)
 
 
 def estimate_distinct_terms(tokenized: DataFrame, key: str) -> DataFrame:
@@ -91,8 +87,8 @@ def estimate_term_counts(tokenized: DataFrame, keep: int, error_share: float) ->
         terms = (batch["terms"].flatten() for batch in batches)
         yield from frequent_terms(terms, keep, error_share).to_batches()
 
-    partial = tokenized.select("terms").mapInArrow(count_in_task, "term string, term_count long")
-    return partial.groupBy("term").agg(F.sum("term_count").alias("term_count"))
+    by_task = tokenized.select("terms").mapInArrow(count_in_task, "term string, term_count long")
+    return by_task.groupBy("term").agg(F.sum("term_count").alias("term_count"))
 
 
 def compare_vocabularies(stored: DataFrame, counts: DataFrame, size: int) -> DataFrame:
@@ -139,7 +135,3 @@ def measure_coverage(tokenized: DataFrame, vocabulary: DataFrame) -> DataFrame:
         )
         .withColumn("coverage", F.try_divide("known_tokens", "token_count"))
     )
-
-
-def _total(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))

@@ -85,7 +85,7 @@ class ZOrderIndex(NeighborIndex):
     def __init__(self, points: DataFrame, k: int, orders: int = 10, layouts: int = 3, seed: int = 42):
         super().__init__(k)
         self._seeds, self._layouts = range(seed, seed + orders), min(layouts, orders)
-        points = drop_surplus_copies(points.select("id", "group", "vector"), k)
+        points = drop_surplus_copies(points, k)
         sample, per_cell = sample_points(points)
         # A range gets 2k or more sampled points, so it holds k even after losing equal keys.
         step = max(per_cell, 2 * k)
@@ -94,7 +94,7 @@ class ZOrderIndex(NeighborIndex):
                 np.sort(shifted_keys(vectors, KEY_BITS, seed))[step : 1 - step : step]
                 for seed in self._seeds[:layouts]
             ]
-            for group, _, vectors in by_group(sample["group"], sample["vector"].combine_chunks())
+            for group, _, vectors in by_group(sample["group"], sample["vector"])
             if len(vectors) >= 2 * step
         }
         self._borders = share(points.sparkSession, borders)

@@ -20,9 +20,9 @@ SELECT articleid, content FROM ({ARTICLES_WITH_CONTENT_SQL}) ORDER BY articleid
 def article_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The ten articles with content that have the lowest ids, as a repeatable look at the source."""
     articles = with_content(Inputs(spark, folder).read("articles")).select("articleid", "content")
-    # Choosing the ids first keeps the contents of all other articles out of the shuffle.
-    first_ids = articles.select("articleid").distinct().orderBy("articleid").limit(PREVIEW_ARTICLES)
-    return articles.join(first_ids.hint("broadcast"), "articleid", "left_semi").distinct()
+    # With the ids known first, the scan can skip the contents of nearly all other articles.
+    first = articles.select("articleid").distinct().orderBy("articleid").take(PREVIEW_ARTICLES)
+    return articles.where(articles.articleid.isin([row.articleid for row in first])).distinct()
 
 
 NUMBERED_CORPUS_SQL = """

@@ -25,11 +25,11 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names of a folder's entries; none if this is not a folder."""
-        if not self.is_folder():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names in this folder that match a glob pattern, from last to first."""
+        if self.is_folder():
+            for status in reversed(self._system.globStatus(self._path.suffix(f"/{pattern}"))):
+                yield status.getPath().getName()
 
     def files_and_bytes(self) -> tuple[int, int]:
         summary = self._system.getContentSummary(self._path)
@@ -91,43 +91,50 @@ class VersionedFolder:
     earlier run wrote is ever overwritten. One writer at a time is assumed.
     """
 
-    _MARKER = re.compile(r"_(?P<name>v(?P<number>\d+)-(?P<kind>full|add)-(?P<label>.*)-\w+)\.done")
+    _MARKER = re.compile(r"_(?P<name>v(?P<number>\d+)-(?P<kind>full|add)-(?P<label>[\w.]*)-\w+)\.done")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._made: list[NewFolder] = []
 
-    def history(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        markers = map(self._MARKER.fullmatch, Location(self.spark, self.path).names())
-        return sorted(
-            Version(int(marker["number"]), marker["kind"] == "full", marker["label"], marker["name"])
-            for marker in markers
-            if marker
-        )
+    def newest_first(self, label: str = "*") -> Iterator[Version]:
+        """The committed versions, or those with one label."""
+        for name in Location(self.spark, self.path).names(f"_v*-{{full,add}}-{label}-*.done"):
+            if marker := self._MARKER.fullmatch(name):
+                yield Version(int(marker["number"]), marker["kind"] == "full", marker["label"], marker["name"])
+
+    def has(self, label: str = "*") -> bool:
+        """Whether any write, or one with this label, was ever committed."""
+        return any(self.newest_first(label))
+
+    def was_written_to(self) -> bool:
+        """Whether any write was begun here, committed or not."""
+        return any(Location(self.spark, self.path).names("v[0-9]*-{full,add}-*"))
 
     def current(self) -> list[Version]:
         """The last full version and all that were added after it."""
-        history = self.history()
-        first = max((place for place, version in enumerate(history) if version.is_full), default=0)
-        return history[first:]
+        versions = []
+        for version in self.newest_first():
+            versions.insert(0, version)
+            if version.is_full:
+                break
+        return versions
 
     def current_paths(self) -> list[str]:
-        return [f"{self.path}/{version.name}" for version in self.current()]
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label was ever committed."""
-        return any(version.label == label for version in self.history())
+        """Where the :meth:`current` versions are. Having none is an error."""
+        if not (versions := self.current()):
+            raise FileNotFoundError(f"no complete output in {self.path}")
+        return [f"{self.path}/{version.name}" for version in versions]
 
     @contextmanager
     def new_version(self, full: bool = True, label: str = "") -> Iterator[str]:
         """Give an empty folder to write to, and commit it unless the block fails."""
-        if not re.fullmatch(r"[\w.-]*", label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        number = 1 + max((version.number for version in self.history()), default=0)
+        if not re.fullmatch(r"[\w.]*", label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '.': {label!r}")
+        number = 1 + next((version.number for version in self.newest_first()), 0)
         kind = "full" if full else "add"
-        folder = NewFolder(self.spark, self.path, f"v{number:06d}-{kind}-{label}")
+        folder = NewFolder(self.spark, self.path, f"v{number:09d}-{kind}-{label}")
         try:
             yield folder.path
         except Exception:

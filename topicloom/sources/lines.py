@@ -25,8 +25,9 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
     ``line_pos`` rises within a file, with gaps, however the file is split among tasks.
     """
-    folders = [VersionedFolder(spark, path) for path in paths]
-    files = [path for folder in folders for path in folder.current_paths() or [folder.path]]
+    files = []
+    for folder in (VersionedFolder(spark, path) for path in paths):
+        files += folder.current_paths() if folder.was_written_to() else [folder.path]
     # Every split but a file's last fills a task alone and has at most one more line than bytes,
     # so twice its offset keeps its row numbers clear of those of the next split.
     row_in_task = F.monotonically_increasing_id() % (1 << 33)

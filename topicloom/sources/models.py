@@ -21,24 +21,18 @@ _SETTINGS = "settings.json"
 def save_model(model: TopicModel, folder: VersionedFolder, label: str = "") -> None:
     """Add the model to a folder as its current version. Earlier versions stay as they are."""
     stopwords = model.tokenizer.stopwords
-    parts = {
-        "topics": model.topics,
-        "vocabulary": model.vocabulary,
-        "stopwords": model.spark.createDataFrame([], _PARTS["stopwords"]) if stopwords is None else stopwords,
-    }
+    if stopwords is None:
+        stopwords = model.spark.createDataFrame([], _PARTS["stopwords"])
     settings = {"term_rule": model.tokenizer.rule.value, "keep_letters": model.keep_letters}
     with folder.new_version(label=label) as path:
-        for name, table in parts.items():
+        for name, table in zip(_PARTS, (model.topics, model.vocabulary, stopwords)):
             table.write.parquet(f"{path}/{name}")
         Location(model.spark, f"{path}/{_SETTINGS}").create_file(json.dumps(settings))
 
 
 def load_model(folder: VersionedFolder) -> TopicModel:
     """The folder's last completely saved model. Its sizes are checked before it scores anything."""
-    spark, paths = folder.spark, folder.current_paths()
-    if not paths:
-        raise FileNotFoundError(f"no completely saved model in {folder.path}")
-    (path,) = paths
+    spark, (path,) = folder.spark, folder.current_paths()
     if missing := {*_PARTS, _SETTINGS} - set(Location(spark, path).names()):
         raise FileNotFoundError(f"the model in {path} lacks {', '.join(sorted(missing))}")
     settings = json.loads(Location(spark, f"{path}/{_SETTINGS}").read_text())

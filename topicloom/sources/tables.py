@@ -31,13 +31,10 @@ class FolderTable:
         self._folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._folder.history())
+        return self._folder.has()
 
     def read(self) -> DataFrame:
-        paths = self._folder.current_paths()
-        if not paths:
-            raise FileNotFoundError(f"no complete table in {self._folder.path}")
-        return self._folder.spark.read.parquet(*paths)
+        return self._folder.spark.read.parquet(*self._folder.current_paths())
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         self._write(rows, full=False, batch=batch)

@@ -118,7 +118,7 @@ def start_learning(
     Topic and term ids keep their meaning. After a stop, learning goes on from the last version.
     """
     versions = VersionedFolder(initial.spark, model_folder)
-    model = load_model(versions) if versions.current() else initial
+    model = load_model(versions) if versions.has() else initial
     parameters = model.parameters()
     vectorize = model.tokenizer.vectorizer(model.vocabulary)
 
