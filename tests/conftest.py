@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.brute_force import Tables, tables_in
 from tests.sample import Sample
 from topicloom.limits import BROADCAST_ROWS, CELL_ROWS
 from topicloom.plans.inputs import Inputs
@@ -94,3 +95,19 @@ def sample(tmp_path_factory) -> Sample:
 @pytest.fixture(scope="session")
 def inputs(spark, sample) -> Inputs:
     return Inputs(spark, sample.folder)
+
+
+@pytest.fixture(params=["sample", "generated"])
+def folder(request, sample, generated) -> str:
+    """Each of the two folders of input tables in turn."""
+    return sample.folder if request.param == "sample" else generated
+
+
+@pytest.fixture
+def tables(folder) -> Tables:
+    return tables_in(folder)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -6,18 +6,9 @@ from itertools import accumulate
 import pytest
 
 from tests import brute_force
+from tests.compare import assert_rows
 from topicloom.limits import CELL_ROWS
-from topicloom.plans import mixtures, neighbors, terms, text, zorder
-
-
-@pytest.fixture(params=["sample", "generated"])
-def folder(request, sample, generated):
-    return sample.folder if request.param == "sample" else generated
-
-
-@pytest.fixture
-def tables(folder):
-    return brute_force.tables_in(folder)
+from topicloom.plans import mixtures, neighbors, quality, terms, text, zorder
 
 
 def test_distinct_terms_are_within_five_percent(spark, folder, tables):
@@ -70,6 +61,20 @@ def test_zorder_neighbors_within_the_archive(spark, folder, tables):
     assert_close_to_exact(result, tables.rows(neighbors.RELATED_ARCHIVE_SQL), tables.archive, tables.archive)
 
 
+def test_reported_recall_compares_the_two_searches(spark, folder, tables):
+    exact, found = defaultdict(dict), defaultdict(dict)
+    for key, _, neighbor, distance in tables.rows(neighbors.EXACT_NEIGHBORS_SQL):
+        exact[key][neighbor] = distance
+    for key, _, neighbor, distance in zorder.knn_join_zorder(spark, folder).collect():
+        found[key][neighbor] = distance
+    shared = {key: len(exact[key].keys() & found[key].keys()) for key in exact}
+    expected = [
+        (key, count, count / 5, max(exact[key].values()), max(found[key].values()))
+        for key, count in shared.items()
+    ]
+    assert_rows(quality.approximate_search_recall(spark, folder), expected)
+
+
 def test_learned_boundaries_beat_longest_match_on_held_out_text(spark, folder, tables):
     known = {word for line in tables.corpus.values() for word in line.split(" ")}
     lengths = sorted({len(word) for word in known} - {0}, reverse=True)

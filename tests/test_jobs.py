@@ -16,21 +16,16 @@ from topicloom.sources.models import save_model
 from topicloom.sources.tables import FolderTable
 
 
-@pytest.fixture
-def folder(tmp_path):
-    return str(tmp_path / "output")
-
-
-def test_a_written_vocabulary_reads_back(spark, inputs, folder):
-    vocabulary = corpus.write_vocabulary(inputs.corpus(), inputs.tokenizer(), folder)
+def test_a_written_vocabulary_reads_back(spark, inputs, output):
+    vocabulary = corpus.write_vocabulary(inputs.corpus(), inputs.tokenizer(), output)
     assert "a,b" in column(vocabulary, "term")
-    assert_rows(parse_vocabulary(read_lines(spark, folder)), vocabulary.drop("term_count").collect())
+    assert_rows(parse_vocabulary(read_lines(spark, output)), vocabulary.drop("term_count").collect())
 
 
-def test_written_mixture_lines_read_back_after_a_rerun(spark, inputs, folder):
+def test_written_mixture_lines_read_back_after_a_rerun(spark, inputs, output):
     for _ in range(2):
-        scored = indexing.write_mixture_lines(inputs.history(), inputs.scorer(), folder)
-    stored = parse_mixture_lines(read_lines(spark, folder), 20)
+        scored = indexing.write_mixture_lines(inputs.history(), inputs.scorer(), output)
+    stored = parse_mixture_lines(read_lines(spark, output), 20)
     assert_rows(stored.select("articleid", F.col("theta").cast("string")), scored.selectExpr("articleid", "string(theta)").collect())
 
 
@@ -58,8 +53,8 @@ def test_publishing_mixtures_again_adds_only_what_is_missing(inputs, new_table):
     assert_rows(publishing.decode_mixtures(table.read()), archive.collect())
 
 
-def test_indexing_missing_articles_keeps_stored_mixtures_and_adds_nothing_twice(spark, inputs, folder):
-    index = FolderTable(spark, folder)
+def test_indexing_missing_articles_keeps_stored_mixtures_and_adds_nothing_twice(spark, inputs, output):
+    index = FolderTable(spark, output)
     index.replace(inputs.archive())
     arguments = inputs.read("articles"), inputs.segmenter(), inputs.scorer(), index
     added = indexing.index_missing(*arguments).collect()
@@ -67,8 +62,8 @@ def test_indexing_missing_articles_keeps_stored_mixtures_and_adds_nothing_twice(
     assert_rows(index.read(), inputs.archive().collect() + added)
 
 
-def test_merging_the_same_batch_again_changes_no_mixture(spark, inputs, folder):
-    archive = FolderTable(spark, folder)
+def test_merging_the_same_batch_again_changes_no_mixture(spark, inputs, output):
+    archive = FolderTable(spark, output)
     indexing.compact_mixture_lines(inputs.read("mixture_lines"), 20, archive)
     indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
     merged = archive.read()

@@ -4,7 +4,7 @@ import pytest
 
 from tests.brute_force import tables_in
 from tests.compare import assert_rows
-from topicloom.plans import mixtures, neighbors, reading, streams, terms, text, topics, zorder
+from topicloom.plans import mixtures, neighbors, quality, reading, streams, terms, text, topics, zorder
 
 STATEMENTS = {
     reading.article_preview: reading.ARTICLE_PREVIEW_SQL,
@@ -55,6 +55,9 @@ STATEMENTS = {
     zorder.zorder_recall: zorder.KEY_ORDER_RECALL_SQL,
     streams.stream_prepare_requests: text.PREPARED_REQUESTS_SQL,
     streams.stream_term_counts: streams.REQUEST_TERM_COUNTS_SQL,
+    quality.count_malformed_lines: quality.MALFORMED_LINES_SQL,
+    quality.lexicon_gaps: quality.LEXICON_GAPS_SQL,
+    quality.topic_coherence: quality.TOPIC_COHERENCE_SQL,
 }
 
 WITH_A_PLAN_FOR_LARGE_TABLES = [
@@ -82,13 +85,8 @@ def check(spark, query, folder):
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_generated_tables(spark, generated, query):
-    check(spark, query, generated)
-
-
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_odd_rows(spark, sample, query):
-    check(spark, query, sample.folder)
+def test_with_the_default_plan(spark, folder, query):
+    check(spark, query, folder)
 
 
 @pytest.mark.usefixtures("nothing_fits", "many_partitions")

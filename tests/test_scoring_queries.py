@@ -7,21 +7,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.brute_force import tables_in
 from tests.compare import assert_rows
 from topicloom.plans import reading, recommendations, scoring, streams, topics
 
 
-@pytest.fixture(params=["sample", "generated"])
-def folder(request, sample, generated):
-    return sample.folder if request.param == "sample" else generated
-
-
-@pytest.fixture
-def tables(folder):
-    return tables_in(folder)
-
-
 def article_weights(tables, skipped=()):
     return [
         (key, topic, appid, weight)

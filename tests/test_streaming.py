@@ -52,11 +52,6 @@ def run_with_a_stop(requests, tmp_path, configure):
     return run
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
 def test_preparing(spark, inputs, run_with_a_stop, new_table):
     corpus = new_table()
     run_with_a_stop(jobs.start_preparing, inputs.segmenter(), corpus)

@@ -19,6 +19,7 @@ from topicloom.operators.lookup import Lookup
 Segmenter = Callable[[DataFrame], DataFrame]
 
 _HAN = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in HAN_RANGES) + "]"
+_HAN_WORD = rf"\A{_HAN}{{2,}}\z"
 _LONGEST_UNKNOWN_WORD = 4
 
 
@@ -28,7 +29,7 @@ def lexicon_segmenter(lexicon: DataFrame) -> Segmenter:
     Any other stretch without a space is one word, so that cleaning cannot fuse two Han words when
     it deletes the punctuation between them.
     """
-    words = lexicon.select("word").where(F.col("word").rlike(rf"\A{_HAN}{{2,}}\z"))
+    words = lexicon.select("word").where(F.col("word").rlike(_HAN_WORD))
     return Lookup(words, LongestMatch, partial(_substrings, words, _HAN), "text", "string")
 
 
@@ -73,12 +74,7 @@ def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordM
     often a new word of each length turns up, and the distinct words how common each character is.
     """
     word, uses = F.col("word"), F.col("uses")
-    words = checkpoint(
-        documents.select(F.explode(F.split("text", " ")).alias("word"))
-        .where(word != "")
-        .groupBy("word")
-        .agg(F.count("*").alias("uses"))
-    )
+    words = checkpoint(_word_uses(documents))
     chars = (
         words.select(F.explode(F.split("word", "")).alias("word"))
         .groupBy("word")
@@ -107,6 +103,16 @@ def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordM
     return WordModel(entries, length_scores, -math.log(all_spellings))
 
 
+def unlisted_words(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(word, uses)`` for the Han words of segmented ``text`` that the lexicon would cut apart."""
+    return _word_uses(documents).where(F.col("word").rlike(_HAN_WORD)).join(lexicon, "word", "left_anti")
+
+
+def _word_uses(documents: DataFrame) -> DataFrame:
+    words = documents.select(F.explode(F.split("text", " ")).alias("word")).where(F.col("word") != "")
+    return words.groupBy("word").agg(F.count("*").alias("uses"))
+
+
 def _substrings(words: DataFrame, alphabet: str, text: Column) -> Column:
     """Every stretch of ``alphabet`` characters in the text that is as long as one of the words."""
     lengths = [length for (length,) in words.select(F.length("word")).distinct().collect()]

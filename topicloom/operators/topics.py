@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import share
+from topicloom.cluster import checkpoint, share
 from topicloom.functions.formats import comma_list, weighted_term
 from topicloom.functions.vectors import heaviest
 from topicloom.kernels.arrays import to_matrix
@@ -84,6 +84,33 @@ def closest_topics(topics: DataFrame, count: int) -> DataFrame:
     return topics.withColumn("neighbors", closest("topic_id"))
 
 
+def coherence(model: TopicModel, documents: DataFrame, count: int) -> DataFrame:
+    """``(topic_id, coherence)`` over each topic's ``count`` heaviest terms (Mimno et al., 2011).
+
+    This is the mean log share of the documents with one term that also have a lighter one, so
+    values near 0 are best. It is null if the heavier terms never occur. Documents are only counted
+    by which of a topic's terms they hold, which leaves at most ``2 ** count`` rows per topic.
+    """
+    terms = checkpoint(top_terms(model, count))
+    ranked = terms.groupBy("topic_id").agg(F.sort_array(F.collect_list(F.struct("term_rank", "term_id"))))
+    lists = F.lit([[entry.term_id for entry in entries] for _, entries in sorted(ranked.collect())])
+    held = F.transform(lists, lambda ids: F.transform(ids, lambda i: F.array_contains("term_ids", i)))
+    vectors = model.tokenizer.vectorizer(terms.select("term_id", "term").distinct())(documents)
+    patterns = vectors.select(F.posexplode(held).alias("topic_id", "held")).groupBy("topic_id", "held").count()
+
+    with_heavier = F.sum(F.when(F.col("has_heavier"), F.col("count")))
+    with_both = F.sum(F.when(F.col("has_heavier") & F.col("has_lighter"), F.col("count")).otherwise(0))
+    return (
+        patterns.select("*", F.posexplode("held").alias("heavier", "has_heavier"))
+        .select("*", F.posexplode("held").alias("lighter", "has_lighter"))
+        .where(F.col("heavier") < F.col("lighter"))
+        .groupBy("topic_id", "heavier", "lighter")
+        .agg(F.log((with_both + 1) / with_heavier).alias("score"))
+        .groupBy(F.col("topic_id").cast("long").alias("topic_id"))
+        .agg(F.avg("score").alias("coherence"))
+    )
+
+
 def _with_total(topics: DataFrame) -> DataFrame:
     return topics.withColumn("total", F.aggregate("weights", F.lit(0.0), lambda total, x: total + x))
 

@@ -54,11 +54,11 @@ pieces AS (
 )
 """
 
-_CORPUS_STEPS_SQL = f"""
+CORPUS_TOKENS_SQL = f"""
 WITH texts AS (SELECT * EXCLUDE (line), line AS text FROM ({NUMBERED_CORPUS_SQL})), {TOKENS_SQL}
 """
 
-_ARTICLE_STEPS_SQL = f"""
+_ARTICLE_TOKENS_SQL = f"""
 WITH texts AS (
     SELECT articleid, appid, text
     FROM ({KEYED_CORPUS_SQL}) JOIN ({ARTICLES_WITH_CONTENT_SQL}) USING (articleid)
@@ -66,7 +66,7 @@ WITH texts AS (
 """
 
 TOKENIZED_CORPUS_SQL = f"""
-{_CORPUS_STEPS_SQL}
+{CORPUS_TOKENS_SQL}
 SELECT file_name, line_pos, coalesce(string_agg(term, ' ' ORDER BY place), '') AS terms,
     count(term) AS token_count
 FROM texts LEFT JOIN tokens USING (file_name, line_pos)
@@ -84,7 +84,7 @@ def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TERM_COUNTS_BY_BYTES_SQL = f"""
-{_CORPUS_STEPS_SQL} SELECT term, term_count FROM ranked WHERE strlen(term) > 4
+{CORPUS_TOKENS_SQL} SELECT term, term_count FROM ranked WHERE strlen(term) > 4
 """
 
 
@@ -94,7 +94,7 @@ def term_counts_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.tokenizer(TermRule.BYTES).count_terms(inputs.corpus())
 
 
-PUBLISHED_TERM_COUNTS_SQL = f"{_CORPUS_STEPS_SQL} SELECT term AS name, term_count FROM ranked"
+PUBLISHED_TERM_COUNTS_SQL = f"{CORPUS_TOKENS_SQL} SELECT term AS name, term_count FROM ranked"
 
 
 def publish_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def publish_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-TOP_VOCABULARY_SQL = f"{_CORPUS_STEPS_SQL} SELECT * FROM fitted"
+TOP_VOCABULARY_SQL = f"{CORPUS_TOKENS_SQL} SELECT * FROM fitted"
 
 
 def top_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +114,7 @@ def top_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return write_vocabulary(inputs.corpus(), inputs.tokenizer(), scratch_folder(spark, "vocabulary"))
 
 
-FULL_VOCABULARY_SQL = f"{_CORPUS_STEPS_SQL} SELECT * FROM ranked"
+FULL_VOCABULARY_SQL = f"{CORPUS_TOKENS_SQL} SELECT * FROM ranked"
 
 
 def full_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CORPUS_SUMMARY_SQL = f"""
-{_CORPUS_STEPS_SQL}
+{CORPUS_TOKENS_SQL}
 SELECT (SELECT count(*) FROM texts) AS document_count,
     (SELECT count(*) FROM ranked) AS distinct_terms,
     count(*) AS vocabulary_size, coalesce(sum(term_count), 0)::BIGINT AS vocabulary_tokens
@@ -154,7 +154,7 @@ def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CORPUS_VECTORS_SQL = f"""
-{_CORPUS_STEPS_SQL}, vectors AS (
+{CORPUS_TOKENS_SQL}, vectors AS (
     SELECT doc_id, list(term_id ORDER BY term_id) AS ids, list(uses ORDER BY term_id) AS counts
     FROM (SELECT doc_id, term_id, count(*) AS uses FROM tokens JOIN fitted USING (term) GROUP BY ALL)
     GROUP BY doc_id
@@ -198,7 +198,7 @@ def vectorize_fixed_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ARTICLE_TERM_COUNTS_SQL = f"""
-{_ARTICLE_STEPS_SQL}
+{_ARTICLE_TOKENS_SQL}
 SELECT articleid, term_id, term, count(*) AS term_count
 FROM tokens JOIN fitted USING (term)
 GROUP BY ALL
@@ -217,7 +217,7 @@ def html_to_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VOCABULARY_COVERAGE_SQL = f"""
-{_ARTICLE_STEPS_SQL}
+{_ARTICLE_TOKENS_SQL}
 SELECT texts.appid, count(DISTINCT articleid) AS article_count,
     article_count - count(DISTINCT articleid) FILTER (term_id IS NOT NULL) AS unscorable_count,
     count(term) AS token_count, count(term_id) AS known_tokens,
@@ -236,7 +236,7 @@ def vocabulary_coverage_by_app(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VOCABULARY_DRIFT_SQL = f"""
-{_CORPUS_STEPS_SQL}, paired AS (
+{CORPUS_TOKENS_SQL}, paired AS (
     SELECT term, old.term_id AS stored_id, fitted.term_id AS fitted_id
     FROM ({STORED_VOCABULARY_SQL}) AS old FULL JOIN fitted USING (term)
 )
