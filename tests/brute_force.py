@@ -1,5 +1,6 @@
 """Slow, plain versions of the computations, one row at a time, to compare the jobs with."""
 
+import atexit
 import math
 import re
 import unicodedata
@@ -46,8 +47,8 @@ def distance(left, right) -> float:
 
 def nearest(query, points: dict[int, list[float]], k: int = 5) -> list[int]:
     origin = quantize(query)
-    squares = {key: sum((a - b) ** 2 for a, b in zip(origin, quantize(point))) for key, point in points.items()}
-    return sorted(points, key=lambda key: (squares[key], key))[:k]
+    squares = [sum((a - b) ** 2 for a, b in zip(origin, quantize(point))) for point in points.values()]
+    return [key for _, key in sorted(zip(squares, points))[:k]]
 
 
 def expectation_maximization(counts: np.ndarray, start: np.ndarray, iterations: int) -> np.ndarray:
@@ -110,7 +111,7 @@ class Tables:
         return Counter(word for word in words if len(word) > 1 and word not in self.stopwords)
 
     def known(self, line: str) -> dict[int, int]:
-        return {self.term_ids[term]: count for term, count in self.terms(line).items() if term in self.term_ids}
+        return {self.term_ids[term]: n for term, n in self.terms(line).items() if term in self.term_ids}
 
     def mixture(self, line: str) -> list[float]:
         counts, masses = self.known(line), np.ones(len(self.alpha))
@@ -137,3 +138,4 @@ class Tables:
 
 
 tables_in = cache(Tables)
+atexit.register(tables_in.cache_clear)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
 
-    def ordered(rows):
-        return sorted(map(tuple, rows), key=lambda row: [repr(x) for x in row if not isinstance(x, float | list)])
+    def exact_fields(row):
+        return [repr(value) for value in row if not isinstance(value, float)]
 
-    got, wanted = ordered(actual.collect()), ordered(expected)
+    got, wanted = (sorted(map(tuple, rows), key=exact_fields) for rows in (actual.collect(), expected))
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted):
         if row != other:

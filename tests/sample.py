@@ -50,7 +50,7 @@ class Sample:
             "lexicon": [{"word": word} for word in LEXICON * 2],
             "stopword_lines": [{"line": line} for line in [" 我们\t", "", "的", "的", "　茶"]],
             "documents": self._documents(),
-            "pages": [{"page_id": i, "html": html} for i, html in enumerate(["<h1>A, b</h1>c", *ODD_CONTENTS])],
+            "pages": self._pages(),
             "embeddings": self._embeddings(),
         }
         for name, rows in self.tables.items():
@@ -97,7 +97,7 @@ class Sample:
         return [*rows, rows[0], rows[5], rows[24], {**rows[1], "request_id": BIG_ID}]
 
     def _corpus_lines(self) -> list[dict]:
-        odd = ["", " ", "我们 的", "\tab\t  Ab a\tb\x01 ab  𠀀 𠀀𠀁 1234 12345 a,b it's", "9" * 300]
+        odd = ["", " ", "我们 的 蒸菜", "\tab\t  Ab a\tb\x01 ab  𠀀 𠀀𠀁 1234 12345 a,b it's", "9" * 300]
         return self._in_files([" ".join(self._words(i)) for i in range(240)] + odd * 2)
 
     def _history_lines(self) -> list[dict]:
@@ -156,7 +156,11 @@ class Sample:
         texts = [text(i % TOPICS) for i in range(100)] + [None, "", "a\r\r\n\nb  +  café\n10%-12% "]
         return [{"doc_id": i, "text": text} for i, text in enumerate(texts)]
 
+    def _pages(self) -> list[dict]:
+        return [{"page_id": i, "html": html} for i, html in enumerate(["<h1>A, b</h1>c", *ODD_CONTENTS])]
+
     def _embeddings(self) -> list[dict]:
         vectors = [[self._random.uniform(-1, 1) for _ in range(3 + i % 2)] for i in range(120)]
         odd = [None, [], [None, 1.0], [float("nan"), 1.0], [1000.5, 0.0], [-1000.0, 0.0], [0.0, 0.0], [1.0]]
-        return [{"vec_id": i, "embedding": vector} for i, vector in enumerate(vectors + vectors[:1] * 9 + odd)]
+        copies = vectors[:1] * 9
+        return [{"vec_id": i, "embedding": vector} for i, vector in enumerate(vectors + copies + odd)]

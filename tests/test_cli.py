@@ -15,7 +15,7 @@ prepare-corpus --articles {data}/train_data.parquet {words} --output {out}/corpu
 prepare-keyed-corpus --articles {source} --slices 3 {words} --output {out}/keyed
 train-and-report {training} --report {out}/report
 train-and-score {training} --keyed-corpus {out}/keyed --model {out}/m2 --output {out}/o2 --report {out}/r2
-train-and-publish {training} --method ONLINE {model} --terms-table {source}_t --keywords-table {source}_k
+train-and-publish {training} --method ONLINE {model} --terms-table {source}_t {keywords}
 continue-training --corpus {out}/corpus {model} --iterations 1 --output {out}/m3
 report-topics --model {data}/model_topics.parquet --vocabulary {out}/vocabulary.txt --report {out}/r3
 publish-topics {model} --terms-table {out}/terms --keywords-table {out}/keywords
@@ -25,11 +25,11 @@ publish-mixtures --mixtures {out}/mixtures --topic-count 3 --table {source}_m
 relate-archive --mixtures {out}/mixtures --topic-count 3 --approximate --table {out}/related
 relate-requests {requests} {searching} --table {out}/recommendations
 relate-article --articleid 7 --html <p>{word} {searching} --neighbors 2 --table {out}/one
-recommend {requests} {searching} --keywords-table {source}_k --table {out}/responses
+recommend {requests} {searching} {keywords} --table {out}/responses
 rebuild --training-articles {source} --articles {source} {requests} {words} --iterations 1 --output {out}/all
 stream-prepare {requests} {words} --checkpoint-folder {out}/c1 --table {out}/s1
 stream-index {requests} {words} {model} --checkpoint-folder {out}/c2 --output {out}/s2
-stream-recommend {requests} {searching} --keywords-table {source}_k --checkpoint-folder {out}/c3 --table {out}/s3
+stream-recommend {requests} {searching} {keywords} --checkpoint-folder {out}/c3 --table {out}/s3
 stream-count-terms {requests} {words} {model} --checkpoint-folder {out}/c4 --output {out}/s4
 stream-track-topics {requests} {words} {model} --checkpoint-folder {out}/c5 --output {out}/s5
 stream-learn {requests} {words} {model} --checkpoint-folder {out}/c6 --output {out}/s6
@@ -39,7 +39,8 @@ stream-learn {requests} {words} {model} --checkpoint-folder {out}/c6 --output {o
 def test_all_commands(spark, inputs, database, tmp_path):
     source = database()
     source.replace(inputs.read("articles"))
-    files = {"lexicon": TERMS, "stopwords": STOPWORDS, "vocabulary": column(inputs.read("vocab_lines"), "line")}
+    vocabulary = column(inputs.read("vocab_lines"), "line")
+    files = {"lexicon": TERMS, "stop": STOPWORDS, "vocabulary": vocabulary}
     for name, lines in files.items():
         (tmp_path / f"{name}.txt").write_text("\n".join(lines), encoding="utf-8")
     words, model = f"--lexicon {tmp_path}/lexicon.txt", f"--model {tmp_path}/model"
@@ -47,12 +48,13 @@ def test_all_commands(spark, inputs, database, tmp_path):
         data=inputs.folder,
         out=tmp_path,
         source=f"{source.url}#{source.name}",
+        keywords=f"--keywords-table {source.url}#{source.name}_k",
         word=SUBJECTS[0][0],
         words=words,
         model=model,
         requests=f"--requests {inputs.path('article_requests')}",
         searching=f"{words} {model} --mixtures {tmp_path}/mixtures",
-        training=f"--corpus {tmp_path}/corpus --stopwords {tmp_path}/stopwords.txt --topic-count 3 --iterations 2",
+        training=f"--corpus {tmp_path}/corpus --stopwords {tmp_path}/stop.txt --topic-count 3 --iterations 2",
     )
     commands = [line.split() for line in script.strip().splitlines()]
     assert {command[0] for command in commands} == COMMANDS.keys()

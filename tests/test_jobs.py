@@ -26,7 +26,7 @@ def test_written_mixture_lines_read_back_after_a_rerun(spark, inputs, output):
     for _ in range(2):
         scored = indexing.write_mixture_lines(inputs.history(), inputs.scorer(), output)
     stored = parse_mixture_lines(read_lines(spark, output), 20)
-    assert_rows(stored.select("articleid", F.col("theta").cast("string")), scored.selectExpr("articleid", "string(theta)").collect())
+    assert_rows(stored.select("articleid", "theta"), scored.select("articleid", "theta").collect())
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -76,7 +76,8 @@ def test_new_recommendations_replace_all_old_ones(spark, inputs, new_table):
     table, recommender = new_table(), inputs.recommender()
     answers = recommending.answer_requests(inputs.read("article_requests"), recommender, table)
     assert_rows(table.read(), answers.dropna().collect())
-    recommending.answer_requests(recommending.single_request(spark, 77, f"<p>{SUBJECTS[3][0]}"), recommender, table)
+    request = recommending.single_request(spark, 77, f"<p>{SUBJECTS[3][0]}")
+    recommending.answer_requests(request, recommender, table)
     assert_rows(table.read().select(F.col("recommendation").rlike(r"^\{77:\d+(,\d+){4}\}$")), [(True,)])
 
 

@@ -9,18 +9,10 @@ from tests import brute_force
 from tests.compare import assert_rows
 from topicloom.functions.vectors import quantize
 from topicloom.kernels.spatial import NO_HITS, ExactSearch
-from topicloom.limits import BROADCAST_BYTES
+from topicloom.limits import BROADCAST_BYTES, CELL_ROWS
 from topicloom.operators.cells import search_cells
-from topicloom.operators.neighbors import (
-    BroadcastIndex,
-    LargeIndex,
-    PartitionedIndex,
-    ScanningIndex,
-    as_points,
-    exact_index,
-    search_among,
-    with_distance_from,
-)
+from topicloom.operators.exact_search import BroadcastIndex, PartitionedIndex, ScanningIndex, exact_index
+from topicloom.operators.neighbors import as_points, search_among, with_distance_from
 from topicloom.operators.zorder import ZOrderIndex, key_digits, key_neighbors, z_key
 
 
@@ -58,12 +50,15 @@ def test_the_index_is_broadcast_only_within_the_limits(spark, configure):
     points = points_of(spark, {key: [key / 10, 0.5] for key in range(10)})
     assert isinstance(exact_index(points, 5), BroadcastIndex)
     configure(BROADCAST_BYTES.key, 50)
-    assert isinstance(exact_index(points, 5), LargeIndex)
+    assert isinstance(exact_index(points, 5), ScanningIndex)
 
 
-@pytest.mark.usefixtures("nothing_fits")
-@pytest.mark.parametrize("build_index", [BroadcastIndex, ScanningIndex, PartitionedIndex])
 class TestExactSearch:
+    @pytest.fixture(params=[exact_index, ScanningIndex, PartitionedIndex])
+    def build_index(self, request, configure):
+        configure(CELL_ROWS.key, 40 if request.param is PartitionedIndex else 1000)
+        return request.param
+
     def test_a_third_of_all_points_may_be_copies_of_one(self, spark, build_index):
         random = np.random.default_rng(5)
         vectors = {key: random.dirichlet([0.3] * 4).tolist() if key % 3 else [0.25] * 4 for key in range(450)}
@@ -80,14 +75,15 @@ class TestExactSearch:
         assert_rows(neighbor_ids(build_index(points_of(spark, stored), 3).search(query)), [(0, [2, 4, 3])])
 
 
-@pytest.mark.parametrize("build_index", [BroadcastIndex, ScanningIndex, PartitionedIndex, ZOrderIndex])
+@pytest.mark.parametrize("build_index", [exact_index, ScanningIndex, PartitionedIndex, ZOrderIndex])
 class TestEveryIndex:
     @pytest.mark.parametrize("count", [0, 3, 10])
     def test_a_tiny_archive_is_searched_exactly(self, spark, build_index, count):
         stored = {key: [key % 4 / 4, key % 3 / 3] for key in range(count)}
         queries = {1: [0.5, 0.5], 2: [0.0, 1.0]}
         answered = build_index(points_of(spark, stored), 5).search(points_of(spark, queries))
-        assert_rows(neighbor_ids(answered), [(key, brute_force.nearest(q, stored)) for key, q in queries.items()])
+        expected = [(key, brute_force.nearest(query, stored)) for key, query in queries.items()]
+        assert_rows(neighbor_ids(answered), expected)
 
     def test_queries_meet_only_their_own_group(self, spark, build_index):
         rows = [(key, [key / 20], [1, 2, None][key % 3]) for key in range(9)] + [(9, [0.5], 3)]
@@ -122,7 +118,9 @@ def test_a_crowded_cell_is_cut_into_slices_on_both_sides(spark):
         assert max(max(hit.high, hit.low) for hit in row.hits) < 60
 
 
-@pytest.mark.parametrize(("vector", "bits", "digits"), [([2, 6], 3, "011100"), ([3], 4, "0011"), ([1, 1], 3, "000011")])
+@pytest.mark.parametrize(
+    ("vector", "bits", "digits"), [([2, 6], 3, "011100"), ([3], 4, "0011"), ([1, 1], 3, "000011")]
+)
 def test_keys_interleave_bits_from_the_highest(spark, vector, bits, digits):
     assert spark.range(1).select(key_digits(z_key(F.lit(vector), bits), len(digits))).first()[0] == digits
 

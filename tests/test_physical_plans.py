@@ -29,11 +29,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample):
 
 
 def test_top_articles_are_limited_before_the_shuffle(spark, sample):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(mixtures.top_articles_per_topic(spark, sample.folder)))
+    plan = physical_plan(mixtures.top_articles_per_topic(spark, sample.folder))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize(
-    "query", [text.extract_article_text, text.clean_documents, terms.tokenize_corpus, terms.term_counts_by_bytes]
+    "query",
+    [text.extract_article_text, text.clean_documents, terms.tokenize_corpus, terms.term_counts_by_bytes],
 )
 def test_plain_text_work_stays_in_the_jvm(spark, sample, query):
     assert not re.search("Python|InArrow", physical_plan(query(spark, sample.folder)))

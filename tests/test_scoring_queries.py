@@ -100,9 +100,10 @@ def test_stream_topic_trends_count_utc_days_in_any_time_zone(spark, folder, tabl
 def test_published_topic_tables_read_back_as_the_top_terms(spark, folder, tables):
     published = topics.publish_topic_tables(spark, folder).collect()
     assert sorted(row.id for row in published) == list(range(20))
+    top_terms = tables.rows(topics.TOP_TERMS_SQL)
     for row in published:
-        ranked = f"SELECT term, weight FROM ({topics.TOP_TERMS_SQL}) WHERE topic_id = {row.id} ORDER BY term_rank"
-        terms, weights = zip(*tables.rows(ranked))
+        ranked = sorted(entry for entry in top_terms if entry[0] == row.id)
+        *_, terms, weights = zip(*ranked)
         listed = re.fullmatch(",".join(rf"\({re.escape(term)},([^,()]+)\)" for term in terms), row.terms)
         assert tuple(map(float, listed.groups())) == pytest.approx(weights, rel=1e-9)
         assert (row.keywords, row.memo) == (",".join(terms[:5]), None)

@@ -68,7 +68,8 @@ def test_the_likeliest_words_have_the_best_possible_score(texts, scores):
         return max((score(text[:n]) + best(text[n:]) for n in range(1, len(text) + 1)), default=0)
 
     entries = {"word": [*scores], "word_score": [*scores.values()], "char_score": [-3.0] * len(scores)}
-    for text, words in zip(texts, LikeliestWords(pa.table(entries), [-5, -7], -3.0)(pa.array(texts)).to_pylist()):
+    segment = LikeliestWords(pa.table(entries), [-5, -7], -3.0)
+    for text, words in zip(texts, segment(pa.array(texts)).to_pylist()):
         assert words.replace(" ", "") == text
         assert sum(map(score, words.split())) == pytest.approx(best(text))
 

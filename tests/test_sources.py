@@ -37,7 +37,8 @@ class TestTextFiles:
     def test_lines_keep_their_order_however_files_are_split(self, spark, tmp_path, configure):
         configure("spark.sql.files.maxPartitionBytes", 200)
         configure("spark.sql.files.openCostInBytes", 1)
-        files = {"a/1.txt": [""] * 450 + [f"词 {i}" for i in range(150)], "a/2.txt": ["x"], "b.txt": ["y", "z"]}
+        long_file = [""] * 450 + [f"词 {i}" for i in range(150)]
+        files = {"a/1.txt": long_file, "a/2.txt": ["x"], "b.txt": ["y", "z"]}
         (tmp_path / "a").mkdir()
         for name, lines in files.items():
             (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
@@ -46,7 +47,8 @@ class TestTextFiles:
         assert lines.select("file_name", "line_pos").distinct().count() == 603
 
     def test_malformed_lines_and_bytes_never_fail_a_read(self, spark, tmp_path):
-        (tmp_path / "lines").write_bytes(b"7,aa bb,\r\n\xff\xfe\n7,\nnull,aa\n(8,[0.5,1e999])\n(9,[+.5,5E-1])\n")
+        (tmp_path / "keyed").write_bytes(b"7,aa bb,\r\n\xff\xfe\n7,\nnull,aa\n")
+        (tmp_path / "mixtures").write_bytes(b"(8,[0.5,1e999])\n(9,[+.5,5E-1])\n")
         assert_rows(read_keyed_documents(spark, str(tmp_path)).select("articleid", "text"), [(7, "aa bb")])
         mixtures = valid_only(parse_mixture_lines(read_lines(spark, str(tmp_path)), topic_count=2))
         assert_rows(mixtures.select("articleid", "theta"), [(9, [0.5, 0.5])])
@@ -59,7 +61,8 @@ class TestTextFiles:
         rows = [(-(2**63), [1 / 3, 5e-324, 1.7e-4]), (7, [0.0, 1.0, 0.1 + 0.2])]
         mixtures = spark.createDataFrame(rows, "id long, theta array<double>")
         write_lines(mixtures, mixture_line(F.col("id"), F.col("theta")), str(tmp_path))
-        assert_rows(parse_mixture_lines(read_lines(spark, str(tmp_path)), 3).select("articleid", "theta"), rows)
+        parsed = parse_mixture_lines(read_lines(spark, str(tmp_path)), topic_count=3)
+        assert_rows(parsed.select("articleid", "theta"), rows)
 
     def test_a_rerun_leaves_one_current_output_and_deletes_nothing(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("not part of the output")
@@ -71,7 +74,8 @@ class TestTextFiles:
         assert (tmp_path / "notes.txt").exists() and len(list(tmp_path.glob("v*"))) == 2
 
     def test_the_output_of_a_stopped_first_run_cannot_be_read(self, spark, tmp_path):
-        named_rows(spark, [(1, "half")]).select("name").write.text(str(tmp_path / "v000000001-full--0123456789ab"))
+        uncommitted = str(tmp_path / "v000000001-full--0123456789ab")
+        named_rows(spark, [(1, "half")]).select("name").write.text(uncommitted)
         with pytest.raises(FileNotFoundError):
             read_lines(spark, str(tmp_path))
 
@@ -112,16 +116,18 @@ class TestFolderTables:
         assert_rows(FolderTable(spark, str(tmp_path)).read(), [(1, "kept"), (3, "added")])
 
     def test_updates_are_folded_without_forgetting_their_names(self, spark, tmp_path):
-        table = MergingTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+        total = F.sum("n").alias("n")
+        table = MergingTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(total), max_parts=2)
         for batch in [*range(7), 0, 4, 6]:
             table.append(spark.createDataFrame([(batch % 2, 1)], "id long, n long"), f"b{batch}")
         assert_rows(table.read(), [(0, 4), (1, 3)])
         assert len(list(tmp_path.glob("v*"))) <= 4
 
 
-class TestDatabaseTables:
+class TestJdbcTables:
     def test_slices_are_even_and_whole_although_a_few_ids_are_huge(self, spark, database):
-        rows = [(key, "x") for key in range(1000)] + AWKWARD + AWKWARD[:2] + [(-(2**63), "a"), (2**63 - 1, "z")]
+        extremes = [(-(2**63), "a"), (2**63 - 1, "z")]
+        rows = [(key, "x") for key in range(1000)] + AWKWARD + AWKWARD[:2] + extremes
         table = database()
         table.replace(named_rows(spark, rows))
         sliced = table.read_in_slices("ID")
@@ -169,7 +175,9 @@ class TestSharedStorage:
     @staticmethod
     def session(master, settings):
         chosen = [None]
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        )
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     def test_scratch_folders_are_new_and_shared(self, spark):

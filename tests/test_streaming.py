@@ -72,7 +72,8 @@ def test_recommending(spark, inputs, run_with_a_stop, output):
 
 
 def test_counting_terms(spark, inputs, run_with_a_stop, output):
-    run_with_a_stop(jobs.start_counting_terms, inputs.segmenter(), inputs.tokenizer(), inputs.vocabulary(), output)
+    arguments = inputs.segmenter(), inputs.tokenizer(), inputs.vocabulary()
+    run_with_a_stop(jobs.start_counting_terms, *arguments, output)
     counts = jobs.term_count_table(spark, output).read().select("term", "term_count", "is_known")
     assert_rows(counts, streams.stream_term_counts(spark, inputs.folder).collect())
 

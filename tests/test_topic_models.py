@@ -37,6 +37,10 @@ def vectors(spark):
     return spark.createDataFrame(SPARSE_ROWS, "term_ids array<int>, term_counts array<bigint>").coalesce(3)
 
 
+def dense_result(iterations):
+    return pytest.approx(brute_force.expectation_maximization(COUNTS, START, iterations))
+
+
 def test_digamma():
     values = np.array([1e-9, 0.05, 1, 2.5, 7, 1e9])
     assert digamma(values) == pytest.approx([brute_force.digamma(x) for x in values], rel=1e-12)
@@ -46,7 +50,7 @@ def test_digamma():
 def test_a_document_gets_the_same_bits_in_any_batch():
     term_ids, counts = map(pa.array, zip(*SPARSE_ROWS))
     model = affinities(np.random.default_rng(0).gamma(0.3, 5, (40, 20))), np.full(20, 0.05)
-    alone = [topic_masses(term_ids[row : row + 1], counts[row : row + 1], *model) for row in range(len(counts))]
+    alone = [topic_masses(term_ids.take([row]), counts.take([row]), *model) for row in range(len(counts))]
     assert np.array_equal(np.vstack(alone), topic_masses(term_ids, counts, *model))
 
 
@@ -96,12 +100,12 @@ class TestExpectationMaximization:
         monkeypatch.setattr(em, "_iterate", stop_at_the_fourth)
         with pytest.raises(KeyboardInterrupt):
             method.fit(vectors, START)
-        assert method.fit(vectors, START) == pytest.approx(brute_force.expectation_maximization(COUNTS, START, 5))
+        assert method.fit(vectors, START) == dense_result(5)
         assert len(calls) == 4 + 3
 
     def test_checkpoints_of_other_inputs_are_not_used(self, method, vectors):
         method.fit(vectors.limit(20), START)
-        assert method.fit(vectors, START) == pytest.approx(brute_force.expectation_maximization(COUNTS, START, 5))
+        assert method.fit(vectors, START) == dense_result(5)
 
     def test_lost_blocks_and_failed_tasks_are_computed_again(self, spark, vectors, monkeypatch):
         def fail_once(batches):
@@ -115,7 +119,7 @@ class TestExpectationMaximization:
 
         monkeypatch.setattr(em, "add_up", after_losing_the_cache)
         fitted = em.ExpectationMaximization(3, 3.5, 1.1).fit(vectors, START)
-        assert fitted == pytest.approx(brute_force.expectation_maximization(COUNTS, START, 3))
+        assert fitted == dense_result(3)
 
 
 class TestTraining:

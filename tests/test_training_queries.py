@@ -59,7 +59,9 @@ def history_tokens(tables, vocabulary):
     }
 
 
-@pytest.mark.parametrize(("query", "least"), [(training.train_topics_em, 1.4), (training.train_topics_online, 1)])
+@pytest.mark.parametrize(
+    ("query", "least"), [(training.train_topics_em, 1.4), (training.train_topics_online, 1)]
+)
 def test_topics_separate_the_subjects(spark, sample, documents, term_counts, query, least):
     topics = as_topics(query(spark, sample.folder))
     for topic in topics:
@@ -70,7 +72,8 @@ def test_topics_separate_the_subjects(spark, sample, documents, term_counts, que
 
 def test_topics_of_spaced_text_separate_its_subjects(spark, sample):
     cleaned = [brute_force.without_punctuation(row["text"] or "") for row in sample.tables["documents"]]
-    documents = [Counter(w for w in re.split(r"[\x00-\x20]", text) if len(w.encode()) > 4) for text in cleaned]
+    pieces = [re.split(r"[\x00-\x20]", text) for text in cleaned]
+    documents = [Counter(word for word in words if len(word.encode()) > 4) for words in pieces]
     topics = as_topics(training.train_on_spaced_text(spark, sample.folder))
     assert topics[0].keys() == sum(documents, Counter()).keys()
     assert separation(documents, topics) > 1.4
@@ -115,11 +118,13 @@ def test_resumed_training_equals_dense_expectation_maximization(spark, sample, t
     counts = np.array([[document[term] for term in TERMS] for document in documents.values()])
     masses = brute_force.expectation_maximization(counts, tables.weights.T, iterations=20)
     weights = (masses / masses.sum(axis=0)).tolist()
-    expected = [(topic, i, term, weights[i][topic]) for topic in range(TOPICS) for i, term in enumerate(TERMS)]
+    expected = [(topic, i, term, x) for i, term in enumerate(TERMS) for topic, x in enumerate(weights[i])]
     assert_rows(training.resume_training(spark, sample.folder), expected)
 
 
-@pytest.mark.parametrize(("query", "count"), [(training.train_and_report, 10), (training.train_and_publish, 20)])
+@pytest.mark.parametrize(
+    ("query", "count"), [(training.train_and_report, 10), (training.train_and_publish, 20)]
+)
 def test_listed_terms_are_ranked_corpus_terms(spark, sample, term_counts, query, count):
     result = query(spark, sample.folder).orderBy("term_rank")
     topics = as_topics(result)
@@ -149,8 +154,10 @@ def test_a_rebuilt_recommender_finds_articles_that_share_terms(spark, sample, ta
 
     requests, articles = known_terms(tables.request_texts), known_terms(tables.article_texts)
     rows = recommendations.rebuild_recommender(spark, sample.folder).collect()
-    assert sorted((row.request_id, row.neighbor_rank) for row in rows) == sorted(product(requests, range(1, 6)))
-    assert overlap((row.request_id, row.neighbor_id) for row in rows) > 3 * overlap(product(requests, articles))
+    ranks = [(row.request_id, row.neighbor_rank) for row in rows]
+    assert sorted(ranks) == sorted(product(requests, range(1, 6)))
+    by_chance = overlap(product(requests, articles))
+    assert overlap((row.request_id, row.neighbor_id) for row in rows) > 3 * by_chance
 
 
 def test_learning_from_the_stream_keeps_topic_ids_and_fits_the_requests_better(spark, sample, tables):

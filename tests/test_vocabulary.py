@@ -30,7 +30,9 @@ def test_a_corpus_breaks_ties_by_code_point_and_keeps_empty_documents(documents,
     assert (corpus.document_count, corpus.vocabulary_size, corpus.token_count) == (5, 3, 7)
 
 
-@pytest.mark.parametrize(("rows", "size", "expected"), [(5, 3, (5, 4, 3, 7)), (5, ALL_TERMS, (5, 4, 4, 8)), (0, 3, (0,) * 4)])
+@pytest.mark.parametrize(
+    ("rows", "size", "expected"), [(5, 3, (5, 4, 3, 7)), (5, ALL_TERMS, (5, 4, 4, 8)), (0, 3, (0, 0, 0, 0))]
+)
 def test_summary(documents, tokenizer, rows, size, expected):
     documents = documents.where(documents.doc_id < rows)
     assert_rows(summarize_corpus(documents, tokenizer.count_terms(documents), size), [expected])
@@ -51,8 +53,8 @@ def test_estimated_counts_drop_rare_terms_within_the_error_bound(spark, keep):
     draw = random.Random(1)
     lines = [[f"w{int(draw.paretovariate(0.4))}" for _ in range(50)] for _ in range(400)]
     truth = Counter(term for line in lines for term in line)
-    tokenized = spark.createDataFrame([(line,) for line in [*lines, []]], "terms array<string>").repartition(4)
-    estimates = dict(estimate_term_counts(tokenized, keep, error_share=0.001).collect())
+    tokenized = spark.createDataFrame([(line,) for line in [*lines, []]], "terms array<string>")
+    estimates = dict(estimate_term_counts(tokenized.repartition(4), keep, error_share=0.001).collect())
     assert keep <= len(estimates) < len(truth)
     assert all(0 <= count - estimates.get(term, 0) <= truth.total() * 0.001 for term, count in truth.items())
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from topicloom.cli.arguments import Arguments
 from topicloom.jobs import corpus, indexing, publishing, recommending, training
 from topicloom.jobs.rebuild import Rebuild
-from topicloom.operators.neighbors import exact_index
+from topicloom.operators.exact_search import exact_index
 from topicloom.operators.zorder import ZOrderIndex
 from topicloom.sources.lines import read_keyed_documents
 from topicloom.streaming import jobs as streaming
@@ -14,8 +14,10 @@ from topicloom.streaming import jobs as streaming
 _DATABASE = "jdbc-properties slices"
 _TEXT = "stopwords term-rule keep-letters"
 _MODEL = f"vocabulary {_TEXT}"
-_FITTING = "iterations method doc-concentration topic-concentration seed checkpoint-folder checkpoint-interval"
+_PRIORS = "doc-concentration topic-concentration"
+_FITTING = f"iterations method {_PRIORS} seed checkpoint-folder checkpoint-interval"
 _TRAINING = f"topic-count vocabulary-size {_FITTING} {_TEXT}"
+_SEARCH = f"lexicon neighbors {_MODEL} {_DATABASE}"
 _STREAM = "requests checkpoint-folder"
 
 Run = Callable[[Arguments], None]
@@ -132,21 +134,21 @@ def relate_archive(args: Arguments) -> None:
     recommending.relate_archive(archive, table, args.values.neighbors, build_index)
 
 
-@_command("requests model mixtures table", f"lexicon neighbors {_MODEL} {_DATABASE}")
+@_command("requests model mixtures table", _SEARCH)
 def relate_requests(args: Arguments) -> None:
     """Replace the stored recommendations with those for a table of submitted articles."""
     requests, table = args.rows(args.values.requests), args.table(args.values.table)
     recommending.answer_requests(requests, args.recommender(), table)
 
 
-@_command("articleid html model mixtures table", f"lexicon neighbors {_MODEL} jdbc-properties")
+@_command("articleid html model mixtures table", _SEARCH)
 def relate_article(args: Arguments) -> None:
     """Replace the stored recommendations with that for one article."""
     request = recommending.single_request(args.spark, args.values.articleid, args.values.html)
     recommending.answer_requests(request, args.recommender(), args.table(args.values.table))
 
 
-@_command("requests model mixtures keywords-table table", f"lexicon neighbors {_MODEL} {_DATABASE}")
+@_command("requests model mixtures keywords-table table", _SEARCH)
 def recommend(args: Arguments) -> None:
     """Answer submitted articles with related articles and keywords."""
     requests, keywords = args.rows(args.values.requests), args.rows(args.values.keywords_table)
@@ -174,7 +176,7 @@ def stream_index(args: Arguments) -> None:
     query.awaitTermination()
 
 
-@_command(f"{_STREAM} model mixtures keywords-table table", f"interval lexicon neighbors {_MODEL} {_DATABASE}")
+@_command(f"{_STREAM} model mixtures keywords-table table", f"interval {_SEARCH}")
 def stream_recommend(args: Arguments) -> None:
     """Answer arriving articles with related articles and keywords."""
     keywords, answers = args.rows(args.values.keywords_table), args.table(args.values.table)
@@ -193,8 +195,8 @@ def stream_count_terms(args: Arguments) -> None:
 @_command(f"{_STREAM} model output", f"interval lexicon {_MODEL}")
 def stream_track_topics(args: Arguments) -> None:
     """Keep daily totals of the requested topics."""
-    query = streaming.start_tracking_topics(args.stream(), args.segmenter(), args.scorer(), args.values.output)
-    query.awaitTermination()
+    output = args.values.output
+    streaming.start_tracking_topics(args.stream(), args.segmenter(), args.scorer(), output).awaitTermination()
 
 
 @_command(f"{_STREAM} model output", f"interval lexicon {_MODEL}")

@@ -35,7 +35,9 @@ def score_to_table(articles: DataFrame, segmenter: Segmenter | None, scorer: Sco
     table.replace(encode_mixtures(article_mixtures(articles, segmenter, scorer)))
 
 
-def index_missing(articles: DataFrame, segmenter: Segmenter | None, scorer: Scorer, index: Table) -> DataFrame:
+def index_missing(
+    articles: DataFrame, segmenter: Segmenter | None, scorer: Scorer, index: Table
+) -> DataFrame:
     """Score only the articles that the index lacks, append them, and return what was added."""
     added = checkpoint(article_mixtures(absent_from(index, articles, "articleid"), segmenter, scorer))
     index.append(added)

@@ -62,7 +62,8 @@ class Rebuild:
     def _training_corpus(self) -> DataFrame:
         stage = self._stage("training_corpus")
         if not stage.has():
-            write_training_corpus(self.training_articles, self.segmenter, stage.path, self.options.keep_letters)
+            articles = self.training_articles
+            write_training_corpus(articles, self.segmenter, stage.path, self.options.keep_letters)
         return read_documents(stage.spark, stage.path)
 
     def _keyed_corpus(self) -> DataFrame:

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.operators.neighbors import IndexBuilder, as_points, exact_index, explode_neighbors, search_among
+from topicloom.operators.exact_search import exact_index
+from topicloom.operators.neighbors import IndexBuilder, as_points, explode_neighbors, search_among
 from topicloom.operators.recommendation import RELATED_ARTICLES, Recommender, as_recommendations
 from topicloom.sources.tables import Table
 
 
 def single_request(spark: SparkSession, articleid: int, content: str) -> DataFrame:
     """One article as a batch of requests."""
-    return spark.createDataFrame([(0, articleid, content)], "request_id bigint, articleid bigint, content string")
+    schema = "request_id bigint, articleid bigint, content string"
+    return spark.createDataFrame([(0, articleid, content)], schema)
 
 
 def answer_requests(requests: DataFrame, recommender: Recommender, table: Table) -> DataFrame:

@@ -5,19 +5,16 @@ meet there. A crowded cell is cut into slices on both sides, so no task holds mo
 number of rows, however the vectors are distributed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.kernels.arrays import ArrowColumn, list_lengths, to_matrix
+from topicloom.kernels.arrays import list_lengths
 from topicloom.limits import BROADCAST_ROWS, CELL_ROWS
-
-# Neighbours with their exact squared distance, high * 2**32 + low. They sort nearest first.
-HITS = "array<struct<high: bigint, low: bigint, neighbor_id: bigint>>"
+from topicloom.operators.neighbors import HITS, join_hits
 
 _CELL = ["group", "cell"]
 _MEETING = [*_CELL, "query_slice", "point_slice"]
@@ -44,17 +41,6 @@ def sample_points(points: DataFrame) -> tuple[pa.Table, int]:
     return points.where(drawn).toArrow(), max(16, int(fraction * cell_rows))
 
 
-def by_group(groups: ArrowColumn, vectors: ArrowColumn) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each group that occurs in a batch, with its row numbers and the matrix of its vectors."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    rows = np.flatnonzero(groups.is_valid().to_numpy(zero_copy_only=False))
-    keys = groups.drop_null().to_numpy()
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    for group, members in zip(distinct.tolist(), np.split(rows[order], starts[1:])):
-        yield group, members, to_matrix(vectors.take(members))
-
-
 def search_cells(
     queries: DataFrame, points: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Array], k: int
 ) -> DataFrame:
@@ -65,16 +51,7 @@ def search_cells(
     """
     asking = queries.select("id", "group", "vector", "reach", F.explode("cells").alias("cell"))
     stored = points.select("id", "group", "vector", F.explode("cells").alias("cell"))
-    # The inner join also keeps the points of cells that nobody asks about out of the shuffle.
-    slices = checkpoint(_count_slices(asking, "query").join(_count_slices(stored, "point"), _CELL))
-    spark = queries.sparkSession
-    cell_count, rows = slices.agg(
-        F.count("*"), F.expr("sum(query_rows * point_slices + point_rows * query_slices)")
-    ).first()
-    if cell_count <= BROADCAST_ROWS.of(spark):
-        slices = F.broadcast(slices)
-    # Searching is costly per byte, so tasks are sized by rows and not left to adaptive execution.
-    tasks = max(1, min(cell_count, spark.sparkContext.defaultParallelism), (rows or 0) // CELL_ROWS.of(spark))
+    slices, tasks = _plan_slices(asking, stored)
 
     def search_slice(some_queries: pa.Table, some_points: pa.Table) -> pa.Table:
         if not len(some_queries) or not len(some_points):
@@ -82,6 +59,7 @@ def search_cells(
         hits = search(some_queries, some_points)
         return pa.table({"id": some_queries["id"], "hits": hits}).filter(list_lengths(hits) > 0)
 
+    # These joins also keep the points of cells that nobody asks about out of the shuffle.
     asking = _deal(asking.join(slices, _CELL), tasks, own="query", other="point")
     stored = _deal(stored.join(slices, _CELL), tasks, own="point", other="query")
     found = asking.cogroup(stored).applyInArrow(search_slice, f"id bigint, hits {HITS}")
@@ -90,9 +68,18 @@ def search_cells(
     return join_hits(queries.drop("cells"), found.groupBy("id").agg(best.alias("hits")))
 
 
-def join_hits(queries: DataFrame, hits: DataFrame) -> DataFrame:
-    """Give every query its ``hits``, which are empty if nothing was found."""
-    return queries.join(hits, "id", "left").withColumn("hits", F.coalesce("hits", F.array()))
+def _plan_slices(asking: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+    """How to slice each cell that has both queries and points, and how many tasks that is worth.
+
+    Searching is costly per byte, so tasks are sized by rows and not left to adaptive execution.
+    """
+    spark = asking.sparkSession
+    slices = checkpoint(_count_slices(asking, "query").join(_count_slices(stored, "point"), _CELL))
+    dealt_rows = "sum(query_rows * point_slices + point_rows * query_slices)"
+    cells, rows = slices.selectExpr("count(*)", dealt_rows).first()
+    tasks = max(1, min(cells, spark.sparkContext.defaultParallelism), (rows or 0) // CELL_ROWS.of(spark))
+    slices = slices.drop("query_rows", "point_rows")
+    return F.broadcast(slices) if cells <= BROADCAST_ROWS.of(spark) else slices, tasks
 
 
 def _count_slices(rows: DataFrame, side: str) -> DataFrame:
@@ -106,7 +93,7 @@ def _deal(rows: DataFrame, tasks: int, own: str, other: str) -> GroupedData:
     dealt = (
         rows.withColumn(f"{own}_slice", F.pmod(F.hash("id"), F.col(f"{own}_slices")))
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-        .drop("query_rows", "query_slices", "point_rows", "point_slices")
+        .drop("query_slices", "point_slices")
     )
     # Fresh column identities let Spark tell the sides apart when both come from one table.
     return dealt.toDF(*dealt.columns).repartition(tasks, *_MEETING).groupBy(_MEETING)

@@ -1,34 +1,24 @@
-"""Exact k-nearest-neighbour joins on quantized vectors, ties going to the lower id.
+"""What all nearest-neighbour searches share. They compare quantized vectors, ties to the lower id.
 
 Both sides have the columns that :func:`as_points` adds. A query meets only the stored points of
 its own ``group``, and a null group matches nothing.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from functools import cached_property
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint, share, with_column_once
+from topicloom.cluster import checkpoint
 from topicloom.functions.vectors import SCALE, quantize, squared_distance, to_distance
-from topicloom.kernels.arrays import tables_of, to_lists, to_matrix
-from topicloom.kernels.spatial import NO_HITS, ExactSearch, KdTree
-from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, CELL_ROWS
-from topicloom.operators.cells import (
-    HITS,
-    by_group,
-    drop_surplus_copies,
-    join_hits,
-    sample_points,
-    search_cells,
-)
+
+# Neighbours with their exact squared distance, high * 2**32 + low. They sort nearest first.
+HITS = "array<struct<high: bigint, low: bigint, neighbor_id: bigint>>"
 
 # Widens a squared distance past any error of its floating-point form.
-_SAFETY = 1 + 1e-9
+SAFETY = 1 + 1e-9
 
 
 def as_points(rows: DataFrame, key: str, vector: str, group: Column | None = None) -> DataFrame:
@@ -52,181 +42,25 @@ class NeighborIndex(ABC):
 
         ``within`` tells that neighbours beyond this distance are of no use and may be left out.
         """
-        reach = F.lit(None) if within is None else F.pow(within * SCALE, 2) * _SAFETY
-        answered = self._with_hits(queries.withColumn("reach", F.coalesce(reach, F.lit(np.inf))))
+        reach = F.lit(None) if within is None else F.pow(within * SCALE, 2) * SAFETY
+        answered = self.with_hits(queries.withColumn("reach", F.coalesce(reach, F.lit(math.inf))))
         neighbors = F.transform(
             "hits",
             lambda hit: F.struct(
-                to_distance(_squared(hit)).alias("distance"), hit.neighbor_id.alias("neighbor_id")
+                to_distance(squared_distance_of(hit)).alias("distance"), hit.neighbor_id.alias("neighbor_id")
             ),
         )
         return answered.withColumn("neighbors", neighbors).drop("reach", "hits")
 
     @abstractmethod
-    def _with_hits(self, queries: DataFrame) -> DataFrame:
+    def with_hits(self, queries: DataFrame) -> DataFrame:
         """Add ``hits``, looking no further than each query's squared ``reach``."""
 
 
-class BroadcastIndex(NeighborIndex):
-    """For few stored points: every task gets their search tree, and queries are not shuffled."""
-
-    def __init__(self, points: DataFrame, k: int):
-        super().__init__(k)
-        table = points.toArrow()
-        ids = table["id"].to_numpy()
-        searches = {
-            group: ExactSearch(ids[rows], vectors, k)
-            for group, rows, vectors in by_group(table["group"], table["vector"])
-        }
-        self._searches = share(points.sparkSession, searches)
-
-    def _with_hits(self, queries: DataFrame) -> DataFrame:
-        searches = self._searches
-
-        @F.arrow_udf(HITS)
-        def find(groups: pa.Array, vectors: pa.Array, reach: pa.Array) -> pa.Array:
-            answers, place, filled = [NO_HITS], np.zeros(len(groups), np.int64), 1
-            for group, rows, matrix in by_group(groups, vectors):
-                if group in searches.value:
-                    answers.append(searches.value[group](matrix, reach.to_numpy()[rows]))
-                    place[rows] = filled + np.arange(len(rows))
-                    filled += len(rows)
-            return pa.concat_arrays(answers).take(place)
-
-        return with_column_once(queries, "hits", find("group", "vector", "reach"))
-
-
-class ScanningIndex(NeighborIndex):
-    """For few queries: every task gets them all, and the stored points are read once, unshuffled."""
-
-    def __init__(self, points: DataFrame, k: int):
-        super().__init__(k)
-        self._points = points.select("id", "group", "vector")
-
-    def _with_hits(self, queries: DataFrame) -> DataFrame:
-        k, rows_at_once = self.k, CELL_ROWS.of(queries.sparkSession)
-        table = queries.select("id", "group", "vector", "reach").toArrow()
-        groups = {
-            group: (table["id"].take(rows), vectors, table["reach"].take(rows).to_numpy())
-            for group, rows, vectors in by_group(table["group"], table["vector"])
-        }
-        asking = share(queries.sparkSession, groups)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for stored in tables_of(batches, rows_at_once):
-                for group, rows, vectors in by_group(stored["group"], stored["vector"]):
-                    if group in asking.value:
-                        ids, *question = asking.value[group]
-                        hits = ExactSearch(stored["id"].take(rows).to_numpy(), vectors, k)(*question)
-                        yield from pa.table({"id": ids, "hits": hits}).to_batches()
-
-        # Spark applies this limit in every task too, so each sends on only k hits per query.
-        place = F.row_number().over(Window.partitionBy("id").orderBy("hit"))
-        hits = (
-            self._points.mapInArrow(scan, f"id bigint, hits {HITS}")
-            .select("id", F.explode("hits").alias("hit"))
-            .withColumn("place", place)
-            .where(F.col("place") <= k)
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
-        )
-        return join_hits(queries, hits)
-
-
-class PartitionedIndex(NeighborIndex):
-    """For any number of points and queries: a k-d tree over a sample divides them into cells.
-
-    A query first searches its own cell. The distance to its k-th neighbour there bounds the true
-    one, so a second pass visits only the few cells that lie within that distance.
-    """
-
-    def __init__(self, points: DataFrame, k: int):
-        super().__init__(k)
-        points = drop_surplus_copies(points, k)
-        sample, per_cell = sample_points(points)
-        trees = {
-            group: KdTree(vectors, per_cell, cover_space=True)
-            for group, _, vectors in by_group(sample["group"], sample["vector"])
-            if len(vectors) > per_cell
-        }
-        self._trees = share(points.sparkSession, trees)
-        self._points = self._in_home_cell(points)
-
-    def _with_hits(self, queries: DataFrame) -> DataFrame:
-        at_home = self._search(self._in_home_cell(queries)).withColumnRenamed("hits", "home_hits")
-        bound = _squared(F.get("home_hits", self.k - 1)) * _SAFETY
-        nearby = self._search(self._in_nearby_cells(at_home.withColumn("reach", F.least("reach", bound))))
-        hits = F.slice(F.sort_array(F.concat("home_hits", "hits")), 1, self.k)
-        return nearby.withColumn("hits", hits).drop("home_hits")
-
-    def _search(self, queries: DataFrame) -> DataFrame:
-        k = self.k
-
-        def search(asking: pa.Table, stored: pa.Table) -> pa.Array:
-            nearest = ExactSearch(stored["id"].to_numpy(), to_matrix(stored["vector"]), k)
-            return nearest(to_matrix(asking["vector"]), asking["reach"].to_numpy())
-
-        return search_cells(queries, self._points, search, k)
-
-    def _in_home_cell(self, rows: DataFrame) -> DataFrame:
-        """A group without a tree is small, and is one cell."""
-        trees = self._trees
-
-        @F.arrow_udf("int")
-        def home(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-            cells = np.zeros(len(groups), np.int32)
-            for group, members, matrix in by_group(groups, vectors):
-                if group in trees.value:
-                    cells[members] = trees.value[group].home_of(matrix)
-            return pa.array(cells)
-
-        return checkpoint(rows.withColumn("cells", F.array(home("group", "vector"))))
-
-    def _in_nearby_cells(self, queries: DataFrame) -> DataFrame:
-        trees = self._trees
-
-        @F.arrow_udf("array<int>")
-        def nearby(groups: pa.Array, vectors: pa.Array, reach: pa.Array) -> pa.Array:
-            rows, cells = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-            for group, members, matrix in by_group(groups, vectors):
-                if group in trees.value:
-                    for cell, visitors in trees.value[group].reached(matrix, reach.to_numpy()[members]):
-                        rows.append(members[visitors])
-                        cells.append(np.full(len(visitors), cell, np.int32))
-            rows, cells = np.concatenate(rows), np.concatenate(cells)
-            return to_lists(np.bincount(rows, minlength=len(groups)), cells[np.argsort(rows)])
-
-        return checkpoint(queries.withColumn("cells", nearby("group", "vector", "reach")))
-
-
-class LargeIndex(NeighborIndex):
-    """For many stored points: scans them for a few queries, and partitions them once for many."""
-
-    def __init__(self, points: DataFrame, k: int):
-        super().__init__(k)
-        self._points = points
-
-    @cached_property
-    def _partitioned(self) -> PartitionedIndex:
-        return PartitionedIndex(self._points, self.k)
-
-    def _with_hits(self, queries: DataFrame) -> DataFrame:
-        queries = checkpoint(queries)
-        few = _can_broadcast(queries, CELL_ROWS.of(queries.sparkSession) // 2)
-        return (ScanningIndex(self._points, self.k) if few else self._partitioned)._with_hits(queries)
-
-
 IndexBuilder = Callable[[DataFrame, int], NeighborIndex]
 
 
-def exact_index(points: DataFrame, k: int) -> NeighborIndex:
-    """The index that suits the number of stored points. All give the same answers."""
-    points = checkpoint(points.where(F.col("group").isNotNull()).select("id", "group", "vector"))
-    few = _can_broadcast(points, BROADCAST_ROWS.of(points.sparkSession))
-    return BroadcastIndex(points, k) if few else LargeIndex(points, k)
-
-
-def search_among(points: DataFrame, k: int, build_index: IndexBuilder = exact_index) -> DataFrame:
+def search_among(points: DataFrame, k: int, build_index: IndexBuilder) -> DataFrame:
     """Add each point's ``neighbors`` among the others. An equal vector is one, at distance 0."""
     points = checkpoint(points)
     others = F.filter("neighbors", lambda neighbor: neighbor.neighbor_id != F.col("id"))
@@ -246,10 +80,11 @@ def with_distance_from(points: DataFrame, origin: list[float]) -> DataFrame:
     return points.withColumn("distance", to_distance(squared_distance(F.col("vector"), quantized)))
 
 
-def _can_broadcast(points: DataFrame, max_rows: int) -> bool:
-    count, coordinates = points.selectExpr("count(*)", "sum(size(vector))").first()
-    return count <= max_rows and 4 * (coordinates or 0) <= BROADCAST_BYTES.of(points.sparkSession)
+def join_hits(queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give every query its ``hits``, which are empty if nothing was found."""
+    return queries.join(hits, "id", "left").withColumn("hits", F.coalesce("hits", F.array()))
 
 
-def _squared(hit: Column) -> Column:
+def squared_distance_of(hit: Column) -> Column:
+    """A hit's squared distance as a double."""
     return hit.high * float(1 << 32) + hit.low

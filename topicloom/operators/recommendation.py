@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import formats
+from topicloom.operators.exact_search import exact_index
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import keywords_by_topic, with_keywords
-from topicloom.operators.neighbors import as_points, exact_index
+from topicloom.operators.neighbors import as_points
 from topicloom.operators.preparation import prepare
 from topicloom.operators.segmentation import Segmenter
 

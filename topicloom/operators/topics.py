@@ -96,12 +96,14 @@ def coherence(model: TopicModel, documents: DataFrame, count: int) -> DataFrame:
     lists = F.lit([[entry.term_id for entry in entries] for _, entries in sorted(ranked.collect())])
     held = F.transform(lists, lambda ids: F.transform(ids, lambda i: F.array_contains("term_ids", i)))
     vectors = model.tokenizer.vectorizer(terms.select("term_id", "term").distinct())(documents)
-    patterns = vectors.select(F.posexplode(held).alias("topic_id", "held")).groupBy("topic_id", "held").count()
+    patterns = vectors.select(F.posexplode(held).alias("topic_id", "held"))
 
     with_heavier = F.sum(F.when(F.col("has_heavier"), F.col("count")))
     with_both = F.sum(F.when(F.col("has_heavier") & F.col("has_lighter"), F.col("count")).otherwise(0))
     return (
-        patterns.select("*", F.posexplode("held").alias("heavier", "has_heavier"))
+        patterns.groupBy("topic_id", "held")
+        .count()
+        .select("*", F.posexplode("held").alias("heavier", "has_heavier"))
         .select("*", F.posexplode("held").alias("lighter", "has_lighter"))
         .where(F.col("heavier") < F.col("lighter"))
         .groupBy("topic_id", "heavier", "lighter")

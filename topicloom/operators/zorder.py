@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint, share
 from topicloom.functions.vectors import SCALE, squared_distance, to_distance
-from topicloom.kernels.arrays import from_matrix, to_matrix
+from topicloom.kernels.arrays import by_group, from_matrix, to_matrix
 from topicloom.kernels.zcurve import search_along_curves, shifted_keys, z_keys
-from topicloom.operators.cells import by_group, drop_surplus_copies, sample_points, search_cells
+from topicloom.operators.cells import drop_surplus_copies, sample_points, search_cells
 from topicloom.operators.neighbors import NeighborIndex
 from topicloom.operators.ranking import number_as_stored, number_rows
 
@@ -100,7 +100,7 @@ class ZOrderIndex(NeighborIndex):
         self._borders = share(points.sparkSession, borders)
         self._points = self._in_cells(points)
 
-    def _with_hits(self, queries: DataFrame) -> DataFrame:
+    def with_hits(self, queries: DataFrame) -> DataFrame:
         k, seeds, layouts = self.k, self._seeds, self._layouts
 
         def search(asking: pa.Table, stored: pa.Table) -> pa.Array:

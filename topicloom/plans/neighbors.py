@@ -7,13 +7,8 @@ from topicloom.cluster import checkpoint
 from topicloom.functions.vectors import MAX_COORDINATE, dequantize, is_within
 from topicloom.jobs.recommending import answer_mixtures, relate_archive
 from topicloom.operators.archive import fresh_mixtures
-from topicloom.operators.neighbors import (
-    as_points,
-    exact_index,
-    explode_neighbors,
-    search_among,
-    with_distance_from,
-)
+from topicloom.operators.exact_search import exact_index
+from topicloom.operators.neighbors import as_points, explode_neighbors, search_among, with_distance_from
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.recommendation import RELATED_ARTICLES, changed_neighbors, count_exposure
 from topicloom.plans.inputs import TOPIC_COUNT, Inputs
@@ -139,7 +134,7 @@ def knn_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     rows = Inputs(spark, folder).read_spread("embeddings")
     usable = rows.where(is_within(embedding, -MAX_COORDINATE, MAX_COORDINATE))
     points = as_points(usable, "vec_id", "embedding", group=F.size(embedding)).drop("embedding")
-    return explode_neighbors(search_among(points, RELATED_ARTICLES), "vec_id")
+    return explode_neighbors(search_among(points, RELATED_ARTICLES, exact_index), "vec_id")
 
 
 RECOMMENDATIONS_SQL = f"""
@@ -179,7 +174,7 @@ def refresh_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The stored articles whose five related articles change as new ones arrive, and the new five."""
     inputs = Inputs(spark, folder)
     stored = inputs.archive_points().drop("appid", "theta")
-    related = checkpoint(search_among(stored, RELATED_ARTICLES))
+    related = checkpoint(search_among(stored, RELATED_ARTICLES, exact_index))
     fresh = fresh_mixtures(inputs.read("query_points"), TOPIC_COUNT)
     arrivals = as_points(fresh.join(related, "articleid", "left_anti"), "articleid", "theta")
     changed = changed_neighbors(related, arrivals, RELATED_ARTICLES)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.operators.neighbors import exact_index
+from topicloom.operators.exact_search import exact_index
 from topicloom.operators.recommendation import RELATED_ARTICLES, measure_recall
 from topicloom.operators.segmentation import unlisted_words
 from topicloom.operators.topics import REPORT_TERMS, coherence

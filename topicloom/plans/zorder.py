@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from topicloom.cluster import checkpoint
 from topicloom.jobs.indexing import write_key_index
 from topicloom.jobs.recommending import relate_archive
-from topicloom.operators.neighbors import exact_index, explode_neighbors
+from topicloom.operators.exact_search import exact_index
+from topicloom.operators.neighbors import explode_neighbors
 from topicloom.operators.recommendation import RELATED_ARTICLES, measure_recall
 from topicloom.operators.zorder import ZOrderIndex, key_neighbors
 from topicloom.plans.inputs import TOPIC_COUNT, Inputs

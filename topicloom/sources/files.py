@@ -91,7 +91,7 @@ class VersionedFolder:
     earlier run wrote is ever overwritten. One writer at a time is assumed.
     """
 
-    _MARKER = re.compile(r"_(?P<name>v(?P<number>\d+)-(?P<kind>full|add)-(?P<label>[\w.]*)-\w+)\.done")
+    _MARKER = re.compile(r"_(v(\d+)-(full|add)-([\w.]*)-\w+)\.done")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -102,7 +102,8 @@ class VersionedFolder:
         """The committed versions, or those with one label."""
         for name in Location(self.spark, self.path).names(f"_v*-{{full,add}}-{label}-*.done"):
             if marker := self._MARKER.fullmatch(name):
-                yield Version(int(marker["number"]), marker["kind"] == "full", marker["label"], marker["name"])
+                name, number, kind, found_label = marker.groups()
+                yield Version(int(number), kind == "full", found_label, name)
 
     def has(self, label: str = "*") -> bool:
         """Whether any write, or one with this label, was ever committed."""

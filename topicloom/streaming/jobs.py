@@ -53,7 +53,9 @@ def start_preparing(
     return stream.once_each().for_each_batch(append)
 
 
-def start_indexing(stream: RequestStream, segmenter: Segmenter | None, scorer: Scorer, folder: str) -> StreamingQuery:
+def start_indexing(
+    stream: RequestStream, segmenter: Segmenter | None, scorer: Scorer, folder: str
+) -> StreamingQuery:
     """Keep each article's mixture current. A late or repeated request never replaces a newer one."""
     index = index_table(stream.requests.sparkSession, folder)
 

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from topicloom.sources.catalog import SCHEMAS
 from topicloom.sources.files import Location
 
+# A small batch is spread over all state partitions, and would write as many tiny files.
+_MIN_REQUESTS_PER_TASK = 400
+
 
 def read_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder, or a single such file, with the declared schema."""
@@ -51,9 +54,9 @@ class RequestStream:
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Spark commits a batch's state only once every row is read, even if it is then skipped.
-            batch.persist().count()
+            size = batch.persist().count()
             try:
-                handle(batch, f"{stream_id[:8]}.{batch_id}")
+                handle(batch.coalesce(size // _MIN_REQUESTS_PER_TASK + 1), f"{stream_id[:8]}.{batch_id}")
             finally:
                 batch.unpersist()
 
