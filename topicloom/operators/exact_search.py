@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint, share, with_column_once
+from topicloom.cluster import checkpoint, share
+from topicloom.functions.once import with_column_once
 from topicloom.kernels.arrays import by_group, tables_of, to_lists, to_matrix
 from topicloom.kernels.spatial import NO_HITS, ExactSearch, KdTree
 from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, CELL_ROWS

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import share, with_column_once
+from topicloom.cluster import share
+from topicloom.functions.once import with_column_once
 from topicloom.kernels.arrays import from_matrix, list_sums
 from topicloom.kernels.terms import TermCounter
 from topicloom.kernels.variational import affinities, log_likelihoods, probabilities, topic_masses

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.formats import comma_list
+from topicloom.functions.once import explode_once
 from topicloom.functions.vectors import has_weight, heaviest, is_mixture, leading_place
 
 
@@ -15,7 +16,7 @@ def usable_only(rows: DataFrame, topic_count: int) -> DataFrame:
 def explode_weights(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per topic: the ``keys``, ``topic_id``, the other columns, and ``weight``."""
     others = [name for name in rows.columns if name not in (*keys, "theta")]
-    exploded = rows.select("*", F.posexplode("theta").alias("topic_id", "weight"))
+    exploded = explode_once(rows, "theta", "topic_id", "weight")
     return exploded.select(*keys, F.col("topic_id").cast("long"), *others, "weight")
 
 
@@ -87,7 +88,7 @@ def best_per_topic(articles: DataFrame, count: int) -> DataFrame:
 
 
 def _ranked_topics(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key, F.posexplode("topics").alias("rank", "topic")).select(
+    return explode_once(rows, "topics", "rank", "topic").select(
         key,
         (F.col("rank") + 1).alias("topic_rank"),
         F.col("topic.place").cast("long").alias("topic_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
+from topicloom.functions.once import explode_once
 from topicloom.functions.vectors import SCALE, quantize, squared_distance, to_distance
 
 # Neighbours with their exact squared distance, high * 2**32 + low. They sort nearest first.
@@ -69,7 +70,7 @@ def search_among(points: DataFrame, k: int, build_index: IndexBuilder) -> DataFr
 
 def explode_neighbors(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per neighbour: the ``keep`` columns, ``neighbor_rank``, ``neighbor_id``, ``distance``."""
-    return rows.select(*keep, F.posexplode("neighbors").alias("place", "neighbor")).select(
+    return explode_once(rows, "neighbors", "place", "neighbor").select(
         *keep, (F.col("place") + 1).alias("neighbor_rank"), "neighbor.neighbor_id", "neighbor.distance"
     )
 

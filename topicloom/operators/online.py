@@ -71,9 +71,10 @@ def _expected_counts(vectors: DataFrame, tasks: int, parameters: Parameters) ->
                 documents = owners(list_lengths(term_ids))
                 by_term = SparseRows.of(list_values(term_ids), documents, list_values(counts))
                 by_term.add_shares(factors.value, np.exp(digamma(masses)), expected)
-        yield pa.RecordBatch.from_pylist(partial_rows(expected), pa.schema(PARTIAL_TYPES))
+        yield pa.RecordBatch.from_pylist(partial_rows(expected.astype(np.float32)), pa.schema(PARTIAL_TYPES))
 
+    partials = vectors.mapInArrow(sum_in_task, PARTIAL_SCHEMA)
     try:
-        return add_up(vectors.mapInArrow(sum_in_task, PARTIAL_SCHEMA), tasks, like=weights)
+        return add_up(partials, tasks, like=np.empty(weights.shape, np.float32))
     finally:
         factors.destroy()

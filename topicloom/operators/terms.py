@@ -28,8 +28,8 @@ class Tokenizer:
         is_term = self.rule.accepts(F.col("term"))
         if self.stopwords is None:
             return words.withColumn("is_term", is_term)
-        stopped = F.col("term").isin(self.stopwords.select("word").dropna())
-        return words.withColumn("is_term", is_term & ~stopped)
+        matched = words.join(self.stopwords.select("word").distinct(), F.expr("term = word"), "left")
+        return matched.withColumn("is_term", is_term & F.isnull("word")).drop("word")
 
     def only_terms(self, words: DataFrame) -> DataFrame:
         """The rows whose ``term`` really is one."""

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.cluster import with_column_once
+from topicloom.functions.once import with_column_once
 from topicloom.functions.text import trim_controls
 from topicloom.functions.vectors import is_mixture
 from topicloom.sources.files import VersionedFolder
