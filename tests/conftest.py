@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         {
             # Two attempts per task, so that tests can make a task fail and see it recover.
             "spark.master": "local[*,2]",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch),
             "spark.ui.showConsoleProgress": "false",

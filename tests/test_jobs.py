@@ -11,7 +11,7 @@ from topicloom.jobs import corpus, indexing, publishing, rebuild, recommending
 from topicloom.operators.recommendation import Recommender
 from topicloom.operators.training import TrainingOptions
 from topicloom.sources.files import VersionedFolder
-from topicloom.sources.lines import parse_mixture_lines, parse_vocabulary, read_lines
+from topicloom.sources.lines import parse_mixture_lines, read_lines, read_vocabulary_file
 from topicloom.sources.models import save_model
 from topicloom.sources.tables import FolderTable
 
@@ -19,7 +19,7 @@ from topicloom.sources.tables import FolderTable
 def test_a_written_vocabulary_reads_back(spark, inputs, output):
     vocabulary = corpus.write_vocabulary(inputs.corpus(), inputs.tokenizer(), output)
     assert "a,b" in column(vocabulary, "term")
-    assert_rows(parse_vocabulary(read_lines(spark, output)), vocabulary.drop("term_count").collect())
+    assert_rows(read_vocabulary_file(spark, output), vocabulary.drop("term_count").collect())
 
 
 def test_written_mixture_lines_read_back_after_a_rerun(spark, inputs, output):

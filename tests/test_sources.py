@@ -13,9 +13,10 @@ from topicloom.sources.files import scratch_folder
 from topicloom.sources.jdbc import JdbcTable
 from topicloom.sources.lines import (
     parse_mixture_lines,
-    parse_stopwords,
     read_keyed_documents,
     read_lines,
+    read_mixture_files,
+    read_stopword_file,
     valid_only,
     write_lines,
 )
@@ -53,9 +54,16 @@ class TestTextFiles:
         mixtures = valid_only(parse_mixture_lines(read_lines(spark, str(tmp_path)), topic_count=2))
         assert_rows(mixtures.select("articleid", "theta"), [(9, [0.5, 0.5])])
 
+    def test_mixture_files_take_their_app_from_their_folder(self, spark, tmp_path):
+        for name, line in {"app-31": "(1,[0.5])", "other": "(2,[0.5])"}.items():
+            (tmp_path / name).mkdir()
+            (tmp_path / name / "0.txt").write_text(line)
+        mixtures = parse_mixture_lines(read_mixture_files(spark, str(tmp_path)), topic_count=1)
+        assert_rows(mixtures.select("articleid", "appid"), [(1, 31), (2, None)])
+
     def test_a_stopword_file(self, spark, tmp_path):
         (tmp_path / "words").write_text(" 我们\t\n\n我们\n　的\nA\na\n", encoding="utf-8")
-        assert_rows(parse_stopwords(read_lines(spark, str(tmp_path))), [("我们",), ("　的",), ("A",), ("a",)])
+        assert_rows(read_stopword_file(spark, str(tmp_path)), [("我们",), ("　的",), ("A",), ("a",)])
 
     def test_mixtures_read_back_bit_for_bit(self, spark, tmp_path):
         rows = [(-(2**63), [1 / 3, 5e-324, 1.7e-4]), (7, [0.0, 1.0, 0.1 + 0.2])]

@@ -17,7 +17,7 @@ from topicloom.functions.text import TermRule
 from topicloom.kernels.variational import affinities, digamma, topic_masses
 from topicloom.limits import COLLECT_BYTES, MODEL_TERMS, MODEL_WEIGHTS
 from topicloom.model import Parameters
-from topicloom.operators import em
+from topicloom.operators import em, online
 from topicloom.operators.inference import Scorer
 from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
 from topicloom.operators.terms import Tokenizer
@@ -41,6 +41,19 @@ def dense_result(iterations):
     return pytest.approx(brute_force.expectation_maximization(COUNTS, START, iterations))
 
 
+def stop_at_the_fourth_call(monkeypatch, module, name):
+    original, calls = getattr(module, name), []
+
+    def stopping(*arguments):
+        calls.append(None)
+        if len(calls) == 4:
+            raise KeyboardInterrupt
+        return original(*arguments)
+
+    monkeypatch.setattr(module, name, stopping)
+    return calls
+
+
 def test_digamma():
     values = np.array([1e-9, 0.05, 1, 2.5, 7, 1e9])
     assert digamma(values) == pytest.approx([brute_force.digamma(x) for x in values], rel=1e-12)
@@ -89,15 +102,7 @@ class TestExpectationMaximization:
         return em.ExpectationMaximization(5, 3.5, 1.1, checkpoint_interval=2, checkpoint_folder=str(tmp_path))
 
     def test_a_stopped_run_resumes_from_its_last_checkpoint(self, method, vectors, monkeypatch):
-        iterate, calls = em._iterate, []
-
-        def stop_at_the_fourth(*arguments):
-            calls.append(None)
-            if len(calls) == 4:
-                raise KeyboardInterrupt
-            return iterate(*arguments)
-
-        monkeypatch.setattr(em, "_iterate", stop_at_the_fourth)
+        calls = stop_at_the_fourth_call(monkeypatch, em, "_iterate")
         with pytest.raises(KeyboardInterrupt):
             method.fit(vectors, START)
         assert method.fit(vectors, START) == dense_result(5)
@@ -122,6 +127,16 @@ class TestExpectationMaximization:
         assert fitted == dense_result(3)
 
 
+def test_stopped_online_training_resumes_to_the_same_topics(vectors, output, monkeypatch):
+    unbroken = online.OnlineVariational(5, 0.3, 0.3, batch_fraction=0.5, seed=1, checkpoint_interval=2)
+    expected, method = unbroken.fit(vectors, START), replace(unbroken, checkpoint_folder=output)
+    calls = stop_at_the_fourth_call(monkeypatch, online, "_expected_counts")
+    with pytest.raises(KeyboardInterrupt):
+        method.fit(vectors, START)
+    assert np.array_equal(method.fit(vectors, START), expected)
+    assert len(calls) == 4 + 3
+
+
 class TestTraining:
     @pytest.mark.parametrize(
         "options",

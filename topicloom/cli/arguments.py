@@ -17,7 +17,13 @@ from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import TrainingOptions
 from topicloom.sources.files import Location, VersionedFolder
 from topicloom.sources.jdbc import JdbcTable
-from topicloom.sources.lines import parse_stopwords, parse_vocabulary, read_documents, read_lines
+from topicloom.sources.lines import (
+    read_documents,
+    read_lines,
+    read_mixture_files,
+    read_stopword_file,
+    read_vocabulary_file,
+)
 from topicloom.sources.models import load_model, read_mllib_topics
 from topicloom.sources.tables import FolderTable, Table
 from topicloom.streaming.requests import RequestStream, read_requests
@@ -60,7 +66,7 @@ OPTIONS = {
     "vocabulary-size": {"type": int, "help": "most frequent terms to keep (default 10000; -1: all)"},
     "seed": {"type": int, "help": "seed of the random start (default 42)"},
     "checkpoint-folder": {"help": "where progress is recorded, so that a stopped job can go on"},
-    "checkpoint-interval": {"type": int, "help": "EM iterations between checkpoints (default 10)"},
+    "checkpoint-interval": {"type": int, "help": "iterations between checkpoints (default 10)"},
     "interval": {"help": "time between batches, such as '30 seconds'; leave out to end when up to date"},
 }
 
@@ -104,7 +110,7 @@ class Arguments:
 
     def tokenizer(self) -> Tokenizer:
         path = self.values.stopwords
-        stopwords = parse_stopwords(read_lines(self.spark, path)) if path else None
+        stopwords = read_stopword_file(self.spark, path) if path else None
         return Tokenizer(stopwords, TermRule(self.values.term_rule))
 
     def training_options(self) -> TrainingOptions:
@@ -117,14 +123,14 @@ class Arguments:
             return load_model(VersionedFolder(self.spark, path))
         from_mllib = Location(self.spark, f"{path}/metadata").is_folder()
         topics = read_mllib_topics(self.spark, path) if from_mllib else self.spark.read.parquet(path)
-        vocabulary = parse_vocabulary(read_lines(self.spark, self.values.vocabulary))
+        vocabulary = read_vocabulary_file(self.spark, self.values.vocabulary)
         return TopicModel(topics, vocabulary, self.tokenizer(), self.values.keep_letters)
 
     def scorer(self) -> Scorer:
         return Scorer(self.model())
 
     def archive(self, topic_count: int) -> DataFrame:
-        return archive_from_lines(read_lines(self.spark, *self.values.mixtures), topic_count)
+        return archive_from_lines(read_mixture_files(self.spark, *self.values.mixtures), topic_count)
 
     def recommender(self) -> Recommender:
         scorer = self.scorer()

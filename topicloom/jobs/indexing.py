@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint
+from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.functions.formats import mixture_line
 from topicloom.jobs.publishing import encode_mixtures
 from topicloom.operators.archive import archive_from_lines, fresh_mixtures, merge_mixtures
@@ -39,7 +39,9 @@ def index_missing(
     articles: DataFrame, segmenter: Segmenter | None, scorer: Scorer, index: Table
 ) -> DataFrame:
     """Score only the articles that the index lacks, append them, and return what was added."""
-    added = checkpoint(article_mixtures(absent_from(index, articles, "articleid"), segmenter, scorer))
+    # Comparing ids alone first spares the contents a shuffle when only a few articles are missing.
+    missing = broadcast_if_small(absent_from(index, articles.select("articleid").distinct(), "articleid"))
+    added = checkpoint(article_mixtures(articles.join(missing, "articleid", "left_semi"), segmenter, scorer))
     index.append(added)
     return added
 

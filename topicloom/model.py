@@ -22,6 +22,11 @@ class Parameters(NamedTuple):
     weights: np.ndarray
     alpha: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, topics: pa.Table) -> "Parameters":
+        topics = topics.sort_by("topic_id")
+        return cls(to_matrix(topics["weights"]).T.copy(), topics["alpha"].to_numpy())
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         columns = {
             "topic_id": np.arange(len(self.alpha)),
@@ -73,14 +78,13 @@ class TopicModel:
             self.topics.select("topic_id", "alpha", fitting.alias("weights"))
             .limit(MODEL_WEIGHTS.of(self.spark) // term_count + 1)
             .toArrow()
-            .sort_by("topic_id")
         )
         check_model_size(self.spark, len(topics), term_count)
         if topics["weights"].null_count:
             raise ValueError(f"the topics do not match the vocabulary's size of {term_count} terms")
-        if not len(topics) or topics["topic_id"].to_pylist() != list(range(len(topics))):
+        if not len(topics) or sorted(topics["topic_id"].to_pylist()) != list(range(len(topics))):
             raise ValueError("topic ids must run from 0 without gaps")
-        weights, alpha = to_matrix(topics["weights"]).T.copy(), topics["alpha"].to_numpy()
+        weights, alpha = Parameters.from_arrow(topics)
         if not (np.isfinite(weights).all() and (weights >= 0).all() and (alpha > 0).all()):
             raise ValueError("topic weights must be finite and not negative, and priors positive")
         return Parameters(weights, alpha)

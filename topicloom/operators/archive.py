@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.functions.vectors import has_weight
 from topicloom.operators.mixtures import usable_only
 from topicloom.sources.lines import parse_mixture_lines, valid_only
@@ -20,8 +21,6 @@ def latest_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
 
 def stored_mixtures(lines: DataFrame, topic_count: int) -> DataFrame:
     """Each article's last valid mixture line, by file name and position. It may be all zero."""
-    if "appid" not in lines.columns:
-        lines = lines.withColumn("appid", F.lit(None).cast("long"))
     mixtures = valid_only(parse_mixture_lines(lines, topic_count))
     latest = latest_per_key(mixtures, "articleid", "file_name", "line_pos")
     return latest.select("articleid", "appid", "theta")
@@ -44,12 +43,14 @@ def fresh_mixtures(batch: DataFrame, topic_count: int) -> DataFrame:
 
 
 def merge_mixtures(archive: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The archive with fresh rows in place of stored ones, and each article's ``outcome``."""
-    row, stored, new = F.struct("appid", "theta"), F.col("stored"), F.col("new")
-    outcome = F.when(new.isNull(), "kept").when(stored.isNull(), "inserted").otherwise("updated")
-    return (
-        archive.select("articleid", row.alias("stored"))
-        .join(fresh.select("articleid", row.alias("new")), "articleid", "full")
-        .select("articleid", F.coalesce(new, stored).alias("row"), outcome.alias("outcome"))
-        .select("articleid", "row.*", "outcome")
-    )
+    """The archive with fresh rows in place of stored ones, and each article's ``outcome``.
+
+    Only the fresh ids are joined to the archive, so a small batch does not shuffle it.
+    """
+    fresh = checkpoint(fresh)
+    fresh_ids = broadcast_if_small(fresh.select("articleid"))
+    kept = archive.select(fresh.columns).join(fresh_ids, "articleid", "left_anti")
+    known = archive.join(fresh_ids, "articleid", "left_semi")
+    updated = known.select("articleid", F.lit("updated").alias("outcome"))
+    merged = fresh.join(updated, "articleid", "left").fillna({"outcome": "inserted"})
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(merged)

@@ -6,8 +6,6 @@ iterations is a single table with two kinds of row: blocks of documents with the
 partial sums that make up the topics. Writing that table is therefore a complete checkpoint.
 """
 
-import hashlib
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,23 +18,18 @@ from pyspark.sql import functions as F
 from topicloom.cluster import checkpoint
 from topicloom.kernels.sparse import CountBlock, count_blocks
 from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
-from topicloom.sources.files import VersionedFolder, scratch_folder
-
-logger = logging.getLogger(__name__)
+from topicloom.sources.checkpoints import Checkpoints
 
 _STATE_SCHEMA = f"block binary, masses binary, {PARTIAL_SCHEMA}"
 _STATE_TYPES = pa.schema({"block": pa.binary(), "masses": pa.binary(), **PARTIAL_TYPES})
 
-# Blocks are large rows, and Parquet holds a whole row group of them in memory at once.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-
 
 @dataclass(frozen=True)
 class ExpectationMaximization:
     """Maximum a posteriori training. Both concentrations must be greater than 1.
 
-    Lineage is cut every ``checkpoint_interval`` iterations. With a ``checkpoint_folder``, those
-    checkpoints outlive the application, and a run with the same inputs goes on from the last one.
+    Lineage is cut every ``checkpoint_interval`` iterations. With a ``checkpoint_folder``, a stopped
+    run goes on from the last of those checkpoints.
     """
 
     iterations: int
@@ -51,11 +44,10 @@ class ExpectationMaximization:
         The work is done in the precision of ``start``.
         """
         spark, vectors = vectors.sparkSession, vectors.select("term_ids", "term_counts")
-        folder = VersionedFolder(spark, self.checkpoint_folder or scratch_folder(spark, "training"))
-        run = self._fingerprint(vectors, start) if self.checkpoint_folder else "scratch"
-        if done := self._iterations_done(folder, run):
-            logger.info("resuming training after iteration %d", done)
-            state = _read_checkpoint(folder)
+        settings = "em", self.doc_concentration, self.topic_concentration
+        checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
+        done, state = checkpoints.resume(self.iterations)
+        if done:
             weights = add_up(state, state.agg(F.max("source")).first()[0] + 1, like=start)
         else:
             state, weights = checkpoint(vectors.mapInArrow(_pack, _STATE_SCHEMA)), start
@@ -66,7 +58,7 @@ class ExpectationMaximization:
             previous, state = state, _iterate(state, factors, self.doc_concentration - 1)
             try:
                 if self._checkpoints_after(iteration):
-                    state = _write_checkpoint(state, folder, f"{run}.{iteration}")
+                    state = checkpoints.save(state, iteration)
                     weights, tasks = add_up(state, tasks, like=start), state.rdd.getNumPartitions()
                 else:
                     state = state.persist() if iteration < self.iterations else state
@@ -86,20 +78,6 @@ class ExpectationMaximization:
         of_use = iteration < self.iterations or self.checkpoint_folder is not None
         return of_use and iteration % self.checkpoint_interval == 0
 
-    def _fingerprint(self, vectors: DataFrame, start: np.ndarray) -> str:
-        """Identifies the inputs, so that no run resumes from the checkpoint of another."""
-        content = F.xxhash64(*vectors.columns).cast("decimal(38,0)")
-        corpus = tuple(vectors.agg(F.count("*"), F.sum(content)).first())
-        settings = repr((corpus, self.doc_concentration, self.topic_concentration, start.shape))
-        return hashlib.sha256(settings.encode() + start.tobytes()).hexdigest()[:16]
-
-    def _iterations_done(self, folder: VersionedFolder, run: str) -> int:
-        for version in folder.current():
-            owner, _, iteration = version.label.partition(".")
-            if owner == run and int(iteration) <= self.iterations:
-                return int(iteration)
-        return 0
-
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn count vectors into blocks whose documents have no topic masses yet."""
@@ -129,14 +107,3 @@ def _iterate(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> Data
 
 def _state_rows(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _STATE_TYPES)
-
-
-def _write_checkpoint(state: DataFrame, folder: VersionedFolder, label: str) -> DataFrame:
-    with folder.new_version(label=label) as path:
-        state.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(path)
-    folder.drop_superseded()
-    return _read_checkpoint(folder)
-
-
-def _read_checkpoint(folder: VersionedFolder) -> DataFrame:
-    return folder.spark.read.schema(_STATE_SCHEMA).parquet(*folder.current_paths())

@@ -12,6 +12,7 @@ from topicloom.kernels.sparse import SparseRows
 from topicloom.kernels.variational import affinities, digamma, topic_masses
 from topicloom.model import Parameters
 from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
+from topicloom.sources.checkpoints import Checkpoints
 
 # Iteration t moves the topics (offset + t) ** -decay of the way to what its batch suggests.
 _LEARNING_OFFSET = 64
@@ -20,30 +21,45 @@ _LEARNING_DECAY = 0.51
 
 @dataclass(frozen=True)
 class OnlineVariational:
-    """Trains on a fresh random ``batch_fraction`` of the documents in every iteration."""
+    """Trains on a fresh random ``batch_fraction`` of the documents in every iteration.
+
+    Only the topics carry over between iterations. With a ``checkpoint_folder`` they are saved every
+    ``checkpoint_interval`` iterations, and a stopped run goes on from there.
+    """
 
     iterations: int
     doc_concentration: float
     topic_concentration: float
     batch_fraction: float
     seed: int
+    checkpoint_interval: int = 10
+    checkpoint_folder: str | None = None
 
     def fit(self, vectors: DataFrame, start: np.ndarray) -> np.ndarray:
         """Terms-by-topics pseudo-counts fitted to ``(term_ids, term_counts)`` rows."""
-        weights, alpha = start.astype(float), np.full(start.shape[1], self.doc_concentration)
-        seeds = np.random.default_rng(self.seed).integers(1 << 62, size=self.iterations)
         vectors = vectors.select("term_ids", "term_counts").persist()
         try:
-            tasks = vectors.rdd.getNumPartitions()
-            for iteration, seed in enumerate(seeds.tolist(), start=1):
-                batch = vectors.sample(self.batch_fraction, seed)
-                counts = _expected_counts(batch, tasks, Parameters(weights, alpha))
-                if counts.any():
-                    target = self.topic_concentration + counts / self.batch_fraction
-                    rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
-                    weights = (1 - rate) * weights + rate * target
+            return self._iterate(vectors, start.astype(float))
         finally:
             vectors.unpersist()
+
+    def _iterate(self, vectors: DataFrame, weights: np.ndarray) -> np.ndarray:
+        settings = "online", self.doc_concentration, self.topic_concentration, self.batch_fraction, self.seed
+        checkpoints = Checkpoints(self.checkpoint_folder, vectors, weights, settings)
+        done, topics = checkpoints.resume(self.iterations)
+        if done:
+            weights = Parameters.from_arrow(topics.toArrow()).weights
+        alpha, tasks = np.full(weights.shape[1], self.doc_concentration), vectors.rdd.getNumPartitions()
+        for iteration in range(done + 1, self.iterations + 1):
+            seed = int(np.random.default_rng([self.seed, iteration]).integers(1 << 62))
+            batch = vectors.sample(self.batch_fraction, seed)
+            counts = _expected_counts(batch, tasks, Parameters(weights, alpha))
+            if counts.any():
+                target = self.topic_concentration + counts / self.batch_fraction
+                rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
+                weights = (1 - rate) * weights + rate * target
+            if self.checkpoint_folder and iteration % self.checkpoint_interval == 0:
+                checkpoints.save(Parameters(weights, alpha).to_table(vectors.sparkSession), iteration)
         return weights
 
 

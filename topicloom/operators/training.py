@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 AUTOMATIC = -1
 
+_BATCH_FRACTION = 0.05
+
 # Every task returns a whole topic matrix per iteration, which fewer tokens would not be worth.
 _MIN_TOKENS_PER_TASK = 200_000
 
@@ -113,17 +115,7 @@ def fit_model(corpus: Corpus, options: TrainingOptions, start: np.ndarray | None
         raise ValueError("cannot train with an empty vocabulary or corpus")
     spark = corpus.vectors.sparkSession
     check_model_size(spark, options.topic_count, corpus.vocabulary_size)
-    if options.uses_em:
-        method = ExpectationMaximization(
-            options.iterations,
-            *options.concentrations,
-            options.checkpoint_interval,
-            options.checkpoint_folder,
-        )
-    else:
-        # The extra document keeps the batches of a tiny corpus from being empty.
-        fraction = min(1.0, 0.05 + 1 / corpus.document_count)
-        method = OnlineVariational(options.iterations, *options.concentrations, fraction, options.seed)
+    method = _method(options, corpus.document_count)
     if start is None:
         # Single precision halves the cost of EM, and matters far less than the choice of seed.
         shape = (corpus.vocabulary_size, options.topic_count)
@@ -133,3 +125,13 @@ def fit_model(corpus: Corpus, options: TrainingOptions, start: np.ndarray | None
     topics = Parameters(method.fit(vectors, start).astype(float), alpha).to_table(spark)
     vocabulary = corpus.vocabulary.select("term_id", "term")
     return TopicModel(topics, vocabulary, corpus.tokenizer, options.keep_letters)
+
+
+def _method(options: TrainingOptions, document_count: int) -> ExpectationMaximization | OnlineVariational:
+    fitting = options.iterations, *options.concentrations
+    checkpoints = options.checkpoint_interval, options.checkpoint_folder
+    if options.uses_em:
+        return ExpectationMaximization(*fitting, *checkpoints)
+    # The extra document keeps the batches of a tiny corpus from being empty.
+    fraction = min(1.0, _BATCH_FRACTION + 1 / document_count)
+    return OnlineVariational(*fitting, fraction, options.seed, *checkpoints)

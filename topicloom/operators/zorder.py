@@ -13,6 +13,7 @@ from topicloom.cluster import checkpoint, share
 from topicloom.functions.vectors import SCALE, squared_distance, to_distance
 from topicloom.kernels.arrays import by_group, from_matrix, to_matrix
 from topicloom.kernels.zcurve import search_along_curves, shifted_keys, z_keys
+from topicloom.limits import CELL_ROWS
 from topicloom.operators.cells import drop_surplus_copies, sample_points, search_cells
 from topicloom.operators.neighbors import NeighborIndex
 from topicloom.operators.ranking import number_as_stored, number_rows
@@ -61,16 +62,18 @@ def key_neighbors(queries: DataFrame, points: DataFrame, per_side: int) -> DataF
     width = 2 * per_side
     smaller = F.col("place") - F.col("earlier_queries")
     first = F.greatest(F.least(smaller - per_side, F.lit(stored.count() - width)), F.lit(0))
-    return (
-        number_as_stored(merged.where("NOT is_stored"), "earlier_queries")
-        .withColumn("z_rank", F.explode(F.sequence(first, first + width - 1)))
-        .join(stored, "z_rank")
-        .select(
-            "id",
-            "neighbor_id",
-            F.when(F.col("z_rank") < smaller, "below").otherwise("above").alias("side"),
-            to_distance(squared_distance(F.col("vector"), F.col("neighbor"))).alias("distance"),
-        )
+    # Many queries may want the same window of ranks, so they are dealt into slices that each fetch it.
+    query_slice = F.floor(F.col("earlier_queries") / CELL_ROWS.of(points.sparkSession))
+    asking = number_as_stored(merged.where("NOT is_stored"), "earlier_queries").select(
+        "id", "vector", smaller.alias("smaller"), first.alias("first"), query_slice.alias("slice")
+    )
+    ranks = F.explode(F.sequence("first", F.col("first") + width - 1))
+    windows = asking.select("first", "slice").distinct().withColumn("z_rank", ranks).join(stored, "z_rank")
+    return asking.join(windows, ["first", "slice"]).select(
+        "id",
+        "neighbor_id",
+        F.when(F.col("z_rank") < F.col("smaller"), "below").otherwise("above").alias("side"),
+        to_distance(squared_distance(F.col("vector"), F.col("neighbor"))).alias("distance"),
     )
 
 

@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     # Every split but a file's last fills a task alone and has at most one more line than bytes,
     # so twice its offset keeps its row numbers clear of those of the next split.
     row_in_task = F.monotonically_increasing_id() % (1 << 33)
-    return spark.read.text(files).select(
+    return spark.read.text(files, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         (2 * F.col("_metadata.file_block_start") + row_in_task).alias("line_pos"),
         F.make_valid_utf8("value").alias("line"),
@@ -48,6 +48,22 @@ def read_keyed_documents(spark: SparkSession, *paths: str) -> DataFrame:
     return valid_only(parse_keyed_lines(read_lines(spark, *paths)))
 
 
+def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ``word``s of a file that has one per line."""
+    return parse_stopwords(read_lines(spark, path))
+
+
+def read_vocabulary_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(term_id, term)`` pairs of a file of ``(term,id)`` lines."""
+    return parse_vocabulary(read_lines(spark, path))
+
+
+def read_mixture_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Unparsed mixture lines, each with the ``appid`` of its ``app-<id>`` folder, or else null."""
+    appid = F.regexp_extract("file_name", r".*/app-([0-9]+)/", 1).try_cast("long")
+    return read_lines(spark, *paths).withColumn("appid", appid)
+
+
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     """Replace the contents of an output folder with UTF-8 text files of one line per row."""
     with VersionedFolder(rows.sparkSession, folder).new_version() as path:

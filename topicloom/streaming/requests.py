@@ -11,13 +11,19 @@ from topicloom.sources.files import Location
 
 # A small batch is spread over all state partitions, and would write as many tiny files.
 _MIN_REQUESTS_PER_TASK = 400
+_BYTES_PER_CORE = 128 << 20
 
 
 def read_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder, or a single such file, with the declared schema."""
+    """Stream the Parquet files of a folder, or a single such file, with the declared schema.
+
+    Unless ``files_per_batch`` is given, a backlog is cut into batches that the cluster can cache.
+    """
     reader = spark.readStream.schema(SCHEMAS["article_requests"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_CORE)
     if Location(spark, path).is_file():
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
