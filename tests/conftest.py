@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         {
             # Two attempts per task, so that tests can make a task fail and see it recover.
             "spark.master": "local[*,2]",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch),
             "spark.ui.showConsoleProgress": "false",
@@ -72,7 +71,9 @@ def either_plan(request):
 @pytest.fixture
 def database(spark):
     """Makes tables in an embedded, in-memory database."""
-    return lambda: JdbcTable(spark, "jdbc:derby:memory:tests;create=true", f"t{uuid.uuid4().hex}")
+    url = "jdbc:derby:memory:tests;create=true"
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    return lambda: JdbcTable(spark, url, f"t{uuid.uuid4().hex}", properties)
 
 
 @pytest.fixture(params=["folder", "database"])

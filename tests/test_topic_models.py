@@ -1,7 +1,5 @@
-import json
 import logging
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +7,6 @@ import pytest
 from pyspark import TaskContext
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
-from pyspark.mllib.linalg import Vectors as MllibVectors
 
 from tests import brute_force
 from tests.compare import assert_rows, column
@@ -37,6 +34,12 @@ def vectors(spark):
     return spark.createDataFrame(SPARSE_ROWS, "term_ids array<int>, term_counts array<bigint>").coalesce(3)
 
 
+@pytest.fixture
+def features(spark):
+    rows = [(Vectors.dense(row),) for row in COUNTS[2:10].astype(float)]
+    return spark.createDataFrame(rows, ["features"]).coalesce(1)
+
+
 def dense_result(iterations):
     return pytest.approx(brute_force.expectation_maximization(COUNTS, START, iterations))
 
@@ -73,9 +76,7 @@ def test_inference_copes_with_zero_weights_and_tiny_priors():
     assert masses.sum() == pytest.approx(11) and masses[0, 0] > 9
 
 
-def test_inference_agrees_with_spark_ml(spark):
-    rows = [(Vectors.dense(row),) for row in COUNTS[2:10].astype(float)]
-    features = spark.createDataFrame(rows, ["features"]).coalesce(1)
+def test_inference_agrees_with_spark_ml(features):
     options = {"k": 3, "maxIter": 3, "subsamplingRate": 1.0, "docConcentration": [1.5], "seed": 1}
     fitted = LDA(optimizeDocConcentration=False, **options).fit(features)
     term_factors = affinities(fitted.topicsMatrix().toArray())
@@ -119,7 +120,9 @@ class TestExpectationMaximization:
                 raise RuntimeError("made-up failure")
 
         def after_losing_the_cache(state, *arguments, **options):
-            spark.catalog.clearCache()
+            context = spark.sparkContext._jsc
+            for cached in context.getPersistentRDDs():
+                context.sc().env().blockManager().master().removeRdd(cached, True)
             return add_up(state.mapInArrow(fail_once, state.schema), *arguments, **options)
 
         monkeypatch.setattr(em, "add_up", after_losing_the_cache)
@@ -226,10 +229,9 @@ class TestStoredModels:
         with pytest.raises(ValueError, match=limit.key):
             Scorer(inputs.model())
 
-    def test_topics_saved_by_mllib_can_be_read(self, spark, tmp_path):
-        topics = [(MllibVectors.dense([3.0, 4.0]), 1), (MllibVectors.dense([1.0, 2.0]), 0)]
-        saved = spark.createDataFrame(topics, ["topic", "index"])
-        saved.withColumn("index", saved["index"].cast("int")).write.parquet(str(tmp_path / "data"))
-        Path(tmp_path, "metadata").mkdir()
-        Path(tmp_path, "metadata", "part-00000").write_text(json.dumps({"docConcentration": [0.1, 0.2]}))
-        assert_rows(read_mllib_topics(spark, str(tmp_path)), [(0, 0.1, [1.0, 2.0]), (1, 0.2, [3.0, 4.0])])
+    def test_topics_saved_by_mllib_can_be_read(self, spark, features, output):
+        lda = LDA(k=2, maxIter=1, docConcentration=[0.1, 0.2], optimizeDocConcentration=False)
+        fitted = lda.fit(features)
+        fitted._java_obj.oldLocalModel().save(spark.sparkContext._jsc.sc(), output)
+        expected = zip(range(2), [0.1, 0.2], fitted.topicsMatrix().toArray().T.tolist())
+        assert_rows(read_mllib_topics(spark, output), expected)

@@ -7,7 +7,13 @@ from tests.compare import assert_rows
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import build_corpus
-from topicloom.operators.vocabulary import ALL_TERMS, check_vocabulary, estimate_term_counts, summarize_corpus
+from topicloom.operators.vocabulary import (
+    ALL_TERMS,
+    check_vocabulary,
+    estimate_distinct_terms,
+    estimate_term_counts,
+    summarize_corpus,
+)
 
 
 @pytest.fixture
@@ -65,3 +71,8 @@ def test_row_numbers_are_dense_and_a_hot_leading_key_is_split(spark):
     numbered = number_rows(spark.createDataFrame(rows, "name string, pos long"), "place", "name", "pos")
     assert_rows(numbered, [(*row, place) for place, row in enumerate(sorted(rows))])
     assert max(numbered.rdd.glom().map(len).collect()) < 250
+
+
+def test_an_empty_corpus_still_has_an_overall_estimate(spark):
+    nothing = spark.createDataFrame([], "file_name string, terms array<string>")
+    assert_rows(estimate_distinct_terms(nothing, "file_name"), [(None, 0, 0, 0)])

@@ -4,6 +4,7 @@ import pickle
 import re
 import tempfile
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -14,6 +15,8 @@ from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS
 
 T = TypeVar("T")
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach."""
@@ -26,10 +29,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where losing an executor cannot change them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, *columns: str) -> DataFrame:
+    """Compute ``rows``, or some columns of them, into shared storage, unless they are there already.
+
+    After that, they can be read many times, and losing an executor cannot change them.
+    """
+    wanted = rows.select(*columns) if columns else rows
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        wanted = wanted.checkpoint()
+    _checkpoints.add(wanted)
+    return wanted
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:

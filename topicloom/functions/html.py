@@ -31,9 +31,11 @@ _MARKUP = (
     r"|(<[a-z/!][^>]*+)"
 )
 _NUMERIC_ENTITY = r"\A&#(?:([0-9]+)|[xX]([0-9a-fA-F]+));"
-_WHITE_SPACE = r"[\s\x{A0}]+"
 _REPLACEMENT_CHARACTER = 0xFFFD
 
+# Any run of white space except a lone space, which needs no replacing.
+_WHITE_SPACE = r"[\s\x{A0}](?:[\s\x{A0}]+|(?<! ))"
+
 
 def html_to_text(html: Column) -> Column:
     """The text of a page, without comments, scripts, styles and tags, on a single line."""

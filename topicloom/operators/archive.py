@@ -48,7 +48,7 @@ def merge_mixtures(archive: DataFrame, fresh: DataFrame) -> DataFrame:
     Only the fresh ids are joined to the archive, so a small batch does not shuffle it.
     """
     fresh = checkpoint(fresh)
-    fresh_ids = broadcast_if_small(fresh.select("articleid"))
+    fresh_ids = broadcast_if_small(checkpoint(fresh, "articleid"))
     kept = archive.select(fresh.columns).join(fresh_ids, "articleid", "left_anti")
     known = archive.join(fresh_ids, "articleid", "left_semi")
     updated = known.select("articleid", F.lit("updated").alias("outcome"))

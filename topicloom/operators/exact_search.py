@@ -29,7 +29,7 @@ from topicloom.operators.neighbors import HITS, SAFETY, NeighborIndex, join_hits
 def exact_index(points: DataFrame, k: int) -> NeighborIndex:
     """Make stored points ready for exact searches."""
     spark = points.sparkSession
-    points = checkpoint(points.where(F.col("group").isNotNull()).select("id", "group", "vector"))
+    points = checkpoint(points, "id", "group", "vector")
     few = _collect_if_few(points, BROADCAST_ROWS.of(spark))
     return ScanningIndex(points, k) if few is None else BroadcastIndex(spark, few, k)
 

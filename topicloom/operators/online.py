@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom.kernels.arrays import list_lengths, list_values, owners
 from topicloom.kernels.sparse import SparseRows
@@ -21,7 +22,7 @@ _LEARNING_DECAY = 0.51
 
 @dataclass(frozen=True)
 class OnlineVariational:
-    """Trains on a fresh random ``batch_fraction`` of the documents in every iteration.
+    """Shuffles the documents once, and learns from the next ``batch_fraction`` in every iteration.
 
     Only the topics carry over between iterations. With a ``checkpoint_folder`` they are saved every
     ``checkpoint_interval`` iterations, and a stopped run goes on from there.
@@ -37,29 +38,34 @@ class OnlineVariational:
 
     def fit(self, vectors: DataFrame, start: np.ndarray) -> np.ndarray:
         """Terms-by-topics pseudo-counts fitted to ``(term_ids, term_counts)`` rows."""
-        vectors = vectors.select("term_ids", "term_counts").persist()
+        vectors = vectors.select("term_ids", "term_counts")
+        settings = "online", self.doc_concentration, self.topic_concentration, self.batch_fraction, self.seed
+        checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
+        # Sorted by their random draw, a batch's rows lie together, and the cache skips the others.
+        drawn = vectors.withColumn("draw", F.rand(self.seed)).sortWithinPartitions("draw").persist()
         try:
-            return self._iterate(vectors, start.astype(float))
+            return self._iterate(drawn, start.astype(float), checkpoints)
         finally:
-            vectors.unpersist()
+            drawn.unpersist()
 
-    def _iterate(self, vectors: DataFrame, weights: np.ndarray) -> np.ndarray:
-        settings = "online", self.doc_concentration, self.topic_concentration, self.batch_fraction, self.seed
-        checkpoints = Checkpoints(self.checkpoint_folder, vectors, weights, settings)
+    def _batch(self, drawn: DataFrame, iteration: int) -> DataFrame:
+        low = (iteration - 1) * self.batch_fraction % 1
+        high = low + self.batch_fraction
+        return drawn.where(f"draw >= {low}D AND draw < {high}D OR draw < {high - 1}D").drop("draw")
+
+    def _iterate(self, drawn: DataFrame, weights: np.ndarray, checkpoints: Checkpoints) -> np.ndarray:
         done, topics = checkpoints.resume(self.iterations)
         if done:
             weights = Parameters.from_arrow(topics.toArrow()).weights
-        alpha, tasks = np.full(weights.shape[1], self.doc_concentration), vectors.rdd.getNumPartitions()
+        alpha, tasks = np.full(weights.shape[1], self.doc_concentration), drawn.rdd.getNumPartitions()
         for iteration in range(done + 1, self.iterations + 1):
-            seed = int(np.random.default_rng([self.seed, iteration]).integers(1 << 62))
-            batch = vectors.sample(self.batch_fraction, seed)
-            counts = _expected_counts(batch, tasks, Parameters(weights, alpha))
+            counts = _expected_counts(self._batch(drawn, iteration), tasks, Parameters(weights, alpha))
             if counts.any():
                 target = self.topic_concentration + counts / self.batch_fraction
                 rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
                 weights = (1 - rate) * weights + rate * target
             if self.checkpoint_folder and iteration % self.checkpoint_interval == 0:
-                checkpoints.save(Parameters(weights, alpha).to_table(vectors.sparkSession), iteration)
+                checkpoints.save(Parameters(weights, alpha).to_table(drawn.sparkSession), iteration)
         return weights
 
 
@@ -89,6 +95,7 @@ def _expected_counts(vectors: DataFrame, tasks: int, parameters: Parameters) ->
                 by_term.add_shares(factors.value, np.exp(digamma(masses)), expected)
         yield pa.RecordBatch.from_pylist(partial_rows(expected.astype(np.float32)), pa.schema(PARTIAL_TYPES))
 
+    # Single precision halves what the tasks send, and its error is far below that of sampling.
     partials = vectors.mapInArrow(sum_in_task, PARTIAL_SCHEMA)
     try:
         return add_up(partials, tasks, like=np.empty(weights.shape, np.float32))

@@ -69,7 +69,10 @@ def estimate_distinct_terms(tokenized: DataFrame, key: str) -> DataFrame:
         F.count("term").alias("token_count"),
         F.hll_sketch_agg("term", _SKETCH_BITS).alias("sketch"),
     )
-    return by_key.rollup(key).agg(
+    # Each key also counts toward the overall row, which starts from zero so that it always exists.
+    zero = tokenized.sparkSession.sql("SELECT 0L AS document_count, 0L AS token_count")
+    twice = by_key.withColumn(key, F.explode(F.array(key, F.lit(None))))
+    return twice.unionByName(zero, allowMissingColumns=True).groupBy(key).agg(
         F.sum("document_count").alias("document_count"),
         F.sum("token_count").alias("token_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_terms"),
