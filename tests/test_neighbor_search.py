@@ -104,7 +104,6 @@ def test_a_point_of_another_length_is_an_error(spark):
         with_distance_from(points_of(spark, {1: [0.5, 0.5]}), [0.5]).collect()
 
 
-@pytest.mark.usefixtures("nothing_fits")
 def test_a_crowded_cell_is_cut_into_slices_on_both_sides(spark):
     crowd = points_of(spark, {key: [key / 1000] for key in range(200)})
     crowd = crowd.withColumns({"cells": F.lit([0]), "reach": F.lit(np.inf)})
@@ -113,7 +112,7 @@ def test_a_crowded_cell_is_cut_into_slices_on_both_sides(spark):
         hit = {"high": len(asking), "low": len(stored), "neighbor_id": min(stored["id"].to_pylist())}
         return pa.array([[hit]] * len(asking), NO_HITS.type)
 
-    for row in search_cells(crowd, crowd, report_sizes, k=100).collect():
+    for row in search_cells(crowd, crowd, report_sizes, k=100, slice_rows=40).collect():
         assert sum(hit.low for hit in row.hits) == 200
         assert max(max(hit.high, hit.low) for hit in row.hits) < 60
 

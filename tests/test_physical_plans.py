@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tests.compare import physical_plan
+from topicloom.cluster import broadcast_if_small
+from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from topicloom.operators.recommendation import score_articles
 from topicloom.plans import mixtures, neighbors, reading, terms, text, zorder
 
@@ -28,6 +30,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample):
     assert "ReadSchema: struct<articleid:bigint,content:string>" in plan
 
 
+@pytest.mark.parametrize(("limit", "size"), [(BROADCAST_ROWS, 100), (BROADCAST_BYTES, 3000)])
+def test_a_table_is_broadcast_only_within_both_limits(inputs, configure, limit, size):
+    def plan():
+        return physical_plan(inputs.vocabulary().join(broadcast_if_small(inputs.vocabulary()), "term"))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in plan()
+    configure(limit.key, size)
+    assert "BroadcastHashJoin" not in plan()
+
+
 def test_top_articles_are_limited_before_the_shuffle(spark, sample):
     plan = physical_plan(mixtures.top_articles_per_topic(spark, sample.folder))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_rows
-from topicloom.operators.ranking import number_rows
+from topicloom.operators import ranking
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import build_corpus
 from topicloom.operators.vocabulary import (
@@ -65,10 +65,18 @@ def test_estimated_counts_drop_rare_terms_within_the_error_bound(spark, keep):
     assert all(0 <= count - estimates.get(term, 0) <= truth.total() * 0.001 for term, count in truth.items())
 
 
+@pytest.mark.parametrize("size", [1, 20, 25, 500])
+def test_a_cutoff_from_the_histogram_loses_none_of_the_most_frequent(spark, monkeypatch, size):
+    monkeypatch.setattr(ranking, "_MAX_MERGED_ROWS", 0)
+    rows = [(f"w{i:03d}", i % 10) for i in range(100)]
+    chosen = ranking.most_frequent(spark.createDataFrame(rows, ["word", "uses"]), "word", "uses", size)
+    assert chosen.collect() == sorted(rows, key=lambda row: -row[1])[:size]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_row_numbers_are_dense_and_a_hot_leading_key_is_split(spark):
     rows = [("hot" if i % 3 else f"file{i % 7}", i) for i in range(900)]
-    numbered = number_rows(spark.createDataFrame(rows, "name string, pos long"), "place", "name", "pos")
+    numbered = ranking.number_rows(spark.createDataFrame(rows, ["name", "pos"]), "place", "name", "pos")
     assert_rows(numbered, [(*row, place) for place, row in enumerate(sorted(rows))])
     assert max(numbered.rdd.glom().map(len).collect()) < 250
 

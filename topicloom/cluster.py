@@ -51,9 +51,12 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a narrow table once, and mark it for a broadcast join if it has few enough rows."""
-    table = checkpoint(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS.of(table.sparkSession) else table
+    """Compute a table of numbers and strings once, and mark it for a broadcast join if it fits."""
+    spark, table = table.sparkSession, checkpoint(table)
+    widths = [F.octet_length(name) if kind == "string" else F.lit(8) for name, kind in table.dtypes]
+    rows, *sizes = table.agg(F.count("*"), *map(F.sum, widths)).first()
+    fits = rows <= BROADCAST_ROWS.of(spark) and sum(filter(None, sizes)) <= BROADCAST_BYTES.of(spark)
+    return F.broadcast(table) if fits else table
 
 
 class _WithCode:

@@ -11,7 +11,7 @@ from topicloom.kernels.arrays import chunks, list_lengths, list_values, places,
 # Inference stops once a document's masses change by no more than this on average.
 _TOLERANCE = 1e-3
 _TINY = 1e-100
-_TILE_WIDTH = 16
+_TILE_WIDTH = 32
 _BLOCK_FACTORS = 600_000
 
 # Coefficients of the digamma function's asymptotic series in 1/x**2, highest power first.

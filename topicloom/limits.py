@@ -19,7 +19,7 @@ class Limit(NamedTuple):
 BROADCAST_ROWS = Limit("spark.topicloom.broadcastRows", 500_000)
 BROADCAST_BYTES = Limit("spark.topicloom.broadcastBytes", 64 << 20)
 
-# Stored vectors, and queries, that one step of a partitioned neighbour search holds in memory.
+# Stored vectors per cell of a partitioned neighbour search. A task holds one cell at a time.
 CELL_ROWS = Limit("spark.topicloom.cellRows", 50_000)
 
 # Terms, and topics times terms. Every task holds the whole model, so larger ones are refused.

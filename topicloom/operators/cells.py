@@ -6,6 +6,7 @@ number of rows, however the vectors are distributed.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -19,7 +20,9 @@ from topicloom.operators.neighbors import HITS, join_hits
 _CELL = ["group", "cell"]
 _MEETING = [*_CELL, "query_slice", "point_slice"]
 _SAMPLED_PER_CELL = 256
+_MIN_SAMPLED_PER_CELL = 16
 _MAX_SAMPLED_COORDINATES = 20_000_000
+_MAX_CELL_GROWTH = 40
 
 
 def drop_surplus_copies(points: DataFrame, k: int) -> DataFrame:
@@ -32,17 +35,32 @@ def drop_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     return checkpoint(ranked.where(F.col("copy") <= k).drop("copy"))
 
 
-def sample_points(points: DataFrame) -> tuple[pa.Table, int]:
-    """A sample of bounded size to draw cell borders from, and how much of it should fill a cell."""
+class PointSample(NamedTuple):
+    """Points to draw cell borders from, how many of them make a cell, and when to slice one."""
+
+    table: pa.Table
+    per_cell: int
+    slice_rows: int
+
+
+def sample_points(points: DataFrame) -> PointSample:
+    """Collect a sample of bounded size. Once that bound is reached, cells grow with the data."""
     coordinates = points.agg(F.sum(F.size("vector"))).first()[0] or 1
     cell_rows = CELL_ROWS.of(points.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_CELL / cell_rows, _MAX_SAMPLED_COORDINATES / coordinates)
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < fraction * (1 << 40)
-    return points.where(drawn).toArrow(), max(16, int(fraction * cell_rows))
+    per_cell = max(_MIN_SAMPLED_PER_CELL, int(fraction * cell_rows))
+    # Slicing multiplies the work, so a cell may overshoot its expected size by half.
+    slice_rows = min(int(1.5 * per_cell / fraction), _MAX_CELL_GROWTH * cell_rows)
+    return PointSample(points.where(drawn).toArrow(), per_cell, slice_rows)
 
 
 def search_cells(
-    queries: DataFrame, points: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Array], k: int
+    queries: DataFrame,
+    points: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Array],
+    k: int,
+    slice_rows: int,
 ) -> DataFrame:
     """Replace the queries' ``cells`` by ``hits``: the ``k`` best that ``search`` finds in them.
 
@@ -51,7 +69,7 @@ def search_cells(
     """
     asking = queries.select("id", "group", "vector", "reach", F.explode("cells").alias("cell"))
     stored = points.select("id", "group", "vector", F.explode("cells").alias("cell"))
-    slices, tasks = _plan_slices(asking, stored)
+    slices, tasks = _plan_slices(asking, stored, slice_rows)
 
     def search_slice(some_queries: pa.Table, some_points: pa.Table) -> pa.Table:
         if not len(some_queries) or not len(some_points):
@@ -68,13 +86,14 @@ def search_cells(
     return join_hits(queries.drop("cells"), found.groupBy("id").agg(best.alias("hits")))
 
 
-def _plan_slices(asking: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+def _plan_slices(asking: DataFrame, stored: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
     """How to slice each cell that has both queries and points, and how many tasks that is worth.
 
     Searching is costly per byte, so tasks are sized by rows and not left to adaptive execution.
     """
     spark = asking.sparkSession
-    slices = checkpoint(_count_slices(asking, "query").join(_count_slices(stored, "point"), _CELL))
+    asked = _count_slices(asking, "query", slice_rows)
+    slices = checkpoint(asked.join(_count_slices(stored, "point", slice_rows), _CELL))
     dealt_rows = "sum(query_rows * point_slices + point_rows * query_slices)"
     cells, rows = slices.selectExpr("count(*)", dealt_rows).first()
     tasks = max(1, min(cells, spark.sparkContext.defaultParallelism), (rows or 0) // CELL_ROWS.of(spark))
@@ -82,8 +101,7 @@ def _plan_slices(asking: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
     return F.broadcast(slices) if cells <= BROADCAST_ROWS.of(spark) else slices, tasks
 
 
-def _count_slices(rows: DataFrame, side: str) -> DataFrame:
-    limit = CELL_ROWS.of(rows.sparkSession)
+def _count_slices(rows: DataFrame, side: str, limit: int) -> DataFrame:
     size = F.count("*")
     return rows.groupBy(_CELL).agg(size.alias(f"{side}_rows"), F.ceil(size / limit).alias(f"{side}_slices"))
 

@@ -114,7 +114,7 @@ class PartitionedIndex(NeighborIndex):
     def __init__(self, points: DataFrame, k: int):
         super().__init__(k)
         points = drop_surplus_copies(points, k)
-        sample, per_cell = sample_points(points)
+        sample, per_cell, self._slice_rows = sample_points(points)
         trees = {
             group: KdTree(vectors, per_cell, cover_space=True)
             for group, _, vectors in by_group(sample["group"], sample["vector"])
@@ -137,7 +137,7 @@ class PartitionedIndex(NeighborIndex):
             nearest = ExactSearch(stored["id"].to_numpy(), to_matrix(stored["vector"]), k)
             return nearest(to_matrix(asking["vector"]), asking["reach"].to_numpy())
 
-        return search_cells(queries, self._points, search, k)
+        return search_cells(queries, self._points, search, k, self._slice_rows)
 
     def _in_home_cell(self, rows: DataFrame) -> DataFrame:
         """A group without a tree is small, and is one cell."""

@@ -1,4 +1,4 @@
-"""Dense row numbers over a whole table, without passing it through one task."""
+"""Ranking a whole table without passing it through one task."""
 
 from itertools import accumulate
 
@@ -7,6 +7,25 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
 
+_MAX_MERGED_ROWS = 10_000_000
+
+
+def most_frequent(counts: DataFrame, key: str, count: str, size: int) -> DataFrame:
+    """The ``size`` rows with the highest ``count``, in that order, ties by ``key``.
+
+    One task merges the best rows of every partition. Where those would be too many, a histogram
+    first finds the lowest count that can make it, and only rows that reach it take part.
+    """
+    settings = counts.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or settings.get("spark.sql.shuffle.partitions")) * size > _MAX_MERGED_ROWS:
+        counts = checkpoint(counts)
+        histogram = counts.groupBy(count).agg(F.count("*")).orderBy(F.desc(count)).take(size)
+        reached = accumulate(rows for _, rows in histogram)
+        cutoff = next((value for (value, _), rows in zip(histogram, reached) if rows >= size), 0)
+        counts = counts.where(F.col(count) >= cutoff)
+    return counts.orderBy(F.desc(count), key).limit(size)
+
 
 def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add each row's place, from 0, in an order that has no ties.

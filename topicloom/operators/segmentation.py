@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topicloom.cluster import checkpoint
 from topicloom.kernels.words import HAN_RANGES, LikeliestWords, LongestMatch
 from topicloom.operators.lookup import Lookup
+from topicloom.operators.ranking import most_frequent
 
 Segmenter = Callable[[DataFrame], DataFrame]
 
@@ -90,8 +91,7 @@ def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordM
         ).first()
     )
     entries = (
-        words.orderBy(uses.desc(), word)
-        .limit(listed_words)
+        most_frequent(words, "word", "uses", listed_words)
         .unionByName(chars, allowMissingColumns=True)
         .groupBy("word")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.kernels.terms import frequent_terms
-from topicloom.operators.ranking import number_as_stored
+from topicloom.operators.ranking import most_frequent, number_as_stored
 
 DEFAULT_VOCABULARY_SIZE = 10_000
 ALL_TERMS = -1
@@ -23,8 +23,10 @@ def rank_terms(counts: DataFrame, size: int = ALL_TERMS) -> DataFrame:
 
     Ties go by code point order, so the ids do not depend on how the input is partitioned.
     """
-    ranked = counts.orderBy(F.desc("term_count"), "term")
-    chosen = ranked if size == ALL_TERMS else ranked.limit(size)
+    if size == ALL_TERMS:
+        chosen = counts.orderBy(F.desc("term_count"), "term")
+    else:
+        chosen = most_frequent(counts, "term", "term_count", size)
     return number_as_stored(checkpoint(chosen), "term_id").select("term_id", "term", "term_count")
 
 

@@ -89,7 +89,7 @@ class ZOrderIndex(NeighborIndex):
         super().__init__(k)
         self._seeds, self._layouts = range(seed, seed + orders), min(layouts, orders)
         points = drop_surplus_copies(points, k)
-        sample, per_cell = sample_points(points)
+        sample, per_cell, self._slice_rows = sample_points(points)
         # A range gets 2k or more sampled points, so it holds k even after losing equal keys.
         step = max(per_cell, 2 * k)
         borders = {
@@ -111,7 +111,7 @@ class ZOrderIndex(NeighborIndex):
             ids, vectors = stored["id"].to_numpy(), to_matrix(stored["vector"])
             return search_along_curves(to_matrix(asking["vector"]), ids, vectors, k, KEY_BITS, own_seeds)
 
-        return search_cells(self._in_cells(queries), self._points, search, k)
+        return search_cells(self._in_cells(queries), self._points, search, k, self._slice_rows)
 
     def _in_cells(self, rows: DataFrame) -> DataFrame:
         """A cell's number is its key range times the number of layouts, plus its layout."""
