@@ -59,7 +59,7 @@ def many_partitions(configure):
 def nothing_fits(configure):
     """Force the plans that are meant for tables too large to broadcast."""
     configure(BROADCAST_ROWS.key, 0)
-    configure(CELL_ROWS.key, 40)
+    configure(CELL_ROWS.key, 20)
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

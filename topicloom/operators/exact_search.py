@@ -70,8 +70,8 @@ class ScanningIndex(NeighborIndex):
 
     def with_hits(self, queries: DataFrame) -> DataFrame:
         spark, queries = queries.sparkSession, checkpoint(queries)
-        # Up to about half a cell of queries, searching all points costs less than shuffling them.
-        few = _collect_if_few(queries.select("id", "group", "vector", "reach"), CELL_ROWS.of(spark) // 2)
+        # Up to about two cells of queries, searching all points costs less than shuffling them.
+        few = _collect_if_few(queries.select("id", "group", "vector", "reach"), 2 * CELL_ROWS.of(spark))
         if few is None:
             return self._partitioned.with_hits(queries)
         # Spark applies this limit in every task too, so each sends on only k hits per query.
