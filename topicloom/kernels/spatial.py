@@ -1,6 +1,7 @@
 """Nearest neighbours among the integer vectors that one task holds."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ class KdTree:
 
     def __init__(self, vectors: np.ndarray, leaf_size: int, cover_space: bool = False):
         self._splits: dict[int, tuple[int, float, int]] = {}
+        # The list grows while it is read: each split appends its two children.
         members = [np.arange(len(vectors))]
         for node, rows in enumerate(members):
             if len(rows) > leaf_size and (split := _choose_split(vectors, rows)):
@@ -136,29 +138,42 @@ class ExactSearch:
         points = queries.astype(float)
         norms = np.square(points).sum(axis=1)
         margin = 8 * (points.shape[1] + 2) * np.finfo(float).eps * (norms + self._norms.max())
-        best = np.repeat(reach[:, None], self._k, axis=1)
-        reach = reach + margin
-        shortlist = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-        for visits in (self._tree.homes(points), self._tree.reached(points, reach)):
-            for leaf, visitors in visits:
-                members = self._members[leaf]
-                doubled = -2.0 * self._vectors[members].T
-                for start in range(0, len(visitors), _QUERIES_PER_STEP):
-                    rows = visitors[start : start + _QUERIES_PER_STEP]
-                    squares = points[rows] @ doubled
-                    squares += self._norms[members]
-                    closer = squares.min(axis=1) + norms[rows] <= reach[rows]
-                    rows = rows[closer]
-                    squares = squares[closer] + norms[rows, None]
-                    merged = np.partition(np.hstack([best[rows], squares]), self._k - 1, axis=1)
-                    best[rows] = merged[:, : self._k]
-                    reach[rows] = merged[:, self._k - 1] + margin[rows]
-                    row, member = np.nonzero(squares <= reach[rows, None])
-                    shortlist.append((rows[row], members[member], squares[row, member]))
-        rows, members, squares = map(np.concatenate, zip(*shortlist))
-        kept = squares <= reach[rows]
-        rows, members = rows[kept], members[kept]
-        return rank_pairs(queries, rows, members, self._ids, self._vectors, self._k)
+        shortlist = _Shortlist(self._k, reach, margin)
+        # Every query's own leaf comes first, as it usually shrinks the reach the most.
+        for leaf, visitors in chain(self._tree.homes(points), self._tree.reached(points, shortlist.reach)):
+            members = self._members[leaf]
+            doubled = -2.0 * self._vectors[members].T
+            for start in range(0, len(visitors), _QUERIES_PER_STEP):
+                rows = visitors[start : start + _QUERIES_PER_STEP]
+                squares = points[rows] @ doubled
+                squares += self._norms[members]
+                closer = squares.min(axis=1) + norms[rows] <= shortlist.reach[rows]
+                shortlist.offer(rows[closer], members, squares[closer] + norms[rows[closer], None])
+        return rank_pairs(queries, *shortlist.pairs(), self._ids, self._vectors, self._k)
+
+
+class _Shortlist:
+    """The pairs that may be among a query's ``k`` nearest, when distances can be off by ``margin``."""
+
+    def __init__(self, k: int, reach: np.ndarray, margin: np.ndarray):
+        self.reach = reach + margin
+        self._k, self._margin = k, margin
+        self._best = np.repeat(reach[:, None], k, axis=1)
+        self._offers = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+
+    def offer(self, rows: np.ndarray, members: np.ndarray, squares: np.ndarray) -> None:
+        """Take in a rows-by-members matrix of squared distances, and lower those rows' reach."""
+        merged = np.partition(np.hstack([self._best[rows], squares]), self._k - 1, axis=1)
+        self._best[rows] = merged[:, : self._k]
+        self.reach[rows] = merged[:, self._k - 1] + self._margin[rows]
+        row, member = np.nonzero(squares <= self.reach[rows, None])
+        self._offers.append((rows[row], members[member], squares[row, member]))
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and members of the pairs that are still within reach."""
+        rows, members, squares = map(np.concatenate, zip(*self._offers))
+        kept = squares <= self.reach[rows]
+        return rows[kept], members[kept]
 
 
 def rank_pairs(

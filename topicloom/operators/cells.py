@@ -18,7 +18,7 @@ from topicloom.limits import BROADCAST_ROWS, CELL_ROWS
 from topicloom.operators.neighbors import HITS, join_hits
 
 _CELL = ["group", "cell"]
-_MEETING = [*_CELL, "query_slice", "point_slice"]
+_SLICE_PAIR = [*_CELL, "query_slice", "point_slice"]
 _SAMPLED_PER_CELL = 256
 _MIN_SAMPLED_PER_CELL = 16
 _MAX_SAMPLED_COORDINATES = 20_000_000
@@ -114,4 +114,4 @@ def _deal(rows: DataFrame, tasks: int, own: str, other: str) -> GroupedData:
         .drop("query_slices", "point_slices")
     )
     # Fresh column identities let Spark tell the sides apart when both come from one table.
-    return dealt.toDF(*dealt.columns).repartition(tasks, *_MEETING).groupBy(_MEETING)
+    return dealt.toDF(*dealt.columns).repartition(tasks, *_SLICE_PAIR).groupBy(_SLICE_PAIR)
