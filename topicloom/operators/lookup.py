@@ -14,18 +14,17 @@ Step = Callable[[pa.Array], pa.Array]
 def with_matches(rows: DataFrame, candidates: Column, table: DataFrame) -> DataFrame:
     """Add ``matches``: the entries of ``table`` whose first column is among a row's candidates.
 
-    This is a shuffle join. A row's matches are bounded by its own candidates; it has null if
-    there are none.
+    This is a shuffle join. Each partition fetches a word once and gets its own copy, so that a word
+    in every row is no hot key. A row's matches are bounded by its own candidates, and null if none.
     """
     key = table.columns[0]
-    numbered = checkpoint(rows.withColumn("row_key", F.monotonically_increasing_id()))
-    matches = (
-        numbered.select("row_key", F.explode(F.array_distinct(candidates)).alias(key))
-        .join(table, key)
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct(*table.columns)).alias("matches"))
-    )
-    return numbered.join(matches, "row_key", "left").drop("row_key")
+    identity = {"row_key": F.monotonically_increasing_id(), "salt": F.spark_partition_id()}
+    numbered = checkpoint(rows.withColumns(identity))
+    wanted = numbered.select(*identity, F.explode(F.array_distinct(candidates)).alias(key))
+    fetched = wanted.select("salt", key).distinct().join(table, key)
+    entries = F.collect_set(F.struct(*table.columns))
+    matches = wanted.join(fetched, ["salt", key]).groupBy("row_key").agg(entries.alias("matches"))
+    return numbered.join(matches, "row_key", "left").drop(*identity)
 
 
 class Lookup:

@@ -55,11 +55,11 @@ class Tokenizer:
             .drop("words", "matches")
         )
 
-    def count_terms(self, documents: DataFrame) -> DataFrame:
-        """``(term, term_count)``: how often each term occurs in all documents together."""
+    def count_terms(self, documents: DataFrame, *keys: str) -> DataFrame:
+        """``(term, term_count)``: how often each term occurs, in all or for each value of the ``keys``."""
         # Counting comes first, so the stopword join sees each word once and has no hot key.
-        words = documents.select(F.explode(split_words(F.col("text"))).alias("term"))
-        return self.only_terms(words.groupBy("term").agg(F.count("*").alias("term_count")))
+        words = documents.select(*keys, F.explode(split_words(F.col("text"))).alias("term"))
+        return self.only_terms(words.groupBy(*keys, "term").agg(F.count("*").alias("term_count")))
 
     def vectorizer(self, vocabulary: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """A step that replaces ``text`` by ascending ``term_ids`` and their ``term_counts``.

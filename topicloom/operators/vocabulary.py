@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small, checkpoint
+from topicloom.cluster import checkpoint
 from topicloom.kernels.terms import frequent_terms
 from topicloom.operators.ranking import most_frequent, number_as_stored
+from topicloom.operators.terms import Tokenizer
 
 DEFAULT_VOCABULARY_SIZE = 10_000
 ALL_TERMS = -1
@@ -116,27 +117,22 @@ def compare_vocabularies(stored: DataFrame, counts: DataFrame, size: int) -> Dat
     )
 
 
-def measure_coverage(tokenized: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per ``appid``, how much of its articles' ``terms`` the vocabulary knows."""
+def measure_coverage(articles: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame) -> DataFrame:
+    """Per ``appid``, how much of its articles' ``text`` the vocabulary knows."""
+    articles = checkpoint(articles, "appid", "text")
+    sizes = tokenizer.vectorizer(vocabulary)(articles).select("appid", F.size("term_ids").alias("size"))
+    terms = tokenizer.count_terms(articles, "appid").join(vocabulary, "term", "left")
     known = F.col("term_id").isNotNull()
-    occurrences = (
-        checkpoint(tokenized)
-        .select("appid", "articleid", F.explode_outer("terms").alias("term"))
-        .join(broadcast_if_small(vocabulary), "term", "left")
-    )
-    articles = occurrences.groupBy("appid", "articleid").agg(
-        F.count("term").alias("tokens"), F.count_if(known).alias("known")
-    )
-    unknown_terms = occurrences.where(~known).select("appid", "term").distinct()
     return (
-        articles.unionByName(unknown_terms, allowMissingColumns=True)
+        sizes.unionByName(terms, allowMissingColumns=True)
         .groupBy("appid")
         .agg(
-            F.count("tokens").alias("article_count"),
-            F.count_if(F.col("known") == 0).alias("unscorable_count"),
-            F.sum("tokens").alias("token_count"),
-            F.sum("known").alias("known_tokens"),
-            F.count("term").alias("unknown_terms"),
+            F.count("size").alias("article_count"),
+            F.count_if(F.col("size") == 0).alias("unscorable_count"),
+            F.sum("term_count").alias("token_count"),
+            F.sum(F.when(known, F.col("term_count"))).alias("known_tokens"),
+            F.count(F.when(~known, F.col("term"))).alias("unknown_terms"),
         )
+        .fillna(0, ["token_count", "known_tokens"])
         .withColumn("coverage", F.try_divide("known_tokens", "token_count"))
     )

@@ -231,8 +231,7 @@ GROUP BY texts.appid
 def vocabulary_coverage_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each app's text the stored vocabulary covers, and what it cannot score at all."""
     inputs = Inputs(spark, folder)
-    tokenized = inputs.tokenizer().with_terms(_prepared_articles(inputs))
-    return measure_coverage(tokenized, inputs.vocabulary())
+    return measure_coverage(_prepared_articles(inputs), inputs.tokenizer(), inputs.vocabulary())
 
 
 VOCABULARY_DRIFT_SQL = f"""
