@@ -49,15 +49,22 @@ def to_distance(squared: Column) -> Column:
 
 
 def heaviest(weights: Column, count: int) -> Column:
-    """The ``count`` largest entries as ``(place, weight)``, ties to the lower place."""
-    negated_places = F.sequence(F.lit(0), 1 - F.size(weights))
-    pairs = F.arrays_zip(weights, negated_places).cast("array<struct<weight:double,negated:int>>")
-    return F.transform(
-        F.slice(F.sort_array(pairs, asc=False), 1, count),
-        lambda pair: F.struct((-pair.negated).alias("place"), pair.weight.alias("weight")),
-    )
+    """The ``count`` largest entries, each with its ``place`` and ``weight``, ties to the lower place."""
+    return F.slice(_sorted_entries(weights, sign=-1), 1, count)
+
+
+def from_lightest(weights: Column) -> Column:
+    """All entries, each with its ``place`` and ``weight``, by rising weight and then place."""
+    return _sorted_entries(weights, sign=1)
 
 
 def leading_place(weights: Column) -> Column:
     """The place, from 0, of the first largest entry."""
     return F.array_position(weights, F.array_max(weights)) - 1
+
+
+def _sorted_entries(weights: Column, sign: int) -> Column:
+    def entry(weight: Column, place: Column) -> Column:
+        return F.struct((weight * sign).alias("order"), place.alias("place"), weight.alias("weight"))
+
+    return F.sort_array(F.transform(weights, entry))

@@ -1,11 +1,16 @@
 """Reading topic mixtures: heaviest topics, keywords and summaries. Weights are in ``theta``."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.formats import comma_list
 from topicloom.functions.once import explode_once
-from topicloom.functions.vectors import has_weight, heaviest, is_mixture, leading_place
+from topicloom.functions.vectors import from_lightest, has_weight, heaviest, is_mixture, leading_place
+from topicloom.kernels.arrays import to_matrix
 
 
 def usable_only(rows: DataFrame, topic_count: int) -> DataFrame:
@@ -27,8 +32,7 @@ def heaviest_topics(rows: DataFrame, key: str, count: int) -> DataFrame:
 
 def topics_from_lightest(rows: DataFrame, key: str) -> DataFrame:
     """All of each row's topics by rising weight, ties to the lower topic id."""
-    topics = F.transform("theta", lambda x, place: F.struct(x.alias("weight"), place.alias("place")))
-    return _ranked_topics(rows.withColumn("topics", F.sort_array(topics)), key)
+    return _ranked_topics(rows.withColumn("topics", from_lightest(F.col("theta"))), key)
 
 
 def keywords_by_topic(published: DataFrame, topic_count: int) -> DataFrame:
@@ -76,11 +80,20 @@ def topic_shares(totals: DataFrame, count_name: str) -> DataFrame:
 def best_per_topic(articles: DataFrame, count: int) -> DataFrame:
     """The ``count`` articles with the most weight in each topic, ties to the lower id.
 
-    Every task keeps only its own best before the shuffle, so the few topics are no bottleneck.
+    Only the best of each batch are sorted, and every task keeps only its own best before the
+    shuffle, so the few topics are no bottleneck.
     """
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_id = batch.sort_by("articleid")
+            leaders = np.argsort(-to_matrix(by_id["theta"]), axis=0, kind="stable")[:count]
+            yield by_id.take(np.unique(leaders))
+
+    articles = articles.select("articleid", "theta")
     by_weight = Window.partitionBy("topic_id").orderBy(F.desc("weight"), "articleid")
     return (
-        explode_weights(articles.select("articleid", "theta"))
+        explode_weights(articles.mapInArrow(contenders, articles.schema))
         .withColumn("article_rank", F.row_number().over(by_weight))
         .where(F.col("article_rank") <= count)
         .select("topic_id", "article_rank", "articleid", "weight")

@@ -35,8 +35,8 @@ def z_key(vector: Column, bits: int = KEY_BITS) -> Column:
 def key_digits(key: Column, digits: int) -> Column:
     """A packed key of that many bits, spelled in '0' and '1'."""
     words = [F.substring(key, start + 1, 7) for start in range(0, -(-digits // 8), 7)]
-    spelled = [F.lpad(F.conv(F.rpad(F.hex(word), 14, "0"), 16, 2), 56, "0") for word in words]
-    return F.substring(F.concat(*spelled), 1, digits)
+    numbers = [F.conv(F.rpad(F.hex(word), 14, "0"), 16, 10).cast("long") for word in words]
+    return F.substring(F.concat(*[F.lpad(F.bin(number), 56, "0") for number in numbers]), 1, digits)
 
 
 def sort_by_key(points: DataFrame) -> DataFrame:
