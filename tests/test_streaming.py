@@ -58,6 +58,16 @@ def test_preparing(spark, inputs, run_with_a_stop, new_table):
     assert_rows(corpus.read(), streams.stream_prepare_requests(spark, inputs.folder).collect())
 
 
+def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, inputs, output, tmp_path):
+    storm = pq.read_table(inputs.path("article_requests")).take([0, 0, 1] * 1000)
+    pq.write_table(storm, tmp_path / "storm.parquet")
+    stream = RequestStream(read_requests(spark, str(tmp_path / "storm.parquet")), str(tmp_path / "progress"))
+    query = jobs.start_preparing(stream, None, FolderTable(spark, output))
+    query.awaitTermination()
+    assert_rows(FolderTable(spark, output).read().select("request_id"), [(0,), (1,)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_indexing(spark, inputs, run_with_a_stop, output):
     run_with_a_stop(jobs.start_indexing, inputs.segmenter(), inputs.scorer(), output)
     index = explode_weights(jobs.index_table(spark, output).read().drop("sent_at"), "articleid")

@@ -1,12 +1,16 @@
 """HTML extraction, cleaning and splitting. The broken markup here is made up for the tests."""
 
+import random
 import time
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from topicloom.functions.html import html_to_text
 from topicloom.functions.text import TermRule, clean_text, split_words
+from topicloom.plans.text import ARTICLE_TEXT_SQL
 
 
 def evaluate(spark, function, texts):
@@ -23,12 +27,13 @@ TAGS = {
     "a<script>'<!--'</SCRIPT >b<style>p{}</style>c": "abc",
     "a<script>'</style>' b": "a",
     "a<!-- never closed <p>b": "a",
-    "a<scripture>b": "ab",
+    "a<scripture>b<script<br>c": "abc",
     "a<i title='<!--'>b-->c": "ab-->c",
     "a<i title='<p>'>b": "a'>b",
     "<<b>p>": "<p>",
     "1 < 2 > 0 <3": "1 < 2 > 0 <3",
     "a<p b<script c": "a<p b<script c",
+    "a<b c<!-- d": "a<b c",
     "<!DOCTYPE html><title>t</title>x": "t x",
     " a\r\n\t\xa0 b　[b]\\r\\n ": "a b　[b]\\r\\n",
 }
@@ -49,6 +54,17 @@ def test_html_to_text(spark, cases):
     assert evaluate(spark, html_to_text, cases) == cases
 
 
+def test_random_markup_is_read_as_the_sql_statement_reads_it(spark):
+    pieces = [*"<<>>/! \n\xa0&;p词", "<p", "<BR>", "<b>", "<!--", "-->", "&amp", "&lt;", "&#x4E00;", "&#38;"]
+    pieces += ["<script", "<script>", "</script>", "<style>", "</STYLE >"]
+    draw = random.Random(0)
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(5000)]
+    with duckdb.connect() as database:
+        database.register("articles", pa.table({"articleid": range(len(pages)), "content": pages}))
+        expected = {pages[key]: text for key, text in database.execute(ARTICLE_TEXT_SQL).fetchall()}
+    assert evaluate(spark, html_to_text, pages) == expected
+
+
 def test_long_unclosed_markup_takes_linear_time(spark):
     pages = {"<p a" * 200_000: "<p a" * 200_000, "x<script>" + "y<" * 500_000: "x"}
     started = time.monotonic()

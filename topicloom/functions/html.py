@@ -23,12 +23,16 @@ NAMED_ENTITIES = {
 
 # A '<' with no '>' after it is text. Both patterns capture and keep such a tail in one step;
 # trying again from every '<' in it would take quadratic time.
-_BLOCK_TAG = rf"(?i)(?=</?(?:{'|'.join(BLOCK_TAGS)})[\s/>])(?:([^>]*+>)|([^>]*+))"
+_BLOCK_TAG = (
+    rf"(?i)(?=</?(?:{'|'.join(BLOCK_TAGS)})[\s/>])"
+    r"(?<!</?script|</?style)"  # not where a space would end one of these names
+    r"(?:([^>]*+>)|([^>]*+))"  # the tag, or else the tail
+)
 _MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|\z)"
-    r"|(script|style)(?=[\s/>])(?=[^>]*+>).*?(?:</\1(?=[\s/>])[^>]*+>?|\z)"
-    r"|[a-z/!][^>]*+>)"
-    r"|(<[a-z/!][^>]*+)"
+    r"(?is)<(?:!--.*?(?:-->|\z)"  # a comment
+    r"|(script|style)(?=[\s/>])[^>]*+>.*?(?:</\1(?=[\s/>])[^>]*+>?|\z)"  # a script or style
+    r"|[a-z/!][^>]*+>)"  # any other tag
+    r"|(<[a-z/!].*?)(?=<!--|\z)"  # the tail, up to an unclosed comment
 )
 _NUMERIC_ENTITY = r"\A&#(?:([0-9]+)|[xX]([0-9a-fA-F]+));"
 _REPLACEMENT_CHARACTER = 0xFFFD

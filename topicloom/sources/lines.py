@@ -65,7 +65,7 @@ def read_mixture_files(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
-    """Replace the contents of an output folder with UTF-8 text files of one line per row."""
+    """Write UTF-8 text files of one line per row, as the new current version of an output folder."""
     with VersionedFolder(rows.sparkSession, folder).new_version() as path:
         rows.select(line).write.mode("append").text(path)
 

@@ -1,8 +1,10 @@
 """The stream of article requests, and exactly-once handling of its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,7 +50,8 @@ class RequestStream:
         There is no watermark, because no request may be dropped for being late and a copy may
         come at any time. The state is one id per request.
         """
-        return replace(self, requests=self.requests.dropDuplicates(["request_id"]))
+        thinned = self.requests.mapInArrow(_drop_nearby_copies, self.requests.schema)
+        return replace(self, requests=thinned.dropDuplicates(["request_id"]))
 
     def for_each_batch(self, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Start calling ``handle(batch, name)``.
@@ -69,3 +72,10 @@ class RequestStream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self.requests.writeStream.option("checkpointLocation", self.checkpoint_folder)
         return writer.trigger(**trigger).foreachBatch(run_batch).start()
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark shuffles every copy before it deduplicates a stream, so a retry storm would hit one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
