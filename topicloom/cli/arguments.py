@@ -50,6 +50,7 @@ OPTIONS = {
     "keywords-table": {"help": f"the table of keywords per topic: {_TABLE}"},
     "jdbc-properties": {"type": Path, "help": "a JSON file of JDBC options, such as user and password"},
     "slices": {"type": int, "default": 10, "help": "parallel reads of a database table (default 10)"},
+    "slice-column": {"default": "articleid", "help": "the integer column to slice by (default articleid)"},
     "neighbors": {"type": int, "default": RELATED_ARTICLES, "help": "related articles to find (default 5)"},
     "approximate": {"action": "store_true", "help": "search along z-order keys instead of exactly"},
     "keep-letters": {"action": "store_true", "help": "keep ASCII letters when cleaning text"},
@@ -88,14 +89,14 @@ class Arguments:
         return JdbcTable(self.spark, url, table, json.loads(properties.read_text()) if properties else {})
 
     def rows(self, name: str) -> DataFrame:
-        """A table's rows. A database table that has article ids is read in parallel."""
+        """A table's rows. A database table that has the slice column is read in parallel."""
         table = self.table(name)
         if not isinstance(table, JdbcTable):
             return table.read() if table.exists() else self.spark.read.parquet(name)
         rows = table.read()
         columns = [column.lower() for column in rows.columns]
-        if "articleid" in columns:
-            rows = table.read_in_slices("articleid", self.values.slices)
+        if self.values.slice_column.lower() in columns:
+            rows = table.read_in_slices(self.values.slice_column, self.values.slices)
         else:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows.toDF(*columns)

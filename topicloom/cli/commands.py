@@ -11,7 +11,7 @@ from topicloom.operators.zorder import ZOrderIndex
 from topicloom.sources.lines import read_keyed_documents
 from topicloom.streaming import jobs as streaming
 
-_DATABASE = "jdbc-properties slices"
+_DATABASE = "jdbc-properties slices slice-column"
 _TEXT = "stopwords term-rule keep-letters"
 _MODEL = f"vocabulary {_TEXT}"
 _PRIORS = "doc-concentration topic-concentration"
