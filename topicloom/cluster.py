@@ -8,8 +8,9 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS
 
@@ -50,10 +51,24 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
     return rows if len(rows) <= max_rows and rows.nbytes <= BROADCAST_BYTES.of(spark) else None
 
 
+def _byte_size(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_byte_size(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        content = F.aggregate(value, nothing, lambda size, item: size + _byte_size(item, kind.elementType))
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table of numbers and strings once, and mark it for a broadcast join if it fits."""
+    """Compute a table without map columns once, and mark it for a broadcast join if it fits."""
     spark, table = table.sparkSession, checkpoint(table)
-    widths = [F.octet_length(name) if kind == "string" else F.lit(8) for name, kind in table.dtypes]
+    widths = [_byte_size(F.col(field.name), field.dataType) for field in table.schema]
     rows, *sizes = table.agg(F.count("*"), *map(F.sum, widths)).first()
     fits = rows <= BROADCAST_ROWS.of(spark) and sum(filter(None, sizes)) <= BROADCAST_BYTES.of(spark)
     return F.broadcast(table) if fits else table
