@@ -11,10 +11,12 @@ from topicloom.kernels.arrays import list_lengths, list_values
 from topicloom.llm.kernels.texts import as_strings, by_bytes, from_bytes, to_bytes
 
 _CALL_BYTES = 128 << 10
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 40 << 20
 
-# Text on which a tokenizer shows whether it looks across the start of white space.
-_PROBE = "It's 12  words.\nNew\tline,\r\n\r\n  é  b　\nΟΔΟΣ 中文 'll (x) \n of the end "
+_SPACES, _STOPS = " \n", ".,"
+
+# Text on which a tokenizer shows whether it looks across the boundaries used here.
+_PROBE = "It's 12  words.\nNew\tline,\r\n\r\n  é  b　\nΟΔΟΣ 中文 'll (x) \n of the end... "
 
 
 def _space_endings() -> np.ndarray:
@@ -26,12 +28,17 @@ def _space_endings() -> np.ndarray:
     return table
 
 
+def _places_of(characters: str, data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.any([data == byte for byte in characters.encode()], axis=0))
+
+
 class Encoder:
     """Gives the tokenizer's own ids for whole texts, without special tokens, truncation or padding.
 
-    Texts are split where white space begins, a boundary that no token crosses. That bounds the
-    tokenizer's memory on long texts, and most segments recur, so only new ones are encoded, in
-    calls of equal bytes. A tokenizer that does look across such boundaries gets whole texts.
+    Texts are split where white space begins and where a stop or comma follows a letter. No token
+    crosses these boundaries. That bounds the tokenizer's memory on long texts, and most segments
+    recur, so only new ones are encoded, in calls of equal bytes. A tokenizer that does look across
+    such boundaries gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -41,11 +48,14 @@ class Encoder:
         self._space_endings = _space_endings()
         self._may_split = True
         added = self._tokenizer.get_added_tokens_decoder().values()
-        spaced = any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        straddling = any(token.rstrip or set(token.content) & set(_SPACES + _STOPS) for token in added)
         probe = as_strings(pa.array([_PROBE]))
         whole, in_segments = self._encode(probe), self._encode(self._split(probe)[0])
-        self._may_split = not spaced and whole.flatten().equals(in_segments.flatten())
-        self._forget()
+        self._may_split = not straddling and whole.flatten().equals(in_segments.flatten())
+
+        self._segments = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._recurred = np.zeros(0, bool)
 
     def count(self, texts: pa.LargeStringArray) -> np.ndarray:
         """The number of tokens in each text."""
@@ -59,17 +69,21 @@ class Encoder:
     def _totals(self, entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return np.diff(np.append(0, np.cumsum(list_lengths(self._ids)[entries]))[bounds])
 
-    def _forget(self) -> None:
-        self._segments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def _make_room(self) -> None:
+        """Forget the segments that have not recurred since room was last made."""
+        while self._segments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._segments, self._ids = self._segments.filter(self._recurred), self._ids.filter(self._recurred)
+            self._recurred = np.zeros(len(self._segments), bool)
 
     def _split(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The segments of all texts, and the bounds between the texts among them."""
         data, bounds = to_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_split:
-            before = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+            before = _places_of(_SPACES, data[2:])
             is_cut[before + 2] = ~self._space_endings[data[before], data[before + 1]]
+            before = _places_of(_STOPS, data[1:])
+            is_cut[before + 1] = (data[before] >= ord("a")) & (data[before] <= ord("z"))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return from_bytes(data, cuts), np.searchsorted(cuts, bounds)
@@ -85,11 +99,13 @@ class Encoder:
 
     def _look_up(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each segment's entry among the remembered ones, and the bounds between the texts."""
-        if self._segments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+        self._make_room()
         segments, bounds = self._split(texts)
         known = len(self._segments)
         coded = pc.dictionary_encode(pa.concat_arrays([self._segments, segments]))
+        entries = coded.indices.to_numpy()
+        recurred = np.bincount(entries) > 1
+        recurred[:known] |= self._recurred
         ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
-        self._segments, self._ids = coded.dictionary, ids
-        return coded.indices.to_numpy()[known:], bounds
+        self._segments, self._ids, self._recurred = coded.dictionary, ids, recurred
+        return entries[known:], bounds

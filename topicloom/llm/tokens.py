@@ -16,7 +16,7 @@ from topicloom.limits import BROADCAST_BYTES
 from topicloom.llm.kernels.encoder import Encoder
 from topicloom.llm.kernels.texts import by_bytes
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 7 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
