@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from topicloom.kernels.arrays import ArrowColumn, chunks, places, run_starts
 
+# This much text at a time keeps the arrays of its words in the processor's cache.
+CACHE_BYTES = 256 << 10
+
 # For each byte value, whether it is part of a word.
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _NOT_ASCII_PUNCTUATION = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))

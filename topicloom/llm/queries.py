@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
+from topicloom.llm.decontamination import SpacedSeeds
+from topicloom.llm.embedding_duplicates import SmallWorldIndex
+from topicloom.llm.fuzzy_lines import drop_repeated_lines
 from topicloom.llm.language import LanguageModel, identify_languages
+from topicloom.llm.near_duplicates import OrderMinHash
 from topicloom.llm.packing import pack
 from topicloom.llm.secret_scan import RandomnessModel, find_secrets, labelled_samples
 from topicloom.llm.sharding import assign_shards
@@ -25,6 +29,11 @@ def _utf8() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one kept."""
+    return OrderMinHash().classes(read_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 40 shards of equal counts and equal mixtures of sources."""
     manifest = read_table(spark, folder, "documents").select(
@@ -42,6 +51,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, exactly or nearly."""
+    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links at cosine 0.95 or more, and the component that they put it in."""
+    return SmallWorldIndex().components(read_table(spark, folder, "embeddings"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 1,024."""
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
@@ -82,6 +101,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether and how far it overlaps items of the benchmark."""
+    return SpacedSeeds().report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
     documents = read_table(spark, folder, "documents")

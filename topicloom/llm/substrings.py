@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from topicloom.kernels.arrays import owners
 from topicloom.llm.documents import document_key
-from topicloom.llm.kernels.texts import GOLDEN, Words, by_bytes, mix, window_hashes
+from topicloom.llm.kernels.texts import CACHE_BYTES, GOLDEN, Words, by_bytes, mix, window_hashes
 
 _MESSAGES = "part long, slice long, flags binary, entries binary"
 _RESULT = "doc_id long, text_hash long, text string, n_words long, n_removed long"
 
-_CACHE_BYTES = 256 << 10
 _SKETCH_DEPTH = 3
 _COUNTERS_PER_WINDOW = 4
 
@@ -32,7 +31,7 @@ class _Part:
         self.number = documents["part"][0].as_py()
         copied = documents["copies"].to_numpy() > 1
         columns = []
-        for rows, texts in by_bytes(documents["text"], _CACHE_BYTES):
+        for rows, texts in by_bytes(documents["text"], CACHE_BYTES):
             words = Words(texts)
             counts, starts = words.windows(width)
             high, low = (window_hashes(words.hashes(seed), width)[starts] for seed in range(2))
@@ -147,7 +146,7 @@ def _confirm(suspects: pa.Table) -> pa.Table:
 def _without_windows(documents: pa.Table, repeated: np.ndarray, width: int) -> pa.Table:
     """The documents less every word under a window that ``repeated`` marks, in text order."""
     results = []
-    for rows, texts in by_bytes(documents["text"], _CACHE_BYTES):
+    for rows, texts in by_bytes(documents["text"], CACHE_BYTES):
         words = Words(texts)
         _, starts = words.windows(width)
         starts, repeated = starts[repeated[: len(starts)]], repeated[len(starts) :]
