@@ -9,13 +9,13 @@ from topicloom.llm import buckets
 from topicloom.llm.components import connected_components
 from topicloom.llm.documents import document_key, unpacked, with_findings
 
-# A word is a 20-bit symbol, so a line has at most 2^20 distinct ones and 21 bits can count their votes.
-# Three such counters share one 64-bit sum, and eleven sums make one block of the SimHash.
 _SYMBOL_BITS = 20
-_COUNTER_BITS = _SYMBOL_BITS + 1
-_COUNTERS_PER_SUM = 3
-_SUMS_PER_BLOCK = 11
-BLOCK_BITS = _COUNTERS_PER_SUM * _SUMS_PER_BLOCK
+
+# Eight counters of votes share one 64-bit sum, and four such sums make one block of the SimHash.
+_COUNTER_BITS = 7
+_COUNTERS_PER_SUM = 8
+_SUMS_PER_BLOCK = 4
+VOTERS = (1 << _COUNTER_BITS) - 1
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 _TILE_ROWS = 256
@@ -42,28 +42,32 @@ def word_symbols(line: Column) -> Column:
 def with_simhash(lines: DataFrame, blocks: int) -> DataFrame:
     """Replace ``line`` by ``simhash``, an array of blocks. The other columns must identify the row.
 
-    Each bit is the majority vote of the line's distinct words. Rows that are already partitioned by
-    some of the other columns are not shuffled.
+    Each bit is the majority vote of the line's distinct words. A line with more than ``VOTERS`` of them
+    is represented by its lowest symbols, which come from all over it and which similar lines share.
+    Rows that are already partitioned by some of the other columns are not shuffled.
     """
     keys = [name for name in lines.columns if name != "line"]
-    features = lines.select(*keys, F.array_distinct(word_symbols(F.col("line"))).alias("symbols"))
-    features = features.select(*keys, F.explode_outer("symbols").alias("symbol"))
-    features = features.selectExpr(*keys, *(f"xxhash64({block}, symbol) as bits_{block}" for block in range(blocks)))
-
-    lowest_bits = sum(1 << counter * _COUNTER_BITS for counter in range(_COUNTERS_PER_SUM))
-    sums = (
-        F.expr(f"sum(shiftright(bits_{block}, {shift}) & {lowest_bits}) as votes_{block}_{shift}")
-        for block in range(blocks)
-        for shift in range(_SUMS_PER_BLOCK)
+    words = with_column_once(lines, "symbols", F.array_distinct(word_symbols(F.col("line"))))
+    lowest = F.when(F.size("symbols") > VOTERS, F.slice(F.sort_array("symbols"), 1, VOTERS))
+    voters = words.select(*keys, F.explode_outer(lowest.otherwise(F.col("symbols"))).alias("symbol"))
+    ballots = voters.selectExpr(*keys, *(f"xxhash64({block}, symbol) as bits_{block}" for block in range(blocks)))
+
+    ones = sum(1 << counter * _COUNTER_BITS for counter in range(_COUNTERS_PER_SUM))
+    shifts = range(_SUMS_PER_BLOCK)
+    votes = ballots.groupBy(*keys).agg(
+        # Adding this sets a counter's top bit just when more than half of the words voted for it.
+        F.expr(f"({VOTERS // 2} - count(*) div 2) * {ones} as carry"),
+        *(
+            F.expr(f"sum(shiftright(bits_{block}, {shift}) & {ones}) as votes_{block}_{shift}")
+            for block in range(blocks)
+            for shift in shifts
+        ),
     )
-    # Adding this carries into a counter's top bit just when more than half of the words voted for it.
-    carry = F.expr(f"({(1 << _SYMBOL_BITS) - 1} - count(*) div 2) * {lowest_bits} as carry")
 
     def majorities(block: int) -> str:
-        bits = (f"(shiftright(votes_{block}_{shift} + carry, {_SYMBOL_BITS}) & {lowest_bits})" for shift in range(_SUMS_PER_BLOCK))
-        return " | ".join(f"shiftleft({bit}, {shift})" for shift, bit in enumerate(bits))
+        top_bits = ones << _COUNTER_BITS - 1
+        return " | ".join(f"shiftright((votes_{block}_{shift} + carry) & {top_bits}, {shift})" for shift in shifts)
 
-    votes = features.groupBy(*keys).agg(carry, *sums)
     return votes.selectExpr(*keys, f"array({', '.join(map(majorities, range(blocks)))}) as simhash")
 
 
@@ -106,7 +110,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: i
     """Remove from ``text`` every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are normalised by :func:`word_symbols`. Two are compared if their
-    SimHashes agree in one of ``blocks`` blocks of 33 bits. By the pigeonhole principle, that includes
+    SimHashes agree in one of ``blocks`` blocks of 32 bits. By the pigeonhole principle, that includes
     all pairs fewer than ``blocks`` bits apart; beyond that, the chance falls with the share of words
     changed. They are linked if their edit distance in words is at most ``1 - similarity`` of the longer
     one. Of each connected group, the first occurrence by ``doc_id`` and line number stays.
