@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
+from topicloom.sources.files import scratch_folder
 
 _LINKS_PER_TASK = 100_000
 
@@ -17,23 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node moves to its lowest neighbour in a fresh random order. That shrinks any graph by a
     constant factor, so even long chains take few steps. No task needs all links of a hub.
     """
-    links = checkpoint(links.where(F.col("a") != F.col("b")), "a", "b")
-    moves = []
+    spark, folder = links.sparkSession, scratch_folder(links.sparkSession, "links")
+    links, steps = links.select("a", "b"), []
     for step in count():
+        # A checkpoint would inherit the joins' size estimate, whose digits triple with every step.
+        links.where(F.col("a") != F.col("b")).write.parquet(f"{folder}/{step}")
+        links = spark.read.schema(links.schema).parquet(f"{folder}/{step}")
         if not (tasks := -(-links.count() // _LINKS_PER_TASK)):
             break
         lower = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"))
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
-        moves.append(checkpoint(ends.groupBy("node").agg(F.min("lower")["node"].alias("component")).coalesce(tasks)))
+        ends = links.coalesce(tasks).select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+        moves = checkpoint(ends.groupBy("node").agg(F.min("lower")["node"].alias("component")).coalesce(tasks))
         for end in "ab":
-            links = links.join(moves[-1].toDF(end, "moved"), end).withColumn(end, F.col("moved")).drop("moved")
-        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = checkpoint(links.where(F.col("a") != F.col("b")).distinct().coalesce(tasks))
-
-    if not moves:
-        return links.toDF("node", "component")
-    components = moves.pop()
-    for earlier in reversed(moves):
-        followed = earlier.join(components.toDF("component", "last"), "component", "left")
+            links = links.join(moves.toDF(end, "moved"), end).coalesce(tasks).drop(end).withColumnRenamed("moved", end)
+        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().coalesce(tasks)
+        steps.append((moves, tasks))
+
+    components = steps.pop()[0] if steps else links.toDF("node", "component")
+    for moves, tasks in reversed(steps):
+        followed = moves.join(components.toDF("component", "last"), "component", "left").coalesce(tasks)
         components = followed.select("node", F.coalesce("last", "component").alias("component"))
     return components
