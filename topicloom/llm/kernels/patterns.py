@@ -97,7 +97,14 @@ def best_fit(histogram: list[int]) -> Plan:
 
 
 def plan_sequences(histogram: np.ndarray, depth: int = 4, variants: int = 8) -> Plan:
-    """Patterns and their repeats that use every piece once. ``histogram[n]`` counts pieces of length n."""
-    patterns = enumerate_patterns(histogram, depth, variants)
-    fitted, left = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
-    return fitted + best_fit(left)
+    """Patterns and their repeats that use every piece once. ``histogram[n]`` counts pieces of length n.
+
+    Where short pieces are scarce, deep patterns use up those that the long residuals need. So every
+    depth down to pairs is fitted, and the plan with the fewest sequences wins.
+    """
+    plans = []
+    for most in range(depth, 1, -1):
+        patterns = enumerate_patterns(histogram, most, variants)
+        fitted, left = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+        plans.append(fitted + best_fit(left))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
