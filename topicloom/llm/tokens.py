@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +26,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _shared_encoder(spark: SparkSession, path: str) -> Broadcast[Encoder]:
+@dataclass
+class _Definition:
+    """A tokenizer's file. Each worker builds its encoder on first use, and keeps it between tasks."""
+
+    text: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.text)
+
+
+def _shared_definition(spark: SparkSession, path: str) -> Broadcast[_Definition]:
     if Path(path).stat().st_size > BROADCAST_BYTES.of(spark):
         raise ValueError(f"{path} is larger than {BROADCAST_BYTES.key}")
-    return share(spark, Encoder(Path(path).read_text(encoding="utf-8")))
+    return share(spark, _Definition(Path(path).read_text(encoding="utf-8")))
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -39,11 +52,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, batch_bytes: int = BATCH_
 
     Null and empty texts have 0 tokens. Each row is counted by itself, so ids and repeats play no part.
     """
-    encoder = _shared_encoder(documents.sparkSession, tokenizer)
+    definition = _shared_definition(documents.sparkSession, tokenizer)
 
     @F.arrow_udf("long")
     def token_counts(texts: pa.Array) -> pa.Array:
-        counts = [encoder.value.count(batch) for _, batch in by_bytes(texts, batch_bytes)]
+        counts = [definition.value.encoder.count(batch) for _, batch in by_bytes(texts, batch_bytes)]
         return pa.array(np.concatenate(counts), pa.int64())
 
     return documents.withColumn("n_tokens", token_counts("text"))
@@ -56,12 +69,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_tokens: int, end_id:
     ``token_ids`` as little-endian unsigned 32-bit numbers. Other columns are left out. A null or
     empty text gives the end id alone, and a repeated row gives its pieces again.
     """
-    encoder = _shared_encoder(documents.sparkSession, tokenizer)
+    definition = _shared_definition(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in by_bytes(batch["text"], BATCH_BYTES):
-                counts, ids = encoder.value.encode(texts)
+                counts, ids = definition.value.encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
                 pieces = counts // max_tokens + 1
                 row, piece = owners(pieces), places(pieces)
