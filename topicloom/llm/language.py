@@ -28,33 +28,6 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork | None
 
-    @classmethod
-    def fit(cls, labelled: DataFrame, max_samples: int = 20_000, steps: int = 800, seed: int = 0) -> "LanguageModel":
-        """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
-
-        Training sees one excerpt, from a random place, of each of at most ``max_samples`` texts, in
-        equal shares per language where there are enough. The draw depends on the texts alone.
-        """
-        usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-        sizes = broadcast_if_small(usable.groupBy("lang").count())
-        hashed = F.xxhash64(F.lit(seed), "text")
-        start = F.pmod(hashed, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
-        sample = (
-            usable.join(sizes, "lang")
-            .withColumn("turn", fraction(hashed) * F.col("count"))
-            .where((F.col("turn") * sizes.count() < max_samples) & F.col("text").rlike(_LETTER))
-            .select("turn", "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS).alias("text"))
-            .distinct()
-            .orderBy("turn", "lang")
-            .limit(max_samples)
-            .toArrow()
-        )
-        if not len(sample):
-            return cls((), None)
-        languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        windows, text, _ = cut_windows(as_strings(sample["text"]))
-        return cls(tuple(languages), ByteNetwork.fit(windows, labels[text], steps, seed))
-
     def predict(self, texts: pa.LargeStringArray) -> pa.StructArray:
         """Each text's likeliest language and its probability, averaged over all the text's bytes."""
         shares = np.zeros((len(texts), len(self.languages) + 1))
@@ -67,6 +40,33 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
 
 
+def fit_language_model(labelled: DataFrame, max_samples: int = 20_000, steps: int = 800, seed: int = 0) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
+
+    Training sees one excerpt, from a random place, of each of at most ``max_samples`` texts, in
+    equal shares per language where there are enough. The draw depends on the texts alone.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    sizes = broadcast_if_small(usable.groupBy("lang").count())
+    hashed = F.xxhash64(F.lit(seed), "text")
+    start = F.pmod(hashed, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
+    sample = (
+        usable.join(sizes, "lang")
+        .withColumn("turn", fraction(hashed) * F.col("count"))
+        .where((F.col("turn") * sizes.count() < max_samples) & F.col("text").rlike(_LETTER))
+        .select("turn", "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS).alias("text"))
+        .distinct()
+        .orderBy("turn", "lang")
+        .limit(max_samples)
+        .toArrow()
+    )
+    if not len(sample):
+        return LanguageModel((), None)
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    windows, text, _ = cut_windows(as_strings(sample["text"]))
+    return LanguageModel(tuple(languages), ByteNetwork.fit(windows, labels[text], steps, seed))
+
+
 def _with_prediction(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = share(documents.sparkSession, model)
 

@@ -7,7 +7,7 @@ from topicloom.cluster import checkpoint
 from topicloom.llm.decontamination import SpacedSeeds
 from topicloom.llm.embedding_duplicates import SmallWorldIndex
 from topicloom.llm.fuzzy_lines import drop_repeated_lines
-from topicloom.llm.language import LanguageModel, identify_languages
+from topicloom.llm.language import fit_language_model, identify_languages
 from topicloom.llm.near_duplicates import OrderMinHash
 from topicloom.llm.packing import pack
 from topicloom.llm.secret_scan import RandomnessModel, find_secrets, labelled_samples
@@ -76,7 +76,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of them are ``held_out`` from training."""
     documents = read_table(spark, folder, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
-    predicted = identify_languages(documents, LanguageModel.fit(documents.where(~held_out)))
+    predicted = identify_languages(documents, fit_language_model(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -114,6 +114,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack(checkpoint(manifest), SEQUENCE_TOKENS)
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), passages AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35
+), covered AS (
+    SELECT doc_id, unnest(range(place, place + 35)) AS place
+    FROM (FROM passages QUALIFY count(*) OVER (PARTITION BY passage) > 1)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM placed ANTI JOIN covered USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of what it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), PASSAGE_WORDS)

@@ -15,7 +15,7 @@ def fraction(hashed: Column) -> Column:
 
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all columns. As a last sort key, it gives a retried task the same order."""
-    columns = [rows[place] for place in range(len(rows.columns))]
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
     hashable = ("map<" not in kind and "variant" not in kind for _, kind in rows.dtypes)
     return F.xxhash64(*(column if plain else column.cast("string") for column, plain in zip(columns, hashable)))
 
