@@ -7,10 +7,11 @@ last return the columns that they were given. No rows in give no rows out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.cluster import checkpoint
 from topicloom.llm.decontamination import SpacedSeeds
 from topicloom.llm.documents import packed, unpacked
 from topicloom.llm.fuzzy_lines import drop_repeated_lines
-from topicloom.llm.language import LanguageModel, keep_identified
+from topicloom.llm.language import fit_language_model, keep_identified
 from topicloom.llm.near_duplicates import OrderMinHash
 from topicloom.llm.packing import pack
 from topicloom.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
@@ -23,7 +24,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A row's own ``lang`` may be null. If no row has one, only the texts without a letter go.
     """
-    return keep_identified(docs, LanguageModel.fit(docs))
+    return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, in pieces that each name their sequence and offset. A null text is empty."""
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack(pieces, SEQUENCE_TOKENS)
+    return pack(checkpoint(pieces), SEQUENCE_TOKENS)
 
 
 STAGES = [
