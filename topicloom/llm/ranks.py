@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
 
-_RANGES_PER_PARTITION = 8
+_RANGES_PER_PARTITION = 3
 
 
 def fraction(hashed: Column) -> Column:
