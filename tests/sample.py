@@ -48,6 +48,7 @@ class Sample:
             "vocab_lines": self._vocab_lines(),
             "topic_keywords": self._topic_keywords(),
             "lexicon": [{"word": word} for word in LEXICON * 2],
+            "segmenter_words": [{"word": word, "cost": cost} for word in LEXICON for cost in (900, None)],
             "stopword_lines": [{"line": line} for line in [" 我们\t", "", "的", "的", "　茶"]],
             "documents": self._documents(),
             "pages": self._pages(),

@@ -103,3 +103,17 @@ def test_learned_boundaries_beat_longest_match_on_held_out_text(spark, folder, t
         assert row.words == " ".join(filter(None, row.words.split(" ")))
     learned = f1({line: row.words.split(" ") for line, row in rows.items()})
     assert learned > max(0.97, f1({line: longest_match(row.unspaced) for line, row in rows.items()}))
+
+
+def test_the_supplied_model_only_adds_spaces_and_mostly_agrees_with_the_lexicon(spark, folder, tables):
+    rows = text.segment_with_supplied_model(spark, folder).collect()
+    texts = {key: plain.replace(" ", "") for key, plain in tables.rows(text.ARTICLE_TEXT_SQL)}
+    assert len(rows) == len(texts)
+    assert {row.articleid: row.words.replace(" ", "") for row in rows} == texts
+
+    words, listed = (
+        Counter((key, word) for key, spaced, _ in result for word in spaced.split(" ") if word)
+        for result in (rows, tables.rows(text.ARTICLE_WORDS_SQL))
+    )
+    assert words.total() == sum(row.word_count for row in rows)
+    assert (words & listed).total() > 0.6 * words.total()

@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.compare import assert_rows
 from topicloom.kernels.words import LikeliestWords, LongestMatch
-from topicloom.operators.segmentation import learn_word_model, lexicon_segmenter, supplied_segmenter
+from topicloom.operators.segmentation import (
+    learn_word_model,
+    lexicon_segmenter,
+    pretrained_segmenter,
+    supplied_segmenter,
+)
 
 
 def table(spark, name, values):
@@ -81,6 +86,19 @@ def test_a_learned_model_prefers_frequent_words_and_joins_unknown_characters(spa
     check(spark, learn_word_model(corpus).segmenter(), cases)
 
 
+def test_a_learned_model_lists_every_word_however_many_there_are(spark):
+    corpus = spark.range(450_000).selectExpr("concat('w', id) AS text")
+    assert learn_word_model(corpus).entries.where("word_score IS NOT NULL").count() == 450_000
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_pretrained_model_takes_the_cheapest_cut_of_han_runs(spark):
+    costs = [("研究", 9), ("研究", 3), ("生命", 3), ("研究生", 2), ("命", 5), ("起", 2), ("源", 2), ("起源", 4)]
+    costs += [("咖啡", None), ("ab", 0), (None, 1), (" 咖", 0)]
+    cases = {"研究生命起源": "研究 生命 起源", "研究生abab咖啡。": "研究生 abab 咖 啡 。", "": "", None: None}
+    check(spark, pretrained_segmenter(spark.createDataFrame(costs, "word string, cost long")), cases)
+
+
 def test_a_supplied_model_is_loaded_once_per_task(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     loads = spark.sparkContext.accumulator(0)

@@ -61,8 +61,7 @@ class LongestMatch:
         jumps = np.ones(len(chars), np.int64)
         for length, starts, _ in self._trie.matches(chars):
             jumps[starts] = length
-        han = np.any([(first <= chars) & (chars <= last) for first, last in HAN_RANGES], axis=0)
-        return _follow(jumps, han)
+        return _follow(jumps, _is_han(chars))
 
 
 class LikeliestWords:
@@ -113,6 +112,25 @@ class LikeliestWords:
         return _follow(jumps, room > 0)
 
 
+class CheapestWords(LikeliestWords):
+    """Cuts every Han run into the ``word``s of least total ``cost``, and leaves other text whole."""
+
+    def __init__(self, entries: pa.Table, unlisted_cost: int):
+        scores = {
+            "word": entries["word"],
+            "word_score": -entries["cost"].to_numpy().astype(float),
+            "char_score": np.zeros(len(entries)),
+        }
+        super().__init__(pa.table(scores), [-unlisted_cost], 0.0)
+
+    def _boundaries(self, chars: np.ndarray) -> np.ndarray:
+        return super()._boundaries(np.where(_is_han(chars), chars, _SPACE))
+
+
+def _is_han(chars: np.ndarray) -> np.ndarray:
+    return np.any([(first <= chars) & (chars <= last) for first, last in HAN_RANGES], axis=0)
+
+
 def _follow(jumps: np.ndarray, inside: np.ndarray) -> np.ndarray:
     """Mark every position reached by jumping from the start of each ``inside`` run to its end."""
     reached = inside & ~np.roll(inside, 1)

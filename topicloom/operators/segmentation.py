@@ -1,4 +1,4 @@
-"""Cutting unspaced text into words: by lexicon, by a learned model or by the caller's own.
+"""Cutting unspaced text into words: by lexicon, by a learned or pretrained model, or by the caller's code.
 
 A segmenter takes a DataFrame and puts spaces at the word boundaries of its ``text`` column.
 """
@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.kernels.words import HAN_RANGES, LikeliestWords, LongestMatch
+from topicloom.kernels.words import HAN_RANGES, CheapestWords, LikeliestWords, LongestMatch
 from topicloom.operators.lookup import Lookup
-from topicloom.operators.ranking import most_frequent
 
 Segmenter = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +33,19 @@ def lexicon_segmenter(lexicon: DataFrame) -> Segmenter:
     return Lookup(words, LongestMatch, partial(_substrings, words, _HAN), "text", "string")
 
 
+def pretrained_segmenter(costs: DataFrame) -> Segmenter:
+    """Cut each Han run into the words of a ``(word, cost)`` table that cost least in total.
+
+    A word listed twice takes its lower cost. Entries without a cost, or with other than Han
+    characters, are ignored. An unlisted character costs more than any entry, and of equally cheap
+    cuts the one with the longer first word wins. Other stretches stay whole, as with a lexicon.
+    """
+    usable = costs.where(F.col("word").rlike(rf"\A{_HAN}+\z") & F.col("cost").isNotNull())
+    words = checkpoint(usable.groupBy("word").agg(F.min("cost").alias("cost")))
+    build = partial(CheapestWords, unlisted_cost=(words.agg(F.max("cost")).first()[0] or 0) + 1)
+    return Lookup(words, build, partial(_substrings, words, _HAN), "text", "string")
+
+
 def supplied_segmenter(load: Callable[[], Callable[[list[str]], Sequence[str]]]) -> Segmenter:
     """Segment with the caller's own model.
 
@@ -68,10 +80,10 @@ class WordModel:
         return Lookup(self.entries, build, candidates, "text", "string")
 
 
-def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordModel:
+def learn_word_model(documents: DataFrame) -> WordModel:
     """Learn word boundaries from ``text`` in which spaces mark them.
 
-    The model lists the most frequent words, and spells out any other. Words seen once tell how
+    The model lists every word of the corpus, and spells out any other. Words seen once tell how
     often a new word of each length turns up, and the distinct words how common each character is.
     """
     word, uses = F.col("word"), F.col("uses")
@@ -91,8 +103,7 @@ def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordM
         ).first()
     )
     entries = (
-        most_frequent(words, "word", "uses", listed_words)
-        .unionByName(chars, allowMissingColumns=True)
+        words.unionByName(chars, allowMissingColumns=True)
         .groupBy("word")
         .agg(
             F.log(F.max(uses) / all_uses).alias("word_score"),
@@ -100,7 +111,7 @@ def learn_word_model(documents: DataFrame, listed_words: int = 400_000) -> WordM
         )
     )
     length_scores = tuple(math.log(count / all_uses) for count in seen_once)
-    return WordModel(entries, length_scores, -math.log(all_spellings))
+    return WordModel(checkpoint(entries), length_scores, -math.log(all_spellings))
 
 
 def unlisted_words(documents: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from topicloom.functions.formats import keyed_line
 from topicloom.functions.text import clean_text
 from topicloom.jobs.corpus import write_keyed_corpus, write_training_corpus
 from topicloom.operators.preparation import extract_text, prepare, with_content
-from topicloom.operators.segmentation import learn_word_model
+from topicloom.operators.segmentation import Segmenter, learn_word_model, pretrained_segmenter
 from topicloom.plans.inputs import Inputs
 from topicloom.plans.reading import ARTICLES_WITH_CONTENT_SQL
 from topicloom.sources.files import scratch_folder
@@ -121,9 +121,13 @@ ARTICLE_WORDS_SQL = f"""
 def segment_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the unspaced Han text of every article into the words of the lexicon."""
     inputs = Inputs(spark, folder)
-    segmented = inputs.segmenter()(_article_texts(inputs)).dropDuplicates(["articleid"])
-    word_count = F.regexp_count("text", F.lit("[^ ]+")).cast("long")
-    return segmented.select("articleid", F.col("text").alias("words"), word_count.alias("word_count"))
+    return _article_words(inputs, inputs.segmenter())
+
+
+def segment_with_supplied_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every article into words by the costs of a pretrained segmenter, in place of the lexicon."""
+    inputs = Inputs(spark, folder)
+    return _article_words(inputs, pretrained_segmenter(inputs.read("segmenter_words")))
 
 
 def learn_word_boundaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,3 +217,9 @@ def _split_at_comma(lines: DataFrame, key: str) -> DataFrame:
     """The two fields of lines just written. Unlike the checking parser, this keeps empty texts."""
     fields = F.split("line", ",", 2)
     return lines.select(fields[0].cast("long").alias(key), fields[1].alias("text"), "line")
+
+
+def _article_words(inputs: Inputs, segmenter: Segmenter) -> DataFrame:
+    segmented = segmenter(_article_texts(inputs)).dropDuplicates(["articleid"])
+    word_count = F.regexp_count("text", F.lit("[^ ]+")).cast("long")
+    return segmented.select("articleid", F.col("text").alias("words"), word_count.alias("word_count"))

@@ -24,6 +24,7 @@ SCHEMAS = {
     "vocab_lines": "line string",
     "topic_keywords": "id bigint, terms string",
     "lexicon": "word string",
+    "segmenter_words": "word string, cost bigint",
     "stopword_lines": "line string",
     "documents": "doc_id bigint, text string",
     "pages": "page_id bigint, html string",
