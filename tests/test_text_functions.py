@@ -41,6 +41,7 @@ TAGS = {
 ENTITIES = {
     "&amp;&lt;&gt;&quot;&copy;&middot;a&nbsp;b": '&<>"©·a b',
     "&amp;lt; &amp;#65; &#38;amp; &&#108;t;": "&lt; &#65; &amp; &lt;",
+    "&ampere; &amp2 &ampé &amp": "&ampere; &amp2 &é &",
     "a &amp b &lt c": "a & b &lt c",
     "&#65;&#x41;&#X0041;&#128512;&#x20000;&#xFEFF;": "AAA😀𠀀﻿",
     "&#0;&#xD800;&#1114112;&#99999999999999999999;": "�" * 4,

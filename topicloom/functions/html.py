@@ -9,10 +9,9 @@ BLOCK_TAGS = (
     "table", "tr", "td", "th", "blockquote", "title", "nav", "article", "footer",
 )
 
-# The named entities that are decoded, tried in this order. Unknown names stay as written.
+# The named entities that are decoded. Unknown names stay as written.
 NAMED_ENTITIES = {
     "&amp;": "&",
-    "&amp": "&",
     "&lt;": "<",
     "&gt;": ">",
     "&quot;": '"',
@@ -34,6 +33,7 @@ _MARKUP = (
     r"|[a-z/!][^>]*+>)"  # any other tag
     r"|(<[a-z/!].*?)(?=<!--|\z)"  # the tail, up to an unclosed comment
 )
+_BARE_AMPERSAND = r"\A&amp(?![a-zA-Z0-9])"
 _NUMERIC_ENTITY = r"\A&#(?:([0-9]+)|[xX]([0-9a-fA-F]+));"
 _REPLACEMENT_CHARACTER = 0xFFFD
 
@@ -66,6 +66,7 @@ def _decode_leading_entity(piece: Column) -> Column:
         decoded = decoded.when(
             piece.startswith(entity), F.replace(piece, F.lit(entity), F.lit(character))
         )
+    decoded = decoded.when(piece.startswith("&amp"), F.regexp_replace(piece, _BARE_AMPERSAND, "&"))
     numeric = F.concat(_numeric_character(piece), F.regexp_replace(piece, _NUMERIC_ENTITY, ""))
     return decoded.when(piece.rlike(_NUMERIC_ENTITY), numeric).otherwise(piece)
 

@@ -34,7 +34,7 @@ stripped AS (
 ), decoded AS (
     SELECT id, array_to_string(list_transform(
         regexp_extract_all(
-            text, '&(?:amp;?|(?:lt|gt|quot|nbsp|copy|middot|#\d+|#[xX][0-9a-fA-F]+);)|[^&]+|&'
+            text, '&(?:amp(?:;|[a-zA-Z0-9])?|(?:lt|gt|quot|nbsp|copy|middot|#\d+|#[xX][0-9a-fA-F]+);)|[^&]+|&'
         ),
         lambda piece: CASE
             WHEN piece ILIKE '&#x%' THEN chr(('0x' || piece[4:-2])::INTEGER)
