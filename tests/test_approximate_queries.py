@@ -30,7 +30,7 @@ def test_the_approximate_vocabulary_of_a_small_corpus_is_exact(spark, folder, ta
 
 
 def assert_close_to_exact(result, exact, queries, archive):
-    rows = sorted(map(tuple, result.collect()))
+    rows = sorted(map(tuple, result))
     assert [row[:2] for row in rows] == sorted(row[:2] for row in exact)
     assert rows == sorted(rows, key=lambda row: (row[0], row[3], row[2]))
     assert len({(key, neighbor) for key, _, neighbor, _ in rows}) == len(rows)
@@ -41,24 +41,29 @@ def assert_close_to_exact(result, exact, queries, archive):
     assert sum(true_distances) <= 1.06 * sum(row[3] for row in exact)
 
 
-@pytest.fixture(params=["one key range", "several key ranges"])
-def key_ranges(request, configure, tables):
-    if request.param == "several key ranges":
-        configure(CELL_ROWS.key, len(tables.archive) // 5)
+@pytest.fixture
+def in_any_key_ranges(spark, folder, configure):
+    """Runs a query in one key range per order and in very many, and gives the rows that both must have."""
 
+    def run(query):
+        whole = query(spark, folder).collect()
+        configure(CELL_ROWS.key, 30)
+        assert_rows(query(spark, folder), whole)
+        return whole
 
-@pytest.mark.usefixtures("key_ranges")
-def test_zorder_neighbors_of_queries(spark, folder, tables):
+    return run
+
+
+def test_zorder_neighbors_of_queries(tables, in_any_key_ranges):
     queries = dict(tables.rows(f"SELECT query_id, theta FROM ({mixtures.USABLE_QUERIES_SQL})"))
     exact = tables.rows(neighbors.EXACT_NEIGHBORS_SQL)
-    assert_close_to_exact(zorder.knn_join_zorder(spark, folder), exact, queries, tables.archive)
+    assert_close_to_exact(in_any_key_ranges(zorder.knn_join_zorder), exact, queries, tables.archive)
 
 
-@pytest.mark.usefixtures("key_ranges")
-def test_zorder_neighbors_within_the_archive(spark, folder, tables):
-    result = zorder.knn_whole_archive_approx(spark, folder)
-    assert result.where("articleid = neighbor_id").isEmpty()
-    assert_close_to_exact(result, tables.rows(neighbors.RELATED_ARCHIVE_SQL), tables.archive, tables.archive)
+def test_zorder_neighbors_within_the_archive(tables, in_any_key_ranges):
+    rows = in_any_key_ranges(zorder.knn_whole_archive_approx)
+    assert all(row.articleid != row.neighbor_id for row in rows)
+    assert_close_to_exact(rows, tables.rows(neighbors.RELATED_ARCHIVE_SQL), tables.archive, tables.archive)
 
 
 def test_reported_recall_compares_the_two_searches(spark, folder, tables):

@@ -10,7 +10,7 @@ from tests.compare import assert_rows
 from topicloom.functions.vectors import quantize
 from topicloom.kernels.spatial import NO_HITS, ExactSearch
 from topicloom.limits import BROADCAST_BYTES, CELL_ROWS
-from topicloom.operators.cells import search_cells
+from topicloom.operators.cells import hits_by_cell, with_best_hits
 from topicloom.operators.exact_search import BroadcastIndex, PartitionedIndex, ScanningIndex, exact_index
 from topicloom.operators.neighbors import as_points, search_among, with_distance_from
 from topicloom.operators.zorder import ZOrderIndex, key_digits, key_neighbors, z_key
@@ -112,7 +112,7 @@ def test_a_crowded_cell_is_cut_into_slices_on_both_sides(spark):
         hit = {"high": len(asking), "low": len(stored), "neighbor_id": min(stored["id"].to_pylist())}
         return pa.array([[hit]] * len(asking), NO_HITS.type)
 
-    for row in search_cells(crowd, crowd, report_sizes, k=100, slice_rows=40).collect():
+    for row in with_best_hits(crowd, hits_by_cell(crowd, crowd, report_sizes, slice_rows=40), k=100).collect():
         assert sum(hit.low for hit in row.hits) == 200
         assert max(max(hit.high, hit.low) for hit in row.hits) < 60
 

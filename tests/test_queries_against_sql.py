@@ -52,6 +52,7 @@ STATEMENTS = {
     neighbors.most_recommended: neighbors.EXPOSURE_SQL,
     zorder.zorder_index: zorder.KEY_INDEX_SQL,
     zorder.zorder_candidates: zorder.KEY_NEIGHBORS_SQL,
+    zorder.choose_key_orders: zorder.KEY_ORDER_COUNTS_SQL,
     zorder.zorder_recall: zorder.KEY_ORDER_RECALL_SQL,
     streams.stream_prepare_requests: text.PREPARED_REQUESTS_SQL,
     streams.stream_term_counts: streams.REQUEST_TERM_COUNTS_SQL,
@@ -73,6 +74,7 @@ WITH_A_PLAN_FOR_LARGE_TABLES = [
     neighbors.refresh_neighbors,
     zorder.zorder_index,
     zorder.zorder_candidates,
+    zorder.choose_key_orders,
 ]
 
 

@@ -15,6 +15,7 @@ from topicloom.operators.recommendation import RELATED_ARTICLES, Recommender
 from topicloom.operators.segmentation import Segmenter, lexicon_segmenter
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import TrainingOptions
+from topicloom.operators.zorder import KEY_ORDERS
 from topicloom.sources.files import Location, VersionedFolder
 from topicloom.sources.jdbc import JdbcTable
 from topicloom.sources.lines import (
@@ -53,6 +54,7 @@ OPTIONS = {
     "slice-column": {"default": "articleid", "help": "the integer column to slice by (default articleid)"},
     "neighbors": {"type": int, "default": RELATED_ARTICLES, "help": "related articles to find (default 5)"},
     "approximate": {"action": "store_true", "help": "search along z-order keys instead of exactly"},
+    "key-orders": {"type": int, "default": KEY_ORDERS, "help": "orders of that search (default 10)"},
     "keep-letters": {"action": "store_true", "help": "keep ASCII letters when cleaning text"},
     "term-rule": {
         "choices": [rule.value for rule in TermRule],

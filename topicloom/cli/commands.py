@@ -1,6 +1,7 @@
 """The subcommands. Each names its options and hands them to a job."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from topicloom.cli.arguments import Arguments
@@ -126,11 +127,12 @@ def publish_mixtures(args: Arguments) -> None:
     publishing.append_mixtures(args.archive(args.values.topic_count), args.table(args.values.table))
 
 
-@_command("mixtures table", "topic-count neighbors approximate jdbc-properties")
+@_command("mixtures table", "topic-count neighbors approximate key-orders jdbc-properties")
 def relate_archive(args: Arguments) -> None:
     """Store the related articles of every archived article."""
     archive, table = args.archive(args.values.topic_count), args.table(args.values.table)
-    build_index = ZOrderIndex if args.values.approximate else exact_index
+    approximate = partial(ZOrderIndex, orders=args.values.key_orders)
+    build_index = approximate if args.values.approximate else exact_index
     recommending.relate_archive(archive, table, args.values.neighbors, build_index)
 
 

@@ -1,15 +1,14 @@
 """Bit-interleaved (z-order) keys, and neighbour search along the order they define."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from topicloom.kernels.arrays import require_one_length
 from topicloom.kernels.spatial import rank_pairs
 
-_QUERIES_PER_STEP = 256
+# Shifts advance by the golden section of the coordinate range, which spreads them evenly.
+_SHIFT_STEP, _SHIFT_RANGE = 61_803, 100_000
+_SHIFTED_BITS = (2 * _SHIFT_RANGE).bit_length()
 
 
 def z_keys(vectors: np.ndarray, bits: int) -> np.ndarray:
@@ -23,42 +22,32 @@ def z_keys(vectors: np.ndarray, bits: int) -> np.ndarray:
     return packed.view(f"S{packed.shape[1]}").ravel()
 
 
-def shifted_keys(vectors: np.ndarray, bits: int, seed: int) -> np.ndarray:
-    """Keys of ``bits``-bit vectors after adding a seeded random vector, which takes one more bit."""
-    shift = np.random.default_rng(seed).integers(1 << bits, size=vectors.shape[1], dtype=np.int32)
-    return z_keys(vectors + shift, bits + 1)
+def shifted_keys(vectors: np.ndarray, order: int, ids: np.ndarray | None = None) -> np.ndarray:
+    """Keys after adding the shift of one order to quantized mixtures. Order 0 has none.
 
+    The ``ids`` of stored vectors are appended to break ties. A query, which has none, sorts before
+    every stored vector with its key.
+    """
+    shift = _SHIFT_STEP * order * np.arange(1, vectors.shape[1] + 1) % _SHIFT_RANGE
+    keys = z_keys(vectors + shift.astype(vectors.dtype), _SHIFTED_BITS)
+    joined = np.zeros(len(keys), [("key", keys.dtype), ("id", ">u8")])
+    joined["key"] = keys
+    if ids is not None:
+        joined["id"] = ids.view(np.uint64) ^ np.uint64(1 << 63)
+    return joined.view(f"S{joined.itemsize}")
 
-def search_along_curves(
-    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, bits: int, seeds: Iterable[int]
-) -> pa.ListArray:
-    """For each query, the ``k`` nearest of the vectors close to it in any shifted key order."""
-    require_one_length(queries.shape[1], vectors.shape[1])
-    by_id = np.argsort(ids)
-    ids, vectors = ids[by_id], vectors[by_id]
-    pairs = []
-    for seed in seeds:
-        keys = shifted_keys(vectors, bits, seed)
-        order = np.argsort(keys, kind="stable")
-        positions = np.searchsorted(keys[order], shifted_keys(queries, bits, seed))
-        for rows, places in _nearest_in_windows(queries, positions, vectors[order], k):
-            pairs.append(rows << 32 | order[places])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return rank_pairs(queries, pairs >> 32, pairs & 0xFFFFFFFF, ids, vectors, k)
 
+def search_along_curve(
+    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: int, per_side: int, k: int
+) -> pa.ListArray:
+    """For each query, the ``k`` nearest of the vectors on either side of it in one key order.
 
-def _nearest_in_windows(
-    queries: np.ndarray, positions: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair each query with the ``k`` nearest of the ``4 * k`` vectors around its position."""
-    width = min(4 * k, len(vectors))
-    firsts = np.clip(positions - 2 * k, 0, len(vectors) - width)
-    windows = sliding_window_view(vectors.astype(float), (width, vectors.shape[1]))[:, 0]
-    last = min(k, width) - 1
-    for rows in np.array_split(np.argsort(firsts), len(queries) // _QUERIES_PER_STEP + 1):
-        gaps = windows[firsts[rows]]
-        gaps -= queries[rows, None, :].astype(float)
-        squares = np.einsum("ijk,ijk->ij", gaps, gaps)
-        row, offset = np.nonzero(squares <= np.partition(squares, last, axis=1)[:, [last]])
-        yield rows[row], firsts[rows[row]] + offset
+    Each side gives ``per_side`` vectors, and a short side is filled from the other.
+    """
+    require_one_length(queries.shape[1], vectors.shape[1])
+    keys = shifted_keys(vectors, order, ids)
+    by_key, width = np.argsort(keys), min(2 * per_side, len(keys))
+    places = np.searchsorted(keys[by_key], shifted_keys(queries, order))
+    windows = np.clip(places - per_side, 0, len(keys) - width)[:, None] + np.arange(width)
+    rows = np.repeat(np.arange(len(queries)), width)
+    return rank_pairs(queries, rows, by_key[windows.ravel()], ids, vectors, k)

@@ -5,6 +5,7 @@ meet there. A crowded cell is cut into slices on both sides, so no task holds mo
 number of rows, however the vectors are distributed.
 """
 
+import sys
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -55,45 +56,51 @@ def sample_points(points: DataFrame) -> PointSample:
     return PointSample(points.where(drawn).toArrow(), per_cell, slice_rows)
 
 
-def search_cells(
+def hits_by_cell(
     queries: DataFrame,
     points: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Array],
-    k: int,
     slice_rows: int,
+    slice_points: bool = True,
 ) -> DataFrame:
-    """Replace the queries' ``cells`` by ``hits``: the ``k`` best that ``search`` finds in them.
+    """Rows of a query's ``id``, one of its ``cell``s and the ``hits`` that ``search`` finds there.
 
-    ``search`` gets the queries and the points of one cell. Both inputs are read more than once,
-    so they should be checkpoints.
+    ``search`` gets the queries and the points of one cell. A caller that bounds its cells itself may
+    turn off ``slice_points``. Both inputs are read more than once, so they should be checkpoints.
     """
     asking = queries.select("id", "group", "vector", "reach", F.explode("cells").alias("cell"))
     stored = points.select("id", "group", "vector", F.explode("cells").alias("cell"))
-    slices, tasks = _plan_slices(asking, stored, slice_rows)
+    slices, tasks = _plan_slices(asking, stored, slice_rows, slice_rows if slice_points else sys.maxsize)
 
     def search_slice(some_queries: pa.Table, some_points: pa.Table) -> pa.Table:
         if not len(some_queries) or not len(some_points):
             return pa.table({})
         hits = search(some_queries, some_points)
-        return pa.table({"id": some_queries["id"], "hits": hits}).filter(list_lengths(hits) > 0)
+        return some_queries.select(["id", "cell"]).append_column("hits", hits).filter(list_lengths(hits) > 0)
 
     # These joins also keep the points of cells that nobody asks about out of the shuffle.
     asking = _deal(asking.join(slices, _CELL), tasks, own="query", other="point")
     stored = _deal(stored.join(slices, _CELL), tasks, own="point", other="query")
-    found = asking.cogroup(stored).applyInArrow(search_slice, f"id bigint, hits {HITS}")
+    return asking.cogroup(stored).applyInArrow(search_slice, f"id bigint, cell int, hits {HITS}")
+
+
+def with_best_hits(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Replace the queries' ``cells`` by ``hits``: the ``k`` best of their :func:`hits_by_cell`."""
     # A query brings at most k hits from each slice that it visited.
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, k)
     return join_hits(queries.drop("cells"), found.groupBy("id").agg(best.alias("hits")))
 
 
-def _plan_slices(asking: DataFrame, stored: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+def _plan_slices(
+    asking: DataFrame, stored: DataFrame, query_rows: int, point_rows: int
+) -> tuple[DataFrame, int]:
     """How to slice each cell that has both queries and points, and how many tasks that is worth.
 
     Searching is costly per byte, so tasks are sized by rows and not left to adaptive execution.
     """
     spark = asking.sparkSession
-    asked = _count_slices(asking, "query", slice_rows)
-    slices = checkpoint(asked.join(_count_slices(stored, "point", slice_rows), _CELL))
+    asked = _count_slices(asking, "query", query_rows)
+    slices = checkpoint(asked.join(_count_slices(stored, "point", point_rows), _CELL))
     dealt_rows = "sum(query_rows * point_slices + point_rows * query_slices)"
     cells, rows = slices.selectExpr("count(*)", dealt_rows).first()
     tasks = max(1, min(cells, spark.sparkContext.defaultParallelism), (rows or 0) // CELL_ROWS.of(spark))

@@ -22,7 +22,7 @@ from topicloom.functions.once import with_column_once
 from topicloom.kernels.arrays import by_group, tables_of, to_lists, to_matrix
 from topicloom.kernels.spatial import NO_HITS, ExactSearch, KdTree
 from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, CELL_ROWS
-from topicloom.operators.cells import drop_surplus_copies, sample_points, search_cells
+from topicloom.operators.cells import drop_surplus_copies, hits_by_cell, sample_points, with_best_hits
 from topicloom.operators.neighbors import HITS, SAFETY, NeighborIndex, join_hits, squared_distance_of
 
 
@@ -137,7 +137,7 @@ class PartitionedIndex(NeighborIndex):
             nearest = ExactSearch(stored["id"].to_numpy(), to_matrix(stored["vector"]), k)
             return nearest(to_matrix(asking["vector"]), asking["reach"].to_numpy())
 
-        return search_cells(queries, self._points, search, k, self._slice_rows)
+        return with_best_hits(queries, hits_by_cell(queries, self._points, search, self._slice_rows), k)
 
     def _in_home_cell(self, rows: DataFrame) -> DataFrame:
         """A group without a tree is small, and is one cell."""

@@ -105,5 +105,33 @@ def measure_recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
     )
 
 
+def compare_order_counts(exact: DataFrame, candidates: DataFrame, orders: int, k: int) -> DataFrame:
+    """Cost and accuracy of the approximate search with each ``order_count`` from 1 to ``orders``.
+
+    ``candidates`` come from a z-order index, and ``exact`` has each query's true ``neighbors``.
+    ``recall`` is the share of answers no farther than the true k-th neighbour, and ``distance_ratio``
+    compares the sums of all distances.
+    """
+    nearest_first = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id", "first_order")))
+    found = candidates.groupBy("id").agg(nearest_first.alias("found"))
+    trials = (
+        found.join(exact.select("id", F.col("neighbors.distance").alias("truth")), "id")
+        .withColumn("order_count", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .withColumn("found", F.filter("found", lambda one: one.first_order < F.col("order_count"))["distance"])
+    )
+    answers, farthest = F.slice("found", 1, k), F.array_max("truth")
+
+    def total(distances: Column) -> Column:
+        return F.sum(F.aggregate(distances, F.lit(0.0), lambda summed, distance: summed + distance))
+
+    figures = trials.groupBy("order_count").agg(
+        F.sum(F.size("found")).alias("candidate_count"),
+        (F.sum(F.size(F.filter(answers, lambda far: far <= farthest))) / F.sum(F.size(answers))).alias("recall"),
+        F.try_divide(total(answers), total(F.col("truth"))).alias("distance_ratio"),
+    )
+    counts = exact.sparkSession.range(1, orders + 1).selectExpr("int(id) AS order_count")
+    return counts.join(figures, "order_count", "left").fillna({"candidate_count": 0})
+
+
 def _if_scorable(value: Column) -> Column:
     return F.when(F.col("known_tokens") > 0, value)

@@ -4,6 +4,8 @@ Interleaving the bits of all coordinates gives a key under which close vectors t
 together. Vectors must be quantized mixtures, with coordinates from 0 to ``SCALE``.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,14 +13,15 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint, share
 from topicloom.functions.vectors import SCALE, squared_distance, to_distance
-from topicloom.kernels.arrays import by_group, from_matrix, to_matrix
-from topicloom.kernels.zcurve import search_along_curves, shifted_keys, z_keys
+from topicloom.kernels.arrays import by_group, places, to_lists, to_matrix
+from topicloom.kernels.zcurve import search_along_curve, shifted_keys, z_keys
 from topicloom.limits import CELL_ROWS
-from topicloom.operators.cells import drop_surplus_copies, sample_points, search_cells
-from topicloom.operators.neighbors import NeighborIndex
+from topicloom.operators.cells import hits_by_cell, sample_points, with_best_hits
+from topicloom.operators.neighbors import NeighborIndex, squared_distance_of
 from topicloom.operators.ranking import number_as_stored, number_rows
 
 KEY_BITS = SCALE.bit_length()
+KEY_ORDERS = 10
 
 
 def z_key(vector: Column, bits: int = KEY_BITS) -> Column:
@@ -77,53 +80,89 @@ def key_neighbors(queries: DataFrame, points: DataFrame, per_side: int) -> DataF
     )
 
 
+class _Borders(NamedTuple):
+    """The keys at which one order is cut into ranges, and around each the keys that both ranges store."""
+
+    cuts: np.ndarray
+    shared_from: np.ndarray
+    shared_until: np.ndarray
+
+    @classmethod
+    def of(cls, sampled_keys: np.ndarray, per_range: int, overlap: int) -> "_Borders":
+        keys = np.sort(sampled_keys)
+        cuts = np.arange(per_range, len(keys) - per_range // 2, per_range)
+        return cls(keys[cuts], keys[cuts - overlap], keys[cuts + overlap])
+
+
 class ZOrderIndex(NeighborIndex):
     """Takes candidates from several key orders, each under its own shift, and ranks them exactly.
 
-    The work per query is fixed, whatever the data. Shuffling once per order would be wasteful, so
-    only ``layouts`` of the orders divide the points into key ranges, and the others are searched
-    within those ranges. A neighbour cut off by the border of one layout is found in another.
+    Every order spans all points, and gives a query the ``k`` on either side of its key, as
+    :func:`key_neighbors` does. Orders are cut into ranges at sampled points. Neighbouring ranges
+    overlap by ``2 * k`` sampled points to each side, and so by at least that many real ones. No
+    window therefore crosses a border, and the answers do not depend on the size of the ranges.
     """
 
-    def __init__(self, points: DataFrame, k: int, orders: int = 10, layouts: int = 3, seed: int = 42):
+    def __init__(self, points: DataFrame, k: int, orders: int = KEY_ORDERS):
         super().__init__(k)
-        self._seeds, self._layouts = range(seed, seed + orders), min(layouts, orders)
-        points = drop_surplus_copies(points, k)
+        if orders < 1:
+            raise ValueError(f"orders must be at least 1, not {orders}")
+        self.orders = orders
+        points = checkpoint(points, "id", "group", "vector")
         sample, per_cell, self._slice_rows = sample_points(points)
-        # A range gets 2k or more sampled points, so it holds k even after losing equal keys.
-        step = max(per_cell, 2 * k)
+        ids, per_range = sample["id"].to_numpy(), max(per_cell, 4 * k)
         borders = {
-            group: [
-                np.sort(shifted_keys(vectors, KEY_BITS, seed))[step : 1 - step : step]
-                for seed in self._seeds[:layouts]
-            ]
-            for group, _, vectors in by_group(sample["group"], sample["vector"])
-            if len(vectors) >= 2 * step
+            (group, order): _Borders.of(shifted_keys(vectors, order, ids[rows]), per_range, 2 * k)
+            for group, rows, vectors in by_group(sample["group"], sample["vector"])
+            for order in range(orders)
+            if len(rows) > per_range
         }
-        self._borders = share(points.sparkSession, borders)
-        self._points = self._in_cells(points)
+        self._borders = share(points.sparkSession, borders) if borders else None
+        self._points = self._in_cells(points, stored=True)
 
     def with_hits(self, queries: DataFrame) -> DataFrame:
-        k, seeds, layouts = self.k, self._seeds, self._layouts
+        queries = self._in_cells(queries, stored=False)
+        return with_best_hits(queries, self._search(queries, self.k), self.k)
+
+    def candidates(self, queries: DataFrame) -> DataFrame:
+        """Each query ``id``'s distinct candidates: ``neighbor_id``, ``distance`` and the ``first_order`` to give it."""
+        asking = queries.select("id", "group", "vector", F.lit(float("inf")).alias("reach"))
+        found = self._search(self._in_cells(asking, stored=False), 2 * self.k).withColumn("hit", F.explode("hits"))
+        distance = to_distance(squared_distance_of(F.col("hit"))).alias("distance")
+        first_order = F.min(F.col("cell") % self.orders).alias("first_order")
+        return found.groupBy("id", "hit.neighbor_id", distance).agg(first_order)
+
+    def _search(self, queries: DataFrame, hits_per_order: int) -> DataFrame:
+        per_side, orders = self.k, self.orders
 
         def search(asking: pa.Table, stored: pa.Table) -> pa.Array:
-            own_seeds = seeds[asking["cell"][0].as_py() % layouts :: layouts]
             ids, vectors = stored["id"].to_numpy(), to_matrix(stored["vector"])
-            return search_along_curves(to_matrix(asking["vector"]), ids, vectors, k, KEY_BITS, own_seeds)
+            order = asking["cell"][0].as_py() % orders
+            return search_along_curve(to_matrix(asking["vector"]), ids, vectors, order, per_side, hits_per_order)
 
-        return search_cells(self._in_cells(queries), self._points, search, k, self._slice_rows)
+        # Ids are part of the keys, so even the copies of one vector spread over ranges of bounded size.
+        return hits_by_cell(queries, self._points, search, self._slice_rows, slice_points=False)
 
-    def _in_cells(self, rows: DataFrame) -> DataFrame:
-        """A cell's number is its key range times the number of layouts, plus its layout."""
-        borders, seeds, layouts = self._borders, self._seeds, self._layouts
+    def _in_cells(self, rows: DataFrame, stored: bool) -> DataFrame:
+        """A cell's number is its range times the number of orders, plus its order."""
+        borders, orders = self._borders, self.orders
+        if borders is None:
+            return checkpoint(rows).withColumn("cells", F.sequence(F.lit(0), F.lit(orders - 1)))
 
         @F.arrow_udf("array<int>")
-        def ranges(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-            cells = np.tile(np.arange(layouts, dtype=np.int32), (len(groups), 1))
+        def ranges(ids: pa.Array, groups: pa.Array, vectors: pa.Array) -> pa.Array:
+            owners, cells = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for group, members, matrix in by_group(groups, vectors):
-                for layout, edges in enumerate(borders.value.get(group, [])):
-                    keys = shifted_keys(matrix, KEY_BITS, seeds[layout])
-                    cells[members, layout] += layouts * np.searchsorted(edges, keys)
-            return from_matrix(cells)
-
-        return checkpoint(rows.withColumn("cells", ranges("group", "vector")))
+                for order in range(orders):
+                    first = last = np.zeros(len(members), np.int64)
+                    if edges := borders.value.get((group, order)):
+                        keys = shifted_keys(matrix, order, ids.to_numpy()[members] if stored else None)
+                        first = np.searchsorted(edges.shared_until if stored else edges.cuts, keys, "right")
+                        last = np.searchsorted(edges.shared_from, keys, "right") if stored else first
+                    spans = last - first + 1
+                    owners.append(np.repeat(members, spans))
+                    cells.append((np.repeat(first, spans) + places(spans)) * orders + order)
+            owners, cells = np.concatenate(owners), np.concatenate(cells).astype(np.int32)
+            return to_lists(np.bincount(owners, minlength=len(groups)), cells[np.argsort(owners)])
+
+        return checkpoint(rows.withColumn("cells", ranges("id", "group", "vector")))

@@ -8,7 +8,7 @@ from topicloom.jobs.indexing import write_key_index
 from topicloom.jobs.recommending import relate_archive
 from topicloom.operators.exact_search import exact_index
 from topicloom.operators.neighbors import explode_neighbors
-from topicloom.operators.recommendation import RELATED_ARTICLES, measure_recall
+from topicloom.operators.recommendation import RELATED_ARTICLES, compare_order_counts, measure_recall
 from topicloom.operators.zorder import ZOrderIndex, key_neighbors
 from topicloom.plans.inputs import TOPIC_COUNT, Inputs
 from topicloom.plans.neighbors import DISTANCE_SQL, EXACT_NEIGHBORS_SQL, POINTS_SQL
@@ -98,3 +98,44 @@ def knn_whole_archive_approx(spark: SparkSession, folder: str) -> DataFrame:
     table = inputs.scratch_table("related")
     relate_archive(inputs.archive(), table, build_index=ZOrderIndex)
     return table.read()
+
+
+KEY_ORDER_COUNTS_SQL = f"""
+WITH {POINTS_SQL}, keyed AS (
+    SELECT *, array_to_string(list_transform(range(360), lambda i:
+        ((vector[i % 20 + 1]::BIGINT + 61803 * j * (i % 20 + 1) % 100000) >> (17 - i // 20)) & 1
+    ), '') AS z_key
+    FROM (SELECT id, vector, 1 AS is_stored FROM stored UNION ALL SELECT query_id, vector, 0 FROM asking),
+        range(10) AS orders (j)
+), placed AS (
+    SELECT *, sum(is_stored) OVER (PARTITION BY j ORDER BY z_key, is_stored, id) - is_stored AS smaller
+    FROM keyed
+), windows AS (
+    SELECT id, vector, j,
+        greatest(least(smaller - 5, (SELECT count(*) FROM stored) - 10), 0) + unnest(range(10)) AS smaller
+    FROM placed WHERE is_stored = 0
+), candidates AS (
+    SELECT a.id AS query_id, b.id AS neighbor_id, {DISTANCE_SQL} AS distance, min(j) AS first_order
+    FROM windows AS a JOIN placed AS b USING (j, smaller)
+    WHERE is_stored = 1
+    GROUP BY ALL
+), truth AS (
+    SELECT query_id, max(distance) AS farthest, sum(distance) AS total FROM ({EXACT_NEIGHBORS_SQL}) GROUP BY ALL
+), trials AS (
+    SELECT *, row_number() OVER (PARTITION BY order_count, query_id ORDER BY distance, neighbor_id) <= 5 AS taken
+    FROM candidates JOIN truth USING (query_id) JOIN range(1, 11) AS counts (order_count) ON first_order < order_count
+)
+SELECT order_count::INTEGER AS order_count, count(*) AS candidate_count,
+    avg((distance <= farthest)::INTEGER) FILTER (taken) AS recall,
+    sum(distance) FILTER (taken) / (SELECT nullif(sum(total), 0) FROM truth) AS distance_ratio
+FROM trials
+GROUP BY order_count
+"""
+
+
+def choose_key_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates, recall and excess distance with one to ten key orders, to see how many a job needs."""
+    inputs = Inputs(spark, folder)
+    archive, queries = checkpoint(inputs.archive_points().drop("theta")), inputs.query_points()
+    index, exact = ZOrderIndex(archive, RELATED_ARTICLES), exact_index(archive, RELATED_ARTICLES)
+    return compare_order_counts(exact.search(queries), index.candidates(queries), index.orders, index.k)
