@@ -33,10 +33,11 @@ stream-recommend {requests} {searching} {keywords} --checkpoint-folder {out}/c3
 stream-count-terms {requests} {words} {model} --checkpoint-folder {out}/c4 --output {out}/s4
 stream-track-topics {requests} {words} {model} --checkpoint-folder {out}/c5 --output {out}/s5
 stream-learn {requests} {words} {model} --checkpoint-folder {out}/c6 --output {out}/s6
+list-versions --output {out}/responses
 """
 
 
-def test_all_commands(spark, inputs, database, tmp_path):
+def test_all_commands(spark, inputs, database, tmp_path, capsys):
     source = database()
     source.replace(inputs.read("articles"))
     vocabulary = column(inputs.read("vocab_lines"), "line")
@@ -69,6 +70,8 @@ def test_all_commands(spark, inputs, database, tmp_path):
     assert [text.count(",") for text in stored("one", "recommendation")] == [1]
     assert stored("s3", "response") == stored("responses", "response")
     assert any(stored("responses", "response"))
+    printed = capsys.readouterr().out.splitlines()
+    assert spark.read.parquet(printed[-1]).count() == len(stored("responses", "response"))
 
 
 def test_a_missing_option_is_reported(capsys):

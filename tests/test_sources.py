@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, column
 from topicloom.cluster import shared_folder
 from topicloom.functions.formats import corpus_line, mixture_line
-from topicloom.sources.files import scratch_folder
+from topicloom.sources.files import VersionedFolder, scratch_folder
 from topicloom.sources.jdbc import JdbcTable
 from topicloom.sources.lines import (
     parse_mixture_lines,
@@ -87,6 +87,29 @@ class TestTextFiles:
         with pytest.raises(FileNotFoundError):
             read_lines(spark, str(tmp_path))
 
+    @pytest.mark.parametrize("pattern", ["mix/app-1", "mix", "", "mix/app-*", "mix/*/*", "*/*/v*/part-*"])
+    def test_only_committed_lines_are_read_from_any_depth(self, spark, tmp_path, pattern):
+        root = tmp_path / "with space"
+        write_lines(named_rows(spark, [(1, "replaced")]), F.col("name"), f"{root}/mix/app-1")
+        for app in ("app-1", "app-2"):
+            (stopped := root / "mix" / app / "v000000002-full--0123456789ab").mkdir(parents=True)
+            (stopped / "part-0.txt").write_text("stopped")
+        write_lines(named_rows(spark, [(1, "current")]), F.col("name"), f"{root}/mix/app-1")
+        assert_rows(read_mixture_files(spark, f"{root}/{pattern}").select("line", "appid"), [("current", 1)])
+
+    def test_plain_spark_reads_the_returned_path_and_old_versions_are_only_listed(self, spark, tmp_path):
+        old, new = (write_lines(named_rows(spark, [(1, text)]), F.col("name"), str(tmp_path)) for text in "ab")
+        for name in ("vacation", "v000000003-full--0123456789ab"):
+            (tmp_path / name).mkdir()
+        assert_rows(spark.read.text(new), [("b",)])
+        assert VersionedFolder(spark, str(tmp_path)).superseded_paths() == [old]
+        assert column(read_lines(spark, old), "line") == ["a"]
+
+    def test_a_line_keeps_its_byte_order_mark_even_at_the_start_of_a_file(self, spark, output):
+        lines = ["\ufeffa", "\ufeff\ufeffb", "c", "\ufeff"]
+        write_lines(named_rows(spark, list(enumerate(lines))).coalesce(2), F.col("name"), output)
+        assert sorted(column(read_lines(spark, output), "line")) == sorted(lines)
+
 
 class TestEveryTable:
     def test_awkward_values_survive_appending_and_replacing(self, spark, new_table):

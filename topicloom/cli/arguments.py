@@ -45,6 +45,7 @@ OPTIONS = {
     "model": {"help": "the folder of a saved model"},
     "vocabulary": {"help": "(term,id) lines, if --model is a bare MLlib model or a Parquet table of topics"},
     "output": {"help": "the folder to write to"},
+    "superseded": {"action": "store_true", "help": "list the replaced and stopped writes instead"},
     "report": {"help": "the folder to write the topic report to"},
     "table": {"help": f"the table to write to: {_TABLE}"},
     "terms-table": {"help": f"the table of weighted terms per topic: {_TABLE}"},

@@ -9,6 +9,7 @@ from topicloom.jobs import corpus, indexing, publishing, recommending, training
 from topicloom.jobs.rebuild import Rebuild
 from topicloom.operators.exact_search import exact_index
 from topicloom.operators.zorder import ZOrderIndex
+from topicloom.sources.files import VersionedFolder
 from topicloom.sources.lines import read_keyed_documents
 from topicloom.streaming import jobs as streaming
 
@@ -206,3 +207,11 @@ def stream_learn(args: Arguments) -> None:
     """Let a model learn from arriving articles, saving a version after each batch."""
     query = streaming.start_learning(args.stream(), args.segmenter(), args.model(), args.values.output)
     query.awaitTermination()
+
+
+@_command("output", "superseded")
+def list_versions(args: Arguments) -> None:
+    """Print the plain folders that hold an output now, or those that may be deleted."""
+    output = VersionedFolder(args.spark, args.values.output)
+    for path in output.superseded_paths() if args.values.superseded else output.current_paths():
+        print(path)

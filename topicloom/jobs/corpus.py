@@ -1,4 +1,4 @@
-"""Jobs that write the text files that training and indexing read."""
+"""Jobs that write the text files that training and indexing read. A corpus job returns the path it committed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +12,20 @@ from topicloom.sources.lines import write_lines
 
 
 def write_training_corpus(
-    articles: DataFrame, segmenter: Segmenter | None, folder: str, keep_letters: bool = False
-) -> None:
+    articles: DataFrame, segmenter: Segmenter | None, folder: str, keep_letters: bool = False, label: str = ""
+) -> str:
     """Write one prepared line for every row with ``content``, even if nothing of it is left."""
     prepared = prepare(with_content(articles.select("content")), segmenter, keep_letters)
-    write_lines(prepared, corpus_line(F.col("text")), folder)
+    return write_lines(prepared, corpus_line(F.col("text")), folder, label)
 
 
 def write_keyed_corpus(
-    articles: DataFrame, segmenter: Segmenter | None, folder: str, keep_letters: bool = False
-) -> None:
+    articles: DataFrame, segmenter: Segmenter | None, folder: str, keep_letters: bool = False, label: str = ""
+) -> str:
     """Write one ``articleid,text`` line for every article with ``content``."""
     prepared = prepare(with_content(articles.select("articleid", "content")), segmenter, keep_letters)
-    write_lines(prepared.dropDuplicates(["articleid"]), keyed_line(F.col("articleid"), F.col("text")), folder)
+    line = keyed_line(F.col("articleid"), F.col("text"))
+    return write_lines(prepared.dropDuplicates(["articleid"]), line, folder, label)
 
 
 def write_vocabulary(

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes to them."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 
 from topicloom.cluster import shared_folder
 
+logger = logging.getLogger(__name__)
+
+_VERSION_NAME = r"v(\d+)-(full|add)-([\w.]*)-\w+"
+_IN_VERSION = re.compile(rf"(?P<output>.*?)/(?P<name>{_VERSION_NAME})(?:/|\Z)")
+
 
 class Location:
     """A path on a Hadoop file system."""
@@ -31,6 +37,11 @@ class Location:
             for status in reversed(self._system.globStatus(self._path.suffix(f"/{pattern}"))):
                 yield status.getPath().getName()
 
+    def matches(self) -> list[tuple[str, bool]]:
+        """The paths that this one matches as a glob, and whether each is a folder. Spark's hidden names are left out."""
+        found = ((status.getPath().toString(), status) for status in self._system.globStatus(self._path) or [])
+        return [(path, status.isDirectory()) for path, status in found if not re.search(r"/[_.][^/]*\Z", path)]
+
     def files_and_bytes(self) -> tuple[int, int]:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
@@ -91,7 +102,7 @@ class VersionedFolder:
     earlier run wrote is ever overwritten. One writer at a time is assumed.
     """
 
-    _MARKER = re.compile(r"_(v(\d+)-(full|add)-([\w.]*)-\w+)\.done")
+    _MARKER = re.compile(rf"_({_VERSION_NAME})\.done")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -128,6 +139,20 @@ class VersionedFolder:
             raise FileNotFoundError(f"no complete output in {self.path}")
         return [f"{self.path}/{version.name}" for version in versions]
 
+    def holds(self, label: str) -> bool:
+        """Whether the current output is just one write with this label."""
+        return [version.label for version in self.current()] == [label]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of replaced and stopped writes. No reader needs them, so their owner may delete them.
+
+        A write that may still be running is not among them.
+        """
+        current = {version.name: version.number for version in self.current()}
+        found = filter(None, (re.fullmatch(_VERSION_NAME, name) for name in Location(self.spark, self.path).names()))
+        begun_earlier = (match[0] for match in found if int(match[1]) <= max(current.values(), default=0))
+        return sorted(f"{self.path}/{name}" for name in begun_earlier if name not in current)
+
     @contextmanager
     def new_version(self, full: bool = True, label: str = "") -> Iterator[str]:
         """Give an empty folder to write to, and commit it unless the block fails."""
@@ -143,6 +168,7 @@ class VersionedFolder:
             raise
         Location(self.spark, f"{self.path}/_{folder.name}.done").create_file()
         self._made.append(folder)
+        logger.info("committed %s", folder.path)
 
     def drop_superseded(self) -> None:
         """Free the space of versions that this object wrote and has since replaced."""
@@ -151,3 +177,32 @@ class VersionedFolder:
             if folder.name not in current:
                 folder.remove()
         self._made = [folder for folder in self._made if folder.name in current]
+
+
+def committed_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """What to read for a file, folder or glob: of each job output at any depth, only its current versions.
+
+    A version that the pattern itself names is read as it is. Naming an output that has no complete
+    version is an error.
+    """
+    if _IN_VERSION.match(pattern):
+        return [pattern]
+    if (output := VersionedFolder(spark, pattern)).was_written_to():
+        return output.current_paths()
+    matches = Location(spark, pattern).matches()
+    return [path for match in matches for path in _committed_below(spark, *match)] if matches else [pattern]
+
+
+def _committed_below(spark: SparkSession, path: str, is_folder: bool) -> list[str]:
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+    if inside := _IN_VERSION.match(path):
+        current = VersionedFolder(spark, inside["output"]).current()
+        return [literal] if any(version.name == inside["name"] for version in current) else []
+    if not is_folder:
+        return [literal]
+    if (output := VersionedFolder(spark, path)).was_written_to():
+        return [f"{literal}/{version.name}" for version in output.current()]
+    children = Location(spark, f"{literal}/*").matches()
+    if not any(is_folder for _, is_folder in children):
+        return [literal]
+    return [below for child in children for below in _committed_below(spark, *child)]

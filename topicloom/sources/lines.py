@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.once import with_column_once
 from topicloom.functions.text import trim_controls
 from topicloom.functions.vectors import is_mixture
-from topicloom.sources.files import VersionedFolder
+from topicloom.sources.files import VersionedFolder, committed_paths
 
 # The accepted shapes of "7,word word", "(word,0)" and "(7,[0.5,1.7E-4])".
 _KEYED_LINE = r"\A([+-]?[0-9]+),([^,]++),*+\z"
@@ -19,21 +19,20 @@ _VOCABULARY_LINE = r"(?s)\A\((.+),([0-9]+)\)\z"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _MIXTURE_LINE = rf"\A\([+-]?[0-9]+,\[{_NUMBER}(,{_NUMBER})*\]\)\z"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read UTF-8 files, folders or job outputs as ``(file_name, line_pos, line)``.
+    """Read UTF-8 files, folders, globs or committed job outputs as ``(file_name, line_pos, line)``.
 
     ``line_pos`` rises within a file, with gaps, however the file is split among tasks.
     """
-    files = []
-    for folder in (VersionedFolder(spark, path) for path in paths):
-        files += folder.current_paths() if folder.was_written_to() else [folder.path]
+    files = [file for path in paths for file in committed_paths(spark, str(path))]
     # Every split but a file's last fills a task alone and has at most one more line than bytes,
     # so twice its offset keeps its row numbers clear of those of the next split.
-    row_in_task = F.monotonically_increasing_id() % (1 << 33)
     return spark.read.text(files, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        (2 * F.col("_metadata.file_block_start") + row_in_task).alias("line_pos"),
+        (2 * F.col("_metadata.file_block_start") + _row_in_task()).alias("line_pos"),
         F.make_valid_utf8("value").alias("line"),
     )
 
@@ -64,10 +63,18 @@ def read_mixture_files(spark: SparkSession, *paths: str) -> DataFrame:
     return read_lines(spark, *paths).withColumn("appid", appid)
 
 
-def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
-    """Write UTF-8 text files of one line per row, as the new current version of an output folder."""
-    with VersionedFolder(rows.sparkSession, folder).new_version() as path:
-        rows.select(line).write.mode("append").text(path)
+def write_lines(rows: DataFrame, line: Column, folder: str, label: str = "") -> str:
+    """Write UTF-8 text files of one line per row, as the new current version of an output folder.
+
+    Returns that version's path, a plain folder that any tool can read.
+    """
+    # Readers drop a byte order mark that begins a file, so a first line that has one gets a second.
+    marked = (_row_in_task() == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    lines = rows.select(line.alias("line"))
+    lines = lines.select(F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line")))
+    with VersionedFolder(rows.sparkSession, folder).new_version(label=label) as path:
+        lines.write.mode("append").option("maxRecordsPerFile", 0).text(path)
+    return path
 
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:
@@ -105,6 +112,10 @@ def valid_only(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_valid").drop("is_valid")
 
 
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def _weights_of(lines: pa.Array) -> pa.Array:
     """The numbers of well-formed mixture lines. Arrow reads long decimals far faster than the JVM."""
     lines = pc.if_else(pc.match_substring_regex(lines, _MIXTURE_LINE), lines, None)

@@ -34,7 +34,11 @@ class FolderTable:
         return self._folder.has()
 
     def read(self) -> DataFrame:
-        return self._folder.spark.read.parquet(*self._folder.current_paths())
+        return self._folder.spark.read.parquet(*self.paths())
+
+    def paths(self) -> list[str]:
+        """The plain Parquet folders that hold the table now, for other tools to read."""
+        return self._folder.current_paths()
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         self._write(rows, full=False, batch=batch)
