@@ -5,6 +5,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from functools import cache
 
 import duckdb
@@ -51,19 +52,24 @@ def nearest(query, points: dict[int, list[float]], k: int = 5) -> list[int]:
     return [key for _, key in sorted(zip(squares, points))[:k]]
 
 
-def expectation_maximization(counts: np.ndarray, start: np.ndarray, iterations: int) -> np.ndarray:
-    """Terms-by-topics masses for a dense documents-by-terms matrix, with priors 3.5 and 1.1."""
-    by_term, by_document = start, np.zeros((len(counts), start.shape[1]))
-    for _ in range(iterations):
-        shares = (by_document[:, None] + 2.5) * (by_term + 0.1) / (by_term.sum(axis=0) + 0.1 * len(start))
+def em_iterations(counts: np.ndarray, start: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Term masses, document masses and log-likelihood after each iteration, with priors 3.5 and 1.1."""
+
+    def joint(by_term, by_document):
+        mixtures = (by_document + 2.5) / (by_document + 2.5).sum(axis=1, keepdims=True)
+        return mixtures[:, None] * (by_term + 0.1) / (by_term.sum(axis=0) + 0.1 * len(start))
+
+    masses = start, np.zeros((len(counts), start.shape[1]))
+    while True:
+        shares = joint(*masses)
         shares *= counts[:, :, None] / shares.sum(axis=2, keepdims=True)
-        by_term, by_document = shares.sum(axis=0), shares.sum(axis=1)
-    return by_term
+        masses = shares.sum(axis=0), shares.sum(axis=1)
+        yield *masses, float((counts * np.log(joint(*masses).sum(axis=2))).sum())
 
 
 def separation(documents: list[Counter], topics: list[dict[str, float]]) -> float:
     """How much better, per token, each document's best topic explains it than no topics do."""
-    totals = sum(documents, Counter())
+    totals = Counter(term for document in documents for term in document.elements())
     known = {term for topic in topics for term in topic}
     tokens = sum(totals[term] for term in known)
 

@@ -86,6 +86,8 @@ def new_table(request, spark, tmp_path, database):
 @pytest.fixture(scope="session")
 def generated() -> str:
     """The folder of the medium-sized generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

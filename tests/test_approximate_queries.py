@@ -3,6 +3,9 @@
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -29,6 +32,24 @@ def test_the_approximate_vocabulary_of_a_small_corpus_is_exact(spark, folder, ta
     assert sorted(map(tuple, rows)) == sorted(tables.rows(terms.TOP_VOCABULARY_SQL))
 
 
+def test_the_approximate_vocabulary_keeps_its_error_bound_where_terms_are_forgotten(spark, tmp_path, configure):
+    draws, counts = np.random.default_rng(0), Counter()
+    (tmp_path / "corpus_lines.parquet").mkdir()
+    for part in range(spark.sparkContext.defaultParallelism + 1):
+        words = [f"w{number}" for number in draws.integers(40_000, size=30_000)] + ["filler"] * 500_000
+        counts.update(words)
+        lines = {"file_name": [f"{part}.txt"], "line_pos": [0], "line": [" ".join(words)]}
+        pq.write_table(pa.table(lines), tmp_path / "corpus_lines.parquet" / f"{part}.parquet")
+    pq.write_table(pa.table({"line": ["the"]}), tmp_path / "stopword_lines.parquet")
+    configure("spark.sql.files.openCostInBytes", 128 << 20)
+
+    estimates = {row.term: row.estimated_count for row in terms.approx_top_vocabulary(spark, str(tmp_path)).collect()}
+    error = 1 + counts.total() / 500_000
+    assert len(estimates) == 10_000
+    assert 0 < max(abs(counts[term] - estimate) for term, estimate in estimates.items()) <= error
+    assert max(counts[term] for term in counts.keys() - estimates) <= min(map(counts.get, estimates)) + 2 * error
+
+
 def assert_close_to_exact(result, exact, queries, archive):
     rows = sorted(map(tuple, result))
     assert [row[:2] for row in rows] == sorted(row[:2] for row in exact)

@@ -1,5 +1,7 @@
 """Every command runs, each reading what the ones before it wrote."""
 
+import json
+
 import pytest
 
 from tests.compare import column
@@ -71,6 +73,9 @@ def test_all_commands(spark, inputs, database, tmp_path, capsys):
     assert stored("s3", "response") == stored("responses", "response")
     assert any(stored("responses", "response"))
     printed = capsys.readouterr().out.splitlines()
+    summaries = [json.loads(line) for line in printed[:4]]
+    assert [len(summary["avg_log_likelihoods"]) for summary in summaries] == [2, 2, 0, 1]
+    assert all(summary["document_count"] == 214 and summary["training_seconds"] > 0 for summary in summaries)
     assert spark.read.parquet(printed[-1]).count() == len(stored("responses", "response"))
 
 

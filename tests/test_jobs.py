@@ -23,8 +23,9 @@ def test_a_written_vocabulary_reads_back(spark, inputs, output):
 
 
 def test_written_mixture_lines_read_back_after_a_rerun(spark, inputs, output):
+    scored = inputs.scorer().with_mixtures(inputs.history())
     for _ in range(2):
-        scored = indexing.write_mixture_lines(inputs.history(), inputs.scorer(), output)
+        indexing.write_mixture_lines(scored, output)
     stored = parse_mixture_lines(read_lines(spark, output), 20)
     assert_rows(stored.select("articleid", "theta"), scored.select("articleid", "theta").collect())
 

@@ -1,5 +1,6 @@
 import logging
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ def features(spark):
 
 
 def dense_result(iterations):
-    return pytest.approx(brute_force.expectation_maximization(COUNTS, START, iterations))
+    *_, (weights, _, _) = islice(brute_force.em_iterations(COUNTS, START), iterations)
+    return pytest.approx(weights)
 
 
 def stop_at_the_fourth_call(monkeypatch, module, name):
@@ -106,12 +108,15 @@ class TestExpectationMaximization:
         calls = stop_at_the_fourth_call(monkeypatch, em, "_iterate")
         with pytest.raises(KeyboardInterrupt):
             method.fit(vectors, START)
-        assert method.fit(vectors, START) == dense_result(5)
+        resumed = method.fit(vectors, START)
+        steps = list(islice(brute_force.em_iterations(COUNTS, START), 5))
+        assert resumed.log_likelihoods == pytest.approx([likelihood for *_, likelihood in steps])
+        assert resumed.weights == dense_result(5)
         assert len(calls) == 4 + 3
 
     def test_checkpoints_of_other_inputs_are_not_used(self, method, vectors):
         method.fit(vectors.limit(20), START)
-        assert method.fit(vectors, START) == dense_result(5)
+        assert method.fit(vectors, START).weights == dense_result(5)
 
     def test_lost_blocks_and_failed_tasks_are_computed_again(self, spark, vectors, monkeypatch):
         def fail_once(batches):
@@ -127,19 +132,52 @@ class TestExpectationMaximization:
 
         monkeypatch.setattr(em, "add_up", after_losing_the_cache)
         fitted = em.ExpectationMaximization(3, 3.5, 1.1).fit(vectors, START)
-        assert fitted == dense_result(3)
+        assert fitted.weights == dense_result(3)
 
 
-def test_stopped_online_training_resumes_to_the_same_topics(vectors, output, monkeypatch):
+def test_stopped_online_training_resumes_to_the_same_topics_in_another_layout(vectors, output, monkeypatch):
     unbroken = online.OnlineVariational(5, 0.3, 0.3, batch_fraction=0.5, seed=1, checkpoint_interval=2)
     expected, method = unbroken.fit(vectors, START), replace(unbroken, checkpoint_folder=output)
     calls = stop_at_the_fourth_call(monkeypatch, online, "_expected_counts")
     with pytest.raises(KeyboardInterrupt):
         method.fit(vectors, START)
-    assert np.array_equal(method.fit(vectors, START), expected)
+    assert np.array_equal(method.fit(vectors.repartition(7), START), expected)
     assert len(calls) == 4 + 3
 
 
+def test_online_topics_do_not_depend_on_partitioning(vectors, configure):
+    method, repeated = online.OnlineVariational(5, 0.3, 0.3, batch_fraction=0.3, seed=1), vectors.union(vectors)
+    in_one_task = method.fit(repeated.coalesce(1), START)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert method.fit(repeated.repartition(7), START) == pytest.approx(in_one_task, rel=1e-4)
+
+
+def test_a_pass_takes_every_document_once_spreads_copies_and_differs_from_the_next(spark):
+    documents = spark.range(200).selectExpr(
+        "array(int(id)) AS term_ids", "array(1L) AS term_counts", "if(id = 0, 1000L, 1L) AS copies"
+    )
+    method = online.OnlineVariational(8, 0.3, 0.3, batch_fraction=0.25, seed=1)
+    first, second = (method._batches(documents, number, 0, 3).collect() for number in range(2))
+    assert sorted((row.term_ids[0], row.copies) for row in first) == [(0, 250)] * 4 + [(i, 1) for i in range(1, 200)]
+    assert sum(row in second for row in first) < 100
+
+
+def test_unused_terms_fade_to_the_prior_and_no_further(spark):
+    before = Parameters(np.array([[5.0, 5.0], [5.0, 0.01]]), np.full(2, 0.5))
+    after = online.absorb(before, spark.sql("SELECT array(0) AS term_ids, array(1000000000L) AS term_counts"))
+    assert after.weights[1] == pytest.approx([0.5, 0.01]) and after.weights.sum() == pytest.approx(15.01)
+
+
+def test_a_task_sends_only_the_terms_it_touched(spark):
+    def contribute(_):
+        sums = np.zeros((100_000, 20))
+        sums[[7, 90_000], 3] = 1
+        yield pa.RecordBatch.from_pylist(partial_rows(sums), pa.schema(PARTIAL_TYPES))
+
+    sent = column(spark.range(1, numPartitions=1).mapInArrow(contribute, PARTIAL_SCHEMA), "sums")
+    assert list(map(len, sent)) == [160, 160]
+
+
 class TestTraining:
     @pytest.mark.parametrize(
         "options",
@@ -173,7 +211,8 @@ class TestTraining:
             corpus = build_corpus(inputs.corpus(), inputs.tokenizer(), vocabulary_size=50)
         assert "250 documents, 50 vocabulary terms" in caplog.text
         first, again, other = (
-            fit_model(corpus, TrainingOptions(3, 2, method, seed=seed)).topics.collect() for seed in (1, 1, 2)
+            fit_model(corpus, TrainingOptions(3, 2, method, seed=seed)).model.topics.collect()
+            for seed in (1, 1, 2)
         )
         assert first == again != other
         assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

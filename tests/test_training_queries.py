@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import islice, product
 from statistics import mean
 
 import numpy as np
@@ -114,12 +114,35 @@ def test_a_saved_model_scores_exactly_like_the_trained_one(spark, sample, tables
     assert as_mixtures(result, "weight_after")[1] == before
 
 
-def test_resumed_training_equals_dense_expectation_maximization(spark, sample, tables, documents):
-    counts = np.array([[document[term] for term in TERMS] for document in documents.values()])
-    masses = brute_force.expectation_maximization(counts, tables.weights.T, iterations=20)
-    weights = (masses / masses.sum(axis=0)).tolist()
-    expected = [(topic, i, term, x) for i, term in enumerate(TERMS) for topic, x in enumerate(weights[i])]
-    assert_rows(training.resume_training(spark, sample.folder), expected)
+class TestContinuedTraining:
+    """Training on from the stored model equals expectation-maximization on dense arrays."""
+
+    @pytest.fixture(scope="class")
+    def counts(self, documents):
+        return np.array([[document[term] for term in TERMS] for document in documents.values()])
+
+    @pytest.fixture(scope="class")
+    def iterations(self, counts, tables):
+        return list(islice(brute_force.em_iterations(counts, tables.weights.T), 20))
+
+    def test_topics(self, spark, sample, iterations):
+        masses, _, _ = iterations[-1]
+        weights = (masses / masses.sum(axis=0)).tolist()
+        expected = [(topic, i, term, x) for i, term in enumerate(TERMS) for topic, x in enumerate(weights[i])]
+        assert_rows(training.resume_training(spark, sample.folder), expected)
+
+    def test_progress(self, spark, sample, counts, iterations):
+        sizes = *counts.shape, int(counts.sum())
+        expected = [(number, *sizes, fit / len(counts)) for number, (*_, fit) in enumerate(iterations, start=1)]
+        assert_rows(training.training_progress(spark, sample.folder), expected)
+
+    def test_mixtures(self, spark, sample, documents, counts, iterations):
+        expected = [
+            (*line, topic, tokens, mass / max(tokens, 1))
+            for line, tokens, masses in zip(documents, counts.sum(axis=1).tolist(), iterations[-1][1].tolist())
+            for topic, mass in enumerate(masses)
+        ]
+        assert_rows(training.em_document_mixtures(spark, sample.folder), expected)
 
 
 @pytest.mark.parametrize(

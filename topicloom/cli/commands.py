@@ -1,6 +1,8 @@
 """The subcommands. Each names its options and hands them to a job."""
 
+import json
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
@@ -8,6 +10,7 @@ from topicloom.cli.arguments import Arguments
 from topicloom.jobs import corpus, indexing, publishing, recommending, training
 from topicloom.jobs.rebuild import Rebuild
 from topicloom.operators.exact_search import exact_index
+from topicloom.operators.training import Training
 from topicloom.operators.zorder import ZOrderIndex
 from topicloom.sources.files import VersionedFolder
 from topicloom.sources.lines import read_keyed_documents
@@ -42,6 +45,10 @@ def _command(required: str, optional: str) -> Callable[[Run], Run]:
     return register
 
 
+def _print_summary(trained: Training) -> None:
+    print(json.dumps(asdict(trained.summary)))
+
+
 @_command("articles output", f"lexicon keep-letters {_DATABASE}")
 def prepare_corpus(args: Arguments) -> None:
     """Turn raw articles into text files of one segmented document per line."""
@@ -59,13 +66,14 @@ def prepare_keyed_corpus(args: Arguments) -> None:
 @_command("corpus report", _TRAINING)
 def train_and_report(args: Arguments) -> None:
     """Train a model and write a readable report of its topics."""
-    training.train_and_report(args.documents(), args.tokenizer(), args.training_options(), args.values.report)
+    inputs = args.documents(), args.tokenizer(), args.training_options()
+    _print_summary(training.train_and_report(*inputs, args.values.report))
 
 
 @_command("corpus model terms-table keywords-table", f"{_TRAINING} jdbc-properties")
 def train_and_publish(args: Arguments) -> None:
     """Train and save a model, and publish its topic terms and keywords."""
-    training.train_and_publish(
+    trained = training.train_and_publish(
         args.documents(),
         args.tokenizer(),
         args.training_options(),
@@ -73,12 +81,13 @@ def train_and_publish(args: Arguments) -> None:
         args.table(args.values.terms_table),
         args.table(args.values.keywords_table),
     )
+    _print_summary(trained)
 
 
 @_command("corpus keyed-corpus model output report", _TRAINING)
 def train_and_score(args: Arguments) -> None:
     """Train and save a model, and store the mixtures of a second corpus."""
-    training.train_and_score(
+    trained = training.train_and_score(
         args.documents(),
         read_keyed_documents(args.spark, *args.values.keyed_corpus),
         args.tokenizer(),
@@ -87,12 +96,14 @@ def train_and_score(args: Arguments) -> None:
         mixture_folder=args.values.output,
         report_folder=args.values.report,
     )
+    _print_summary(trained)
 
 
 @_command("corpus model output", f"{_FITTING} {_MODEL}")
 def continue_training(args: Arguments) -> None:
     """Train a saved model further, keeping its topic ids, and save the result."""
-    training.continue_training(args.documents(), args.model(), args.training_options(), args.values.output)
+    inputs = args.documents(), args.model(), args.training_options()
+    _print_summary(training.continue_training(*inputs, args.values.output))
 
 
 @_command("model report", _MODEL)
@@ -112,7 +123,7 @@ def publish_topics(args: Arguments) -> None:
 def index_corpus(args: Arguments) -> None:
     """Store an (id,[weights]) line for every id,text line."""
     documents = read_keyed_documents(args.spark, *args.values.keyed_corpus)
-    indexing.write_mixture_lines(documents.select("articleid", "text"), args.scorer(), args.values.output)
+    indexing.write_mixture_lines(args.scorer().with_mixtures(documents), args.values.output)
 
 
 @_command("articles model table", f"lexicon {_MODEL} {_DATABASE}")

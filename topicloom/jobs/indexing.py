@@ -17,11 +17,9 @@ from topicloom.sources.lines import write_lines
 from topicloom.sources.tables import Table, absent_from
 
 
-def write_mixture_lines(documents: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
-    """Store ``(id,[weights])`` for every ``(articleid, text)`` row, and return the scored rows."""
-    scored = checkpoint(scorer.with_mixtures(documents))
-    write_lines(scored, mixture_line(F.col("articleid"), F.col("theta")), folder)
-    return scored
+def write_mixture_lines(scored: DataFrame, folder: str) -> str:
+    """Store ``(id,[weights])`` for every ``(articleid, theta)`` row, and return the committed path."""
+    return write_lines(scored, mixture_line(F.col("articleid"), F.col("theta")), folder)
 
 
 def article_mixtures(articles: DataFrame, segmenter: Segmenter | None, scorer: Scorer) -> DataFrame:

@@ -75,6 +75,6 @@ class Rebuild:
     def _model(self) -> tuple[TopicModel, str]:
         stage = self._stage("model")
         if not stage.has():
-            model = train(self._training_corpus(), self.tokenizer, self.options)
+            model = train(self._training_corpus(), self.tokenizer, self.options).model
             save_model(model, stage, label=uuid.uuid4().hex[:12])
         return load_model(stage), stage.current()[0].label

@@ -40,16 +40,22 @@ class SparseRows(NamedTuple):
         padded[:, np.repeat(starts, lengths) + places(lengths)] = columns[by_row], counts[by_row]
         return cls(*map(_narrowed, (order, widths[order], *padded)))
 
-    def add_shares(self, row_factors: np.ndarray, column_factors: np.ndarray, shares: np.ndarray) -> None:
+    def add_shares(
+        self, row_factors: np.ndarray, column_factors: np.ndarray, shares: np.ndarray, measure: bool = False
+    ) -> float:
         """Divide each count among the topics, and add what every row gives them to ``shares``.
 
         A topic's part is proportional to its factor for the row times its factor for the column.
+        With ``measure``, returns the sum over all counts of the log of what these products add up to.
         """
-        tiny = np.finfo(shares.dtype).tiny
+        tiny, log_total = np.finfo(shares.dtype).tiny, 0.0
         for rows, columns, counts in self._dense_parts(_CACHED_FACTORS // shares.shape[1]):
             own, gathered = row_factors.take(rows, axis=0), column_factors.take(columns, axis=0)
-            scales = counts / ((gathered @ own[:, :, None])[:, :, 0] + tiny)
-            shares[rows] += own * (scales[:, None, :] @ gathered)[:, 0, :]
+            totals = (gathered @ own[:, :, None])[:, :, 0] + tiny
+            shares[rows] += own * ((counts / totals)[:, None, :] @ gathered)[:, 0, :]
+            if measure:
+                log_total += float((counts * np.log(totals)).sum())
+        return log_total
 
     def _dense_parts(self, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         row = slot = 0
@@ -88,15 +94,14 @@ class CountBlock(NamedTuple):
         return cls(*(SparseRows(*(np.load(buffer) for _ in SparseRows._fields)) for _ in cls._fields))
 
 
-def count_blocks(term_ids: pa.Array, term_counts: pa.Array) -> Iterator[CountBlock]:
-    """The non-empty documents of a batch of count vectors, in blocks of bounded size."""
+def count_blocks(term_ids: pa.Array, term_counts: pa.Array) -> Iterator[tuple[slice, CountBlock]]:
+    """Runs of bounded size from a batch of count vectors, each with the block of its non-empty documents."""
     lengths = list_lengths(term_ids)
-    for block in chunks(lengths, _BLOCK_ENTRIES):
-        terms, counts = list_values(term_ids[block]), list_values(term_counts[block])
-        if len(terms):
-            documents = owners(lengths[block][lengths[block] > 0])
-            yield CountBlock(SparseRows.of(documents, terms, counts), SparseRows.of(terms, documents, counts))
+    for rows in chunks(lengths, _BLOCK_ENTRIES):
+        terms, counts = list_values(term_ids[rows]), list_values(term_counts[rows])
+        documents = owners(lengths[rows][lengths[rows] > 0])
+        yield rows, CountBlock(SparseRows.of(documents, terms, counts), SparseRows.of(terms, documents, counts))
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max()))
+    return values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -8,20 +8,35 @@ partial sums that make up the topics. Writing that table is therefore a complete
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from topicloom.cluster import checkpoint
+from topicloom.kernels.arrays import from_matrix, list_sums
 from topicloom.kernels.sparse import CountBlock, count_blocks
 from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
 from topicloom.sources.checkpoints import Checkpoints
 
-_STATE_SCHEMA = f"block binary, masses binary, {PARTIAL_SCHEMA}"
-_STATE_TYPES = pa.schema({"block": pa.binary(), "masses": pa.binary(), **PARTIAL_TYPES})
+_VECTOR = ["term_ids", "term_counts"]
+
+# A block's counts, its documents' other columns and topic masses, and its log-likelihood before each iteration.
+_BLOCK_TYPES = {"block": pa.binary(), "keys": pa.binary(), "masses": pa.binary(), "fits": pa.list_(pa.float64())}
+_STATE_SCHEMA = f"block binary, keys binary, masses binary, fits array<double>, {PARTIAL_SCHEMA}"
+_STATE_TYPES = pa.schema({**_BLOCK_TYPES, **PARTIAL_TYPES})
+
+
+class Fitted(NamedTuple):
+    """Terms-by-topics masses, the corpus's log-likelihood after each iteration, and its documents' mixtures."""
+
+    weights: np.ndarray
+    log_likelihoods: tuple[float, ...] = ()
+    mixtures: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -38,17 +53,18 @@ class ExpectationMaximization:
     checkpoint_interval: int = 10
     checkpoint_folder: str | None = None
 
-    def fit(self, vectors: DataFrame, start: np.ndarray) -> np.ndarray:
-        """Terms-by-topics masses fitted to ``(term_ids, term_counts)`` rows from given ones.
+    def fit(self, vectors: DataFrame, start: np.ndarray, keep_mixtures: bool = False) -> Fitted:
+        """Fit terms-by-topics masses to ``(term_ids, term_counts)`` rows, in the precision of ``start``.
 
-        The work is done in the precision of ``start``.
+        With ``keep_mixtures``, every row comes back with its other columns, its ``known_tokens``, and
+        as ``theta`` its share of them in each topic.
         """
-        spark, vectors = vectors.sparkSession, vectors.select("term_ids", "term_counts")
-        settings = "em", self.doc_concentration, self.topic_concentration
+        spark, vectors = vectors.sparkSession, vectors if keep_mixtures else vectors.select(_VECTOR)
+        settings = "em", self.doc_concentration, self.topic_concentration, _STATE_SCHEMA
         checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
         done, state = checkpoints.resume(self.iterations)
         if done:
-            weights = add_up(state, state.agg(F.max("source")).first()[0] + 1, like=start)
+            weights = add_up(state, (state.agg(F.max("source")).first()[0] or 0) + 1, like=start)
         else:
             state, weights = checkpoint(vectors.mapInArrow(_pack, _STATE_SCHEMA)), start
         tasks = state.rdd.getNumPartitions()
@@ -61,13 +77,25 @@ class ExpectationMaximization:
                     state = checkpoints.save(state, iteration)
                     weights, tasks = add_up(state, tasks, like=start), state.rdd.getNumPartitions()
                 else:
-                    state = state.persist() if iteration < self.iterations else state
-                    weights = add_up(state, tasks, like=start)
+                    weights = add_up(state.persist(), tasks, like=start)
             finally:
                 # The broadcast is not destroyed: blocks lost with an executor are computed again.
                 previous.unpersist()
                 factors.unpersist()
-        return weights
+        try:
+            return self._conclude(state, weights, vectors.drop(*_VECTOR).schema if keep_mixtures else None)
+        finally:
+            state.unpersist()
+
+    def _conclude(self, state: DataFrame, weights: np.ndarray, keys: StructType | None) -> Fitted:
+        factors = state.sparkSession.sparkContext.broadcast(self._term_factors(weights))
+        blocks, mixtures = _measure(state, factors, self.doc_concentration - 1), None
+        if keys is not None:
+            blocks = checkpoint(blocks)
+            schema = StructType(keys.fields).add("known_tokens", "long").add("theta", ArrayType(DoubleType()))
+            mixtures = _mixtures(blocks, weights, schema)
+        fits = blocks.select(F.posexplode("fits").alias("iteration", "fit")).groupBy("iteration").sum("fit")
+        return Fitted(weights, tuple(fit for _, fit in sorted(fits.collect())[1:]), mixtures)
 
     def _term_factors(self, weights: np.ndarray) -> np.ndarray:
         smoothing = self.topic_concentration - 1
@@ -82,27 +110,63 @@ class ExpectationMaximization:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn count vectors into blocks whose documents have no topic masses yet."""
     for batch in batches:
-        for block in count_blocks(*batch.columns):
-            yield _state_rows([{"block": block.to_bytes()}])
+        keys = batch.append_column("known_tokens", pa.array(list_sums(batch["term_counts"]))).drop_columns(_VECTOR)
+        for rows, block in count_blocks(batch["term_ids"], batch["term_counts"]):
+            buffer = pa.BufferOutputStream()
+            with pa.ipc.new_stream(buffer, keys.schema) as writer:
+                writer.write(keys[rows])
+            yield _state_rows([{"block": block.to_bytes(), "keys": buffer.getvalue().to_pybytes(), "fits": []}])
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], term_factors: np.ndarray, doc_smoothing: float
+) -> Iterator[tuple[dict, CountBlock, np.ndarray, np.ndarray]]:
+    """Each row with its log-likelihood noted, its counts, its documents' topic shares and their next masses."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        block = CountBlock.from_bytes(row["block"])
+        masses = np.zeros((block.document_count, term_factors.shape[1]), term_factors.dtype)
+        before = np.frombuffer(row["masses"], masses.dtype) if row["masses"] else masses
+        shares = before.reshape(masses.shape) + doc_smoothing
+        shares /= shares.sum(axis=1, keepdims=True)
+        row["fits"].append(block.by_document.add_shares(shares, term_factors, masses, measure=True))
+        yield row, block, shares, masses
 
 
 def _iterate(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> DataFrame:
     """Divide every count among the topics once, giving the next state."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term_factors = factors.value
-        term_masses = np.zeros_like(term_factors)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = CountBlock.from_bytes(row["block"])
-            masses = np.zeros((block.document_count, term_factors.shape[1]), term_factors.dtype)
-            before = np.frombuffer(row["masses"], masses.dtype) if row["masses"] else masses
-            document_factors = before.reshape(masses.shape) + doc_smoothing
-            block.by_document.add_shares(document_factors, term_factors, masses)
-            block.by_term.add_shares(term_factors, document_factors, term_masses)
-            yield _state_rows([{"block": row["block"], "masses": masses.tobytes()}])
+        term_masses = np.zeros_like(factors.value)
+        for row, block, shares, masses in _blocks(batches, factors.value, doc_smoothing):
+            block.by_term.add_shares(factors.value, shares, term_masses)
+            yield _state_rows([{**row, "masses": masses.tobytes()}])
         yield _state_rows(partial_rows(term_masses))
 
-    return state.where("block IS NOT NULL").select("block", "masses").mapInArrow(step, _STATE_SCHEMA)
+    return state.where("block IS NOT NULL").selectExpr(*_BLOCK_TYPES).mapInArrow(step, _STATE_SCHEMA)
+
+
+def _measure(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> DataFrame:
+    """The final blocks without their counts, and with the log-likelihood that the last iteration left."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, *_ in _blocks(batches, factors.value, doc_smoothing):
+            yield _state_rows([{**row, "block": None}])
+
+    return state.where("block IS NOT NULL").selectExpr(*_BLOCK_TYPES).mapInArrow(step, _STATE_SCHEMA)
+
+
+def _mixtures(blocks: DataFrame, weights: np.ndarray, schema: StructType) -> DataFrame:
+    dtype, topics = weights.dtype, weights.shape[1]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            (documents,) = pa.ipc.open_stream(row["keys"])
+            masses = np.frombuffer(row["masses"], dtype).reshape(-1, topics).astype(float)
+            theta = np.zeros((len(documents), topics))
+            theta[documents["known_tokens"].to_numpy() > 0] = masses / masses.sum(axis=1, keepdims=True)
+            yield documents.append_column("theta", from_matrix(theta))
+
+    return blocks.select("keys", "masses").mapInArrow(unpack, schema)
 
 
 def _state_rows(rows: list[dict]) -> pa.RecordBatch:

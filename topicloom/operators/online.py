@@ -1,13 +1,16 @@
 """Fitting topics by online variational Bayes (Hoffman, Blei and Bach, 2010)."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.cluster import checkpoint
 from topicloom.kernels.arrays import list_lengths, list_values, owners
 from topicloom.kernels.sparse import SparseRows
 from topicloom.kernels.variational import affinities, digamma, topic_masses
@@ -22,7 +25,10 @@ _LEARNING_DECAY = 0.51
 
 @dataclass(frozen=True)
 class OnlineVariational:
-    """Shuffles the documents once, and learns from the next ``batch_fraction`` in every iteration.
+    """Learns from the next ``batch_fraction`` of the documents in every iteration, reshuffling after each pass.
+
+    A document's turn comes from a hash of the seed, the pass and its term counts, so the order and
+    partitioning of the input play no part. The copies of a document are spaced evenly over a pass.
 
     Only the topics carry over between iterations. With a ``checkpoint_folder`` they are saved every
     ``checkpoint_interval`` iterations, and a stopped run goes on from there.
@@ -41,57 +47,75 @@ class OnlineVariational:
         vectors = vectors.select("term_ids", "term_counts")
         settings = "online", self.doc_concentration, self.topic_concentration, self.batch_fraction, self.seed
         checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
-        # Sorted by their random draw, a batch's rows lie together, and the cache skips the others.
-        drawn = vectors.withColumn("draw", F.rand(self.seed)).sortWithinPartitions("draw").persist()
-        try:
-            return self._iterate(drawn, start.astype(float), checkpoints)
-        finally:
-            drawn.unpersist()
-
-    def _batch(self, drawn: DataFrame, iteration: int) -> DataFrame:
-        low = (iteration - 1) * self.batch_fraction % 1
-        high = low + self.batch_fraction
-        return drawn.where(f"draw >= {low}D AND draw < {high}D OR draw < {high - 1}D").drop("draw")
-
-    def _iterate(self, drawn: DataFrame, weights: np.ndarray, checkpoints: Checkpoints) -> np.ndarray:
         done, topics = checkpoints.resume(self.iterations)
-        if done:
-            weights = Parameters.from_arrow(topics.toArrow()).weights
-        alpha, tasks = np.full(weights.shape[1], self.doc_concentration), drawn.rdd.getNumPartitions()
-        for iteration in range(done + 1, self.iterations + 1):
-            counts = _expected_counts(self._batch(drawn, iteration), tasks, Parameters(weights, alpha))
-            if counts.any():
-                target = self.topic_concentration + counts / self.batch_fraction
-                rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
-                weights = (1 - rate) * weights + rate * target
-            if self.checkpoint_folder and iteration % self.checkpoint_interval == 0:
-                checkpoints.save(Parameters(weights, alpha).to_table(drawn.sparkSession), iteration)
-        return weights
+        weights = Parameters.from_arrow(topics.toArrow()).weights if done else start.astype(float)
+        parameters = Parameters(weights, np.full(weights.shape[1], self.doc_concentration))
+
+        documents = checkpoint(vectors.groupBy(vectors.columns).agg(F.count("*").alias("copies")))
+        tasks, per_pass = documents.rdd.getNumPartitions(), math.ceil(1 / self.batch_fraction)
+        for number, steps in groupby(range(done, self.iterations), lambda step: step // per_pass):
+            steps = list(steps)
+            batches = self._batches(documents, number, steps[0] % per_pass, steps[-1] % per_pass).persist()
+            try:
+                for step in steps:
+                    counts = _expected_counts(batches.where(f"batch = {step % per_pass}"), tasks, parameters)
+                    parameters = self._learn(parameters, counts, step + 1)
+                    if self.checkpoint_folder and (step + 1) % self.checkpoint_interval == 0:
+                        checkpoints.save(parameters.to_table(vectors.sparkSession), step + 1)
+            finally:
+                batches.unpersist()
+        return parameters.weights
+
+    def _batches(self, documents: DataFrame, pass_number: int, first: int, last: int) -> DataFrame:
+        """Some batches of one pass: each document with the number of its ``copies`` in each ``batch``."""
+        hashed = F.xxhash64(F.lit(self.seed), F.lit(pass_number), "term_ids", "term_counts")
+        drawn = documents.withColumn("draw", F.shiftrightunsigned(hashed, 11) / float(1 << 53))
+        drawn = drawn.withColumn("batch", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        before, through = (
+            F.ceil((F.col("batch") + ahead) * self.batch_fraction * F.col("copies") - F.col("draw"))
+            for ahead in (0, 1)
+        )
+        batches = drawn.select("batch", "term_ids", "term_counts", (through - before).alias("copies"))
+        # Sorted, a batch's rows lie together, and the cache skips the others.
+        return batches.where(F.col("copies") > 0).sortWithinPartitions("batch")
+
+    def _learn(self, parameters: Parameters, counts: np.ndarray, iteration: int) -> Parameters:
+        if not counts.any():
+            return parameters
+        target = self.topic_concentration + counts / self.batch_fraction
+        rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
+        return parameters._replace(weights=(1 - rate) * parameters.weights + rate * target)
 
 
 def absorb(parameters: Parameters, vectors: DataFrame) -> Parameters:
     """Learn from new documents, letting old evidence fade so that the total mass stays the same.
 
-    A batch moves the topics in proportion to its tokens, so a tiny one cannot upset them.
+    A batch moves the topics in proportion to its tokens, so a tiny one cannot upset them. Weights
+    fade toward the prior of online training and not toward 0, so a term that pauses can return.
     """
-    weights, vectors = parameters.weights, vectors.select("term_ids", "term_counts")
-    grown = weights + _expected_counts(vectors, vectors.rdd.getNumPartitions(), parameters)
-    return Parameters(grown * (weights.sum() / grown.sum()), parameters.alpha)
+    weights, vectors = parameters.weights, vectors.selectExpr("term_ids", "term_counts", "1L AS copies")
+    prior = np.minimum(weights, 1 / weights.shape[1])
+    evidence = weights - prior
+    grown = evidence + _expected_counts(vectors, vectors.rdd.getNumPartitions(), parameters)
+    kept = evidence.sum() / grown.sum() if evidence.any() else 1
+    return parameters._replace(weights=prior + kept * grown)
 
 
 def _expected_counts(vectors: DataFrame, tasks: int, parameters: Parameters) -> np.ndarray:
-    """How many of each term's occurrences in the documents each topic accounts for."""
+    """How many of each term's occurrences, in all ``copies`` of the documents, each topic accounts for."""
     weights, alpha = parameters
     factors = vectors.sparkSession.sparkContext.broadcast(affinities(weights))
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expected = np.zeros_like(factors.value)
         for batch in batches:
-            term_ids, counts = batch.filter(list_lengths(batch["term_ids"]) > 0).columns
+            batch = batch.filter(list_lengths(batch["term_ids"]) > 0)
+            term_ids, counts, copies = batch["term_ids"], batch["term_counts"], batch["copies"].to_numpy()
             if len(term_ids):
                 masses = topic_masses(term_ids, counts, factors.value, alpha)
                 documents = owners(list_lengths(term_ids))
-                by_term = SparseRows.of(list_values(term_ids), documents, list_values(counts))
+                occurrences = list_values(counts) * copies[documents]
+                by_term = SparseRows.of(list_values(term_ids), documents, occurrences)
                 by_term.add_shares(factors.value, np.exp(digamma(masses)), expected)
         yield pa.RecordBatch.from_pylist(partial_rows(expected.astype(np.float32)), pa.schema(PARTIAL_TYPES))
 

@@ -11,46 +11,57 @@ from pyspark.sql import functions as F
 
 from topicloom.limits import COLLECT_BYTES
 
-PARTIAL_SCHEMA = "source int, start bigint, sums binary"
-PARTIAL_TYPES = {"source": pa.int32(), "start": pa.int64(), "sums": pa.binary()}
+PARTIAL_SCHEMA = "source int, start bigint, terms binary, sums binary"
+PARTIAL_TYPES = {"source": pa.int32(), "start": pa.int64(), "terms": pa.binary(), "sums": pa.binary()}
 
 _SLICE_VALUES = 1 << 18
 _FAN_IN = 32
 
 
 def partial_rows(sums: np.ndarray) -> list[dict]:
-    """The running task's array, cut into rows of :data:`PARTIAL_SCHEMA`."""
-    source, values = TaskContext.get().partitionId(), sums.ravel()
-    return [
-        {"source": source, "start": start, "sums": values[start : start + _SLICE_VALUES].tobytes()}
-        for start in range(0, len(values), _SLICE_VALUES)
-    ]
+    """The running task's terms-by-topics array, as rows of :data:`PARTIAL_SCHEMA`.
+
+    Only the terms that the task touched are sent.
+    """
+    source, height = TaskContext.get().partitionId(), _slice_height(sums.shape[1])
+    rows = (_sparse_row(source, start, sums[start : start + height]) for start in range(0, len(sums), height))
+    return [row for row in rows if row["terms"]]
 
 
 def add_up(rows: DataFrame, sources: int, like: np.ndarray) -> np.ndarray:
     """The sum of the arrays of ``sources`` tasks, which have the shape and type of ``like``.
 
-    While they are too large to collect, they are merged on the executors, slice by slice and
+    While they could be too large to collect, they are merged on the executors, slice by slice and
     32 at a time. Rows of other kinds are ignored.
     """
-    dtype = like.dtype
+    dtype, topics = like.dtype, like.shape[1]
 
     def merge(group: pa.Table) -> pa.Table:
-        merged = sum(values for _, values in _slices(group, dtype)).tobytes()
-        return pa.table({"source": group["target"][:1], "start": group["start"][:1], "sums": [merged]})
+        target, start = group["target"][0].as_py(), group["start"][0].as_py()
+        merged = _added(group, np.zeros((_slice_height(topics), topics), dtype), start)
+        return pa.Table.from_pylist([_sparse_row(target, start, merged)], pa.schema(PARTIAL_TYPES))
 
     partials = rows.where("source IS NOT NULL").selectExpr(*PARTIAL_TYPES)
     while sources > 1 and sources * like.nbytes > COLLECT_BYTES.of(rows.sparkSession):
         sources = math.ceil(sources / _FAN_IN)
         targets = partials.withColumn("target", F.col("source") % sources)
         partials = targets.groupBy("target", "start").applyInArrow(merge, PARTIAL_SCHEMA)
-    total = np.zeros(like.size, dtype)
-    for start, values in _slices(partials.toArrow(), dtype):
-        total[start : start + len(values)] += values
-    return total.reshape(like.shape)
+    return _added(partials.toArrow(), np.zeros(like.shape, dtype), 0)
+
+
+def _slice_height(topics: int) -> int:
+    return _SLICE_VALUES // topics + 1
+
+
+def _sparse_row(source: int, start: int, sums: np.ndarray) -> dict:
+    terms = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
+    return {"source": source, "start": start, "terms": terms.tobytes(), "sums": sums[terms].tobytes()}
 
 
-def _slices(partials: pa.Table, dtype: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
-    """Slices in the order of their sources, so that the floating-point sum is repeatable."""
+def _added(partials: pa.Table, total: np.ndarray, first_term: int) -> np.ndarray:
+    """Add slices in the order of their sources, so that the floating-point sum is repeatable."""
     for row in np.argsort(partials["source"].to_numpy()):
-        yield partials["start"][row].as_py(), np.frombuffer(partials["sums"][row].as_buffer(), dtype)
+        terms = np.frombuffer(partials["terms"][row].as_buffer(), np.int32)
+        sums = np.frombuffer(partials["sums"][row].as_buffer(), total.dtype)
+        total[terms + (partials["start"][row].as_py() - first_term)] += sums.reshape(-1, total.shape[1])
+    return total

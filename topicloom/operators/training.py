@@ -2,6 +2,7 @@
 
 import logging
 import math
+import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
 from topicloom.model import Parameters, TopicModel, check_model_size
-from topicloom.operators.em import ExpectationMaximization
+from topicloom.operators.em import ExpectationMaximization, Fitted
 from topicloom.operators.online import OnlineVariational
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.vocabulary import ALL_TERMS, DEFAULT_VOCABULARY_SIZE, choose_vocabulary
@@ -21,9 +22,6 @@ AUTOMATIC = -1
 
 _BATCH_FRACTION = 0.05
 
-# Every task returns a whole topic matrix per iteration, which fewer tokens would not be worth.
-_MIN_TOKENS_PER_TASK = 200_000
-
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -79,27 +77,55 @@ class Corpus:
     document_count: int
     vocabulary_size: int
     token_count: int
+    seconds: float
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What a model was trained on, how long that took, and how well it fits.
+
+    ``avg_log_likelihoods`` are per document. Expectation-maximization gives one for every iteration.
+    """
+
+    document_count: int
+    vocabulary_size: int
+    token_count: int
+    preparing_seconds: float
+    training_seconds: float
+    avg_log_likelihoods: tuple[float, ...]
+
+
+@dataclass(frozen=True)
+class Training:
+    """The outcome of a training job. It has ``mixtures`` only if the job was asked to keep them."""
+
+    model: TopicModel
+    summary: Summary
+    mixtures: DataFrame | None = None
 
 
 def build_corpus(
     documents: DataFrame, tokenizer: Tokenizer, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE
 ) -> Corpus:
     """Choose the documents' most frequent terms as vocabulary, and count them in each document."""
+    began = time.monotonic()
     vocabulary = choose_vocabulary(tokenizer.count_terms(documents), vocabulary_size)
-    return _corpus(documents, tokenizer, vocabulary)
+    return _corpus(documents, tokenizer, vocabulary, began)
 
 
 def corpus_for_model(documents: DataFrame, model: TopicModel) -> Corpus:
     """Count documents over the vocabulary of an existing model."""
+    began = time.monotonic()
     counts = model.tokenizer.count_terms(documents)
     vocabulary = checkpoint(model.vocabulary.join(counts, "term", "left"))
-    return _corpus(documents, model.tokenizer, vocabulary)
+    return _corpus(documents, model.tokenizer, vocabulary, began)
 
 
-def _corpus(documents: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame) -> Corpus:
+def _corpus(documents: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame, began: float) -> Corpus:
     size, tokens = vocabulary.agg(F.count("*"), F.sum("term_count")).first()
     vectors = tokenizer.vectorizer(vocabulary)(documents)
-    corpus = Corpus(vectors, vocabulary, tokenizer, documents.count(), size, tokens or 0)
+    sizes = documents.count(), size, tokens or 0
+    corpus = Corpus(vectors, vocabulary, tokenizer, *sizes, time.monotonic() - began)
     logger.info(
         "corpus: %d documents, %d vocabulary terms, %d tokens",
         corpus.document_count,
@@ -109,22 +135,38 @@ def _corpus(documents: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame) -
     return corpus
 
 
-def fit_model(corpus: Corpus, options: TrainingOptions, start: np.ndarray | None = None) -> TopicModel:
-    """Fit topics to a corpus, from seeded random ones or from terms-by-topics masses in ``start``."""
+def fit_model(
+    corpus: Corpus, options: TrainingOptions, start: np.ndarray | None = None, keep_mixtures: bool = False
+) -> Training:
+    """Fit topics to a corpus, from seeded random ones or from terms-by-topics masses in ``start``.
+
+    Only expectation-maximization holds mixtures of its documents, and so can keep them.
+    """
+    if keep_mixtures and not options.uses_em:
+        raise ValueError("online training holds no mixtures; infer them with a Scorer")
     if not corpus.vocabulary_size or not corpus.document_count:
         raise ValueError("cannot train with an empty vocabulary or corpus")
-    spark = corpus.vectors.sparkSession
+    spark, began = corpus.vectors.sparkSession, time.monotonic()
     check_model_size(spark, options.topic_count, corpus.vocabulary_size)
     method = _method(options, corpus.document_count)
     if start is None:
         # Single precision halves the cost of EM, and matters far less than the choice of seed.
         shape = (corpus.vocabulary_size, options.topic_count)
         start = np.random.default_rng(options.seed).gamma(100, 1 / 100, shape).astype(np.float32)
-    vectors = corpus.vectors.coalesce(corpus.token_count // _MIN_TOKENS_PER_TASK + 1)
+    vectors = corpus.vectors
+    fitted = method.fit(vectors, start, keep_mixtures) if options.uses_em else Fitted(method.fit(vectors, start))
     alpha = np.full(options.topic_count, method.doc_concentration)
-    topics = Parameters(method.fit(vectors, start).astype(float), alpha).to_table(spark)
-    vocabulary = corpus.vocabulary.select("term_id", "term")
-    return TopicModel(topics, vocabulary, corpus.tokenizer, options.keep_letters)
+    topics = Parameters(fitted.weights.astype(float), alpha).to_table(spark)
+    model = TopicModel(topics, corpus.vocabulary.select("term_id", "term"), corpus.tokenizer, options.keep_letters)
+    summary = Summary(
+        corpus.document_count,
+        corpus.vocabulary_size,
+        corpus.token_count,
+        preparing_seconds=corpus.seconds,
+        training_seconds=time.monotonic() - began,
+        avg_log_likelihoods=tuple(fit / corpus.document_count for fit in fitted.log_likelihoods),
+    )
+    return Training(model, summary, fitted.mixtures)
 
 
 def _method(options: TrainingOptions, document_count: int) -> ExpectationMaximization | OnlineVariational:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.cluster import checkpoint
 from topicloom.jobs.indexing import index_missing, score_to_table, write_mixture_lines
 from topicloom.jobs.publishing import decode_mixtures
 from topicloom.operators.archive import stored_mixtures
@@ -14,7 +15,8 @@ from topicloom.sources.files import scratch_folder
 def index_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store a mixture line for every archived text under its own id, and return the weights."""
     inputs = Inputs(spark, folder)
-    scored = write_mixture_lines(inputs.history(), inputs.scorer(), scratch_folder(spark, "mixtures"))
+    scored = checkpoint(inputs.scorer().with_mixtures(inputs.history()))
+    write_mixture_lines(scored, scratch_folder(spark, "mixtures"))
     return explode_weights(scored.drop("known_tokens"), "file_name", "line_pos")
 
 

@@ -168,10 +168,10 @@ FROM texts LEFT JOIN vectors USING (doc_id)
 def build_corpus_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The training input: one sparse count vector per numbered document, over a fitted vocabulary."""
     inputs = Inputs(spark, folder)
-    lines = inputs.read("corpus_lines").withColumnRenamed("line", "text")
-    corpus = build_corpus(number_rows(lines, "doc_id", "file_name", "line_pos"), inputs.tokenizer())
+    corpus = build_corpus(inputs.corpus(), inputs.tokenizer())
+    numbered = number_rows(checkpoint(corpus.vectors), "doc_id", "file_name", "line_pos")
     size = F.lit(corpus.vocabulary_size).alias("vector_size")
-    return corpus.vectors.select("doc_id", size, "term_ids", "term_counts")
+    return numbered.select("doc_id", size, "term_ids", "term_counts")
 
 
 HISTORY_VECTORS_SQL = f"""

@@ -10,7 +10,7 @@ from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import explode_weights
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.topics import PUBLISHED_TERMS, REPORT_TERMS, term_weights, top_terms
-from topicloom.operators.training import TrainingOptions
+from topicloom.operators.training import Training, TrainingOptions
 from topicloom.plans.inputs import Inputs
 from topicloom.sources.files import VersionedFolder, scratch_folder
 from topicloom.sources.models import load_model, save_model
@@ -25,14 +25,14 @@ CANDIDATE_TOPIC_COUNTS = (10, 20, 50, 100)
 def train_topics_em(spark: SparkSession, folder: str) -> DataFrame:
     """The full topic-term matrix of a model fitted by expectation-maximization."""
     inputs = Inputs(spark, folder)
-    model = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_EM)
+    model = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_EM).model
     return term_weights(model).drop("term_id")
 
 
 def train_topics_online(spark: SparkSession, folder: str) -> DataFrame:
     """The full topic-term matrix of a model fitted on random mini-batches."""
     inputs = Inputs(spark, folder)
-    model = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_ONLINE)
+    model = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_ONLINE).model
     return term_weights(model).drop("term_id")
 
 
@@ -42,22 +42,24 @@ def train_on_spaced_text(spark: SparkSession, folder: str) -> DataFrame:
     text = clean_text(controls_to_spaces(F.col("text")), keep_letters=True)
     options = TrainingOptions(iterations=THOROUGH_EM.iterations, keep_letters=True)
     cleaned = checkpoint(documents.select(text.alias("text")))
-    model = training.train(cleaned, Tokenizer(rule=TermRule.BYTES), options)
+    model = training.train(cleaned, Tokenizer(rule=TermRule.BYTES), options).model
     return term_weights(model).drop("term_id")
 
 
 def training_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well a freshly trained model fits its own corpus, in total and per document."""
     inputs = Inputs(spark, folder)
-    model = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_EM)
-    return training.measure_likelihood(inputs.corpus(), model)
+    summary = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_EM).summary
+    documents, fit = summary.document_count, summary.avg_log_likelihoods[-1]
+    schema = "document_count bigint, token_count bigint, log_likelihood double, avg_log_likelihood double"
+    return spark.createDataFrame([(documents, summary.token_count, fit * documents, fit)], schema)
 
 
 def training_doc_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every training document's mixture under the model just fitted to the corpus."""
     inputs = Inputs(spark, folder)
-    model = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_EM)
-    return explode_weights(Scorer(model).with_mixtures(inputs.corpus()), "file_name", "line_pos")
+    trained = training.train(inputs.corpus(), inputs.tokenizer(), THOROUGH_EM, keep_mixtures=True)
+    return explode_weights(trained.mixtures, "file_name", "line_pos")
 
 
 def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +73,7 @@ def choose_topic_count(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Score the archived texts with a model as trained, and again with what was saved of it."""
     inputs = Inputs(spark, folder)
-    model = training.train(inputs.corpus(), inputs.tokenizer(), TrainingOptions())
+    model = training.train(inputs.corpus(), inputs.tokenizer(), TrainingOptions()).model
     saved = VersionedFolder(spark, scratch_folder(spark, "model"))
     save_model(model, saved)
     before = Scorer(model).with_mixtures(inputs.history().withColumn("again", F.col("text")))
@@ -89,16 +91,29 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train the stored model on today's corpus for twenty more iterations, keeping its ids."""
-    inputs = Inputs(spark, folder)
-    options = TrainingOptions(iterations=20, checkpoint_folder=scratch_folder(spark, "checkpoints"))
-    output = scratch_folder(spark, "model")
-    return term_weights(training.continue_training(inputs.corpus(), inputs.model(), options, output))
+    return term_weights(_continued(Inputs(spark, folder)).model)
+
+
+def training_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's size and likelihood after each iteration of that training, to see whether it has settled."""
+    summary = _continued(Inputs(spark, folder)).summary
+    sizes = summary.document_count, summary.vocabulary_size, summary.token_count
+    return spark.createDataFrame(
+        [(iteration, *sizes, fit) for iteration, fit in enumerate(summary.avg_log_likelihoods, start=1)],
+        "iteration int, document_count long, vocabulary_size long, token_count long, avg_log_likelihood double",
+    )
+
+
+def em_document_mixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """The mixtures that this training itself holds for its documents when it ends."""
+    mixtures = _continued(Inputs(spark, folder), keep_mixtures=True).mixtures
+    return explode_weights(mixtures, "file_name", "line_pos")
 
 
 def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Train with the default options, write the topic report, and return the terms it lists."""
     inputs, report = Inputs(spark, folder), scratch_folder(spark, "report")
-    model = training.train_and_report(inputs.corpus(), inputs.tokenizer(), TrainingOptions(), report)
+    model = training.train_and_report(inputs.corpus(), inputs.tokenizer(), TrainingOptions(), report).model
     return top_terms(model, REPORT_TERMS).drop("term_id")
 
 
@@ -109,7 +124,7 @@ def train_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     terms, keywords = inputs.scratch_table("topic-terms"), inputs.scratch_table("topic-keywords")
     model = training.train_and_publish(
         inputs.corpus(), inputs.tokenizer(), options, scratch_folder(spark, "model"), terms, keywords
-    )
+    ).model
     published = top_terms(model, PUBLISHED_TERMS).drop("term_id")
     return published.join(keywords.read().toDF("topic_id", "keywords"), "topic_id")
 
@@ -125,5 +140,12 @@ def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
         model_folder=scratch_folder(spark, "model"),
         mixture_folder=scratch_folder(spark, "mixtures"),
         report_folder=scratch_folder(spark, "report"),
-    )
+        keep_mixtures=True,
+    ).mixtures
     return explode_weights(scored, "file_name", "line_pos")
+
+
+def _continued(inputs: Inputs, keep_mixtures: bool = False) -> Training:
+    options = TrainingOptions(iterations=20, checkpoint_folder=scratch_folder(inputs.spark, "checkpoints"))
+    output = scratch_folder(inputs.spark, "model")
+    return training.continue_training(inputs.corpus(), inputs.model(), options, output, keep_mixtures)
