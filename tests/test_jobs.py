@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, column
 from tests.sample import SUBJECTS
 from topicloom.jobs import corpus, indexing, publishing, rebuild, recommending
+from topicloom.operators.inference import Scorer
 from topicloom.operators.recommendation import Recommender
+from topicloom.operators.segmentation import already_segmented
 from topicloom.operators.training import TrainingOptions
 from topicloom.sources.files import VersionedFolder
 from topicloom.sources.lines import parse_mixture_lines, read_lines, read_vocabulary_file
-from topicloom.sources.models import save_model
+from topicloom.sources.models import load_model, save_model
 from topicloom.sources.tables import FolderTable
 
 
@@ -66,11 +68,20 @@ def test_indexing_missing_articles_keeps_stored_mixtures_and_adds_nothing_twice(
 def test_merging_the_same_batch_again_changes_no_mixture(spark, inputs, output):
     archive = FolderTable(spark, output)
     indexing.compact_mixture_lines(inputs.read("mixture_lines"), 20, archive)
-    indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
+    first = indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
     merged = archive.read()
-    indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
-    assert set(column(merged, "outcome")) == {"inserted", "updated", "kept"}
-    assert_rows(archive.read().drop("outcome"), merged.drop("outcome").collect())
+    again = indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
+    assert set(column(first, "outcome")) == {"inserted", "updated"} and set(column(again, "outcome")) == {"updated"}
+    assert merged.columns == ["articleid", "appid", "theta"]
+    assert_rows(spark.read.parquet(*archive.paths()), merged.collect())
+
+
+def test_a_han_model_refuses_text_that_nothing_segments(spark, inputs, output):
+    save_model(inputs.model(), VersionedFolder(spark, output))
+    scorer, articles = Scorer(load_model(VersionedFolder(spark, output))), inputs.read("articles")
+    with pytest.raises(ValueError, match="needs segmented text"):
+        indexing.article_mixtures(articles, None, scorer)
+    assert indexing.article_mixtures(articles, already_segmented, scorer).count()
 
 
 def test_new_recommendations_replace_all_old_ones(spark, inputs, new_table):
@@ -90,21 +101,30 @@ def test_an_empty_archive_gives_keywords_but_no_recommendation(spark, inputs):
     assert column(responses, "response") == [":" + ",".join(SUBJECTS[9][:5])]
 
 
-def test_a_rebuild_reuses_finished_stages_and_never_mixes_models(spark, inputs, tmp_path, monkeypatch):
-    tables = map(inputs.read, ["train_data", "articles", "article_requests"])
-    options = TrainingOptions(topic_count=3, iterations=2)
-    chain = rebuild.Rebuild(*tables, inputs.segmenter(), inputs.tokenizer(), options, str(tmp_path))
+def test_a_rebuild_redoes_just_the_stages_whose_inputs_changed(inputs, tmp_path, monkeypatch):
+    tables = map(inputs.read, ["train_data", "articles", "article_requests", "lexicon"])
+    options = TrainingOptions(topic_count=3, iterations=1)
+    chain = rebuild.Rebuild(*tables, inputs.tokenizer(), options, str(tmp_path))
     with monkeypatch.context() as stop, pytest.raises(TypeError):
         stop.setattr(rebuild, "Recommender", None)
         chain.run()
-    assert len(list(tmp_path.rglob("*.done"))) == 6
 
-    unreadable = inputs.read("articles").withColumn("content", F.raise_error("read again").cast("string"))
-    chain = replace(chain, training_articles=unreadable, articles=unreadable)
-    first = chain.run().collect()
-    assert len(list(tmp_path.rglob("*.done"))) == 7
+    def run(changed):
+        before = set(tmp_path.rglob("*.done"))
+        answers = sorted(changed.run().collect())
+        return answers, {marker.parent.name for marker in set(tmp_path.rglob("*.done")) - before}
+
+    first, written = run(chain)
+    assert written == {"recommendations"} and run(chain) == (first, set())
+
+    chain = replace(chain, requests=chain.requests.where("request_id > 3"))
+    assert run(chain) == ([row for row in first if row.request_id > 3], {"recommendations"})
+
+    chain = replace(chain, articles=chain.articles.where("articleid > 300"))
+    answers, written = run(chain)
+    assert written == {"keyed_corpus", "mixtures", "recommendations"}
+    assert min(row.neighbor_id for row in answers) > 300
 
-    save_model(inputs.model(), VersionedFolder(spark, str(tmp_path / "model")), label="other")
-    assert sorted(chain.run().collect()) != sorted(first)
-    mixtures = FolderTable(spark, str(tmp_path / "by_model/other/mixtures")).read()
-    assert len(mixtures.first().theta) == 20
+    retrained, written = run(replace(chain, options=replace(options, topic_count=7)))
+    assert written == {"model", "topic_terms", "topic_keywords", "mixtures", "recommendations"}
+    assert retrained != answers and len(list(tmp_path.glob("by_model/*"))) == 2

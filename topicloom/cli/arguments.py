@@ -41,6 +41,7 @@ OPTIONS = {
     "keyed-corpus": {"nargs": "+", "help": "text files or folders of id,text lines"},
     "mixtures": {"nargs": "+", "help": "text files or folders of (id,[weights]) lines"},
     "lexicon": {"help": "a text file of one word per line; leave out for spaced languages"},
+    "segmented": {"action": "store_true", "help": "the Han text already has spaces between its words"},
     "stopwords": {"help": "a text file of one stopword per line"},
     "model": {"help": "the folder of a saved model"},
     "vocabulary": {"help": "(term,id) lines, if --model is a bare MLlib model or a Parquet table of topics"},
@@ -107,10 +108,14 @@ class Arguments:
     def documents(self) -> DataFrame:
         return read_documents(self.spark, *self.values.corpus)
 
+    def lexicon(self) -> DataFrame | None:
+        path = self.values.lexicon
+        return read_lines(self.spark, path).selectExpr("line AS word") if path else None
+
     def segmenter(self) -> Segmenter | None:
-        if not self.values.lexicon:
-            return None
-        return lexicon_segmenter(read_lines(self.spark, self.values.lexicon).selectExpr("line AS word"))
+        if self.values.lexicon:
+            return lexicon_segmenter(self.lexicon())
+        return already_segmented if getattr(self.values, "segmented", False) else None
 
     def tokenizer(self) -> Tokenizer:
         path = self.values.stopwords

@@ -22,7 +22,8 @@ _MODEL = f"vocabulary {_TEXT}"
 _PRIORS = "doc-concentration topic-concentration"
 _FITTING = f"iterations method {_PRIORS} seed checkpoint-folder checkpoint-interval"
 _TRAINING = f"topic-count vocabulary-size {_FITTING} {_TEXT}"
-_SEARCH = f"lexicon neighbors {_MODEL} {_DATABASE}"
+_SCORING = f"lexicon segmented {_MODEL}"
+_SEARCH = f"neighbors {_SCORING} {_DATABASE}"
 _STREAM = "requests checkpoint-folder"
 
 Run = Callable[[Arguments], None]
@@ -126,7 +127,7 @@ def index_corpus(args: Arguments) -> None:
     indexing.write_mixture_lines(args.scorer().with_mixtures(documents), args.values.output)
 
 
-@_command("articles model table", f"lexicon {_MODEL} {_DATABASE}")
+@_command("articles model table", f"{_SCORING} {_DATABASE}")
 def score_articles(args: Arguments) -> None:
     """Publish the topic mixture of every raw article."""
     articles, table = args.rows(args.values.articles), args.table(args.values.table)
@@ -173,7 +174,7 @@ def recommend(args: Arguments) -> None:
 def rebuild(args: Arguments) -> None:
     """Prepare, train, index and answer requests, skipping the stages that are already done."""
     tables = map(args.rows, (args.values.training_articles, args.values.articles, args.values.requests))
-    Rebuild(*tables, args.segmenter(), args.tokenizer(), args.training_options(), args.values.output).run()
+    Rebuild(*tables, args.lexicon(), args.tokenizer(), args.training_options(), args.values.output).run()
 
 
 @_command(f"{_STREAM} table", "interval lexicon keep-letters jdbc-properties")
@@ -183,7 +184,7 @@ def stream_prepare(args: Arguments) -> None:
     streaming.start_preparing(args.stream(), args.segmenter(), table, keep_letters).awaitTermination()
 
 
-@_command(f"{_STREAM} model output", f"interval lexicon {_MODEL}")
+@_command(f"{_STREAM} model output", f"interval {_SCORING}")
 def stream_index(args: Arguments) -> None:
     """Keep each article's mixture current as versions arrive."""
     query = streaming.start_indexing(args.stream(), args.segmenter(), args.scorer(), args.values.output)
@@ -197,7 +198,7 @@ def stream_recommend(args: Arguments) -> None:
     streaming.start_recommending(args.stream(), args.recommender(), keywords, answers).awaitTermination()
 
 
-@_command(f"{_STREAM} model output", f"interval lexicon {_MODEL}")
+@_command(f"{_STREAM} model output", f"interval {_SCORING}")
 def stream_count_terms(args: Arguments) -> None:
     """Keep running term counts, flagging the terms that the model lacks."""
     model, output = args.model(), args.values.output
@@ -206,14 +207,14 @@ def stream_count_terms(args: Arguments) -> None:
     ).awaitTermination()
 
 
-@_command(f"{_STREAM} model output", f"interval lexicon {_MODEL}")
+@_command(f"{_STREAM} model output", f"interval {_SCORING}")
 def stream_track_topics(args: Arguments) -> None:
     """Keep daily totals of the requested topics."""
     output = args.values.output
     streaming.start_tracking_topics(args.stream(), args.segmenter(), args.scorer(), output).awaitTermination()
 
 
-@_command(f"{_STREAM} model output", f"interval lexicon {_MODEL}")
+@_command(f"{_STREAM} model output", f"interval {_SCORING}")
 def stream_learn(args: Arguments) -> None:
     """Let a model learn from arriving articles, saving a version after each batch."""
     query = streaming.start_learning(args.stream(), args.segmenter(), args.model(), args.values.output)

@@ -49,9 +49,12 @@ def compact_mixture_lines(lines: DataFrame, topic_count: int, archive: Table) ->
     archive.replace(archive_from_lines(lines, topic_count))
 
 
-def upsert_mixtures(batch: DataFrame, topic_count: int, archive: Table) -> None:
-    """Merge the usable mixtures of a batch into the archive table by ``articleid``."""
-    archive.replace(merge_mixtures(archive.read(), fresh_mixtures(batch, topic_count)))
+def upsert_mixtures(batch: DataFrame, topic_count: int, archive: Table) -> DataFrame:
+    """Merge a batch's usable mixtures into the archive table, and tell which were inserted or updated."""
+    merged, outcomes = merge_mixtures(archive.read(), fresh_mixtures(batch, topic_count))
+    outcomes = checkpoint(outcomes)
+    archive.replace(merged)
+    return outcomes
 
 
 def write_key_index(archive: DataFrame, topic_count: int, index: Table) -> None:

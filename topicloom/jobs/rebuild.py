@@ -1,7 +1,7 @@
 """The whole chain from raw articles to recommendations, in stages that a restart skips."""
 
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +13,10 @@ from topicloom.operators.archive import searchable
 from topicloom.operators.inference import Scorer
 from topicloom.operators.neighbors import explode_neighbors
 from topicloom.operators.recommendation import Recommender
-from topicloom.operators.segmentation import Segmenter
+from topicloom.operators.segmentation import Segmenter, already_segmented, lexicon_segmenter
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import TrainingOptions
+from topicloom.sources.checkpoints import fingerprint
 from topicloom.sources.files import VersionedFolder
 from topicloom.sources.lines import read_documents, read_keyed_documents
 from topicloom.sources.models import load_model, save_model
@@ -26,55 +27,67 @@ from topicloom.sources.tables import FolderTable
 class Rebuild:
     """One rebuild of the recommender in ``folder``. Run it again to go on after a stop.
 
-    Whatever depends on the model is stored under that model's id. If the model is trained anew,
-    the mixtures and answers of the old one are therefore never reused.
+    Each stage is labelled with a fingerprint of its inputs and options, and is redone just when
+    that changes. Whatever depends on the model is also stored under the model's fingerprint, so
+    that readers never meet the results of two models together. Spaced text needs no ``lexicon``.
     """
 
     training_articles: DataFrame
     articles: DataFrame
     requests: DataFrame
-    segmenter: Segmenter | None
+    lexicon: DataFrame | None
     tokenizer: Tokenizer
     options: TrainingOptions
     folder: str
 
     def run(self) -> DataFrame:
         """Finish all stages, and return every scorable request's ranked neighbours."""
-        model, model_id = self._model()
+        model, model_label = self._model()
         terms, keywords, mixtures, answers = (
-            FolderTable(model.spark, f"{self.folder}/by_model/{model_id}/{name}")
+            FolderTable(model.spark, f"{self.folder}/by_model/{model_label}/{name}")
             for name in ("topic_terms", "topic_keywords", "mixtures", "recommendations")
         )
         if not (terms.exists() and keywords.exists()):
             publish_topics(model, terms, keywords)
+
         scorer = Scorer(model)
-        if not mixtures.exists():
-            mixtures.replace(scorer.with_mixtures(self._keyed_corpus()).select("articleid", "theta"))
-        if not answers.exists():
-            recommender = Recommender(self.segmenter, scorer, searchable(mixtures.read()))
-            answered = recommender.with_neighbors(self.requests.select("request_id", "content"))
-            answers.replace(explode_neighbors(answered, "request_id"))
+        articles, articles_label = self._keyed_corpus()
+        if not mixtures.holds(articles_label):
+            mixtures.replace(scorer.with_mixtures(articles).select("articleid", "theta"), articles_label)
+
+        requests = self.requests.select("request_id", "content")
+        if not answers.holds(label := fingerprint(articles_label, requests)):
+            recommender = Recommender(self._segmenter, scorer, searchable(mixtures.read()))
+            answers.replace(explode_neighbors(recommender.with_neighbors(requests), "request_id"), label)
         return answers.read()
 
+    @cached_property
+    def _segmenter(self) -> Segmenter:
+        return already_segmented if self.lexicon is None else lexicon_segmenter(self.lexicon)
+
+    @cached_property
+    def _preparation_label(self) -> str:
+        return fingerprint(self.lexicon, self.options.keep_letters)
+
     def _stage(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.articles.sparkSession, f"{self.folder}/{name}")
 
-    def _training_corpus(self) -> DataFrame:
-        stage = self._stage("training_corpus")
-        if not stage.has():
-            articles = self.training_articles
-            write_training_corpus(articles, self.segmenter, stage.path, self.options.keep_letters)
-        return read_documents(stage.spark, stage.path)
+    def _training_corpus(self) -> tuple[DataFrame, str]:
+        stage, articles = self._stage("training_corpus"), self.training_articles.select("content")
+        if not stage.holds(label := fingerprint(self._preparation_label, articles)):
+            write_training_corpus(articles, self._segmenter, stage.path, self.options.keep_letters, label)
+        return read_documents(stage.spark, stage.path), label
 
-    def _keyed_corpus(self) -> DataFrame:
-        stage = self._stage("keyed_corpus")
-        if not stage.has():
-            write_keyed_corpus(self.articles, self.segmenter, stage.path, self.options.keep_letters)
-        return read_keyed_documents(stage.spark, stage.path)
+    def _keyed_corpus(self) -> tuple[DataFrame, str]:
+        stage, articles = self._stage("keyed_corpus"), self.articles.select("articleid", "content")
+        if not stage.holds(label := fingerprint(self._preparation_label, articles)):
+            write_keyed_corpus(articles, self._segmenter, stage.path, self.options.keep_letters, label)
+        return read_keyed_documents(stage.spark, stage.path), label
 
     def _model(self) -> tuple[TopicModel, str]:
-        stage = self._stage("model")
-        if not stage.has():
-            model = train(self._training_corpus(), self.tokenizer, self.options).model
-            save_model(model, stage, label=uuid.uuid4().hex[:12])
-        return load_model(stage), stage.current()[0].label
+        stage, (documents, corpus_label) = self._stage("model"), self._training_corpus()
+        deciding = replace(self.options, checkpoint_folder=None, checkpoint_interval=1)
+        label = fingerprint(corpus_label, self.tokenizer.stopwords, self.tokenizer.rule, deciding)
+        if not stage.holds(label):
+            save_model(train(documents, self.tokenizer, self.options).model, stage, label)
+        return load_model(stage), label

@@ -12,8 +12,9 @@ import pyarrow as pa
 
 from topicloom.kernels.arrays import chunks
 
-# First and last code points of the Han blocks.
+# First and last code points of the Han blocks, and a pattern for one such character.
 HAN_RANGES = ((0x3400, 0x9FFF), (0x20000, 0x3FFFF))
+HAN = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in HAN_RANGES) + "]"
 
 _SPACE = ord(" ")
 _CODE_POINT_BITS = 21

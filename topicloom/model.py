@@ -6,10 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.kernels.arrays import from_matrix, to_matrix
+from topicloom.kernels.words import HAN
 from topicloom.limits import MODEL_TERMS, MODEL_WEIGHTS
 from topicloom.operators.terms import Tokenizer
 
@@ -70,6 +72,11 @@ class TopicModel:
         """Collect the vocabulary entries that the text settings still accept as terms."""
         return self._terms.filter(self._terms["is_term"])
 
+    @cached_property
+    def needs_segmenter(self) -> bool:
+        """Whether most terms are Han words, which raw text does not set off by spaces."""
+        return pc.mean(pc.match_substring_regex(self._terms["term"], HAN)).as_py() > 0.5
+
     def parameters(self) -> Parameters:
         """Collect the topics, after checking that they fit the vocabulary and the size limit."""
         term_count = len(self._terms)

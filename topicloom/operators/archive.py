@@ -42,8 +42,8 @@ def fresh_mixtures(batch: DataFrame, topic_count: int) -> DataFrame:
     return latest.select("articleid", "appid", "theta")
 
 
-def merge_mixtures(archive: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The archive with fresh rows in place of stored ones, and each article's ``outcome``.
+def merge_mixtures(archive: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The archive with fresh rows in place of stored ones, and each fresh ``articleid``'s ``outcome``.
 
     Only the fresh ids are joined to the archive, so a small batch does not shuffle it.
     """
@@ -52,5 +52,5 @@ def merge_mixtures(archive: DataFrame, fresh: DataFrame) -> DataFrame:
     kept = archive.select(fresh.columns).join(fresh_ids, "articleid", "left_anti")
     known = archive.join(fresh_ids, "articleid", "left_semi")
     updated = known.select("articleid", F.lit("updated").alias("outcome"))
-    merged = fresh.join(updated, "articleid", "left").fillna({"outcome": "inserted"})
-    return kept.withColumn("outcome", F.lit("kept")).unionByName(merged)
+    outcomes = fresh.select("articleid").join(updated, "articleid", "left").fillna({"outcome": "inserted"})
+    return kept.unionByName(fresh), outcomes

@@ -8,7 +8,7 @@ from topicloom.operators.exact_search import exact_index
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import keywords_by_topic, with_keywords
 from topicloom.operators.neighbors import as_points
-from topicloom.operators.preparation import prepare
+from topicloom.operators.preparation import prepare_for
 from topicloom.operators.segmentation import Segmenter
 
 RELATED_ARTICLES = 5
@@ -16,7 +16,7 @@ RELATED_ARTICLES = 5
 
 def score_articles(articles: DataFrame, segmenter: Segmenter | None, scorer: Scorer) -> DataFrame:
     """Replace raw ``content`` by ``known_tokens`` and ``theta``, cleaning it as the model expects."""
-    return scorer.with_mixtures(prepare(articles, segmenter, scorer.model.keep_letters))
+    return scorer.with_mixtures(prepare_for(scorer.model, articles, segmenter))
 
 
 class Recommender:

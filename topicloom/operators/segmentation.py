@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.kernels.words import HAN_RANGES, CheapestWords, LikeliestWords, LongestMatch
+from topicloom.kernels.words import HAN, CheapestWords, LikeliestWords, LongestMatch
 from topicloom.operators.lookup import Lookup
 
 Segmenter = Callable[[DataFrame], DataFrame]
 
-_HAN = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in HAN_RANGES) + "]"
-_HAN_WORD = rf"\A{_HAN}{{2,}}\z"
+_HAN_WORD = rf"\A{HAN}{{2,}}\z"
 _LONGEST_UNKNOWN_WORD = 4
 
 
+def already_segmented(rows: DataFrame) -> DataFrame:
+    """The segmenter for text that arrives with spaces between its words."""
+    return rows
+
+
 def lexicon_segmenter(lexicon: DataFrame) -> Segmenter:
     """Cut each Han run from the left into the longest ``word`` of the lexicon, or one character.
 
@@ -30,7 +34,7 @@ def lexicon_segmenter(lexicon: DataFrame) -> Segmenter:
     it deletes the punctuation between them.
     """
     words = lexicon.select("word").where(F.col("word").rlike(_HAN_WORD))
-    return Lookup(words, LongestMatch, partial(_substrings, words, _HAN), "text", "string")
+    return Lookup(words, LongestMatch, partial(_substrings, words, HAN), "text", "string")
 
 
 def pretrained_segmenter(costs: DataFrame) -> Segmenter:
@@ -40,10 +44,10 @@ def pretrained_segmenter(costs: DataFrame) -> Segmenter:
     characters, are ignored. An unlisted character costs more than any entry, and of equally cheap
     cuts the one with the longer first word wins. Other stretches stay whole, as with a lexicon.
     """
-    usable = costs.where(F.col("word").rlike(rf"\A{_HAN}+\z") & F.col("cost").isNotNull())
+    usable = costs.where(F.col("word").rlike(rf"\A{HAN}+\z") & F.col("cost").isNotNull())
     words = checkpoint(usable.groupBy("word").agg(F.min("cost").alias("cost")))
     build = partial(CheapestWords, unlisted_cost=(words.agg(F.max("cost")).first()[0] or 0) + 1)
-    return Lookup(words, build, partial(_substrings, words, _HAN), "text", "string")
+    return Lookup(words, build, partial(_substrings, words, HAN), "text", "string")
 
 
 def supplied_segmenter(load: Callable[[], Callable[[list[str]], Sequence[str]]]) -> Segmenter:

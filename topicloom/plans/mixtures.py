@@ -76,8 +76,8 @@ def upsert_archive(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     archive = inputs.scratch_table("archive")
     compact_mixture_lines(inputs.read_spread("mixture_lines"), TOPIC_COUNT, archive)
-    upsert_mixtures(inputs.read("query_points"), TOPIC_COUNT, archive)
-    return archive.read()
+    outcomes = upsert_mixtures(inputs.read("query_points"), TOPIC_COUNT, archive)
+    return archive.read().join(outcomes, "articleid", "left").fillna({"outcome": "kept"})
 
 
 DOMINANT_TOPICS_SQL = f"""

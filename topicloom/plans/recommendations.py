@@ -30,7 +30,7 @@ def rebuild_recommender(spark: SparkSession, folder: str) -> DataFrame:
         training_articles=inputs.read_spread("train_data"),
         articles=inputs.read_spread("articles"),
         requests=inputs.read_spread("article_requests"),
-        segmenter=inputs.segmenter(),
+        lexicon=inputs.read("lexicon"),
         tokenizer=inputs.tokenizer(),
         options=THOROUGH_ONLINE,
         folder=scratch_folder(spark, "rebuild"),

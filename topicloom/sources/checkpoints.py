@@ -1,4 +1,4 @@
-"""Checkpoints of an iterative training run."""
+"""Checkpoints of an iterative training run, and fingerprints that tell whether work can be reused."""
 
 import hashlib
 import logging
@@ -25,7 +25,7 @@ class Checkpoints:
     def __init__(self, folder: str | None, vectors: DataFrame, start: np.ndarray, settings: tuple):
         spark = vectors.sparkSession
         self._folder = VersionedFolder(spark, folder or scratch_folder(spark, "training"))
-        self._run = _fingerprint(vectors, start, settings) if folder else "scratch"
+        self._run = fingerprint(vectors, start, settings) if folder else "scratch"
 
     def resume(self, iterations: int) -> tuple[int, DataFrame | None]:
         """How many of the iterations are done already, and the state after them."""
@@ -44,8 +44,17 @@ class Checkpoints:
         return state.sparkSession.read.schema(state.schema).parquet(path)
 
 
-def _fingerprint(vectors: DataFrame, start: np.ndarray, settings: tuple) -> str:
-    content = F.xxhash64(*vectors.columns).cast("decimal(38,0)")
-    corpus = tuple(vectors.agg(F.count("*"), F.sum(content)).first())
-    description = repr((corpus, settings, start.shape))
-    return hashlib.sha256(description.encode() + start.tobytes()).hexdigest()[:16]
+def fingerprint(*inputs: object) -> str:
+    """A short name that changes with any of the inputs: tables, arrays or values with a stable ``repr``.
+
+    A table is read once, and the order of its rows plays no part.
+    """
+    summary = hashlib.sha256()
+    for part in inputs:
+        if isinstance(part, DataFrame):
+            content = F.xxhash64(*part.columns, *map(F.isnull, part.columns)).cast("decimal(38,0)")
+            part = tuple(part.agg(F.count("*"), F.sum(content)).first())
+        elif isinstance(part, np.ndarray):
+            part = part.shape, hashlib.sha256(part.tobytes()).digest()
+        summary.update(f"{part!r};".encode())
+    return summary.hexdigest()[:16]

@@ -43,13 +43,19 @@ class FolderTable:
     def append(self, rows: DataFrame, batch: str = "") -> None:
         self._write(rows, full=False, batch=batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, full=True)
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        self._commit(rows, True, label)
+
+    def holds(self, label: str) -> bool:
+        """Whether the table was last replaced under this label, and has not changed since."""
+        return self._folder.holds(label)
+
+    def _write(self, rows: DataFrame, full: bool, batch: str) -> None:
+        if not (batch and self._folder.has(batch)):
+            self._commit(rows, full, batch)
 
-    def _write(self, rows: DataFrame, full: bool, batch: str = "") -> None:
-        if batch and self._folder.has(batch):
-            return
-        with self._folder.new_version(full, batch) as path:
+    def _commit(self, rows: DataFrame, full: bool, label: str) -> None:
+        with self._folder.new_version(full, label) as path:
             rows.write.mode("append").parquet(path)
 
 

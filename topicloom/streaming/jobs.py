@@ -14,7 +14,7 @@ from topicloom.operators.archive import latest_per_key
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import topic_totals
 from topicloom.operators.online import absorb
-from topicloom.operators.preparation import prepare, with_content
+from topicloom.operators.preparation import prepare, prepare_for, with_content
 from topicloom.operators.recommendation import Recommender, score_articles
 from topicloom.operators.segmentation import Segmenter
 from topicloom.operators.terms import Tokenizer
@@ -127,7 +127,7 @@ def start_learning(
     def learn(batch: DataFrame, name: str) -> None:
         nonlocal parameters
         if not versions.has(name):
-            parameters = absorb(parameters, vectorize(prepare(batch, segmenter, model.keep_letters)))
+            parameters = absorb(parameters, vectorize(prepare_for(model, batch, segmenter)))
             save_model(model.with_parameters(parameters), versions, name)
 
     return stream.once_each().for_each_batch(learn)
