@@ -6,9 +6,9 @@ import pytest
 
 from tests.compare import physical_plan
 from topicloom.cluster import broadcast_if_small
-from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS
+from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, MODEL_WEIGHTS
 from topicloom.operators.recommendation import score_articles
-from topicloom.plans import mixtures, neighbors, reading, terms, text, zorder
+from topicloom.plans import mixtures, neighbors, reading, terms, text, topics, zorder
 
 
 def test_scoring_raw_articles_needs_no_shuffle_and_runs_each_step_once(inputs):
@@ -41,6 +41,18 @@ def test_a_table_is_broadcast_only_within_both_limits(inputs, configure, limit,
     assert "BroadcastHashJoin" not in plan()
 
 
+def test_keywords_are_broadcast_only_within_the_limits(spark, sample, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in physical_plan(mixtures.topic_keyword_lookup(spark, sample.folder))
+    configure(BROADCAST_BYTES.key, 100)
+    assert "BroadcastHashJoin" not in physical_plan(mixtures.topic_keyword_lookup(spark, sample.folder))
+
+
+def test_topics_are_compared_on_the_executors_whatever_the_model_limits(spark, sample, configure):
+    configure(MODEL_WEIGHTS.key, 1)
+    assert "FlatMapGroupsInArrow" in physical_plan(topics.nearest_topics(spark, sample.folder))
+
+
 def test_top_articles_are_limited_before_the_shuffle(spark, sample):
     plan = physical_plan(mixtures.top_articles_per_topic(spark, sample.folder))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.cluster import broadcast_if_small
 from topicloom.functions.formats import comma_list
 from topicloom.functions.once import explode_once
 from topicloom.functions.vectors import from_lightest, has_weight, heaviest, is_mixture, leading_place
@@ -45,13 +46,11 @@ def keywords_by_topic(published: DataFrame, topic_count: int) -> DataFrame:
 
 
 def with_keywords(rows: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Add ``first_topic``, ``second_topic`` and their ``keywords`` from :func:`keywords_by_topic`.
-
-    That table has at most one row per topic, so it is always broadcast.
-    """
+    """Add ``first_topic``, ``second_topic`` and their ``keywords`` from :func:`keywords_by_topic`."""
+    keywords = broadcast_if_small(keywords)
     rows = rows.withColumn("leaders", heaviest(F.col("theta"), 2)["place"].cast("array<long>"))
     for place, name in enumerate(["first", "second"]):
-        lookup = F.broadcast(keywords.toDF(f"{name}_topic", f"{name}_terms"))
+        lookup = keywords.toDF(f"{name}_topic", f"{name}_terms")
         rows = rows.withColumn(f"{name}_topic", F.get("leaders", place))
         rows = rows.join(lookup, f"{name}_topic", "left")
     rows = rows.withColumn("keywords", F.concat_ws(",", "first_terms", "second_terms"))

@@ -47,5 +47,5 @@ def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, place)
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     offsets = accumulate((sizes.get(partition, 0) for partition in range(partitions)), initial=0)
-    offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")
+    offsets = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>")
     return rows.withColumn(name, offsets[F.spark_partition_id()] + place)

@@ -2,19 +2,21 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint, share
+from topicloom.cluster import checkpoint
 from topicloom.functions.formats import comma_list, weighted_term
 from topicloom.functions.vectors import heaviest
 from topicloom.kernels.arrays import to_matrix
-from topicloom.model import TopicModel, check_model_size
+from topicloom.model import TopicModel
 
 REPORT_TERMS = 10
 PUBLISHED_TERMS = 20
 KEYWORDS = 5
 
+_TERMS_PER_BLOCK = 2048
+
 
 def term_weights(model: TopicModel) -> DataFrame:
     """``(topic_id, term_id, term, weight)``: the probability of every term in every topic."""
@@ -63,25 +65,31 @@ def report_lines(terms: DataFrame) -> DataFrame:
 
 
 def closest_topics(topics: DataFrame, count: int) -> DataFrame:
-    """Add each topic's ``neighbors`` by the Euclidean distance of their term probabilities."""
-    spark = topics.sparkSession
-    topic_count, term_count = topics.agg(F.count("*"), F.max(F.size("weights"))).first()
-    check_model_size(spark, topic_count, term_count or 0)
-    table = topics.select("topic_id", "weights").toArrow().sort_by("topic_id")
-    weights = to_matrix(table["weights"])
-    model = share(spark, (table["topic_id"].to_numpy(), weights / weights.sum(axis=1, keepdims=True)))
-
-    @F.arrow_udf("array<struct<distance: double, neighbor_id: bigint>>")
-    def closest(topic_ids: pa.Array) -> pa.Array:
-        ids, shares = model.value
-        answers = []
-        for own in np.searchsorted(ids, topic_ids.to_numpy()):
-            distances = np.linalg.norm(shares - shares[own], axis=1)
-            order = np.argsort(distances, kind="stable")
-            answers.append([(distances[other], ids[other]) for other in order[order != own][:count]])
-        return pa.array(answers, pa.list_(pa.struct({"distance": pa.float64(), "neighbor_id": pa.int64()})))
-
-    return topics.withColumn("neighbors", closest("topic_id"))
+    """Each topic's ``count`` nearest others by the Euclidean distance of their term probabilities.
+
+    Squared differences are summed for one block of terms at a time, so the model may be of any size.
+    """
+    starts = F.sequence(F.lit(1), F.size("weights"), F.lit(_TERMS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("weights", start, _TERMS_PER_BLOCK))
+    sliced = _with_total(topics).select("topic_id", "total", F.posexplode(blocks).alias("block", "weights"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, totals = block["topic_id"].to_numpy(), block["total"].to_numpy()
+        shares = to_matrix(block["weights"]) / np.where(totals > 0, totals, 1)[:, None]
+        squares = np.array([np.square(shares - own).sum(axis=1) for own in shares])
+        one, other = np.nonzero(ids[:, None] != ids)
+        return pa.table({"topic_id": ids[one], "neighbor_topic_id": ids[other], "squares": squares[one, other]})
+
+    nearest_first = Window.partitionBy("topic_id").orderBy("distance", "neighbor_topic_id")
+    return (
+        sliced.groupBy("block")
+        .applyInArrow(compare, "topic_id bigint, neighbor_topic_id bigint, squares double")
+        .groupBy("topic_id", "neighbor_topic_id")
+        .agg(F.sqrt(F.sum("squares")).alias("distance"))
+        .withColumn("neighbor_rank", F.row_number().over(nearest_first))
+        .where(F.col("neighbor_rank") <= count)
+        .select("topic_id", "neighbor_rank", "neighbor_topic_id", "distance")
+    )
 
 
 def coherence(model: TopicModel, documents: DataFrame, count: int) -> DataFrame:

@@ -50,8 +50,8 @@ def check_vocabulary(vocabulary: DataFrame) -> None:
 
 def summarize_corpus(documents: DataFrame, counts: DataFrame, size: int) -> DataFrame:
     """One row: documents, distinct terms, and the size and token total of a capped vocabulary."""
-    counts = checkpoint(counts.select("term_count"))
-    chosen = counts if size == ALL_TERMS else counts.orderBy(F.desc("term_count")).limit(size)
+    counts = checkpoint(counts)
+    chosen = counts if size == ALL_TERMS else most_frequent(counts, "term", "term_count", size)
     figures = [
         documents.selectExpr("count(*) AS document_count"),
         counts.selectExpr("count(*) AS distinct_terms"),

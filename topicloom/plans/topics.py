@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.jobs.publishing import publish_topics, write_report
-from topicloom.operators.neighbors import explode_neighbors
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.topics import PUBLISHED_TERMS, closest_topics, top_terms
 from topicloom.plans.inputs import Inputs
@@ -83,5 +82,4 @@ QUALIFY neighbor_rank <= 5
 
 def nearest_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's five closest topics, to spot ones that overlap."""
-    closest = closest_topics(Inputs(spark, folder).read("model_topics"), CLOSEST_TOPICS)
-    return explode_neighbors(closest, "topic_id").withColumnRenamed("neighbor_id", "neighbor_topic_id")
+    return closest_topics(Inputs(spark, folder).read("model_topics"), CLOSEST_TOPICS)
