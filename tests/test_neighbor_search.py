@@ -10,6 +10,7 @@ from tests.compare import assert_rows
 from topicloom.functions.vectors import quantize
 from topicloom.kernels.spatial import NO_HITS, ExactSearch
 from topicloom.limits import BROADCAST_BYTES, CELL_ROWS
+from topicloom.operators import exact_search
 from topicloom.operators.cells import hits_by_cell, with_best_hits
 from topicloom.operators.exact_search import BroadcastIndex, PartitionedIndex, ScanningIndex, exact_index
 from topicloom.operators.neighbors import as_points, search_among, with_distance_from
@@ -99,6 +100,29 @@ class TestEveryIndex:
             build_index(points_of(spark, {1: [0.5, 0.5]}), 5).search(points_of(spark, {1: [0.5]})).collect()
 
 
+def test_a_second_search_uses_the_stored_trees_and_not_the_points(spark):
+    index = ScanningIndex(points_of(spark, {key: [key / 10] for key in range(10)}), 1)
+    assert_rows(neighbor_ids(index.search(points_of(spark, {1: [0.31]}))), [(1, [3])])
+    index._points = index._points.where(F.raise_error("the points were read again").isNull())
+    assert_rows(neighbor_ids(index.search(points_of(spark, {2: [0.69]}))), [(2, [7])])
+
+
+def test_dense_vectors_get_large_cells_and_so_a_smaller_shuffle(spark, configure, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(600, 64)).tolist()))
+    queries, visits = {key: vectors[key] for key in range(20)}, []
+
+    def counting(asking, *arguments):
+        visits.append(asking.agg(F.sum(F.size("cells"))).first()[0])
+        return hits_by_cell(asking, *arguments)
+
+    monkeypatch.setattr(exact_search, "hits_by_cell", counting)
+    configure(CELL_ROWS.key, 20)
+    configure(BROADCAST_BYTES.key, 200 * 64 * 4)
+    answered = PartitionedIndex(points_of(spark, vectors), 5).search(points_of(spark, queries))
+    assert_rows(neighbor_ids(answered), [(key, brute_force.nearest(own, vectors)) for key, own in queries.items()])
+    assert sum(visits) <= 8 * len(queries)
+
+
 def test_a_point_of_another_length_is_an_error(spark):
     with pytest.raises(Exception, match="differ in length"):
         with_distance_from(points_of(spark, {1: [0.5, 0.5]}), [0.5]).collect()

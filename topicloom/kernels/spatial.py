@@ -13,6 +13,7 @@ NO_HITS = pa.array([[]], pa.list_(_HIT))
 
 _LEAF_SIZE = 512
 _SPLIT_SAMPLE = 512
+_PROBES = 16
 _PAIRS_PER_STEP = 4096
 _QUERIES_PER_STEP = 512
 
@@ -99,6 +100,13 @@ class KdTree:
             else:
                 yield node, rows
 
+    def share_reached(self, vectors: np.ndarray) -> float:
+        """For some of the tree's vectors, the mean share of other leaves within reach of the nearest other vector."""
+        probes = vectors[:: len(vectors) // _PROBES + 1].astype(float)
+        reach = np.array([np.partition(np.square(vectors - probe).sum(axis=1), 1)[1] for probe in probes])
+        visits = sum(len(rows) for _, rows in self.reached(probes, reach))
+        return visits / (len(probes) * max(len(self._splits), 1))
+
 
 def _choose_split(vectors: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
     """The axis of most variance and a cut between its light and heavy values, unless all are equal.

@@ -4,7 +4,7 @@
 Stored points     Queries          Plan
 ================  ===============  ===========================================================
 few               any number       broadcast a search tree of the points; no shuffle
-many              few              broadcast the queries and scan the points once
+many              few              broadcast the queries to stored trees of the points
 many              many             shuffle both sides by region of space, in two passes
 ================  ===============  ===========================================================
 """
@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, CELL_ROWS
 from topicloom.operators.cells import drop_surplus_copies, hits_by_cell, sample_points, with_best_hits
 from topicloom.operators.neighbors import HITS, SAFETY, NeighborIndex, join_hits, squared_distance_of
 
+_MAX_SHARE_REACHED = 0.95
+
 
 def exact_index(points: DataFrame, k: int) -> NeighborIndex:
     """Make stored points ready for exact searches."""
@@ -86,22 +89,32 @@ class ScanningIndex(NeighborIndex):
         )
         return join_hits(queries, hits)
 
+    @cached_property
+    def _trees(self) -> DataFrame:
+        """A stored search tree for each portion of the points. They are built once for all searches."""
+        k, portion_rows = self.k, CELL_ROWS.of(self._points.sparkSession)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in tables_of(batches, portion_rows):
+                yield pa.record_batch({"searches": [cloudpickle.dumps(dict(_searches_by_group(portion, k)))]})
+
+        return checkpoint(self._points.mapInArrow(build, "searches binary"))
+
     def _scan(self, queries: pa.Table) -> DataFrame:
         """Every query's hits within each portion of the points."""
         spark = self._points.sparkSession
-        k, portion_rows = self.k, CELL_ROWS.of(spark)
         ids, reach = queries["id"].to_numpy(), queries["reach"].to_numpy()
         groups = by_group(queries["group"], queries["vector"])
         asking = share(spark, {group: (ids[rows], vectors, reach[rows]) for group, rows, vectors in groups})
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in tables_of(batches, portion_rows):
-                for group, search in _searches_by_group(portion, k):
+            for stored in (stored for batch in batches for stored in batch["searches"]):
+                for group, search in cloudpickle.loads(stored.as_buffer()).items():
                     if group in asking.value:
                         query_ids, vectors, radii = asking.value[group]
                         yield pa.record_batch({"id": query_ids, "hits": search(vectors, radii)})
 
-        return self._points.mapInArrow(scan, f"id bigint, hits {HITS}")
+        return self._trees.mapInArrow(scan, f"id bigint, hits {HITS}")
 
 
 class PartitionedIndex(NeighborIndex):
@@ -109,18 +122,25 @@ class PartitionedIndex(NeighborIndex):
 
     A query first searches its own cell. The distance to its k-th neighbour there bounds the true
     one, so a second pass visits only the few cells that lie within that distance.
+
+    Among dense vectors of many dimensions, nearly every cell lies within it. Small cells then prune
+    nothing and only multiply the shuffled queries, so they grow as large as a task can hold.
     """
 
     def __init__(self, points: DataFrame, k: int):
         super().__init__(k)
         points = drop_surplus_copies(points, k)
         sample, per_cell, self._slice_rows = sample_points(points)
-        trees = {
-            group: KdTree(vectors, per_cell, cover_space=True)
-            for group, _, vectors in by_group(sample["group"], sample["vector"])
-            if len(vectors) > per_cell
-        }
-        self._trees = share(points.sparkSession, trees)
+        spark, trees, growths = points.sparkSession, {}, []
+        for group, _, vectors in by_group(sample["group"], sample["vector"]):
+            if len(vectors) > per_cell:
+                trees[group], growth = KdTree(vectors, per_cell, cover_space=True), 1
+                if trees[group].share_reached(vectors) > _MAX_SHARE_REACHED:
+                    growth = max(BROADCAST_BYTES.of(spark) // (vectors[0].nbytes * CELL_ROWS.of(spark)), 1)
+                    trees[group] = KdTree(vectors, per_cell * growth, cover_space=True)
+                growths.append(growth)
+        self._slice_rows = max(self._slice_rows, min(growths, default=1) * CELL_ROWS.of(spark))
+        self._trees = share(spark, trees)
         self._points = self._in_home_cell(points)
 
     def with_hits(self, queries: DataFrame) -> DataFrame:
