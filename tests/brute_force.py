@@ -130,18 +130,28 @@ class Tables:
                 return (masses / masses.sum()).tolist()
         return [0.0] * len(self.alpha)
 
-    def related(self, request_id: int) -> str | None:
+    def related(self, request_id: int, archive: dict | None = None) -> str | None:
         theta = self.mixture(self.request_texts.get(request_id, ""))
-        return ",".join(map(str, nearest(theta, self.archive))) if any(theta) else None
+        return ",".join(map(str, nearest(theta, archive or self.archive))) if any(theta) else None
 
-    def response(self, request_id: int) -> str | None:
-        if (related := self.related(request_id)) is None:
+    def response(self, request_id: int, archive: dict | None = None) -> str | None:
+        if (related := self.related(request_id, archive)) is None:
             return None
         theta = self.mixture(self.request_texts[request_id])
         leaders = sorted(range(len(theta)), key=lambda topic: -theta[topic])[:2]
         published = sorted({(key, terms) for key, terms in self.rows("FROM topic_keywords") if terms})
         return f"{related}:{','.join(terms for topic in leaders for key, terms in published if key == topic)}"
 
+    def responses_in_turn(self) -> tuple[list[tuple], dict]:
+        """Answer and store one request after the other. Gives the answers and the final archive."""
+        archive, answers = dict(self.archive), []
+        arrivals = "SELECT DISTINCT epoch_us(received_at), request_id, articleid, appid FROM article_requests"
+        for _, request_id, articleid, appid in self.rows(f"{arrivals} ORDER BY ALL"):
+            answers.append((request_id, articleid, appid, response := self.response(request_id, archive)))
+            if response:
+                archive[articleid] = self.mixture(self.request_texts[request_id])
+        return answers, archive
+
 
 tables_in = cache(Tables)
 atexit.register(tables_in.cache_clear)

@@ -1,6 +1,7 @@
 """Every command runs, each reading what the ones before it wrote."""
 
 import json
+import re
 
 import pytest
 
@@ -28,10 +29,14 @@ relate-archive --mixtures {out}/mixtures --topic-count 3 --approximate --table {
 relate-requests {requests} {searching} --table {out}/recommendations
 relate-article --articleid 7 --html <p>{word} {searching} --neighbors 2 --table {out}/one
 recommend {requests} {searching} {keywords} --table {out}/responses
+recommend-article --articleid 7 --appid 1 --html <p>{word} {searching} {keywords}
+audit-index --articles {source} {searching} --table {out}/audit
+evaluate --keyed-corpus {out}/keyed {model} --table {out}/halves
 rebuild --training-articles {source} --articles {source} {requests} {words} --iterations 1 --output {out}/all
 stream-prepare {requests} {words} --checkpoint-folder {out}/c1 --table {out}/s1
 stream-index {requests} {words} {model} --checkpoint-folder {out}/c2 --output {out}/s2
 stream-recommend {requests} {searching} {keywords} --checkpoint-folder {out}/c3 --table {out}/s3
+stream-recommend-and-index {growing} --checkpoint-folder {out}/c7 --table {out}/s7 --output {out}/grown
 stream-count-terms {requests} {words} {model} --checkpoint-folder {out}/c4 --output {out}/s4
 stream-track-topics {requests} {words} {model} --checkpoint-folder {out}/c5 --output {out}/s5
 stream-learn {requests} {words} {model} --checkpoint-folder {out}/c6 --output {out}/s6
@@ -47,16 +52,19 @@ def test_all_commands(spark, inputs, database, tmp_path, capsys):
     for name, lines in files.items():
         (tmp_path / f"{name}.txt").write_text("\n".join(lines), encoding="utf-8")
     words, model = f"--lexicon {tmp_path}/lexicon.txt", f"--model {tmp_path}/model"
+    requests, keywords = f"--requests {inputs.path('article_requests')}", f"--keywords-table {source.url}#{source.name}_k"
+    searching = f"{words} {model} --mixtures {tmp_path}/mixtures"
     script = SCRIPT.format(
         data=inputs.folder,
         out=tmp_path,
         source=f"{source.url}#{source.name}",
-        keywords=f"--keywords-table {source.url}#{source.name}_k",
+        keywords=keywords,
         word=SUBJECTS[0][0],
         words=words,
         model=model,
-        requests=f"--requests {inputs.path('article_requests')}",
-        searching=f"{words} {model} --mixtures {tmp_path}/mixtures",
+        requests=requests,
+        searching=searching,
+        growing=f"{requests} {searching} {keywords}",
         training=f"--corpus {tmp_path}/corpus --stopwords {tmp_path}/stop.txt --topic-count 3 --iterations 2",
     )
     commands = [line.split() for line in script.strip().splitlines()]
@@ -76,6 +84,9 @@ def test_all_commands(spark, inputs, database, tmp_path, capsys):
     summaries = [json.loads(line) for line in printed[:4]]
     assert [len(summary["avg_log_likelihoods"]) for summary in summaries] == [2, 2, 0, 1]
     assert all(summary["document_count"] == 214 and summary["training_seconds"] > 0 for summary in summaries)
+    assert re.fullmatch(r"\d+(,\d+){4}:[^,]+(,[^,]+){9}", printed[4])
+    assert 0 < json.loads(printed[5])["share_found"] <= 1
+    assert set(column(FolderTable(spark, str(tmp_path / "audit")).read(), "status")) == {"same", "unscorable"}
     assert spark.read.parquet(printed[-1]).count() == len(stored("responses", "response"))
 
 

@@ -7,8 +7,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.compare import assert_rows
-from topicloom.plans import reading, recommendations, scoring, streams, topics
+from topicloom.plans import quality, reading, recommendations, scoring, streams, topics
 
 
 def article_weights(tables, skipped=()):
@@ -107,3 +108,31 @@ def test_published_topic_tables_read_back_as_the_top_terms(spark, folder, tables
         listed = re.fullmatch(",".join(rf"\({re.escape(term)},([^,()]+)\)" for term in terms), row.terms)
         assert tuple(map(float, listed.groups())) == pytest.approx(weights, rel=1e-9)
         assert (row.keywords, row.memo) == (",".join(terms[:5]), None)
+
+
+def test_requests_are_answered_from_the_archive_as_earlier_ones_left_it(spark, folder, tables):
+    assert_rows(streams.stream_recommend_and_index(spark, folder), tables.responses_in_turn()[0])
+
+
+def test_the_audit_compares_stored_and_fresh_mixtures(spark, folder, tables):
+    listed, expected = {key for (key,) in tables.rows("SELECT articleid FROM articles")}, []
+    for key in listed | tables.archive.keys():
+        stored, fresh = tables.archive.get(key, []), tables.mixture(tables.article_texts.get(key, ""))
+        old, new = (int(np.argmax(theta)) if any(theta) else None for theta in (stored, fresh))
+        tests = {"orphaned": key not in listed, "unscorable": new is None, "missing": old is None, "changed": old != new}
+        distance = None if None in (old, new) else brute_force.distance(stored, fresh)
+        expected.append((key, next(filter(tests.get, tests), "same"), old, new, distance))
+    assert_rows(quality.audit_index(spark, folder), expected)
+
+
+def test_first_halves_rank_all_second_halves(spark, folder, tables):
+    sizes, heads, tails, expected = {}, {}, {}, []
+    for key, line in dict(entry for _, entry in sorted(tables.history.items())).items():
+        if len(known := list(filter(tables.known, line.split(" ")))) >= 2:
+            sizes[key], half = len(known), len(known) // 2
+            heads[key], tails[key] = (tables.mixture(" ".join(part)) for part in (known[:half], known[half:]))
+    for key, head in heads.items():
+        nearest = brute_force.nearest(head, tails)
+        rank = nearest.index(key) + 1 if key in nearest else None
+        expected.append((key, sizes[key], nearest[0], rank, brute_force.distance(head, tails[key])))
+    assert_rows(quality.evaluate_recommender(spark, folder), expected)

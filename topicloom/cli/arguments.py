@@ -36,6 +36,7 @@ OPTIONS = {
     "training-articles": {"help": f"articles to train on: {_TABLE}"},
     "requests": {"help": f"submitted articles: {_TABLE}"},
     "articleid": {"type": int, "help": "the id of a single submitted article"},
+    "appid": {"type": int, "help": "the app of a single submitted article"},
     "html": {"help": "the content of a single submitted article"},
     "corpus": {"nargs": "+", "help": "text files or folders of one segmented document per line"},
     "keyed-corpus": {"nargs": "+", "help": "text files or folders of id,text lines"},

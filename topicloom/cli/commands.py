@@ -7,7 +7,7 @@ from functools import partial
 from typing import NamedTuple
 
 from topicloom.cli.arguments import Arguments
-from topicloom.jobs import corpus, indexing, publishing, recommending, training
+from topicloom.jobs import auditing, corpus, indexing, publishing, recommending, training
 from topicloom.jobs.rebuild import Rebuild
 from topicloom.operators.exact_search import exact_index
 from topicloom.operators.training import Training
@@ -170,6 +170,29 @@ def recommend(args: Arguments) -> None:
     args.table(args.values.table).replace(args.recommender().responses(requests, keywords))
 
 
+@_command("articleid html model mixtures keywords-table", f"appid {_SEARCH}")
+def recommend_article(args: Arguments) -> None:
+    """Print one article's related ids and keywords, or an empty line if it has no known term."""
+    article = args.values.articleid, args.values.appid, args.values.html
+    print(recommending.answer_article(args.recommender(), args.rows(args.values.keywords_table), *article) or "")
+
+
+@_command("articles model mixtures table", f"{_SCORING} {_DATABASE}")
+def audit_index(args: Arguments) -> None:
+    """List the stored mixtures that are missing, orphaned or out of date."""
+    articles, scorer = args.rows(args.values.articles), args.scorer()
+    audited = auditing.audit_archive(articles, args.archive(scorer.topic_count), args.segmenter(), scorer)
+    args.table(args.values.table).replace(audited)
+
+
+@_command("keyed-corpus model table", f"neighbors {_MODEL} jdbc-properties")
+def evaluate(args: Arguments) -> None:
+    """Print how often an article's first half finds its second, and store the details."""
+    documents, table = read_keyed_documents(args.spark, *args.values.keyed_corpus), args.table(args.values.table)
+    table.replace(auditing.match_halves(documents, args.scorer(), args.values.neighbors))
+    print(json.dumps({"share_found": auditing.share_found(table.read())}))
+
+
 @_command("training-articles articles requests output", f"lexicon {_TRAINING} {_DATABASE}")
 def rebuild(args: Arguments) -> None:
     """Prepare, train, index and answer requests, skipping the stages that are already done."""
@@ -198,6 +221,15 @@ def stream_recommend(args: Arguments) -> None:
     streaming.start_recommending(args.stream(), args.recommender(), keywords, answers).awaitTermination()
 
 
+@_command(f"{_STREAM} model mixtures keywords-table table output", f"interval {_SCORING} {_DATABASE}")
+def stream_recommend_and_index(args: Arguments) -> None:
+    """Answer arriving articles, and add each to the archive for those after it."""
+    scorer, keywords = args.scorer(), args.rows(args.values.keywords_table)
+    stored = args.segmenter(), scorer, args.archive(scorer.topic_count), keywords
+    targets = args.table(args.values.table), args.values.output
+    streaming.start_recommending_and_indexing(args.stream(), *stored, *targets).awaitTermination()
+
+
 @_command(f"{_STREAM} model output", f"interval {_SCORING}")
 def stream_count_terms(args: Arguments) -> None:
     """Keep running term counts, flagging the terms that the model lacks."""

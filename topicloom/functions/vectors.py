@@ -48,6 +48,11 @@ def to_distance(squared: Column) -> Column:
     return F.sqrt(squared) / SCALE
 
 
+def distance_between(left: str, right: str) -> Column:
+    """The distance of two columns of weights, as searches measure it."""
+    return to_distance(squared_distance(quantize(F.col(left)), quantize(F.col(right))))
+
+
 def heaviest(weights: Column, count: int) -> Column:
     """The ``count`` largest entries, each with its ``place`` and ``weight``, ties to the lower place."""
     return F.slice(_sorted_entries(weights, sign=-1), 1, count)

@@ -10,10 +10,18 @@ from topicloom.operators.recommendation import RELATED_ARTICLES, Recommender, as
 from topicloom.sources.tables import Table
 
 
-def single_request(spark: SparkSession, articleid: int, content: str) -> DataFrame:
+def single_request(spark: SparkSession, articleid: int, content: str, appid: int | None = None) -> DataFrame:
     """One article as a batch of requests."""
-    schema = "request_id bigint, articleid bigint, content string"
-    return spark.createDataFrame([(0, articleid, content)], schema)
+    schema = "request_id bigint, articleid bigint, appid bigint, content string"
+    return spark.createDataFrame([(0, articleid, appid, content)], schema).coalesce(1)
+
+
+def answer_article(
+    recommender: Recommender, keywords: DataFrame, articleid: int, appid: int | None, html: str
+) -> str | None:
+    """One article's related ids and keywords as ``3,12,9:word,word``, or ``None`` without a known term."""
+    request = single_request(keywords.sparkSession, articleid, html, appid)
+    return recommender.responses(request, keywords).first().response
 
 
 def answer_requests(requests: DataFrame, recommender: Recommender, table: Table) -> DataFrame:

@@ -20,13 +20,22 @@ class TermCounter:
         self._terms = vocabulary["term"].combine_chunks()
         self._term_ids = vocabulary["term_id"].to_numpy()
 
-    def __call__(self, texts: pa.Array) -> pa.StructArray:
+    def known_terms(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's terms that the vocabulary has, in order and with repeats."""
+        rows, entries = self._occurrences(texts)
+        return to_lists(np.bincount(rows, minlength=len(texts)), self._terms.take(entries))
+
+    def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the vocabulary entry of every known word."""
         pieces = pc.split_pattern(texts, " ")
         words = pc.ascii_trim(pieces.flatten(), _PADDING)
         entries = pc.index_in(words, self._terms).fill_null(-1).to_numpy()
         known = entries >= 0
-        rows = owners(list_lengths(pieces))[known]
-        pairs, counts = np.unique(rows << 32 | self._term_ids[entries[known]], return_counts=True)
+        return owners(list_lengths(pieces))[known], entries[known]
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        rows, entries = self._occurrences(texts)
+        pairs, counts = np.unique(rows << 32 | self._term_ids[entries], return_counts=True)
         lengths = np.bincount(pairs >> 32, minlength=len(texts))
         return pa.StructArray.from_arrays(
             [to_lists(lengths, pairs.astype(np.int32)), to_lists(lengths, counts)],

@@ -41,6 +41,16 @@ class Scorer:
 
         return _replace_text(documents, score("text"))
 
+    def with_known_terms(self, documents: DataFrame) -> DataFrame:
+        """Replace ``text`` by the ``terms`` of it that the model counts, in order and with repeats."""
+        inference = self._inference
+
+        @F.arrow_udf("array<string>")
+        def known(texts: pa.Array) -> pa.Array:
+            return inference.value.counter.known_terms(texts)
+
+        return with_column_once(documents, "terms", known("text")).drop("text")
+
     def with_fit(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``known_tokens`` and their ``log_likelihood`` under its mixture."""
         inference = self._inference

@@ -10,6 +10,7 @@ from topicloom.operators.mixtures import keywords_by_topic, with_keywords
 from topicloom.operators.neighbors import as_points
 from topicloom.operators.preparation import prepare_for
 from topicloom.operators.segmentation import Segmenter
+from topicloom.operators.sequential_search import search_in_turn
 
 RELATED_ARTICLES = 5
 
@@ -47,11 +48,20 @@ class Recommender:
 
         The words are those that the ``(id, terms)`` table lists for the two heaviest topics.
         """
-        keywords = keywords_by_topic(keywords, self._scorer.topic_count)
-        response = formats.response(F.col("neighbors.neighbor_id"), F.col("keywords"))
-        return with_keywords(self.with_neighbors(requests), keywords).select(
-            *requests.drop("content").columns, _if_scorable(response).alias("response")
-        )
+        return _responses(requests, self.with_neighbors(requests), keywords, self._scorer.topic_count)
+
+
+def responses_in_turn(scored: DataFrame, archive: DataFrame, keywords: DataFrame, topic_count: int) -> DataFrame:
+    """``(request_id, articleid, appid, response)`` for scored requests that join the archive one by one.
+
+    Each is answered as by :meth:`Recommender.responses`, from the archive as the requests with an
+    earlier ``received_at``, or else a lower id, left it.
+    """
+    arrivals = as_points(scored.where(F.col("known_tokens") > 0), "articleid", "theta")
+    stored = as_points(archive, "articleid", "theta")
+    answered = search_in_turn(stored, arrivals, RELATED_ARTICLES, "received_at", "request_id")
+    answered = answered.unionByName(scored.where(F.col("known_tokens") == 0), allowMissingColumns=True)
+    return _responses(scored.select("request_id", "articleid", "appid"), answered, keywords, topic_count)
 
 
 def as_recommendations(answered: DataFrame, key: str) -> DataFrame:
@@ -133,5 +143,11 @@ def compare_order_counts(exact: DataFrame, candidates: DataFrame, orders: int, k
     return counts.join(figures, "order_count", "left").fillna({"candidate_count": 0})
 
 
+def _responses(requests: DataFrame, answered: DataFrame, keywords: DataFrame, topic_count: int) -> DataFrame:
+    response = formats.response(F.col("neighbors.neighbor_id"), F.col("keywords"))
+    tagged = with_keywords(answered, keywords_by_topic(keywords, topic_count))
+    return tagged.select(*requests.drop("content").columns, _if_scorable(response).alias("response"))
+
+
 def _if_scorable(value: Column) -> Column:
     return F.when(F.col("known_tokens") > 0, value)

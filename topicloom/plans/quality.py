@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
+from topicloom.jobs.auditing import audit_archive, match_halves
 from topicloom.operators.exact_search import exact_index
 from topicloom.operators.recommendation import RELATED_ARTICLES, measure_recall
 from topicloom.operators.segmentation import unlisted_words
@@ -80,3 +81,15 @@ def approximate_search_recall(spark: SparkSession, folder: str) -> DataFrame:
     exact = exact_index(archive, RELATED_ARTICLES).search(queries)
     approximate = ZOrderIndex(archive, RELATED_ARTICLES).search(queries)
     return measure_recall(exact, approximate).withColumnRenamed("id", "query_id")
+
+
+def audit_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored mixtures are missing, orphaned, or no longer fit their article and the model."""
+    inputs = Inputs(spark, folder)
+    return audit_archive(inputs.read_spread("articles"), inputs.archive(), inputs.segmenter(), inputs.scorer())
+
+
+def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the first half of each archived text finds its own second half under the stored model."""
+    inputs = Inputs(spark, folder)
+    return match_halves(inputs.history(), inputs.scorer())

@@ -37,6 +37,15 @@ def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return answers.read()
 
 
+def stream_recommend_and_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every request in order of arrival, adding each to the archive for the ones after it."""
+    inputs = Inputs(spark, folder)
+    answers, index = inputs.scratch_table("responses"), scratch_folder(spark, "archive")
+    stored = inputs.segmenter(), inputs.scorer(), inputs.archive(), inputs.read("topic_keywords")
+    jobs.start_recommending_and_indexing(_requests(inputs), *stored, answers, index).awaitTermination()
+    return answers.read()
+
+
 REQUEST_TERM_COUNTS_SQL = f"""
 WITH texts AS ({PREPARED_REQUESTS_SQL}), {TOKENS_SQL}
 SELECT term, term_count, term IN (SELECT term FROM ({STORED_VOCABULARY_SQL})) AS is_known
