@@ -24,6 +24,14 @@ def test_the_graph_finds_nine_in_ten_nearest_neighbours_and_survives_storage():
     assert np.mean([len(set(own[:10]) & set(best)) for own, best in zip(found, true)]) >= 9
 
 
+def test_near_copies_of_one_vector_stay_reachable():
+    draws = np.random.default_rng(0)
+    original = draws.normal(size=(1, 64))
+    vectors = unit(np.vstack([original, original + draws.normal(0, 0.08, (300, 64))]))
+    found, _ = SmallWorld.build(vectors, 16, 48).search(vectors[:20], 128)
+    assert (found >= 0).all()
+
+
 def test_the_beam_widens_until_the_audit_passes_and_a_useless_graph_gives_way_to_a_scan():
     draws = np.random.default_rng(0)
     vectors = unit(draws.normal(size=(1500, 48)))

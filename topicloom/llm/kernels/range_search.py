@@ -12,6 +12,9 @@ _SCANNED_CELLS = 1 << 20
 _AUDIT_QUERIES = 256
 _QUERIES_AT_ONCE = 2048
 
+# A wider beam costs more than comparing with the whole shard.
+_WIDEST_BEAM = 256
+
 
 def scan(queries: np.ndarray, vectors: np.ndarray, threshold: float) -> Iterator[tuple[slice, np.ndarray]]:
     """For a few queries at a time, which vectors are within the threshold, by brute force."""
@@ -77,7 +80,7 @@ class RangeSearch:
         angle = 0.99 * np.arccos(self._threshold)
         audits = np.cos(angle) * stored + np.sin(angle) * aside, draws.choice(queries, _AUDIT_QUERIES)
         while (recall := min(self.recall(sample, beam) for sample in audits)) < min_recall:
-            if beam >= min(len(self._vectors), _QUERIES_AT_ONCE):
+            if beam >= min(len(self._vectors), _WIDEST_BEAM):
                 return None, 1.0
             beam *= 2
         return beam, recall

@@ -116,18 +116,17 @@ class SmallWorld:
         return marked >> 1, scores
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Up to ``count`` links per owner, closest first, skipping what a chosen link leads to more closely."""
+        """The ``count`` links of each owner: first the candidates that no chosen one is closer to, then others.
+
+        Without the others, the near copies of one vector would link only to it and not to each other.
+        """
         candidates, scores = _best(candidates, self._cosines(self.vectors[owners], candidates), candidates.shape[1])
         points = self.vectors.take(candidates, axis=0)
         unblocked = np.matmul(points, points.transpose(0, 2, 1)) <= scores[:, None, :]
         chosen = candidates >= 0
         for place in range(candidates.shape[1] - 1):
             chosen[:, place + 1 :] &= unblocked[:, place, place + 1 :] | ~chosen[:, place, None]
-        slots = np.cumsum(chosen, axis=1) - 1
-        rows, columns = np.nonzero(chosen & (slots < count))
-        links = np.full((len(owners), count), -1)
-        links[rows, slots[rows, columns]] = candidates[rows, columns]
-        return links
+        return _best(candidates, chosen.astype(np.int8), count)[0]
 
     def _relink(self, links: np.ndarray, owners: np.ndarray, candidates: np.ndarray, count: int) -> None:
         rows = _GATHERED_VALUES // candidates.shape[1] // self.vectors.shape[1] + 1
