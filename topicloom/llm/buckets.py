@@ -20,7 +20,9 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 def with_pivots(members: DataFrame) -> DataFrame:
     """Add to rows of ``bucket`` and ``node`` the bucket's ``pivot``, its lowest node."""
     members = checkpoint(members)
-    return checkpoint(members.join(members.groupBy("bucket").agg(F.min("node").alias("pivot")), "bucket"))
+    # Joined straight from its aggregation, this table would keep Spark from splitting a crowded bucket.
+    pivots = checkpoint(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
+    return checkpoint(members.join(pivots, "bucket"))
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def unsettled(members: DataFrame, pivot_links: DataFrame, block_rows: int) -> Da
     hashed, first_inside = F.xxhash64("node"), F.col("outsider_blocks")
     block = F.when(F.col("inside"), first_inside + F.pmod(hashed, F.col("blocks") - first_inside))
     block = block.otherwise(F.pmod(hashed, first_inside))
-    return others.join(open_buckets, "bucket").withColumn("block", block).drop("pivot", "inside")
+    return others.join(checkpoint(open_buckets), "bucket").withColumn("block", block).drop("pivot", "inside")
 
 
 def tiled(members: DataFrame) -> DataFrame:
@@ -55,4 +57,4 @@ def tiled(members: DataFrame) -> DataFrame:
     reach = F.when(F.col("block") < F.col("outsider_blocks"), F.col("blocks")).otherwise(F.col("outsider_blocks"))
     met = members.withColumn("met", F.explode(F.sequence(F.lit(0), reach - 1)))
     sides = {"left": F.least("block", "met"), "right": F.greatest("block", "met")}
-    return met.withColumns(sides).drop("met", "blocks", "outsider_blocks")
+    return met.withColumns(sides).drop("met", "blocks", "outsider_blocks").repartition("bucket", *sides)

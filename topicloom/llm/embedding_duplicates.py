@@ -71,7 +71,7 @@ class SmallWorldIndex:
         components = members.groupBy("component").agg(
             F.min("lowest_id").alias("component_id"), F.ceil(F.count("*") / self.block_rows).alias("blocks")
         )
-        linked = self._count_links(members.join(components, "component"))
+        linked = self._count_links(members.join(checkpoint(components), "component"))
 
         results = nodes.join(linked, "node", "left").select(
             "node",
@@ -129,7 +129,8 @@ class SmallWorldIndex:
     def _count_links(self, members: DataFrame) -> DataFrame:
         """For each node of a component, its ``component_id`` and the rows ``within_reach``, its own included."""
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        tiles = buckets.tiled(members.withColumns({"block": block, "outsider_blocks": F.col("blocks")}))
+        members = members.withColumns({"block": block, "outsider_blocks": F.col("blocks")})
+        tiles = buckets.tiled(members.withColumnRenamed("component", "bucket"))
         threshold = self.threshold
 
         def count(tile: pa.Table) -> pa.Table:
@@ -144,7 +145,7 @@ class SmallWorldIndex:
                 reach[right] += weights[left[part]] @ within
             return tile.select(["node", "component_id"]).append_column("reach", pa.array(reach))
 
-        counted = tiles.groupBy("component", "left", "right").applyInArrow(count, "node binary, component_id long, reach long")
+        counted = tiles.groupBy("bucket", "left", "right").applyInArrow(count, "node binary, component_id long, reach long")
         return counted.groupBy("node", "component_id").agg(F.sum("reach").alias("within_reach"))
 
 

@@ -83,7 +83,7 @@ class OrderMinHash:
         nodes = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         nodes = checkpoint(nodes.drop("sketch"))
         classes = nodes.groupBy("component").agg(F.min("document").alias("keeper"), F.sum("rows").alias("class_size"))
-        of_node = nodes.join(classes, "component").select("node", "keeper", "class_size")
+        of_node = nodes.join(checkpoint(classes), "component").select("node", "keeper", "class_size")
         return sketched.groupBy("document", "node").agg(F.count("*").alias("rows")).join(of_node, "node").drop("node")
 
     def _members(self, nodes: DataFrame) -> DataFrame:
