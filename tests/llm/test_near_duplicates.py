@@ -84,7 +84,7 @@ def test_one_row_of_each_class_stays_whatever_is_null_or_repeated(table, nothing
     documents = table([*rows, (7, "a b"), (8, "A, b!"), (9, "a c"), (10, None), (11, ""), (12, "?!")])
     kept = OrderMinHash().deduplicate(documents)
     assert kept.columns == documents.columns
-    assert Counter(column(kept, "doc_id")) == {5: 1, None: 1, 7: 2, 9: 1, 10: 1}
+    assert Counter(column(kept, "doc_id")) == {5: 1, None: 1, 7: 2, 9: 1, 10: 1, 12: 1}
 
 
 def test_an_empty_table_has_no_classes(table):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
-from topicloom.kernels.arrays import ArrowColumn, from_matrix, list_lengths, list_values, owners
+from topicloom.kernels.arrays import ArrowColumn, list_lengths, list_values, owners, to_lists
 from topicloom.llm import buckets
 from topicloom.llm.components import connected_components
 from topicloom.llm.documents import digest, document_key, packed, unpacked, with_findings
@@ -46,7 +46,7 @@ class OrderMinHash:
 
         One document of each class is kept, that with the lowest id. A null id counts as highest, and
         a hash of the text orders rows that share an id. Rows equal in id and text are one document,
-        with one result. Texts without words, null ones too, form one class.
+        with one result. A null text is empty, and a text without words joins only its exact copies.
         """
         classes = self._classes(documents)
         return documents.select(document_key().alias("document")).join(classes, "document").select(
@@ -72,7 +72,8 @@ class OrderMinHash:
     def _classes(self, documents: DataFrame) -> DataFrame:
         """For each ``document``: its number of ``rows``, its class's ``keeper`` and the ``class_size`` in rows."""
         sketches = _sketches("text", self.shingle_words, self.minima, self.tables)
-        columns = document_key().alias("document"), digest("text").alias("node"), sketches.alias("sketch")
+        node = digest(F.coalesce("text", F.lit("")))
+        columns = document_key().alias("document"), node.alias("node"), sketches.alias("sketch")
         sketched = checkpoint(documents.select(*columns))
         # Equal texts are one node from here on.
         nodes = sketched.groupBy("node").agg(
@@ -123,10 +124,16 @@ class OrderMinHash:
 
 
 def _sketches(text: str, shingle_words: int, minima: int, tables: int) -> Column:
+    """A text's bucket in each table, or none if it has no words."""
+
     @F.arrow_udf("array<long>")
     def sketches(texts: pa.Array) -> pa.Array:
-        batches = (Words.normalized(batch) for _, batch in by_bytes(texts, CACHE_BYTES))
-        return from_matrix(np.vstack([sketch(words, shingle_words, minima, tables) for words in batches]))
+        lists = []
+        for _, batch in by_bytes(texts, CACHE_BYTES):
+            words = Words.normalized(batch)
+            worded = words.counts > 0
+            lists.append(to_lists(worded * tables, sketch(words, shingle_words, minima, tables)[worded].ravel()))
+        return pa.concat_arrays(lists)
 
     return sketches(text)
 
