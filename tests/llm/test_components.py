@@ -11,7 +11,7 @@ def test_a_long_chain_a_hub_and_random_links_give_the_true_components(spark):
     links += [(draws.randrange(2000, 2300), draws.randrange(2000, 2300)) for _ in range(150)] * 2 + [(9000, 9000)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     linked = {node for link in links if link[0] != link[1] for node in link}
-    assert lowest_reachable(found, found.items()) == lowest_reachable(linked, [ends for ends in links if ends[0] in linked])
+    assert lowest_reachable(found, found.items()) == lowest_reachable(linked, links[:-1])
 
 
 def test_no_links_give_no_components(spark):

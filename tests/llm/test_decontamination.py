@@ -34,10 +34,12 @@ def plain_overlaps(document, item):
 def test_overlaps_equal_those_of_sliding_every_item_along_every_document(table):
     prose = Prose()
     items = [prose.text(prose.random.randint(13, 60)) for _ in range(8)]
-    texts = [prose.text(100) for _ in range(5)] + [f"{prose.text(8000)} {items[0]}", f"“{items[1].upper().replace(' ', ', ')}”"]
+    texts = [prose.text(100) for _ in range(5)]
+    texts += [f"{prose.text(8000)} {items[0]}", f"“{items[1].upper().replace(' ', ', ')}”"]
     for _ in range(40):
         words = prose.random.choice(items).split()[prose.random.randrange(8) :]
-        leak = prose.changed(" ".join(words), prose.random.sample(range(len(words)), len(words) // prose.random.randint(2, 12)))
+        places = prose.random.sample(range(len(words)), len(words) // prose.random.randint(2, 12))
+        leak = prose.changed(" ".join(words), places)
         texts.append(" ".join([*prose.words(prose.random.randrange(9)), leak, *prose.words(prose.random.randrange(9))]))
     # Two halves in neighbouring documents are no overlap.
     texts += [" ".join(items[2].split()[:7]), " ".join(items[2].split()[7:14])]
@@ -60,7 +62,8 @@ def test_short_items_nulls_and_repeats(table):
     clean = [(1, tiny), (3, prose.changed(short, [4])), *((4, text) for text in ODD_TEXTS)]
     documents = table(leaks + clean)
     expected = [(None, True, 1, 20, 1), (1, True, 2, 20, 1), (2, True, 1, 9, None), (2, True, 1, 9, None)]
-    assert_rows(SpacedSeeds().report(documents, benchmark), expected + [(doc_id, False, 0, 0, None) for doc_id, _ in clean])
+    expected += [(doc_id, False, 0, 0, None) for doc_id, _ in clean]
+    assert_rows(SpacedSeeds().report(documents, benchmark), expected)
     kept = SpacedSeeds().decontaminate(documents, benchmark)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text"), clean)

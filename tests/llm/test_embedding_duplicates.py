@@ -52,7 +52,8 @@ def test_links_and_components_equal_brute_force(table):
     angles = np.arange(12)[:, None] * 0.25
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     near = scattered[:80] + draws.normal(0, 0.3, (80, 32))
-    vectors = draws.permutation(np.vstack([scattered, crowd, chain, near, np.tile(scattered[1], (100, 1)), 3 * near[:9]]))
+    copies = np.tile(scattered[1], (100, 1))
+    vectors = draws.permutation(np.vstack([scattered, crowd, chain, near, copies, 3 * near[:9]]))
 
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     lowest = lowest_reachable(range(len(vectors)), np.argwhere(linked).tolist())

@@ -33,7 +33,8 @@ def test_the_first_of_each_group_stays_as_when_all_pairs_in_a_block_are_compared
     monkeypatch.setattr(fuzzy_lines, "_TILE_ROWS", 4)
     prose = Prose()
     originals = [prose.text(prose.random.choice([4, 12, 60, 150])) for _ in range(60)] + [prose.text(4000)]
-    lines = originals + [prose.changed(line, [3]) for line in originals] + [f"{line.upper()}!" for line in originals[:9]]
+    lines = originals + [prose.changed(line, [3]) for line in originals]
+    lines += [f"{line.upper()}!" for line in originals[:9]]
     lines += [originals[0]] * 80 + ["", "---", " "] * 10
     # Lines of the same words share every block, but match only those in nearly the same order.
     words = prose.words(20)
@@ -70,7 +71,8 @@ def test_nulls_repeats_and_other_columns(table):
     assert cleaned.columns == [*documents.columns, "n_lines", "n_removed"]
     expected = [(None, "own", 2, 1), (1, "a b\n\n", 4, 1), (2, None, 0, 0), (3, "", 0, 0)]
     expected += [(4, "c", 2, 1), (4, "c", 2, 1), (5, "", 1, 1), (5, "d", 1, 0)]
-    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed", "lines"), [(*row, "extra") for row in expected])
+    expected = [(*row, "extra") for row in expected]
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed", "lines"), expected)
 
 
 def test_an_empty_table_stays_empty_and_no_python_runs(table):

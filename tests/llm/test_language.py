@@ -28,7 +28,8 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     windows, labels, _ = cut_windows(as_strings(pa.array([Prose(seed).text(25) for seed in range(3)])))
-    network = ByteNetwork(*(array.astype(float) for array in vars(ByteNetwork.random(3, np.random.default_rng(0))).values()))
+    start = ByteNetwork.random(3, np.random.default_rng(0))
+    network = ByteNetwork(*(array.astype(float) for array in vars(start).values()))
 
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(len(labels)), labels]).mean()

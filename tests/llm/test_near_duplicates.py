@@ -50,7 +50,8 @@ def test_sketches_follow_order_and_not_the_batch():
     prose = Prose()
     parts = [prose.text(300) for _ in range(6)]
     text = " ".join(parts)
-    plain, edited, reordered = sketch(words_of(text, prose.changed(text, range(0, 1800, 360)), " ".join(parts[::-1])), 5, 3, 200)
+    versions = words_of(text, prose.changed(text, range(0, 1800, 360)), " ".join(parts[::-1]))
+    plain, edited, reordered = sketch(versions, 5, 3, 200)
     assert (plain == edited).mean() > 0.8 and (plain == reordered).mean() < 0.15
     assert (sketch(words_of(None, "other words", text), 5, 3, 200)[2] == plain).all()
 
@@ -69,7 +70,7 @@ def test_classes_equal_those_of_aligning_all_pairs(table):
     prose.random.shuffle(texts)
 
     words = list(map(plain_words, texts))
-    pairs = (pair for pair in combinations(range(len(texts)), 2) if words[pair[0]] == words[pair[1]] or similar(*(words[end] for end in pair)))
+    pairs = ((a, b) for a, b in combinations(range(len(texts)), 2) if similar(words[a], words[b]))
     lowest = lowest_reachable(range(len(texts)), pairs)
     sizes = Counter(lowest.values())
     assert sorted(sizes.values())[-18:] == [2] * 16 + [6, 55]

@@ -40,7 +40,8 @@ def test_files_hold_each_shard_in_slot_order_and_outputs_replace_their_namesakes
     assigned = assign_shards(documents, 3)
     assert assigned.columns == [*documents.columns, "shard"]
     write_shards(assigned, str(tmp_path / "shards"))
-    slots = [slot for file in sorted(tmp_path.glob("shards/shard=1/*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
     assert slots == list(range(18))
 
 

@@ -18,13 +18,15 @@ def plainly_cleaned(rows, width):
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
         covered = {start + step for start, window in enumerate(own) if counts[window] > 1 for step in range(width)}
-        yield doc_id, " ".join(word for place, word in enumerate(words) if place not in covered), len(words), len(covered)
+        kept = " ".join(word for place, word in enumerate(words) if place not in covered)
+        yield doc_id, kept, len(words), len(covered)
 
 
 def corpus():
     prose = Prose()
     passage, long = prose.words(60), prose.words(40_000)
-    texts = [" ".join(prose.words(prose.random.randrange(50)) + passage[: prose.random.randint(30, 60)]) for _ in range(60)]
+    draws = prose.random
+    texts = [" ".join(prose.words(draws.randrange(50)) + passage[: draws.randint(30, 60)]) for _ in range(60)]
     texts += [" ".join(long), "\t\r\n\x0b\x0c".join(long[-35:]), " ".join(long[:34]), "\xa0".join(long[100:200])]
     texts += [f"{' '.join(passage).upper()} end", "la " * 36, "lu " * 35, *ODD_TEXTS]
     return list(enumerate(texts))
@@ -48,7 +50,8 @@ def test_removal_equals_counting_all_windows_and_shuffles_the_texts_once(table):
 @pytest.mark.parametrize("width", [1, 35])
 def test_a_crowded_sketch_null_ids_and_repeated_rows_change_nothing(table, monkeypatch, width):
     monkeypatch.setattr(substrings, "_COUNTERS_PER_WINDOW", 1)
-    rows = [(doc_id % 4 or None, text) for doc_id, text in corpus()] + [(None, Prose(1).text(40))] * 30 + [(1, "a b")] * 2
+    rows = [(doc_id % 4 or None, text) for doc_id, text in corpus()]
+    rows += [(None, Prose(1).text(40))] * 30 + [(1, "a b")] * 2
     assert_rows(remove_repeated_passages(table(rows), width, part_bytes=100_000), plainly_cleaned(rows, width))
 
 

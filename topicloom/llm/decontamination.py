@@ -65,12 +65,12 @@ class SpacedSeeds:
             raise ValueError(f"at least two tokens must match: {self}")
 
     def overlaps(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """One row per longest overlap: ``doc_id``, ``item_id``, ``doc_start``, ``item_start`` and ``length`` in tokens."""
+        """Each maximal overlap: ``doc_id``, ``item_id``, ``doc_start``, ``item_start`` and ``length`` in tokens."""
         overlaps = self._overlaps(documents, benchmark)
         return overlaps.select("document.doc_id", "item.item_id", "doc_start", "item_start", "length")
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``contaminated``, ``n_items``, and the ``longest_overlap`` with its ``item_id``."""
+        """For every row: ``doc_id``, ``contaminated``, ``n_items``, the ``longest_overlap`` and its ``item_id``."""
         per_item = self._overlaps(documents, benchmark).groupBy("document", "item").agg(F.max("length").alias("length"))
         findings = per_item.groupBy("document").agg(
             F.count("*").alias("n_items"),
@@ -91,7 +91,8 @@ class SpacedSeeds:
 
     def _overlaps(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Verified windows, merged where they touch on the same diagonal."""
-        hits = self._verified_hits(documents, benchmark).withColumn("diagonal", F.col("doc_start") - F.col("item_start"))
+        hits = self._verified_hits(documents, benchmark)
+        hits = hits.withColumn("diagonal", F.col("doc_start") - F.col("item_start"))
         along = Window.partitionBy("document", "item", "diagonal").orderBy("doc_start")
         hits = hits.distinct().withColumn("gap", F.col("doc_start") - F.lag("doc_start").over(along) > F.col("width"))
         runs = hits.withColumn("run", F.count_if("gap").over(along)).groupBy("document", "item", "diagonal", "run")

@@ -121,7 +121,8 @@ class SmallWorldIndex:
             # The first row links a node to itself, so that a task without links still reports its recall.
             joined = np.append(0, np.flatnonzero(groups != np.arange(len(groups))))
             names = pa.concat_tables([shard, queries])["node"]
-            return pa.table({"a": names.take(groups[joined]), "b": names.take(joined), "recall": np.full(len(joined), recall)})
+            ends = {"a": names.take(groups[joined]), "b": names.take(joined)}
+            return pa.table({**ends, "recall": np.full(len(joined), recall)})
 
         pairs = stored.unionByName(asking)
         return _one_task_each(pairs, F.col("pair")).applyInArrow(search, "a binary, b binary, recall double")
@@ -134,8 +135,8 @@ class SmallWorldIndex:
         threshold = self.threshold
 
         def count(tile: pa.Table) -> pa.Table:
-            vectors, weights = _unit_vectors(tile), tile["rows"].to_numpy()
-            left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("left", "right"))
+            vectors, weights, block = _unit_vectors(tile), tile["rows"].to_numpy(), tile["block"].to_numpy()
+            left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
             diagonal = tile["left"][0] == tile["right"][0]
             reach = weights * diagonal
             for part, within in scan(vectors[left], vectors[right], threshold):
@@ -145,7 +146,8 @@ class SmallWorldIndex:
                 reach[right] += weights[left[part]] @ within
             return tile.select(["node", "component_id"]).append_column("reach", pa.array(reach))
 
-        counted = tiles.groupBy("bucket", "left", "right").applyInArrow(count, "node binary, component_id long, reach long")
+        schema = "node binary, component_id long, reach long"
+        counted = tiles.groupBy("bucket", "left", "right").applyInArrow(count, schema)
         return counted.groupBy("node", "component_id").agg(F.sum("reach").alias("within_reach"))
 
 

@@ -125,8 +125,8 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: i
     )
     # Flat keys let the per-word aggregation use Spark's fast hash map.
     flat = distinct.select("hash", "check", "repeated", "first.document.*", "first.number", "line")
-    first = F.struct(F.struct("lacks_id", "doc_id", "text_hash").alias("document"), "number")
-    distinct = checkpoint(with_simhash(flat, blocks).select("hash", "check", "repeated", first.alias("first"), "simhash"))
+    first = F.struct(F.struct("lacks_id", "doc_id", "text_hash").alias("document"), "number").alias("first")
+    distinct = checkpoint(with_simhash(flat, blocks).select("hash", "check", "repeated", first, "simhash"))
 
     repeated = distinct.where("repeated").select("hash", "check", "first")
     copies = lines.join(repeated, ["hash", "check"]).where(F.col("place") != F.col("first")).select("place")

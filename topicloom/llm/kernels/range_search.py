@@ -51,11 +51,12 @@ class RangeSearch:
             query, vector = start + rows, nodes[rows, columns]
             verified = np.einsum("ij,ij->i", queries[query], self._vectors[vector]) >= self._threshold
             yield query[verified], vector[verified]
+            yield from self._scanned(queries, start + np.flatnonzero(close[:, -1]))
 
-            crowded = start + np.flatnonzero(close[:, -1])
-            for part, within in scan(queries[crowded], self._vectors, self._threshold):
-                rows, vector = np.nonzero(within)
-                yield crowded[part][rows], vector
+    def _scanned(self, queries: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part, within in scan(queries[chosen], self._vectors, self._threshold):
+            rows, vector = np.nonzero(within)
+            yield chosen[part][rows], vector
 
     def recall(self, queries: np.ndarray, beam: int) -> float:
         """Over the queries that have partners by brute force, the mean share of them that the graph finds."""
@@ -88,11 +89,7 @@ class RangeSearch:
     def groups(self, queries: np.ndarray, beam: int | None) -> np.ndarray:
         """The group that links give each vector and then each query, named by its lowest member."""
         groups = np.arange(len(self._vectors) + len(queries))
-        if beam:
-            links = self.links(queries, beam)
-        else:
-            blocks = ((part.start, *np.nonzero(within)) for part, within in scan(queries, self._vectors, self._threshold))
-            links = ((first + rows, vector) for first, rows, vector in blocks)
+        links = self.links(queries, beam) if beam else self._scanned(queries, np.arange(len(queries)))
         for query, vector in links:
             unite(groups, len(self._vectors) + query, vector)
         return groups

@@ -89,7 +89,9 @@ class SmallWorld:
         cosines[nodes < 0] = -np.inf
         return cosines
 
-    def _walk(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(
+        self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Beam search in one layer: expand each query's best open node until its beam has none left."""
         walking = np.arange(len(queries))
         nodes = np.full((len(queries), beam), -1)

@@ -40,7 +40,9 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
 
 
-def fit_language_model(labelled: DataFrame, max_samples: int = 20_000, steps: int = 800, seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, max_samples: int = 20_000, steps: int = 800, seed: int = 0
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
     Training sees one excerpt, from a random place, of each of at most ``max_samples`` texts, in
