@@ -32,7 +32,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A text that was null or blank before passes unchanged. Repeated rows stay repeated.
     """
-    cleaned = drop_repeated_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cleaned = drop_repeated_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     untouched = F.col("n_removed") == 0
     outputs = {"text": F.col("text")}
     if "n_chars" in docs.columns:
