@@ -52,7 +52,8 @@ def test_all_commands(spark, inputs, database, tmp_path, capsys):
     for name, lines in files.items():
         (tmp_path / f"{name}.txt").write_text("\n".join(lines), encoding="utf-8")
     words, model = f"--lexicon {tmp_path}/lexicon.txt", f"--model {tmp_path}/model"
-    requests, keywords = f"--requests {inputs.path('article_requests')}", f"--keywords-table {source.url}#{source.name}_k"
+    requests = f"--requests {inputs.path('article_requests')}"
+    keywords = f"--keywords-table {source.url}#{source.name}_k"
     searching = f"{words} {model} --mixtures {tmp_path}/mixtures"
     script = SCRIPT.format(
         data=inputs.folder,

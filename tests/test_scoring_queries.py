@@ -119,7 +119,7 @@ def test_the_audit_compares_stored_and_fresh_mixtures(spark, folder, tables):
     for key in listed | tables.archive.keys():
         stored, fresh = tables.archive.get(key, []), tables.mixture(tables.article_texts.get(key, ""))
         old, new = (int(np.argmax(theta)) if any(theta) else None for theta in (stored, fresh))
-        tests = {"orphaned": key not in listed, "unscorable": new is None, "missing": old is None, "changed": old != new}
+        tests = dict(orphaned=key not in listed, unscorable=new is None, missing=old is None, changed=old != new)
         distance = None if None in (old, new) else brute_force.distance(stored, fresh)
         expected.append((key, next(filter(tests.get, tests), "same"), old, new, distance))
     assert_rows(quality.audit_index(spark, folder), expected)

@@ -37,7 +37,8 @@ def test_topics_gain_over_having_none(spark, generated, documents, query, gain):
 
 
 def test_topics_of_spaced_text_gain_over_having_none(spark, generated, tables):
-    pieces = (re.split(r"[\x00-\x20]", without_punctuation(line)) for (line,) in tables.rows("SELECT text FROM documents"))
+    cleaned = (without_punctuation(line) for (line,) in tables.rows("SELECT text FROM documents"))
+    pieces = (re.split(r"[\x00-\x20]", line) for line in cleaned)
     documents = [Counter(word for word in words if len(word.encode()) > 4) for words in pieces]
     topics = as_topics(training.train_on_spaced_text(spark, generated))
     assert topics[0].keys() == most_frequent(documents).keys() < most_frequent(documents, 10_001).keys()

@@ -1,7 +1,6 @@
 """Adding up one model-sized array per task, however many tasks there are."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

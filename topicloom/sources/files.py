@@ -38,7 +38,7 @@ class Location:
                 yield status.getPath().getName()
 
     def matches(self) -> list[tuple[str, bool]]:
-        """The paths that this one matches as a glob, and whether each is a folder. Spark's hidden names are left out."""
+        """The paths, except hidden ones, that this one matches as a glob, and whether each is a folder."""
         found = ((status.getPath().toString(), status) for status in self._system.globStatus(self._path) or [])
         return [(path, status.isDirectory()) for path, status in found if not re.search(r"/[_.][^/]*\Z", path)]
 
