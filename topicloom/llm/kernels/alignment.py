@@ -48,7 +48,7 @@ def allowed_edits(length: int | np.ndarray, similarity: float) -> np.ndarray:
 
 
 def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
-    """Whether the edit similarity reaches a threshold. The band starts narrow and widens only if it must."""
+    """Whether the edit similarity reaches a threshold. The band starts as one diagonal and widens if it must."""
     short, long = sorted((one, other), key=len)
     allowed = int(allowed_edits(len(long), similarity))
     if len(long) - len(short) > allowed:
@@ -56,12 +56,14 @@ def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
     for _ in ("start", "end"):
         common = np.argmax(np.append(short != long[: len(short)], True))
         short, long = short[common:][::-1], long[common:][::-1]
+    band, distance = 0, len(long) - np.count_nonzero(short == long[: len(short)])
     short, long = short.tolist(), long.tolist()
-    band, distance = 0, len(long)
+    if distance > allowed and len(set(long).difference(short)) > allowed:
+        return False
     while distance > allowed > band:
         band = min(max(8 * band, _FIRST_BAND), allowed)
         distance = banded_distance(short, long, band)
-    return distance <= allowed
+    return bool(distance <= allowed)
 
 
 def spanning_matches(

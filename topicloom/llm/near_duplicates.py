@@ -27,9 +27,10 @@ class OrderMinHash:
 
     Words are runs of letters and digits, in lower case. In each of ``tables`` tables, a text is
     known by its ``minima`` lowest shingles of ``shingle_words`` words, in text order. Any two texts
-    that agree in ``min_tables`` tables are candidates. With the defaults, a pair that shares 80% of
-    its shingles in order is missed less than once in 100,000. Candidates are linked if their edit
-    distance in words is at most ``1 - similarity`` of the longer one, and links join into classes.
+    that agree in ``min_tables`` tables are candidates, as are most that agree in one. With the
+    defaults, a pair that shares 80% of its shingles in order is missed less than once in 100,000.
+    Candidates are linked if their edit distance in words is at most ``1 - similarity`` of the longer
+    one, and links join into classes.
 
     A task compares two blocks of about ``block_rows`` texts at a time. That size never changes the result.
     """
@@ -88,17 +89,17 @@ class OrderMinHash:
         return sketched.groupBy("document", "node").agg(F.count("*").alias("rows")).join(of_node, "node").drop("node")
 
     def _members(self, nodes: DataFrame) -> DataFrame:
-        """The buckets in which each node must be compared.
+        """The buckets that each node shares, and whether it is ``essential`` that it meets all members there.
 
         Two nodes that share ``min_tables`` buckets still share one after each has left its
-        ``min_tables - 1`` fullest. That loses no candidate, and empties most of the buckets that form
-        around a common passage.
+        ``min_tables - 1`` fullest. In those, a node meets only the pivot. That loses no candidate, and
+        spares most of the pairs in the buckets that form around a common passage.
         """
         entries = nodes.select("node", F.posexplode("sketch").alias("table", "bucket"))
         shared = entries.join(broadcast_if_small(buckets.shared_buckets(entries)), "bucket")
         fullest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "table")), asc=False)
-        kept = shared.groupBy("node").agg(F.slice(fullest_first, self.min_tables, self.tables).alias("kept"))
-        return kept.select("node", F.inline("kept")).drop("size")
+        ranked = shared.groupBy("node").agg(fullest_first.alias("all")).select("node", F.posexplode("all"))
+        return ranked.selectExpr("node", "col.bucket", "col.table", f"pos >= {self.min_tables - 1} AS essential")
 
     def _links(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
         """Enough verified links ``(a, b)`` between nodes to connect all candidates that match."""
@@ -110,7 +111,7 @@ class OrderMinHash:
         pairs = buckets.pivot_pairs(members).join(words.toDF("a", "of_a"), "a").join(words.toDF("b", "of_b"), "b")
         pivot_links = checkpoint(_matching(pairs, self.similarity))
 
-        unsettled = buckets.unsettled(members, pivot_links, self.block_rows)
+        unsettled = buckets.unsettled(members.where("essential").drop("essential"), pivot_links, self.block_rows)
         places = F.collect_list(F.struct(*(name for name in unsettled.columns if name != "node")))
         by_node = unsettled.groupBy("node").agg(places.alias("places")).join(words, "node")
         rows = by_node.select(
