@@ -20,6 +20,7 @@ def test_the_graph_finds_nine_in_ten_nearest_neighbours_and_survives_storage():
     graph = SmallWorld.build(vectors, 16, 48)
     assert [len(links) for links in graph.layers] == [3000, 187, 11]
     found, _ = SmallWorld.from_rows(vectors, 16, graph.to_rows()).search(queries, 48)
+    assert all(len(set(own)) == 48 for own in found)
     true = np.argsort(-queries @ vectors.T, axis=1)[:, :10]
     assert np.mean([len(set(own[:10]) & set(best)) for own, best in zip(found, true)]) >= 9
 

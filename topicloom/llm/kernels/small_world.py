@@ -163,6 +163,7 @@ class SmallWorld:
         offered = np.full((len(targets), width // 2), -1)
         closest = slot < offered.shape[1]
         offered[target[closest], slot[closest]] = sources[closest]
+        offered[(offered[:, :, None] == links[targets][:, None, :]).any(axis=2)] = -1
         merged = -np.sort(-np.hstack([links[targets], offered]), axis=1)
         links[targets] = merged[:, :width]
         crowded = merged[:, width] >= 0
