@@ -45,12 +45,14 @@ def test_splitting_never_changes_the_ids(name, texts):
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
-def test_texts_really_are_split_and_memory_stays_bounded(name, monkeypatch):
-    monkeypatch.setattr(encoder, "_MEMORY_BYTES", 20_000)
-    tokenizer, splitting = both(name)
+def test_texts_really_are_split_and_a_crowded_cache_changes_nothing(name, monkeypatch):
+    monkeypatch.setattr(encoder, "_SLOT_BITS", 6)
+    tokenizer, _ = both(name)
+    splitting = Encoder(tokenizer.to_str())
     for seed in range(6):
-        assert_same_ids(tokenizer, splitting, [Prose(seed).text(1000)])
-    assert 500 < len(splitting._segments) < 1500
+        alike = f"a a\0 {'a' * 14} {'a' * 15} {'a' * 15}{seed}"
+        assert_same_ids(tokenizer, splitting, [alike, Prose(seed, "ba ce di").text(60)])
+    assert np.count_nonzero(splitting._cached_counts) > 40
 
 
 def test_a_tokenizer_that_looks_across_boundaries_gets_whole_texts():

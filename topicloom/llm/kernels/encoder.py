@@ -8,10 +8,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from topicloom.kernels.arrays import list_lengths, list_values
-from topicloom.llm.kernels.texts import as_strings, by_bytes, from_bytes, to_bytes
+from topicloom.llm.kernels.texts import GOLDEN, as_strings, by_bytes, from_bytes, leading_bytes, mix, to_bytes
 
-_CALL_BYTES = 128 << 10
-_MEMORY_BYTES = 40 << 20
+_CALL_BYTES = 32 << 10
+
+# The cache has 2 ** 21 slots, each for one short segment and its ids.
+_SLOT_BITS = 21
+_CACHED_BYTES = 15
+_CACHED_IDS = 8
 
 _SPACES, _STOPS = " \n", ".,"
 
@@ -32,13 +36,28 @@ def _places_of(characters: str, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.any([data == byte for byte in characters.encode()], axis=0))
 
 
+def _first(counts: np.ndarray) -> np.ndarray:
+    """A mask of the first ``counts`` ids in rows of the cache."""
+    return np.tri(_CACHED_IDS + 1, _CACHED_IDS, -1, bool).take(counts, axis=0)
+
+
+def _keys(segments: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment's slot, and its first bytes and size as two numbers. These identify a short segment."""
+    data, bounds = to_bytes(segments)
+    padded, starts, sizes = data.tobytes() + bytes(16), bounds[:-1], np.diff(bounds)
+    head = leading_bytes(padded, starts, sizes)
+    rest = leading_bytes(padded, starts + 8, sizes - 8) << np.uint64(8) | np.minimum(sizes, 255).view(np.uint64)
+    slots = mix(head * GOLDEN + rest) >> np.uint64(64 - _SLOT_BITS)
+    return slots.view(np.int64), np.stack([head, rest], axis=1)
+
+
 class Encoder:
     """Gives the tokenizer's own ids for whole texts, without special tokens, truncation or padding.
 
     Texts are split where white space begins and where a stop or comma follows a letter. No token
     crosses these boundaries. That bounds the tokenizer's memory on long texts, and most segments
-    recur, so only new ones are encoded, in calls of equal bytes. A tokenizer that does look across
-    such boundaries gets whole texts.
+    recur, so a cache of fixed size answers them. The others are encoded in calls of equal bytes. A
+    tokenizer that does look across such boundaries gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -53,27 +72,38 @@ class Encoder:
         whole, in_segments = self._encode(probe), self._encode(self._split(probe)[0])
         self._may_split = not straddling and whole.flatten().equals(in_segments.flatten())
 
-        self._segments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-        self._recurred = np.zeros(0, bool)
-
-    def count(self, texts: pa.LargeStringArray) -> np.ndarray:
-        """The number of tokens in each text."""
-        return self._totals(*self._look_up(texts))
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._cached_keys = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
+        self._cached_counts = np.zeros(1 << _SLOT_BITS, np.uint8)
+        self._cached_ids = np.zeros((1 << _SLOT_BITS, _CACHED_IDS), id_type)
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens in each text, and all their ids end to end."""
-        entries, bounds = self._look_up(texts)
-        return self._totals(entries, bounds), list_values(self._ids.take(entries))
-
-    def _totals(self, entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(list_lengths(self._ids)[entries]))[bounds])
-
-    def _make_room(self) -> None:
-        """Forget the segments that have not recurred since room was last made."""
-        while self._segments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._segments, self._ids = self._segments.filter(self._recurred), self._ids.filter(self._recurred)
-            self._recurred = np.zeros(len(self._segments), bool)
+        segments, bounds = self._split(texts)
+        slots, keys = _keys(segments)
+        same = self._cached_keys.take(slots, axis=0) == keys
+        known = same[:, 0] & same[:, 1]
+        new = pc.dictionary_encode(segments.filter(~known))
+        new_ids = self._encode(new.dictionary)
+        of_others = new_ids.take(new.indices)
+
+        counts = self._cached_counts[slots].astype(np.int64)
+        counts[~known] = list_lengths(of_others)
+        ids, from_cache = np.empty(counts.sum(), np.uint32), np.repeat(known, counts)
+        ids[from_cache] = self._cached_ids.take(slots[known], axis=0)[_first(counts[known])]
+        ids[~from_cache] = list_values(of_others)
+        self._remember(new.dictionary, new_ids)
+        return np.diff(np.append(0, np.cumsum(counts))[bounds]), ids
+
+    def _remember(self, segments: pa.LargeStringArray, ids: pa.LargeListArray) -> None:
+        """Put short segments into their slots, in place of what was there."""
+        (slots, keys), counts = _keys(segments), list_lengths(ids)
+        short = np.flatnonzero((pc.binary_length(segments).to_numpy() <= _CACHED_BYTES) & (counts <= _CACHED_IDS))
+        slots, one_each = np.unique(slots[short], return_index=True)
+        chosen, rows = short[one_each], np.zeros((len(slots), _CACHED_IDS), self._cached_ids.dtype)
+        rows[_first(counts[chosen])] = list_values(ids.take(chosen))
+        self._cached_keys[slots], self._cached_counts[slots] = keys[chosen], counts[chosen]
+        self._cached_ids[slots] = rows
 
     def _split(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The segments of all texts, and the bounds between the texts among them."""
@@ -96,16 +126,3 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32())))
         return pa.concat_arrays(parts)
-
-    def _look_up(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each segment's entry among the remembered ones, and the bounds between the texts."""
-        self._make_room()
-        segments, bounds = self._split(texts)
-        known = len(self._segments)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._segments, segments]))
-        entries = coded.indices.to_numpy()
-        recurred = np.bincount(entries) > 1
-        recurred[:known] |= self._recurred
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
-        self._segments, self._ids, self._recurred = coded.dictionary, ids, recurred
-        return entries[known:], bounds

@@ -46,6 +46,12 @@ def by_bytes(texts: ArrowColumn, budget: int) -> Iterator[tuple[slice, pa.LargeS
     return ((rows, texts[rows]) for rows in chunks(pc.binary_length(texts).to_numpy(), budget))
 
 
+def leading_bytes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight of ``sizes`` bytes from each start, as one number. Eight bytes must follow every start."""
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return octets[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values in place, one to one."""
     values ^= values >> np.uint64(32)
@@ -85,11 +91,10 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word, read eight bytes at a time."""
-        octets = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
 
         def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
             salt = (remaining + (seed << 40)).view(np.uint64) * GOLDEN
-            return mix(mix(octets[starts] & _LOW_BYTES[np.minimum(remaining, 8)]) + salt)
+            return mix(mix(leading_bytes(self._bytes, starts, remaining)) + salt)
 
         hashes = hashed(self._starts, self._sizes)
         long = np.flatnonzero(self._sizes > 8)

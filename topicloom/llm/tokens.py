@@ -18,7 +18,7 @@ from topicloom.limits import BROADCAST_BYTES
 from topicloom.llm.kernels.encoder import Encoder
 from topicloom.llm.kernels.texts import by_bytes
 
-BATCH_BYTES = 7 << 20
+BATCH_BYTES = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,7 +56,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, batch_bytes: int = BATCH_
 
     @F.arrow_udf("long")
     def token_counts(texts: pa.Array) -> pa.Array:
-        counts = [definition.value.encoder.count(batch) for _, batch in by_bytes(texts, batch_bytes)]
+        counts = [definition.value.encoder.encode(batch)[0] for _, batch in by_bytes(texts, batch_bytes)]
         return pa.array(np.concatenate(counts), pa.int64())
 
     return documents.withColumn("n_tokens", token_counts("text"))
