@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint, share
 from topicloom.kernels.arrays import from_matrix, run_starts
-from topicloom.llm.documents import document_key, unpacked, with_findings
+from topicloom.llm.documents import document_key, limit_text_batches, unpacked, with_findings
 from topicloom.llm.kernels.spaced_seeds import seed_hashes
 from topicloom.llm.kernels.texts import CACHE_BYTES, Words, by_bytes
 
@@ -147,5 +147,6 @@ class SpacedSeeds:
                     if found := list(seeds_of(batch["key"][rows], Words.normalized(part))):
                         yield pa.concat_batches(found)
 
+        limit_text_batches(texts.sparkSession)
         key = texts.schema["key"].dataType.simpleString()
         return texts.mapInArrow(scan, f"key {key}, start long, seed long, tokens array<long>")

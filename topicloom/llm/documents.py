@@ -1,10 +1,21 @@
-"""Telling documents apart, and carrying a caller's columns through an operator."""
+"""What operators on documents share: keys, batch sizes, and carrying a caller's columns along."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MiB at a time, unless the session chooses a size itself.
+
+    Documents fill the default batches of 64 MiB, and both processes keep copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 << 20)
+
 
 def digest(value: Column | str) -> Column:
     """A 128-bit hash, wide enough to stand for a value among trillions of others."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, share
-from topicloom.llm.documents import packed, unpacked
+from topicloom.llm.documents import limit_text_batches, packed, unpacked
 from topicloom.llm.kernels.byte_network import ByteNetwork, cut_windows
 from topicloom.llm.kernels.texts import as_strings, by_bytes
 from topicloom.llm.ranks import fraction
@@ -70,6 +70,7 @@ def fit_language_model(
 
 
 def _with_prediction(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    limit_text_batches(documents.sparkSession)
     shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("language string, score double")

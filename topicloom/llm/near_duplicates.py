@@ -12,7 +12,7 @@ from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.kernels.arrays import ArrowColumn, list_lengths, list_values, owners, to_lists
 from topicloom.llm import buckets
 from topicloom.llm.components import connected_components
-from topicloom.llm.documents import digest, document_key, packed, unpacked, with_findings
+from topicloom.llm.documents import digest, document_key, limit_text_batches, packed, unpacked, with_findings
 from topicloom.llm.kernels.alignment import are_similar, spanning_matches
 from topicloom.llm.kernels.order_minhash import sketch
 from topicloom.llm.kernels.texts import CACHE_BYTES, Words, by_bytes
@@ -72,6 +72,7 @@ class OrderMinHash:
 
     def _classes(self, documents: DataFrame) -> DataFrame:
         """For each ``document``: its number of ``rows``, its class's ``keeper`` and the ``class_size`` in rows."""
+        limit_text_batches(documents.sparkSession)
         sketches = _sketches("text", self.shingle_words, self.minima, self.tables)
         node = digest(F.coalesce("text", F.lit("")))
         columns = document_key().alias("document"), node.alias("node"), sketches.alias("sketch")

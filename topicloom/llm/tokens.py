@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topicloom.cluster import share
 from topicloom.kernels.arrays import owners, places
 from topicloom.limits import BROADCAST_BYTES
+from topicloom.llm.documents import limit_text_batches
 from topicloom.llm.kernels.encoder import Encoder
 from topicloom.llm.kernels.texts import by_bytes
 
@@ -40,6 +41,7 @@ class _Definition:
 def _shared_definition(spark: SparkSession, path: str) -> Broadcast[_Definition]:
     if Path(path).stat().st_size > BROADCAST_BYTES.of(spark):
         raise ValueError(f"{path} is larger than {BROADCAST_BYTES.key}")
+    limit_text_batches(spark)
     return share(spark, _Definition(Path(path).read_text(encoding="utf-8")))
 
 
