@@ -19,6 +19,7 @@ VOTERS = (1 << _COUNTER_BITS) - 1
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 _TILE_ROWS = 256
+_BITS_APART_PER_BLOCK = 4
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -79,12 +80,12 @@ def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataF
     return spelled.where((F.col("of_a") == F.col("of_b")) | (distance >= 0)).select("a", "b")
 
 
-def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, blocks: int) -> DataFrame:
     """The ``place`` of each distinct line that is linked, at any remove, to an earlier one."""
-    blocks = distinct.select("hash", "check", "first", F.posexplode("simhash").alias("block", "bits"))
-    blocks = blocks.select("hash", "check", "first", F.expr("bits | shiftleft(bigint(block), 56) as bucket"))
-    shared = broadcast_if_small(buckets.shared_buckets(blocks).select("bucket"))
-    members = buckets.with_pivots(blocks.join(shared, "bucket").select("bucket", F.col("first").alias("node")))
+    entries = distinct.select("first", "simhash", F.posexplode("simhash").alias("block", "bits"))
+    entries = entries.selectExpr("first AS node", "simhash", "bits | shiftleft(bigint(block), 56) AS bucket")
+    shared = broadcast_if_small(buckets.shared_buckets(entries).select("bucket"))
+    members = buckets.with_pivots(entries.join(shared, "bucket"))
 
     # One character stands for each word, so that the built-in edit distance counts words.
     characters = F.transform(word_symbols(F.col("line")), lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
@@ -94,11 +95,13 @@ def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float) -> Da
 
     pivot_links = checkpoint(_similar(buckets.pivot_pairs(members), spellings, similarity))
     tiles = buckets.tiled(checkpoint(buckets.unsettled(members, pivot_links, _TILE_ROWS)))
+    tile = ["bucket", "left", "right"]
     left, right = (
-        tiles.where(F.col("block") == F.col(side)).select("bucket", "left", "right", F.col("node").alias(end))
+        tiles.where(F.col("block") == F.col(side)).selectExpr(*tile, f"node AS {end}", f"simhash AS of_{end}")
         for side, end in (("left", "a"), ("right", "b"))
     )
-    met = left.join(right, ["bucket", "left", "right"]).where("left < right or a < b")
+    differing_bits = sum(F.expr(f"bit_count(of_a[{block}] ^ of_b[{block}])") for block in range(blocks))
+    met = left.join(right, tile).where(differing_bits <= _BITS_APART_PER_BLOCK * blocks).where("left < right or a < b")
     rest = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     groups = checkpoint(connected_components(pivot_links.union(_similar(rest, spellings, similarity))))
@@ -109,11 +112,12 @@ def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float) -> Da
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: int = 6) -> DataFrame:
     """Remove from ``text`` every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds and are normalised by :func:`word_symbols`. Two are compared if their
-    SimHashes agree in one of ``blocks`` blocks of 32 bits. By the pigeonhole principle, that includes
-    all pairs fewer than ``blocks`` bits apart; beyond that, the chance falls with the share of words
-    changed. They are linked if their edit distance in words is at most ``1 - similarity`` of the longer
-    one. Of each connected group, the first occurrence by ``doc_id`` and line number stays.
+    Lines end at line feeds and are normalised by :func:`word_symbols`. Their SimHashes have ``blocks``
+    blocks of 32 bits. Two lines are always compared if they agree in a block and in 7/8 of all bits.
+    By the pigeonhole principle, that includes all pairs fewer than ``blocks`` bits apart; beyond that,
+    the chance falls with the share of words changed. They are linked if their edit distance in words
+    is at most ``1 - similarity`` of the longer one. Of each connected group, the first occurrence by
+    ``doc_id`` and line number stays.
 
     Lines without a letter or digit always stay, and kept lines are unchanged. Every row is returned.
     A null text stays null and, like an empty one, has no lines. Null ids come last, and a hash of the
@@ -130,7 +134,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: i
 
     repeated = distinct.where("repeated").select("hash", "check", "first")
     copies = lines.join(repeated, ["hash", "check"]).where(F.col("place") != F.col("first")).select("place")
-    dropped = copies.union(_near_copies(lines, distinct, similarity))
+    dropped = copies.union(_near_copies(lines, distinct, similarity, blocks))
     findings = dropped.groupBy("place.document").agg(F.collect_set("place.number").alias("dropped"))
 
     text, gone = F.col("row.text"), F.coalesce("dropped", F.array())
