@@ -63,6 +63,14 @@ def test_the_first_of_each_group_stays_as_when_all_pairs_in_a_block_are_compared
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
+def test_very_long_lines_match_after_few_edits_or_one_large_one(spark):
+    words = "".join(chr(0x10000 + place) for place in range(200_000))
+    spellings = [words, f"x{words}", words[:3000], words[500:3000], words[700:3000]]
+    pairs = spark.createDataFrame([(0, 1), (2, 3), (2, 4)], "a int, b int")
+    found = fuzzy_lines._similar(pairs, spark.createDataFrame(enumerate(spellings), "node int, spelling string"), 0.8)
+    assert_rows(found, [(0, 1), (2, 3)])
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_nulls_repeats_and_other_columns(table):
     rows = [(None, "a b\nown"), (1, "a b\n\nA, B.\n"), (2, None), (3, ""), (4, "c\nc"), (4, "c\nc"), (5, "c"), (5, "d")]

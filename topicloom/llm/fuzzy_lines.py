@@ -19,6 +19,7 @@ VOTERS = (1 << _COUNTER_BITS) - 1
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 _TILE_ROWS = 256
+_PIECE_WORDS = 512
 _BITS_APART_PER_BLOCK = 4
 
 
@@ -75,9 +76,17 @@ def with_simhash(lines: DataFrame, blocks: int) -> DataFrame:
 def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of nodes ``(a, b)`` whose lines are within the edit distance allowed."""
     spelled = pairs.join(spellings.toDF("a", "of_a"), "a").join(spellings.toDF("b", "of_b"), "b")
-    allowed = F.floor(F.greatest(F.length("of_a"), F.length("of_b")) * (1 - similarity) + 1e-9).cast("int")
-    distance = F.call_function("levenshtein", F.col("of_a"), F.col("of_b"), allowed)
-    return spelled.where((F.col("of_a") == F.col("of_b")) | (distance >= 0)).select("a", "b")
+    one, other = F.col("of_a"), F.col("of_b")
+    longer = F.greatest(F.length(one), F.length(other))
+    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+
+    def with_piece(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(F.substring(one, start, _PIECE_WORDS), F.substring(other, start, _PIECE_WORDS))
+
+    # The full distance takes quadratic time. For long lines, its sum over pieces is a fast upper bound.
+    piecewise = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), with_piece)
+    surely_close = (one == other) | ((longer > _PIECE_WORDS) & (piecewise <= allowed))
+    return spelled.where(surely_close | (F.call_function("levenshtein", one, other, allowed) >= 0)).select("a", "b")
 
 
 def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, blocks: int) -> DataFrame:
