@@ -63,12 +63,12 @@ def assert_close_to_exact(result, exact, queries, archive):
 
 
 @pytest.fixture
-def in_any_key_ranges(spark, folder, configure):
-    """Runs a query in one key range per order and in very many, and gives the rows that both must have."""
+def in_any_key_ranges(spark, folder, tables, configure):
+    """Runs a query in one key range per order and in five, and gives the rows that both must have."""
 
     def run(query):
         whole = query(spark, folder).collect()
-        configure(CELL_ROWS.key, 30)
+        configure(CELL_ROWS.key, len(tables.archive) // 5)
         assert_rows(query(spark, folder), whole)
         return whole
 

@@ -114,16 +114,18 @@ def test_a_saved_model_scores_exactly_like_the_trained_one(spark, sample, tables
     assert as_mixtures(result, "weight_after")[1] == before
 
 
-class TestContinuedTraining:
-    """Training on from the stored model equals expectation-maximization on dense arrays."""
+@pytest.fixture(scope="module")
+def counts(documents):
+    return np.array([[document[term] for term in TERMS] for document in documents.values()])
+
+
+@pytest.fixture(scope="module")
+def iterations(counts, tables):
+    return list(islice(brute_force.em_iterations(counts, tables.weights.T), 20))
 
-    @pytest.fixture(scope="class")
-    def counts(self, documents):
-        return np.array([[document[term] for term in TERMS] for document in documents.values()])
 
-    @pytest.fixture(scope="class")
-    def iterations(self, counts, tables):
-        return list(islice(brute_force.em_iterations(counts, tables.weights.T), 20))
+class TestContinuedTraining:
+    """Training on from the stored model equals expectation-maximization on dense arrays."""
 
     def test_topics(self, spark, sample, iterations):
         masses, _, _ = iterations[-1]
