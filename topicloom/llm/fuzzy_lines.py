@@ -91,10 +91,11 @@ def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataF
 
 def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, blocks: int) -> DataFrame:
     """The ``place`` of each distinct line that is linked, at any remove, to an earlier one."""
-    entries = distinct.select("first", "simhash", F.posexplode("simhash").alias("block", "bits"))
-    entries = entries.selectExpr("first AS node", "simhash", "bits | shiftleft(bigint(block), 56) AS bucket")
+    entries = distinct.select("hash", F.posexplode("simhash").alias("block", "bits"))
+    entries = entries.selectExpr("hash", "bits | shiftleft(bigint(block), 56) AS bucket")
     shared = broadcast_if_small(buckets.shared_buckets(entries).select("bucket"))
-    members = buckets.with_pivots(entries.join(shared, "bucket"))
+    members = distinct.join(broadcast_if_small(entries.join(shared, "bucket")), "hash")
+    members = buckets.with_pivots(members.selectExpr("bucket", "first AS node", "simhash"))
 
     # One character stands for each word, so that the built-in edit distance counts words.
     characters = F.transform(word_symbols(F.col("line")), lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
