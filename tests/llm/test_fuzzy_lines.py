@@ -74,11 +74,12 @@ def test_very_long_lines_match_after_few_edits_or_one_large_one(spark):
 @pytest.mark.usefixtures("nothing_fits")
 def test_nulls_repeats_and_other_columns(table):
     rows = [(None, "a b\nown"), (1, "a b\n\nA, B.\n"), (2, None), (3, ""), (4, "c\nc"), (4, "c\nc"), (5, "c"), (5, "d")]
-    documents = table(rows)
+    documents = table(rows + [(6, "e f\nE, F")] * 3000 + [(7, "again\n" * 100_000)])
     cleaned = drop_repeated_lines(documents)
     assert cleaned.columns == [*documents.columns, "n_lines", "n_removed"]
     expected = [(None, "own", 2, 1), (1, "a b\n\n", 4, 1), (2, None, 0, 0), (3, "", 0, 0)]
     expected += [(4, "c", 2, 1), (4, "c", 2, 1), (5, "", 1, 1), (5, "d", 1, 0)]
+    expected += [(6, "e f", 2, 1)] * 3000 + [(7, "again\n", 100_001, 99_999)]
     expected = [(*row, "extra") for row in expected]
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed", "lines"), expected)
 

@@ -101,7 +101,7 @@ def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, block
     characters = F.transform(word_symbols(F.col("line")), lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
     spelling = F.decode(F.unhex(F.array_join(characters, "")), "UTF-32")
     wanted = broadcast_if_small(members.select(F.col("node").alias("place")).distinct())
-    spellings = checkpoint(lines.join(wanted, "place").select("place", spelling.alias("spelling")))
+    spellings = checkpoint(lines.join(wanted, "place").select("place", spelling.alias("spelling")).distinct())
 
     pivot_links = checkpoint(_similar(buckets.pivot_pairs(members), spellings, similarity))
     tiles = buckets.tiled(checkpoint(buckets.unsettled(members, pivot_links, _TILE_ROWS)))
