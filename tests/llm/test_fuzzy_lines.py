@@ -6,29 +6,59 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, physical_plan
 from tests.llm.made_up import Prose, lowest_reachable, plain_words, similar
 from topicloom.llm import fuzzy_lines
-from topicloom.llm.fuzzy_lines import VOTERS, drop_repeated_lines, with_simhash, word_symbols
+from topicloom.llm.fuzzy_lines import NO_QUORUM, QUORUM, VOTERS, drop_repeated_lines, with_simhash, word_symbols
 
 
 def simhashes(spark, lines):
     rows = spark.createDataFrame([(line, line) for line in set(lines)], "key string, line string")
-    return dict(with_simhash(rows.coalesce(1), 6).collect())
+    return dict(with_simhash(rows.coalesce(1), 4).collect())
+
+
+def share_a_bucket(one, other):
+    return one == other or any(bits == others and not bits & NO_QUORUM for bits, others in zip(one, other))
 
 
 def test_each_bit_is_the_majority_vote_of_the_words(spark):
     prose = Prose()
     lines = [prose.text(count) for count in (1, 2, 3, 10, VOTERS, 3000)]
     voters = F.slice(F.sort_array(F.array_distinct(word_symbols(F.col("line")))), 1, VOTERS)
+    # Classes 0 and 3 abstain in the third block.
+    voters = F.filter(voters, lambda symbol: (symbol % 4).isin(1, 2))
     ballots = spark.createDataFrame([(line,) for line in lines], "line string").select(
         "line", F.transform(voters, lambda symbol: F.xxhash64(F.lit(2), symbol))
     )
     found = simhashes(spark, lines)
     for line, hashes in ballots.collect():
+        assert bool(found[line][2] & NO_QUORUM) == (len(hashes) < QUORUM)
         for counter in range(8):
             for shift in range(4):
                 votes = sum(value >> 7 * counter + shift & 1 for value in hashes)
                 assert found[line][2] >> 7 * counter + 6 - shift & 1 == (2 * votes > len(hashes))
 
 
+def test_one_word_replaced_or_left_out_always_leaves_a_block_as_it_was(spark):
+    prose = Prose()
+    originals = [prose.text(count) for count in (5, 10, 20, 60, 1000) for _ in range(40)]
+    pairs = [(line, prose.changed(line, [3])) for line in originals]
+    pairs += [(line, line.partition(" ")[2]) for line in originals]
+    blocks = simhashes(spark, [line for pair in pairs for line in pair])
+    assert all(any(map(int.__eq__, blocks[one], blocks[other])) for one, other in pairs)
+
+
+def test_short_lines_with_one_word_replaced_go_and_filled_in_forms_stay(table):
+    prose, texts = Prose(), {}
+    for count in (10, 20, 60):
+        lines = [prose.text(count) for _ in range(300)]
+        texts[count] = "\n".join(lines + [prose.changed(line, [3]) for line in lines])
+    form = prose.text(9)
+    texts[0] = "\n".join(f"{form} a{number} b{number} c{number}" for number in range(3000))
+    han = "".join(chr(0x4E00 + 7 * place) for place in range(40))
+    texts[1] = f"{han}\n{han[:9]}，{han[10:]}。\n{han[::-1]}"
+    removed = dict(drop_repeated_lines(table(texts.items())).select("doc_id", "n_removed").collect())
+    assert removed[0] == 0 and removed[1] == 1
+    assert removed[10] >= 210 and removed[20] >= 294 and removed[60] == 300
+
+
 def test_the_first_of_each_group_stays_as_when_all_pairs_in_a_block_are_compared(spark, table, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "_TILE_ROWS", 4)
     prose = Prose()
@@ -47,7 +77,7 @@ def test_the_first_of_each_group_stays_as_when_all_pairs_in_a_block_are_compared
     links = [
         (one, other)
         for one, other in combinations(worded, 2)
-        if any(map(int.__eq__, blocks[lines[one]], blocks[lines[other]]))
+        if share_a_bucket(blocks[lines[one]], blocks[lines[other]])
         and similar(plain_words(lines[one]), plain_words(lines[other]))
     ]
     first = lowest_reachable(worded, links)
@@ -67,7 +97,8 @@ def test_very_long_lines_match_after_few_edits_or_one_large_one(spark):
     words = "".join(chr(0x10000 + place) for place in range(200_000))
     spellings = [words, f"x{words}", words[:3000], words[500:3000], words[700:3000]]
     pairs = spark.createDataFrame([(0, 1), (2, 3), (2, 4)], "a int, b int")
-    found = fuzzy_lines._similar(pairs, spark.createDataFrame(enumerate(spellings), "node int, spelling string"), 0.8)
+    lines = spark.createDataFrame(enumerate(spellings), "node int, words string")
+    found = fuzzy_lines._similar(pairs, lines.select("node", F.array("words", "words")), 0.8)
     assert_rows(found, [(0, 1), (2, 3)])
 
 

@@ -1,5 +1,10 @@
 """Keeping one occurrence of every group of equal or nearly equal lines. All in Spark SQL."""
 
+from functools import reduce
+from itertools import combinations
+from math import comb
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +14,9 @@ from topicloom.llm import buckets
 from topicloom.llm.components import connected_components
 from topicloom.llm.documents import document_key, unpacked, with_findings
 
+# Two words share a symbol once in a million times, so a link must hold under each of two hashes.
 _SYMBOL_BITS = 20
+_SPELLINGS = 2
 
 # Eight counters of votes share one 64-bit sum, and four such sums make one block of the SimHash.
 _COUNTER_BITS = 7
@@ -17,10 +24,20 @@ _COUNTERS_PER_SUM = 8
 _SUMS_PER_BLOCK = 4
 VOTERS = (1 << _COUNTER_BITS) - 1
 
+# Unrelated lines would agree in a block of fewer voters than this. A spare bit marks such a block.
+QUORUM = 4
+NO_QUORUM = 1
+
+# A bucket has the number of its block above the block's bits.
+_BLOCK_SHIFT = _COUNTER_BITS * _COUNTERS_PER_SUM
+
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
+# Kana and Han, which are written without spaces.
+_UNSPACED = r"ぁ-ヺ㐀-鿿"
+_WORD = f"[[^{_UNSPACED}]&&{_WORD_CHARACTER}]+|[{_UNSPACED}]"
 _TILE_ROWS = 256
 _PIECE_WORDS = 512
-_BITS_APART_PER_BLOCK = 4
+_BITS_APART_PER_BLOCK = 8
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -35,48 +52,83 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def word_symbols(line: Column) -> Column:
-    """A line's normal form: its runs of letters and digits in lower case, each hashed to a symbol."""
-    words = F.regexp_extract_all(F.lower(line), F.lit(f"{_WORD_CHARACTER}+"), 0)
-    return F.transform(words, lambda word: F.shiftrightunsigned(F.hash(word), 32 - _SYMBOL_BITS))
+def word_symbols(line: Column, variant: int = 0) -> Column:
+    """A line's normal form: its words in lower case, each hashed to a symbol by one ``variant`` of the hash.
+
+    A word is a run of letters and digits, or one Han or kana character.
+    """
+    words = F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+    shift, mask = variant * _SYMBOL_BITS, (1 << _SYMBOL_BITS) - 1
+    return F.transform(words, lambda word: F.shiftright(F.xxhash64(word), shift).bitwiseAND(mask).cast("int"))
+
+
+def _spelling(line: Column) -> Column:
+    """A string per variant, in which a character stands for a word, so that the built-in distance counts words."""
+
+    def spelled(variant: int) -> Column:
+        characters = F.transform(word_symbols(line, variant), lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(characters, "")), "UTF-32")
+
+    return F.array(*map(spelled, range(_SPELLINGS)))
 
 
-def with_simhash(lines: DataFrame, blocks: int) -> DataFrame:
+def with_simhash(lines: DataFrame, word_classes: int) -> DataFrame:
     """Replace ``line`` by ``simhash``, an array of blocks. The other columns must identify the row.
 
-    Each bit is the majority vote of the line's distinct words. A line with more than ``VOTERS`` of them
-    is represented by its lowest symbols, which come from all over it and which similar lines share.
-    Rows that are already partitioned by some of the other columns are not shuffled.
+    Each bit is a majority vote of the line's distinct words. Words are hashed into ``word_classes``
+    classes, and for every two classes there is a block in which they abstain. Replacing a word
+    touches at most two classes, so it always leaves a block as it was.
+
+    A line with more than ``VOTERS`` distinct words is represented by its lowest symbols, which come
+    from all over it and which similar lines share. Rows that are already partitioned by some of the
+    other columns are not shuffled.
     """
     keys = [name for name in lines.columns if name != "line"]
     words = with_column_once(lines, "symbols", F.array_distinct(word_symbols(F.col("line"))))
     lowest = F.when(F.size("symbols") > VOTERS, F.slice(F.sort_array("symbols"), 1, VOTERS))
     voters = words.select(*keys, F.explode_outer(lowest.otherwise(F.col("symbols"))).alias("symbol"))
-    ballots = voters.selectExpr(*keys, *(f"xxhash64({block}, symbol) as bits_{block}" for block in range(blocks)))
+    abstaining = list(combinations(range(word_classes), 2))
+    blocks = range(len(abstaining))
+    weights = [f"(shiftright({~(1 << one | 1 << other)}, symbol % {word_classes}) & 1)" for one, other in abstaining]
+    ballots = voters.selectExpr(
+        *keys,
+        *(f"{weights[block]} as weight_{block}" for block in blocks),
+        *(f"{weights[block]} * xxhash64({block}, symbol) as bits_{block}" for block in blocks),
+    )
 
     ones = sum(1 << counter * _COUNTER_BITS for counter in range(_COUNTERS_PER_SUM))
     shifts = range(_SUMS_PER_BLOCK)
     votes = ballots.groupBy(*keys).agg(
-        # Adding this sets a counter's top bit just when more than half of the words voted for it.
-        F.expr(f"({VOTERS // 2} - count(*) div 2) * {ones} as carry"),
+        *(F.expr(f"sum(weight_{block}) as voters_{block}") for block in blocks),
         *(
             F.expr(f"sum(shiftright(bits_{block}, {shift}) & {ones}) as votes_{block}_{shift}")
-            for block in range(blocks)
+            for block in blocks
             for shift in shifts
         ),
     )
 
     def majorities(block: int) -> str:
-        top_bits = ones << _COUNTER_BITS - 1
-        return " | ".join(f"shiftright((votes_{block}_{shift} + carry) & {top_bits}, {shift})" for shift in shifts)
+        # The carry sets a counter's top bit just when more than half of the voters were for it.
+        carry, top_bits = f"({VOTERS // 2} - voters_{block} div 2) * {ones}", ones << _COUNTER_BITS - 1
+        bits = (f"shiftright((votes_{block}_{shift} + {carry}) & {top_bits}, {shift})" for shift in shifts)
+        return " | ".join([*bits, f"if(voters_{block} < {QUORUM}, {NO_QUORUM}, 0)"])
 
-    return votes.selectExpr(*keys, f"array({', '.join(map(majorities, range(blocks)))}) as simhash")
+    return votes.selectExpr(*keys, f"array({', '.join(map(majorities, blocks))}) as simhash")
 
 
-def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of nodes ``(a, b)`` whose lines are within the edit distance allowed."""
-    spelled = pairs.join(spellings.toDF("a", "of_a"), "a").join(spellings.toDF("b", "of_b"), "b")
-    one, other = F.col("of_a"), F.col("of_b")
+def _buckets(blocks: int) -> Column:
+    """A bucket for each block of ``simhash``. The whole SimHash stands in for blocks without a quorum."""
+
+    def bucket(block: int) -> Column:
+        bits = F.col("simhash")[block]
+        whole = F.shiftrightunsigned(F.xxhash64("simhash"), 64 - _BLOCK_SHIFT) + (blocks << _BLOCK_SHIFT)
+        return F.when(bits.bitwiseAND(NO_QUORUM) == 0, bits + (block << _BLOCK_SHIFT)).otherwise(whole)
+
+    return F.array_distinct(F.array(*map(bucket, range(blocks))))
+
+
+def _are_close(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two strings are within the edit distance allowed."""
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
 
@@ -86,53 +138,77 @@ def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataF
     # The full distance takes quadratic time. For long lines, its sum over pieces is a fast upper bound.
     piecewise = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), with_piece)
     surely_close = (one == other) | ((longer > _PIECE_WORDS) & (piecewise <= allowed))
-    return spelled.where(surely_close | (F.call_function("levenshtein", one, other, allowed) >= 0)).select("a", "b")
+    return surely_close | (F.call_function("levenshtein", one, other, allowed) >= 0)
+
+
+def _are_similar(one: Column, other: Column, similarity: float) -> Column:
+    return reduce(and_, (_are_close(one[variant], other[variant], similarity) for variant in range(_SPELLINGS)))
+
+
+def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of nodes ``(a, b)`` whose lines are similar."""
+    spelled = pairs.join(spellings.toDF("a", "of_a"), "a").join(spellings.toDF("b", "of_b"), "b")
+    return spelled.where(_are_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
+
+
+def _similar_in_tiles(tiles: DataFrame, similarity: float, blocks: int) -> DataFrame:
+    """The links ``(a, b)`` of each tile. They are verified inside the join, so no other pair is ever written."""
+    tile = ["bucket", "left", "right"]
+    left, right = (
+        tiles.where(F.col("block") == F.col(side)).selectExpr(
+            *tile, f"node AS {end}", f"simhash AS bits_{end}", f"spelling AS of_{end}"
+        )
+        for side, end in (("left", "a"), ("right", "b"))
+    )
+    differing_bits = sum(F.expr(f"bit_count(bits_a[{block}] ^ bits_b[{block}])") for block in range(blocks))
+    met_earlier = " or ".join(
+        f"(shiftright(bucket, {_BLOCK_SHIFT}) > {block} and bits_a[{block}] = bits_b[{block}] "
+        f"and (bits_a[{block}] & {NO_QUORUM}) = 0)"
+        for block in range(blocks)
+    )
+    due = F.expr(f"(left < right or a < b) and not ({met_earlier})")
+    near = differing_bits <= _BITS_APART_PER_BLOCK * blocks
+    similar = _are_similar(F.col("of_a"), F.col("of_b"), similarity)
+    return left.join(right, tile).where(near & due & similar).select("a", "b")
 
 
 def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, blocks: int) -> DataFrame:
     """The ``place`` of each distinct line that is linked, at any remove, to an earlier one."""
-    entries = distinct.select("hash", F.posexplode("simhash").alias("block", "bits"))
-    entries = entries.selectExpr("hash", "bits | shiftleft(bigint(block), 56) AS bucket")
+    entries = distinct.select("hash", F.explode(_buckets(blocks)).alias("bucket"))
     shared = broadcast_if_small(buckets.shared_buckets(entries).select("bucket"))
     members = distinct.join(broadcast_if_small(entries.join(shared, "bucket")), "hash")
     members = buckets.with_pivots(members.selectExpr("bucket", "first AS node", "simhash"))
 
-    # One character stands for each word, so that the built-in edit distance counts words.
-    characters = F.transform(word_symbols(F.col("line")), lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
-    spelling = F.decode(F.unhex(F.array_join(characters, "")), "UTF-32")
     wanted = broadcast_if_small(members.select(F.col("node").alias("place")).distinct())
-    spellings = checkpoint(lines.join(wanted, "place").select("place", spelling.alias("spelling")).distinct())
+    spellings = lines.join(wanted, "place").select("place", _spelling(F.col("line")))
+    spellings = checkpoint(spellings.toDF("node", "spelling").distinct())
 
     pivot_links = checkpoint(_similar(buckets.pivot_pairs(members), spellings, similarity))
-    tiles = buckets.tiled(checkpoint(buckets.unsettled(members, pivot_links, _TILE_ROWS)))
-    tile = ["bucket", "left", "right"]
-    left, right = (
-        tiles.where(F.col("block") == F.col(side)).selectExpr(*tile, f"node AS {end}", f"simhash AS of_{end}")
-        for side, end in (("left", "a"), ("right", "b"))
-    )
-    differing_bits = sum(F.expr(f"bit_count(of_a[{block}] ^ of_b[{block}])") for block in range(blocks))
-    met = left.join(right, tile).where(differing_bits <= _BITS_APART_PER_BLOCK * blocks).where("left < right or a < b")
-    rest = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    unsettled = checkpoint(buckets.unsettled(members, pivot_links, _TILE_ROWS).join(spellings, "node"))
+    other_links = _similar_in_tiles(buckets.tiled(unsettled), similarity, blocks)
 
-    groups = checkpoint(connected_components(pivot_links.union(_similar(rest, spellings, similarity))))
+    groups = checkpoint(connected_components(pivot_links.union(other_links)))
     earliest = groups.groupBy("component").agg(F.min("node").alias("node"))
     return groups.join(earliest, "node", "left_anti").select(F.col("node").alias("place"))
 
 
-def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: int = 6) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, word_classes: int = 4) -> DataFrame:
     """Remove from ``text`` every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds and are normalised by :func:`word_symbols`. Their SimHashes have ``blocks``
-    blocks of 32 bits. Two lines are always compared if they agree in a block and in 7/8 of all bits.
-    By the pigeonhole principle, that includes all pairs fewer than ``blocks`` bits apart; beyond that,
-    the chance falls with the share of words changed. They are linked if their edit distance in words
-    is at most ``1 - similarity`` of the longer one. Of each connected group, the first occurrence by
-    ``doc_id`` and line number stays.
+    Lines end at line feeds and are normalised by :func:`word_symbols`. Their SimHashes have a block of
+    32 bits for every two ``word_classes``, so six by default. Two lines are always compared if they
+    agree in all blocks, or else in 3/4 of all bits and in a block that ``QUORUM`` words voted on. By
+    the pigeonhole principle, they agree in a block if they are one word apart, or fewer bits apart
+    than there are blocks; beyond that, the chance falls with the share of words changed. They are
+    linked if their edit distance in words is at most ``1 - similarity`` of the longer one. Of each
+    connected group, the first occurrence by ``doc_id`` and line number stays.
 
     Lines without a letter or digit always stay, and kept lines are unchanged. Every row is returned.
     A null text stays null and, like an empty one, has no lines. Null ids come last, and a hash of the
     text orders rows that share an id. Rows equal in id and text are one document, with one result.
     """
+    if not 3 <= word_classes <= 6:
+        raise ValueError(f"word_classes must be from 3 to 6: {word_classes}")
     lines = _lines(documents)
     distinct = lines.groupBy("hash", "check").agg(
         F.min("place").alias("first"), (F.count("*") > 1).alias("repeated"), F.first("line").alias("line")
@@ -140,11 +216,11 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: i
     # Flat keys let the per-word aggregation use Spark's fast hash map.
     flat = distinct.select("hash", "check", "repeated", "first.document.*", "first.number", "line")
     first = F.struct(F.struct("lacks_id", "doc_id", "text_hash").alias("document"), "number").alias("first")
-    distinct = checkpoint(with_simhash(flat, blocks).select("hash", "check", "repeated", first, "simhash"))
+    distinct = checkpoint(with_simhash(flat, word_classes).select("hash", "check", "repeated", first, "simhash"))
 
     repeated = distinct.where("repeated").select("hash", "check", "first")
     copies = lines.join(repeated, ["hash", "check"]).where(F.col("place") != F.col("first")).select("place")
-    dropped = copies.union(_near_copies(lines, distinct, similarity, blocks))
+    dropped = copies.union(_near_copies(lines, distinct, similarity, comb(word_classes, 2)))
     findings = dropped.groupBy("place.document").agg(F.collect_set("place.number").alias("dropped"))
 
     text, gone = F.col("row.text"), F.coalesce("dropped", F.array())
