@@ -33,8 +33,10 @@ _BLOCK_SHIFT = _COUNTER_BITS * _COUNTERS_PER_SUM
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 # Kana and Han, which are written without spaces.
-_UNSPACED = r"ぁ-ヺ㐀-鿿"
-_WORD = f"[[^{_UNSPACED}]&&{_WORD_CHARACTER}]+|[{_UNSPACED}]"
+_UNSPACED = r"\u3041-\u30fa\u3400-\u9fff"
+# Naming a-z first spares most characters the look-up of their category.
+_WORD = f"[a-z[[^{_UNSPACED}]&&{_WORD_CHARACTER}]]+|[{_UNSPACED}]"
+
 _TILE_ROWS = 256
 _PIECE_WORDS = 512
 _BITS_APART_PER_BLOCK = 8
@@ -52,24 +54,31 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def word_symbols(line: Column, variant: int = 0) -> Column:
-    """A line's normal form: its words in lower case, each hashed to a symbol by one ``variant`` of the hash.
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+
+
+def _symbol(*parts: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(*parts), 32 - _SYMBOL_BITS)
+
+
+def word_symbols(line: Column) -> Column:
+    """A line's normal form: its words in lower case, each hashed to a symbol.
 
     A word is a run of letters and digits, or one Han or kana character.
     """
-    words = F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-    shift, mask = variant * _SYMBOL_BITS, (1 << _SYMBOL_BITS) - 1
-    return F.transform(words, lambda word: F.shiftright(F.xxhash64(word), shift).bitwiseAND(mask).cast("int"))
+    return F.transform(_words(line), lambda word: _symbol(word))
 
 
-def _spelling(line: Column) -> Column:
-    """A string per variant, in which a character stands for a word, so that the built-in distance counts words."""
+def _spellings(lines: DataFrame) -> DataFrame:
+    """Each ``node``'s ``spelling``: strings with a character per word, so that the built-in distance counts words."""
 
-    def spelled(variant: int) -> Column:
-        characters = F.transform(word_symbols(line, variant), lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
+    def spelled(seed: int) -> Column:
+        characters = F.transform("words", lambda word: F.lpad(F.hex(_symbol(F.lit(seed), word) + 0x10000), 8, "0"))
         return F.decode(F.unhex(F.array_join(characters, "")), "UTF-32")
 
-    return F.array(*map(spelled, range(_SPELLINGS)))
+    worded = with_column_once(lines, "words", _words(F.col("line")))
+    return worded.select("place", F.array(*map(spelled, range(_SPELLINGS)))).toDF("node", "spelling").distinct()
 
 
 def with_simhash(lines: DataFrame, word_classes: int) -> DataFrame:
@@ -180,8 +189,7 @@ def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, block
     members = buckets.with_pivots(members.selectExpr("bucket", "first AS node", "simhash"))
 
     wanted = broadcast_if_small(members.select(F.col("node").alias("place")).distinct())
-    spellings = lines.join(wanted, "place").select("place", _spelling(F.col("line")))
-    spellings = checkpoint(spellings.toDF("node", "spelling").distinct())
+    spellings = checkpoint(_spellings(lines.join(wanted, "place")))
 
     pivot_links = checkpoint(_similar(buckets.pivot_pairs(members), spellings, similarity))
     unsettled = checkpoint(buckets.unsettled(members, pivot_links, _TILE_ROWS).join(spellings, "node"))
