@@ -3,46 +3,49 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, physical_plan
-from tests.llm.made_up import Prose, lowest_reachable, plain_words, similar
+from tests.compare import assert_rows, column, physical_plan
+from tests.llm.made_up import Prose, edit_distance, lowest_reachable, plain_words, similar
 from topicloom.llm import fuzzy_lines
-from topicloom.llm.fuzzy_lines import NO_QUORUM, QUORUM, VOTERS, drop_repeated_lines, with_simhash, word_symbols
+from topicloom.llm.fuzzy_lines import drop_repeated_lines
 
 
-def simhashes(spark, lines):
-    rows = spark.createDataFrame([(line, line) for line in set(lines)], "key string, line string")
-    return dict(with_simhash(rows.coalesce(1), 4).collect())
+def kept_places(table, lines, **options):
+    cleaned = drop_repeated_lines(table(enumerate(lines)), **options)
+    return set(column(cleaned.where("n_removed = 0"), "doc_id"))
 
 
-def share_a_bucket(one, other):
-    return one == other or any(bits == others and not bits & NO_QUORUM for bits, others in zip(one, other))
+def edited(prose, line, edits):
+    """The line with words replaced, added or left out at random places."""
+    words = line.split()
+    for place in sorted(prose.random.sample(range(len(words)), edits), reverse=True):
+        words[place : place + 1] = prose.random.choice([prose.words(1), [*prose.words(1), words[place]], []])
+    return " ".join(words)
 
 
-def test_each_bit_is_the_majority_vote_of_the_words(spark):
-    prose = Prose()
-    lines = [prose.text(count) for count in (1, 2, 3, 10, VOTERS, 3000)]
-    voters = F.slice(F.sort_array(F.array_distinct(word_symbols(F.col("line")))), 1, VOTERS)
-    # Classes 0 and 3 abstain in the third block.
-    voters = F.filter(voters, lambda symbol: (symbol % 4).isin(1, 2))
-    ballots = spark.createDataFrame([(line,) for line in lines], "line string").select(
-        "line", F.transform(voters, lambda symbol: F.xxhash64(F.lit(2), symbol))
-    )
-    found = simhashes(spark, lines)
-    for line, hashes in ballots.collect():
-        assert bool(found[line][2] & NO_QUORUM) == (len(hashes) < QUORUM)
-        for counter in range(8):
-            for shift in range(4):
-                votes = sum(value >> 7 * counter + shift & 1 for value in hashes)
-                assert found[line][2] >> 7 * counter + 6 - shift & 1 == (2 * votes > len(hashes))
-
-
-def test_one_word_replaced_or_left_out_always_leaves_a_block_as_it_was(spark):
-    prose = Prose()
-    originals = [prose.text(count) for count in (5, 10, 20, 60, 1000) for _ in range(40)]
-    pairs = [(line, prose.changed(line, [3])) for line in originals]
-    pairs += [(line, line.partition(" ")[2]) for line in originals]
-    blocks = simhashes(spark, [line for pair in pairs for line in pair])
-    assert all(any(map(int.__eq__, blocks[one], blocks[other])) for one, other in pairs)
+def test_every_line_with_up_to_a_fifth_of_its_words_changed_goes(table):
+    prose, lines = Prose(), []
+    for count in (10, 15, 24, 50, 100):
+        for percent in (2, 5, 10, 15, 20) * 4:
+            line = prose.text(count)
+            lines += [line, edited(prose, line, max(count * percent // 100, 1))]
+        # Evenly spaced changes leave the fewest runs of words intact.
+        for start in range(5):
+            line = prose.text(count)
+            lines += [line, prose.changed(line, range(start, count // 5 * 5, 5))]
+    assert kept_places(table, lines) == set(range(0, len(lines), 2))
+
+
+@pytest.mark.parametrize("percent", [50, 75, 80])
+def test_lines_of_few_different_words_are_grouped_as_by_aligning_all_pairs(table, percent):
+    random = Prose().random
+    words = [random.choices("abc" if percent > 50 else "abcdefghijkl", k=random.randint(1, 16)) for _ in range(200)]
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(words), 2)
+        if 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+    ]
+    expected = set(lowest_reachable(range(len(words)), links).values())
+    assert kept_places(table, map(" ".join, words), similarity=percent / 100) == expected
 
 
 def test_short_lines_with_one_word_replaced_go_and_filled_in_forms_stay(table):
@@ -56,29 +59,27 @@ def test_short_lines_with_one_word_replaced_go_and_filled_in_forms_stay(table):
     texts[1] = f"{han}\n{han[:9]}，{han[10:]}。\n{han[::-1]}"
     removed = dict(drop_repeated_lines(table(texts.items())).select("doc_id", "n_removed").collect())
     assert removed[0] == 0 and removed[1] == 1
-    assert removed[10] >= 210 and removed[20] >= 294 and removed[60] == 300
+    assert removed[10] == removed[20] == removed[60] == 300
 
 
-def test_the_first_of_each_group_stays_as_when_all_pairs_in_a_block_are_compared(spark, table, monkeypatch):
+def test_the_first_of_each_group_stays_as_when_all_pairs_are_compared(table, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "_TILE_ROWS", 4)
     prose = Prose()
     originals = [prose.text(prose.random.choice([4, 12, 60, 150])) for _ in range(60)] + [prose.text(4000)]
     lines = originals + [prose.changed(line, [3]) for line in originals]
     lines += [f"{line.upper()}!" for line in originals[:9]]
     lines += [originals[0]] * 80 + ["", "---", " "] * 10
-    # Lines of the same words share every block, but match only those in nearly the same order.
+    # Lines of the same words match only those in nearly the same order.
     words = prose.words(20)
     for order in (prose.random.sample(words, 20) for _ in range(12)):
         lines += [" ".join(order), " ".join([order[1], order[0], *order[2:]])]
     prose.random.shuffle(lines)
 
-    blocks = simhashes(spark, lines)
     worded = [place for place, line in enumerate(lines) if plain_words(line)]
     links = [
         (one, other)
         for one, other in combinations(worded, 2)
-        if share_a_bucket(blocks[lines[one]], blocks[lines[other]])
-        and similar(plain_words(lines[one]), plain_words(lines[other]))
+        if similar(plain_words(lines[one]), plain_words(lines[other]))
     ]
     first = lowest_reachable(worded, links)
     assert sum(plain_words(lines[place]) != plain_words(lines[first[place]]) for place in worded) > 30

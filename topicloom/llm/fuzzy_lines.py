@@ -1,11 +1,9 @@
 """Keeping one occurrence of every group of equal or nearly equal lines. All in Spark SQL."""
 
 from functools import reduce
-from itertools import combinations
-from math import comb
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
@@ -18,18 +16,11 @@ from topicloom.llm.documents import document_key, unpacked, with_findings
 _SYMBOL_BITS = 20
 _SPELLINGS = 2
 
-# Eight counters of votes share one 64-bit sum, and four such sums make one block of the SimHash.
-_COUNTER_BITS = 7
-_COUNTERS_PER_SUM = 8
-_SUMS_PER_BLOCK = 4
-VOTERS = (1 << _COUNTER_BITS) - 1
+_SHINGLE_WORDS = 4
+_PARITY_LONGS = 4
 
-# Unrelated lines would agree in a block of fewer voters than this. A spare bit marks such a block.
-QUORUM = 4
-NO_QUORUM = 1
-
-# A bucket has the number of its block above the block's bits.
-_BLOCK_SHIFT = _COUNTER_BITS * _COUNTERS_PER_SUM
+# Every word costs a shuffled row, so its hashes are kept short. A collision only adds a candidate.
+_HASH_BITS = 48
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 # Kana and Han, which are written without spaces.
@@ -39,7 +30,6 @@ _WORD = f"[a-z[[^{_UNSPACED}]&&{_WORD_CHARACTER}]]+|[{_UNSPACED}]"
 
 _TILE_ROWS = 256
 _PIECE_WORDS = 512
-_BITS_APART_PER_BLOCK = 8
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -62,84 +52,85 @@ def _symbol(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.hash(*parts), 32 - _SYMBOL_BITS)
 
 
-def word_symbols(line: Column) -> Column:
-    """A line's normal form: its words in lower case, each hashed to a symbol.
-
-    A word is a run of letters and digits, or one Han or kana character.
-    """
-    return F.transform(_words(line), lambda word: _symbol(word))
+def _allowed_edits(words: Column, similarity: float) -> Column:
+    """How many edits two lines may be apart, if the longer has so many words."""
+    return F.floor(words * (1 - similarity) + 1e-9).cast("int")
 
 
 def _spellings(lines: DataFrame) -> DataFrame:
-    """Each ``node``'s ``spelling``: strings with a character per word, so that the built-in distance counts words."""
+    """Each ``node``'s ``spelling``: strings with a character per word, so that the built-in distance counts words.
+
+    Every word also flips one bit of the line's ``parity``, so an edit changes at most two of them.
+    """
 
     def spelled(seed: int) -> Column:
         characters = F.transform("words", lambda word: F.lpad(F.hex(_symbol(F.lit(seed), word) + 0x10000), 8, "0"))
         return F.decode(F.unhex(F.array_join(characters, "")), "UTF-32")
 
+    def parity(part: int) -> Column:
+        flip = f"if(shiftright(bit, 6) = {part}, flipped ^ shiftleft(1L, bit & 63), flipped)"
+        return F.expr(f"aggregate(bits, 0L, (flipped, bit) -> {flip})")
+
     worded = with_column_once(lines, "words", _words(F.col("line")))
-    return worded.select("place", F.array(*map(spelled, range(_SPELLINGS)))).toDF("node", "spelling").distinct()
+    bits = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(64 * _PARITY_LONGS)))
+    return with_column_once(worded, "bits", bits).select(
+        "tag",
+        F.col("place").alias("node"),
+        F.array(*map(spelled, range(_SPELLINGS))).alias("spelling"),
+        F.size("words").alias("length"),
+        F.array(*map(parity, range(_PARITY_LONGS))).alias("parity"),
+    )
 
 
-def with_simhash(lines: DataFrame, word_classes: int) -> DataFrame:
-    """Replace ``line`` by ``simhash``, an array of blocks. The other columns must identify the row.
+def _shortened(hashed: Column | str) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
 
-    Each bit is a majority vote of the line's distinct words. Words are hashed into ``word_classes``
-    classes, and for every two classes there is a block in which they abstain. Replacing a word
-    touches at most two classes, so it always leaves a block as it was.
 
-    A line with more than ``VOTERS`` distinct words is represented by its lowest symbols, which come
-    from all over it and which similar lines share. Rows that are already partitioned by some of the
-    other columns are not shuffled.
-    """
-    keys = [name for name in lines.columns if name != "line"]
-    words = with_column_once(lines, "symbols", F.array_distinct(word_symbols(F.col("line"))))
-    lowest = F.when(F.size("symbols") > VOTERS, F.slice(F.sort_array("symbols"), 1, VOTERS))
-    voters = words.select(*keys, F.explode_outer(lowest.otherwise(F.col("symbols"))).alias("symbol"))
-    abstaining = list(combinations(range(word_classes), 2))
-    blocks = range(len(abstaining))
-    weights = [f"(shiftright({~(1 << one | 1 << other)}, symbol % {word_classes}) & 1)" for one, other in abstaining]
-    ballots = voters.selectExpr(
-        *keys,
-        *(f"{weights[block]} as weight_{block}" for block in blocks),
-        *(f"{weights[block]} * xxhash64({block}, symbol) as bits_{block}" for block in blocks),
-    )
+def _shingles(lines: DataFrame, similarity: float) -> DataFrame:
+    """A ``bucket`` for the shingle that starts at each word. Its ``owner`` is the line's ``tag``, below a count.
 
-    ones = sum(1 << counter * _COUNTER_BITS for counter in range(_COUNTERS_PER_SUM))
-    shifts = range(_SUMS_PER_BLOCK)
-    votes = ballots.groupBy(*keys).agg(
-        *(F.expr(f"sum(weight_{block}) as voters_{block}") for block in blocks),
-        *(
-            F.expr(f"sum(shiftright(bits_{block}, {shift}) & {ones}) as votes_{block}_{shift}")
-            for block in blocks
-            for shift in shifts
-        ),
-    )
+    Shingles run on from a line's end to its start, so that even the shortest line has one for each word.
+    An edit spoils at most ``width`` of them, and the edits allowed cannot spoil all. The count says how
+    many the line can spare: one less than it must share with any similar line.
+    """
+    width = max((words for words in range(2, _SHINGLE_WORDS + 1) if words * (1 - similarity) < 1 - 1e-6), default=1)
+    words, count = F.col("words"), F.size("words")
+    spare = F.greatest(count - _allowed_edits(width * count, similarity) - 1, F.lit(0))
+    spare = F.least(spare, F.lit((1 << 64 - _HASH_BITS) - 1)).cast("long")
+    worded = with_column_once(lines, "words", _words(F.col("line")))
+    owned = worded.select(F.shiftleft(spare, _HASH_BITS).bitwiseOR(F.col("tag")).alias("owner"), "words")
+    starts = owned.select("*", F.posexplode("words").alias("start", "word"))
+    shingle = F.xxhash64("word", *(words[(F.col("start") + step) % count] for step in range(1, width)))
+    return starts.select("owner", _shortened(shingle).alias("bucket"))
 
-    def majorities(block: int) -> str:
-        # The carry sets a counter's top bit just when more than half of the voters were for it.
-        carry, top_bits = f"({VOTERS // 2} - voters_{block} div 2) * {ones}", ones << _COUNTER_BITS - 1
-        bits = (f"shiftright((votes_{block}_{shift} + {carry}) & {top_bits}, {shift})" for shift in shifts)
-        return " | ".join([*bits, f"if(voters_{block} < {QUORUM}, {NO_QUORUM}, 0)"])
 
-    return votes.selectExpr(*keys, f"array({', '.join(map(majorities, blocks))}) as simhash")
+def _shared(entries: DataFrame) -> DataFrame:
+    """The rows of each ``bucket`` that has more than one ``owner``, with its ``size``.
 
+    Buckets are named anew after their owners, so that those of the same lines become one.
+    """
+    bucket = Window.partitionBy("bucket")
+    summary = {"size": F.count, "lowest": F.min, "highest": F.max, "mixed": F.bit_xor}
+    summed = entries.select("owner", *(of("owner").over(bucket).alias(name) for name, of in summary.items()))
+    return summed.where("lowest < highest").select("owner", F.xxhash64(*summary).alias("bucket"), "size")
 
-def _buckets(blocks: int) -> Column:
-    """A bucket for each block of ``simhash``. The whole SimHash stands in for blocks without a quorum."""
 
-    def bucket(block: int) -> Column:
-        bits = F.col("simhash")[block]
-        whole = F.shiftrightunsigned(F.xxhash64("simhash"), 64 - _BLOCK_SHIFT) + (blocks << _BLOCK_SHIFT)
-        return F.when(bits.bitwiseAND(NO_QUORUM) == 0, bits + (block << _BLOCK_SHIFT)).otherwise(whole)
+def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
+    """Rows of a line's ``tag`` and a ``bucket``, such that any two similar lines share a bucket.
 
-    return F.array_distinct(F.array(*map(bucket, range(blocks))))
+    Each line leaves as many of its fullest buckets as it can spare, which empties those of stock phrases.
+    All lines rank buckets alike, so neither of two similar lines leaves the last one that they share.
+    """
+    fullest_first = Window.partitionBy("owner").orderBy(F.desc("size"), "bucket")
+    ranked = _shared(_shingles(lines, similarity)).withColumn("rank", F.row_number().over(fullest_first))
+    needed = ranked.where(F.col("rank") > F.shiftrightunsigned("owner", _HASH_BITS)).select("owner", "bucket")
+    return _shared(needed.distinct()).select(F.col("owner").bitwiseAND((1 << _HASH_BITS) - 1).alias("tag"), "bucket")
 
 
 def _are_close(one: Column, other: Column, similarity: float) -> Column:
     """Whether two strings are within the edit distance allowed."""
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, similarity)
 
     def with_piece(edits: Column, start: Column) -> Column:
         return edits + F.levenshtein(F.substring(one, start, _PIECE_WORDS), F.substring(other, start, _PIECE_WORDS))
@@ -160,75 +151,62 @@ def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataF
     return spelled.where(_are_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
 
-def _similar_in_tiles(tiles: DataFrame, similarity: float, blocks: int) -> DataFrame:
-    """The links ``(a, b)`` of each tile. They are verified inside the join, so no other pair is ever written."""
+def _pairs_in_tiles(tiles: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs ``(a, b)`` of all tiles, except where lengths or parities prove too many edits."""
     tile = ["bucket", "left", "right"]
     left, right = (
         tiles.where(F.col("block") == F.col(side)).selectExpr(
-            *tile, f"node AS {end}", f"simhash AS bits_{end}", f"spelling AS of_{end}"
+            *tile, f"node AS {end}", f"length AS length_{end}", f"parity AS parity_{end}"
         )
         for side, end in (("left", "a"), ("right", "b"))
     )
-    differing_bits = sum(F.expr(f"bit_count(bits_a[{block}] ^ bits_b[{block}])") for block in range(blocks))
-    met_earlier = " or ".join(
-        f"(shiftright(bucket, {_BLOCK_SHIFT}) > {block} and bits_a[{block}] = bits_b[{block}] "
-        f"and (bits_a[{block}] & {NO_QUORUM}) = 0)"
-        for block in range(blocks)
-    )
-    due = F.expr(f"(left < right or a < b) and not ({met_earlier})")
-    near = differing_bits <= _BITS_APART_PER_BLOCK * blocks
-    similar = _are_similar(F.col("of_a"), F.col("of_b"), similarity)
-    return left.join(right, tile).where(near & due & similar).select("a", "b")
-
-
-def _near_copies(lines: DataFrame, distinct: DataFrame, similarity: float, blocks: int) -> DataFrame:
-    """The ``place`` of each distinct line that is linked, at any remove, to an earlier one."""
-    entries = distinct.select("hash", F.explode(_buckets(blocks)).alias("bucket"))
-    shared = broadcast_if_small(buckets.shared_buckets(entries).select("bucket"))
-    members = distinct.join(broadcast_if_small(entries.join(shared, "bucket")), "hash")
-    members = buckets.with_pivots(members.selectExpr("bucket", "first AS node", "simhash"))
-
-    wanted = broadcast_if_small(members.select(F.col("node").alias("place")).distinct())
-    spellings = checkpoint(_spellings(lines.join(wanted, "place")))
+    allowed, excess = _allowed_edits(F.greatest("length_a", "length_b"), similarity), F.expr("abs(length_a - length_b)")
+    flipped = sum(F.expr(f"bit_count(parity_a[{part}] ^ parity_b[{part}])") for part in range(_PARITY_LONGS))
+    near = (excess <= allowed) & (flipped + excess <= 2 * allowed)
+    pairs = left.join(right, tile).where(near & F.expr("left < right or a < b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _near_copies(firsts: DataFrame, similarity: float) -> DataFrame:
+    """Of the first occurrences of all lines, each ``place`` that is linked, at any remove, to an earlier one."""
+    tagged = firsts.select(_shortened("hash").alias("tag"), "place", "line")
+    candidates = checkpoint(_candidates(tagged, similarity))
+    wanted = tagged.join(broadcast_if_small(candidates.select("tag").distinct()), "tag")
+    nodes = checkpoint(_spellings(wanted.distinct()))
+    spellings = nodes.select("node", "spelling")
+    members = buckets.with_pivots(candidates.join(nodes, "tag").select("bucket", "node"))
 
     pivot_links = checkpoint(_similar(buckets.pivot_pairs(members), spellings, similarity))
-    unsettled = checkpoint(buckets.unsettled(members, pivot_links, _TILE_ROWS).join(spellings, "node"))
-    other_links = _similar_in_tiles(buckets.tiled(unsettled), similarity, blocks)
+    unsettled = buckets.unsettled(members, pivot_links, _TILE_ROWS)
+    tiles = buckets.tiled(checkpoint(unsettled.join(nodes.select("node", "length", "parity"), "node")))
+    other_links = _similar(_pairs_in_tiles(tiles, similarity), spellings, similarity)
 
     groups = checkpoint(connected_components(pivot_links.union(other_links)))
     earliest = groups.groupBy("component").agg(F.min("node").alias("node"))
     return groups.join(earliest, "node", "left_anti").select(F.col("node").alias("place"))
 
 
-def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, word_classes: int = 4) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove from ``text`` every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds and are normalised by :func:`word_symbols`. Their SimHashes have a block of
-    32 bits for every two ``word_classes``, so six by default. Two lines are always compared if they
-    agree in all blocks, or else in 3/4 of all bits and in a block that ``QUORUM`` words voted on. By
-    the pigeonhole principle, they agree in a block if they are one word apart, or fewer bits apart
-    than there are blocks; beyond that, the chance falls with the share of words changed. They are
-    linked if their edit distance in words is at most ``1 - similarity`` of the longer one. Of each
+    Lines end at line feeds. Their words are runs of letters and digits in lower case, or single Han or
+    kana characters. Two lines are linked if their edit distance in words is at most ``1 - similarity``
+    of the longer one. No such pair is missed, at any length: see :func:`_candidates`. Of each
     connected group, the first occurrence by ``doc_id`` and line number stays.
 
     Lines without a letter or digit always stay, and kept lines are unchanged. Every row is returned.
     A null text stays null and, like an empty one, has no lines. Null ids come last, and a hash of the
     text orders rows that share an id. Rows equal in id and text are one document, with one result.
     """
-    if not 3 <= word_classes <= 6:
-        raise ValueError(f"word_classes must be from 3 to 6: {word_classes}")
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1: {similarity}")
     lines = _lines(documents)
-    distinct = lines.groupBy("hash", "check").agg(
-        F.min("place").alias("first"), (F.count("*") > 1).alias("repeated"), F.first("line").alias("line")
-    )
-    # Flat keys let the per-word aggregation use Spark's fast hash map.
-    flat = distinct.select("hash", "check", "repeated", "first.document.*", "first.number", "line")
-    first = F.struct(F.struct("lacks_id", "doc_id", "text_hash").alias("document"), "number").alias("first")
-    distinct = checkpoint(with_simhash(flat, word_classes).select("hash", "check", "repeated", first, "simhash"))
-
-    repeated = distinct.where("repeated").select("hash", "check", "first")
-    copies = lines.join(repeated, ["hash", "check"]).where(F.col("place") != F.col("first")).select("place")
-    dropped = copies.union(_near_copies(lines, distinct, similarity, comb(word_classes, 2)))
+    distinct = lines.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    repeated = broadcast_if_small(distinct.where(F.col("rows") > 1).drop("rows"))
+    lines = lines.join(repeated, ["hash", "check"], "left")
+    copies = lines.where(F.col("place") != F.col("first")).select("place")
+    firsts = lines.where(F.col("first").isNull() | (F.col("place") == F.col("first")))
+    dropped = copies.union(_near_copies(firsts, similarity))
     findings = dropped.groupBy("place.document").agg(F.collect_set("place.number").alias("dropped"))
 
     text, gone = F.col("row.text"), F.coalesce("dropped", F.array())
