@@ -48,6 +48,16 @@ def test_lines_of_few_different_words_are_grouped_as_by_aligning_all_pairs(table
     assert kept_places(table, map(" ".join, words), similarity=percent / 100) == expected
 
 
+def test_lines_of_five_to_nine_words_go_whichever_word_is_replaced_added_or_left_out(table):
+    prose, lines = Prose(), []
+    for count in range(5, 10):
+        for place in range(count):
+            for added, left_out in ((1, 1), (1, 0), (0, 1)):
+                words = prose.words(count)
+                lines += [" ".join(words), " ".join(words[:place] + prose.words(added) + words[place + left_out :])]
+    assert kept_places(table, lines) == set(range(0, len(lines), 2))
+
+
 def test_short_lines_with_one_word_replaced_go_and_filled_in_forms_stay(table):
     prose, texts = Prose(), {}
     for count in (10, 20, 60):
