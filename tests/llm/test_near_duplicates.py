@@ -76,6 +76,19 @@ def test_classes_equal_those_of_aligning_all_pairs(table):
     assert sorted(sizes.values())[-18:] == [2] * 16 + [6, 55]
     expected = [(doc_id, first, sizes[first], doc_id == first) for doc_id, first in lowest.items()]
     assert_rows(OrderMinHash(block_rows=8).classes(table(enumerate(texts))), expected)
+    assert_rows(OrderMinHash(block_rows=8, crowd_rows=8).classes(table(enumerate(texts))), expected)
+
+
+def test_a_pair_that_shares_one_small_bucket_is_linked_whichever_text_is_its_pivot(table):
+    prose, texts = Prose(), []
+    for _ in range(100):
+        text = prose.text(100)
+        # The opening is in every bucket that the other two share, and matches neither.
+        texts += [text, prose.changed(text, range(40, 100, 5)), " ".join(text.split()[:40])]
+    sketches = sketch(words_of(*texts), 5, 3, 32)
+    expected = {start + 1 for start in range(0, len(texts), 3) if (sketches[start] == sketches[start + 1]).any()}
+    assert len(expected) > 20
+    assert set(column(OrderMinHash().classes(table(enumerate(texts))).where("not kept"), "doc_id")) == expected
 
 
 def test_one_row_of_each_class_stays_whatever_is_null_or_repeated(table, nothing_fits):

@@ -27,8 +27,10 @@ class OrderMinHash:
 
     Words are runs of letters and digits, in lower case. In each of ``tables`` tables, a text is
     known by its ``minima`` lowest shingles of ``shingle_words`` words, in text order. Any two texts
-    that agree in ``min_tables`` tables are candidates, as are most that agree in one. With the
-    defaults, a pair that shares 80% of its shingles in order is missed less than once in 100,000.
+    that agree in a table are candidates, unless more than ``crowd_rows`` texts agree there; two that
+    agree in ``min_tables`` tables always are. With the defaults, a pair that shares 80% of its shingles
+    in order is missed less than once in 100,000. Scattered edits spoil many more shingles than words,
+    so pairs with over a tenth of their words changed in that way are often missed.
     Candidates are linked if their edit distance in words is at most ``1 - similarity`` of the longer
     one, and links join into classes.
 
@@ -41,6 +43,7 @@ class OrderMinHash:
     tables: int = 32
     min_tables: int = 5
     block_rows: int = 256
+    crowd_rows: int = 256
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``class_id`` (the lowest id in its class), ``class_size`` and ``kept``.
@@ -93,14 +96,15 @@ class OrderMinHash:
         """The buckets that each node shares, and whether it is ``essential`` that it meets all members there.
 
         Two nodes that share ``min_tables`` buckets still share one after each has left its
-        ``min_tables - 1`` fullest. In those, a node meets only the pivot. That loses no candidate, and
-        spares most of the pairs in the buckets that form around a common passage.
+        ``min_tables - 1`` fullest. In those of them that are crowded, a node meets only the pivot. That
+        loses no candidate, and spares most of the pairs in the buckets that form around a common passage.
         """
         entries = nodes.select("node", F.posexplode("sketch").alias("table", "bucket"))
         shared = entries.join(broadcast_if_small(buckets.shared_buckets(entries)), "bucket")
         fullest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "table")), asc=False)
         ranked = shared.groupBy("node").agg(fullest_first.alias("all")).select("node", F.posexplode("all"))
-        return ranked.selectExpr("node", "col.bucket", "col.table", f"pos >= {self.min_tables - 1} AS essential")
+        essential = f"pos >= {self.min_tables - 1} OR col.size <= {self.crowd_rows} AS essential"
+        return ranked.selectExpr("node", "col.bucket", "col.table", essential)
 
     def _links(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
         """Enough verified links ``(a, b)`` between nodes to connect all candidates that match."""
