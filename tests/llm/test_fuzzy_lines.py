@@ -104,6 +104,13 @@ def test_the_first_of_each_group_stays_as_when_all_pairs_are_compared(table, mon
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
+def test_a_long_line_goes_even_if_its_lowest_hashed_words_are_replaced(spark, table):
+    words = spark.range(1000).select("id", F.concat(F.lit("w"), "id").alias("word"))
+    lowest = column(words.orderBy(F.pmod(F.hash("word"), F.lit(1 << 32))).limit(130), "id")
+    line = " ".join(f"w{place}" for place in range(1000))
+    assert kept_places(table, [line, Prose().changed(line, lowest)]) == {0}
+
+
 def test_very_long_lines_match_after_few_edits_or_one_large_one(spark):
     words = "".join(chr(0x10000 + place) for place in range(200_000))
     spellings = [words, f"x{words}", words[:3000], words[500:3000], words[700:3000]]
