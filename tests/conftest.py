@@ -20,13 +20,14 @@ def spark(tmp_path_factory):
         "tests",
         {
             # Two attempts per task, so that tests can make a task fail and see it recover.
-            "spark.master": "local[*,2]",
+            "spark.master": "local[8,2]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setSystemProperty("derby.system.home", str(scratch))
     yield session
     session.stop()

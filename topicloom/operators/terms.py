@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +45,10 @@ class Tokenizer:
         if self.stopwords is None:
             return rows.withColumnRenamed("words", "terms")
         if (stopwords := collect_if_small(self.stopwords)) is not None:
-            remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
-            return remover.setStopWords(stopwords["word"].to_pylist()).transform(rows).drop("words")
+            # One parsed expression, as a literal per stopword would take a call into the JVM each.
+            listed = (f"string(x'{word.encode().hex()}')" for word in ["", *stopwords["word"].drop_null().to_pylist()])
+            terms = F.expr(f"filter(words, word -> word NOT IN ({', '.join(listed)}))")
+            return rows.withColumn("terms", terms).drop("words")
         stopped = F.coalesce(F.col("matches.word"), F.array())
         return (
             with_matches(rows, F.col("words"), self.stopwords.select("word"))
