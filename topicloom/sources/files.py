@@ -28,6 +28,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system, as a process with another working folder needs it."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
