@@ -4,21 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
+from topicloom.functions.once import explode_once
+from topicloom.functions.vectors import is_within
 from topicloom.llm.decontamination import SpacedSeeds
 from topicloom.llm.embedding_duplicates import SmallWorldIndex
 from topicloom.llm.fuzzy_lines import drop_repeated_lines
 from topicloom.llm.language import fit_language_model, identify_languages
+from topicloom.llm.lexical_search import LexicalSearch
 from topicloom.llm.near_duplicates import OrderMinHash
 from topicloom.llm.packing import pack
 from topicloom.llm.secret_scan import RandomnessModel, find_secrets, labelled_samples
 from topicloom.llm.sharding import assign_shards
 from topicloom.llm.substrings import remove_repeated_passages
 from topicloom.llm.tokens import count_tokens, token_pieces, tokenizer_file
+from topicloom.llm.warc import normalize, write_archives
+from topicloom.llm.whitening import Whitening
+from topicloom.sources.files import scratch_folder
 
 SHARDS = 40
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 2048, 0
 PASSAGE_WORDS = 35
+WHITENED_COMPONENTS, GRID_STEPS, GRID_ORIGIN = 16, 64, 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -141,3 +148,102 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of what it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), PASSAGE_WORDS)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS size
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS words FROM counts
+), shares AS (
+    SELECT doc_id, term,
+        floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * size * documents // words))) AS share
+    FROM counts, corpus
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(share)::BIGINT AS score
+    FROM shares JOIN (SELECT DISTINCT id, term FROM terms WHERE is_item) USING (term)
+    GROUP BY id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item of the benchmark, the ten documents that match its terms best."""
+    return LexicalSearch().rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS original,
+        strlen(payload) >= 1000 AND page_id < original AS repeats
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(repeats, 'revisit', 'response') AS record_type, if(repeats, original, NULL) AS refers_to
+FROM payloads
+"""
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, make the archives seekable, and describe each record as it is read back from them.
+
+    A response is measured by its payload. A revisit has none, and states the size and digest of its original's.
+    """
+    output = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), f"{output}/monolithic")
+    records = normalize(spark, f"{output}/monolithic", f"{output}/seekable").read()
+    fields = F.col("fields")
+    is_response = fields["warc-type"] == "response"
+    stated_bytes = F.col("http")["content-length"].cast("long")
+    stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    return records.select(
+        fields["page-id"].cast("long").alias("page_id"),
+        F.when(is_response, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(is_response, F.sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
+        fields["warc-type"].alias("record_type"),
+        fields["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, fitted to the ``n`` distinct vectors on a grid of 1/64.
+
+    ``deviation`` is the exact squared distance from the mean, times ``n`` squared, or null if that passes 64 bits.
+    Vectors that :meth:`Whitening.fit` cannot use have no rows, nor have those too large for doubles to hold the grid.
+    """
+    embedding, largest = F.col("embedding"), 2.0**52 / GRID_STEPS
+    on_grid = F.transform(embedding, lambda entry: F.floor(entry.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+    usable = read_table(spark, folder, "embeddings").where(is_within(embedding, -largest, largest))
+    vectors = usable.select("vec_id", on_grid.alias("embedding"))
+    distinct = checkpoint(vectors.select("embedding").distinct())
+    whitening = Whitening.fit(distinct, components=WHITENED_COMPONENTS)
+
+    count = F.lit(whitening.moments.count).cast("long")
+    entries = distinct.where(F.size(embedding) == len(whitening.axes)).select(F.posexplode(embedding))
+    sums = F.lit([total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())])
+    gaps = F.zip_with(embedding, sums.cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    components = explode_once(whitening.apply(vectors.withColumn("deviation", deviation)), "whitened", "place", "value")
+    return components.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
