@@ -1,7 +1,9 @@
 """HTML extraction, cleaning and splitting. The broken markup here is made up for the tests."""
 
 import random
+import re
 import time
+from html.entities import html5
 
 import duckdb
 import pyarrow as pa
@@ -47,10 +49,13 @@ ENTITIES = {
     "&#0;&#xD800;&#1114112;&#99999999999999999999;": "�" * 4,
     "&zq7; &#; &#x; &": "&zq7; &#; &#x; &",
     "&lt;p&gt;a&#10;&#160;b": "<p>a b",
+    "caf&eacute;; &Eacute;&EACUTE; &mdash &amp;mdash; &AMP;mdash;": "café; É&EACUTE; &mdash &mdash; &mdash;",
 }
 
+STANDARD_ENTITIES = {f"a&{name}b;": re.sub("[\t\n\xa0]", " ", f"a{text}b;") for name, text in html5.items() if ";" in name}
 
-@pytest.mark.parametrize("cases", [TAGS, ENTITIES], ids=["tags", "entities"])
+
+@pytest.mark.parametrize("cases", [TAGS, ENTITIES, STANDARD_ENTITIES], ids=["tags", "entities", "standard entities"])
 def test_html_to_text(spark, cases):
     assert evaluate(spark, html_to_text, cases) == cases
 

@@ -1,5 +1,9 @@
 """Plain text from HTML, tolerant of unclosed and stray markup."""
 
+import zlib
+from functools import cache
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,16 +13,9 @@ BLOCK_TAGS = (
     "table", "tr", "td", "th", "blockquote", "title", "nav", "article", "footer",
 )
 
-# The named entities that are decoded. Unknown names stay as written.
-NAMED_ENTITIES = {
-    "&amp;": "&",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&nbsp;": "\N{NO-BREAK SPACE}",
-    "&copy;": "©",
-    "&middot;": "·",
-}
+# The named entities of HTML5, without their '&' and ';'. Unknown names stay as written.
+NAMED_ENTITIES = {name.removesuffix(";"): text for name, text in html5.items() if name.endswith(";")}
+_ENTITY_BUCKETS = 512
 
 # A '<' with no '>' after it is text. Both patterns capture and keep such a tail in one step;
 # trying again from every '<' in it would take quadratic time.
@@ -34,6 +31,7 @@ _MARKUP = (
     r"|(<[a-z/!].*?)(?=<!--|\z)"  # the tail, up to an unclosed comment
 )
 _BARE_AMPERSAND = r"\A&amp(?![a-zA-Z0-9])"
+_NAMED_ENTITY = r"\A&([a-zA-Z0-9]++);"
 _NUMERIC_ENTITY = r"\A&#(?:([0-9]+)|[xX]([0-9a-fA-F]+));"
 _REPLACEMENT_CHARACTER = 0xFFFD
 
@@ -61,14 +59,28 @@ def _decode_entities(text: Column) -> Column:
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    decoded = F.when(~piece.startswith("&"), piece)
-    for entity, character in NAMED_ENTITIES.items():
-        decoded = decoded.when(
-            piece.startswith(entity), F.replace(piece, F.lit(entity), F.lit(character))
-        )
-    decoded = decoded.when(piece.startswith("&amp"), F.regexp_replace(piece, _BARE_AMPERSAND, "&"))
-    numeric = F.concat(_numeric_character(piece), F.regexp_replace(piece, _NUMERIC_ENTITY, ""))
-    return decoded.when(piece.rlike(_NUMERIC_ENTITY), numeric).otherwise(piece)
+    rest = F.substr(piece, F.instr(piece, ";") + 1)
+    decoded = F.coalesce(
+        F.when(piece.rlike(_NUMERIC_ENTITY), F.concat(_numeric_character(piece), rest)),
+        F.concat(_named_characters(F.regexp_extract(piece, _NAMED_ENTITY, 1)), rest),
+        F.regexp_replace(piece, _BARE_AMPERSAND, "&"),
+    )
+    return F.when(piece.startswith("&"), decoded).otherwise(piece)
+
+
+def _named_characters(name: Column) -> Column:
+    """What an entity's name stands for, or null. Spark searches a map from its start, so there are many small ones."""
+    bucket = F.split(F.lit(_entity_table()), "\r")[(F.crc32(name.cast("binary")) % _ENTITY_BUCKETS).cast("int")]
+    return F.try_element_at(F.str_to_map(bucket, F.lit(" "), F.lit("=")), name)
+
+
+@cache
+def _entity_table() -> str:
+    """The ``name=text`` pairs of each hash bucket. No entity stands for a space or a carriage return."""
+    buckets = [[] for _ in range(_ENTITY_BUCKETS)]
+    for name, text in NAMED_ENTITIES.items():
+        buckets[zlib.crc32(name.encode()) % _ENTITY_BUCKETS].append(f"{name}={text}")
+    return "\r".join(map(" ".join, buckets))
 
 
 def _numeric_character(piece: Column) -> Column:

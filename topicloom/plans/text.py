@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.formats import keyed_line
+from topicloom.functions.html import NAMED_ENTITIES
 from topicloom.functions.text import clean_text
 from topicloom.jobs.corpus import write_keyed_corpus, write_training_corpus
 from topicloom.operators.preparation import extract_text, prepare, with_content
@@ -13,8 +14,12 @@ from topicloom.plans.reading import ARTICLES_WITH_CONTENT_SQL
 from topicloom.sources.files import scratch_folder
 from topicloom.sources.lines import read_lines, write_lines
 
+_ENTITY_NAMES = " ".join(["&amp", *(f"&{name};" for name in NAMED_ENTITIES)])
+_ENTITY_TEXTS = " ".join(["&", *NAMED_ENTITIES.values()]).replace("'", "''")
+_ENTITY_SQL = f"string_split('{_ENTITY_TEXTS}', ' ')[list_position(string_split('{_ENTITY_NAMES}', ' '), piece)]"
+
 # Steps shared by the statements below. Each reads the one before it, starting from ``raw``.
-_EXTRACTED_SQL = r"""
+_EXTRACTED_SQL = rf"""
 stripped AS (
     SELECT id, array_to_string(list_transform(
         regexp_extract_all(
@@ -33,20 +38,16 @@ stripped AS (
     FROM raw
 ), decoded AS (
     SELECT id, array_to_string(list_transform(
-        regexp_extract_all(
-            text, '&(?:amp(?:;|[a-zA-Z0-9])?|(?:lt|gt|quot|nbsp|copy|middot|#\d+|#[xX][0-9a-fA-F]+);)|[^&]+|&'
-        ),
+        regexp_extract_all(text, '&(?:#\d+;|#[xX][0-9a-fA-F]+;|[a-zA-Z0-9]+;?)?|[^&]+'),
         lambda piece: CASE
             WHEN piece ILIKE '&#x%' THEN chr(('0x' || piece[4:-2])::INTEGER)
             WHEN piece LIKE '&#%' THEN chr(piece[3:-2]::INTEGER)
-            ELSE coalesce(MAP {
-                '&amp;': '&', '&amp': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"',
-                '&nbsp;': ' ', '&copy;': '©', '&middot;': '·'
-            }[piece], piece) END
+            WHEN piece LIKE '&%' THEN coalesce({_ENTITY_SQL}, piece)
+            ELSE piece END
     ), '') AS text
     FROM stripped
 ), extracted AS (
-    SELECT id, trim(regexp_replace(coalesce(text, ''), '[\s\v\x{A0}]+', ' ', 'g'), ' ') AS text
+    SELECT id, trim(regexp_replace(coalesce(text, ''), '[\s\v\x{{A0}}]+', ' ', 'g'), ' ') AS text
     FROM decoded
 )
 """
