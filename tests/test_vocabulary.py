@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
+from topicloom.kernels.terms import FrequentTerms
 from topicloom.operators import ranking
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import build_corpus
@@ -65,6 +67,20 @@ def test_estimated_counts_drop_rare_terms_within_the_error_bound(spark, keep):
     assert all(0 <= count - estimates.get(term, 0) <= truth.total() * 0.001 for term, count in truth.items())
 
 
+@pytest.mark.parametrize("order", [list, sorted], ids=["mixed", "in runs"])
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_a_summary_stays_small_and_within_its_error_however_many_terms_pass(order, common):
+    draw = random.Random(1)
+    terms = [f"w{int(draw.paretovariate(0.7))}" for _ in range(common)] + [f"rare{number}" for number in range(30_000)]
+    terms, summary = order(draw.sample(terms, len(terms))), FrequentTerms(keep=50, error_share=0.005)
+    for start in range(0, len(terms), 130):
+        summary.add(pa.array(terms[start : start + 130]))
+        assert len(summary) <= 400
+    estimates = dict(zip(*summary.counts().to_pydict().values()))
+    assert len(estimates) >= 50 and min(estimates.values()) >= 1
+    assert all(0 <= count - estimates.get(term, 0) <= len(terms) * 0.005 for term, count in Counter(terms).items())
+
+
 @pytest.mark.parametrize("size", [1, 20, 25, 500])
 def test_a_cutoff_from_the_histogram_loses_none_of_the_most_frequent(spark, monkeypatch, size):
     monkeypatch.setattr(ranking, "_MAX_MERGED_ROWS", 0)

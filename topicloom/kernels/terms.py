@@ -1,6 +1,6 @@
 """Term counting over Arrow batches."""
 
-from collections.abc import Iterable
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from topicloom.kernels.arrays import list_lengths, owners, to_lists
 
 # The characters up to U+0020, which are trimmed from both ends of a word.
 _PADDING = "".join(map(chr, range(0x21)))
-_MERGE_ROWS = 1_000_000
+_COUNTS = pa.schema({"term": pa.string(), "term_count": pa.int64()})
 
 
 class TermCounter:
@@ -43,23 +43,40 @@ class TermCounter:
         )
 
 
-def frequent_terms(batches: Iterable[pa.Array], keep: int, error_share: float) -> pa.Table:
-    """Count terms and forget those seen at most ``error_share`` of the time.
+class FrequentTerms:
+    """A Misra-Gries summary: counts of bounded size, each low by at most ``error_share`` of all terms seen.
 
-    The ``keep`` most frequent ones stay in any case.
+    Whenever too many terms are held, the same amount is taken off every count, and the terms that
+    reach zero are forgotten. Summaries merge by adding their counts, and so do their errors.
     """
-    schema = pa.schema({"term": pa.string(), "term_count": pa.int64()})
-
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by("term", use_threads=False)
-        return grouped.aggregate([("term_count", "sum")]).rename_columns(schema.names)
-
-    tables, unmerged = [schema.empty_table()], 0
-    for terms in batches:
-        tables.append(pa.table(pc.value_counts(terms).flatten(), schema=schema))
-        unmerged += len(tables[-1])
-        if unmerged > _MERGE_ROWS:
-            tables, unmerged = [merged(tables)], 0
-    ranked = merged(tables).sort_by([("term_count", "descending"), ("term", "ascending")])
-    counts = ranked["term_count"].to_numpy()
-    return ranked.slice(0, max(keep, np.count_nonzero(counts > counts.sum() * error_share)))
+
+    def __init__(self, keep: int, error_share: float):
+        self._keep, self._error_share = keep, error_share
+        self.capacity = max(keep, math.ceil(1 / error_share))
+        self._tables, self._seen, self._taken_off = [_COUNTS.empty_table()], 0, 0
+
+    def __len__(self) -> int:
+        """How many counts are held: at most twice the ``capacity``."""
+        return sum(map(len, self._tables))
+
+    def add(self, terms: pa.Array) -> None:
+        self._tables.append(pa.table(pc.value_counts(terms).flatten(), schema=_COUNTS))
+        self._seen += len(terms)
+        if len(self) > 2 * self.capacity:
+            ranked = self._ranked()
+            # More than ``capacity`` counts lose this much, which bounds what all reductions together can take off.
+            cut = ranked["term_count"][self.capacity].as_py() if len(ranked) > self.capacity else 0
+            kept = ranked.take(np.arange(min(len(ranked), self.capacity)))
+            self._tables = [kept.set_column(1, "term_count", pc.subtract(kept["term_count"], cut))]
+            self._taken_off += cut
+
+    def counts(self) -> pa.Table:
+        """The terms that may be more frequent than the error allows to ignore, and the ``keep`` first in any case."""
+        ranked = self._ranked()
+        counts = ranked["term_count"].to_numpy()
+        needed = np.count_nonzero(counts + self._taken_off > self._seen * self._error_share)
+        return ranked.set_column(1, "term_count", [np.maximum(counts, 1)]).slice(0, max(self._keep, needed))
+
+    def _ranked(self) -> pa.Table:
+        summed = pa.concat_tables(self._tables).group_by("term", use_threads=False).aggregate([("term_count", "sum")])
+        return summed.rename_columns(_COUNTS.names).sort_by([("term_count", "descending"), ("term", "ascending")])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.kernels.terms import frequent_terms
+from topicloom.kernels.terms import FrequentTerms
 from topicloom.operators.ranking import most_frequent, number_as_stored
 from topicloom.operators.terms import Tokenizer
 
@@ -85,13 +85,15 @@ def estimate_distinct_terms(tokenized: DataFrame, key: str) -> DataFrame:
 def estimate_term_counts(tokenized: DataFrame, keep: int, error_share: float) -> DataFrame:
     """``(term, term_count)`` without shuffling the long tail of rare terms.
 
-    Each task forgets terms that make up at most ``error_share`` of its own tokens, so a count is
-    low by at most that share of all tokens. At least ``keep`` terms remain, if there are as many.
+    Each task keeps a summary of fixed size, however many distinct terms it meets. A count is low by at
+    most ``error_share`` of all tokens. At least ``keep`` terms remain, if there are as many.
     """
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = (batch["terms"].flatten() for batch in batches)
-        yield from frequent_terms(terms, keep, error_share).to_batches()
+        summary = FrequentTerms(keep, error_share)
+        for batch in batches:
+            summary.add(batch["terms"].flatten())
+        yield from summary.counts().to_batches()
 
     by_task = tokenized.select("terms").mapInArrow(count_in_task, "term string, term_count long")
     return by_task.groupBy("term").agg(F.sum("term_count").alias("term_count"))
