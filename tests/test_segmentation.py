@@ -5,16 +5,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_rows
 from topicloom.kernels.words import LikeliestWords, LongestMatch
+from topicloom.operators.preparation import extract_text, with_content
 from topicloom.operators.segmentation import (
+    PossibleWords,
     learn_word_model,
     lexicon_segmenter,
     pretrained_segmenter,
     supplied_segmenter,
 )
+from topicloom.plans.inputs import Inputs
 
 
 def table(spark, name, values):
@@ -99,6 +103,25 @@ def test_a_pretrained_model_takes_the_cheapest_cut_of_han_runs(spark):
     check(spark, pretrained_segmenter(spark.createDataFrame(costs, "word string, cost long")), cases)
 
 
+def test_an_unlisted_character_has_a_fixed_cost_and_a_listed_one_its_own(spark):
+    costs = [("甲乙", 40_006), ("甲", 5), ("丙丁", 40_005), ("丙", 5), ("戊己", 45_000), ("戊", 5), ("己", 50_000)]
+    cases = {"甲乙丙丁戊己": "甲 乙 丙丁 戊己"}
+    check(spark, pretrained_segmenter(spark.createDataFrame(costs, "word string, cost long")), cases)
+
+
+def test_the_prefix_filter_passes_every_word_and_few_other_substrings(spark, generated):
+    inputs = Inputs(spark, generated)
+    lexicon = inputs.read("lexicon").where(F.col("word").rlike(r"\A\S{2,}\z"))
+    words = {word for (word,) in lexicon.collect()}
+    texts = extract_text(with_content(inputs.read("articles"))).select("text", PossibleWords(lexicon)(F.col("text")))
+    sizes, substrings, passed, needed = set(map(len, words)), 0, 0, 0
+    for text, possible in texts.collect():
+        own = {text[start : start + size] for size in sizes for start in range(len(text) - size + 1)}
+        assert own & words <= set(possible)
+        substrings, passed, needed = substrings + len(own), passed + len(set(possible)), needed + len(own & words)
+    assert passed < 1.1 * needed and passed < substrings / 20
+
+
 def test_a_supplied_model_is_loaded_once_per_task(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     loads = spark.sparkContext.accumulator(0)

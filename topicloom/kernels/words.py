@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from topicloom.kernels.arrays import chunks
+from topicloom.kernels.arrays import chunks, run_starts, to_lists
 
 # First and last code points of the Han blocks, and a pattern for one such character.
 HAN_RANGES = ((0x3400, 0x9FFF), (0x20000, 0x3FFFF))
@@ -20,6 +20,9 @@ _SPACE = ord(" ")
 _CODE_POINT_BITS = 21
 _CHUNK_CHARS = 250_000
 
+# 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class WordTrie:
     """A prefix tree whose edges sit in one hash index, to be walked from all positions at once."""
@@ -49,6 +52,58 @@ class WordTrie:
             yield length, starts[words >= 0], words[words >= 0]
 
 
+class PrefixFilter:
+    """A Bloom filter of every prefix of some words, and of each whole word with a space after it.
+
+    Walked like a :class:`WordTrie`, it finds all stretches of a text that are words, and few others. Its
+    size, ``2 ** address_bits`` bits, does not depend on the words; too small a one only lets more pass.
+    """
+
+    def __init__(self, address_bits: int, longest: int, slots: np.ndarray, bits: np.ndarray):
+        """Set the ``bits`` of some 64-bit ``slots``, for words of at most ``longest`` characters."""
+        self._shift, self._longest = np.uint64(64 - address_bits), longest
+        self._slots = np.zeros(1 << (address_bits - 6), np.int64)
+        self._slots[slots] = bits
+
+    @staticmethod
+    def addresses(words: list[str], address_bits: int) -> np.ndarray:
+        """The bits that some words set."""
+        chars = _code_points(f"{' '.join(words)} ")
+        places = run_starts(np.fromiter(map(len, words), np.int64) + 1)
+        hashes, found = np.zeros(len(words), np.uint64), [np.empty(0, np.uint64)]
+        while len(places):
+            found.append(hashes := _extended(hashes, chars[places]))
+            goes_on = chars[places] != _SPACE
+            hashes, places = hashes[goes_on], places[goes_on] + 1
+        return np.unique(np.concatenate(found) >> np.uint64(64 - address_bits)).view(np.int64)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the stretches that pass."""
+        rows = texts.fill_null("").to_pylist()
+        sizes = np.fromiter(map(len, rows), np.int64) + 1
+        return pa.concat_arrays([self._passing(rows[chunk], sizes[chunk]) for chunk in chunks(sizes, _CHUNK_CHARS)])
+
+    def _passing(self, rows: list[str], sizes: np.ndarray) -> pa.ListArray:
+        chars = _code_points(joined := f"{' '.join(rows)} ")
+        starts, hashes, spans = np.arange(len(chars)), np.zeros(len(chars), np.uint64), []
+        for length in range(1, self._longest + 1):
+            following = chars[starts + length - 1]
+            hashes = _extended(hashes, following)
+            goes_on = (following != _SPACE) & self._has(hashes)
+            if not goes_on.any():
+                break
+            starts, hashes = starts[goes_on], hashes[goes_on]
+            whole = self._has(_extended(hashes, np.int32(_SPACE)))
+            spans += ((start, start + length) for start in starts[whole].tolist())
+        spans.sort()
+        counts = np.diff(np.searchsorted([start for start, _ in spans], np.cumsum(sizes)), prepend=0)
+        return to_lists(counts, pa.array([joined[start:end] for start, end in spans], pa.string()))
+
+    def _has(self, hashes: np.ndarray) -> np.ndarray:
+        addresses = (hashes >> self._shift).view(np.int64)
+        return (self._slots[addresses >> 6] >> (addresses & 63)) & 1 == 1
+
+
 class LongestMatch:
     """Cuts every Han run from the left, always taking the longest listed word."""
 
@@ -120,7 +175,8 @@ class CheapestWords(LikeliestWords):
         scores = {
             "word": entries["word"],
             "word_score": -entries["cost"].to_numpy().astype(float),
-            "char_score": np.zeros(len(entries)),
+            # A listed character always has its own cost.
+            "char_score": np.full(len(entries), -np.inf),
         }
         super().__init__(pa.table(scores), [-unlisted_cost], 0.0)
 
@@ -128,6 +184,16 @@ class CheapestWords(LikeliestWords):
         return super()._boundaries(np.where(_is_han(chars), chars, _SPACE))
 
 
+def _extended(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """The hashes of some strings after one more character each."""
+    hashes = (hashes + chars.astype(np.uint64) + np.uint64(1)) * _MULTIPLIER
+    return (hashes ^ hashes >> np.uint64(32)) * _MULTIPLIER
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
 def _is_han(chars: np.ndarray) -> np.ndarray:
     return np.any([(first <= chars) & (chars <= last) for first, last in HAN_RANGES], axis=0)
 
@@ -149,7 +215,7 @@ def _insert_spaces(texts: pa.Array, boundaries: Callable[[np.ndarray], np.ndarra
     sizes = np.fromiter(map(len, rows), np.int64) + 1
     result = []
     for chunk in chunks(sizes, _CHUNK_CHARS):
-        chars = np.frombuffer(f"{' '.join(rows[chunk])} ".encode("utf-32-le"), "<i4")
+        chars = _code_points(f"{' '.join(rows[chunk])} ")
         solid = chars != _SPACE
         cuts = np.flatnonzero(boundaries(chars) & solid & np.roll(solid, 1))
         spaced = np.insert(chars, cuts, _SPACE).tobytes().decode("utf-32-le")

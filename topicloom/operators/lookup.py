@@ -19,12 +19,12 @@ def with_matches(rows: DataFrame, candidates: Column, table: DataFrame) -> DataF
     """
     key = table.columns[0]
     identity = {"row_key": F.monotonically_increasing_id(), "salt": F.spark_partition_id()}
-    numbered = checkpoint(rows.withColumns(identity))
-    wanted = numbered.select(*identity, F.explode(F.array_distinct(candidates)).alias(key))
+    numbered = checkpoint(rows.withColumn("candidates", F.array_distinct(candidates)).withColumns(identity))
+    wanted = numbered.select(*identity, F.explode("candidates").alias(key))
     fetched = wanted.select("salt", key).distinct().join(table, key)
     entries = F.collect_set(F.struct(*table.columns))
     matches = wanted.join(fetched, ["salt", key]).groupBy("row_key").agg(entries.alias("matches"))
-    return numbered.join(matches, "row_key", "left").drop(*identity)
+    return numbered.drop("candidates").join(matches, "row_key", "left").drop(*identity)
 
 
 class Lookup:

@@ -6,14 +6,15 @@ A segmenter takes a DataFrame and puts spaces at the word boundaries of its ``te
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint
-from topicloom.kernels.words import HAN, CheapestWords, LikeliestWords, LongestMatch
+from topicloom.cluster import checkpoint, share
+from topicloom.kernels.words import HAN, CheapestWords, LikeliestWords, LongestMatch, PrefixFilter
 from topicloom.operators.lookup import Lookup
 
 Segmenter = Callable[[DataFrame], DataFrame]
@@ -21,6 +22,10 @@ Segmenter = Callable[[DataFrame], DataFrame]
 _HAN_WORD = rf"\A{HAN}{{2,}}\z"
 _LONGEST_UNKNOWN_WORD = 4
 
+# The filter of a large word table takes at most 32 MiB, whatever the size of the table.
+_MAX_FILTER_ADDRESS_BITS = 28
+_FILTER_BITS_PER_PREFIX = 32
+
 
 def already_segmented(rows: DataFrame) -> DataFrame:
     """The segmenter for text that arrives with spaces between its words."""
@@ -34,20 +39,19 @@ def lexicon_segmenter(lexicon: DataFrame) -> Segmenter:
     it deletes the punctuation between them.
     """
     words = lexicon.select("word").where(F.col("word").rlike(_HAN_WORD))
-    return Lookup(words, LongestMatch, partial(_substrings, words, HAN), "text", "string")
+    return Lookup(words, LongestMatch, PossibleWords(words), "text", "string")
 
 
-def pretrained_segmenter(costs: DataFrame) -> Segmenter:
+def pretrained_segmenter(costs: DataFrame, unlisted_cost: int = 40_000) -> Segmenter:
     """Cut each Han run into the words of a ``(word, cost)`` table that cost least in total.
 
     A word listed twice takes its lower cost. Entries without a cost, or with other than Han
-    characters, are ignored. An unlisted character costs more than any entry, and of equally cheap
+    characters, are ignored. An unlisted character costs ``unlisted_cost``, and of equally cheap
     cuts the one with the longer first word wins. Other stretches stay whole, as with a lexicon.
     """
     usable = costs.where(F.col("word").rlike(rf"\A{HAN}+\z") & F.col("cost").isNotNull())
     words = checkpoint(usable.groupBy("word").agg(F.min("cost").alias("cost")))
-    build = partial(CheapestWords, unlisted_cost=(words.agg(F.max("cost")).first()[0] or 0) + 1)
-    return Lookup(words, build, partial(_substrings, words, HAN), "text", "string")
+    return Lookup(words, partial(CheapestWords, unlisted_cost=unlisted_cost), PossibleWords(words), "text", "string")
 
 
 def supplied_segmenter(load: Callable[[], Callable[[list[str]], Sequence[str]]]) -> Segmenter:
@@ -80,8 +84,7 @@ class WordModel:
         build = partial(
             LikeliestWords, length_scores=self.length_scores, new_char_score=self.new_char_score
         )
-        candidates = partial(_substrings, self.entries, "[^ ]")
-        return Lookup(self.entries, build, candidates, "text", "string")
+        return Lookup(self.entries, build, PossibleWords(self.entries), "text", "string")
 
 
 def learn_word_model(documents: DataFrame) -> WordModel:
@@ -128,10 +131,34 @@ def _word_uses(documents: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("uses"))
 
 
-def _substrings(words: DataFrame, alphabet: str, text: Column) -> Column:
-    """Every stretch of ``alphabet`` characters in the text that is as long as one of the words."""
-    lengths = [length for (length,) in words.select(F.length("word")).distinct().collect()]
-    stretches = [
-        F.regexp_extract_all(text, F.lit(f"(?=({alphabet}{{{length}}}))")) for length in lengths
-    ]
-    return F.concat(F.array().cast("array<string>"), *stretches)
+class PossibleWords:
+    """Finds the stretches of a text that may be a ``word`` of a table which is too large to broadcast.
+
+    Only these need joining to the table, and not every substring.
+    """
+
+    def __init__(self, words: DataFrame):
+        self._words = words.select("word")
+
+    def __call__(self, text: Column) -> Column:
+        prefixes = self._prefixes
+
+        @F.arrow_udf("array<string>")
+        def possible_words(texts: pa.Array) -> pa.Array:
+            return prefixes.value(texts)
+
+        return possible_words(text)
+
+    @cached_property
+    def _prefixes(self) -> Broadcast[PrefixFilter]:
+        prefixes, longest = self._words.agg(F.sum(F.length("word") + 1), F.max(F.length("word"))).first()
+        address_bits = min((_FILTER_BITS_PER_PREFIX * (prefixes or 1)).bit_length(), _MAX_FILTER_ADDRESS_BITS)
+
+        def addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"address": PrefixFilter.addresses(batch["word"].to_pylist(), address_bits)})
+
+        by_slot = self._words.mapInArrow(addresses, "address bigint").groupBy(F.shiftright("address", 6))
+        slots, bits = by_slot.agg(F.expr("bit_or(shiftleft(1L, int(address & 63)))")).toArrow().columns
+        built = PrefixFilter(address_bits, longest or 0, slots.to_numpy(), bits.to_numpy())
+        return share(self._words.sparkSession, built)
