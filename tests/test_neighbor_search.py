@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_rows
 from topicloom.functions.vectors import quantize
+from topicloom.kernels.regions import Boxes, Pivots
 from topicloom.kernels.spatial import NO_HITS, ExactSearch
 from topicloom.limits import BROADCAST_BYTES, CELL_ROWS
-from topicloom.operators import exact_search
+from topicloom.operators import block_search
 from topicloom.operators.cells import hits_by_cell, with_best_hits
 from topicloom.operators.exact_search import BroadcastIndex, PartitionedIndex, ScanningIndex, exact_index
 from topicloom.operators.neighbors import as_points, search_among, with_distance_from
@@ -107,20 +108,39 @@ def test_a_second_search_uses_the_stored_trees_and_not_the_points(spark):
     assert_rows(neighbor_ids(index.search(points_of(spark, {2: [0.69]}))), [(2, [7])])
 
 
-def test_dense_vectors_get_large_cells_and_so_a_smaller_shuffle(spark, configure, monkeypatch):
-    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(600, 64)).tolist()))
-    queries, visits = {key: vectors[key] for key in range(20)}, []
+@pytest.mark.parametrize(("clusters", "most_visits"), [(1, 4), (4, 2)], ids=["one cloud", "clusters"])
+def test_dense_vectors_travel_in_a_few_packed_matrices(spark, configure, monkeypatch, clusters, most_visits):
+    random = np.random.default_rng(0)
+    centres = 2 * random.normal(size=(clusters, 64))
+    vectors = dict(enumerate((random.normal(size=(600, 64)) + centres[np.arange(600) % clusters]).tolist()))
+    queries, sent, pack = {key: vectors[key] for key in range(100)}, [], block_search._parcels
 
-    def counting(asking, *arguments):
-        visits.append(asking.agg(F.sum(F.size("cells"))).first()[0])
-        return hits_by_cell(asking, *arguments)
+    def recording(*arguments):
+        sent.extend(rows for (rows,) in pack(*arguments).select("rows").collect())
+        return pack(*arguments)
 
-    monkeypatch.setattr(exact_search, "hits_by_cell", counting)
+    monkeypatch.setattr(block_search, "_parcels", recording)
     configure(CELL_ROWS.key, 20)
-    configure(BROADCAST_BYTES.key, 200 * 64 * 4)
-    answered = PartitionedIndex(points_of(spark, vectors), 5).search(points_of(spark, queries))
+    configure(BROADCAST_BYTES.key, 160 * 64 * 4)
+    answered = PartitionedIndex(points_of(spark, vectors), 5).search(points_of(spark, queries).coalesce(1))
     assert_rows(neighbor_ids(answered), [(key, brute_force.nearest(own, vectors)) for key, own in queries.items()])
-    assert sum(visits) <= 8 * len(queries)
+    assert len(sent) <= 8 and sum(sent) <= most_visits * len(queries)
+
+
+@settings(deadline=None, database=None, max_examples=60)
+@given(st.integers(0, 1000), st.sampled_from([1, 3, 30]), st.sampled_from([2, 100_000]), st.sampled_from([0, 99_000_000]))
+def test_no_region_with_a_vector_in_reach_is_ruled_out(seed, dimensions, spread, offset):
+    random = np.random.default_rng(seed)
+    vectors, queries = (offset + random.integers(spread, size=(rows, dimensions)) for rows in (300, 30))
+    squares = np.square(queries[:, None] - vectors).sum(axis=2)
+    reach, pivots = np.sort(squares, axis=1)[:, 3], Pivots(vectors, 20)
+    numbers = np.unique(cells := pivots.home_of(vectors))
+    corners = (np.array([extreme(vectors[cells == cell], axis=0) for cell in numbers]) for extreme in (np.min, np.max))
+    for regions in (pivots, Boxes(*corners, numbers)):
+        visited = cells == (home := regions.home_of(queries))[:, None]
+        for cell, rows in regions.reached(queries, reach.astype(float), home):
+            visited[rows] |= cells == cell
+        assert visited[squares <= reach[:, None]].all()
 
 
 def test_a_point_of_another_length_is_an_error(spark):

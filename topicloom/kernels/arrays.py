@@ -52,11 +52,15 @@ def by_group(groups: ArrowColumn, vectors: ArrowColumn) -> Iterator[tuple[int, n
     """Each group that occurs in a batch, with its row numbers and the matrix of its vectors."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     rows = np.flatnonzero(groups.is_valid().to_numpy(zero_copy_only=False))
-    keys = groups.drop_null().to_numpy()
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    for group, members in zip(distinct.tolist(), np.split(rows[order], starts[1:])):
-        yield group, members, to_matrix(vectors.take(members))
+    for group, members in rows_by_value(groups.drop_null().to_numpy()):
+        yield group, rows[members], to_matrix(vectors.take(rows[members]))
+
+
+def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value, with the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
 def owners(lengths: np.ndarray) -> np.ndarray:

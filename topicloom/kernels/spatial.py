@@ -6,12 +6,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from topicloom.kernels.arrays import places, require_one_length, to_lists
+from topicloom.kernels.arrays import places, require_one_length, rows_by_value, to_lists
+from topicloom.kernels.regions import Boxes, squares_from_box
 
 _HIT = pa.struct({"high": pa.int64(), "low": pa.int64(), "neighbor_id": pa.int64()})
 NO_HITS = pa.array([[]], pa.list_(_HIT))
 
-_LEAF_SIZE = 512
+LEAF_SIZE = 512
+
 _SPLIT_SAMPLE = 512
 _PROBES = 16
 _PAIRS_PER_STEP = 4096
@@ -79,18 +81,15 @@ class KdTree:
             leaves[rows] = leaf
         return leaves
 
-    def reached(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def reached(self, vectors: np.ndarray, reach: np.ndarray, home: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows from other leaves whose squared ``reach`` touches its box.
 
         The caller may lower ``reach`` between leaves to cut the rest of the walk short.
         """
-        home = self.home_of(vectors)
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            gaps = vectors.take(rows, axis=0).astype(float, copy=False)
-            gaps -= np.minimum(np.maximum(gaps, self._lows[node]), self._highs[node])
-            near = np.einsum("ij,ij->i", gaps, gaps) <= reach[rows]
+            near = squares_from_box(vectors.take(rows, axis=0), self._lows[node], self._highs[node]) <= reach[rows]
             rows = rows[near & (home[rows] != node)]
             if not len(rows):
                 continue
@@ -104,7 +103,7 @@ class KdTree:
         """For some of the tree's vectors, the mean share of other leaves within reach of the nearest other vector."""
         probes = vectors[:: len(vectors) // _PROBES + 1].astype(float)
         reach = np.array([np.partition(np.square(vectors - probe).sum(axis=1), 1)[1] for probe in probes])
-        visits = sum(len(rows) for _, rows in self.reached(probes, reach))
+        visits = sum(len(rows) for _, rows in self.reached(probes, reach, self.home_of(probes)))
         return visits / (len(probes) * max(len(self._splits), 1))
 
 
@@ -125,17 +124,45 @@ def _choose_split(vectors: np.ndarray, rows: np.ndarray) -> tuple[int, float] |
     return None
 
 
+class CellCuts:
+    """The leaves of a k-d tree over a sample, numbered so that close leaves get close numbers.
+
+    A vector that fills a leaf with its copies gets a number of its own, apart from those around it.
+    """
+
+    def __init__(self, sample: np.ndarray, per_cell: int):
+        self._tree = KdTree(sample, per_cell, cover_space=True)
+        leaves = list(self._tree.homes(sample))
+        self._numbers = {leaf: 2 * place for place, (leaf, _) in enumerate(leaves)}
+        self._stock = {leaf: sample[rows[0]] for leaf, rows in leaves if len(rows) > per_cell}
+
+    def home_of(self, vectors: np.ndarray) -> np.ndarray:
+        numbers = np.empty(len(vectors), np.int64)
+        for leaf, rows in self._tree.homes(vectors):
+            numbers[rows] = self._numbers[leaf]
+            if leaf in self._stock:
+                numbers[rows] += (vectors[rows] == self._stock[leaf]).all(axis=1)
+        return numbers
+
+
 class ExactSearch:
-    """Finds the ``k`` nearest of a fixed set of vectors, ties going to the lower id."""
+    """Finds the ``k`` nearest of a fixed set of vectors, ties going to the lower id.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+    Vectors that come leaf by leaf, with the sizes and boxes of these ``leaves``, need no tree built over them.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaves: tuple[np.ndarray, Boxes] | None = None):
         self._ids, self._vectors, self._k = ids, vectors, k
         self._norms = np.square(vectors, dtype=float).sum(axis=1)
-        self._tree = KdTree(vectors, _LEAF_SIZE)
+        if leaves is None:
+            self._regions = KdTree(vectors, LEAF_SIZE)
+            members = self._regions.homes(vectors)
+        else:
+            sizes, self._regions = leaves
+            members = enumerate(np.split(np.arange(len(ids)), np.cumsum(sizes)[:-1]))
         # Only copies of one vector can overfill a leaf, and only the first k of them can be chosen.
         self._members = {
-            leaf: rows if len(rows) <= _LEAF_SIZE else rows[np.argsort(ids[rows])[:k]]
-            for leaf, rows in self._tree.homes(vectors)
+            leaf: rows if len(rows) <= LEAF_SIZE else rows[np.argsort(ids[rows])[:k]] for leaf, rows in members
         }
 
     def __call__(self, queries: np.ndarray, reach: np.ndarray) -> pa.ListArray:
@@ -146,9 +173,9 @@ class ExactSearch:
         points = queries.astype(float)
         norms = np.square(points).sum(axis=1)
         margin = 8 * (points.shape[1] + 2) * np.finfo(float).eps * (norms + self._norms.max())
-        shortlist = _Shortlist(self._k, reach, margin)
+        shortlist, home = _Shortlist(self._k, reach, margin), self._regions.home_of(points)
         # Every query's own leaf comes first, as it usually shrinks the reach the most.
-        for leaf, visitors in chain(self._tree.homes(points), self._tree.reached(points, shortlist.reach)):
+        for leaf, visitors in chain(rows_by_value(home), self._regions.reached(points, shortlist.reach, home)):
             members = self._members[leaf]
             doubled = -2.0 * self._vectors[members].T
             for start in range(0, len(visitors), _QUERIES_PER_STEP):

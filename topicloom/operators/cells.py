@@ -1,4 +1,4 @@
-"""The shuffle behind both partitioned neighbour searches.
+"""Cells of a partitioned neighbour search: sampling their borders, and bringing rows together in them.
 
 Space is divided into cells. Stored points and queries each name the ``cells`` they belong to, and
 meet there. A crowded cell is cut into slices on both sides, so no task holds more than a fixed
@@ -44,10 +44,10 @@ class PointSample(NamedTuple):
     slice_rows: int
 
 
-def sample_points(points: DataFrame) -> PointSample:
+def sample_points(points: DataFrame, cell_rows: int | None = None) -> PointSample:
     """Collect a sample of bounded size. Once that bound is reached, cells grow with the data."""
     coordinates = points.agg(F.sum(F.size("vector"))).first()[0] or 1
-    cell_rows = CELL_ROWS.of(points.sparkSession)
+    cell_rows = cell_rows or CELL_ROWS.of(points.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_CELL / cell_rows, _MAX_SAMPLED_COORDINATES / coordinates)
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < fraction * (1 << 40)
     per_cell = max(_MIN_SAMPLED_PER_CELL, int(fraction * cell_rows))

@@ -5,7 +5,7 @@ Stored points     Queries          Plan
 ================  ===============  ===========================================================
 few               any number       broadcast a search tree of the points; no shuffle
 many              few              broadcast the queries to stored trees of the points
-many              many             shuffle both sides by region of space, in two passes
+many              many             join packed blocks of both by region of space, twice
 ================  ===============  ===========================================================
 """
 
@@ -18,13 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint, share
+from topicloom.cluster import broadcast_if_small, checkpoint, share
 from topicloom.functions.once import with_column_once
-from topicloom.kernels.arrays import by_group, tables_of, to_lists, to_matrix
+from topicloom.kernels.arrays import by_group, tables_of
+from topicloom.kernels.regions import Pivots
 from topicloom.kernels.spatial import NO_HITS, ExactSearch, KdTree
 from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, CELL_ROWS
-from topicloom.operators.cells import drop_surplus_copies, hits_by_cell, sample_points, with_best_hits
-from topicloom.operators.neighbors import HITS, SAFETY, NeighborIndex, join_hits, squared_distance_of
+from topicloom.operators.block_search import BlockIndex, home_cell, pack_leaves
+from topicloom.operators.cells import drop_surplus_copies, sample_points
+from topicloom.operators.neighbors import HITS, NeighborIndex, join_hits
 
 _MAX_SHARE_REACHED = 0.95
 
@@ -33,7 +35,7 @@ def exact_index(points: DataFrame, k: int) -> NeighborIndex:
     """Make stored points ready for exact searches."""
     spark = points.sparkSession
     points = checkpoint(points, "id", "group", "vector")
-    few = _collect_if_few(points, BROADCAST_ROWS.of(spark))
+    few = collect_if_few(points, BROADCAST_ROWS.of(spark))
     return ScanningIndex(points, k) if few is None else BroadcastIndex(spark, few, k)
 
 
@@ -74,7 +76,7 @@ class ScanningIndex(NeighborIndex):
     def with_hits(self, queries: DataFrame) -> DataFrame:
         spark, queries = queries.sparkSession, checkpoint(queries)
         # Up to about two cells of queries, searching all points costs less than shuffling them.
-        few = _collect_if_few(queries.select("id", "group", "vector", "reach"), 2 * CELL_ROWS.of(spark))
+        few = collect_if_few(queries.select("id", "group", "vector", "reach"), 2 * CELL_ROWS.of(spark))
         if few is None:
             return self._partitioned.with_hits(queries)
         # Spark applies this limit in every task too, so each sends on only k hits per query.
@@ -117,80 +119,38 @@ class ScanningIndex(NeighborIndex):
         return self._trees.mapInArrow(scan, f"id bigint, hits {HITS}")
 
 
-class PartitionedIndex(NeighborIndex):
-    """Divides points and queries into the cells of a k-d tree over a sample of the points.
+class PartitionedIndex(BlockIndex):
+    """Packs the points into cells that are drawn from a sample of them. A small group is one cell.
 
-    A query first searches its own cell. The distance to its k-th neighbour there bounds the true
-    one, so a second pass visits only the few cells that lie within that distance.
-
-    Among dense vectors of many dimensions, nearly every cell lies within it. Small cells then prune
-    nothing and only multiply the shuffled queries, so they grow as large as a task can hold.
+    Cells are the leaves of a k-d tree. Among dense vectors of many dimensions, a search would reach
+    nearly all of those. Such vectors are gathered around pivots instead, in cells as large as a task
+    can hold, since a query is sent once to every cell that the pivots cannot rule out.
     """
 
     def __init__(self, points: DataFrame, k: int):
-        super().__init__(k)
-        points = drop_surplus_copies(points, k)
-        sample, per_cell, self._slice_rows = sample_points(points)
-        spark, trees, growths = points.sparkSession, {}, []
+        spark, points = points.sparkSession, drop_surplus_copies(points, k)
+        sample, per_cell, part_rows = sample_points(points)
+        regions, growths = {}, []
         for group, _, vectors in by_group(sample["group"], sample["vector"]):
             if len(vectors) > per_cell:
-                trees[group], growth = KdTree(vectors, per_cell, cover_space=True), 1
-                if trees[group].share_reached(vectors) > _MAX_SHARE_REACHED:
+                regions[group], growth = KdTree(vectors, per_cell, cover_space=True), 1
+                if regions[group].share_reached(vectors) > _MAX_SHARE_REACHED:
                     growth = max(BROADCAST_BYTES.of(spark) // (vectors[0].nbytes * CELL_ROWS.of(spark)), 1)
-                    trees[group] = KdTree(vectors, per_cell * growth, cover_space=True)
+                    regions[group] = Pivots(vectors, -(-len(vectors) // (per_cell * growth)))
                 growths.append(growth)
-        self._slice_rows = max(self._slice_rows, min(growths, default=1) * CELL_ROWS.of(spark))
-        self._trees = share(spark, trees)
-        self._points = self._in_home_cell(points)
-
-    def with_hits(self, queries: DataFrame) -> DataFrame:
-        at_home = self._search(self._in_home_cell(queries)).withColumnRenamed("hits", "home_hits")
-        bound = squared_distance_of(F.get("home_hits", self.k - 1)) * SAFETY
-        nearby = self._search(self._in_nearby_cells(at_home.withColumn("reach", F.least("reach", bound))))
-        hits = F.slice(F.sort_array(F.concat("home_hits", "hits")), 1, self.k)
-        return nearby.withColumn("hits", hits).drop("home_hits")
-
-    def _search(self, queries: DataFrame) -> DataFrame:
-        k = self.k
-
-        def search(asking: pa.Table, stored: pa.Table) -> pa.Array:
-            nearest = ExactSearch(stored["id"].to_numpy(), to_matrix(stored["vector"]), k)
-            return nearest(to_matrix(asking["vector"]), asking["reach"].to_numpy())
-
-        return with_best_hits(queries, hits_by_cell(queries, self._points, search, self._slice_rows), k)
-
-    def _in_home_cell(self, rows: DataFrame) -> DataFrame:
-        """A group without a tree is small, and is one cell."""
-        trees = self._trees
-
-        @F.arrow_udf("int")
-        def home(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-            cells = np.zeros(len(groups), np.int32)
-            for group, members, matrix in by_group(groups, vectors):
-                if group in trees.value:
-                    cells[members] = trees.value[group].home_of(matrix)
-            return pa.array(cells)
-
-        return checkpoint(rows.withColumn("cells", F.array(home("group", "vector"))))
-
-    def _in_nearby_cells(self, queries: DataFrame) -> DataFrame:
-        trees = self._trees
-
-        @F.arrow_udf("array<int>")
-        def nearby(groups: pa.Array, vectors: pa.Array, reach: pa.Array) -> pa.Array:
-            rows, cells = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-            for group, members, matrix in by_group(groups, vectors):
-                if group in trees.value:
-                    for cell, visitors in trees.value[group].reached(matrix, reach.to_numpy()[members]):
-                        rows.append(members[visitors])
-                        cells.append(np.full(len(visitors), cell, np.int32))
-            rows, cells = np.concatenate(rows), np.concatenate(cells)
-            return to_lists(np.bincount(rows, minlength=len(groups)), cells[np.argsort(rows)])
+        part_rows, regions = max(part_rows, min(growths, default=1) * CELL_ROWS.of(spark)), share(spark, regions)
+        points = checkpoint(points.withColumn("cell", home_cell(regions)))
+        cells = points.groupBy("group", "cell").agg(F.count("*").alias("point_rows"))
+        cells = broadcast_if_small(cells.withColumn("parts", F.ceil(F.col("point_rows") / part_rows)))
+        super().__init__(regions, cells, part_rows, k)
+        dealt = points.join(cells, ["group", "cell"]).withColumn("part", F.pmod(F.hash("id"), F.col("parts")))
+        self._leaves = checkpoint(pack_leaves(dealt.drop("point_rows", "parts"), "group", "cell", "part"))
 
-        return checkpoint(queries.withColumn("cells", nearby("group", "vector", "reach")))
+    def _leaves_of(self, wanted: DataFrame) -> DataFrame:
+        return self._leaves
 
 
-def _collect_if_few(points: DataFrame, max_rows: int) -> pa.Table | None:
+def collect_if_few(points: DataFrame, max_rows: int) -> pa.Table | None:
     """Measure the points, and collect them only if they are within the broadcast limits."""
     count, coordinates = points.selectExpr("count(*)", "sum(size(vector))").first()
     fits = count <= max_rows and 4 * (coordinates or 0) <= BROADCAST_BYTES.of(points.sparkSession)
