@@ -10,7 +10,7 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
 
 from tests import brute_force
-from tests.compare import assert_rows, column
+from tests.compare import assert_rows, column, physical_plan
 from topicloom.functions.text import TermRule
 from topicloom.kernels.variational import affinities, digamma, topic_masses
 from topicloom.limits import COLLECT_BYTES, MODEL_TERMS, MODEL_WEIGHTS
@@ -99,6 +99,7 @@ def test_partial_sums_that_are_too_large_to_collect_are_merged_by_executors(spar
     assert np.array_equal(add_up(partials, 34, like=ramp), ramp * sum(range(34)))
 
 
+@pytest.mark.usefixtures("either_plan")
 class TestExpectationMaximization:
     @pytest.fixture
     def method(self, tmp_path):
@@ -108,7 +109,7 @@ class TestExpectationMaximization:
         calls = stop_at_the_fourth_call(monkeypatch, em, "_iterate")
         with pytest.raises(KeyboardInterrupt):
             method.fit(vectors, START)
-        resumed = method.fit(vectors, START)
+        resumed = method.fit(vectors.repartition(5), START)
         steps = list(islice(brute_force.em_iterations(COUNTS, START), 5))
         assert resumed.log_likelihoods == pytest.approx([likelihood for *_, likelihood in steps])
         assert resumed.weights == dense_result(5)
@@ -124,17 +125,35 @@ class TestExpectationMaximization:
             if TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("made-up failure")
 
-        def after_losing_the_cache(state, *arguments, **options):
+        def after_losing_the_cache(*arguments, iterate=em._iterate):
             context = spark.sparkContext._jsc
             for cached in context.getPersistentRDDs():
                 context.sc().env().blockManager().master().removeRdd(cached, True)
-            return add_up(state.mapInArrow(fail_once, state.schema), *arguments, **options)
+            return (state := iterate(*arguments)).mapInArrow(fail_once, state.schema)
 
-        monkeypatch.setattr(em, "add_up", after_losing_the_cache)
+        monkeypatch.setattr(em, "_iterate", after_losing_the_cache)
         fitted = em.ExpectationMaximization(3, 3.5, 1.1).fit(vectors, START)
         assert fitted.weights == dense_result(3)
 
 
+@pytest.mark.usefixtures("nothing_fits")
+def test_an_iteration_shuffles_and_returns_masses_but_no_counts(spark, vectors, monkeypatch):
+    states, iterate = [], em._iterate
+
+    def recording(blocks, *arguments):
+        states.append(physical_plan(blocks).partition("InMemoryRelation")[0])
+        assert "counts" not in (state := iterate(blocks, *arguments)).columns
+        return state
+
+    monkeypatch.setattr(em, "_iterate", recording)
+    spark.catalog.clearCache()
+    fitted = em.ExpectationMaximization(2, 3.5, 1.1).fit(vectors, START, keep_mixtures=True)
+    # Nothing but the join lies between the cached counts and the task.
+    assert "ShuffledHashJoin" in states[1] and "InMemoryTableScan" in states[1] and "Exchange" not in states[1]
+    assert fitted.weights == dense_result(2) and spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert sorted(column(fitted.mixtures, "known_tokens")) == sorted(COUNTS.sum(axis=1))
+
+
 def test_stopped_online_training_resumes_to_the_same_topics_in_another_layout(vectors, output, monkeypatch):
     unbroken = online.OnlineVariational(5, 0.3, 0.3, batch_fraction=0.5, seed=1, checkpoint_interval=2)
     expected, method = unbroken.fit(vectors, START), replace(unbroken, checkpoint_folder=output)

@@ -73,8 +73,12 @@ class SparseRows(NamedTuple):
 
 
 class CountBlock(NamedTuple):
-    """The counts of some documents twice over, by document and by term."""
+    """The counts of some documents twice over, by document and by term.
 
+    Terms are numbered by their place among ``terms``, the rising ids of those that the block uses.
+    """
+
+    terms: np.ndarray
     by_document: SparseRows
     by_term: SparseRows
 
@@ -82,25 +86,48 @@ class CountBlock(NamedTuple):
     def document_count(self) -> int:
         return len(self.by_document.rows)
 
+    def divide(
+        self, masses: bytes | None, smoothing: float, factors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """Divide each count among the topics, by its document's topic ``masses`` so far and its term's ``factors``.
+
+        Returns the new masses of the documents and of the terms, and the log-likelihood under the old ones.
+        """
+        shares = self._shares(masses, smoothing, factors)
+        by_document, by_term = np.zeros_like(shares), np.zeros_like(factors)
+        fit = self.by_document.add_shares(shares, factors, by_document, measure=True)
+        self.by_term.add_shares(factors, shares, by_term)
+        return by_document, by_term, fit
+
+    def log_likelihood(self, masses: bytes, smoothing: float, factors: np.ndarray) -> float:
+        shares = self._shares(masses, smoothing, factors)
+        return self.by_document.add_shares(shares, factors, np.zeros_like(shares), measure=True)
+
+    def _shares(self, masses: bytes | None, smoothing: float, factors: np.ndarray) -> np.ndarray:
+        shape = self.document_count, factors.shape[1]
+        before = np.frombuffer(masses, factors.dtype).reshape(shape) if masses else np.zeros(shape, factors.dtype)
+        shares = before + smoothing
+        return shares / shares.sum(axis=1, keepdims=True)
+
     def to_bytes(self) -> bytes:
         buffer = io.BytesIO()
-        for array in (*self.by_document, *self.by_term):
+        for array in (self.terms, *self.by_document, *self.by_term):
             np.save(buffer, array)
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "CountBlock":
         buffer = io.BytesIO(data)
-        return cls(*(SparseRows(*(np.load(buffer) for _ in SparseRows._fields)) for _ in cls._fields))
+        return cls(np.load(buffer), *(SparseRows(*(np.load(buffer) for _ in SparseRows._fields)) for _ in range(2)))
 
 
 def count_blocks(term_ids: pa.Array, term_counts: pa.Array) -> Iterator[tuple[slice, CountBlock]]:
     """Runs of bounded size from a batch of count vectors, each with the block of its non-empty documents."""
     lengths = list_lengths(term_ids)
     for rows in chunks(lengths, _BLOCK_ENTRIES):
-        terms, counts = list_values(term_ids[rows]), list_values(term_counts[rows])
-        documents = owners(lengths[rows][lengths[rows] > 0])
-        yield rows, CountBlock(SparseRows.of(documents, terms, counts), SparseRows.of(terms, documents, counts))
+        used, terms = np.unique(list_values(term_ids[rows]).astype(np.int32), return_inverse=True)
+        documents, counts = owners(lengths[rows][lengths[rows] > 0]), list_values(term_counts[rows])
+        yield rows, CountBlock(used, SparseRows.of(documents, terms, counts), SparseRows.of(terms, documents, counts))
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

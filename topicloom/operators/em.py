@@ -1,9 +1,11 @@
 """Fitting topics by expectation-maximization, with checkpoints that a later run can resume.
 
-Documents never move. Each iteration broadcasts the topics, updates the documents' topic masses
-where they are cached, and adds up one terms-by-topics array per task. The state between two
-iterations is a single table with two kinds of row: blocks of documents with their masses, and the
-partial sums that make up the topics. Writing that table is therefore a complete checkpoint.
+The counts are stored once, and only masses ever leave a task. Each iteration broadcasts the topics, and
+gives a state with two kinds of row: the topic masses of each block's documents, and the partial sums
+that make up the next topics. Beside the counts, that table is a complete checkpoint.
+
+Document masses within the broadcast limits travel along with the topics. Larger ones stay in shared
+storage, and are joined to the counts bucket by bucket.
 """
 
 from collections.abc import Iterator
@@ -14,27 +16,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from topicloom.cluster import checkpoint
-from topicloom.kernels.arrays import from_matrix, list_sums
-from topicloom.kernels.sparse import CountBlock, count_blocks
-from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_up, partial_rows
+from topicloom.kernels.sparse import CountBlock
+from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, COLLECT_BYTES
+from topicloom.operators.count_buckets import MASS_SCHEMA, MASS_TYPES, VECTOR, CountBuckets, rows_of, total_fits
+from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_collected, add_up, partial_rows
 from topicloom.sources.checkpoints import Checkpoints
 
-_VECTOR = ["term_ids", "term_counts"]
+_STATE_SCHEMA = f"{MASS_SCHEMA}, {PARTIAL_SCHEMA}"
+_STATE_TYPES = pa.schema(MASS_TYPES | PARTIAL_TYPES)
 
-# A block's counts, its documents' other columns and topic masses, and its log-likelihood before each iteration.
-_BLOCK_TYPES = {"block": pa.binary(), "keys": pa.binary(), "masses": pa.binary(), "fits": pa.list_(pa.float64())}
-_STATE_SCHEMA = f"block binary, keys binary, masses binary, fits array<double>, {PARTIAL_SCHEMA}"
-_STATE_TYPES = pa.schema({**_BLOCK_TYPES, **PARTIAL_TYPES})
+# Stored, or collected if it is small. There is none before the first iteration.
+_State = DataFrame | pa.Table | None
 
 
 class Fitted(NamedTuple):
     """Terms-by-topics masses, the corpus's log-likelihood after each iteration, and its documents' mixtures."""
 
-    weights: np.ndarray
+    weights: np.ndarray | DataFrame
     log_likelihoods: tuple[float, ...] = ()
     mixtures: DataFrame | None = None
 
@@ -43,8 +42,8 @@ class Fitted(NamedTuple):
 class ExpectationMaximization:
     """Maximum a posteriori training. Both concentrations must be greater than 1.
 
-    Lineage is cut every ``checkpoint_interval`` iterations. With a ``checkpoint_folder``, a stopped
-    run goes on from the last of those checkpoints.
+    With a ``checkpoint_folder``, the state is saved there every ``checkpoint_interval`` iterations, and
+    a stopped run goes on from the last such checkpoint.
     """
 
     iterations: int
@@ -59,115 +58,85 @@ class ExpectationMaximization:
         With ``keep_mixtures``, every row comes back with its other columns, its ``known_tokens``, and
         as ``theta`` its share of them in each topic.
         """
-        spark, vectors = vectors.sparkSession, vectors if keep_mixtures else vectors.select(_VECTOR)
+        spark, vectors = vectors.sparkSession, vectors if keep_mixtures else vectors.select(VECTOR)
         settings = "em", self.doc_concentration, self.topic_concentration, _STATE_SCHEMA
         checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
-        done, state = checkpoints.resume(self.iterations)
-        if done:
-            weights = add_up(state, (state.agg(F.max("source")).first()[0] or 0) + 1, like=start)
-        else:
-            state, weights = checkpoint(vectors.mapInArrow(_pack, _STATE_SCHEMA)), start
-        tasks = state.rdd.getNumPartitions()
-
-        for iteration in range(done + 1, self.iterations + 1):
-            factors = spark.sparkContext.broadcast(self._term_factors(weights))
-            previous, state = state, _iterate(state, factors, self.doc_concentration - 1)
-            try:
-                if self._checkpoints_after(iteration):
-                    state = checkpoints.save(state, iteration)
-                    weights, tasks = add_up(state, tasks, like=start), state.rdd.getNumPartitions()
-                else:
-                    weights = add_up(state.persist(), tasks, like=start)
-            finally:
-                # The broadcast is not destroyed: blocks lost with an executor are computed again.
-                previous.unpersist()
-                factors.unpersist()
-        try:
-            return self._conclude(state, weights, vectors.drop(*_VECTOR).schema if keep_mixtures else None)
-        finally:
-            state.unpersist()
-
-    def _conclude(self, state: DataFrame, weights: np.ndarray, keys: StructType | None) -> Fitted:
-        factors = state.sparkSession.sparkContext.broadcast(self._term_factors(weights))
-        blocks, mixtures = _measure(state, factors, self.doc_concentration - 1), None
-        if keys is not None:
-            blocks = checkpoint(blocks)
-            schema = StructType(keys.fields).add("known_tokens", "long").add("theta", ArrayType(DoubleType()))
-            mixtures = _mixtures(blocks, weights, schema)
-        fits = blocks.select(F.posexplode("fits").alias("iteration", "fit")).groupBy("iteration").sum("fit")
-        return Fitted(weights, tuple(fit for _, fit in sorted(fits.collect())[1:]), mixtures)
+        with CountBuckets(vectors, checkpoints) as buckets:
+            small = _state_is_small(buckets, start)
+
+            def gathered(state: DataFrame) -> tuple[_State, np.ndarray]:
+                if small:
+                    return (collected := state.toArrow()), add_collected(collected, like=start)
+                return state, add_up(state, buckets.tasks, like=start)
+
+            def inputs(state: _State, weights: np.ndarray) -> tuple[DataFrame, Broadcast]:
+                masses = state.select(list(MASS_TYPES)).drop_null().to_pylist() if isinstance(state, pa.Table) else []
+                shared = self._term_factors(weights), {row["block"]: row for row in masses}
+                return buckets.counts if small else buckets.with_masses(state), spark.sparkContext.broadcast(shared)
+
+            done, saved = checkpoints.resume(self.iterations)
+            state, weights = gathered(saved) if done else (None, start)
+            for iteration in range(done + 1, self.iterations + 1):
+                blocks, shared = inputs(state, weights)
+                following = _iterate(blocks, shared, self.doc_concentration - 1)
+                if self.saves_after(iteration):
+                    following = checkpoints.save(following, iteration)
+                elif not small:
+                    following = checkpoints.hold(following)
+                state, weights = gathered(following)
+                shared.destroy()
+
+            blocks, shared = inputs(state, weights)
+            fits = total_fits(_measure(blocks, shared, self.doc_concentration - 1))
+            shared.destroy()
+        if not keep_mixtures:
+            return Fitted(weights, fits)
+        masses = spark.createDataFrame(state.select(list(MASS_TYPES))) if small else state
+        return Fitted(weights, fits, buckets.mixtures(masses, start.dtype, start.shape[1]))
+
+    def saves_after(self, iteration: int) -> bool:
+        return self.checkpoint_folder is not None and iteration % self.checkpoint_interval == 0
 
     def _term_factors(self, weights: np.ndarray) -> np.ndarray:
         smoothing = self.topic_concentration - 1
         totals = weights.sum(axis=0, dtype=float) + smoothing * len(weights)
         return (weights + smoothing) / totals.astype(weights.dtype)
 
-    def _checkpoints_after(self, iteration: int) -> bool:
-        of_use = iteration < self.iterations or self.checkpoint_folder is not None
-        return of_use and iteration % self.checkpoint_interval == 0
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn count vectors into blocks whose documents have no topic masses yet."""
-    for batch in batches:
-        keys = batch.append_column("known_tokens", pa.array(list_sums(batch["term_counts"]))).drop_columns(_VECTOR)
-        for rows, block in count_blocks(batch["term_ids"], batch["term_counts"]):
-            buffer = pa.BufferOutputStream()
-            with pa.ipc.new_stream(buffer, keys.schema) as writer:
-                writer.write(keys[rows])
-            yield _state_rows([{"block": block.to_bytes(), "keys": buffer.getvalue().to_pybytes(), "fits": []}])
-
-
-def _blocks(
-    batches: Iterator[pa.RecordBatch], term_factors: np.ndarray, doc_smoothing: float
-) -> Iterator[tuple[dict, CountBlock, np.ndarray, np.ndarray]]:
-    """Each row with its log-likelihood noted, its counts, its documents' topic shares and their next masses."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        block = CountBlock.from_bytes(row["block"])
-        masses = np.zeros((block.document_count, term_factors.shape[1]), term_factors.dtype)
-        before = np.frombuffer(row["masses"], masses.dtype) if row["masses"] else masses
-        shares = before.reshape(masses.shape) + doc_smoothing
-        shares /= shares.sum(axis=1, keepdims=True)
-        row["fits"].append(block.by_document.add_shares(shares, term_factors, masses, measure=True))
-        yield row, block, shares, masses
-
-
-def _iterate(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> DataFrame:
-    """Divide every count among the topics once, giving the next state."""
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term_masses = np.zeros_like(factors.value)
-        for row, block, shares, masses in _blocks(batches, factors.value, doc_smoothing):
-            block.by_term.add_shares(factors.value, shares, term_masses)
-            yield _state_rows([{**row, "masses": masses.tobytes()}])
-        yield _state_rows(partial_rows(term_masses))
 
-    return state.where("block IS NOT NULL").selectExpr(*_BLOCK_TYPES).mapInArrow(step, _STATE_SCHEMA)
+def _state_is_small(buckets: CountBuckets, topics: np.ndarray) -> bool:
+    sizes = {
+        BROADCAST_ROWS: buckets.document_count,
+        BROADCAST_BYTES: buckets.document_count * topics[0].nbytes,
+        COLLECT_BYTES: buckets.tasks * topics.nbytes,
+    }
+    return all(size <= limit.of(buckets.counts.sparkSession) for limit, size in sizes.items())
 
 
-def _measure(state: DataFrame, factors: Broadcast, doc_smoothing: float) -> DataFrame:
-    """The final blocks without their counts, and with the log-likelihood that the last iteration left."""
+def _iterate(blocks: DataFrame, shared: Broadcast, doc_smoothing: float) -> DataFrame:
+    """Divide every count among the topics once, giving the next state."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, *_ in _blocks(batches, factors.value, doc_smoothing):
-            yield _state_rows([{**row, "block": None}])
-
-    return state.where("block IS NOT NULL").selectExpr(*_BLOCK_TYPES).mapInArrow(step, _STATE_SCHEMA)
+        factors, broadcast_masses = shared.value
+        term_masses = np.zeros_like(factors)
+        for row in rows_of(batches):
+            block, before = CountBlock.from_bytes(row["counts"]), broadcast_masses.get(row["block"], row)
+            by_document, by_term, fit = block.divide(before.get("masses"), doc_smoothing, factors[block.terms])
+            term_masses[block.terms] += by_term
+            after = {"block": row["block"], "masses": by_document.tobytes(), "fits": [*before.get("fits", []), fit]}
+            yield pa.RecordBatch.from_pylist([after], _STATE_TYPES)
+        yield pa.RecordBatch.from_pylist(partial_rows(term_masses), _STATE_TYPES)
 
+    return blocks.mapInArrow(step, _STATE_SCHEMA)
 
-def _mixtures(blocks: DataFrame, weights: np.ndarray, schema: StructType) -> DataFrame:
-    dtype, topics = weights.dtype, weights.shape[1]
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            (documents,) = pa.ipc.open_stream(row["keys"])
-            masses = np.frombuffer(row["masses"], dtype).reshape(-1, topics).astype(float)
-            theta = np.zeros((len(documents), topics))
-            theta[documents["known_tokens"].to_numpy() > 0] = masses / masses.sum(axis=1, keepdims=True)
-            yield documents.append_column("theta", from_matrix(theta))
-
-    return blocks.select("keys", "masses").mapInArrow(unpack, schema)
+def _measure(blocks: DataFrame, shared: Broadcast, doc_smoothing: float) -> DataFrame:
+    """Each block's ``fits``, with the log-likelihood that the last iteration left."""
 
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors, broadcast_masses = shared.value
+        for row in rows_of(batches):
+            block, last = CountBlock.from_bytes(row["counts"]), broadcast_masses.get(row["block"], row)
+            fit = block.log_likelihood(last["masses"], doc_smoothing, factors[block.terms])
+            yield pa.record_batch({"fits": [[*last["fits"], fit]]})
 
-def _state_rows(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, _STATE_TYPES)
+    return blocks.mapInArrow(step, "fits array<double>")

@@ -45,7 +45,12 @@ def add_up(rows: DataFrame, sources: int, like: np.ndarray) -> np.ndarray:
         sources = math.ceil(sources / _FAN_IN)
         targets = partials.withColumn("target", F.col("source") % sources)
         partials = targets.groupBy("target", "start").applyInArrow(merge, PARTIAL_SCHEMA)
-    return _added(partials.toArrow(), np.zeros(like.shape, dtype), 0)
+    return add_collected(partials.toArrow(), like)
+
+
+def add_collected(rows: pa.Table, like: np.ndarray) -> np.ndarray:
+    """:func:`add_up` for rows that were small enough to collect."""
+    return _added(rows.filter(rows["source"].is_valid()), np.zeros(like.shape, like.dtype), 0)
 
 
 def _slice_height(topics: int) -> int:

@@ -2,11 +2,13 @@
 
 import hashlib
 import logging
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.cluster import checkpoint
 from topicloom.sources.files import VersionedFolder, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -22,10 +24,25 @@ class Checkpoints:
     resumes from them. Without one, they go to a scratch folder and merely cut lineage.
     """
 
-    def __init__(self, folder: str | None, vectors: DataFrame, start: np.ndarray, settings: tuple):
+    def __init__(self, folder: str | None, vectors: DataFrame, start: np.ndarray | DataFrame, settings: tuple):
         spark = vectors.sparkSession
         self._folder = VersionedFolder(spark, folder or scratch_folder(spark, "training"))
         self._run = fingerprint(vectors, start, settings) if folder else "scratch"
+        self._lasting = bool(folder)
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table that all iterations read, unless an earlier attempt at this run did.
+
+        Call this before :meth:`resume`: from now on, a state belongs to this very copy of the table.
+        """
+        if not self._lasting:
+            return checkpoint(rows)
+        folder = VersionedFolder(self._folder.spark, f"{self._folder.path}/{name}")
+        if not folder.holds(self._run):
+            _write(rows, folder, self._run)
+        (path,) = folder.current_paths()
+        self._run = fingerprint(self._run, path.rpartition("/")[2])
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def resume(self, iterations: int) -> tuple[int, DataFrame | None]:
         """How many of the iterations are done already, and the state after them."""
@@ -38,10 +55,22 @@ class Checkpoints:
 
     def save(self, state: DataFrame, iteration: int) -> DataFrame:
         """Write the state after an iteration, and return it as read from storage."""
-        with self._folder.new_version(label=f"{self._run}.{iteration}") as path:
-            state.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(path)
-        self._folder.drop_superseded()
-        return state.sparkSession.read.schema(state.schema).parquet(path)
+        return _write(state, self._folder, f"{self._run}.{iteration}")
+
+    def hold(self, state: DataFrame) -> DataFrame:
+        """Like :meth:`save`, but only to cut lineage. The state is removed once the next one is held."""
+        return _write(state, self._scratch, "")
+
+    @cached_property
+    def _scratch(self) -> VersionedFolder:
+        return VersionedFolder(self._folder.spark, scratch_folder(self._folder.spark, "iteration"))
+
+
+def _write(rows: DataFrame, folder: VersionedFolder, label: str) -> DataFrame:
+    with folder.new_version(label=label) as path:
+        rows.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(path)
+    folder.drop_superseded()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def fingerprint(*inputs: object) -> str:
