@@ -36,6 +36,21 @@ def test_topics_gain_over_having_none(spark, generated, documents, query, gain):
     assert separation(list(documents.values()), topics) >= gain
 
 
+def test_a_model_of_the_whole_vocabulary_fits_rare_terms_too(spark, generated, documents):
+    rows = sorted(training.train_whole_vocabulary(spark, generated).collect())
+    counts = most_frequent(documents.values(), size=None)
+    assert [row[:3] for row in rows] == [(term_id, *entry) for term_id, entry in enumerate(counts.items())]
+    masses, totals = np.array([row.topic_masses for row in rows]), np.array(list(counts.values()))
+    assert masses.min() >= 0 and masses.sum(axis=1) == pytest.approx(totals, rel=1e-9)
+    scores = dict(zip(counts, np.log(masses / masses.sum(axis=0) / (totals / totals.sum())[:, None] / 2 + 0.5)))
+    tokens = []
+    for document in documents.values():
+        topic = np.argmax(sum(count * scores[term] for term, count in document.items()))
+        tokens += [(counts[term], scores[term][topic]) for term in document.elements()]
+    assert np.mean([score for _, score in tokens]) >= 0.7
+    assert np.mean([score for count, score in tokens if count == 1]) >= 0.7
+
+
 def test_topics_of_spaced_text_gain_over_having_none(spark, generated, tables):
     cleaned = (without_punctuation(line) for (line,) in tables.rows("SELECT text FROM documents"))
     pieces = (re.split(r"[\x00-\x20]", line) for line in cleaned)

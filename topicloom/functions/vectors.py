@@ -53,6 +53,11 @@ def distance_between(left: str, right: str) -> Column:
     return to_distance(squared_distance(quantize(F.col(left)), quantize(F.col(right))))
 
 
+def sum_of_vectors(name: str, length: int) -> Column:
+    """An aggregate that adds up a column of equally long vectors, before any shuffle as well."""
+    return F.expr(f"array({', '.join(f'coalesce(sum({name}[{place}]), 0)' for place in range(length))})")
+
+
 def heaviest(weights: Column, count: int) -> Column:
     """The ``count`` largest entries, each with its ``place`` and ``weight``, ties to the lower place."""
     return F.slice(_sorted_entries(weights, sign=-1), 1, count)

@@ -32,20 +32,20 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(shifted) - correction
 
 
-def affinities(weights: np.ndarray) -> np.ndarray:
+def affinities(weights: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
     """How strongly each term draws to each topic, from a terms-by-topics matrix of pseudo-counts.
 
     Only the ratios within a term matter, so each term is scaled to a maximum of 1. That keeps
-    terms that are rare in every topic from underflowing.
+    terms that are rare in every topic from underflowing. A matrix of only some terms needs the topics' ``totals``.
     """
     weights = np.maximum(weights, _TINY)
-    logs = digamma(weights) - digamma(weights.sum(axis=0))
+    logs = digamma(weights) - digamma(weights.sum(axis=0) if totals is None else np.maximum(totals, _TINY))
     return np.exp(logs - logs.max(axis=1, keepdims=True))
 
 
-def probabilities(weights: np.ndarray) -> np.ndarray:
+def probabilities(weights: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
     """Each term's share of each topic's pseudo-counts."""
-    return weights / np.maximum(weights.sum(axis=0), _TINY)
+    return weights / np.maximum(weights.sum(axis=0) if totals is None else totals, _TINY)
 
 
 def topic_masses(

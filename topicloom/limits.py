@@ -22,7 +22,8 @@ BROADCAST_BYTES = Limit("spark.topicloom.broadcastBytes", 64 << 20)
 # Stored vectors per cell of a partitioned neighbour search. A task holds one cell at a time.
 CELL_ROWS = Limit("spark.topicloom.cellRows", 50_000)
 
-# Terms, and topics times terms. Every task holds the whole model, so larger ones are refused.
+# Terms, and topics times terms. Up to these, every task holds the whole model. Beyond them,
+# expectation-maximization partitions it by term, and online training refuses it.
 MODEL_TERMS = Limit("spark.topicloom.modelTerms", 2_000_000)
 MODEL_WEIGHTS = Limit("spark.topicloom.modelWeights", 50_000_000)
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.vectors import sum_of_vectors
 from topicloom.kernels.arrays import from_matrix, to_matrix
 from topicloom.kernels.words import HAN
 from topicloom.limits import MODEL_TERMS, MODEL_WEIGHTS
@@ -101,6 +102,52 @@ class TopicModel:
         return replace(self, topics=parameters.to_table(self.spark))
 
 
+@dataclass(frozen=True)
+class PartitionedModel:
+    """A topic model of any size: ``terms`` holds ``(term_id, term, topic_masses)``, and is never collected.
+
+    It can be described, published, saved, trained further by expectation-maximization, and used to score.
+    """
+
+    terms: DataFrame
+    alpha: tuple[float, ...]
+    tokenizer: Tokenizer = Tokenizer()
+    keep_letters: bool = False
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.terms.sparkSession
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        return self.terms.select("term_id", "term")
+
+    @cached_property
+    def totals(self) -> list[float]:
+        """The mass of each topic."""
+        return self.terms.agg(sum_of_vectors("topic_masses", len(self.alpha))).first()[0]
+
+    @cached_property
+    def needs_segmenter(self) -> bool:
+        """Whether most terms are Han words, which raw text does not set off by spaces."""
+        return self.terms.agg(2 * F.count_if(F.col("term").rlike(HAN)) > F.count("*")).first()[0]
+
+    def gathered(self) -> TopicModel:
+        """The same model with a row per topic, for jobs that give it to every task. It must fit the limits."""
+        check_model_size(self.spark, len(self.alpha), self.terms.count())
+        masses = self.terms.select("term_id", "topic_masses").toArrow().sort_by("term_id")["topic_masses"]
+        topics = Parameters(to_matrix(masses), np.array(self.alpha)).to_table(self.spark)
+        return TopicModel(topics, self.vocabulary, self.tokenizer, self.keep_letters)
+
+
+AnyModel = TopicModel | PartitionedModel
+
+
+def fits_every_task(spark: SparkSession, topic_count: int, term_count: int) -> bool:
+    """Whether a topic matrix is within the limits up to which it is broadcast."""
+    return term_count <= MODEL_TERMS.of(spark) and topic_count * term_count <= MODEL_WEIGHTS.of(spark)
+
+
 def check_model_size(spark: SparkSession, topic_count: int, term_count: int) -> None:
     """Refuse a topic matrix that is too large to give to every task."""
     for limit, size in ((MODEL_TERMS, term_count), (MODEL_WEIGHTS, topic_count * term_count)):

@@ -1,18 +1,52 @@
 """Topic mixtures of documents under a fixed model."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import share
+from topicloom.cluster import checkpoint, share
 from topicloom.functions.once import with_column_once
-from topicloom.kernels.arrays import from_matrix, list_sums
+from topicloom.functions.text import split_words
+from topicloom.kernels.arrays import from_matrix, list_sums, list_values
 from topicloom.kernels.terms import TermCounter
 from topicloom.kernels.variational import affinities, log_likelihoods, probabilities, topic_masses
-from topicloom.model import TopicModel
+from topicloom.model import AnyModel, PartitionedModel
+from topicloom.operators.lookup import with_matches
+
+
+class _Inference(NamedTuple):
+    """The part of a model that a task needs. Only measuring the fit needs the terms' ``probabilities``."""
+
+    counter: TermCounter
+    term_factors: np.ndarray
+    alpha: np.ndarray
+    probabilities: np.ndarray | None = None
+
+    def known_terms(self, texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([self.counter.known_terms(texts)], ["terms"])
+
+    def mixtures(self, texts: pa.Array) -> pa.Array:
+        _, counts, mixtures = self._run(texts)
+        return pa.StructArray.from_arrays([list_sums(counts), from_matrix(mixtures)], ["known_tokens", "theta"])
+
+    def fit(self, texts: pa.Array) -> pa.Array:
+        term_ids, counts, mixtures = self._run(texts)
+        columns = [list_sums(counts), log_likelihoods(term_ids, counts, self.probabilities, mixtures)]
+        return pa.StructArray.from_arrays(columns, ["known_tokens", "log_likelihood"])
+
+    def _run(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The texts' term ids, term counts and mixtures."""
+        term_ids, counts = self.counter(texts).flatten()
+        masses = topic_masses(term_ids, counts, self.term_factors, self.alpha)
+        totals = masses.sum(axis=1, keepdims=True)
+        return term_ids, counts, np.divide(masses, totals, out=masses, where=totals > 0)
+
+
+_Step = Callable[[_Inference, pa.Array], pa.Array]
 
 
 class Scorer:
@@ -20,65 +54,58 @@ class Scorer:
 
     The model is checked and broadcast once. Inference has no random start: equal term counts
     always give equal weights. A text without any known term gets an all-zero mixture.
+
+    A partitioned model is not broadcast. A join brings each text the masses of its own terms instead.
     """
 
-    def __init__(self, model: TopicModel):
+    def __init__(self, model: AnyModel):
         self.model = model
-        self._weights, alpha = model.parameters()
-        self.topic_count = len(alpha)
-        counter = TermCounter(model.countable_terms())
-        self._inference = share(model.spark, _Inference(counter, affinities(self._weights), alpha))
+        if isinstance(model, PartitionedModel):
+            self.topic_count = len(model.alpha)
+            self._entries = checkpoint(model.tokenizer.only_terms(model.terms), "term", "term_id", "topic_masses")
+        else:
+            self._weights, alpha = model.parameters()
+            self.topic_count = len(alpha)
+            self._inference = _Inference(TermCounter(model.countable_terms()), affinities(self._weights), alpha)
+            self._shared = share(model.spark, self._inference)
 
     def with_mixtures(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``known_tokens`` and ``theta``, the weights by topic id."""
-        inference = self._inference
-
-        @F.arrow_udf("known_tokens bigint, theta array<double>")
-        def score(texts: pa.Array) -> pa.Array:
-            _, counts, mixtures = inference.value.run(texts)
-            columns = [list_sums(counts), from_matrix(mixtures)]
-            return pa.StructArray.from_arrays(columns, ["known_tokens", "theta"])
-
-        return _replace_text(documents, score("text"))
+        return self._replace_text(documents, _Inference.mixtures, "known_tokens bigint, theta array<double>")
 
     def with_known_terms(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the ``terms`` of it that the model counts, in order and with repeats."""
-        inference = self._inference
-
-        @F.arrow_udf("array<string>")
-        def known(texts: pa.Array) -> pa.Array:
-            return inference.value.counter.known_terms(texts)
-
-        return with_column_once(documents, "terms", known("text")).drop("text")
+        return self._replace_text(documents, _Inference.known_terms, "terms array<string>")
 
     def with_fit(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``known_tokens`` and their ``log_likelihood`` under its mixture."""
-        inference = self._inference
-        by_topic = share(self.model.spark, probabilities(self._weights))
-
-        @F.arrow_udf("known_tokens bigint, log_likelihood double")
-        def score(texts: pa.Array) -> pa.Array:
-            term_ids, counts, mixtures = inference.value.run(texts)
-            columns = [list_sums(counts), log_likelihoods(term_ids, counts, by_topic.value, mixtures)]
-            return pa.StructArray.from_arrays(columns, ["known_tokens", "log_likelihood"])
+        return self._replace_text(documents, _Inference.fit, "known_tokens bigint, log_likelihood double")
 
-        return _replace_text(documents, score("text"))
+    def _replace_text(self, documents: DataFrame, step: _Step, fields: str) -> DataFrame:
+        score = self._by_join if isinstance(self.model, PartitionedModel) else self._by_broadcast
+        return score(documents, step, fields).select("*", "score.*").drop("text", "score")
 
+    def _by_broadcast(self, documents: DataFrame, step: _Step, fields: str) -> DataFrame:
+        shared = self._shared
+        if step is _Inference.fit:
+            shared = share(self.model.spark, self._inference._replace(probabilities=probabilities(self._weights)))
 
-class _Inference(NamedTuple):
-    """The part of a model that tasks need."""
+        @F.arrow_udf(fields)
+        def score(texts: pa.Array) -> pa.Array:
+            return step(shared.value, texts)
 
-    counter: TermCounter
-    term_factors: np.ndarray
-    alpha: np.ndarray
+        return with_column_once(documents, "score", score("text"))
 
-    def run(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-        """The texts' term ids, term counts and mixtures."""
-        term_ids, counts = self.counter(texts).flatten()
-        masses = topic_masses(term_ids, counts, self.term_factors, self.alpha)
-        totals = masses.sum(axis=1, keepdims=True)
-        return term_ids, counts, np.divide(masses, totals, out=masses, where=totals > 0)
+    def _by_join(self, documents: DataFrame, step: _Step, fields: str) -> DataFrame:
+        totals, alpha = np.array(self.model.totals), np.array(self.model.alpha)
 
+        @F.arrow_udf(fields)
+        def score(texts: pa.Array, matches: pa.Array) -> pa.Array:
+            entries = pa.Table.from_struct_array(matches.flatten())
+            entries = entries.take(np.unique(entries["term_id"].to_numpy(), return_index=True)[1])
+            counter = TermCounter(pa.table({"term": entries["term"], "term_id": np.arange(len(entries))}))
+            masses = list_values(entries["topic_masses"]).reshape(-1, len(alpha))
+            return step(_Inference(counter, affinities(masses, totals), alpha, probabilities(masses, totals)), texts)
 
-def _replace_text(documents: DataFrame, score: Column) -> DataFrame:
-    return with_column_once(documents, "score", score).select("*", "score.*").drop("text", "score")
+        matched = with_matches(documents, split_words(F.col("text")), self._entries)
+        return with_column_once(matched, "score", score("text", "matches")).drop("matches")

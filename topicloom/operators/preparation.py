@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.html import html_to_text
 from topicloom.functions.text import clean_text
-from topicloom.model import TopicModel
+from topicloom.model import AnyModel
 from topicloom.operators.segmentation import Segmenter
 
 
@@ -30,7 +30,7 @@ def prepare(articles: DataFrame, segmenter: Segmenter | None, keep_letters: bool
     return words.withColumn("text", clean_text(F.col("text"), keep_letters))
 
 
-def prepare_for(model: TopicModel, articles: DataFrame, segmenter: Segmenter | None) -> DataFrame:
+def prepare_for(model: AnyModel, articles: DataFrame, segmenter: Segmenter | None) -> DataFrame:
     """:func:`prepare` articles as a model expects. Without a segmenter, a Han model would know no term."""
     if segmenter is None and model.needs_segmenter:
         raise ValueError("this model needs segmented text: give a lexicon, or say that the text is segmented")

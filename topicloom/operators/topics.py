@@ -9,7 +9,7 @@ from topicloom.cluster import checkpoint
 from topicloom.functions.formats import comma_list, weighted_term
 from topicloom.functions.vectors import heaviest
 from topicloom.kernels.arrays import to_matrix
-from topicloom.model import TopicModel
+from topicloom.model import AnyModel, PartitionedModel
 
 REPORT_TERMS = 10
 PUBLISHED_TERMS = 20
@@ -18,19 +18,35 @@ KEYWORDS = 5
 _TERMS_PER_BLOCK = 2048
 
 
-def term_weights(model: TopicModel) -> DataFrame:
+def term_masses(model: AnyModel) -> DataFrame:
+    """``(term_id, term, topic_masses)``: the mass that each topic holds of every term, by topic id."""
+    if isinstance(model, PartitionedModel):
+        return model.terms
+    entries = model.topics.select("topic_id", F.posexplode("weights").alias("term_id", "mass"))
+    masses = F.sort_array(F.collect_list(F.struct("topic_id", "mass")))["mass"]
+    return model.vocabulary.join(entries.groupBy("term_id").agg(masses.alias("topic_masses")), "term_id")
+
+
+def term_weights(model: AnyModel) -> DataFrame:
     """``(topic_id, term_id, term, weight)``: the probability of every term in every topic."""
+    if isinstance(model, PartitionedModel):
+        return _partitioned_shares(model).drop("mass")
     entries = _with_total(model.topics).select(
         "topic_id", "total", F.posexplode("weights").alias("term_id", "weight")
     )
     return _named_shares(entries, model.vocabulary).select("topic_id", "term_id", "term", "weight")
 
 
-def top_terms(model: TopicModel, count: int) -> DataFrame:
+def top_terms(model: AnyModel, count: int) -> DataFrame:
     """The ``count`` heaviest :func:`term_weights` of each topic, by ``term_rank`` from 1.
 
     Ties go to the lower term id.
     """
+    if isinstance(model, PartitionedModel):
+        # Spark applies this limit before the shuffle too, so the few topics are no bottleneck.
+        rank = F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("mass"), "term_id"))
+        leading = _partitioned_shares(model).withColumn("term_rank", rank).where(F.col("term_rank") <= count)
+        return leading.select("topic_id", "term_rank", "term_id", "term", "weight")
     ranked = _with_total(model.topics).select(
         "topic_id", "total", F.posexplode(heaviest(F.col("weights"), count)).alias("rank", "entry")
     )
@@ -92,7 +108,7 @@ def closest_topics(topics: DataFrame, count: int) -> DataFrame:
     )
 
 
-def coherence(model: TopicModel, documents: DataFrame, count: int) -> DataFrame:
+def coherence(model: AnyModel, documents: DataFrame, count: int) -> DataFrame:
     """``(topic_id, coherence)`` over each topic's ``count`` heaviest terms (Mimno et al., 2011).
 
     This is the mean log share of the documents with one term that also have a lighter one, so
@@ -125,6 +141,12 @@ def _with_total(topics: DataFrame) -> DataFrame:
     return topics.withColumn("total", F.aggregate("weights", F.lit(0.0), lambda total, x: total + x))
 
 
+def _partitioned_shares(model: PartitionedModel) -> DataFrame:
+    entries = model.terms.select("term_id", "term", F.posexplode("topic_masses").alias("place", "mass"))
+    weight = F.coalesce(F.try_divide("mass", F.lit(model.totals)[F.col("place")]), F.lit(0.0)).alias("weight")
+    return entries.select(F.col("place").cast("long").alias("topic_id"), "term_id", "term", weight, "mass")
+
+
 def _named_shares(entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     unnamed = F.raise_error("the topics use a term id that the vocabulary lacks")
     return entries.join(vocabulary, "term_id", "left").withColumns(

@@ -3,16 +3,20 @@
 import logging
 import math
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.model import Parameters, TopicModel, check_model_size
+from topicloom.kernels.arrays import from_matrix
+from topicloom.model import AnyModel, Parameters, PartitionedModel, TopicModel, check_model_size, fits_every_task
 from topicloom.operators.em import ExpectationMaximization, Fitted
 from topicloom.operators.online import OnlineVariational
+from topicloom.operators.partitioned_em import fit_partitioned
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.vocabulary import ALL_TERMS, DEFAULT_VOCABULARY_SIZE, choose_vocabulary
 
@@ -22,12 +26,17 @@ AUTOMATIC = -1
 
 _BATCH_FRACTION = 0.05
 
+# A random start is drawn in runs of about this many weights, so that tasks can draw the same one in parts.
+_WEIGHTS_PER_DRAW = 1 << 21
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
     """How to fit latent Dirichlet allocation. ``method`` is ``em`` or ``online``, in any case.
 
     ``keep_letters`` records how the corpus was cleaned, so that new articles are cleaned alike.
+    Without ``double_precision``, expectation-maximization from a random start takes half the time, and
+    loses far less to rounding than the choice of seed changes.
     """
 
     topic_count: int = 20
@@ -40,6 +49,7 @@ class TrainingOptions:
     seed: int = 42
     checkpoint_folder: str | None = None
     checkpoint_interval: int = 10
+    double_precision: bool = False
 
     def __post_init__(self):
         if self.method.lower() not in ("em", "online"):
@@ -99,7 +109,8 @@ class Summary:
 class Training:
     """The outcome of a training job. It has ``mixtures`` only if the job was asked to keep them."""
 
-    model: TopicModel
+    model: AnyModel
+    term_counts: DataFrame
     summary: Summary
     mixtures: DataFrame | None = None
 
@@ -113,7 +124,7 @@ def build_corpus(
     return _corpus(documents, tokenizer, vocabulary, began)
 
 
-def corpus_for_model(documents: DataFrame, model: TopicModel) -> Corpus:
+def corpus_for_model(documents: DataFrame, model: AnyModel) -> Corpus:
     """Count documents over the vocabulary of an existing model."""
     began = time.monotonic()
     counts = model.tokenizer.count_terms(documents)
@@ -136,28 +147,33 @@ def _corpus(documents: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame, b
 
 
 def fit_model(
-    corpus: Corpus, options: TrainingOptions, start: np.ndarray | None = None, keep_mixtures: bool = False
+    corpus: Corpus, options: TrainingOptions, start: np.ndarray | DataFrame | None = None, keep_mixtures: bool = False
 ) -> Training:
     """Fit topics to a corpus, from seeded random ones or from terms-by-topics masses in ``start``.
 
-    Only expectation-maximization holds mixtures of its documents, and so can keep them.
+    Only expectation-maximization holds mixtures of its documents, and so can keep them. It also
+    trains a model that is too large for one task, or whose ``start`` is a table of ``(term_id, topic_masses)``,
+    and then gives a :class:`PartitionedModel`.
     """
     if keep_mixtures and not options.uses_em:
         raise ValueError("online training holds no mixtures; infer them with a Scorer")
     if not corpus.vocabulary_size or not corpus.document_count:
         raise ValueError("cannot train with an empty vocabulary or corpus")
     spark, began = corpus.vectors.sparkSession, time.monotonic()
-    check_model_size(spark, options.topic_count, corpus.vocabulary_size)
-    method = _method(options, corpus.document_count)
-    if start is None:
-        # Single precision halves the cost of EM, and matters far less than the choice of seed.
-        shape = (corpus.vocabulary_size, options.topic_count)
-        start = np.random.default_rng(options.seed).gamma(100, 1 / 100, shape).astype(np.float32)
-    vectors = corpus.vectors
-    fitted = method.fit(vectors, start, keep_mixtures) if options.uses_em else Fitted(method.fit(vectors, start))
-    alpha = np.full(options.topic_count, method.doc_concentration)
-    topics = Parameters(fitted.weights.astype(float), alpha).to_table(spark)
-    model = TopicModel(topics, corpus.vocabulary.select("term_id", "term"), corpus.tokenizer, options.keep_letters)
+    method, size = _method(options, corpus.document_count), (options.topic_count, corpus.vocabulary_size)
+    alpha, text_settings = (method.doc_concentration,) * options.topic_count, (corpus.tokenizer, options.keep_letters)
+    vectors, vocabulary = corpus.vectors, corpus.vocabulary.select("term_id", "term")
+    random = _RandomStart(options.seed, *size)
+    if isinstance(start, DataFrame) or (start is None and options.uses_em and not fits_every_task(spark, *size)):
+        fitted = fit_partitioned(method, vectors, random.table(spark) if start is None else start, keep_mixtures)
+        model = PartitionedModel(checkpoint(vocabulary.join(fitted.weights, "term_id")), alpha, *text_settings)
+    else:
+        check_model_size(spark, *size)
+        if start is None:
+            start = random.matrix().astype(float if options.double_precision else np.float32)
+        fitted = method.fit(vectors, start, keep_mixtures) if options.uses_em else Fitted(method.fit(vectors, start))
+        topics = Parameters(fitted.weights.astype(float), np.array(alpha)).to_table(spark)
+        model = TopicModel(topics, vocabulary, *text_settings)
     summary = Summary(
         corpus.document_count,
         corpus.vocabulary_size,
@@ -166,7 +182,32 @@ def fit_model(
         training_seconds=time.monotonic() - began,
         avg_log_likelihoods=tuple(fit / corpus.document_count for fit in fitted.log_likelihoods),
     )
-    return Training(model, summary, fitted.mixtures)
+    return Training(model, corpus.vocabulary.select("term_id", "term_count"), summary, fitted.mixtures)
+
+
+class _RandomStart:
+    """Seeded masses close to 1, the same whether they are drawn in one piece or by many tasks."""
+
+    def __init__(self, seed: int, topic_count: int, term_count: int):
+        self._seed, self._topic_count, self._term_count = seed, topic_count, term_count
+        self._firsts = range(0, term_count, _WEIGHTS_PER_DRAW // topic_count + 1)
+
+    def matrix(self) -> np.ndarray:
+        return np.vstack([self._draw(run) for run in range(len(self._firsts))])
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (run for batch in batches for run in batch["id"].to_pylist()):
+                masses = self._draw(run).astype(float)
+                term_ids = self._firsts[run] + np.arange(len(masses), dtype=np.int32)
+                yield pa.record_batch({"term_id": term_ids, "topic_masses": from_matrix(masses)})
+
+        runs = spark.range(len(self._firsts), numPartitions=len(self._firsts))
+        return runs.mapInArrow(draw, "term_id int, topic_masses array<double>")
+
+    def _draw(self, run: int) -> np.ndarray:
+        shape = min(self._firsts.step, self._term_count - self._firsts[run]), self._topic_count
+        return np.random.default_rng([self._seed, run]).gamma(100, 1 / 100, shape).astype(np.float32)
 
 
 def _method(options: TrainingOptions, document_count: int) -> ExpectationMaximization | OnlineVariational:

@@ -1,5 +1,7 @@
 """Queries that train topic models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from topicloom.jobs import training
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import explode_weights
 from topicloom.operators.terms import Tokenizer
-from topicloom.operators.topics import PUBLISHED_TERMS, REPORT_TERMS, term_weights, top_terms
+from topicloom.operators.topics import PUBLISHED_TERMS, REPORT_TERMS, term_masses, term_weights, top_terms
 from topicloom.operators.training import Training, TrainingOptions
+from topicloom.operators.vocabulary import ALL_TERMS
 from topicloom.plans.inputs import Inputs
 from topicloom.sources.files import VersionedFolder, scratch_folder
 from topicloom.sources.models import load_model, save_model
@@ -19,6 +22,9 @@ from topicloom.sources.models import load_model, save_model
 THOROUGH_EM = TrainingOptions(method="em", iterations=50)
 THOROUGH_ONLINE = TrainingOptions(method="online", iterations=50)
 
+# How a stored model is trained on.
+FURTHER_EM = TrainingOptions(method="em", iterations=20)
+
 CANDIDATE_TOPIC_COUNTS = (10, 20, 50, 100)
 
 
@@ -117,6 +123,15 @@ def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return top_terms(model, REPORT_TERMS).drop("term_id")
 
 
+def train_whole_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save and report a model over every term of the corpus, and read each term's topic masses back."""
+    inputs, saved, report = Inputs(spark, folder), scratch_folder(spark, "model"), scratch_folder(spark, "report")
+    options = replace(THOROUGH_EM, vocabulary_size=ALL_TERMS, double_precision=True)
+    trained = training.train_and_save(inputs.corpus(), inputs.tokenizer(), options, saved, report)
+    counted = term_masses(load_model(VersionedFolder(spark, saved))).join(trained.term_counts, "term_id")
+    return counted.select(F.col("term_id").cast("long"), "term", "term_count", "topic_masses")
+
+
 def train_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Train over a large vocabulary, save and publish the model, and return what was published."""
     inputs = Inputs(spark, folder)
@@ -146,6 +161,6 @@ def train_and_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _continued(inputs: Inputs, keep_mixtures: bool = False) -> Training:
-    options = TrainingOptions(iterations=20, checkpoint_folder=scratch_folder(inputs.spark, "checkpoints"))
+    options = replace(FURTHER_EM, checkpoint_folder=scratch_folder(inputs.spark, "checkpoints"))
     output = scratch_folder(inputs.spark, "model")
     return training.continue_training(inputs.corpus(), inputs.model(), options, output, keep_mixtures)

@@ -6,41 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import TermRule
-from topicloom.model import TOPICS_SCHEMA, TopicModel
+from topicloom.model import TOPICS_SCHEMA, AnyModel, PartitionedModel, TopicModel
 from topicloom.operators.terms import Tokenizer
 from topicloom.sources.files import Location, VersionedFolder
 
 _PARTS = {
     "topics": TOPICS_SCHEMA,
     "vocabulary": "term_id int, term string",
+    "terms": "term_id int, term string, topic_masses array<double>",
     "stopwords": "word string",
 }
 _SETTINGS = "settings.json"
 
 
-def save_model(model: TopicModel, folder: VersionedFolder, label: str = "") -> None:
+def save_model(model: AnyModel, folder: VersionedFolder, label: str = "") -> None:
     """Add the model to a folder as its current version. Earlier versions stay as they are."""
     stopwords = model.tokenizer.stopwords
     if stopwords is None:
         stopwords = model.spark.createDataFrame([], _PARTS["stopwords"])
     settings = {"term_rule": model.tokenizer.rule.value, "keep_letters": model.keep_letters}
+    if isinstance(model, PartitionedModel):
+        tables, settings["alpha"] = {"terms": model.terms}, model.alpha
+    else:
+        tables = {"topics": model.topics, "vocabulary": model.vocabulary}
     with folder.new_version(label=label) as path:
-        for name, table in zip(_PARTS, (model.topics, model.vocabulary, stopwords)):
+        for name, table in {**tables, "stopwords": stopwords}.items():
             table.write.parquet(f"{path}/{name}")
         Location(model.spark, f"{path}/{_SETTINGS}").create_file(json.dumps(settings))
 
 
-def load_model(folder: VersionedFolder) -> TopicModel:
+def load_model(folder: VersionedFolder) -> AnyModel:
     """The folder's last completely saved model. Its sizes are checked before it scores anything."""
     spark, (path,) = folder.spark, folder.current_paths()
-    if missing := {*_PARTS, _SETTINGS} - set(Location(spark, path).names()):
+    present = set(Location(spark, path).names())
+    parts = ["stopwords", "terms"] if "terms" in present else ["stopwords", "topics", "vocabulary"]
+    if missing := {*parts, _SETTINGS} - present:
         raise FileNotFoundError(f"the model in {path} lacks {', '.join(sorted(missing))}")
     settings = json.loads(Location(spark, f"{path}/{_SETTINGS}").read_text())
-    topics, vocabulary, stopwords = (
-        spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _PARTS.items()
-    )
-    tokenizer = Tokenizer(stopwords, TermRule(settings["term_rule"]))
-    return TopicModel(topics, vocabulary, tokenizer, settings["keep_letters"])
+    stopwords, *tables = (spark.read.schema(_PARTS[name]).parquet(f"{path}/{name}") for name in parts)
+    text_settings = Tokenizer(stopwords, TermRule(settings["term_rule"])), settings["keep_letters"]
+    if "terms" in parts:
+        return PartitionedModel(*tables, tuple(settings["alpha"]), *text_settings)
+    return TopicModel(*tables, *text_settings)
 
 
 def read_mllib_topics(spark: SparkSession, path: str) -> DataFrame:
