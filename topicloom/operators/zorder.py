@@ -43,8 +43,8 @@ def key_digits(key: Column, digits: int) -> Column:
 
 
 def sort_by_key(points: DataFrame) -> DataFrame:
-    """``(id, z_key, z_rank)`` in key order, where the rank counts from 0."""
-    keyed = points.select("id", z_key(F.col("vector")).alias("z_key"))
+    """``(id, vector, z_key, z_rank)`` in key order, where the rank counts from 0."""
+    keyed = points.select("id", "vector", z_key(F.col("vector")).alias("z_key"))
     return number_rows(keyed, "z_rank", "z_key", "id")
 
 
