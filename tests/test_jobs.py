@@ -1,6 +1,7 @@
 """What jobs write, and what running them again does."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from topicloom.operators.inference import Scorer
 from topicloom.operators.recommendation import Recommender
 from topicloom.operators.segmentation import already_segmented
 from topicloom.operators.training import TrainingOptions
+from topicloom.sources.buckets import BucketedTable
 from topicloom.sources.files import VersionedFolder
 from topicloom.sources.lines import parse_mixture_lines, read_lines, read_vocabulary_file
 from topicloom.sources.models import load_model, save_model
+from topicloom.sources.parts import PartedFolder
 from topicloom.sources.tables import FolderTable
 
 
@@ -65,8 +68,9 @@ def test_indexing_missing_articles_keeps_stored_mixtures_and_adds_nothing_twice(
     assert_rows(index.read(), inputs.archive().collect() + added)
 
 
-def test_merging_the_same_batch_again_changes_no_mixture(spark, inputs, output):
-    archive = FolderTable(spark, output)
+@pytest.mark.parametrize("kind", [FolderTable, partial(BucketedTable, key="articleid")], ids=["folder", "buckets"])
+def test_merging_the_same_batch_again_changes_no_mixture(spark, inputs, output, kind):
+    archive = kind(spark, output)
     indexing.compact_mixture_lines(inputs.read("mixture_lines"), 20, archive)
     first = indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
     merged = archive.read()
@@ -76,6 +80,33 @@ def test_merging_the_same_batch_again_changes_no_mixture(spark, inputs, output):
     assert_rows(spark.read.parquet(*archive.paths()), merged.collect())
 
 
+def test_merging_one_row_rewrites_one_bucket_and_a_stop_rewrites_none(spark, inputs, output, monkeypatch):
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    archive, one_row = BucketedTable(spark, output, "articleid"), inputs.read("query_points").where("query_id = 1")
+    indexing.compact_mixture_lines(inputs.read("mixture_lines"), 20, archive)
+    before = archive.paths()
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(PartedFolder, "write_listing", stop)
+        indexing.upsert_mixtures(inputs.read("query_points"), 20, archive)
+    assert archive.paths() == before
+
+    indexing.upsert_mixtures(one_row.withColumn("articleid", F.col("articleid").cast("int")), 20, archive)
+    assert len(before) == len(archive.paths()) == 16 and len(set(archive.paths()) - set(before)) == 1
+    expected = inputs.archive().where("articleid != 286").union(one_row.drop("query_id"))
+    assert_rows(archive.read(), expected.collect())
+    with pytest.raises(ValueError, match="other buckets"):
+        archive.buckets_of(one_row).replace(expected)
+
+
+def test_a_bucketed_table_takes_a_named_batch_once(spark, output):
+    table = BucketedTable(spark, output, "id")
+    for rows, name in ((spark.range(3), "first"), (spark.range(2), "second"), (spark.range(2), "second")):
+        table.append(rows, name)
+    assert sorted(column(table.read(), "id")) == [0, 0, 1, 1, 2]
+
+
 def test_a_han_model_refuses_text_that_nothing_segments(spark, inputs, output):
     save_model(inputs.model(), VersionedFolder(spark, output))
     scorer, articles = Scorer(load_model(VersionedFolder(spark, output))), inputs.read("articles")

@@ -50,6 +50,7 @@ STATEMENTS = {
     neighbors.replace_recommendations: neighbors.RECOMMENDATIONS_SQL,
     neighbors.refresh_neighbors: neighbors.CHANGED_NEIGHBORS_SQL,
     neighbors.most_recommended: neighbors.EXPOSURE_SQL,
+    neighbors.maintain_search_index: neighbors.NEIGHBORS_BY_INDEX_VERSION_SQL,
     zorder.zorder_index: zorder.KEY_INDEX_SQL,
     zorder.zorder_candidates: zorder.KEY_NEIGHBORS_SQL,
     zorder.choose_key_orders: zorder.KEY_ORDER_COUNTS_SQL,
@@ -72,6 +73,7 @@ WITH_A_PLAN_FOR_LARGE_TABLES = [
     neighbors.knn_within_app,
     neighbors.knn_embeddings,
     neighbors.refresh_neighbors,
+    neighbors.maintain_search_index,
     zorder.zorder_index,
     zorder.zorder_candidates,
     zorder.choose_key_orders,

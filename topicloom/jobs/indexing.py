@@ -8,11 +8,11 @@ from topicloom.functions.formats import mixture_line
 from topicloom.jobs.publishing import encode_mixtures
 from topicloom.operators.archive import archive_from_lines, fresh_mixtures, merge_mixtures
 from topicloom.operators.inference import Scorer
-from topicloom.operators.neighbors import as_points
 from topicloom.operators.preparation import with_content
 from topicloom.operators.recommendation import score_articles
 from topicloom.operators.segmentation import Segmenter
-from topicloom.operators.zorder import KEY_BITS, key_digits, sort_by_key
+from topicloom.operators.stored_index import SearchIndex
+from topicloom.sources.buckets import BucketedTable
 from topicloom.sources.lines import write_lines
 from topicloom.sources.tables import Table, absent_from
 
@@ -50,15 +50,28 @@ def compact_mixture_lines(lines: DataFrame, topic_count: int, archive: Table) ->
 
 
 def upsert_mixtures(batch: DataFrame, topic_count: int, archive: Table) -> DataFrame:
-    """Merge a batch's usable mixtures into the archive table, and tell which were inserted or updated."""
-    merged, outcomes = merge_mixtures(archive.read(), fresh_mixtures(batch, topic_count))
+    """Merge a batch's usable mixtures into the archive table, and tell which were inserted or updated.
+
+    Of a :class:`BucketedTable`, only the buckets of the batch's articles are read and rewritten.
+    """
+    fresh = checkpoint(fresh_mixtures(batch, topic_count))
+    touched = archive.buckets_of(fresh) if isinstance(archive, BucketedTable) else archive
+    merged, outcomes = merge_mixtures(touched.read(), fresh)
     outcomes = checkpoint(outcomes)
-    archive.replace(merged)
+    touched.replace(merged)
     return outcomes
 
 
-def write_key_index(archive: DataFrame, topic_count: int, index: Table) -> None:
-    """Replace ``index`` with every article's z-order key and rank, stored in key order."""
-    ranked = sort_by_key(as_points(archive, "articleid", "theta"))
-    digits = key_digits(F.col("z_key"), topic_count * KEY_BITS)
-    index.replace(ranked.select(F.col("id").alias("articleid"), digits.alias("z_key"), "z_rank"))
+def build_search_index(lines: DataFrame, topic_count: int, index: SearchIndex) -> None:
+    """Index the archive that a folder of mixture lines holds. Later searches do not need the lines."""
+    index.build(archive_from_lines(lines, topic_count), topic_count)
+
+
+def merge_into_index(batch: DataFrame, index: SearchIndex) -> None:
+    """Store each article's last usable mixture of a batch of ``(query_id, articleid, appid, theta)`` rows."""
+    index.merge(fresh_mixtures(batch, index.current().topic_count))
+
+
+def withdraw_app(appid: int, index: SearchIndex) -> None:
+    """Remove all articles of one app from the index."""
+    index.withdraw(index.current().articles().where(F.col("appid") == appid))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
 from topicloom.operators.exact_search import exact_index
+from topicloom.operators.mixtures import usable_only
 from topicloom.operators.neighbors import IndexBuilder, as_points, explode_neighbors, search_among
 from topicloom.operators.recommendation import RELATED_ARTICLES, Recommender, as_recommendations
+from topicloom.operators.stored_index import SearchIndex
 from topicloom.sources.tables import Table
 
 
@@ -41,6 +43,13 @@ def answer_mixtures(queries: DataFrame, archive: DataFrame, table: Table, k: int
     _replace_recommendations(table, as_recommendations(answered, "query_id"))
 
 
+def search_index(queries: DataFrame, index: SearchIndex, k: int = RELATED_ARTICLES) -> DataFrame:
+    """The ranked neighbours of every usable ``(query_id, theta)`` row, in the index as it is now."""
+    stored = index.current()
+    asking = as_points(usable_only(queries.select("query_id", "theta"), stored.topic_count), "query_id", "theta")
+    return explode_neighbors(stored.searcher(k).search(asking.drop("theta")), "query_id")
+
+
 def relate_archive(
     archive: DataFrame, table: Table, k: int = RELATED_ARTICLES, build_index: IndexBuilder = exact_index
 ) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from topicloom.functions.text import TermRule
+from topicloom.jobs.indexing import build_search_index
 from topicloom.model import TopicModel
 from topicloom.operators.archive import archive_from_lines
 from topicloom.operators.inference import Scorer
@@ -10,6 +11,7 @@ from topicloom.operators.mixtures import usable_only
 from topicloom.operators.neighbors import as_points
 from topicloom.operators.recommendation import Recommender
 from topicloom.operators.segmentation import Segmenter, lexicon_segmenter
+from topicloom.operators.stored_index import SearchIndex
 from topicloom.operators.terms import Tokenizer
 from topicloom.sources.catalog import Catalog
 from topicloom.sources.files import scratch_folder
@@ -66,6 +68,12 @@ class Inputs(Catalog):
     def recommender(self) -> Recommender:
         return Recommender(self.segmenter(), self.scorer(), self.archive())
 
+    def search_index(self) -> SearchIndex:
+        """The archive as a newly stored index that lasts as long as the application."""
+        index = SearchIndex(self.spark, scratch_folder(self.spark, "search-index"))
+        build_search_index(self.read_spread("mixture_lines"), TOPIC_COUNT, index)
+        return index
+
     def scratch_table(self, purpose: str) -> FolderTable:
         """An empty table that lasts as long as the application."""
         return FolderTable(self.spark, scratch_folder(self.spark, purpose))

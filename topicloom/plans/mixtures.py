@@ -15,6 +15,8 @@ from topicloom.operators.mixtures import (
 )
 from topicloom.plans.inputs import TOPIC_COUNT, Inputs
 from topicloom.plans.reading import MIXTURE_LINES_SQL
+from topicloom.sources.buckets import BucketedTable
+from topicloom.sources.files import scratch_folder
 
 DOMINANT_TOPICS = 2
 ARTICLES_PER_TOPIC = 10
@@ -72,9 +74,9 @@ UNION ALL SELECT *, 'inserted' FROM fresh ANTI JOIN archive USING (articleid)
 
 
 def upsert_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the archive as a table, merge the fresh mixtures into it, and read it back."""
+    """Store the archive in buckets by id, merge the fresh mixtures into those they touch, and read it back."""
     inputs = Inputs(spark, folder)
-    archive = inputs.scratch_table("archive")
+    archive = BucketedTable(spark, scratch_folder(spark, "archive"), "articleid")
     compact_mixture_lines(inputs.read_spread("mixture_lines"), TOPIC_COUNT, archive)
     outcomes = upsert_mixtures(inputs.read("query_points"), TOPIC_COUNT, archive)
     return archive.read().join(outcomes, "articleid", "left").fillna({"outcome": "kept"})

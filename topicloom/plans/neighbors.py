@@ -1,18 +1,21 @@
 """Queries that search the archive exactly."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
 from topicloom.functions.vectors import MAX_COORDINATE, dequantize, is_within
-from topicloom.jobs.recommending import answer_mixtures, relate_archive
+from topicloom.jobs.indexing import merge_into_index, withdraw_app
+from topicloom.jobs.recommending import answer_mixtures, relate_archive, search_index
 from topicloom.operators.archive import fresh_mixtures
 from topicloom.operators.exact_search import exact_index
 from topicloom.operators.neighbors import as_points, explode_neighbors, search_among, with_distance_from
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.recommendation import RELATED_ARTICLES, changed_neighbors, count_exposure
 from topicloom.plans.inputs import TOPIC_COUNT, Inputs
-from topicloom.plans.mixtures import ARCHIVE_SQL, USABLE_QUERIES_SQL
+from topicloom.plans.mixtures import ARCHIVE_SQL, MERGED_ARCHIVE_SQL, USABLE_QUERIES_SQL
 
 # The mixture that the single-point queries search around.
 PROBE = [{3: 0.5, 7: 0.25, 11: 0.25}.get(topic, 0.0) for topic in range(TOPIC_COUNT)]
@@ -182,6 +185,39 @@ def refresh_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbors.withColumn("is_new", F.array_contains("new_ids", F.col("neighbor_id"))).drop("new_ids")
 
 
+NEIGHBORS_BY_INDEX_VERSION_SQL = f"""
+WITH {POINTS_SQL}, merged AS (
+    SELECT articleid AS id, appid, {_QUANTIZED_SQL} FROM ({MERGED_ARCHIVE_SQL})
+), largest AS (
+    SELECT appid FROM merged WHERE appid IS NOT NULL GROUP BY appid ORDER BY count(*) DESC, appid LIMIT 1
+), versions AS (
+    SELECT 1 AS index_version, id, vector FROM stored
+    UNION ALL SELECT 2, id, vector FROM merged
+    UNION ALL SELECT 3, id, vector FROM merged ANTI JOIN largest USING (appid)
+)
+SELECT index_version, query_id,
+    row_number() OVER (PARTITION BY index_version, query_id ORDER BY {DISTANCE_SQL}, b.id)::INTEGER AS neighbor_rank,
+    b.id AS neighbor_id, {DISTANCE_SQL} AS distance
+FROM asking AS a, versions AS b
+QUALIFY neighbor_rank <= 5
+"""
+
+
+def maintain_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Search a stored index as built, after the fresh mixtures have joined, and after its largest app has left."""
+    inputs = Inputs(spark, folder)
+    index, batch = inputs.search_index(), inputs.read("query_points")
+    answers = [search_index(batch, index)]
+    merge_into_index(batch, index)
+    answers.append(search_index(batch, index))
+    apps = index.current().articles().dropna(subset="appid").groupBy("appid").count()
+    if largest := apps.orderBy(F.desc("count"), "appid").first():
+        withdraw_app(largest.appid, index)
+    answers.append(search_index(batch, index))
+    numbered = (rows.select(F.lit(number).alias("index_version"), "*") for number, rows in enumerate(answers, start=1))
+    return reduce(DataFrame.union, numbered)
+
+
 EXPOSURE_SQL = f"""
 SELECT articleid, appid, count(neighbor_id) AS times_recommended,
     count(*) FILTER (neighbor_rank = 1) AS times_first

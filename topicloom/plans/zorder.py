@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
-from topicloom.jobs.indexing import write_key_index
 from topicloom.jobs.recommending import relate_archive
 from topicloom.operators.exact_search import exact_index
+from topicloom.operators.key_index import KeyIndex
 from topicloom.operators.neighbors import explode_neighbors
 from topicloom.operators.recommendation import RELATED_ARTICLES, compare_order_counts, measure_recall
-from topicloom.operators.zorder import ZOrderIndex, key_neighbors
+from topicloom.operators.zorder import KEY_BITS, ZOrderIndex, key_digits, key_neighbors
 from topicloom.plans.inputs import TOPIC_COUNT, Inputs
 from topicloom.plans.neighbors import DISTANCE_SQL, EXACT_NEIGHBORS_SQL, POINTS_SQL
+from topicloom.sources.files import scratch_folder
 
 _KEY_SQL = """
 array_to_string(
@@ -31,10 +32,8 @@ KEY_INDEX_SQL = f"{_INDEXED_SQL} SELECT articleid, z_key, z_rank FROM indexed"
 
 def zorder_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive's articles in the order of their bit-interleaved keys, and read them back."""
-    inputs = Inputs(spark, folder)
-    index = inputs.scratch_table("key-index")
-    write_key_index(inputs.archive(), TOPIC_COUNT, index)
-    return index.read()
+    entries, digits = _key_index(Inputs(spark, folder)).read(), key_digits(F.col("z_key"), TOPIC_COUNT * KEY_BITS)
+    return entries.select(F.col("id").alias("articleid"), digits.alias("z_key"), "z_rank")
 
 
 KEY_NEIGHBORS_SQL = f"""
@@ -52,9 +51,9 @@ FROM placed AS a JOIN indexed AS b
 
 
 def zorder_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each query's ten neighbours in key order, with their true distances."""
+    """Each query's ten neighbours in the stored key order, with their true distances."""
     inputs = Inputs(spark, folder)
-    candidates = key_neighbors(inputs.query_points(), inputs.archive_points(), RELATED_ARTICLES)
+    candidates = _key_index(inputs).neighbors(inputs.query_points(), RELATED_ARTICLES)
     return candidates.withColumnRenamed("id", "query_id")
 
 
@@ -139,3 +138,9 @@ def choose_key_orders(spark: SparkSession, folder: str) -> DataFrame:
     archive, queries = checkpoint(inputs.archive_points().drop("theta")), inputs.query_points()
     index, exact = ZOrderIndex(archive, RELATED_ARTICLES), exact_index(archive, RELATED_ARTICLES)
     return compare_order_counts(exact.search(queries), index.candidates(queries), index.orders, index.k)
+
+
+def _key_index(inputs: Inputs) -> KeyIndex:
+    index = KeyIndex(inputs.spark, scratch_folder(inputs.spark, "key-index"))
+    index.write(inputs.archive_points())
+    return index
