@@ -102,9 +102,12 @@ class Tables:
         self.article_texts = {key: line for key, line, _ in self.rows(text.KEYED_CORPUS_SQL)}
         self.request_texts = {key: line for key, _, line in self.rows(text.PREPARED_REQUESTS_SQL)}
         topics = self.rows("SELECT alpha, weights FROM model_topics ORDER BY topic_id")
-        self.alpha, self.weights = map(np.array, zip(*topics))
+        self.alpha, weights = map(np.array, zip(*topics))
+        self.set_weights(weights)
+
+    def set_weights(self, weights: np.ndarray) -> None:
         psi = np.vectorize(digamma)
-        self._affinity = np.exp(psi(self.weights) - psi(self.weights.sum(axis=1, keepdims=True)))
+        self.weights, self._affinity = weights, np.exp(psi(weights) - psi(weights.sum(axis=1, keepdims=True)))
 
     def rows(self, sql: str) -> list[tuple]:
         return self._database.execute(sql).fetchall()
@@ -142,11 +145,13 @@ class Tables:
         published = sorted({(key, terms) for key, terms in self.rows("FROM topic_keywords") if terms})
         return f"{related}:{','.join(terms for topic in leaders for key, terms in published if key == topic)}"
 
-    def responses_in_turn(self) -> tuple[list[tuple], dict]:
-        """Answer and store one request after the other. Gives the answers and the final archive."""
+    def responses_in_turn(self, order: list[int] | None = None) -> tuple[list[tuple], dict]:
+        """Answer and store requests one by one, by arrival or else in an order of ids. Gives answers and archive."""
         archive, answers = dict(self.archive), []
         arrivals = "SELECT DISTINCT epoch_us(received_at), request_id, articleid, appid FROM article_requests"
-        for _, request_id, articleid, appid in self.rows(f"{arrivals} ORDER BY ALL"):
+        requests = {request_id: rest for _, request_id, *rest in self.rows(f"{arrivals} ORDER BY ALL")}
+        for request_id in order or requests:
+            articleid, appid = requests[request_id]
             answers.append((request_id, articleid, appid, response := self.response(request_id, archive)))
             if response:
                 archive[articleid] = self.mixture(self.request_texts[request_id])

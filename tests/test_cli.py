@@ -29,17 +29,30 @@ relate-archive --mixtures {out}/mixtures --topic-count 3 --approximate --table {
 relate-requests {requests} {searching} --table {out}/recommendations
 relate-article --articleid 7 --html <p>{word} {searching} --neighbors 2 --table {out}/one
 recommend {requests} {searching} {keywords} --table {out}/responses
-recommend-article --articleid 7 --appid 1 --html <p>{word} {searching} {keywords}
+build-index {archive} {index}
+recommend-article --articleid 7 --appid 1 --html <p>{word} {words} {model} {index} {keywords}
+merge-into-index {scored} {index}
+search-index {scored} {index} --neighbors 1 --table {out}/merged
+withdraw-from-index --ids {out}/scored {index}
+search-index {scored} {index} --neighbors 1 --table {out}/withdrawn
+build-key-index {archive} --key-index {out}/keys
+search-key-index {scored} --topic-count 3 --key-index {out}/keys --table {out}/candidates
+compact-archive {archive} --archive {out}/archive
+upsert-archive {scored} --topic-count 3 --archive {out}/archive
+roll-over-model --corpus {out}/corpus --keyed-corpus {out}/keyed {model} {releases} --iterations 1 --table {out}/changes
+recommend-from-release {requests} {words} {releases} --table {out}/released
 audit-index --articles {source} {searching} --table {out}/audit
 evaluate --keyed-corpus {out}/keyed {model} --table {out}/halves
 rebuild --training-articles {source} --articles {source} {requests} {words} --iterations 1 --output {out}/all
 stream-prepare {requests} {words} --checkpoint-folder {out}/c1 --table {out}/s1
 stream-index {requests} {words} {model} --checkpoint-folder {out}/c2 --output {out}/s2
 stream-recommend {requests} {searching} {keywords} --checkpoint-folder {out}/c3 --table {out}/s3
-stream-recommend-and-index {growing} --checkpoint-folder {out}/c7 --table {out}/s7 --output {out}/grown
+stream-recommend-and-index {growing} --checkpoint-folder {out}/c7 --table {out}/s7 --index {out}/grown --patience 0s
 stream-count-terms {requests} {words} {model} --checkpoint-folder {out}/c4 --output {out}/s4
 stream-track-topics {requests} {words} {model} --checkpoint-folder {out}/c5 --output {out}/s5
 stream-learn {requests} {words} {model} --checkpoint-folder {out}/c6 --output {out}/s6
+train-and-save {training} --vocabulary-size -1 --double-precision --model {out}/m4 --report {out}/r4
+list-versions --output {out}/archive
 list-versions --output {out}/responses
 """
 
@@ -55,7 +68,12 @@ def test_all_commands(spark, inputs, database, tmp_path, capsys):
     requests = f"--requests {inputs.path('article_requests')}"
     keywords = f"--keywords-table {source.url}#{source.name}_k"
     searching = f"{words} {model} --mixtures {tmp_path}/mixtures"
+    spark.sql("SELECT 1L query_id, 1L articleid, 1L appid, array(.9D, 0D, .1D) theta").write.parquet(f"{tmp_path}/scored")
     script = SCRIPT.format(
+        archive=f"--mixtures {tmp_path}/mixtures --topic-count 3",
+        index=f"--index {tmp_path}/index",
+        releases=f"--releases {tmp_path}/releases",
+        scored=f"--scored {tmp_path}/scored",
         data=inputs.folder,
         out=tmp_path,
         source=f"{source.url}#{source.name}",
@@ -88,6 +106,9 @@ def test_all_commands(spark, inputs, database, tmp_path, capsys):
     assert re.fullmatch(r"\d+(,\d+){4}:[^,]+(,[^,]+){9}", printed[4])
     assert 0 < json.loads(printed[5])["share_found"] <= 1
     assert set(column(FolderTable(spark, str(tmp_path / "audit")).read(), "status")) == {"same", "unscorable"}
+    nearest = [FolderTable(spark, str(tmp_path / name)).read().first().neighbor_id for name in ("merged", "withdrawn")]
+    assert nearest[0] == 1 != nearest[1]
+    assert column(spark.read.parquet(*printed[7:-1]), "articleid").count(1) == 1
     assert spark.read.parquet(printed[-1]).count() == len(stored("responses", "response"))
 
 

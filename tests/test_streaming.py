@@ -1,13 +1,11 @@
 """Streams give the same result in any batching and order, and across a stop."""
 
-import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.brute_force import tables_in
 from tests.compare import assert_rows
 from topicloom.operators.mixtures import explode_weights, topic_shares
 from topicloom.plans import streams
@@ -83,27 +81,6 @@ def test_recommending(spark, inputs, run_with_a_stop, output):
     assert_rows(answers.read(), streams.stream_recommendations(spark, inputs.folder).collect())
 
 
-class TestGrowingArchive:
-    @pytest.fixture
-    def requests(self, spark, inputs, tmp_path):
-        """The sample requests in three files by arrival, each repeating the end of the one before."""
-        table = pq.read_table(inputs.path("article_requests")).sort_by("request_id").sort_by("received_at")
-        (tmp_path / "arrivals").mkdir()
-        for number, rows in enumerate([table[:10], table[8:20], table[18:]]):
-            pq.write_table(rows, file := tmp_path / "arrivals" / f"{number}.parquet")
-            os.utime(file, (number + 1, number + 1))
-        return read_requests(spark, str(tmp_path / "arrivals"), files_per_batch=1)
-
-    def test_batches_and_a_stop_change_nothing(self, spark, inputs, run_with_a_stop, output):
-        answers = FolderTable(spark, f"{output}/answers")
-        stored = inputs.segmenter(), inputs.scorer(), inputs.archive(), inputs.read("topic_keywords")
-        run_with_a_stop(jobs.start_recommending_and_indexing, *stored, answers, f"{output}/index")
-        expected, archive = tables_in(inputs.folder).responses_in_turn()
-        assert_rows(answers.read(), expected)
-        index = jobs.growing_archive(spark, f"{output}/index").read()
-        assert_rows(index.selectExpr("articleid", "theta[0]"), [(key, theta[0]) for key, theta in archive.items()])
-
-
 def test_counting_terms(spark, inputs, run_with_a_stop, output):
     arguments = inputs.segmenter(), inputs.tokenizer(), inputs.vocabulary()
     run_with_a_stop(jobs.start_counting_terms, *arguments, output)

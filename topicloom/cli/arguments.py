@@ -5,14 +5,16 @@ import json
 from dataclasses import dataclass, fields
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.functions.text import TermRule
-from topicloom.model import TopicModel
+from topicloom.model import AnyModel, PartitionedModel, TopicModel
 from topicloom.operators.archive import archive_from_lines
 from topicloom.operators.inference import Scorer
 from topicloom.operators.recommendation import RELATED_ARTICLES, Recommender
-from topicloom.operators.segmentation import Segmenter, lexicon_segmenter
+from topicloom.operators.segmentation import Segmenter, already_segmented, lexicon_segmenter
+from topicloom.operators.stored_index import SearchIndex
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.training import TrainingOptions
 from topicloom.operators.zorder import KEY_ORDERS
@@ -41,6 +43,12 @@ OPTIONS = {
     "corpus": {"nargs": "+", "help": "text files or folders of one segmented document per line"},
     "keyed-corpus": {"nargs": "+", "help": "text files or folders of id,text lines"},
     "mixtures": {"nargs": "+", "help": "text files or folders of (id,[weights]) lines"},
+    "index": {"help": "the folder of a stored search index"},
+    "key-index": {"help": "the folder of a stored z-order index"},
+    "archive": {"help": "the folder of the archive table, which is kept in buckets by id"},
+    "scored": {"help": f"rows of query_id, articleid, appid and theta: {_TABLE}"},
+    "ids": {"help": f"rows with an articleid: {_TABLE}"},
+    "releases": {"help": "the folder of the models that were rolled over to, each with its index and keywords"},
     "lexicon": {"help": "a text file of one word per line; leave out for spaced languages"},
     "segmented": {"action": "store_true", "help": "the Han text already has spaces between its words"},
     "stopwords": {"help": "a text file of one stopword per line"},
@@ -71,9 +79,14 @@ OPTIONS = {
     "topic-concentration": {"type": float, "help": "prior of a term in a topic (default -1: automatic)"},
     "vocabulary-size": {"type": int, "help": "most frequent terms to keep (default 10000; -1: all)"},
     "seed": {"type": int, "help": "seed of the random start (default 42)"},
+    "double-precision": {"action": "store_true", "help": "train by em in double precision, at twice the cost"},
     "checkpoint-folder": {"help": "where progress is recorded, so that a stopped job can go on"},
     "checkpoint-interval": {"type": int, "help": "iterations between checkpoints (default 10)"},
     "interval": {"help": "time between batches, such as '30 seconds'; leave out to end when up to date"},
+    "patience": {
+        "type": lambda text: pd.Timedelta(text).to_pytimedelta(),
+        "help": "how long a request waits for earlier ones that are still on their way, such as '5 minutes'",
+    },
 }
 
 
@@ -127,7 +140,7 @@ class Arguments:
         given = {field.name: getattr(self.values, field.name, None) for field in fields(TrainingOptions)}
         return TrainingOptions(**{name: value for name, value in given.items() if value is not None})
 
-    def model(self) -> TopicModel:
+    def model(self) -> AnyModel:
         path = self.values.model
         if not self.values.vocabulary:
             return load_model(VersionedFolder(self.spark, path))
@@ -136,15 +149,25 @@ class Arguments:
         vocabulary = read_vocabulary_file(self.spark, self.values.vocabulary)
         return TopicModel(topics, vocabulary, self.tokenizer(), self.values.keep_letters)
 
+    def whole_model(self) -> TopicModel:
+        """The model, for a job that gives all of it to every task."""
+        return model.gathered() if isinstance(model := self.model(), PartitionedModel) else model
+
     def scorer(self) -> Scorer:
         return Scorer(self.model())
 
     def archive(self, topic_count: int) -> DataFrame:
         return archive_from_lines(read_mixture_files(self.spark, *self.values.mixtures), topic_count)
 
+    def index(self) -> SearchIndex:
+        return SearchIndex(self.spark, self.values.index)
+
     def recommender(self) -> Recommender:
+        if bool(self.values.index) == bool(self.values.mixtures):
+            raise ValueError("give either --index or --mixtures")
         scorer = self.scorer()
-        return Recommender(self.segmenter(), scorer, self.archive(scorer.topic_count), self.values.neighbors)
+        archive = self.index().current() if self.values.index else self.archive(scorer.topic_count)
+        return Recommender(self.segmenter(), scorer, archive, self.values.neighbors)
 
     def stream(self) -> RequestStream:
         requests = read_requests(self.spark, self.values.requests)

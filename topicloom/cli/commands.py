@@ -9,21 +9,28 @@ from typing import NamedTuple
 from topicloom.cli.arguments import Arguments
 from topicloom.jobs import auditing, corpus, indexing, publishing, recommending, training
 from topicloom.jobs.rebuild import Rebuild
+from topicloom.jobs.rollover import Release, roll_over
 from topicloom.operators.exact_search import exact_index
+from topicloom.operators.key_index import KeyIndex
+from topicloom.operators.mixtures import usable_only
+from topicloom.operators.neighbors import as_points
 from topicloom.operators.training import Training
 from topicloom.operators.zorder import ZOrderIndex
+from topicloom.sources.buckets import BucketedTable
 from topicloom.sources.files import VersionedFolder
-from topicloom.sources.lines import read_keyed_documents
+from topicloom.sources.lines import read_keyed_documents, read_mixture_files
+from topicloom.sources.parts import PartedFolder
 from topicloom.streaming import jobs as streaming
+from topicloom.streaming.growing import GrowingRecommender
 
 _DATABASE = "jdbc-properties slices slice-column"
 _TEXT = "stopwords term-rule keep-letters"
 _MODEL = f"vocabulary {_TEXT}"
 _PRIORS = "doc-concentration topic-concentration"
 _FITTING = f"iterations method {_PRIORS} seed checkpoint-folder checkpoint-interval"
-_TRAINING = f"topic-count vocabulary-size {_FITTING} {_TEXT}"
+_TRAINING = f"topic-count vocabulary-size double-precision {_FITTING} {_TEXT}"
 _SCORING = f"lexicon segmented {_MODEL}"
-_SEARCH = f"neighbors {_SCORING} {_DATABASE}"
+_SEARCH = f"index mixtures neighbors {_SCORING} {_DATABASE}"
 _STREAM = "requests checkpoint-folder"
 
 Run = Callable[[Arguments], None]
@@ -71,6 +78,13 @@ def train_and_report(args: Arguments) -> None:
     _print_summary(training.train_and_report(*inputs, args.values.report))
 
 
+@_command("corpus model report", _TRAINING)
+def train_and_save(args: Arguments) -> None:
+    """Train, save and report a model, even one that is too large for a single machine."""
+    inputs = args.documents(), args.tokenizer(), args.training_options()
+    _print_summary(training.train_and_save(*inputs, args.values.model, args.values.report))
+
+
 @_command("corpus model terms-table keywords-table", f"{_TRAINING} jdbc-properties")
 def train_and_publish(args: Arguments) -> None:
     """Train and save a model, and publish its topic terms and keywords."""
@@ -140,37 +154,108 @@ def publish_mixtures(args: Arguments) -> None:
     publishing.append_mixtures(args.archive(args.values.topic_count), args.table(args.values.table))
 
 
+@_command("mixtures archive", "topic-count")
+def compact_archive(args: Arguments) -> None:
+    """Reduce mixture files to a table of one mixture per article."""
+    lines = read_mixture_files(args.spark, *args.values.mixtures)
+    archive = BucketedTable(args.spark, args.values.archive, "articleid")
+    indexing.compact_mixture_lines(lines, args.values.topic_count, archive)
+
+
+@_command("scored archive", f"topic-count {_DATABASE}")
+def upsert_archive(args: Arguments) -> None:
+    """Merge fresh mixtures into that table, rewriting only the buckets that they touch."""
+    archive = BucketedTable(args.spark, args.values.archive, "articleid")
+    indexing.upsert_mixtures(args.rows(args.values.scored), args.values.topic_count, archive)
+
+
+@_command("mixtures index", "topic-count")
+def build_index(args: Arguments) -> None:
+    """Store a search index of the archive, for later jobs to use in place of the mixture files."""
+    lines = read_mixture_files(args.spark, *args.values.mixtures)
+    indexing.build_search_index(lines, args.values.topic_count, args.index())
+
+
+@_command("scored index", _DATABASE)
+def merge_into_index(args: Arguments) -> None:
+    """Add fresh mixtures to a stored index, each in place of its article's old one."""
+    indexing.merge_into_index(args.rows(args.values.scored), args.index())
+
+
+@_command("ids index", _DATABASE)
+def withdraw_from_index(args: Arguments) -> None:
+    """Remove articles from a stored index."""
+    args.index().withdraw(args.rows(args.values.ids))
+
+
+@_command("scored index table", f"neighbors {_DATABASE}")
+def search_index(args: Arguments) -> None:
+    """Store the nearest articles of a stored index for each of some mixtures."""
+    found = recommending.search_index(args.rows(args.values.scored), args.index(), args.values.neighbors)
+    args.table(args.values.table).replace(found)
+
+
+@_command("mixtures key-index", "topic-count")
+def build_key_index(args: Arguments) -> None:
+    """Store the archive in the order of its z-order keys."""
+    points = as_points(args.archive(args.values.topic_count), "articleid", "theta")
+    KeyIndex(args.spark, args.values.key_index).write(points)
+
+
+@_command("scored key-index table", f"topic-count neighbors {_DATABASE}")
+def search_key_index(args: Arguments) -> None:
+    """Store the articles on either side of each mixture's key, as candidates for approximate search."""
+    queries = as_points(usable_only(args.rows(args.values.scored), args.values.topic_count), "query_id", "theta")
+    found = KeyIndex(args.spark, args.values.key_index).neighbors(queries, args.values.neighbors)
+    args.table(args.values.table).replace(found.withColumnRenamed("id", "query_id"))
+
+
+@_command("corpus keyed-corpus model releases table", f"{_FITTING} {_MODEL} jdbc-properties")
+def roll_over_model(args: Arguments) -> None:
+    """Retrain a model, switch to it with its index and keywords, and store how related articles change."""
+    articles = read_keyed_documents(args.spark, *args.values.keyed_corpus)
+    changes = roll_over(args.whole_model(), args.documents(), articles, args.training_options(), args.values.releases)
+    args.table(args.values.table).replace(changes)
+
+
+@_command("requests releases table", f"lexicon segmented {_DATABASE}")
+def recommend_from_release(args: Arguments) -> None:
+    """Answer submitted articles with the model, index and keywords that were last rolled over to."""
+    release = Release.current(args.spark, args.values.releases)
+    args.table(args.values.table).replace(release.responses(args.rows(args.values.requests), args.segmenter()))
+
+
 @_command("mixtures table", "topic-count neighbors approximate key-orders jdbc-properties")
 def relate_archive(args: Arguments) -> None:
     """Store the related articles of every archived article."""
     archive, table = args.archive(args.values.topic_count), args.table(args.values.table)
     approximate = partial(ZOrderIndex, orders=args.values.key_orders)
-    build_index = approximate if args.values.approximate else exact_index
-    recommending.relate_archive(archive, table, args.values.neighbors, build_index)
+    method = approximate if args.values.approximate else exact_index
+    recommending.relate_archive(archive, table, args.values.neighbors, method)
 
 
-@_command("requests model mixtures table", _SEARCH)
+@_command("requests model table", _SEARCH)
 def relate_requests(args: Arguments) -> None:
     """Replace the stored recommendations with those for a table of submitted articles."""
     requests, table = args.rows(args.values.requests), args.table(args.values.table)
     recommending.answer_requests(requests, args.recommender(), table)
 
 
-@_command("articleid html model mixtures table", _SEARCH)
+@_command("articleid html model table", _SEARCH)
 def relate_article(args: Arguments) -> None:
     """Replace the stored recommendations with that for one article."""
     request = recommending.single_request(args.spark, args.values.articleid, args.values.html)
     recommending.answer_requests(request, args.recommender(), args.table(args.values.table))
 
 
-@_command("requests model mixtures keywords-table table", _SEARCH)
+@_command("requests model keywords-table table", _SEARCH)
 def recommend(args: Arguments) -> None:
     """Answer submitted articles with related articles and keywords."""
     requests, keywords = args.rows(args.values.requests), args.rows(args.values.keywords_table)
     args.table(args.values.table).replace(args.recommender().responses(requests, keywords))
 
 
-@_command("articleid html model mixtures keywords-table", f"appid {_SEARCH}")
+@_command("articleid html model keywords-table", f"appid {_SEARCH}")
 def recommend_article(args: Arguments) -> None:
     """Print one article's related ids and keywords, or an empty line if it has no known term."""
     article = args.values.articleid, args.values.appid, args.values.html
@@ -214,20 +299,21 @@ def stream_index(args: Arguments) -> None:
     query.awaitTermination()
 
 
-@_command(f"{_STREAM} model mixtures keywords-table table", f"interval {_SEARCH}")
+@_command(f"{_STREAM} model keywords-table table", f"interval {_SEARCH}")
 def stream_recommend(args: Arguments) -> None:
     """Answer arriving articles with related articles and keywords."""
     keywords, answers = args.rows(args.values.keywords_table), args.table(args.values.table)
     streaming.start_recommending(args.stream(), args.recommender(), keywords, answers).awaitTermination()
 
 
-@_command(f"{_STREAM} model mixtures keywords-table table output", f"interval {_SCORING} {_DATABASE}")
+@_command(f"{_STREAM} model index keywords-table table", f"mixtures interval patience {_SCORING} {_DATABASE}")
 def stream_recommend_and_index(args: Arguments) -> None:
-    """Answer arriving articles, and add each to the archive for those after it."""
-    scorer, keywords = args.scorer(), args.rows(args.values.keywords_table)
-    stored = args.segmenter(), scorer, args.archive(scorer.topic_count), keywords
-    targets = args.table(args.values.table), args.values.output
-    streaming.start_recommending_and_indexing(args.stream(), *stored, *targets).awaitTermination()
+    """Answer articles in order of arrival, adding each to the index, which starts as --mixtures if it is new."""
+    scorer, index = args.scorer(), args.index()
+    if args.values.mixtures and not index.has():
+        index.build(args.archive(scorer.topic_count), scorer.topic_count)
+    keywords, answers = args.rows(args.values.keywords_table), args.table(args.values.table)
+    GrowingRecommender(args.segmenter(), scorer, keywords, index, answers, args.values.patience).run(args.stream())
 
 
 @_command(f"{_STREAM} model output", f"interval {_SCORING}")
@@ -249,13 +335,14 @@ def stream_track_topics(args: Arguments) -> None:
 @_command(f"{_STREAM} model output", f"interval {_SCORING}")
 def stream_learn(args: Arguments) -> None:
     """Let a model learn from arriving articles, saving a version after each batch."""
-    query = streaming.start_learning(args.stream(), args.segmenter(), args.model(), args.values.output)
+    query = streaming.start_learning(args.stream(), args.segmenter(), args.whole_model(), args.values.output)
     query.awaitTermination()
 
 
 @_command("output", "superseded")
 def list_versions(args: Arguments) -> None:
     """Print the plain folders that hold an output now, or those that may be deleted."""
-    output = VersionedFolder(args.spark, args.values.output)
+    if not (output := PartedFolder(args.spark, args.values.output)).is_parted():
+        output = VersionedFolder(args.spark, args.values.output)
     for path in output.superseded_paths() if args.values.superseded else output.current_paths():
         print(path)

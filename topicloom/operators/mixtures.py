@@ -39,15 +39,15 @@ def topics_from_lightest(rows: DataFrame, key: str) -> DataFrame:
 def keywords_by_topic(published: DataFrame, topic_count: int) -> DataFrame:
     """One ``(id, terms)`` row per topic from a keyword table that may have been appended to.
 
-    A topic's distinct keyword lists are all kept, joined in code point order.
+    A topic's distinct keyword lists are all kept, joined in code point order. The result is stored and
+    measured here, so that any number of batches can use it.
     """
     known = published.where(F.col("id").between(0, topic_count - 1) & (F.length("terms") > 0))
-    return known.groupBy("id").agg(comma_list(F.sort_array(F.collect_set("terms"))).alias("terms"))
+    return broadcast_if_small(known.groupBy("id").agg(comma_list(F.sort_array(F.collect_set("terms"))).alias("terms")))
 
 
 def with_keywords(rows: DataFrame, keywords: DataFrame) -> DataFrame:
     """Add ``first_topic``, ``second_topic`` and their ``keywords`` from :func:`keywords_by_topic`."""
-    keywords = broadcast_if_small(keywords)
     rows = rows.withColumn("leaders", heaviest(F.col("theta"), 2)["place"].cast("array<long>"))
     for place, name in enumerate(["first", "second"]):
         lookup = keywords.toDF(f"{name}_topic", f"{name}_terms")

@@ -1,5 +1,7 @@
 """Related articles: answering requests, keeping stored answers current, and judging answers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from topicloom.operators.neighbors import as_points
 from topicloom.operators.preparation import prepare_for
 from topicloom.operators.segmentation import Segmenter
 from topicloom.operators.sequential_search import search_in_turn
+from topicloom.operators.stored_search import Snapshot
 
 RELATED_ARTICLES = 5
 
@@ -23,14 +26,18 @@ def score_articles(articles: DataFrame, segmenter: Segmenter | None, scorer: Sco
 class Recommender:
     """Answers batches of ``(request_id, articleid, content)`` requests against one archive.
 
-    Everything that does not depend on the requests is set up once, so a stream can reuse it.
+    The archive is a stored index, of which only the cells that requests reach are read, or a table of
+    ``(articleid, theta)``, which is indexed here. Either way, a stream can reuse the recommender.
     """
 
     def __init__(
-        self, segmenter: Segmenter | None, scorer: Scorer, archive: DataFrame, k: int = RELATED_ARTICLES
+        self, segmenter: Segmenter | None, scorer: Scorer, archive: Snapshot | DataFrame, k: int = RELATED_ARTICLES
     ):
         self._segmenter, self._scorer = segmenter, scorer
-        self._index = exact_index(as_points(archive, "articleid", "theta"), k)
+        if isinstance(archive, Snapshot):
+            self._index = archive.searcher(k)
+        else:
+            self._index = exact_index(as_points(archive, "articleid", "theta"), k)
 
     def with_neighbors(self, requests: DataFrame) -> DataFrame:
         """One row per request, with its mixture and ``neighbors``: none without a known term."""
@@ -48,20 +55,29 @@ class Recommender:
 
         The words are those that the ``(id, terms)`` table lists for the two heaviest topics.
         """
-        return _responses(requests, self.with_neighbors(requests), keywords, self._scorer.topic_count)
+        return self.responder(keywords)(requests)
+
+    def responder(self, keywords: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """:meth:`responses` for many batches of requests, with the keywords prepared once."""
+        by_topic = keywords_by_topic(keywords, self._scorer.topic_count)
+        return lambda requests: _responses(requests, self.with_neighbors(requests), by_topic)
 
 
-def responses_in_turn(scored: DataFrame, archive: DataFrame, keywords: DataFrame, topic_count: int) -> DataFrame:
+def responses_in_turn(scored: DataFrame, archive: Snapshot, keywords: DataFrame, *order: str) -> DataFrame:
     """``(request_id, articleid, appid, response)`` for scored requests that join the archive one by one.
 
-    Each is answered as by :meth:`Recommender.responses`, from the archive as the requests with an
-    earlier ``received_at``, or else a lower id, left it.
+    Each is answered as by :meth:`Recommender.responses`, from the archive as the requests before it in
+    ``order`` left it. ``keywords`` come from :func:`keywords_by_topic`. Only the cells in which an article
+    is replaced need following from turn to turn. The others are searched as they are stored.
     """
-    arrivals = as_points(scored.where(F.col("known_tokens") > 0), "articleid", "theta")
-    stored = as_points(archive, "articleid", "theta")
-    answered = search_in_turn(stored, arrivals, RELATED_ARTICLES, "received_at", "request_id")
+    k, arrivals = RELATED_ARTICLES, as_points(scored.where(F.col("known_tokens") > 0), "articleid", "theta")
+    changing = archive.cells_holding(arrivals)
+    in_turn = search_in_turn(as_points(archive.only(changing).articles(), "articleid", "theta"), arrivals, k, *order)
+    in_turn = in_turn.withColumn("id", F.col("request_id")).withColumnRenamed("neighbors", "so_far")
+    answered = archive.without(changing).searcher(k).search(in_turn, within=F.get("so_far", k - 1)["distance"])
+    answered = answered.withColumn("neighbors", F.slice(F.sort_array(F.concat("so_far", "neighbors")), 1, k))
     answered = answered.unionByName(scored.where(F.col("known_tokens") == 0), allowMissingColumns=True)
-    return _responses(scored.select("request_id", "articleid", "appid"), answered, keywords, topic_count)
+    return _responses(scored.select("request_id", "articleid", "appid"), answered, keywords)
 
 
 def as_recommendations(answered: DataFrame, key: str) -> DataFrame:
@@ -143,9 +159,9 @@ def compare_order_counts(exact: DataFrame, candidates: DataFrame, orders: int, k
     return counts.join(figures, "order_count", "left").fillna({"candidate_count": 0})
 
 
-def _responses(requests: DataFrame, answered: DataFrame, keywords: DataFrame, topic_count: int) -> DataFrame:
+def _responses(requests: DataFrame, answered: DataFrame, keywords: DataFrame) -> DataFrame:
     response = formats.response(F.col("neighbors.neighbor_id"), F.col("keywords"))
-    tagged = with_keywords(answered, keywords_by_topic(keywords, topic_count))
+    tagged = with_keywords(answered, keywords)
     return tagged.select(*requests.drop("content").columns, _if_scorable(response).alias("response"))
 
 

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.jobs.rebuild import Rebuild
 from topicloom.jobs.recommending import answer_requests
+from topicloom.jobs.rollover import roll_over
+from topicloom.operators.recommendation import Recommender
 from topicloom.plans.inputs import Inputs
-from topicloom.plans.training import THOROUGH_ONLINE
+from topicloom.plans.training import FURTHER_EM, THOROUGH_ONLINE
 from topicloom.sources.files import scratch_folder
 
 
 def related_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Find and store the five archived articles closest in topic to each submitted one."""
+    """Index the archive, and find and store the five articles closest in topic to each submitted one."""
     inputs = Inputs(spark, folder)
-    table = inputs.scratch_table("recommendations")
-    return answer_requests(inputs.read_spread("article_requests"), inputs.recommender(), table)
+    recommender = Recommender(inputs.segmenter(), inputs.scorer(), inputs.search_index().current())
+    return answer_requests(inputs.read_spread("article_requests"), recommender, inputs.scratch_table("recommendations"))
 
 
 def recommend_with_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +37,9 @@ def rebuild_recommender(spark: SparkSession, folder: str) -> DataFrame:
         options=THOROUGH_ONLINE,
         folder=scratch_folder(spark, "rebuild"),
     ).run()
+
+
+def roll_over_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Switch to a retrained model with its own index and keywords, and show how related articles change."""
+    inputs = Inputs(spark, folder)
+    return roll_over(inputs.model(), inputs.corpus(), inputs.history(), FURTHER_EM, scratch_folder(spark, "releases"))

@@ -11,6 +11,7 @@ from topicloom.plans.text import PREPARED_REQUESTS_SQL
 from topicloom.sources.files import VersionedFolder, scratch_folder
 from topicloom.sources.models import load_model
 from topicloom.streaming import jobs
+from topicloom.streaming.growing import GrowingRecommender
 from topicloom.streaming.requests import RequestStream, read_requests
 
 
@@ -40,9 +41,9 @@ def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def stream_recommend_and_index(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request in order of arrival, adding each to the archive for the ones after it."""
     inputs = Inputs(spark, folder)
-    answers, index = inputs.scratch_table("responses"), scratch_folder(spark, "archive")
-    stored = inputs.segmenter(), inputs.scorer(), inputs.archive(), inputs.read("topic_keywords")
-    jobs.start_recommending_and_indexing(_requests(inputs), *stored, answers, index).awaitTermination()
+    keywords, answers = inputs.read("topic_keywords"), inputs.scratch_table("responses")
+    recommender = GrowingRecommender(inputs.segmenter(), inputs.scorer(), keywords, inputs.search_index(), answers)
+    recommender.run(_requests(inputs))
     return answers.read()
 
 

@@ -15,7 +15,7 @@ from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import topic_totals
 from topicloom.operators.online import absorb
 from topicloom.operators.preparation import prepare, prepare_for, with_content
-from topicloom.operators.recommendation import Recommender, responses_in_turn, score_articles
+from topicloom.operators.recommendation import Recommender, score_articles
 from topicloom.operators.segmentation import Segmenter
 from topicloom.operators.terms import Tokenizer
 from topicloom.sources.files import VersionedFolder
@@ -24,7 +24,6 @@ from topicloom.sources.tables import MergingTable, Table
 from topicloom.streaming.requests import RequestStream
 
 _SECONDS_PER_DAY = 86_400
-_ARRIVAL = ("received_at", "request_id")
 
 
 def index_table(spark: SparkSession, folder: str) -> MergingTable:
@@ -32,11 +31,6 @@ def index_table(spark: SparkSession, folder: str) -> MergingTable:
     return MergingTable(spark, folder, _latest_versions)
 
 
-def growing_archive(spark: SparkSession, folder: str) -> MergingTable:
-    """The table of :func:`start_recommending_and_indexing`: the ``theta`` last received for each article."""
-    return MergingTable(spark, folder, lambda rows: latest_per_key(rows, "articleid", *_ARRIVAL))
-
-
 def term_count_table(spark: SparkSession, folder: str) -> MergingTable:
     """The table of :func:`start_counting_terms`: ``(term, is_known, term_count)``."""
     return MergingTable(spark, folder, lambda rows: _sum_by(rows, "term", "is_known"))
@@ -77,42 +71,14 @@ def start_recommending(
     stream: RequestStream, recommender: Recommender, keywords: DataFrame, answers: Table
 ) -> StreamingQuery:
     """Append ``(request_id, articleid, response)`` once for every request."""
+    respond = recommender.responder(keywords)
 
     def answer(batch: DataFrame, name: str) -> None:
-        requests = batch.select("request_id", "articleid", "content")
-        answers.append(recommender.responses(requests, keywords), name)
+        answers.append(respond(batch.select("request_id", "articleid", "content")), name)
 
     return stream.once_each().for_each_batch(answer)
 
 
-def start_recommending_and_indexing(
-    stream: RequestStream,
-    segmenter: Segmenter | None,
-    scorer: Scorer,
-    archive: DataFrame,
-    keywords: DataFrame,
-    answers: Table,
-    folder: str,
-) -> StreamingQuery:
-    """Answer every request once, and then store its mixture, so that later requests can find it.
-
-    The index in ``folder`` starts as ``archive``. Requests take turns by ``received_at`` and then by
-    id, also within a batch, so batching does not matter as long as files arrive in that order.
-    """
-    index = growing_archive(stream.requests.sparkSession, folder)
-    if not index.exists():
-        never = "timestamp(null) AS received_at", "bigint(null) AS request_id"
-        index.replace(archive.selectExpr("articleid", "appid", "theta", *never))
-
-    def answer_and_store(batch: DataFrame, name: str) -> None:
-        scored = checkpoint(score_articles(batch, segmenter, scorer))
-        # Answers go first. A batch that comes again finds them stored, or else the index unchanged.
-        answers.append(responses_in_turn(scored, index.read(), keywords, scorer.topic_count), name)
-        index.append(scored.where("known_tokens > 0").select("articleid", "appid", "theta", *_ARRIVAL), name)
-
-    return stream.once_each().for_each_batch(answer_and_store)
-
-
 def start_counting_terms(
     stream: RequestStream,
     segmenter: Segmenter | None,

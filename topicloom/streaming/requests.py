@@ -44,6 +44,10 @@ class RequestStream:
     checkpoint_folder: str
     interval: str | None = None
 
+    def until_caught_up(self) -> "RequestStream":
+        """The same stream, ending once all that has arrived by its start is handled."""
+        return replace(self, interval=None)
+
     def once_each(self) -> "RequestStream":
         """Drop repeated deliveries of a request.
 
