@@ -3,10 +3,17 @@
 Catalyst pushes a filter below the projection it reads from by copying the expression into it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it, also from inside a lambda."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read. No filter is pushed through a generator."""
     return rows.withColumn(name, F.explode(F.array(value)))
