@@ -11,7 +11,7 @@ from topicloom.llm.kernels.spaced_seeds import seed_hashes
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize(("width", "substitutions"), [(13, 2), (16, 3), (8, 0)])
+@pytest.mark.parametrize(("width", "substitutions"), [(13, 2), (16, 3), (8, 1), (8, 0), (1, 0)])
 def test_some_mask_survives_any_allowed_substitutions(width, substitutions):
     tokens = np.random.default_rng(0).integers(1 << 63, size=width, dtype=np.uint64)
     seeds = np.concatenate(list(seed_hashes(tokens, width, substitutions)))
@@ -59,16 +59,26 @@ def test_short_items_nulls_and_repeats(table):
     long, short, tiny = prose.text(20), prose.text(9), prose.text(7)
     benchmark = table([(1, long), (1, long), (None, short), (3, tiny), (4, None), (5, "")], ITEMS)
     leaks = [(None, long), (1, f"{short} and {long}"), (2, short), (2, short)]
-    clean = [(1, tiny), (3, prose.changed(short, [4])), *((4, text) for text in ODD_TEXTS)]
+    clean = [(1, tiny), (3, prose.changed(short, [2, 4])), *((4, text) for text in ODD_TEXTS)]
     documents = table(leaks + clean)
     expected = [(None, True, 1, 20, 1), (1, True, 2, 20, 1), (2, True, 1, 9, None), (2, True, 1, 9, None)]
-    expected += [(doc_id, False, 0, 0, None) for doc_id, _ in clean]
+    expected = [(*row, 0) for row in expected]
+    expected += [(doc_id, False, 0, 0, None, int(text == tiny)) for doc_id, text in clean]
     assert_rows(SpacedSeeds().report(documents, benchmark), expected)
     kept = SpacedSeeds().decontaminate(documents, benchmark)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_substitutions_scale_with_an_item_and_even_one_word_is_located(table):
+    prose = Prose()
+    item = prose.text(10)
+    texts = [f"{prose.text(5)} {prose.changed(item, [place])}" for place in range(10)]
+    documents = table(enumerate([*texts, prose.changed(item, [2, 7]), "so, yes!"]))
+    overlaps = SpacedSeeds().overlaps(documents, table([(1, item), (2, "Yes")], ITEMS))
+    assert_rows(overlaps, [*((doc_id, 1, 5, 0, 10) for doc_id in range(10)), (11, 2, 1, 0, 1)])
+
+
 def test_either_table_may_be_empty(table):
     rows = [(1, Prose().text(30))]
     assert SpacedSeeds().decontaminate(table(rows), table([], ITEMS)).count() == 1

@@ -49,11 +49,13 @@ class SpacedSeeds:
 
     Tokens are runs of letters and digits, in lower case. A document overlaps an item if ``window``
     consecutive tokens of both differ in at most ``substitutions`` places. The masks miss no such
-    overlap. An item shorter than a window must occur whole and unchanged, and one with fewer than
-    ``min_tokens`` tokens is too short to tell a leak from chance.
+    overlap. An item shorter than a window must occur whole, with proportionally fewer substitutions.
+    One with fewer than ``min_tokens`` tokens is too short to tell a leak from chance: it must occur
+    unchanged, and is reported without making its document ``contaminated``.
 
     Null and empty texts, on either side, overlap nothing. Ids may be null or shared. Rows equal in
     id and text are one document, or one item. Against an empty benchmark, all documents are clean.
+    Other columns play no part, and a very long text costs time and memory in proportion to its length.
     """
 
     window: int = 13
@@ -61,8 +63,8 @@ class SpacedSeeds:
     min_tokens: int = 8
 
     def __post_init__(self):
-        if not (0 <= self.substitutions <= self.window - 2 and self.min_tokens >= 2):
-            raise ValueError(f"at least two tokens must match: {self}")
+        if not (0 <= self.substitutions <= self.window - 2 and 1 <= self.min_tokens <= self.window):
+            raise ValueError(f"two tokens of a window must match, and min_tokens must lie within it: {self}")
 
     def overlaps(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each maximal overlap: ``doc_id``, ``item_id``, ``doc_start``, ``item_start`` and ``length`` in tokens."""
@@ -70,28 +72,40 @@ class SpacedSeeds:
         return overlaps.select("document.doc_id", "item.item_id", "doc_start", "item_start", "length")
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``contaminated``, ``n_items``, the ``longest_overlap`` and its ``item_id``."""
+        """For every row: ``doc_id``, ``contaminated``, ``n_items``, the ``longest_overlap`` and its ``item_id``.
+
+        ``n_short_items`` counts, apart from these, the items below ``min_tokens`` that the text holds.
+        """
         per_item = self._overlaps(documents, benchmark).groupBy("document", "item").agg(F.max("length").alias("length"))
+        is_leak = F.col("length") >= self.min_tokens
         findings = per_item.groupBy("document").agg(
-            F.count("*").alias("n_items"),
-            F.max("length").alias("longest_overlap"),
-            F.min(F.struct(-F.col("length"), "item"))["item"]["item_id"].alias("item_id"),
+            F.count_if(is_leak).alias("n_items"),
+            F.max(F.when(is_leak, F.col("length"))).alias("longest_overlap"),
+            F.min(F.when(is_leak, F.struct(-F.col("length"), "item")))["item"]["item_id"].alias("item_id"),
+            F.count_if(~is_leak).alias("n_short_items"),
         )
         return with_findings(documents, findings).select(
             "document.doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
+            F.col("longest_overlap").isNotNull().alias("contaminated"),
             *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_items", "longest_overlap")),
             "item_id",
+            F.coalesce("n_short_items", F.lit(0)).alias("n_short_items"),
         )
 
     def decontaminate(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows, unchanged, that overlap no item."""
-        contaminated = self._verified_hits(documents, benchmark).select("document").distinct()
+        """The rows, unchanged, that overlap no item of at least ``min_tokens``."""
+        contaminated = self._verified_hits(documents, benchmark, self.min_tokens).select("document").distinct()
         return unpacked(with_findings(documents, contaminated, "left_anti"))
 
+    @property
+    def _tolerances(self) -> list[int]:
+        """How many substitutions a window may have, for each width from 0."""
+        scaled = (self.substitutions * width // self.window for width in range(self.window + 1))
+        return [count if width >= self.min_tokens else 0 for width, count in enumerate(scaled)]
+
     def _overlaps(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Verified windows, merged where they touch on the same diagonal."""
-        hits = self._verified_hits(documents, benchmark)
+        hits = self._verified_hits(documents, benchmark, shortest=1)
         hits = hits.withColumn("diagonal", F.col("doc_start") - F.col("item_start"))
         along = Window.partitionBy("document", "item", "diagonal").orderBy("doc_start")
         hits = hits.distinct().withColumn("gap", F.col("doc_start") - F.lag("doc_start").over(along) > F.col("width"))
@@ -102,11 +116,11 @@ class SpacedSeeds:
             (F.max(F.col("doc_start") + F.col("width")) - F.min("doc_start")).alias("length"),
         )
 
-    def _verified_hits(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    def _verified_hits(self, documents: DataFrame, benchmark: DataFrame, shortest: int) -> DataFrame:
         """Join the seeds of both sides, and keep the hits whose whole windows are close enough."""
         item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
         items = benchmark.select(item.alias("key"), "text").distinct()
-        every_width = list(range(min(self.min_tokens, self.window), self.window + 1))
+        every_width = list(range(shortest, self.window + 1))
         tests = checkpoint(self._seeds(items, every_width, None).toDF("item", "item_start", "seed", "expected"))
 
         widths = [width for (width,) in tests.select(F.size("expected")).distinct().collect()]
@@ -116,7 +130,7 @@ class SpacedSeeds:
 
         width = F.size("expected")
         differing = F.size(F.array_remove(F.zip_with("found", "expected", lambda one, other: one == other), True))
-        close = differing <= F.when(width == self.window, self.substitutions).otherwise(0)
+        close = differing <= F.lit(self._tolerances)[width]
         return hits.where(close).select("document", "item", "doc_start", "item_start", width.alias("width"))
 
     def _seeds(self, texts: DataFrame, widths: list[int], seed_filter: Broadcast[_SeedFilter] | None) -> DataFrame:
@@ -125,12 +139,12 @@ class SpacedSeeds:
         With a filter, only the seeds that pass it leave the task. Without one, the texts are benchmark
         items, for which a width below ``window`` applies only if it is their whole length.
         """
-        full_width, substitutions = self.window, self.substitutions
+        full_width, tolerances = self.window, self._tolerances
 
         def seeds_of(keys: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
             tokens, firsts, ends = words.hashes(), run_starts(words.counts), np.cumsum(words.counts)
             for width in widths:
-                for seeds in seed_hashes(tokens, width, substitutions if width == full_width else 0):
+                for seeds in seed_hashes(tokens, width, tolerances[width]):
                     starts = seed_filter.value.passing(seeds) if seed_filter else np.arange(len(seeds))
                     text = np.searchsorted(ends, starts, side="right")
                     usable = starts + width <= ends[text]
