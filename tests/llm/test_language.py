@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import column, physical_plan
 from tests.llm.made_up import Prose
-from topicloom.llm.kernels.byte_network import ByteNetwork, cut_windows
+from topicloom.llm.kernels.byte_network import FILTER_WIDTHS, FILTERS_PER_WIDTH, WINDOW, ByteNetwork, cut_windows
 from topicloom.llm.kernels.texts import as_strings
 from topicloom.llm.language import fit_language_model, identify_languages, keep_identified
 
@@ -40,6 +40,27 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(slopes.flat[steepest], rel=1e-3)
 
 
+def test_probabilities_equal_a_plain_forward_pass():
+    windows, _, _ = cut_windows(as_strings(pa.array([Prose().text(25)])))
+    network = ByteNetwork.fit(windows, np.arange(len(windows)), steps=3, seed=0)
+    for window, found in zip(windows, network.probabilities(windows)):
+        features, starts = [], range(WINDOW - max(FILTER_WIDTHS) + 1)
+        for number, width in enumerate(np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)):
+            seen = (network.embeddings[window[at : at + width]].ravel() for at in starts)
+            strongest = max(patch @ network.filters[: len(patch), number] for patch in seen)
+            features.append(max(strongest + network.filter_bias[number], 0))
+        odds = np.exp(features @ network.output + network.output_bias)
+        assert found == pytest.approx(odds / odds.sum(), abs=1e-4)
+
+
+def test_training_draws_from_all_parts_of_a_long_text(table):
+    (opening,), (ending,), (other,) = (texts(lang, 1, 1500, 4) for lang in SYLLABLES)
+    model = fit_language_model(table([(1, f"{opening} {ending}", "both"), (2, other, "other")], SCHEMA), 80, steps=120)
+    unseen = as_strings(pa.array([texts(lang, 1, 20, 5)[0] for lang in SYLLABLES]))
+    predictions = model.predict(unseen).to_pylist()
+    assert [row["language"] for row in predictions if row["score"] > 0.99] == ["both", "both", "other"]
+
+
 def test_unseen_texts_get_their_language_whatever_their_label_says(table, model):
     assert model.languages == tuple(SYLLABLES)
     rows = [(number, text, "wrong") for number, lang in enumerate(SYLLABLES) for text in texts(lang, 50, 6, 1)]

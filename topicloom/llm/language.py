@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, share
+from topicloom.functions.once import with_column_once
 from topicloom.llm.documents import limit_text_batches, packed, unpacked
 from topicloom.llm.kernels.byte_network import ByteNetwork, cut_windows
 from topicloom.llm.kernels.texts import as_strings, by_bytes
@@ -17,7 +18,6 @@ from topicloom.llm.ranks import fraction
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 360
 _BATCH_BYTES = 1 << 20
 
 
@@ -41,22 +41,24 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_samples: int = 20_000, steps: int = 800, seed: int = 0
+    labelled: DataFrame, max_samples: int = 20_000, sample_characters: int = 360, steps: int = 800, seed: int = 0
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
-    Training sees one excerpt, from a random place, of each of at most ``max_samples`` texts, in
-    equal shares per language where there are enough. The draw depends on the texts alone.
+    Whole texts are cut into labelled passages of ``sample_characters``. Training sees at most ``max_samples``
+    of these, in equal shares per language where there are enough. Within a language, every passage has
+    the same chance, wherever in its text it lies. The draw depends on the texts alone.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = broadcast_if_small(usable.groupBy("lang").count())
-    hashed = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(hashed, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
+    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(sample_characters))
+    sizes = broadcast_if_small(usable.groupBy("lang").agg(F.sum(F.size(starts)).alias("count")))
+    texts = with_column_once(usable.select("lang", "text").join(sizes, "lang"), "key", F.xxhash64(F.lit(seed), "text"))
     sample = (
-        usable.join(sizes, "lang")
-        .withColumn("turn", fraction(hashed) * F.col("count"))
-        .where((F.col("turn") * sizes.count() < max_samples) & F.col("text").rlike(_LETTER))
-        .select("turn", "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS).alias("text"))
+        texts.withColumn("start", F.explode(starts))
+        .withColumn("turn", fraction(F.xxhash64("key", "start")) * F.col("count"))
+        .where(F.col("turn") * sizes.count() < max_samples)
+        .select("turn", "lang", F.substring("text", F.col("start"), sample_characters).alias("text"))
+        .where(F.col("text").rlike(_LETTER))
         .distinct()
         .orderBy("turn", "lang")
         .limit(max_samples)
@@ -86,7 +88,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text in several languages scores about the share of its main one. A text that is null or has no
     letter is ``und`` with score 0, as is every text under a model that had nothing to learn from. A
-    tie goes to the first language by name. Ids and repeats play no part.
+    tie goes to the first language by name. Ids and repeats play no part, and an empty table stays empty.
+    The two outputs replace columns of their names. Time and memory grow in proportion to a text's length.
     """
     prediction = F.col("prediction")
     rows = _with_prediction(documents, model)
