@@ -62,6 +62,27 @@ def test_the_model_finds_unseen_keys_and_spares_names(table, model):
     assert sum(found[:200]) >= 195 and not any(found[200:])
 
 
+def test_random_spans_equal_those_of_a_plain_walk_through_both_chains(table, model):
+    def score(token):
+        steps = [model.log_ratios[128 * ord(one) + ord(other)] for one, other in zip(token, token[1:])]
+        return sum(steps) / len(steps)
+
+    draws = random.Random(2)
+    parts = [base64.b64encode(draws.randbytes(6)).decode() for _ in range(20)]
+    parts += ["request_", "Handler", "-table", " ", "😀", "."] * 4
+    texts = ["".join(draws.choices(parts, k=60)) for _ in range(100)]
+    runs = [[(run, score(run[0])) for run in re.finditer(r"[A-Za-z0-9+/_-]{20,}", text)] for text in texts]
+    assert {value > 0.5 for own in runs for _, value in own} == {True, False}
+    rows = find_secrets(table(enumerate(texts)), model).collect()
+    found = [[(span.start, span.end) for span in row.secrets if span.kind == "random"] for row in rows]
+    assert found == [[run.span() for run, value in own if value > 0.5] for own in runs]
+
+
+def test_samples_are_bounded_and_come_from_the_whole_text(table):
+    samples = labelled_samples(table([(1, "early " * 500 + "zzlate " * 500)]), max_samples=400).collect()
+    assert len(samples) == 400 and 70 < sum("zzlate" in row.sample.lower() for row in samples) < 130
+
+
 def test_the_score_is_the_mean_log_ratio_of_both_chains(spark):
     samples = [("abab", True), ("aa b", False), (None, True), ("ab", None)]
     model = RandomnessModel.fit(spark.createDataFrame(samples, "sample string, is_random boolean"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.once import let
 from topicloom.llm.ranks import fraction
 
 KINDS = ("assign", "access", "hex", "random")
@@ -33,11 +34,6 @@ _CODE_WORDS = (
 ).split()
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it, also from inside a lambda."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
 def _total(numbers: Column, kind: str = "int") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
 
@@ -55,14 +51,14 @@ def _running_totals(numbers: Column, block: int = 128) -> Column:
     def totals(values: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(block))
         blocks = F.transform(starts, lambda start: _total(F.slice(values, start, block)))
-        return _let(blocks, lambda summed: from_blocks(values, summed))
+        return let(blocks, lambda summed: from_blocks(values, summed))
 
-    return _let(numbers, totals)
+    return let(numbers, totals)
 
 
 def _transitions(token: Column) -> Column:
     """A number for each pair of consecutive characters of an ASCII string."""
-    return _let(
+    return let(
         F.transform(F.split(token, ""), lambda character: F.ascii(character)),
         lambda codes: F.transform(F.slice(codes, 2, F.size(codes)), lambda code, at: codes[at] * _CODES + code),
     )
@@ -102,18 +98,19 @@ class RandomnessModel:
         return F.try_divide(_total(ratios, "double"), F.length(token) - 1)
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 1000) -> DataFrame:
+def labelled_samples(documents: DataFrame, max_documents: int = 1000, max_samples: int = 60_000) -> DataFrame:
     """Rows of ``(sample, is_random)`` for a team that has no labelled strings of its own.
 
-    Identifiers are composed, in the usual styles, from common code words and from up to 30 words of
-    each of at most ``max_documents`` documents. As many random strings come from hashes, in the usual
-    encodings of keys.
+    Half of at most ``max_samples`` are identifiers. They are composed, in the usual styles, from common
+    code words and from words drawn from the whole texts of at most ``max_documents`` documents. As many
+    random strings come from hashes, in the usual encodings of keys.
     """
     draw = fraction(F.xxhash64("doc_id", "text"))
     drawn = documents.where(draw * documents.count() < 2 * max_documents)
-    words = F.slice(F.regexp_extract_all("text", F.lit(r"(?U)\b[a-z]{2,16}\b"), 0), 1, 30)
+    words = F.regexp_extract_all("text", F.lit(r"(?U)\b[a-z]{2,16}\b"), 0)
     chosen = drawn.select(draw.alias("draw"), words.alias("words")).orderBy("draw").limit(max_documents)
     seeds = chosen.select("draw", F.posexplode("words").alias("place", "word"))
+    seeds = seeds.orderBy(F.xxhash64("draw", "place")).limit(max_samples // 2)
 
     def pick(options: list[Column] | Column, salt: int) -> Column:
         options = F.array(*options) if isinstance(options, list) else options
@@ -147,7 +144,7 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
         spans = F.filter(F.zip_with(matches, ends, span), lambda found: found["start"].isNotNull())
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def find_secrets(
@@ -162,7 +159,8 @@ def find_secrets(
 
     Spans of one kind never overlap, but one secret may be found as several kinds. Each whole text is
     scanned by itself, without a shuffle, so ids and repeats play no part. A null or empty text has
-    an empty array.
+    an empty array, and an empty table stays empty. The output replaces a column of its name. A very
+    long text costs time and memory about in proportion to its length.
     """
 
     def assigned(match: Column) -> Column:
