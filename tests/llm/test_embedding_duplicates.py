@@ -2,6 +2,7 @@ import numpy as np
 
 from tests.compare import assert_rows
 from tests.llm.made_up import lowest_reachable
+from topicloom.llm import embedding_duplicates
 from topicloom.llm.embedding_duplicates import SmallWorldIndex
 from topicloom.llm.kernels.range_search import RangeSearch
 from topicloom.llm.kernels.small_world import SmallWorld
@@ -46,7 +47,16 @@ def test_the_beam_widens_until_the_audit_passes_and_a_useless_graph_gives_way_to
     assert useless.groups(queries[:100], None).tolist() == [*range(100)] * 2
 
 
-def test_links_and_components_equal_brute_force(table):
+def test_each_graph_is_sent_once_and_comes_before_all_its_queries(spark):
+    packs = spark.range(20).selectExpr("8 dimensions", "20 shards", "int(id) shard", "0 part", "x'01' links")
+    dealt = embedding_duplicates._dealt_to_graphs(packs)
+    dealt = dealt.selectExpr("spark_partition_id()", "shard", "links IS NOT NULL")
+    sent = ([(graph, graph, True), *((graph, shard, False) for shard in range(20))] for graph in range(20))
+    assert dealt.collect() == [row for rows in sent for row in rows]
+
+
+def test_links_and_components_equal_brute_force(table, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_PACK_ENTRIES", 32 * 150)
     draws = np.random.default_rng(1)
     scattered = draws.normal(size=(400, 32))
     crowd = scattered[0] + draws.normal(0, 0.2, (250, 32))

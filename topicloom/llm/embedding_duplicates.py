@@ -1,10 +1,12 @@
 """Near-duplicate embeddings, through one small-world graph per shard."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
@@ -15,6 +17,9 @@ from topicloom.llm.documents import digest
 from topicloom.llm.kernels.range_search import RangeSearch, scan
 from topicloom.llm.kernels.small_world import SmallWorld
 
+_PACKS = "dimensions int, shards int, shard int, part int, vectors binary, links binary"
+_PACK_ENTRIES = 2 << 20
+
 
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
@@ -38,6 +43,8 @@ class SmallWorldIndex:
     A link has two chances, one from each end. Tasks report only enough links to span what they
     found, so a huge group of near copies is never written out as pairs. Links are then counted
     exactly within each component, in tiles of ``block_rows`` by ``block_rows``.
+
+    A graph is shuffled and loaded once. The queries stream past it in packs of a few megabytes.
     """
 
     threshold: float = 0.95
@@ -56,6 +63,7 @@ class SmallWorldIndex:
         audit measured. A vector that is null, empty or zero, or has a null or non-finite component,
         links with nothing, and neither do vectors of different lengths. Repeated rows are copies and
         link with each other. A row with a null id links like any other, but is never ``kept``.
+        Other columns are ignored, and an empty table has no components.
         """
         node = F.when(_is_usable(F.col("embedding")), digest("embedding"))
         rows = embeddings.select(F.col("vec_id").cast("long"), node.alias("node"), "embedding")
@@ -88,44 +96,45 @@ class SmallWorldIndex:
         )
 
     def _build(self, nodes: DataFrame) -> DataFrame:
-        """Each node with its ``shard`` among the ``shards`` for its ``dimensions``, and its ``links`` there."""
+        """Each ``shard`` of the ``shards`` for some ``dimensions``, in packed parts of ``vectors`` and ``links``."""
         nodes = nodes.select("node", "embedding", F.size("embedding").alias("dimensions"))
         shards = F.greatest(F.ceil(F.count("*") / self.shard_rows), F.lit(self.min_shards)).cast("int")
         nodes = nodes.join(broadcast_if_small(nodes.groupBy("dimensions").agg(shards.alias("shards"))), "dimensions")
         nodes = nodes.withColumn("shard", F.pmod(F.hash("node"), F.col("shards")))
-        degree, beam = self.degree, self.build_beam
+        degree, beam, pack_entries = self.degree, self.build_beam, _PACK_ENTRIES
 
         def build(shard: pa.Table) -> pa.Table:
-            shard = shard.drop("task").sort_by("node")
-            return shard.append_column("links", SmallWorld.build(_unit_vectors(shard), degree, beam).to_rows())
-
-        schema = nodes.withColumn("links", F.lit(None).cast("array<int>")).schema.simpleString()
-        return _one_task_each(nodes, F.col("shard")).applyInArrow(build, schema)
-
-    def _search(self, graphs: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` that span what each shard's vectors find in each graph, and that task's ``recall``."""
-        met = graphs.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        stored = met.withColumn("pair", F.col("shard") * F.col("shards") + F.col("met"))
-        asking = met.withColumns({"links": F.lit(None), "pair": F.col("met") * F.col("shards") + F.col("shard")})
+            shard = shard.sort_by("node")
+            shard = shard.append_column("links", SmallWorld.build(_unit_vectors(shard), degree, beam).to_rows())
+            pack_rows = pack_entries // shard["dimensions"][0].as_py() + 1
+            parts = [shard.slice(start, pack_rows) for start in range(0, len(shard), pack_rows)]
+            return pa.table(
+                {name: shard[name][: len(parts)] for name in ("dimensions", "shards", "shard")}
+                | {"part": np.arange(len(parts), dtype=np.int32)}
+                | {"vectors": [_packed(part.select(["node", "embedding"])) for part in parts]}
+                | {"links": [_packed(part.select(["links"])) for part in parts]}
+            )
+
+        return _one_task_each(nodes, "shard").groupBy("shard", "dimensions").applyInArrow(build, _PACKS)
+
+    def _search(self, packs: DataFrame) -> DataFrame:
+        """Links ``(a, b)`` that span what each pack of vectors finds in each graph, and that search's ``recall``."""
         degree, threshold, first_beam, min_recall = self.degree, self.threshold, self.beam, self.min_recall
 
-        def search(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("node")
-            shard, queries = rows.filter(rows["links"].is_valid()), rows.filter(rows["links"].is_null())
-            if not len(shard) or not len(queries):
-                return pa.table({"a": rows["node"][:0], "b": rows["node"][:0], "recall": np.zeros(0)})
-            vectors, query_vectors = _unit_vectors(shard), _unit_vectors(queries)
-            ranges = RangeSearch(SmallWorld.from_rows(vectors, degree, shard["links"]), vectors, threshold)
-            beam, recall = ranges.audited_beam(query_vectors, first_beam, min_recall)
-            groups = ranges.groups(query_vectors, beam)
-            # The first row links a node to itself, so that a task without links still reports its recall.
-            joined = np.append(0, np.flatnonzero(groups != np.arange(len(groups))))
-            names = pa.concat_tables([shard, queries])["node"]
-            ends = {"a": names.take(groups[joined]), "b": names.take(joined)}
-            return pa.table({**ends, "recall": np.full(len(joined), recall)})
-
-        pairs = stored.unionByName(asking)
-        return _one_task_each(pairs, F.col("pair")).applyInArrow(search, "a binary, b binary, recall double")
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+            loaded = None
+            for (*graph, asks), parts in groupby(rows, lambda row: (row["graph"], row["dimensions"], row["asks"])):
+                if not asks:
+                    stored, links = zip(*((_unpacked(part["vectors"]), _unpacked(part["links"])) for part in parts))
+                    loaded, stored, links = graph, pa.concat_tables(stored), pa.concat_tables(links)["links"]
+                    vectors = _unit_vectors(stored)
+                    ranges = RangeSearch(SmallWorld.from_rows(vectors, degree, links), vectors, threshold)
+                elif loaded == graph:
+                    for part in parts:
+                        yield _spanning_links(ranges, stored, _unpacked(part["vectors"]), first_beam, min_recall)
+
+        return _dealt_to_graphs(packs).mapInArrow(search, "a binary, b binary, recall double")
 
     def _count_links(self, members: DataFrame) -> DataFrame:
         """For each node of a component, its ``component_id`` and the rows ``within_reach``, its own included."""
@@ -151,8 +160,39 @@ class SmallWorldIndex:
         return counted.groupBy("node", "component_id").agg(F.sum("reach").alias("within_reach"))
 
 
-def _one_task_each(rows: DataFrame, number: Column) -> GroupedData:
-    """Group by a number from 0 and by ``dimensions``. Each number gets its own task, as each is much work."""
-    rows = rows.withColumn("task", number.cast("int"))
-    (highest,) = rows.agg(F.max("task")).first()
-    return rows.repartitionById((highest or 0) + 1, "task").groupBy("task", "dimensions")
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(pack: bytes) -> pa.Table:
+    return pa.ipc.open_stream(pack).read_all()
+
+
+def _dealt_to_graphs(packs: DataFrame) -> DataFrame:
+    """For each ``graph``, in a task of its own: first its own packs, then the vectors of every pack that ``asks``."""
+    sent = packs.withColumn("graph", F.explode(F.sequence(F.lit(-1), F.col("shards") - 1)))
+    asks = F.col("graph") >= 0
+    own = {"graph": F.when(asks, F.col("graph")).otherwise(F.col("shard")), "links": F.when(~asks, F.col("links"))}
+    dealt = _one_task_each(sent.withColumns({"asks": asks, **own}), "graph")
+    return dealt.sortWithinPartitions("graph", "dimensions", "asks", "shard", "part")
+
+
+def _spanning_links(
+    ranges: RangeSearch, stored: pa.Table, queries: pa.Table, first_beam: int, min_recall: float
+) -> pa.RecordBatch:
+    vectors = _unit_vectors(queries)
+    beam, recall = ranges.audited_beam(vectors, first_beam, min_recall)
+    groups = ranges.groups(vectors, beam)
+    # The first row links a node to itself, so that a search without links still reports its recall.
+    joined = np.append(0, np.flatnonzero(groups != np.arange(len(groups))))
+    names = pa.concat_tables([stored, queries])["node"].combine_chunks()
+    ends = {"a": names.take(groups[joined]), "b": names.take(joined)}
+    return pa.record_batch({**ends, "recall": np.full(len(joined), recall)})
+
+
+def _one_task_each(rows: DataFrame, shard: str) -> DataFrame:
+    """Give each value of a shard number its own task, as each is much work."""
+    return rows.repartitionById(rows.agg(F.max("shards")).first()[0] or 1, shard)
