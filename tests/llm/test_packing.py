@@ -39,6 +39,23 @@ def test_plans_use_every_piece_once_and_overfill_nothing(lengths):
     assert used == Counter(lengths)
 
 
+def fewest_sequences(lengths, capacity, gaps=()):
+    """The optimum, by trying every sequence for every piece."""
+    if not lengths:
+        return len(gaps)
+    first, *rest = lengths
+    choices = [(*gaps[:at], gap - first, *gaps[at + 1 :]) for at, gap in enumerate((*gaps, capacity)) if gap >= first]
+    return min(fewest_sequences(rest, capacity, choice) for choice in {tuple(sorted(choice)) for choice in choices})
+
+
+def test_plans_are_nearly_always_optimal_and_never_two_sequences_over():
+    excess = Counter(
+        sequences(plan_sequences(np.bincount(lengths, minlength=25))) - fewest_sequences(sorted(lengths)[::-1], 24)
+        for lengths in np.random.default_rng(0).integers(3, 18, (100, 9))
+    )
+    assert set(excess) <= {0, 1} and excess[0] >= 95
+
+
 def test_the_fit_meets_the_conditions_of_a_non_negative_optimum():
     histogram = np.append(0, np.random.default_rng(0).integers(1000, size=32))
     patterns = enumerate_patterns(histogram, 4, 8)

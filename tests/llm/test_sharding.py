@@ -2,8 +2,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS
+from topicloom.llm.ranks import fraction, row_hash
 from topicloom.llm.sharding import assign_shards, write_shards
 
 SCHEMA = "doc_id long, text string, source string"
@@ -28,6 +30,21 @@ def test_shards_are_even_gapless_and_match_the_mixture(table):
         assert all(abs(held[source, shard] - total / 7) < 2.5 for shard in sizes)
 
 
+def test_places_equal_those_of_plain_sorting(table):
+    documents = table(ROWS, SCHEMA)
+    draws = (fraction(F.xxhash64(F.lit(0), of)) for of in (row_hash(documents), F.struct("source")))
+    drawn, spaced = documents.select(*draws, "doc_id", "text", "source").collect(), []
+    for source in {row.source for row in drawn}:
+        own = sorted((row for row in drawn if row.source == source), key=lambda row: row[0])
+        spaced += [((rank + row[1]) / len(own), row[2:]) for rank, row in enumerate(own)]
+    expected, filled = Counter(), Counter()
+    for rank, (_, row) in enumerate(sorted(spaced)):
+        shard = rank * 7 // len(ROWS)
+        expected[*row, shard, filled[shard]] += 1
+        filled[shard] += 1
+    assert places(assign_shards(documents, 7)) == expected
+
+
 def test_the_seed_decides_and_partitioning_does_not(table, configure):
     first = places(assign_shards(table(ROWS, SCHEMA), 7))
     configure("spark.sql.shuffle.partitions", 5)

@@ -36,7 +36,8 @@ def pack(pieces: DataFrame, capacity: int, depth: int = 4) -> DataFrame:
 
     Every row is placed, repeated ones too, and the result does not depend on partitioning. Other
     columns may be null. A length that is null, or not from 1 to ``capacity``, raises ``ValueError``;
-    :func:`topicloom.llm.tokens.token_pieces` gives none such. No rows give no sequences.
+    :func:`topicloom.llm.tokens.token_pieces` gives none such. No rows give no sequences. The two
+    outputs replace columns of their names.
     """
     rows = packed(pieces, length=F.col("length").cast("long"), tie=row_hash(pieces))
     ranks = GroupRanks(rows.withColumn("draw", fraction(F.col("tie"))), ["length"], "draw", ["tie"])

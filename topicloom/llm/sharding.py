@@ -17,7 +17,8 @@ def assign_shards(documents: DataFrame, shards: int, by: str = "source", seed: i
 
     Null is a source like any other. Every row gets a slot of its own, whatever its id and text and
     however often it repeats; copies are spread like other rows. The result does not depend on how
-    the input is partitioned. With fewer rows than shards, some shards stay empty.
+    the input is partitioned. With fewer rows than shards, some shards stay empty, and with no rows
+    all do. The two outputs replace columns of their names. A very long text counts as one row like any other.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive: {shards}")

@@ -176,6 +176,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, part_bytes:
     Returns, for every row, ``doc_id``, ``text`` (the kept words joined by one space), ``n_words`` and
     ``n_removed``; other columns are left out. A null text has no words, and a text shorter than a
     window loses none. Ids may be null or shared. A repeated row is a copy like any other.
+    An empty table stays empty. A very long text stays in one task, at a cost in proportion to its length.
     """
     if width < 1:
         raise ValueError(f"width must be positive: {width}")

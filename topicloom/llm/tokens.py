@@ -52,7 +52,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, batch_bytes: int = BATCH_
     lengths back. Nothing is shuffled, and only the submitting machine needs the file. No special
     token is added, but a special string inside a text counts as its one token.
 
-    Null and empty texts have 0 tokens. Each row is counted by itself, so ids and repeats play no part.
+    Null and empty texts have 0 tokens. Each row is counted by itself, so ids and repeats play no part,
+    and an empty table stays empty. The output replaces a column of its name. A very long text is split
+    where no token can cross; a stretch without white space, stops or commas is encoded in one piece.
     """
     definition = _shared_definition(documents.sparkSession, tokenizer)
 
