@@ -1,3 +1,5 @@
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -5,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, column, physical_plan
 from tests.llm.made_up import Prose, edit_distance, lowest_reachable, plain_words, similar
-from topicloom.llm import fuzzy_lines
+from topicloom.llm import fuzzy_lines, simhash
+from topicloom.llm.edit_distance import are_similar
 from topicloom.llm.fuzzy_lines import drop_repeated_lines
 
 
@@ -22,7 +25,41 @@ def edited(prose, line, edits):
     return " ".join(words)
 
 
-def test_every_line_with_up_to_a_fifth_of_its_words_changed_goes(table):
+def test_each_bit_of_a_block_is_the_sign_of_all_its_weighted_votes(spark):
+    random = Prose().random
+    rows = [(tag, [random.randrange(500) for _ in range(random.randint(10, 60))]) for tag in range(1200)]
+    texts = spark.createDataFrame([*rows, (-1, [1, 2, 3] * 50)], "tag long, words array<int>")
+    expected, outvoted = [], 0
+    for tag, votes in simhash.with_votes(texts, 0.8).select("tag", "votes").collect():
+        blocks = defaultdict(dict)
+        for vote in votes:
+            block, offset = divmod((vote + (1 << 63)) // 2, simhash.SPAN)
+            blocks[block][vote] = float(Fraction(simhash.SPAN, offset + 1)) ** simhash.TAIL_POWER
+        for block, weights in blocks.items():
+            tallies = (
+                sum(weight if vote >> bit & 1 else -weight for vote, weight in weights.items())
+                for bit in range(simhash.BLOCK_BITS)
+            )
+            signs = sum((tally > 0) << bit for bit, tally in enumerate(tallies))
+            outvoted += signs != min(weights) % (1 << simhash.BLOCK_BITS)
+            expected.append((tag, block << simhash.BLOCK_BITS | signs))
+    assert outvoted > 0
+    assert_rows(simhash.buckets_of(texts, 0.8), expected)
+
+
+def test_blocks_find_nine_in_ten_pairs_at_any_distance_allowed(table):
+    prose, lines, percents = Prose(), [], (2, 5, 10, 15, 20)
+    for count in (10, 15, 25, 50, 100, 300) * 100:
+        for percent in percents:
+            line = prose.text(count)
+            lines += [line, edited(prose, line, max(count * percent // 100, 1))]
+    kept = kept_places(table, lines)
+    assert kept >= set(range(0, len(lines), 2))
+    missed = {percent: len(kept & set(range(2 * at + 1, len(lines), 10))) / 600 for at, percent in enumerate(percents)}
+    assert missed[20] < 0.1 and max(missed[2], missed[5], missed[10]) < 0.01
+
+
+def test_the_exact_way_drops_every_line_with_up_to_a_fifth_of_its_words_changed(table):
     prose, lines = Prose(), []
     for count in (10, 15, 24, 50, 100):
         for percent in (2, 5, 10, 15, 20) * 4:
@@ -32,7 +69,7 @@ def test_every_line_with_up_to_a_fifth_of_its_words_changed_goes(table):
         for start in range(5):
             line = prose.text(count)
             lines += [line, prose.changed(line, range(start, count // 5 * 5, 5))]
-    assert kept_places(table, lines) == set(range(0, len(lines), 2))
+    assert kept_places(table, lines, exact=True) == set(range(0, len(lines), 2))
 
 
 @pytest.mark.parametrize("percent", [50, 75, 80])
@@ -45,7 +82,7 @@ def test_lines_of_few_different_words_are_grouped_as_by_aligning_all_pairs(table
         if 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
     ]
     expected = set(lowest_reachable(range(len(words)), links).values())
-    assert kept_places(table, map(" ".join, words), similarity=percent / 100) == expected
+    assert kept_places(table, map(" ".join, words), similarity=percent / 100, exact=True) == expected
 
 
 def test_lines_of_five_to_nine_words_go_whichever_word_is_replaced_added_or_left_out(table):
@@ -112,12 +149,27 @@ def test_a_long_line_goes_even_if_its_lowest_hashed_words_are_replaced(spark, ta
 
 
 def test_very_long_lines_match_after_few_edits_or_one_large_one(spark):
-    words = "".join(chr(0x10000 + place) for place in range(200_000))
-    spellings = [words, f"x{words}", words[:3000], words[500:3000], words[700:3000]]
-    pairs = spark.createDataFrame([(0, 1), (2, 3), (2, 4)], "a int, b int")
-    lines = spark.createDataFrame(enumerate(spellings), "node int, words string")
-    found = fuzzy_lines._similar(pairs, lines.select("node", F.array("words", "words")), 0.8)
-    assert_rows(found, [(0, 1), (2, 3)])
+    def run(first, last):
+        return F.sequence(F.col("id").cast("int") + first, F.lit(last))
+
+    pairs = [
+        (run(1, 200_000), run(0, 200_000)),
+        (run(1, 20_000), run(0, 19_999)),
+        (run(1, 3000), run(501, 3000)),
+        (run(1, 3000), run(701, 3000)),
+    ]
+    assert spark.range(1).select(*(are_similar(*pair, 0.8) for pair in pairs)).first() == (True, True, True, False)
+
+
+def test_similarity_agrees_with_full_alignment(spark):
+    random, hashes = Prose().random, [-(1 << 31), -1, 0, 1 << 20, 1 << 30]
+    pairs = []
+    for _ in range(2000):
+        start, one, other, end = (random.choices(hashes, k=random.randrange(8)) for _ in range(4))
+        pairs.append((start + one + end, start[random.randrange(2) :] + other + end))
+    rows = spark.createDataFrame(pairs, "one array<int>, other array<int>")
+    found = rows.select(are_similar(F.col("one"), F.col("other"), 0.8).alias("found"))
+    assert column(found, "found") == [similar(*pair) for pair in pairs]
 
 
 @pytest.mark.usefixtures("nothing_fits")
@@ -133,6 +185,8 @@ def test_nulls_repeats_and_other_columns(table):
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed", "lines"), expected)
 
 
-def test_an_empty_table_stays_empty_and_no_python_runs(table):
-    cleaned = drop_repeated_lines(table([]))
+def test_an_empty_table_stays_empty_counts_replace_their_namesakes_and_no_python_runs(table):
+    documents = table([], "doc_id long, text string, n_removed string")
+    cleaned = drop_repeated_lines(documents)
+    assert cleaned.columns == [*documents.columns, "n_lines"] and dict(cleaned.dtypes)["n_removed"] == "bigint"
     assert cleaned.collect() == [] and "Python" not in physical_plan(cleaned)

@@ -9,15 +9,15 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows, column
 from tests.llm.made_up import Prose, edit_distance, lowest_reachable, plain_words, similar
 from topicloom.llm.kernels.alignment import are_similar, banded_distance
-from topicloom.llm.kernels.order_minhash import labelled_shingles, sketch
-from topicloom.llm.kernels.texts import Words, as_strings
+from topicloom.llm.kernels.order_minhash import WordHashes, labelled_shingles, sketch
+from topicloom.llm.kernels.texts import as_strings
 from topicloom.llm.near_duplicates import OrderMinHash
 
 sequences = st.lists(st.integers(0, 3), max_size=40)
 
 
 def words_of(*texts):
-    return Words.normalized(as_strings(pa.array(texts, pa.string())))
+    return WordHashes.of(as_strings(pa.array(texts, pa.string())))
 
 
 @settings(deadline=None, max_examples=300)
@@ -76,7 +76,7 @@ def test_classes_equal_those_of_aligning_all_pairs(table):
     assert sorted(sizes.values())[-18:] == [2] * 16 + [6, 55]
     expected = [(doc_id, first, sizes[first], doc_id == first) for doc_id, first in lowest.items()]
     assert_rows(OrderMinHash(block_rows=8).classes(table(enumerate(texts))), expected)
-    assert_rows(OrderMinHash(block_rows=8, crowd_rows=8).classes(table(enumerate(texts))), expected)
+    assert_rows(OrderMinHash().classes(table(enumerate(texts))), expected)
 
 
 def test_a_pair_that_shares_one_small_bucket_is_linked_whichever_text_is_its_pivot(table):
@@ -85,12 +85,45 @@ def test_a_pair_that_shares_one_small_bucket_is_linked_whichever_text_is_its_piv
         text = prose.text(100)
         # The opening is in every bucket that the other two share, and matches neither.
         texts += [text, prose.changed(text, range(40, 100, 5)), " ".join(text.split()[:40])]
-    sketches = sketch(words_of(*texts), 5, 3, 32)
+    sketches = sketch(words_of(*texts), 5, OrderMinHash.minima, OrderMinHash.tables)
     expected = {start + 1 for start in range(0, len(texts), 3) if (sketches[start] == sketches[start + 1]).any()}
     assert len(expected) > 20
     assert set(column(OrderMinHash().classes(table(enumerate(texts))).where("not kept"), "doc_id")) == expected
 
 
+def test_nine_in_ten_pairs_are_found_at_any_share_of_scattered_edits_allowed(table):
+    prose, texts, percents = Prose(), [], (2, 5, 10, 15, 20)
+    for count in (100, 200, 400) * 100:
+        for percent in percents:
+            text = prose.text(count)
+            texts += [text, prose.changed(text, prose.random.sample(range(count), count * percent // 100))]
+    gone = set(column(OrderMinHash().classes(table(enumerate(texts))).where("not kept"), "doc_id"))
+    assert all(similar(plain_words(texts[doc_id - 1]), plain_words(texts[doc_id])) for doc_id in sorted(gone)[::20])
+    recall = {percent: len(gone & set(range(2 * at + 1, len(texts), 10))) / 300 for at, percent in enumerate(percents)}
+    assert all(doc_id % 2 for doc_id in gone) and recall.pop(20) >= 0.9 and min(recall.values()) >= 0.99
+
+
+def test_texts_that_match_nothing_never_remove_a_link(table):
+    prose, texts = Prose(), []
+    opening = prose.text(70)
+    for _ in range(60):
+        text = f"{opening} {prose.text(30)}"
+        # Every shingle after the opening is spoiled, so the pair only meets where the whole crowd does.
+        texts += [text, prose.changed(text, range(70, 100, 3))]
+    texts += [f"{opening} {prose.text(30)}" for _ in range(3000)]
+    classes = OrderMinHash().classes(table(enumerate(texts)))
+    assert_rows(classes.where("not kept").select("doc_id", "class_id"), [(at + 1, at) for at in range(0, 120, 2)])
+
+
+def test_a_text_that_lost_lines_is_judged_in_both_forms_and_any_other_only_as_it_is(table):
+    prose = Prose()
+    body, other, third, own = (prose.text(count) for count in (200, 100, 100, 20))
+    originals = [(1, body), (2, f"{body}\n{own}"), (3, other), (4, f"{body}\n{other}"), (5, body), (6, body)]
+    originals += [(7, third), (8, f"{third}\n---"), (9, f"{body}\n---")]
+    remaining = [(1, body), (2, own), (3, other), (4, other), (5, prose.text(50)), (7, third), (8, "---"), (9, "---")]
+    assert sorted(column(OrderMinHash().deduplicate(table(remaining), table(originals)), "doc_id")) == [1, 3, 5, 7]
+
+
 def test_one_row_of_each_class_stays_whatever_is_null_or_repeated(table, nothing_fits):
     prose = Prose()
     first, second, third = (prose.text(100) for _ in range(3))

@@ -1,60 +1,161 @@
-"""Finding every link inside hash buckets without pairing all their members.
+"""Connecting all similar texts that share a hash bucket, without pairing all members of any bucket.
 
-First, each member is compared with one pivot of its bucket. That settles a bucket of near copies,
-however large, in linear time. A member that does not match the pivot is an outsider, and only
-outsiders still have to meet the others. They do so in tiles of bounded size, so a crowded bucket
-spreads over many tasks and nothing is capped.
+1. Each member is compared with one pivot of its bucket. That settles a bucket of near copies, however
+   large, in linear time, and the links found join texts into components.
+2. A bucket stays open if its other members lie in several components. Those outside the largest are
+   its outsiders, and only they still have to meet the rest.
+3. A bucket with many outsiders is split by its members' rarest words, which parts no similar pair.
+4. What is left meets in tiles of bounded size, from which only links between components come out.
+
+Nothing is capped, so two similar texts that share a bucket are connected whatever else is in it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint
+from topicloom.cluster import broadcast_if_small, checkpoint
+from topicloom.llm.components import connected_components
+from topicloom.llm.edit_distance import allowed_edits, may_be_similar, parity
 
+TILE = ["bucket", "left", "right"]
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """Each ``bucket`` that has more than one row, with its ``size``."""
-    return members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+# A bucket counts as hot if so many of its members are among one text in 64. One of 2,000 all but surely is.
+_PROBE_RATE, _HOT_PROBES = 64, 4
 
 
-def with_pivots(members: DataFrame) -> DataFrame:
-    """Add to rows of ``bucket`` and ``node`` the bucket's ``pivot``, its lowest node."""
-    members = checkpoint(members)
-    # Joined straight from its aggregation, this table would keep Spark from splitting a crowded bucket.
-    pivots = checkpoint(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
-    return checkpoint(members.join(pivots, "bucket"))
+def is_probe(hashed: Column) -> Column:
+    """Picks, by any hash of theirs, the texts from which :func:`stars` learns which buckets are hot."""
+    return hashed % _PROBE_RATE == 0
 
 
-def pivot_pairs(members: DataFrame) -> DataFrame:
-    """The distinct pairs of a pivot ``a`` and another member ``b``."""
-    others = members.where(F.col("node") != F.col("pivot"))
-    return others.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+def stars(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """From rows of a ``bucket`` and a text's numeric ``tag``, each distinct pair of a ``pivot`` and another ``tag``.
 
+    Any member can be its bucket's pivot. A hot bucket gets one from an aggregate of the ``probes``, which are
+    some of the entries, and its rows are then spread by tag. Only those of small buckets come together.
+    """
+    counted = probes.groupBy("bucket").agg(F.min("tag").alias("known"), F.count("*").alias("probes"))
+    hot = broadcast_if_small(counted.where(F.col("probes") >= _HOT_PROBES).drop("probes"))
+    is_small = F.col("known").isNull()
+    spread = entries.join(hot, "bucket", "left").withColumn("bucket", F.expr("if(known IS NULL, bucket, tag)"))
+    pivot = F.coalesce("known", F.min(F.when(is_small, F.col("tag"))).over(Window.partitionBy("bucket")))
+    return checkpoint(spread.select(pivot.alias("pivot"), "tag").where("pivot != tag").distinct())
 
-def unsettled(members: DataFrame, pivot_links: DataFrame, block_rows: int) -> DataFrame:
-    """The members of buckets that have pairs left to compare, each in a ``block`` of about ``block_rows``.
 
-    ``pivot_links`` are those :func:`pivot_pairs` that match. Of a bucket's ``blocks``, the first
-    ``outsider_blocks`` hold its outsiders.
-    """
-    matched = pivot_links.select(F.col("a").alias("pivot"), F.col("b").alias("node"), F.lit(True).alias("inside"))
-    others = members.where(F.col("node") != F.col("pivot")).join(matched, ["pivot", "node"], "left")
-    inside, outside = F.count("inside"), F.count("*") - F.count("inside")
-    sizes = others.groupBy("bucket").agg(
-        F.count("*").alias("others"),
-        F.ceil(outside / block_rows).alias("outsider_blocks"),
-        (F.ceil(outside / block_rows) + F.ceil(inside / block_rows)).alias("blocks"),
-    )
-    open_buckets = sizes.where((F.col("outsider_blocks") > 0) & (F.col("others") > 1)).drop("others")
-    hashed, first_inside = F.xxhash64("node"), F.col("outsider_blocks")
-    block = F.when(F.col("inside"), first_inside + F.pmod(hashed, F.col("blocks") - first_inside))
-    block = block.otherwise(F.pmod(hashed, first_inside))
-    return others.join(checkpoint(open_buckets), "bucket").withColumn("block", block).drop("pivot", "inside")
+def tags_in(pairs: DataFrame) -> DataFrame:
+    """The ``tag`` of every text that occurs in the :func:`stars`."""
+    return pairs.select(F.explode(F.array("pivot", "tag")).alias("tag")).distinct()
 
 
 def tiled(members: DataFrame) -> DataFrame:
-    """Copy each :func:`unsettled` member to its tiles: pairs of a ``left`` outsider block and a ``right`` block."""
-    reach = F.when(F.col("block") < F.col("outsider_blocks"), F.col("blocks")).otherwise(F.col("outsider_blocks"))
-    met = members.withColumn("met", F.explode(F.sequence(F.lit(0), reach - 1)))
+    """Copy each member to its tiles: pairs of a ``left`` outsider block and a ``right`` block.
+
+    A member lies in one ``block`` of its bucket's ``blocks``, of which the first ``outsider_blocks`` meet all.
+    """
+    met = members.withColumn("met", F.explode(F.sequence(F.lit(0), _tile_count() - 1)))
     sides = {"left": F.least("block", "met"), "right": F.greatest("block", "met")}
-    return met.withColumns(sides).drop("met", "blocks", "outsider_blocks").repartition("bucket", *sides)
+    return met.withColumns(sides).drop("met", "blocks", "outsider_blocks").repartition(*TILE)
+
+
+def _tile_count() -> Column:
+    return F.when(F.col("block") < F.col("outsider_blocks"), F.col("blocks")).otherwise(F.col("outsider_blocks"))
+
+
+@dataclass(frozen=True)
+class Linker:
+    """Compares the members of buckets by their edit ``similarity``.
+
+    ``texts`` is a stored table of ``tag``, a unique ``node`` and ``words``, an array of hashes. Of repeated
+    texts, one takes part. Different texts that share a tag only meet some more candidates. Most pairs are
+    ruled out, before any words move, by a ``summary`` of their lengths and ``parity_longs`` of parity bits.
+
+    ``matching`` keeps the pairs ``(a, b)`` whose words ``of_a`` and ``of_b`` are similar. ``spanning`` gets
+    :func:`tiled` texts with their ``component``, and returns links ``(a, b)`` between components. Each row
+    names the ``crowd`` of its tile and all ``crowds`` of its text. A pair may be left to the lowest it shares.
+    """
+
+    texts: DataFrame
+    similarity: float
+    parity_longs: int
+    block_rows: int
+    matching: Callable[[DataFrame], DataFrame]
+    spanning: Callable[[DataFrame], DataFrame]
+
+    def components(self, pairs: DataFrame) -> DataFrame:
+        """From the :func:`stars`, ``(node, component)`` for every linked text. A pivot's buckets form one crowd."""
+        summaries = checkpoint(self._summaries())
+        members = checkpoint(pairs.toDF("crowd", "tag").join(summaries, "tag").drop("tag"))
+        first = checkpoint(connected_components(self._pivot_links(members, summaries)))
+        members = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        second = connected_components(self.spanning(self._contenders(tiled(self.open_buckets(members)))))
+        both = first.join(second.toDF("component", "merged"), "component", "full")
+        return both.selectExpr("coalesce(node, component) AS node", "coalesce(merged, component) AS component")
+
+    def open_buckets(self, members: DataFrame) -> DataFrame:
+        """The members that have others left to meet, in blocks. A crowd is split if that takes fewer tile rows."""
+        whole = checkpoint(self._in_blocks(members.withColumn("bucket", F.col("crowd"))))
+        crowds = whole.where("outsider_blocks > 1")
+        if crowds.isEmpty():
+            return whole
+        by_word = crowds.select(*members.columns).join(self._rarest_words(crowds), ["crowd", "node"])
+        parts = self._in_blocks(by_word.withColumn("bucket", F.xxhash64("crowd", "word")).drop("word"))
+        both = checkpoint(crowds.withColumn("split", F.lit(False)).unionByName(parts.withColumn("split", F.lit(True))))
+        saved = F.sum(F.when(F.col("split"), -_tile_count()).otherwise(_tile_count()))
+        choices = broadcast_if_small(both.groupBy("crowd").agg((saved > 0).alias("split")))
+        return whole.where("outsider_blocks = 1").unionByName(both.join(choices, ["crowd", "split"]).drop("split"))
+
+    def _summaries(self) -> DataFrame:
+        uses = self.texts.select("tag", "node", F.size("words").alias("length"), F.explode("words").alias("word"))
+        summed = uses.groupBy("tag", "node", "length").agg(parity(F.col("word"), self.parity_longs).alias("parity"))
+        return summed.groupBy("tag", F.struct("length", "parity").alias("summary")).agg(F.min("node").alias("node"))
+
+    def _may_match(self) -> Column:
+        return may_be_similar(F.col("summary"), F.col("other"), self.similarity, self.parity_longs)
+
+    def _pivot_links(self, members: DataFrame, summaries: DataFrame) -> DataFrame:
+        pairs = members.join(summaries.toDF("crowd", "other", "a"), "crowd").where(self._may_match())
+        pairs, words = pairs.selectExpr("a", "node AS b"), self.texts.select("node", "words")
+        return self.matching(pairs.join(words.toDF("a", "of_a"), "a").join(words.toDF("b", "of_b"), "b"))
+
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """The members of open buckets, in blocks of about ``block_rows``. A small bucket is one block."""
+        members = checkpoint(members)
+        by_bucket = members.groupBy("bucket", "component").count().groupBy("bucket")
+        sizes = by_bucket.agg(F.sum("count"), F.max("count"), F.max_by("component", "count"))
+        sizes = sizes.toDF("bucket", "size", "inside", "largest").where("size > inside")
+        inside = F.when(F.col("size") > self.block_rows, F.col("inside")).otherwise(0)
+        outsider_blocks = F.ceil((F.col("size") - inside) / self.block_rows)
+        blocks = {"outsider_blocks": outsider_blocks, "blocks": outsider_blocks + F.ceil(inside / self.block_rows)}
+        opened = members.join(broadcast_if_small(sizes.withColumns(blocks).drop("size", "inside")), "bucket")
+        hashed, first_inside = F.xxhash64("node"), F.col("outsider_blocks")
+        is_inside = (F.col("component") == F.col("largest")) & (F.col("blocks") > 1)
+        block = F.when(is_inside, first_inside + F.pmod(hashed, F.col("blocks") - first_inside))
+        return opened.withColumn("block", block.otherwise(F.pmod(hashed, first_inside))).drop("largest")
+
+    def _rarest_words(self, crowds: DataFrame) -> DataFrame:
+        """Each shared ``word`` among a ``node``'s rarest in its ``crowd``, which are one more than it may lose.
+
+        All members rank words alike, so two similar ones both keep the rarest word that they have in common.
+        """
+        worded = self.texts.join(broadcast_if_small(crowds.select("crowd", "node")), "node")
+        distinct = F.array_distinct("words")
+        spare = F.size(distinct) - allowed_edits(F.size("words"), self.similarity) - 1
+        listed = worded.select("crowd", "node", spare.alias("spare"), distinct.alias("words"))
+        uses = listed.select("crowd", "node", "spare", F.explode_outer("words").alias("word"))
+        shared = broadcast_if_small(uses.groupBy("crowd", "word").count().where("count > 1"))
+        commonest_first = Window.partitionBy("crowd", "node").orderBy(F.desc("count"), "word")
+        ranked = uses.join(shared, ["crowd", "word"]).withColumn("rank", F.row_number().over(commonest_first))
+        return ranked.where("rank > spare").select("crowd", "node", "word")
+
+    def _contenders(self, tiles: DataFrame) -> DataFrame:
+        """Fetch the words of just those rows whose summary leaves a link within their tile possible."""
+        others = tiles.select(*TILE, "block", "component", "summary")
+        others = others.toDF(*(f"other_{name}" for name in others.columns[:-1]), "other")
+        meet = [F.col(name) == F.col(f"other_{name}") for name in TILE]
+        meet += [F.expr("component != other_component AND (left = right OR block != other_block)"), self._may_match()]
+        crowds = F.collect_set("crowd").over(Window.partitionBy("node"))
+        contenders = broadcast_if_small(tiles.join(others, meet, "left_semi").withColumn("crowds", crowds))
+        return self.texts.select("node", "words").join(contenders, "node").repartition(*TILE)

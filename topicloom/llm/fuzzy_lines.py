@@ -1,35 +1,28 @@
 """Keeping one occurrence of every group of equal or nearly equal lines. All in Spark SQL."""
 
-from functools import reduce
-from operator import and_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.functions.once import with_column_once
-from topicloom.llm import buckets
-from topicloom.llm.components import connected_components
+from topicloom.llm import buckets, simhash
 from topicloom.llm.documents import document_key, unpacked, with_findings
-
-# Two words share a symbol once in a million times, so a link must hold under each of two hashes.
-_SYMBOL_BITS = 20
-_SPELLINGS = 2
-
-_SHINGLE_WORDS = 4
-_PARITY_LONGS = 4
-
-# Every word costs a shuffled row, so its hashes are kept short. A collision only adds a candidate.
-_HASH_BITS = 48
+from topicloom.llm.edit_distance import are_similar, may_be_similar
 
 _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 # Kana and Han, which are written without spaces.
 _UNSPACED = r"\u3041-\u30fa\u3400-\u9fff"
-# Naming a-z first spares most characters the look-up of their category.
-_WORD = f"[a-z[[^{_UNSPACED}]&&{_WORD_CHARACTER}]]+|[{_UNSPACED}]"
+# The first choice spares most words, and the look-ahead most gaps, the look-up of their characters' categories.
+_WORD = rf"[a-z]++(?![^\x00-/])|(?![\x00-/])(?:[[^{_UNSPACED}]&&{_WORD_CHARACTER}]+|[{_UNSPACED}])"
+
+# A line's tag is shuffled with each of its blocks, so it is kept short. A collision only adds a candidate.
+_TAG_BITS = 48
+_TAGS_PER_ROW = 8
 
-_TILE_ROWS = 256
-_PIECE_WORDS = 512
+_PARITY_LONGS = 4
+_TILE_ROWS = 512
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -44,169 +37,83 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _words(line: str) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), lambda word: F.hash(word))
 
 
-def _symbol(*parts: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(*parts), 32 - _SYMBOL_BITS)
+def _matching(pairs: DataFrame, similarity: float) -> DataFrame:
+    return pairs.where(are_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
 
-def _allowed_edits(words: Column, similarity: float) -> Column:
-    """How many edits two lines may be apart, if the longer has so many words."""
-    return F.floor(words * (1 - similarity) + 1e-9).cast("int")
-
-
-def _spellings(lines: DataFrame) -> DataFrame:
-    """Each ``node``'s ``spelling``: strings with a character per word, so that the built-in distance counts words.
-
-    Every word also flips one bit of the line's ``parity``, so an edit changes at most two of them.
-    """
-
-    def spelled(seed: int) -> Column:
-        characters = F.transform("words", lambda word: F.lpad(F.hex(_symbol(F.lit(seed), word) + 0x10000), 8, "0"))
-        return F.decode(F.unhex(F.array_join(characters, "")), "UTF-32")
-
-    def parity(part: int) -> Column:
-        flip = f"if(shiftright(bit, 6) = {part}, flipped ^ shiftleft(1L, bit & 63), flipped)"
-        return F.expr(f"aggregate(bits, 0L, (flipped, bit) -> {flip})")
-
-    worded = with_column_once(lines, "words", _words(F.col("line")))
-    bits = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(64 * _PARITY_LONGS)))
-    return with_column_once(worded, "bits", bits).select(
-        "tag",
-        F.col("place").alias("node"),
-        F.array(*map(spelled, range(_SPELLINGS))).alias("spelling"),
-        F.size("words").alias("length"),
-        F.array(*map(parity, range(_PARITY_LONGS))).alias("parity"),
+def _spanning(tiles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of components that matches join. Lines are verified inside their tile, and in one crowd only."""
+    shared, own = [*buckets.TILE, "crowd"], ("node", "component", "summary", "crowds", "words")
+    left, right = (
+        tiles.where(F.col("block") == F.col(side)).selectExpr(*shared, *(f"{name} AS {name}_{end}" for name in own))
+        for side, end in (("left", "a"), ("right", "b"))
     )
+    is_link = (
+        F.expr("component_a != component_b AND (left < right OR node_a < node_b)")
+        & may_be_similar(F.col("summary_a"), F.col("summary_b"), similarity, _PARITY_LONGS)
+        & F.expr("crowd = array_min(array_intersect(crowds_a, crowds_b))")
+        & are_similar(F.col("words_a"), F.col("words_b"), similarity)
+    )
+    return left.join(right, shared).where(is_link).selectExpr("component_a AS a", "component_b AS b").distinct()
 
 
-def _shortened(hashed: Column | str) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
-
-
-def _shingles(lines: DataFrame, similarity: float) -> DataFrame:
-    """A ``bucket`` for the shingle that starts at each word. Its ``owner`` is the line's ``tag``, below a count.
-
-    Shingles run on from a line's end to its start, so that even the shortest line has one for each word.
-    An edit spoils at most ``width`` of them, and the edits allowed cannot spoil all. The count says how
-    many the line can spare: one less than it must share with any similar line.
-    """
-    width = max((words for words in range(2, _SHINGLE_WORDS + 1) if words * (1 - similarity) < 1 - 1e-6), default=1)
-    words, count = F.col("words"), F.size("words")
-    spare = F.greatest(count - _allowed_edits(width * count, similarity) - 1, F.lit(0))
-    spare = F.least(spare, F.lit((1 << 64 - _HASH_BITS) - 1)).cast("long")
-    worded = with_column_once(lines, "words", _words(F.col("line")))
-    owned = worded.select(F.shiftleft(spare, _HASH_BITS).bitwiseOR(F.col("tag")).alias("owner"), "words")
-    starts = owned.select("*", F.posexplode("words").alias("start", "word"))
-    shingle = F.xxhash64("word", *(words[(F.col("start") + step) % count] for step in range(1, width)))
-    return starts.select("owner", _shortened(shingle).alias("bucket"))
-
-
-def _shared(entries: DataFrame) -> DataFrame:
-    """The rows of each ``bucket`` that has more than one ``owner``, with its ``size``.
-
-    Buckets are named anew after their owners, so that those of the same lines become one.
-    """
-    bucket = Window.partitionBy("bucket")
-    summary = {"size": F.count, "lowest": F.min, "highest": F.max, "mixed": F.bit_xor}
-    summed = entries.select("owner", *(of("owner").over(bucket).alias(name) for name, of in summary.items()))
-    return summed.where("lowest < highest").select("owner", F.xxhash64(*summary).alias("bucket"), "size")
-
-
-def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
-    """Rows of a line's ``tag`` and a ``bucket``, such that any two similar lines share a bucket.
-
-    Each line leaves as many of its fullest buckets as it can spare, which empties those of stock phrases.
-    All lines rank buckets alike, so neither of two similar lines leaves the last one that they share.
-    """
-    fullest_first = Window.partitionBy("owner").orderBy(F.desc("size"), "bucket")
-    ranked = _shared(_shingles(lines, similarity)).withColumn("rank", F.row_number().over(fullest_first))
-    needed = ranked.where(F.col("rank") > F.shiftrightunsigned("owner", _HASH_BITS)).select("owner", "bucket")
-    return _shared(needed.distinct()).select(F.col("owner").bitwiseAND((1 << _HASH_BITS) - 1).alias("tag"), "bucket")
-
-
-def _are_close(one: Column, other: Column, similarity: float) -> Column:
-    """Whether two strings are within the edit distance allowed."""
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = _allowed_edits(longer, similarity)
-
-    def with_piece(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(F.substring(one, start, _PIECE_WORDS), F.substring(other, start, _PIECE_WORDS))
-
-    # The full distance takes quadratic time. For long lines, its sum over pieces is a fast upper bound.
-    piecewise = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), with_piece)
-    surely_close = (one == other) | ((longer > _PIECE_WORDS) & (piecewise <= allowed))
-    return surely_close | (F.call_function("levenshtein", one, other, allowed) >= 0)
-
-
-def _are_similar(one: Column, other: Column, similarity: float) -> Column:
-    return reduce(and_, (_are_close(one[variant], other[variant], similarity) for variant in range(_SPELLINGS)))
-
-
-def _similar(pairs: DataFrame, spellings: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of nodes ``(a, b)`` whose lines are similar."""
-    spelled = pairs.join(spellings.toDF("a", "of_a"), "a").join(spellings.toDF("b", "of_b"), "b")
-    return spelled.where(_are_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
-
+def _with_wanted(lines: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add whether a line's ``tag`` is ``wanted``. Packed several to a row, many more tags can be broadcast."""
+    tags = checkpoint(tags)
+    slot = F.col("tag") % (tags.count() // _TAGS_PER_ROW + 1)
+    slots = broadcast_if_small(tags.groupBy(slot.alias("slot")).agg(F.collect_list("tag").alias("tags")))
+    found = lines.withColumn("slot", slot).join(slots, "slot", "left")
+    return found.withColumn("wanted", F.array_contains("tags", F.col("tag")))
 
-def _pairs_in_tiles(tiles: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs ``(a, b)`` of all tiles, except where lengths or parities prove too many edits."""
-    tile = ["bucket", "left", "right"]
-    left, right = (
-        tiles.where(F.col("block") == F.col(side)).selectExpr(
-            *tile, f"node AS {end}", f"length AS length_{end}", f"parity AS parity_{end}"
-        )
-        for side, end in (("left", "a"), ("right", "b"))
-    )
-    allowed, excess = _allowed_edits(F.greatest("length_a", "length_b"), similarity), F.expr("abs(length_a - length_b)")
-    flipped = sum(F.expr(f"bit_count(parity_a[{part}] ^ parity_b[{part}])") for part in range(_PARITY_LONGS))
-    near = (excess <= allowed) & (flipped + excess <= 2 * allowed)
-    pairs = left.join(right, tile).where(near & F.expr("left < right or a < b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
+def _repeats(lines: DataFrame, similarity: float, exact: bool) -> DataFrame:
+    """The ``place`` of every line that is a copy of an earlier one, or is linked to one at any remove."""
+    distinct = lines.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    repeated = broadcast_if_small(distinct.where(F.col("rows") > 1).drop("rows"))
+    lines = lines.join(repeated, ["hash", "check"], "left")
+    lines = lines.withColumn("tag", F.shiftrightunsigned("hash", 64 - _TAG_BITS))
+    is_first = F.col("place") == F.coalesce("first", "place")
 
-def _near_copies(firsts: DataFrame, similarity: float) -> DataFrame:
-    """Of the first occurrences of all lines, each ``place`` that is linked, at any remove, to an earlier one."""
-    tagged = firsts.select(_shortened("hash").alias("tag"), "place", "line")
-    candidates = checkpoint(_candidates(tagged, similarity))
-    wanted = tagged.join(broadcast_if_small(candidates.select("tag").distinct()), "tag")
-    nodes = checkpoint(_spellings(wanted.distinct()))
-    spellings = nodes.select("node", "spelling")
-    members = buckets.with_pivots(candidates.join(nodes, "tag").select("bucket", "node"))
+    firsts = lines.where(is_first).withColumn("words", _words("line"))
+    probed = firsts.where(buckets.is_probe(F.col("place.document.text_hash")))
+    stars = buckets.stars(*(simhash.buckets_of(some, similarity, exact) for some in (firsts, probed)))
 
-    pivot_links = checkpoint(_similar(buckets.pivot_pairs(members), spellings, similarity))
-    unsettled = buckets.unsettled(members, pivot_links, _TILE_ROWS)
-    tiles = buckets.tiled(checkpoint(unsettled.join(nodes.select("node", "length", "parity"), "node")))
-    other_links = _similar(_pairs_in_tiles(tiles, similarity), spellings, similarity)
+    # One more pass finds the copies, and spells out the lines that share a block.
+    involved = _with_wanted(lines, buckets.tags_in(stars)).where(F.col("wanted") | ~is_first)
+    spelled = involved.select("tag", "place", F.when(is_first, _words("line")).alias("words"))
+    spelled = checkpoint(spelled.withColumn("node", F.monotonically_increasing_id()))
+    texts, copies = spelled.where("words IS NOT NULL"), spelled.where("words IS NULL")
+    verifiers = (partial(verify, similarity=similarity) for verify in (_matching, _spanning))
+    components = buckets.Linker(texts, similarity, _PARITY_LONGS, _TILE_ROWS, *verifiers).components(stars)
 
-    groups = checkpoint(connected_components(pivot_links.union(other_links)))
-    earliest = groups.groupBy("component").agg(F.min("node").alias("node"))
-    return groups.join(earliest, "node", "left_anti").select(F.col("node").alias("place"))
+    groups = checkpoint(components.join(texts.select("node", "place"), "node"))
+    earliest = groups.groupBy("component").agg(F.min("place").alias("place"))
+    return groups.join(earliest, "place", "left_anti").select("place").union(copies.select("place"))
 
 
-def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, exact: bool = False) -> DataFrame:
     """Remove from ``text`` every line that repeats an earlier one, and add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. Their words are runs of letters and digits in lower case, or single Han or
-    kana characters. Two lines are linked if their edit distance in words is at most ``1 - similarity``
-    of the longer one. No such pair is missed, at any length: see :func:`_candidates`. Of each
-    connected group, the first occurrence by ``doc_id`` and line number stays.
-
-    Lines without a letter or digit always stay, and kept lines are unchanged. Every row is returned.
-    A null text stays null and, like an empty one, has no lines. Null ids come last, and a hash of the
-    text orders rows that share an id. Rows equal in id and text are one document, with one result.
+    kana characters. Two lines are linked if they agree in a block of their SimHash and their edit
+    distance in words is at most ``1 - similarity`` of the longer one. Of each connected group, the first
+    occurrence by ``doc_id`` and line number stays. At the default similarity, the blocks find over 90%
+    of the pairs with a fifth of their words changed at random, over 99% of those with a tenth, and all
+    of up to nine words. With ``exact`` no pair is missed, at the price of a shuffled row for every word.
+
+    Lines without a letter or digit always stay, and kept lines are unchanged. Every row is returned, so
+    an empty table stays empty. A null text stays null and, like an empty one, has no lines. Null ids come
+    last, and a hash of the text orders rows that share an id. Rows equal in id and text are one document,
+    with one result. The two counts replace columns of their names. Lines are read whole; two very long
+    ones take quadratic time if they differ near both ends and are far out of step in between.
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1: {similarity}")
-    lines = _lines(documents)
-    distinct = lines.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
-    repeated = broadcast_if_small(distinct.where(F.col("rows") > 1).drop("rows"))
-    lines = lines.join(repeated, ["hash", "check"], "left")
-    copies = lines.where(F.col("place") != F.col("first")).select("place")
-    firsts = lines.where(F.col("first").isNull() | (F.col("place") == F.col("first")))
-    dropped = copies.union(_near_copies(firsts, similarity))
+    dropped = _repeats(_lines(documents), similarity, exact)
     findings = dropped.groupBy("place.document").agg(F.collect_set("place.number").alias("dropped"))
 
     text, gone = F.col("row.text"), F.coalesce("dropped", F.array())

@@ -1,7 +1,7 @@
 """Banded alignment of word sequences, with the bit vectors of Myers (1999)."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -67,21 +67,26 @@ def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
 
 
 def spanning_matches(
-    sequences: list[np.ndarray], candidates: Iterable[tuple[int, np.ndarray]], similarity: float
+    sequences: list[np.ndarray],
+    groups: np.ndarray,
+    candidates: Iterable[tuple[int, np.ndarray]],
+    similarity: float,
+    accept: Callable[[np.ndarray, np.ndarray], bool],
 ) -> np.ndarray:
-    """Of each sequence and its candidates, just enough similar pairs to connect all similar ones.
+    """Of each sequence and its candidates, just enough similar and accepted pairs to connect their ``groups``.
 
     A pair is not aligned if it is connected by now, or if its word counts alone prove too many edits.
     """
     lengths = np.array(list(map(len, sequences)))
     binned = [np.bincount(words % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS) for words in sequences]
-    histograms, groups, links = np.array(binned, np.int32), np.arange(len(sequences)), []
+    histograms, groups, links = np.array(binned, np.int32), groups.copy(), []
     for one, others in candidates:
         others = others[groups[others] != groups[one]]
         longer = np.maximum(lengths[others], lengths[one])
         fewest_edits = longer - np.minimum(histograms[others], histograms[one]).sum(axis=1)
         for other in others[fewest_edits <= allowed_edits(longer, similarity)]:
-            if groups[other] != groups[one] and are_similar(sequences[one], sequences[other], similarity):
+            pair = sequences[one], sequences[other]
+            if groups[other] != groups[one] and are_similar(*pair, similarity) and accept(*pair):
                 groups[groups == groups[other]] = groups[one]
                 links.append((one, other))
     return np.array(links, np.int64).reshape(-1, 2)

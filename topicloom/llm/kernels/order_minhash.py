@@ -1,6 +1,9 @@
 """Order MinHash (Marçais et al., 2019): sketches that agree when texts share shingles in the same order."""
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 
 from topicloom.kernels.arrays import owners, places, run_starts
 from topicloom.llm.kernels.texts import GOLDEN, Words, mix, window_hashes
@@ -8,14 +11,26 @@ from topicloom.llm.kernels.texts import GOLDEN, Words, mix, window_hashes
 _HIGH_HALF = np.uint64(0xFFFFFFFF << 32)
 
 
-def labelled_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+class WordHashes(NamedTuple):
+    """How many words each of some texts has, and the 32-bit hashes of all those words in order."""
+
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.LargeStringArray) -> "WordHashes":
+        words = Words.normalized(texts)
+        return cls(words.counts, words.hashes().astype(np.int32))
+
+
+def labelled_shingles(words: WordHashes, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of shingles, and a hash of each one with how often it came before in its text.
 
     A text shorter than a shingle is padded to one.
     """
     padded = np.maximum(words.counts, width)
     hashes = np.zeros(padded.sum(), np.uint64)
-    hashes[np.repeat(run_starts(padded), words.counts) + places(words.counts)] = words.hashes()
+    hashes[np.repeat(run_starts(padded), words.counts) + places(words.counts)] = words.hashes
     counts = padded - width + 1
     shingles = window_hashes(hashes, width)[np.repeat(run_starts(padded), counts) + places(counts)]
 
@@ -26,7 +41,7 @@ def labelled_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]
     return counts, mix(shingles)
 
 
-def sketch(words: Words, width: int, minima: int, tables: int) -> np.ndarray:
+def sketch(words: WordHashes, width: int, minima: int, tables: int) -> np.ndarray:
     """For each text and table, one hash of the text's ``minima`` lowest shingles, taken in text order."""
     counts, shingles = labelled_shingles(words, width)
     starts, positions = run_starts(counts), np.arange(len(shingles), dtype=np.uint64)

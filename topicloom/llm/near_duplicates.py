@@ -1,7 +1,8 @@
 """Near-duplicate documents, by Order MinHash and banded alignment."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.kernels.arrays import ArrowColumn, list_lengths, list_values, owners, to_lists
 from topicloom.llm import buckets
-from topicloom.llm.components import connected_components
 from topicloom.llm.documents import digest, document_key, limit_text_batches, packed, unpacked, with_findings
 from topicloom.llm.kernels.alignment import are_similar, spanning_matches
-from topicloom.llm.kernels.order_minhash import sketch
-from topicloom.llm.kernels.texts import CACHE_BYTES, Words, by_bytes
+from topicloom.llm.kernels.order_minhash import WordHashes, sketch
+from topicloom.llm.kernels.texts import CACHE_BYTES, by_bytes
 from topicloom.llm.ranks import row_hash
 
-_LINKS = "a binary, b binary"
+_LINKS = "a long, b long"
+_PARITY_LONGS = 16
+
+_Sketcher = Callable[[WordHashes], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -26,24 +29,23 @@ class OrderMinHash:
     """Groups documents whose words are nearly the same and in nearly the same order.
 
     Words are runs of letters and digits, in lower case. In each of ``tables`` tables, a text is
-    known by its ``minima`` lowest shingles of ``shingle_words`` words, in text order. Any two texts
-    that agree in a table are candidates, unless more than ``crowd_rows`` texts agree there; two that
-    agree in ``min_tables`` tables always are. With the defaults, a pair that shares 80% of its shingles
-    in order is missed less than once in 100,000. Scattered edits spoil many more shingles than words,
-    so pairs with over a tenth of their words changed in that way are often missed.
-    Candidates are linked if their edit distance in words is at most ``1 - similarity`` of the longer
-    one, and links join into classes.
+    known by its ``minima`` lowest shingles of ``shingle_words`` words, in text order. Two texts are
+    linked if they agree in some table and their edit distance in words is at most ``1 - similarity``
+    of the longer one. No other text has a say in that. Links join into classes.
+
+    The defaults are sized for the threshold. Among texts of 100 words or more, they find over 90% of the
+    pairs with a fifth of their words changed at scattered places, and nearly all with up to a seventh.
+    Texts of fewer than about 20 words have so few shingles that a tenth may already hide a pair.
 
     A task compares two blocks of about ``block_rows`` texts at a time. That size never changes the result.
+    Texts are read whole. Aligning two takes time in proportion to their length times their distance.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    minima: int = 3
-    tables: int = 32
-    min_tables: int = 5
-    block_rows: int = 256
-    crowd_rows: int = 256
+    minima: int = 2
+    tables: int = 96
+    block_rows: int = 512
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``class_id`` (the lowest id in its class), ``class_size`` and ``kept``.
@@ -51,8 +53,9 @@ class OrderMinHash:
         One document of each class is kept, that with the lowest id. A null id counts as highest, and
         a hash of the text orders rows that share an id. Rows equal in id and text are one document,
         with one result. A null text is empty, and a text without words joins only its exact copies.
+        Other columns are ignored, and an empty table has no classes.
         """
-        classes = self._classes(documents)
+        classes = self._classes(_keyed(documents))
         return documents.select(document_key().alias("document")).join(classes, "document").select(
             "document.doc_id",
             F.col("keeper.doc_id").alias("class_id"),
@@ -60,106 +63,99 @@ class OrderMinHash:
             (F.col("document") == F.col("keeper")).alias("kept"),
         )
 
-    def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """Exactly one row, unchanged, of each of the :meth:`classes`, even where the kept row repeats."""
-        classes = checkpoint(self._classes(documents).where(F.col("class_size") > 1))
-        is_keeper, repeats = F.col("document") == F.col("keeper"), F.col("rows") > 1
-        single = with_findings(documents, classes.where(~is_keeper | repeats).select("document"), "left_anti")
+    def deduplicate(self, documents: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+        """Exactly one row, unchanged, of each of the :meth:`classes`, even where the kept row repeats.
+
+        Removing repeated lines reduces a near copy to a fragment that resembles nothing. ``originals`` are
+        the documents before that. A text that is its id's original less some lines is then judged in both
+        forms, and goes if either is in a class with an earlier document.
+        """
+        versions = _keyed(documents)
+        if originals is not None:
+            versions = versions.union(_unabridged(documents, originals))
+        classes = self._classes(versions).where(F.col("class_size") > 1)
+        verdicts = classes.groupBy("document").agg(F.bool_and(F.col("document") == F.col("keeper")), F.max("rows") > 1)
+        verdicts = checkpoint(verdicts.toDF("document", "stays", "repeats"))
+        single = with_findings(documents, verdicts.where("repeats OR NOT stays").select("document"), "left_anti")
         repeated = (
             packed(documents, document=document_key(), tie=row_hash(documents))
-            .join(broadcast_if_small(classes.where(is_keeper & repeats).select("document")), "document")
+            .join(broadcast_if_small(verdicts.where("repeats AND stays").select("document")), "document")
             .groupBy("document")
             .agg(F.min_by("row", "tie").alias("row"))
         )
         return unpacked(single.select("row").union(repeated.select("row")))
 
-    def _classes(self, documents: DataFrame) -> DataFrame:
-        """For each ``document``: its number of ``rows``, its class's ``keeper`` and the ``class_size`` in rows."""
-        limit_text_batches(documents.sparkSession)
-        sketches = _sketches("text", self.shingle_words, self.minima, self.tables)
-        node = digest(F.coalesce("text", F.lit("")))
-        columns = document_key().alias("document"), node.alias("node"), sketches.alias("sketch")
-        sketched = checkpoint(documents.select(*columns))
+    def _classes(self, versions: DataFrame) -> DataFrame:
+        """For each ``document`` and text: its number of ``rows``, its class's ``keeper`` and the ``class_size``."""
+        limit_text_batches(versions.sparkSession)
+        versions = versions.withColumn("digest", digest(F.coalesce("text", F.lit(""))))
         # Equal texts are one node from here on.
-        nodes = sketched.groupBy("node").agg(
+        nodes = versions.withColumn("sketch", _sketches("text", self._sketcher)).groupBy("digest").agg(
             F.min("document").alias("document"), F.count("*").alias("rows"), F.first("sketch").alias("sketch")
         )
-        nodes = checkpoint(nodes)
-        components = connected_components(self._links(documents, nodes))
-        nodes = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        nodes = checkpoint(nodes.drop("sketch"))
+        nodes = checkpoint(nodes.withColumn("node", F.monotonically_increasing_id()))
+        linked = nodes.drop("sketch").join(self._components(versions, nodes), "node", "left")
+        nodes = checkpoint(linked.withColumn("component", F.coalesce("component", "node")))
         classes = nodes.groupBy("component").agg(F.min("document").alias("keeper"), F.sum("rows").alias("class_size"))
-        of_node = nodes.join(checkpoint(classes), "component").select("node", "keeper", "class_size")
-        return sketched.groupBy("document", "node").agg(F.count("*").alias("rows")).join(of_node, "node").drop("node")
+        of_text = nodes.join(checkpoint(classes), "component").select("digest", "keeper", "class_size")
+        return versions.groupBy("document", "digest").agg(F.count("*").alias("rows")).join(of_text, "digest")
 
-    def _members(self, nodes: DataFrame) -> DataFrame:
-        """The buckets that each node shares, and whether it is ``essential`` that it meets all members there.
+    def _components(self, versions: DataFrame, nodes: DataFrame) -> DataFrame:
+        entries = nodes.select(F.col("node").alias("tag"), F.explode("sketch").alias("bucket"))
+        stars = buckets.stars(entries, entries.where(buckets.is_probe(F.xxhash64("tag"))))
+        wanted = nodes.join(buckets.tags_in(stars).toDF("node"), "node").select("document", "digest", "node")
+        texts = versions.join(broadcast_if_small(wanted), ["document", "digest"])
+        texts = texts.select("node", _word_hashes("text").alias("words")).dropDuplicates(["node"])
+        texts = checkpoint(texts.withColumn("tag", F.col("node")))
+        matching = partial(_matching, similarity=self.similarity)
+        spanning = partial(_spanning, similarity=self.similarity, sketcher=self._sketcher)
+        linker = buckets.Linker(texts, self.similarity, _PARITY_LONGS, self.block_rows, matching, spanning)
+        return linker.components(stars)
+
+    @property
+    def _sketcher(self) -> _Sketcher:
+        return partial(sketch, width=self.shingle_words, minima=self.minima, tables=self.tables)
 
-        Two nodes that share ``min_tables`` buckets still share one after each has left its
-        ``min_tables - 1`` fullest. In those of them that are crowded, a node meets only the pivot. That
-        loses no candidate, and spares most of the pairs in the buckets that form around a common passage.
-        """
-        entries = nodes.select("node", F.posexplode("sketch").alias("table", "bucket"))
-        shared = entries.join(broadcast_if_small(buckets.shared_buckets(entries)), "bucket")
-        fullest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "table")), asc=False)
-        ranked = shared.groupBy("node").agg(fullest_first.alias("all")).select("node", F.posexplode("all"))
-        essential = f"pos >= {self.min_tables - 1} OR col.size <= {self.crowd_rows} AS essential"
-        return ranked.selectExpr("node", "col.bucket", "col.table", essential)
-
-    def _links(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Enough verified links ``(a, b)`` between nodes to connect all candidates that match."""
-        members = buckets.with_pivots(self._members(nodes))
-        wanted = nodes.join(members.select("node").distinct(), "node").select("document", "node")
-        texts = with_findings(documents.select("doc_id", "text"), wanted, "inner")
-        words = checkpoint(texts.select("node", _word_hashes("row.text").alias("words")).dropDuplicates(["node"]))
-
-        pairs = buckets.pivot_pairs(members).join(words.toDF("a", "of_a"), "a").join(words.toDF("b", "of_b"), "b")
-        pivot_links = checkpoint(_matching(pairs, self.similarity))
-
-        unsettled = buckets.unsettled(members.where("essential").drop("essential"), pivot_links, self.block_rows)
-        places = F.collect_list(F.struct(*(name for name in unsettled.columns if name != "node")))
-        by_node = unsettled.groupBy("node").agg(places.alias("places")).join(words, "node")
-        rows = by_node.select(
-            "node",
-            "words",
-            F.col("places.table").alias("tables"),
-            F.col("places.bucket").alias("buckets"),
-            F.inline("places"),
-        )
-        return pivot_links.union(_matching_in_tiles(buckets.tiled(rows), self.similarity))
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("document"), "text")
 
-def _sketches(text: str, shingle_words: int, minima: int, tables: int) -> Column:
+
+def _unabridged(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each ``document`` that has lost lines and nothing else, its original ``text``."""
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now, before = (rows.select("doc_id", document_key(), line_hashes).distinct() for rows in (documents, originals))
+    pairs = now.toDF("doc_id", "abridged", "kept").join(before.toDF("doc_id", "document", "lines"), "doc_id")
+    abridged = pairs.where("size(kept) < size(lines) AND size(array_except(kept, lines)) = 0")
+    found = with_findings(originals.select("doc_id", "text"), abridged.select("document", "abridged"), "inner")
+    return found.select(F.col("abridged").alias("document"), "row.text")
+
+
+def _sketches(text: str, sketcher: _Sketcher) -> Column:
     """A text's bucket in each table, or none if it has no words."""
 
     @F.arrow_udf("array<long>")
     def sketches(texts: pa.Array) -> pa.Array:
         lists = []
         for _, batch in by_bytes(texts, CACHE_BYTES):
-            words = Words.normalized(batch)
-            worded = words.counts > 0
-            lists.append(to_lists(worded * tables, sketch(words, shingle_words, minima, tables)[worded].ravel()))
+            words = WordHashes.of(batch)
+            worded, values = words.counts > 0, sketcher(words)
+            lists.append(to_lists(worded * values.shape[1], values[worded].ravel()))
         return pa.concat_arrays(lists)
 
     return sketches(text)
 
 
 def _word_hashes(text: str) -> Column:
-    """A text as the 32-bit hashes of its words."""
-
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<int>")
     def word_hashes(texts: pa.Array) -> pa.Array:
-        sequences = []
-        for _, batch in by_bytes(texts, CACHE_BYTES):
-            words = Words.normalized(batch)
-            sequences += np.split(words.hashes().astype("<u4"), np.cumsum(words.counts))[:-1]
-        return pa.array([sequence.tobytes() for sequence in sequences], pa.binary())
+        return pa.concat_arrays([to_lists(*WordHashes.of(batch)) for _, batch in by_bytes(texts, CACHE_BYTES)])
 
     return word_hashes(text)
 
 
 def _sequences(words: ArrowColumn) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), "<u4") for value in words]
+    return np.split(list_values(words), np.cumsum(list_lengths(words)))[:-1]
 
 
 def _matching(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -174,23 +170,27 @@ def _matching(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(verify, _LINKS)
 
 
-def _matching_in_tiles(tiles: DataFrame, similarity: float) -> DataFrame:
-    """Links that span the matches of each tile. A pair is left to the first table in which it meets."""
+def _spanning(tiles: DataFrame, similarity: float, sketcher: _Sketcher) -> DataFrame:
+    """Links between components that span the matches of each tile."""
+
+    # Texts that only share a pivot meet by the chance of a third, which must not decide a link.
+    def share_bucket(one: np.ndarray, other: np.ndarray) -> bool:
+        mine, theirs = sketcher(WordHashes(np.array([len(one), len(other)]), np.concatenate([one, other])))
+        return bool((mine == theirs).any())
 
     def link(tile: pa.Table) -> pa.Table:
-        table, left, right = (tile[name][0].as_py() for name in ("table", "left", "right"))
-        tables, block = list_values(tile["tables"]), tile["block"].to_numpy()
-        # Where a row is in no bucket, it gets a value of its own.
-        in_table = np.repeat(np.arange(len(tile))[:, None], tables.max() + 1, axis=1)
-        in_table[owners(list_lengths(tile["tables"])), tables] = list_values(tile["buckets"])
-        earlier, rights = in_table[:, :table], np.flatnonzero(block == right)
+        crowd, left, right = (tile[name][0].as_py() for name in ("crowd", "left", "right"))
+        block, components = tile["block"].to_numpy(), tile["component"].to_numpy()
+        crowds, member = list_values(tile["crowds"]), owners(list_lengths(tile["crowds"]))
+        lower, member = crowds[crowds < crowd], member[crowds < crowd]
 
         def partners(row: int) -> np.ndarray:
-            others = rights[rights > row] if left == right else rights
-            return others[(earlier[others] != earlier[row]).all(axis=1)]
+            is_open = (block == right) & ((left < right) | (np.arange(len(tile)) > row))
+            is_open[member[np.isin(lower, lower[member == row])]] = False
+            return np.flatnonzero(is_open)
 
         candidates = ((row, partners(row)) for row in np.flatnonzero(block == left))
-        ends = spanning_matches(_sequences(tile["words"]), candidates, similarity)
-        return pa.table({name: tile["node"].take(end) for name, end in zip("ab", ends.T)})
+        ends = spanning_matches(_sequences(tile["words"]), components, candidates, similarity, share_bucket)
+        return pa.table(dict(zip("ab", components[ends.T])))
 
-    return tiles.groupBy("bucket", "left", "right").applyInArrow(link, _LINKS)
+    return tiles.drop("summary").groupBy(*buckets.TILE).applyInArrow(link, _LINKS)
