@@ -1,7 +1,6 @@
 import random
 
 from tests.llm.made_up import lowest_reachable
-from topicloom.llm import buckets
 from topicloom.llm.components import connected_components
 
 
@@ -16,20 +15,3 @@ def test_a_long_chain_a_hub_and_random_links_give_the_true_components(spark):
 
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
-
-
-def test_tiles_of_a_crowded_bucket_are_small_and_pair_every_outsider_with_every_member(spark):
-    members = buckets.with_pivots(spark.range(90).selectExpr("7 AS bucket", "id AS node"))
-    matching = buckets.pivot_pairs(members).where("b < 60")
-    tiles = {}
-    for row in buckets.tiled(buckets.unsettled(members, matching, block_rows=10)).collect():
-        tiles.setdefault((row.left, row.right), []).append(row)
-    met = {
-        frozenset((one.node, other.node))
-        for (left, right), rows in tiles.items()
-        for one in rows
-        for other in rows
-        if (one.block, other.block) == (left, right)
-    }
-    assert met == {frozenset((outsider, other)) for outsider in range(60, 90) for other in range(1, 90)}
-    assert max(map(len, tiles.values())) <= 35

@@ -44,7 +44,7 @@ def test_each_bit_of_a_block_is_the_sign_of_all_its_weighted_votes(spark):
             outvoted += signs != min(weights) % (1 << simhash.BLOCK_BITS)
             expected.append((tag, block << simhash.BLOCK_BITS | signs))
     assert outvoted > 0
-    assert_rows(simhash.buckets_of(texts, 0.8), expected)
+    assert_rows(simhash.buckets_of(texts, 0.8).select("tag", "bucket"), expected)
 
 
 def test_blocks_find_nine_in_ten_pairs_at_any_distance_allowed(table):

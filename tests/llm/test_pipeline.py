@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,12 @@ DOCUMENTS = pa.schema(
 )
 
 
+def write_tables(folder, rows, item):
+    filled = [dict(zip(DOCUMENTS.names, (*row, len(row[1] or ""), "extra", None))) for row in rows]
+    pq.write_table(pa.Table.from_pylist(filled, DOCUMENTS), folder / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), folder / "benchmark.parquet")
+
+
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Runs the pipeline on rows of id, text and language. Gives what each stage received, and the result."""
@@ -28,9 +36,7 @@ def run(spark, tmp_path, monkeypatch):
         return record
 
     def run_on(rows, item):
-        filled = [dict(zip(DOCUMENTS.names, (*row, len(row[1] or ""), "extra", None))) for row in rows]
-        pq.write_table(pa.Table.from_pylist(filled, DOCUMENTS), tmp_path / "documents.parquet")
-        pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+        write_tables(tmp_path, rows, item)
         return received, corpus_pipeline.run(spark, str(tmp_path)).collect()
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
@@ -44,10 +50,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(run):
     rows += [(3, twice, "aa"), (3, twice, "aa"), (10, None, "aa"), (11, "", "aa"), (12, "12 34", "aa")]
     rows += [(20, second, "aa"), (30, first.replace(" ", "\n", 1)[:700] + "\n" + first[700:], "aa")]
     rows += [(40, f"{prose.text(50)} {prose.changed(item, [7, 15, 22])}", "aa")]
+    rows += [(50, f"{first}\n{prose.text(8)}", "aa")]
     received, pieces = run(rows, item)
 
     ids = [sorted(row.doc_id or 0 for row in docs) for docs in received]
-    assert ids[1:] == [[0, 1, 2, 3, 3, 20, 30, 40], [0, 1, 2, 3, 3, 30, 40], [0, 1, 2, 3, 40], [0, 1, 2, 3]]
+    assert ids[1:] == [[0, 1, 2, 3, 3, 20, 30, 40, 50], [0, 1, 2, 3, 3, 30, 40, 50], [0, 1, 2, 3, 40], [0, 1, 2, 3]]
     assert (2, second, None, len(second), "extra", None) in received[-1]
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     for row in received[-1]:
@@ -57,5 +64,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(run):
     assert len({piece.sequence_id for piece in pieces}) == -(-sum(piece.length for piece in pieces) // 2048)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 3, 4, 4]),
+        ("line_dedup", [None, 1, 2, 3, 4, 4]),
+        ("near_dedup", [None, 1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 4, 4]),
+        ("packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark, tmp_path, name, expected):
+    prose = Prose()
+    rows = [(None, prose.text(20), None), (1, None, "aa"), (2, "", "aa"), (3, prose.text(50_000), "aa")]
+    write_tables(tmp_path, rows + [(4, prose.text(30), "aa")] * 2, prose.text(30))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    kept = (result.where("piece = 0") if name == "packing" else result).collect()
+    assert Counter(row.doc_id for row in kept) == Counter(expected)
+    assert name == "packing" or set(kept) <= set(docs.collect())
+
+
 def test_no_documents_give_no_sequences(run):
     assert run([], Prose().text(30)) == ([[]] * 5, [])

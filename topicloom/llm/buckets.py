@@ -31,18 +31,23 @@ def is_probe(hashed: Column) -> Column:
     return hashed % _PROBE_RATE == 0
 
 
-def stars(entries: DataFrame, probes: DataFrame) -> DataFrame:
-    """From rows of a ``bucket`` and a text's numeric ``tag``, each distinct pair of a ``pivot`` and another ``tag``.
+def stars(entries: DataFrame, probes: DataFrame, similarity: float) -> DataFrame:
+    """From rows of a text's numeric ``tag``, its ``length`` and a ``bucket``, the distinct pairs ``(pivot, tag)``.
 
     Any member can be its bucket's pivot. A hot bucket gets one from an aggregate of the ``probes``, which are
     some of the entries, and its rows are then spread by tag. Only those of small buckets come together.
+    There, a member leaves if no other has a length that it could match.
     """
     counted = probes.groupBy("bucket").agg(F.min("tag").alias("known"), F.count("*").alias("probes"))
     hot = broadcast_if_small(counted.where(F.col("probes") >= _HOT_PROBES).drop("probes"))
-    is_small = F.col("known").isNull()
     spread = entries.join(hot, "bucket", "left").withColumn("bucket", F.expr("if(known IS NULL, bucket, tag)"))
-    pivot = F.coalesce("known", F.min(F.when(is_small, F.col("tag"))).over(Window.partitionBy("bucket")))
-    return checkpoint(spread.select(pivot.alias("pivot"), "tag").where("pivot != tag").distinct())
+
+    bucket, length, is_small = Window.partitionBy("bucket"), F.col("length"), F.col("known").isNull()
+    shorter, longer = (neighbour(length).over(bucket.orderBy(length)) for neighbour in (F.lag, F.lead))
+    below, above = (b - a <= allowed_edits(b, similarity) for a, b in ((shorter, length), (length, longer)))
+    staying = spread.withColumn("stays", below | above | ~is_small).where("stays")
+    pivot = F.coalesce("known", F.min(F.when(is_small, F.col("tag"))).over(bucket))
+    return checkpoint(staying.select(pivot.alias("pivot"), "tag").where("pivot != tag").distinct())
 
 
 def tags_in(pairs: DataFrame) -> DataFrame:

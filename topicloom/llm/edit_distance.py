@@ -43,12 +43,22 @@ def are_similar(one: Column, other: Column, similarity: float) -> Column:
 
     def are_close(middles: Column) -> Column:
         first, second = middles[0], middles[1]
-        lacking = F.greatest(F.size(F.array_except(first, second)), F.size(F.array_except(second, first)))
         spellings = (F.array(_spelled(first, shift), _spelled(second, shift)) for shift in _SYMBOL_SHIFTS)
         aligned = (let(both, lambda both: _are_within(both[0], both[1], allowed)) for both in spellings)
-        return (_unequal(first, second) <= allowed) | reduce(and_, aligned, lacking <= allowed)
+        return (_unequal(first, second) <= allowed) | reduce(and_, aligned)
 
-    return (_unequal(one, other) <= allowed) | let(let(_turned_rest(F.array(one, other)), _turned_rest), are_close)
+    may_be_close = _lacks_at_most(one, other, allowed)
+    middles = let(_turned_rest(F.array(one, other)), _turned_rest)
+    return (_unequal(one, other) <= allowed) | (may_be_close & let(middles, are_close))
+
+
+def _lacks_at_most(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether few enough places of one array hold a word that the other lacks. Each takes an edit."""
+
+    def with_word(places: Column, word: Column) -> Column:
+        return F.when(places > allowed, places).otherwise(places + F.size(one) - F.size(F.array_remove(one, word)))
+
+    return F.aggregate(F.array_except(one, other), F.lit(0), with_word) <= allowed
 
 
 def _agreement(one: Column, other: Column) -> Column:

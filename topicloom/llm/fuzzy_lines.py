@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.functions.once import with_column_once
 from topicloom.llm import buckets, simhash
+from topicloom.llm.components import connected_components
 from topicloom.llm.documents import document_key, unpacked, with_findings
 from topicloom.llm.edit_distance import are_similar, may_be_similar
 
@@ -29,7 +30,9 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Every ``line`` that has a word, with a 96-bit key (``hash``, ``check``) and its ``place`` in the corpus."""
     keyed = documents.select(document_key().alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.col("line").rlike(_WORD_CHARACTER)).select(
+    # A pattern copies the string that it reads, and the first character mostly tells.
+    has_word = F.substring("line", 1, 1).rlike(_WORD_CHARACTER) | F.col("line").rlike(_WORD_CHARACTER)
+    return lines.where(has_word).select(
         F.xxhash64("line").alias("hash"),
         F.crc32(F.col("line").cast("binary")).alias("check"),
         F.struct("document", "number").alias("place"),
@@ -45,20 +48,36 @@ def _matching(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(are_similar(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
 
-def _spanning(tiles: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of components that matches join. Lines are verified inside their tile, and in one crowd only."""
+def _tile_links(ones: DataFrame, others: DataFrame, are_due: str, similarity: float) -> DataFrame:
+    """The pairs of components ``(a, b)`` that matches join. Lines are verified inside their tile."""
     shared, own = [*buckets.TILE, "crowd"], ("node", "component", "summary", "crowds", "words")
-    left, right = (
-        tiles.where(F.col("block") == F.col(side)).selectExpr(*shared, *(f"{name} AS {name}_{end}" for name in own))
-        for side, end in (("left", "a"), ("right", "b"))
+    ones, others = (
+        lines.selectExpr(*shared, *(f"{name} AS {name}_{end}" for name in own))
+        for lines, end in ((ones, "a"), (others, "b"))
     )
     is_link = (
-        F.expr("component_a != component_b AND (left < right OR node_a < node_b)")
+        (F.col("component_a") != F.col("component_b"))
         & may_be_similar(F.col("summary_a"), F.col("summary_b"), similarity, _PARITY_LONGS)
-        & F.expr("crowd = array_min(array_intersect(crowds_a, crowds_b))")
+        & F.expr(are_due)
         & are_similar(F.col("words_a"), F.col("words_b"), similarity)
     )
-    return left.join(right, shared).where(is_link).selectExpr("component_a AS a", "component_b AS b").distinct()
+    return ones.join(others, shared).where(is_link).selectExpr("component_a AS a", "component_b AS b").distinct()
+
+
+def _spanning(tiles: DataFrame, similarity: float) -> DataFrame:
+    """Links between components that span the matches of all tiles.
+
+    A crowd's pivot may lie outside a dense group of matches. Each tile therefore tries a pivot of its own
+    first, which merges such a group before its members would meet in pairs.
+    """
+    tiles = checkpoint(tiles)
+    drawn = F.min_by("node", F.xxhash64("node", *buckets.TILE)).over(Window.partitionBy(*buckets.TILE))
+    pivots = tiles.withColumn("drawn", drawn).where("node = drawn")
+    merged = checkpoint(connected_components(_tile_links(pivots, tiles, "true", similarity)))
+    tiles = tiles.join(broadcast_if_small(merged).toDF("component", "merged"), "component", "left")
+    tiles = tiles.withColumn("component", F.coalesce("merged", "component")).repartition(*buckets.TILE)
+    once = "(left < right OR node_a < node_b) AND crowd = array_min(array_intersect(crowds_a, crowds_b))"
+    return _tile_links(tiles.where("block = left"), tiles.where("block = right"), once, similarity).union(merged)
 
 
 def _with_wanted(lines: DataFrame, tags: DataFrame) -> DataFrame:
@@ -80,7 +99,7 @@ def _repeats(lines: DataFrame, similarity: float, exact: bool) -> DataFrame:
 
     firsts = lines.where(is_first).withColumn("words", _words("line"))
     probed = firsts.where(buckets.is_probe(F.col("place.document.text_hash")))
-    stars = buckets.stars(*(simhash.buckets_of(some, similarity, exact) for some in (firsts, probed)))
+    stars = buckets.stars(*(simhash.buckets_of(some, similarity, exact) for some in (firsts, probed)), similarity)
 
     # One more pass finds the copies, and spells out the lines that share a block.
     involved = _with_wanted(lines, buckets.tags_in(stars)).where(F.col("wanted") | ~is_first)

@@ -67,12 +67,12 @@ class OrderMinHash:
         """Exactly one row, unchanged, of each of the :meth:`classes`, even where the kept row repeats.
 
         Removing repeated lines reduces a near copy to a fragment that resembles nothing. ``originals`` are
-        the documents before that. A text that is its id's original less some lines is then judged in both
-        forms, and goes if either is in a class with an earlier document.
+        the documents before that. A text that has lost too much of its id's original to resemble it is then
+        judged in both forms, and goes if either is in a class with an earlier document.
         """
         versions = _keyed(documents)
         if originals is not None:
-            versions = versions.union(_unabridged(documents, originals))
+            versions = versions.union(_unabridged(documents, originals, self.similarity))
         classes = self._classes(versions).where(F.col("class_size") > 1)
         verdicts = classes.groupBy("document").agg(F.bool_and(F.col("document") == F.col("keeper")), F.max("rows") > 1)
         verdicts = checkpoint(verdicts.toDF("document", "stays", "repeats"))
@@ -101,8 +101,8 @@ class OrderMinHash:
         return versions.groupBy("document", "digest").agg(F.count("*").alias("rows")).join(of_text, "digest")
 
     def _components(self, versions: DataFrame, nodes: DataFrame) -> DataFrame:
-        entries = nodes.select(F.col("node").alias("tag"), F.explode("sketch").alias("bucket"))
-        stars = buckets.stars(entries, entries.where(buckets.is_probe(F.xxhash64("tag"))))
+        entries = nodes.select(F.col("node").alias("tag"), "sketch.length", F.explode("sketch.buckets").alias("bucket"))
+        stars = buckets.stars(entries, entries.where(buckets.is_probe(F.xxhash64("tag"))), self.similarity)
         wanted = nodes.join(buckets.tags_in(stars).toDF("node"), "node").select("document", "digest", "node")
         texts = versions.join(broadcast_if_small(wanted), ["document", "digest"])
         texts = texts.select("node", _word_hashes("text").alias("words")).dropDuplicates(["node"])
@@ -121,27 +121,30 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("document"), "text")
 
 
-def _unabridged(documents: DataFrame, originals: DataFrame) -> DataFrame:
-    """For each ``document`` that has lost lines and nothing else, its original ``text``."""
-    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    now, before = (rows.select("doc_id", document_key(), line_hashes).distinct() for rows in (documents, originals))
-    pairs = now.toDF("doc_id", "abridged", "kept").join(before.toDF("doc_id", "document", "lines"), "doc_id")
-    abridged = pairs.where("size(kept) < size(lines) AND size(array_except(kept, lines)) = 0")
+def _unabridged(documents: DataFrame, originals: DataFrame, similarity: float) -> DataFrame:
+    """The original ``text`` of each ``document`` that is only some of its lines, and under that share of its bytes."""
+    outline = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)), F.octet_length("text")
+    now, before = (rows.select("doc_id", document_key(), *outline).distinct() for rows in (documents, originals))
+    now = now.toDF("doc_id", "abridged", "kept_lines", "kept_bytes")
+    pairs = now.join(before.toDF("doc_id", "document", "lines", "bytes"), "doc_id")
+    is_part = F.size(F.array_except("kept_lines", "lines")) == 0
+    abridged = pairs.where((F.col("kept_bytes") < similarity * F.col("bytes")) & is_part)
     found = with_findings(originals.select("doc_id", "text"), abridged.select("document", "abridged"), "inner")
     return found.select(F.col("abridged").alias("document"), "row.text")
 
 
 def _sketches(text: str, sketcher: _Sketcher) -> Column:
-    """A text's bucket in each table, or none if it has no words."""
+    """A text's ``length`` in words, and its ``buckets``: one in each table, or none if it has no words."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("length long, buckets array<long>")
     def sketches(texts: pa.Array) -> pa.Array:
-        lists = []
+        parts = []
         for _, batch in by_bytes(texts, CACHE_BYTES):
             words = WordHashes.of(batch)
             worded, values = words.counts > 0, sketcher(words)
-            lists.append(to_lists(worded * values.shape[1], values[worded].ravel()))
-        return pa.concat_arrays(lists)
+            lists = to_lists(worded * values.shape[1], values[worded].ravel())
+            parts.append(pa.StructArray.from_arrays([words.counts, lists], ["length", "buckets"]))
+        return pa.concat_arrays(parts)
 
     return sketches(text)
 

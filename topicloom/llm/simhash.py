@@ -43,21 +43,22 @@ def with_votes(texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def buckets_of(texts: DataFrame, similarity: float, exact: bool = False) -> DataFrame:
-    """From rows of ``tag`` and ``words``, a ``bucket`` for each block that has votes, or if ``exact`` for each vote.
+    """A text's ``tag`` and ``length`` with a ``bucket`` for each block that has votes, or if ``exact`` for each vote.
 
     A short text has too few shingles to rely on, so it also enters under each way to leave out a word.
     """
     votes, place, value = F.col("votes"), F.col("place"), F.col("value")
     voted = with_votes(texts.withColumn("short", _short_keys(F.col("words"), similarity)), similarity)
-    rows = voted.select("tag", "votes", F.posexplode(F.concat("votes", "short")).alias("place", "value"))
+    voted = voted.withColumn("length", F.size("words"))
+    rows = voted.select("tag", "length", "votes", F.posexplode(F.concat("votes", "short")).alias("place", "value"))
     if exact:
-        return rows.select("tag", value.alias("bucket"))
+        return rows.select("tag", "length", value.alias("bucket"))
     rows = rows.withColumn("is_short_key", place >= F.size(votes))
     leading = rows.where(F.col("is_short_key") | ~_block(value).eqNullSafe(_block(F.get(votes, place - 1))))
     leading = with_column_once(leading, "votes", F.when(~_outweighs_rest(votes, place, value), votes))
     signs = F.when(votes.isNull(), value.bitwiseAND((1 << BLOCK_BITS) - 1)).otherwise(_counted_signs(votes, value))
     key = F.shiftleft(_block(value), BLOCK_BITS) + signs
-    return leading.select("tag", F.when(F.col("is_short_key"), value).otherwise(key).alias("bucket"))
+    return leading.select("tag", "length", F.when(F.col("is_short_key"), value).otherwise(key).alias("bucket"))
 
 
 def _short_keys(words: Column, similarity: float) -> Column:
@@ -84,7 +85,7 @@ def _weight(vote: Column, heaviest: Column) -> Column:
 def _outweighs_rest(votes: Column, place: Column, heaviest: Column) -> Column:
     """True if the first vote of a block is sure to carry every bit, so that the others need no count."""
     *rivals, lightest = (_weight(F.get(votes, place + step), heaviest) for step in range(1, _RIVALS + 1))
-    return sum(rivals, lightest * F.size(votes)) < 1
+    return F.when(rivals[0] * F.size(votes) < 1, True).otherwise(sum(rivals, lightest * F.size(votes)) < 1)
 
 
 def _counted_signs(votes: Column, heaviest: Column) -> Column:
