@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the
-last return the columns that they were given. No rows in give no rows out.
+last return the columns that they were given. No rows in give no rows out, and texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +42,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies, that with the lowest id."""
-    return OrderMinHash().deduplicate(docs)
+    """Keep one row of each group of copies and near copies, that with the lowest id.
+
+    A text that lost lines is also judged as it stands in ``documents``, so that no fragment of a near copy stays.
+    Null and empty texts are copies of each other. A null id counts as highest, and of repeated rows one stays.
+    """
+    return OrderMinHash().deduplicate(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
