@@ -111,7 +111,7 @@ def test_texts_that_match_nothing_never_remove_a_link(table):
         # Every shingle after the opening is spoiled, so the pair only meets where the whole crowd does.
         texts += [text, prose.changed(text, range(70, 100, 3))]
     texts += [f"{opening} {prose.text(30)}" for _ in range(3000)]
-    classes = OrderMinHash().classes(table(enumerate(texts)))
+    classes = OrderMinHash(block_rows=64).classes(table(enumerate(texts)))
     assert_rows(classes.where("not kept").select("doc_id", "class_id"), [(at + 1, at) for at in range(0, 120, 2)])
 
 

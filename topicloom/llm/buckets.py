@@ -4,7 +4,8 @@
    large, in linear time, and the links found join texts into components.
 2. A bucket stays open if its other members lie in several components. Those outside the largest are
    its outsiders, and only they still have to meet the rest.
-3. A bucket with many outsiders is split by its members' rarest words, which parts no similar pair.
+3. Buckets with many outsiders are merged where they overlap, and then split by their members' rarest
+   words. Neither parts a similar pair.
 4. What is left meets in tiles of bounded size, from which only links between components come out.
 
 Nothing is capped, so two similar texts that share a bucket are connected whatever else is in it.
@@ -25,6 +26,10 @@ TILE = ["bucket", "left", "right"]
 # A bucket counts as hot if so many of its members are among one text in 64. One of 2,000 all but surely is.
 _PROBE_RATE, _HOT_PROBES = 64, 4
 
+# So many of a crowd's commonest words are ranked by their counts. All others count as rarer, in the order of
+# their hashes. Any order that all members share finds the same links.
+_COMMON_WORDS = 2048
+
 
 def is_probe(hashed: Column) -> Column:
     """Picks, by any hash of theirs, the texts from which :func:`stars` learns which buckets are hot."""
@@ -69,6 +74,30 @@ def _tile_count() -> Column:
     return F.when(F.col("block") < F.col("outsider_blocks"), F.col("blocks")).otherwise(F.col("outsider_blocks"))
 
 
+def _merged(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Move a ``large`` crowd into the largest one of most of its members. A common passage makes many such twins."""
+    home = F.max(F.struct("tile_rows", "crowd")).over(Window.partitionBy("node"))["crowd"]
+    votes = members.join(broadcast_if_small(large), "crowd").withColumn("home", home).groupBy("crowd", "home").count()
+    moves = votes.withColumn("size", F.sum("count").over(Window.partitionBy("crowd"))).where("2 * count > size")
+    moved = members.join(broadcast_if_small(moves.select("crowd", "home")), "crowd", "left")
+    return moved.withColumn("crowd", F.coalesce("home", "crowd")).drop("bucket", "home").distinct()
+
+
+def _by_word(members: DataFrame) -> DataFrame:
+    """Each member again, in one bucket for each of its ``rarest`` words."""
+    uses = members.withColumn("rarest", F.explode("rarest"))
+    return uses.withColumn("bucket", F.xxhash64("crowd", "rarest")).drop("rarest")
+
+
+def _in_blocks(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The members of the buckets that have a layout, each with its ``block``."""
+    opened = members.join(broadcast_if_small(layouts.drop("tile_rows", "word_rows")), ["crowd", "bucket"])
+    hashed, first_inside = F.xxhash64("node"), F.col("outsider_blocks")
+    is_inside = (F.col("component") == F.col("largest")) & (F.col("blocks") > 1)
+    block = F.when(is_inside, first_inside + F.pmod(hashed, F.col("blocks") - first_inside))
+    return opened.withColumn("block", block.otherwise(F.pmod(hashed, first_inside))).drop("largest")
+
+
 @dataclass(frozen=True)
 class Linker:
     """Compares the members of buckets by their edit ``similarity``.
@@ -101,16 +130,19 @@ class Linker:
 
     def open_buckets(self, members: DataFrame) -> DataFrame:
         """The members that have others left to meet, in blocks. A crowd is split if that takes fewer tile rows."""
-        whole = checkpoint(self._in_blocks(members.withColumn("bucket", F.col("crowd"))))
-        crowds = whole.where("outsider_blocks > 1")
-        if crowds.isEmpty():
-            return whole
-        by_word = crowds.select(*members.columns).join(self._rarest_words(crowds), ["crowd", "node"])
-        parts = self._in_blocks(by_word.withColumn("bucket", F.xxhash64("crowd", "word")).drop("word"))
-        both = checkpoint(crowds.withColumn("split", F.lit(False)).unionByName(parts.withColumn("split", F.lit(True))))
-        saved = F.sum(F.when(F.col("split"), -_tile_count()).otherwise(_tile_count()))
-        choices = broadcast_if_small(both.groupBy("crowd").agg((saved > 0).alias("split")))
-        return whole.where("outsider_blocks = 1").unionByName(both.join(choices, ["crowd", "split"]).drop("split"))
+        members, layouts = self._whole(members)
+        if not (large := layouts.where("outsider_blocks > 1").select("crowd", "tile_rows")).isEmpty():
+            members, layouts = self._whole(_merged(members, large))
+        # Splitting takes a row for each rare word, so it is only tried where the tiles would take more.
+        crowded = layouts.where("tile_rows > word_rows").select("crowd", "tile_rows")
+        if crowded.isEmpty():
+            return _in_blocks(members, layouts)
+        worded = self._with_rarest_words(members.join(broadcast_if_small(crowded.select("crowd")), "crowd"))
+        parts = checkpoint(self._layouts(_by_word(worded)))
+        saved = crowded.union(parts.select("crowd", -F.col("tile_rows"))).groupBy("crowd").agg(F.sum("tile_rows"))
+        split = broadcast_if_small(saved.where(F.col("sum(tile_rows)") > 0).select("crowd"))
+        chosen = layouts.join(split, "crowd", "left_anti").union(parts.join(split, "crowd"))
+        return _in_blocks(members.unionByName(_by_word(worded.join(split, "crowd"))), chosen)
 
     def _summaries(self) -> DataFrame:
         uses = self.texts.select("tag", "node", F.size("words").alias("length"), F.explode("words").alias("word"))
@@ -125,35 +157,40 @@ class Linker:
         pairs, words = pairs.selectExpr("a", "node AS b"), self.texts.select("node", "words")
         return self.matching(pairs.join(words.toDF("a", "of_a"), "a").join(words.toDF("b", "of_b"), "b"))
 
-    def _in_blocks(self, members: DataFrame) -> DataFrame:
-        """The members of open buckets, in blocks of about ``block_rows``. A small bucket is one block."""
-        members = checkpoint(members)
-        by_bucket = members.groupBy("bucket", "component").count().groupBy("bucket")
-        sizes = by_bucket.agg(F.sum("count"), F.max("count"), F.max_by("component", "count"))
-        sizes = sizes.toDF("bucket", "size", "inside", "largest").where("size > inside")
+    def _whole(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members with each crowd as one bucket, and the layouts of those."""
+        members = checkpoint(members.withColumn("bucket", F.col("crowd")))
+        return members, checkpoint(self._layouts(members))
+
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """How each open bucket is cut into blocks of about ``block_rows``. A small one is a single block."""
+        rare_words = allowed_edits(F.col("summary.length"), self.similarity) + 1
+        counts = F.count("*").alias("count"), F.sum(rare_words).alias("word_rows")
+        by_bucket = members.groupBy("crowd", "bucket", "component").agg(*counts).groupBy("crowd", "bucket")
+        sizes = by_bucket.agg(F.sum("count"), F.max("count"), F.max_by("component", "count"), F.sum("word_rows"))
+        sizes = sizes.toDF("crowd", "bucket", "size", "inside", "largest", "word_rows").where("size > inside")
         inside = F.when(F.col("size") > self.block_rows, F.col("inside")).otherwise(0)
-        outsider_blocks = F.ceil((F.col("size") - inside) / self.block_rows)
-        blocks = {"outsider_blocks": outsider_blocks, "blocks": outsider_blocks + F.ceil(inside / self.block_rows)}
-        opened = members.join(broadcast_if_small(sizes.withColumns(blocks).drop("size", "inside")), "bucket")
-        hashed, first_inside = F.xxhash64("node"), F.col("outsider_blocks")
-        is_inside = (F.col("component") == F.col("largest")) & (F.col("blocks") > 1)
-        block = F.when(is_inside, first_inside + F.pmod(hashed, F.col("blocks") - first_inside))
-        return opened.withColumn("block", block.otherwise(F.pmod(hashed, first_inside))).drop("largest")
+        outside = F.col("size") - inside
+        outsider_blocks = F.ceil(outside / self.block_rows)
+        blocks = outsider_blocks + F.ceil(inside / self.block_rows)
+        tile_rows = outside * blocks + inside * outsider_blocks
+        layout = {"outsider_blocks": outsider_blocks, "blocks": blocks, "tile_rows": tile_rows}
+        return sizes.withColumns(layout).drop("size", "inside")
 
-    def _rarest_words(self, crowds: DataFrame) -> DataFrame:
-        """Each shared ``word`` among a ``node``'s rarest in its ``crowd``, which are one more than it may lose.
+    def _with_rarest_words(self, members: DataFrame) -> DataFrame:
+        """Add a member's words that are ``rarest`` in its ``crowd``, one more of them than it may lose.
 
         All members rank words alike, so two similar ones both keep the rarest word that they have in common.
         """
-        worded = self.texts.join(broadcast_if_small(crowds.select("crowd", "node")), "node")
-        distinct = F.array_distinct("words")
-        spare = F.size(distinct) - allowed_edits(F.size("words"), self.similarity) - 1
-        listed = worded.select("crowd", "node", spare.alias("spare"), distinct.alias("words"))
-        uses = listed.select("crowd", "node", "spare", F.explode_outer("words").alias("word"))
-        shared = broadcast_if_small(uses.groupBy("crowd", "word").count().where("count > 1"))
-        commonest_first = Window.partitionBy("crowd", "node").orderBy(F.desc("count"), "word")
-        ranked = uses.join(shared, ["crowd", "word"]).withColumn("rank", F.row_number().over(commonest_first))
-        return ranked.where("rank > spare").select("crowd", "node", "word")
+        worded = self.texts.select("node", "words").join(broadcast_if_small(members), "node")
+        uses = worded.select("crowd", F.explode(F.array_distinct("words")).alias("word"))
+        rank = F.row_number().over(Window.partitionBy("crowd").orderBy(F.desc("count"), "word"))
+        ranked = uses.groupBy("crowd", "word").count().withColumn("rank", rank).where(F.col("rank") <= _COMMON_WORDS)
+        commonest_last = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
+        worded = worded.join(broadcast_if_small(ranked.groupBy("crowd").agg(commonest_last.alias("common"))), "crowd")
+        ordered = F.concat(F.sort_array(F.array_except("words", "common")), F.array_intersect("common", "words"))
+        rarest = F.slice(ordered, 1, allowed_edits(F.size("words"), self.similarity) + 1)
+        return checkpoint(worded.withColumn("rarest", rarest).drop("words", "common"))
 
     def _contenders(self, tiles: DataFrame) -> DataFrame:
         """Fetch the words of just those rows whose summary leaves a link within their tile possible."""
