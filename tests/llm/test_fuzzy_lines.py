@@ -47,6 +47,25 @@ def test_each_bit_of_a_block_is_the_sign_of_all_its_weighted_votes(spark):
     assert_rows(simhash.buckets_of(texts, 0.8).select("tag", "bucket"), expected)
 
 
+@pytest.mark.parametrize("similarity, width", [(0.5, 1), (0.6, 2), (0.75, 3), (0.8, 4)])
+def test_two_texts_share_a_vote_for_each_shingle_that_they_share(spark, similarity, width):
+    random = Prose().random
+    texts = [random.choices(range(3), k=random.randint(4, 12)) for _ in range(60)]
+    shingles = [{tuple((words * 2)[start : start + width]) for start in range(len(words))} for words in texts]
+    rows = spark.createDataFrame(enumerate(texts), "tag long, words array<int>")
+    votes = {row.tag: set(row.votes) for row in simhash.with_votes(rows, similarity).collect()}
+    for one, other in combinations(votes, 2):
+        assert len(votes[one] & votes[other]) == len(shingles[one] & shingles[other])
+
+
+def test_splitting_a_plain_line_finds_the_same_words_as_the_pattern(spark):
+    characters = [*map(chr, range(0x180)), "\u0301", "Σ", "語", "の", "\u3000", "😀"]
+    lines = [form.format(character) for character in characters for form in ("{0}", "Ab{0}c, {0}.d  e{0}", " {0}1.")]
+    matched = F.regexp_extract_all(F.lower("line"), F.lit(fuzzy_lines._WORD), 0)
+    differs = fuzzy_lines._words("line") != F.transform(matched, lambda word: F.hash(word))
+    assert spark.createDataFrame(zip(lines), "line string").where(differs).collect() == []
+
+
 def test_blocks_find_nine_in_ten_pairs_at_any_distance_allowed(table):
     prose, lines, percents = Prose(), [], (2, 5, 10, 15, 20)
     for count in (10, 15, 25, 50, 100, 300) * 100:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint
-from topicloom.functions.once import with_column_once
+from topicloom.functions.once import let, with_column_once
 from topicloom.llm import buckets, simhash
 from topicloom.llm.components import connected_components
 from topicloom.llm.documents import document_key, unpacked, with_findings
@@ -17,6 +17,8 @@ _WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 _UNSPACED = r"\u3041-\u30fa\u3400-\u9fff"
 # The first choice spares most words, and the look-ahead most gaps, the look-up of their characters' categories.
 _WORD = rf"[a-z]++(?![^\x00-/])|(?![\x00-/])(?:[[^{_UNSPACED}]&&{_WORD_CHARACTER}]+|[{_UNSPACED}])"
+# Only spaces and the letters and digits of Latin-1. Listed one by one, they take a single look-up in a table.
+_PLAIN = rf"\A(?>[ {''.join(filter(str.isalnum, map(chr, range(256))))}]*)\z"
 
 # A line's tag is shuffled with each of its blocks, so it is kept short. A collision only adds a candidate.
 _TAG_BITS = 48
@@ -41,7 +43,14 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), lambda word: F.hash(word))
+    """The hashes of a line's words. Where only spaces, stops and commas part them, a plain split finds them faster."""
+
+    def cut(spaced: Column) -> Column:
+        matched = F.regexp_extract_all(spaced, F.lit(_WORD), 0)
+        return F.when(spaced.rlike(_PLAIN), F.array_remove(F.split(spaced, " "), "")).otherwise(matched)
+
+    spaced = F.replace(F.replace(F.lower(line), F.lit("."), F.lit(" ")), F.lit(","), F.lit(" "))
+    return F.transform(let(spaced, cut), lambda word: F.hash(word))
 
 
 def _matching(pairs: DataFrame, similarity: float) -> DataFrame:
