@@ -12,10 +12,11 @@ from tests.test_topic_models import COUNTS, SPARSE_ROWS, START, stop_at_the_four
 from topicloom.jobs import training as jobs
 from topicloom.limits import MODEL_WEIGHTS
 from topicloom.model import PartitionedModel
-from topicloom.operators import partitioned_em, training
+from topicloom.operators import partitioned_em, partitioned_online, training
 from topicloom.operators.em import ExpectationMaximization
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import explode_weights
+from topicloom.operators.online import OnlineVariational
 from topicloom.operators.topics import term_masses, term_weights, top_terms
 from topicloom.operators.vocabulary import ALL_TERMS
 from topicloom.sources.files import VersionedFolder
@@ -50,6 +51,41 @@ def test_a_stopped_run_resumes_to_the_masses_of_dense_arrays(spark, output, monk
     assert mixtures == pytest.approx(steps[-1][1] / np.maximum(COUNTS.sum(axis=1, keepdims=True), 1))
 
 
+def test_stopped_online_training_resumes_to_the_topics_of_the_broadcast_plan(spark, output, monkeypatch):
+    monkeypatch.setattr(partitioned_online, "_BLOCK_WEIGHTS", 90)
+    rows = [*SPARSE_ROWS, *[SPARSE_ROWS[1]] * len(SPARSE_ROWS)]
+    vectors = spark.createDataFrame(rows, "term_ids array<int>, term_counts array<bigint>")
+    with_unused_term = np.vstack([START, np.ones(3)])
+    start = spark.createDataFrame(enumerate(with_unused_term.tolist()), "term_id int, topic_masses array<double>")
+    method = OnlineVariational(5, 0.3, 0.3, batch_fraction=0.5, seed=7)
+    saving = replace(method, checkpoint_interval=3, checkpoint_folder=output)
+    calls = stop_at_the_fourth_call(monkeypatch, partitioned_online, "_learn")
+    with pytest.raises(KeyboardInterrupt):
+        partitioned_online.fit_partitioned_online(saving, vectors, start)
+    weights = partitioned_online.fit_partitioned_online(saving, vectors.repartition(5), start)
+
+    assert len(calls) == 4 + 2
+    assert matrix_of(weights) == pytest.approx(method.fit(vectors, with_unused_term), rel=1e-5)
+
+
+def test_online_batches_without_a_term_leave_the_topics_alone(spark):
+    vectors = spark.createDataFrame([([0, 2], [3, 1]), ([], [])], "term_ids array<int>, term_counts array<bigint>")
+    start = spark.createDataFrame(enumerate(START.tolist()), "term_id int, topic_masses array<double>")
+    method = OnlineVariational(4, 0.3, 0.3, batch_fraction=0.25, seed=7)
+    weights = partitioned_online.fit_partitioned_online(method, vectors, start)
+    assert matrix_of(weights) == pytest.approx(method.fit(vectors, START), rel=1e-5)
+
+
+def test_a_tiny_limit_partitions_an_online_model_too(spark, inputs, output, configure):
+    corpus, options = (inputs.corpus(), inputs.tokenizer()), replace(OPTIONS, method="online")
+    whole = matrix_of(term_masses(jobs.train(*corpus, options).model))
+    configure(MODEL_WEIGHTS.key, 10)
+    jobs.train_and_save(*corpus, options, f"{output}/model", f"{output}/report")
+    model = load_model(VersionedFolder(spark, f"{output}/model"))
+    assert isinstance(model, PartitionedModel)
+    assert matrix_of(model.terms) == pytest.approx(whole, rel=1e-5)
+
+
 def test_a_tiny_limit_changes_the_plan_and_not_the_model(spark, inputs, output, configure, monkeypatch):
     monkeypatch.setattr(training, "_WEIGHTS_PER_DRAW", 400)
     corpus = inputs.corpus(), inputs.tokenizer()

@@ -106,7 +106,7 @@ class TopicModel:
 class PartitionedModel:
     """A topic model of any size: ``terms`` holds ``(term_id, term, topic_masses)``, and is never collected.
 
-    It can be described, published, saved, trained further by expectation-maximization, and used to score.
+    It can be described, published, saved, trained further, and used to score.
     """
 
     terms: DataFrame

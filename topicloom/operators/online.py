@@ -42,30 +42,43 @@ class OnlineVariational:
     checkpoint_interval: int = 10
     checkpoint_folder: str | None = None
 
+    @property
+    def settings(self) -> tuple:
+        """What a checkpoint must share with a run to be of use to it."""
+        return "online", self.doc_concentration, self.topic_concentration, self.batch_fraction, self.seed
+
     def fit(self, vectors: DataFrame, start: np.ndarray) -> np.ndarray:
         """Terms-by-topics pseudo-counts fitted to ``(term_ids, term_counts)`` rows."""
         vectors = vectors.select("term_ids", "term_counts")
-        settings = "online", self.doc_concentration, self.topic_concentration, self.batch_fraction, self.seed
-        checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
+        checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, self.settings)
         done, topics = checkpoints.resume(self.iterations)
         weights = Parameters.from_arrow(topics.toArrow()).weights if done else start.astype(float)
         parameters = Parameters(weights, np.full(weights.shape[1], self.doc_concentration))
 
-        documents = checkpoint(vectors.groupBy(vectors.columns).agg(F.count("*").alias("copies")))
-        tasks, per_pass = documents.rdd.getNumPartitions(), math.ceil(1 / self.batch_fraction)
-        for number, steps in groupby(range(done, self.iterations), lambda step: step // per_pass):
-            steps = list(steps)
-            batches = self._batches(documents, number, steps[0] % per_pass, steps[-1] % per_pass).persist()
+        documents = with_copies(vectors)
+        tasks = documents.rdd.getNumPartitions()
+        for turns, batches in self.passes(documents, done):
+            batches.persist()
             try:
-                for step in steps:
-                    counts = _expected_counts(batches.where(f"batch = {step % per_pass}"), tasks, parameters)
-                    parameters = self._learn(parameters, counts, step + 1)
-                    if self.checkpoint_folder and (step + 1) % self.checkpoint_interval == 0:
-                        checkpoints.save(parameters.to_table(vectors.sparkSession), step + 1)
+                for iteration, batch in turns:
+                    counts = _expected_counts(batches.where(f"batch = {batch}"), tasks, parameters)
+                    parameters = self._learn(parameters, counts, iteration)
+                    if self.saves_after(iteration):
+                        checkpoints.save(parameters.to_table(vectors.sparkSession), iteration)
             finally:
                 batches.unpersist()
         return parameters.weights
 
+    def passes(self, documents: DataFrame, done: int) -> Iterator[tuple[list[tuple[int, int]], DataFrame]]:
+        """For each pass that is left, its iterations with their batch numbers, and the rows of those batches."""
+        per_pass = math.ceil(1 / self.batch_fraction)
+        for number, steps in groupby(range(done, self.iterations), lambda step: step // per_pass):
+            turns = [(step + 1, step % per_pass) for step in steps]
+            yield turns, self._batches(documents, number, turns[0][1], turns[-1][1])
+
+    def saves_after(self, iteration: int) -> bool:
+        return bool(self.checkpoint_folder) and iteration % self.checkpoint_interval == 0
+
     def _batches(self, documents: DataFrame, pass_number: int, first: int, last: int) -> DataFrame:
         """Some batches of one pass: each document with the number of its ``copies`` in each ``batch``."""
         hashed = F.xxhash64(F.lit(self.seed), F.lit(pass_number), "term_ids", "term_counts")
@@ -83,10 +96,29 @@ class OnlineVariational:
         if not counts.any():
             return parameters
         target = self.topic_concentration + counts / self.batch_fraction
-        rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
+        rate = learning_rate(iteration)
         return parameters._replace(weights=(1 - rate) * parameters.weights + rate * target)
 
 
+def learning_rate(iteration: int) -> float:
+    return (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
+
+
+def with_copies(vectors: DataFrame) -> DataFrame:
+    """Each distinct vector once, with the number of its ``copies``."""
+    return checkpoint(vectors.groupBy(vectors.columns).agg(F.count("*").alias("copies")))
+
+
+def add_expected_counts(
+    term_ids: pa.Array, counts: pa.Array, copies: np.ndarray, factors: np.ndarray, alpha: np.ndarray, sums: np.ndarray
+) -> None:
+    """Infer the topics of non-empty documents, and add each topic's share of each term's occurrences to ``sums``."""
+    masses = topic_masses(term_ids, counts, factors, alpha)
+    documents = owners(list_lengths(term_ids))
+    by_term = SparseRows.of(list_values(term_ids), documents, list_values(counts) * copies[documents])
+    by_term.add_shares(factors, np.exp(digamma(masses)), sums)
+
+
 def absorb(parameters: Parameters, vectors: DataFrame) -> Parameters:
     """Learn from new documents, letting old evidence fade so that the total mass stays the same.
 
@@ -112,11 +144,7 @@ def _expected_counts(vectors: DataFrame, tasks: int, parameters: Parameters) ->
             batch = batch.filter(list_lengths(batch["term_ids"]) > 0)
             term_ids, counts, copies = batch["term_ids"], batch["term_counts"], batch["copies"].to_numpy()
             if len(term_ids):
-                masses = topic_masses(term_ids, counts, factors.value, alpha)
-                documents = owners(list_lengths(term_ids))
-                occurrences = list_values(counts) * copies[documents]
-                by_term = SparseRows.of(list_values(term_ids), documents, occurrences)
-                by_term.add_shares(factors.value, np.exp(digamma(masses)), expected)
+                add_expected_counts(term_ids, counts, copies, factors.value, alpha, expected)
         yield pa.RecordBatch.from_pylist(partial_rows(expected.astype(np.float32)), pa.schema(PARTIAL_TYPES))
 
     # Single precision halves what the tasks send, and its error is far below that of sampling.

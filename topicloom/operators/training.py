@@ -17,6 +17,7 @@ from topicloom.model import AnyModel, Parameters, PartitionedModel, TopicModel,
 from topicloom.operators.em import ExpectationMaximization, Fitted
 from topicloom.operators.online import OnlineVariational
 from topicloom.operators.partitioned_em import fit_partitioned
+from topicloom.operators.partitioned_online import fit_partitioned_online
 from topicloom.operators.terms import Tokenizer
 from topicloom.operators.vocabulary import ALL_TERMS, DEFAULT_VOCABULARY_SIZE, choose_vocabulary
 
@@ -151,7 +152,7 @@ def fit_model(
 ) -> Training:
     """Fit topics to a corpus, from seeded random ones or from terms-by-topics masses in ``start``.
 
-    Only expectation-maximization holds mixtures of its documents, and so can keep them. It also
+    Only expectation-maximization holds mixtures of its documents, and so can keep them. Either method
     trains a model that is too large for one task, or whose ``start`` is a table of ``(term_id, topic_masses)``,
     and then gives a :class:`PartitionedModel`.
     """
@@ -164,8 +165,9 @@ def fit_model(
     alpha, text_settings = (method.doc_concentration,) * options.topic_count, (corpus.tokenizer, options.keep_letters)
     vectors, vocabulary = corpus.vectors, corpus.vocabulary.select("term_id", "term")
     random = _RandomStart(options.seed, *size)
-    if isinstance(start, DataFrame) or (start is None and options.uses_em and not fits_every_task(spark, *size)):
-        fitted = fit_partitioned(method, vectors, random.table(spark) if start is None else start, keep_mixtures)
+    if isinstance(start, DataFrame) or (start is None and not fits_every_task(spark, *size)):
+        run = method, vectors, random.table(spark) if start is None else start
+        fitted = fit_partitioned(*run, keep_mixtures) if options.uses_em else Fitted(fit_partitioned_online(*run))
         model = PartitionedModel(checkpoint(vocabulary.join(fitted.weights, "term_id")), alpha, *text_settings)
     else:
         check_model_size(spark, *size)

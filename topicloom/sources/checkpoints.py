@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,6 +28,7 @@ class Checkpoints:
         self._folder = VersionedFolder(spark, folder or scratch_folder(spark, "training"))
         self._run = fingerprint(vectors, start, settings) if folder else "scratch"
         self._lasting = bool(folder)
+        self._scratch: dict[str, VersionedFolder] = {}
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table that all iterations read, unless an earlier attempt at this run did.
@@ -57,13 +57,11 @@ class Checkpoints:
         """Write the state after an iteration, and return it as read from storage."""
         return _write(state, self._folder, f"{self._run}.{iteration}")
 
-    def hold(self, state: DataFrame) -> DataFrame:
-        """Like :meth:`save`, but only to cut lineage. The state is removed once the next one is held."""
-        return _write(state, self._scratch, "")
-
-    @cached_property
-    def _scratch(self) -> VersionedFolder:
-        return VersionedFolder(self._folder.spark, scratch_folder(self._folder.spark, "iteration"))
+    def hold(self, rows: DataFrame, name: str = "iteration") -> DataFrame:
+        """Like :meth:`save`, but only to cut lineage. The rows are removed once the next of that name are held."""
+        if name not in self._scratch:
+            self._scratch[name] = VersionedFolder(self._folder.spark, scratch_folder(self._folder.spark, name))
+        return _write(rows, self._scratch[name], "")
 
 
 def _write(rows: DataFrame, folder: VersionedFolder, label: str) -> DataFrame:
