@@ -23,7 +23,7 @@ def answer_article(
 ) -> str | None:
     """One article's related ids and keywords as ``3,12,9:word,word``, or ``None`` without a known term."""
     request = single_request(keywords.sparkSession, articleid, html, appid)
-    return recommender.responses(request, keywords).first().response
+    return recommender.lone_response(request, keywords).first().response
 
 
 def answer_requests(requests: DataFrame, recommender: Recommender, table: Table) -> DataFrame:

@@ -7,6 +7,8 @@ few               any number       broadcast a search tree of the points; no shu
 many              few              broadcast the queries to stored trees of the points
 many              many             join packed blocks of both by region of space, twice
 ================  ===============  ===========================================================
+
+All three prepare the points for many searches. For a lone query, :class:`SingleScan` prepares nothing.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, checkpoint, share
 from topicloom.functions.once import with_column_once
+from topicloom.functions.vectors import squared_distance
 from topicloom.kernels.arrays import by_group, tables_of
 from topicloom.kernels.regions import Pivots
 from topicloom.kernels.spatial import NO_HITS, ExactSearch, KdTree
@@ -39,6 +42,26 @@ def exact_index(points: DataFrame, k: int) -> NeighborIndex:
     return ScanningIndex(points, k) if few is None else BroadcastIndex(spark, few, k)
 
 
+class SingleScan(NeighborIndex):
+    """Answers one query in one pass over the points. Each task keeps its ``k`` nearest; no point is shuffled."""
+
+    def __init__(self, points: DataFrame, k: int):
+        super().__init__(k)
+        self._points = points
+
+    def with_hits(self, queries: DataFrame) -> DataFrame:
+        asking = queries.limit(2).toArrow()
+        if len(asking) != 1:
+            raise ValueError("a single scan answers exactly one query")
+        (query,) = asking.select(["id", "group", "vector"]).to_pylist()
+        squared = squared_distance(F.col("vector"), F.lit(query["vector"])).alias("squared")
+        points = self._points.where(F.col("group") == query["group"]).select(squared, "id")
+        hit = F.expr("struct(squared DIV 4294967296 AS high, squared % 4294967296 AS low, id AS neighbor_id)")
+        hits = points.orderBy("squared", "id").limit(self.k).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        queries = queries.sparkSession.createDataFrame(asking, queries.schema)
+        return join_hits(queries, hits.withColumn("id", F.lit(query["id"])))
+
+
 class BroadcastIndex(NeighborIndex):
     """Gives every task a search tree for each group of the collected points."""
 

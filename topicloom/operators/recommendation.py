@@ -1,15 +1,16 @@
 """Related articles: answering requests, keeping stored answers current, and judging answers."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import formats
-from topicloom.operators.exact_search import exact_index
+from topicloom.operators.exact_search import SingleScan, exact_index
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import keywords_by_topic, with_keywords
-from topicloom.operators.neighbors import as_points
+from topicloom.operators.neighbors import IndexBuilder, NeighborIndex, as_points
 from topicloom.operators.preparation import prepare_for
 from topicloom.operators.segmentation import Segmenter
 from topicloom.operators.sequential_search import search_in_turn
@@ -27,23 +28,30 @@ class Recommender:
     """Answers batches of ``(request_id, articleid, content)`` requests against one archive.
 
     The archive is a stored index, of which only the cells that requests reach are read, or a table of
-    ``(articleid, theta)``, which is indexed here. Either way, a stream can reuse the recommender.
+    ``(articleid, theta)``, which the first batch indexes. Either way, a stream can reuse the recommender.
     """
 
     def __init__(
         self, segmenter: Segmenter | None, scorer: Scorer, archive: Snapshot | DataFrame, k: int = RELATED_ARTICLES
     ):
-        self._segmenter, self._scorer = segmenter, scorer
-        if isinstance(archive, Snapshot):
-            self._index = archive.searcher(k)
-        else:
-            self._index = exact_index(as_points(archive, "articleid", "theta"), k)
+        self._segmenter, self._scorer, self._archive, self._k = segmenter, scorer, archive, k
+
+    @cached_property
+    def _index(self) -> NeighborIndex:
+        return self._searcher(exact_index)
+
+    def _searcher(self, for_table: IndexBuilder) -> NeighborIndex:
+        if isinstance(self._archive, Snapshot):
+            return self._archive.searcher(self._k)
+        return for_table(as_points(self._archive, "articleid", "theta"), self._k)
+
+    def _as_queries(self, requests: DataFrame) -> DataFrame:
+        scored = score_articles(requests, self._segmenter, self._scorer).dropDuplicates(["request_id"])
+        return as_points(scored, "request_id", "theta", _if_scorable(F.lit(0)))
 
     def with_neighbors(self, requests: DataFrame) -> DataFrame:
         """One row per request, with its mixture and ``neighbors``: none without a known term."""
-        scored = score_articles(requests, self._segmenter, self._scorer)
-        scored = scored.dropDuplicates(["request_id"])
-        return self._index.search(as_points(scored, "request_id", "theta", _if_scorable(F.lit(0))))
+        return self._index.search(self._as_queries(requests))
 
     def recommendations(self, requests: DataFrame) -> DataFrame:
         """``(request_id, articleid, recommendation)``, the last as ``{id:n1,n2,...}`` or null."""
@@ -57,6 +65,11 @@ class Recommender:
         """
         return self.responder(keywords)(requests)
 
+    def lone_response(self, request: DataFrame, keywords: DataFrame) -> DataFrame:
+        """:meth:`responses` for exactly one request. An archive without a stored index is scanned, not indexed."""
+        answered = self._searcher(SingleScan).search(self._as_queries(request))
+        return _responses(request, answered, keywords_by_topic(keywords, self._scorer.topic_count))
+
     def responder(self, keywords: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """:meth:`responses` for many batches of requests, with the keywords prepared once."""
         by_topic = keywords_by_topic(keywords, self._scorer.topic_count)
