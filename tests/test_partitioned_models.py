@@ -78,12 +78,15 @@ def test_online_batches_without_a_term_leave_the_topics_alone(spark):
 
 def test_a_tiny_limit_partitions_an_online_model_too(spark, inputs, output, configure):
     corpus, options = (inputs.corpus(), inputs.tokenizer()), replace(OPTIONS, method="online")
-    whole = matrix_of(term_masses(jobs.train(*corpus, options).model))
+    whole = jobs.train(*corpus, options).model
+    continued = jobs.continue_training(inputs.corpus(), whole, options, f"{output}/whole").model
     configure(MODEL_WEIGHTS.key, 10)
     jobs.train_and_save(*corpus, options, f"{output}/model", f"{output}/report")
     model = load_model(VersionedFolder(spark, f"{output}/model"))
     assert isinstance(model, PartitionedModel)
-    assert matrix_of(model.terms) == pytest.approx(whole, rel=1e-5)
+    assert matrix_of(model.terms) == pytest.approx(matrix_of(term_masses(whole)), rel=1e-5)
+    further = jobs.continue_training(inputs.corpus(), model, options, f"{output}/further").model
+    assert matrix_of(further.terms) == pytest.approx(matrix_of(term_masses(continued)), rel=1e-5)
 
 
 def test_a_tiny_limit_changes_the_plan_and_not_the_model(spark, inputs, output, configure, monkeypatch):
