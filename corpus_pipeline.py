@@ -7,13 +7,12 @@ last return the columns that they were given. No rows in give no rows out, and t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.cluster import checkpoint
 from topicloom.llm.decontamination import SpacedSeeds
 from topicloom.llm.documents import packed, unpacked
 from topicloom.llm.fuzzy_lines import drop_repeated_lines
 from topicloom.llm.language import fit_language_model, keep_identified
 from topicloom.llm.near_duplicates import OrderMinHash
-from topicloom.llm.packing import pack
+from topicloom.llm.packing import pack_bulky
 from topicloom.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
 from topicloom.llm.tokens import token_pieces, tokenizer_file
 from topicloom.sources.files import scratch_folder
@@ -58,7 +57,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, in pieces that each name their sequence and offset. A null text is empty."""
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack(checkpoint(pieces), SEQUENCE_TOKENS)
+    return pack_bulky(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from topicloom.llm.kernels.patterns import best_fit, enumerate_patterns, fit_repeats, plan_sequences
-from topicloom.llm.packing import assemble_sequences, pack
+from topicloom.llm.packing import assemble_sequences, pack, pack_bulky
 
 SCHEMA = "doc_id long, length long"
 
@@ -115,3 +115,12 @@ def test_a_piece_that_cannot_fit_is_refused(table, length):
 
 def test_no_pieces_give_no_sequences(table):
     assert pack(table([], SCHEMA), 64).collect() == []
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_bulky_rows_get_the_same_places(spark):
+    rows = [(None if place % 7 else place, place % 30 + 1, bytes(place % 3)) for place in range(300)]
+    pieces = spark.createDataFrame(rows, "number long, length int, row binary")
+    expected = sorted(map(repr, pack(pieces, 32).collect()))
+    assert sorted(map(repr, pack_bulky(pieces.repartition(5), 32).collect())) == expected
+    assert pack_bulky(pieces.limit(0), 32).collect() == []

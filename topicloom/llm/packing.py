@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.cluster import broadcast_if_small, checkpoint
 from topicloom.llm.documents import packed, unpacked
 from topicloom.llm.kernels.patterns import Plan, plan_sequences
 from topicloom.llm.ranks import GroupRanks, fraction, row_hash
@@ -39,8 +40,30 @@ def pack(pieces: DataFrame, capacity: int, depth: int = 4) -> DataFrame:
     :func:`topicloom.llm.tokens.token_pieces` gives none such. No rows give no sequences. The two
     outputs replace columns of their names.
     """
-    rows = packed(pieces, length=F.col("length").cast("long"), tie=row_hash(pieces))
-    ranks = GroupRanks(rows.withColumn("draw", fraction(F.col("tie"))), ["length"], "draw", ["tie"])
+    return _with_places(_placed(_keyed(pieces), capacity, depth, ["tie"]))
+
+
+def pack_bulky(pieces: DataFrame, capacity: int, depth: int = 4) -> DataFrame:
+    """What :func:`pack` gives, for rows that are large or costly to compute, such as pieces with their token ids.
+
+    They are computed and stored once, and only their lengths are sorted. The places are then joined back,
+    which moves the rows only if there are too many places to broadcast.
+    """
+    rows = checkpoint(_keyed(pieces).withColumn("number", F.monotonically_increasing_id()))
+    placed = _placed(checkpoint(rows.drop("row")), capacity, depth, ["tie", "number"])
+    return _with_places(rows.join(broadcast_if_small(placed.select("number", "sequence_id", "offset")), "number"))
+
+
+def _keyed(pieces: DataFrame) -> DataFrame:
+    return packed(pieces, length=F.col("length").cast("long"), tie=row_hash(pieces))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    return unpacked(rows, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def _placed(rows: DataFrame, capacity: int, depth: int, ties: list[str]) -> DataFrame:
+    ranks = GroupRanks(rows.withColumn("draw", fraction(F.col("tie"))), ["length"], "draw", ties)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in ranks.sizes().orderBy("length").take(capacity + 1):
         if length is None or not 1 <= length <= capacity:
@@ -50,13 +73,13 @@ def pack(pieces: DataFrame, capacity: int, depth: int = 4) -> DataFrame:
     runs = np.array(list(_runs(plan_sequences(histogram, depth), capacity)), np.int64)
     table = pa.table(list(runs.reshape(-1, len(_RUN_COLUMNS)).T), names=_RUN_COLUMNS)
     placed = ranks.ranked().join(
-        F.broadcast(pieces.sparkSession.createDataFrame(table)),
+        F.broadcast(rows.sparkSession.createDataFrame(table)),
         F.expr("length = run_length and rank >= first_rank and rank < end_rank"),
     )
-    return unpacked(
-        placed,
-        sequence_id=F.expr("first_sequence + (rank - first_rank) div per_sequence"),
-        offset=F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
+    return placed.selectExpr(
+        "*",
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
 
 
