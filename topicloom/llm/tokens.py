@@ -45,6 +45,12 @@ def _shared_definition(spark: SparkSession, path: str) -> Broadcast[_Definition]
     return share(spark, _Definition(Path(path).read_text(encoding="utf-8")))
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and their allocators keep what earlier tasks freed. An encoder would come on top."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def count_tokens(documents: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add ``n_tokens``, the length of each whole text under a ``tokenizers`` JSON file.
 
@@ -76,6 +82,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_tokens: int, end_id:
     definition = _shared_definition(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         for batch in batches:
             for rows, texts in by_bytes(batch["text"], BATCH_BYTES):
                 counts, ids = definition.value.encoder.encode(texts)
@@ -94,6 +101,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_tokens: int, end_id:
                         "token_ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast("binary"),
                     }
                 )
+        _release_freed_memory()
 
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
