@@ -20,9 +20,9 @@ PATTERNS = [
 FRAGMENTS = [*"=: \"'\n😀é.", "token", "PassWord", "api_key", "ſecret", "AKIA", "MADEUP", "0123456789abcdef", "token="]
 
 
-def pattern_spans(text):
+def pattern_spans(text, with_names=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if with_names else group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -49,6 +49,12 @@ def test_pattern_spans_equal_those_of_a_plain_scan(table, model):
     assert {kind for spans in found[:200] for kind, *_ in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_can_be_spanned_from_its_name(table, model):
+    documents = table([(1, f"😀 Api_Key = '{'ab' * 16}' token=short")])
+    found = find_secrets(documents, model, with_names=True).first().secrets
+    assert [tuple(span) for span in found if span.kind != "random"] == [("assign", 2, 45), ("hex", 13, 45)]
+
+
 def test_the_model_finds_unseen_keys_and_spares_names(table, model):
     draws = random.Random(1)
     encodings = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)

@@ -148,11 +148,12 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
 
 
 def find_secrets(
-    documents: DataFrame, model: RandomnessModel, min_length: int = 20, min_score: float = 0.5
+    documents: DataFrame, model: RandomnessModel, min_length: int = 20, min_score: float = 0.5, with_names: bool = False
 ) -> DataFrame:
     """Add ``secrets``, an array of ``(kind, start, end)`` in code points, by start and then by kind.
 
-    - ``assign``: a value of 8 or more characters given to a password, secret, token or API key;
+    - ``assign``: a value of 8 or more characters given to a password, secret, token or API key.
+      Its span is the value, or ``with_names`` the whole assignment from the name on;
     - ``access``: ``AKIA`` and further capitals and digits, 16 or more in all;
     - ``hex``: 32 or more lower-case hexadecimal digits;
     - ``random``: a run of at least ``min_length`` key characters that the model scores above ``min_score``.
@@ -165,7 +166,7 @@ def find_secrets(
 
     def assigned(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGNMENT, 1))
-        return F.when(length >= _MIN_ASSIGNED, length)
+        return F.when(length >= _MIN_ASSIGNED, F.length(match) if with_names else length)
 
     def random(match: Column) -> Column:
         return F.when(model.score(match) > min_score, F.length(match))
