@@ -5,6 +5,7 @@ import pickle
 import re
 import shutil
 import tempfile
+import uuid
 from typing import TypeVar
 from weakref import WeakSet
 
@@ -48,6 +49,26 @@ def checkpoint(rows: DataFrame, *columns: str) -> DataFrame:
     return wanted
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which the caller's other queries must not see."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in (spark.conf.getAll | settings).items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, planned under the settings of another session of this application."""
+    name, database = f"topicloom_{uuid.uuid4().hex}", session.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{database}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def collect_if_small(table: DataFrame) -> pa.Table | None:
     """The rows of a lookup table, or ``None`` if they are beyond the broadcast limits."""
     spark = table.sparkSession

@@ -1,16 +1,19 @@
 """The corpus as expectation-maximization reads it: blocks of counts that are stored once and never rewritten."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from topicloom.cluster import checkpoint, in_session, session_with
 from topicloom.kernels.arrays import from_matrix, list_sums
 from topicloom.kernels.sparse import CountBlock, count_blocks
 from topicloom.sources.checkpoints import Checkpoints
@@ -18,48 +21,95 @@ from topicloom.sources.checkpoints import Checkpoints
 VECTOR = ["term_ids", "term_counts"]
 
 # All that changes about a block: its documents' topic masses, and its log-likelihood before each iteration.
-MASS_SCHEMA = "block int, masses binary, fits array<double>"
-MASS_TYPES = {"block": pa.int32(), "masses": pa.binary(), "fits": pa.list_(pa.float64())}
+MASS_SCHEMA = "masses binary, fits array<double>"
 
-_STORED_SCHEMA = "source bigint, place bigint, documents bigint, counts binary, keys binary"
+_STORED_SCHEMA = "source bigint, place bigint, counts binary, keys binary, is_last boolean"
+
+# A lost part of the cached state is computed again through at most this many iterations.
+_MAX_LINEAGE = 10
+
+# Adaptive plans hide a checkpoint's partitioning, and double in size with each cache that they are built on.
+_ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.maxSinglePartitionBytes": "1p",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class CountBuckets:
     """Count vectors, packed into numbered blocks that are dealt evenly into ``tasks`` buckets.
 
-    Whatever changes between iterations is dealt by the same block numbers, and so meets the counts
-    where they are cached. Leaving the context drops that cache.
+    A state has a row for every block, with whatever changes between iterations. It is cached in the
+    same buckets as the counts, so the two are joined without a shuffle. Leaving the context drops both caches.
     """
 
     def __init__(self, vectors: DataFrame, checkpoints: Checkpoints):
         stored = checkpoints.keep("counts", vectors.mapInArrow(_pack, _STORED_SCHEMA))
-        last_source, documents = stored.agg(F.max("source"), F.sum("documents")).first()
-        self.tasks, self.document_count = (last_source or 0) + 1, documents or 0
+        self.tasks = (stored.agg(F.max("source")).first()[0] or 0) + 1
         self._stored = stored.withColumn("block", (F.col("source") + F.col("place") * self.tasks).cast("int"))
         self._key_fields = vectors.drop(*VECTOR).schema.fields
-        self.counts = self._stored.select("block", "counts")
+        following = F.when(~F.col("is_last"), F.col("block") + self.tasks)
+        self.counts = self._stored.select("block", "place", following.alias("following"), "counts")
+        settings = _ITERATION_SETTINGS | {"spark.sql.shuffle.partitions": str(self.tasks)}
+        self._checkpoints, self._session = checkpoints, session_with(vectors.sparkSession, settings)
+        self._lineage: list[DataFrame] = []
+        self._broadcasts: list[Broadcast] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._forget_lineage()
         if "_cached" in vars(self):
             self._cached.unpersist()
 
     @cached_property
     def _cached(self) -> DataFrame:
-        cached = self.dealt(self.counts).persist()
-        # Spark relies on a cache's partitioning only once it is filled.
-        cached.count()
-        return cached
+        return self.dealt(self.counts).sortWithinPartitions("block").persist()
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """Send rows to the buckets of their ``block``s."""
+        rows = rows if rows.sparkSession is self._session else in_session(rows, self._session)
         return rows.repartitionById(self.tasks, "block")
 
     def with_masses(self, state: DataFrame | None) -> DataFrame:
-        """Each block's ``counts``, joined to its row of :data:`MASS_SCHEMA` in a state. Only the masses move."""
-        return self._cached if state is None else self._joined(self._cached, state)
+        """Each block's ``counts``, joined to its row of a state that lies in the buckets. Nothing moves."""
+        return self._cached if state is None else self._cached.join(state.hint("shuffle_hash"), "block")
+
+    def share(self, value: np.ndarray) -> Broadcast:
+        """Broadcast a value for as long as a lost part of the state could need it."""
+        self._broadcasts.append(self._session.sparkContext.broadcast(value))
+        return self._broadcasts[-1]
+
+    def resume(self, iterations: int) -> tuple[int, DataFrame | None]:
+        """How many of the iterations are done already, and the state after them."""
+        done, saved = self._checkpoints.resume(iterations)
+        return done, self.cache(self.dealt(saved)) if done else None
+
+    def cache(self, state: DataFrame) -> DataFrame:
+        """Keep the next state on the executors, from the first time that it is read."""
+        self._lineage.append(state.persist())
+        return state
+
+    def advance(self, state: DataFrame, iteration: int, save: bool) -> DataFrame:
+        """Let a cached state that was read take the place of the one before. Now and then it is stored as well."""
+        for earlier in self._lineage[-2:-1]:
+            earlier.unpersist()
+        if not save and len(self._lineage) < _MAX_LINEAGE:
+            return state
+        stored = self._checkpoints.save(state, iteration) if save else checkpoint(state)
+        self._forget_lineage()
+        return self.dealt(stored) if save else stored
+
+    def lasting(self, state: DataFrame) -> DataFrame:
+        """The last state, in a form that outlives the context."""
+        return in_session(checkpoint(state), self.counts.sparkSession)
+
+    def _forget_lineage(self) -> None:
+        while self._lineage:
+            self._lineage.pop().unpersist()
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()
 
     def terms(self) -> DataFrame:
         """``(block, term_id)`` for each term that a block uses."""
@@ -83,15 +133,32 @@ class CountBuckets:
                 yield documents.append_column("theta", from_matrix(theta))
 
         schema = StructType(list(self._key_fields)).add("known_tokens", "long").add("theta", ArrayType(DoubleType()))
-        keyed = self._joined(self.dealt(self._stored.select("block", "keys")), state)
-        return keyed.select("keys", "masses").mapInArrow(unpack, schema)
+        keys, masses = (rows.repartitionById(self.tasks, "block") for rows in (self._stored, state))
+        return keys.join(masses.hint("shuffle_hash"), "block").select("keys", "masses").mapInArrow(unpack, schema)
+
 
-    def _joined(self, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        masses = self.dealt(state.where("masses IS NOT NULL").select(*MASS_TYPES))
-        return blocks.join(masses.hint("shuffle_hash"), "block")
+def map_blocks(blocks: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Each ``block`` with the fields that ``step`` gives for it.
+
+    ``step`` gets the rows of one bucket in order, and answers each before it takes the next. It runs as an
+    aggregate over groups of one row: after other Python steps, Spark forgets that rows lie in their buckets.
+    """
+    fields = StructType.fromDDL(schema)
+    kind, waiting, running = to_arrow_type(fields), [], {}
 
+    @F.arrow_udf(fields)
+    def run(group: pa.Array) -> pa.Scalar:
+        (row,) = group.to_pylist()
+        results = running.pop(row["block"]) if row["place"] else step(iter(waiting.pop, None))
+        if row["following"] is not None:
+            running[row["following"]] = results
+        waiting.append(row)
+        return pa.scalar(next(results), kind)
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return blocks.groupBy("block").agg(run(F.struct("*")).alias("result")).select("block", "result.*")
+
+
+def rows_of(batches: Iterator[pa.RecordBatch | pa.StructArray]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
@@ -102,13 +169,16 @@ def total_fits(state: DataFrame) -> tuple[float, ...]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = 0
+    for place, (block, following) in enumerate(pairwise(chain(_blocks(batches), [None]))):
+        origin = {"source": TaskContext.get().partitionId(), "place": place}
+        yield pa.RecordBatch.from_pylist([{**origin, **block, "is_last": following is None}])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         keys = batch.append_column("known_tokens", pa.array(list_sums(batch["term_counts"]))).drop_columns(VECTOR)
         for rows, block in count_blocks(batch["term_ids"], batch["term_counts"]):
             buffer = pa.BufferOutputStream()
             with pa.ipc.new_stream(buffer, keys.schema) as writer:
                 writer.write(keys[rows])
-            origin = {"source": TaskContext.get().partitionId(), "place": place, "documents": block.document_count}
-            yield pa.RecordBatch.from_pylist([{**origin, "counts": block.to_bytes(), "keys": bytes(buffer.getvalue())}])
-            place += 1
+            yield {"counts": block.to_bytes(), "keys": bytes(buffer.getvalue())}

@@ -1,11 +1,10 @@
 """Fitting topics by expectation-maximization, with checkpoints that a later run can resume.
 
-The counts are stored once, and only masses ever leave a task. Each iteration broadcasts the topics, and
-gives a state with two kinds of row: the topic masses of each block's documents, and the partial sums
-that make up the next topics. Beside the counts, that table is a complete checkpoint.
+The counts are stored once. Each iteration broadcasts the topics, and gives a state: the topic masses of
+each block's documents, and with a bucket's last block the partial sums that make up the next topics.
+Beside the counts, that table is a complete checkpoint.
 
-Document masses within the broadcast limits travel along with the topics. Larger ones stay in shared
-storage, and are joined to the counts bucket by bucket.
+Only the partial sums leave the executors in every iteration. Document masses stay cached beside their counts.
 """
 
 from collections.abc import Iterator
@@ -13,21 +12,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom.kernels.sparse import CountBlock
-from topicloom.limits import BROADCAST_BYTES, BROADCAST_ROWS, COLLECT_BYTES
-from topicloom.operators.count_buckets import MASS_SCHEMA, MASS_TYPES, VECTOR, CountBuckets, rows_of, total_fits
-from topicloom.operators.partial_sums import PARTIAL_SCHEMA, PARTIAL_TYPES, add_collected, add_up, partial_rows
+from topicloom.operators.count_buckets import MASS_SCHEMA, VECTOR, CountBuckets, map_blocks, total_fits
+from topicloom.operators.partial_sums import PARTIAL_SCHEMA, add_up, partial_rows
 from topicloom.sources.checkpoints import Checkpoints
 
-_STATE_SCHEMA = f"{MASS_SCHEMA}, {PARTIAL_SCHEMA}"
-_STATE_TYPES = pa.schema(MASS_TYPES | PARTIAL_TYPES)
-
-# Stored, or collected if it is small. There is none before the first iteration.
-_State = DataFrame | pa.Table | None
+_STATE_SCHEMA = f"{MASS_SCHEMA}, partials array<struct<{PARTIAL_SCHEMA}>>"
 
 
 class Fitted(NamedTuple):
@@ -62,37 +56,24 @@ class ExpectationMaximization:
         settings = "em", self.doc_concentration, self.topic_concentration, _STATE_SCHEMA
         checkpoints = Checkpoints(self.checkpoint_folder, vectors, start, settings)
         with CountBuckets(vectors, checkpoints) as buckets:
-            small = _state_is_small(buckets, start)
 
-            def gathered(state: DataFrame) -> tuple[_State, np.ndarray]:
-                if small:
-                    return (collected := state.toArrow()), add_collected(collected, like=start)
-                return state, add_up(state, buckets.tasks, like=start)
+            def topics(state: DataFrame) -> np.ndarray:
+                return add_up(state.select(F.inline("partials")), buckets.tasks, like=start)
 
-            def inputs(state: _State, weights: np.ndarray) -> tuple[DataFrame, Broadcast]:
-                masses = state.select(list(MASS_TYPES)).drop_null().to_pylist() if isinstance(state, pa.Table) else []
-                shared = self._term_factors(weights), {row["block"]: row for row in masses}
-                return buckets.counts if small else buckets.with_masses(state), spark.sparkContext.broadcast(shared)
+            def inputs(state: DataFrame | None, weights: np.ndarray) -> tuple[DataFrame, Broadcast, float]:
+                blocks = buckets.with_masses(state and state.drop("partials"))
+                return blocks, buckets.share(self._term_factors(weights)), self.doc_concentration - 1
 
-            done, saved = checkpoints.resume(self.iterations)
-            state, weights = gathered(saved) if done else (None, start)
+            done, state = buckets.resume(self.iterations)
+            weights = topics(state) if done else start
             for iteration in range(done + 1, self.iterations + 1):
-                blocks, shared = inputs(state, weights)
-                following = _iterate(blocks, shared, self.doc_concentration - 1)
-                if self.saves_after(iteration):
-                    following = checkpoints.save(following, iteration)
-                elif not small:
-                    following = checkpoints.hold(following)
-                state, weights = gathered(following)
-                shared.destroy()
-
-            blocks, shared = inputs(state, weights)
-            fits = total_fits(_measure(blocks, shared, self.doc_concentration - 1))
-            shared.destroy()
-        if not keep_mixtures:
-            return Fitted(weights, fits)
-        masses = spark.createDataFrame(state.select(list(MASS_TYPES))) if small else state
-        return Fitted(weights, fits, buckets.mixtures(masses, start.dtype, start.shape[1]))
+                following = buckets.cache(_iterate(*inputs(state, weights)))
+                weights = topics(following)
+                state = buckets.advance(following, iteration, self.saves_after(iteration))
+
+            fits = total_fits(_measure(*inputs(state, weights)))
+            mixtures = buckets.mixtures(buckets.lasting(state), start.dtype, start.shape[1]) if keep_mixtures else None
+        return Fitted(weights, fits, mixtures)
 
     def saves_after(self, iteration: int) -> bool:
         return self.checkpoint_folder is not None and iteration % self.checkpoint_interval == 0
@@ -103,40 +84,28 @@ class ExpectationMaximization:
         return (weights + smoothing) / totals.astype(weights.dtype)
 
 
-def _state_is_small(buckets: CountBuckets, topics: np.ndarray) -> bool:
-    sizes = {
-        BROADCAST_ROWS: buckets.document_count,
-        BROADCAST_BYTES: buckets.document_count * topics[0].nbytes,
-        COLLECT_BYTES: buckets.tasks * topics.nbytes,
-    }
-    return all(size <= limit.of(buckets.counts.sparkSession) for limit, size in sizes.items())
-
-
 def _iterate(blocks: DataFrame, shared: Broadcast, doc_smoothing: float) -> DataFrame:
     """Divide every count among the topics once, giving the next state."""
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors, broadcast_masses = shared.value
-        term_masses = np.zeros_like(factors)
-        for row in rows_of(batches):
-            block, before = CountBlock.from_bytes(row["counts"]), broadcast_masses.get(row["block"], row)
-            by_document, by_term, fit = block.divide(before.get("masses"), doc_smoothing, factors[block.terms])
+    def step(rows: Iterator[dict]) -> Iterator[dict]:
+        term_masses = np.zeros_like(factors := shared.value)
+        for row in rows:
+            block = CountBlock.from_bytes(row["counts"])
+            by_document, by_term, fit = block.divide(row.get("masses"), doc_smoothing, factors[block.terms])
             term_masses[block.terms] += by_term
-            after = {"block": row["block"], "masses": by_document.tobytes(), "fits": [*before.get("fits", []), fit]}
-            yield pa.RecordBatch.from_pylist([after], _STATE_TYPES)
-        yield pa.RecordBatch.from_pylist(partial_rows(term_masses), _STATE_TYPES)
+            partials = partial_rows(term_masses) if row["following"] is None else []
+            yield {"masses": by_document.tobytes(), "fits": [*row.get("fits", []), fit], "partials": partials}
 
-    return blocks.mapInArrow(step, _STATE_SCHEMA)
+    return map_blocks(blocks, step, _STATE_SCHEMA)
 
 
 def _measure(blocks: DataFrame, shared: Broadcast, doc_smoothing: float) -> DataFrame:
     """Each block's ``fits``, with the log-likelihood that the last iteration left."""
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors, broadcast_masses = shared.value
-        for row in rows_of(batches):
-            block, last = CountBlock.from_bytes(row["counts"]), broadcast_masses.get(row["block"], row)
-            fit = block.log_likelihood(last["masses"], doc_smoothing, factors[block.terms])
-            yield pa.record_batch({"fits": [[*last["fits"], fit]]})
+    def step(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            block = CountBlock.from_bytes(row["counts"])
+            fit = block.log_likelihood(row["masses"], doc_smoothing, shared.value[block.terms])
+            yield {"fits": [*row["fits"], fit]}
 
-    return blocks.mapInArrow(step, "fits array<double>")
+    return map_blocks(blocks, step, "fits array<double>")

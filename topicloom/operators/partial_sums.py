@@ -31,7 +31,7 @@ def add_up(rows: DataFrame, sources: int, like: np.ndarray) -> np.ndarray:
     """The sum of the arrays of ``sources`` tasks, which have the shape and type of ``like``.
 
     While they could be too large to collect, they are merged on the executors, slice by slice and
-    32 at a time. Rows of other kinds are ignored.
+    32 at a time.
     """
     dtype, topics = like.dtype, like.shape[1]
 
@@ -40,17 +40,12 @@ def add_up(rows: DataFrame, sources: int, like: np.ndarray) -> np.ndarray:
         merged = _added(group, np.zeros((_slice_height(topics), topics), dtype), start)
         return pa.Table.from_pylist([_sparse_row(target, start, merged)], pa.schema(PARTIAL_TYPES))
 
-    partials = rows.where("source IS NOT NULL").selectExpr(*PARTIAL_TYPES)
+    partials = rows
     while sources > 1 and sources * like.nbytes > COLLECT_BYTES.of(rows.sparkSession):
         sources = math.ceil(sources / _FAN_IN)
         targets = partials.withColumn("target", F.col("source") % sources)
         partials = targets.groupBy("target", "start").applyInArrow(merge, PARTIAL_SCHEMA)
-    return add_collected(partials.toArrow(), like)
-
-
-def add_collected(rows: pa.Table, like: np.ndarray) -> np.ndarray:
-    """:func:`add_up` for rows that were small enough to collect."""
-    return _added(rows.filter(rows["source"].is_valid()), np.zeros(like.shape, like.dtype), 0)
+    return _added(partials.toArrow(), np.zeros(like.shape, dtype), 0)
 
 
 def _slice_height(topics: int) -> int:

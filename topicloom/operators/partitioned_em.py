@@ -1,26 +1,34 @@
 """Expectation-maximization for a topic matrix that no single machine can hold.
 
-The matrix is a table with one row per term. In each iteration, a join brings every block of documents
-the rows of just its own terms, and a grouped sum of what the blocks hand back makes the next matrix.
-A block fetches and returns a term once, so even a term of every document has only a row per block.
-Only the total of each topic is ever collected.
+A term that only one block of documents uses stays with that block. For the others, each bucket of blocks
+adds up what it gives them and sends that, packed into parcels, to the shards of those terms. A shard adds
+up its parcels and answers each with the new masses of the same terms. So a term travels once per bucket,
+however many documents use it. Only the total of each topic is ever collected.
 """
 
+from collections.abc import Iterator
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from topicloom.cluster import checkpoint
 from topicloom.functions.vectors import sum_of_vectors
-from topicloom.kernels.arrays import from_matrix, list_values
+from topicloom.kernels.arrays import from_matrix, rows_by_value, to_matrix
 from topicloom.kernels.sparse import CountBlock
-from topicloom.operators.count_buckets import MASS_SCHEMA, MASS_TYPES, VECTOR, CountBuckets, total_fits
+from topicloom.operators.count_buckets import MASS_SCHEMA, VECTOR, CountBuckets, map_blocks, rows_of, total_fits
 from topicloom.operators.em import ExpectationMaximization, Fitted
 from topicloom.sources.checkpoints import Checkpoints
 
-# A state has a row of document masses per block, and a row for each term that a block gave masses to.
-_STATE_SCHEMA = f"{MASS_SCHEMA}, term_id int, topic_masses array<double>"
+# Some term ids and the matrix of their masses.
+_PARCEL = "terms binary, sums binary"
+
+# Every block has its ``own`` terms. A bucket's last block also has what the bucket ``sent``, and its topic ``totals``.
+_STATE_SCHEMA = (
+    f"{MASS_SCHEMA}, own array<struct<{_PARCEL}>>, sent array<struct<shard int, {_PARCEL}>>, totals array<double>"
+)
 
 
 def fit_partitioned(
@@ -34,44 +42,123 @@ def fit_partitioned(
     settings = "partitioned em", doc_smoothing, term_smoothing, _STATE_SCHEMA
     checkpoints = Checkpoints(method.checkpoint_folder, vectors, start, settings)
 
-    def term_shares(state: DataFrame | None) -> DataFrame:
-        return start if state is None else state.where("term_id IS NOT NULL")
-
     with CountBuckets(vectors, checkpoints) as buckets:
-        uses = checkpoint(buckets.terms())
 
-        def following(state: DataFrame | None) -> DataFrame:
-            totals = np.add(term_shares(state).agg(summed).first()[0], term_smoothing * term_count)
-            fetched = uses.join(term_shares(state).groupBy("term_id").agg(summed).hint("merge"), "term_id")
-            return _iterate(buckets.with_masses(state), buckets.dealt(fetched), totals, doc_smoothing, term_smoothing)
+        def following(state: DataFrame | None, totals: np.ndarray) -> DataFrame:
+            blocks = _first_inputs(buckets, start) if state is None else _next_inputs(buckets, state, topic_count)
+            return _iterate(blocks, buckets.tasks, totals + term_smoothing * term_count, doc_smoothing, term_smoothing)
 
-        done, state = checkpoints.resume(method.iterations)
+        done, state = buckets.resume(method.iterations)
+        totals = _totals(state) if done else np.array(start.agg(summed).first()[0])
         for iteration in range(done + 1, method.iterations + 1):
-            state = following(state)
-            state = checkpoints.save(state, iteration) if method.saves_after(iteration) else checkpoints.hold(state)
-        fits = total_fits(following(state))
+            state = buckets.cache(following(state, totals))
+            totals = _totals(state)
+            state = buckets.advance(state, iteration, method.saves_after(iteration))
+        fits, state = total_fits(following(state, totals)), buckets.lasting(state)
 
     unused = start.select("term_id", F.array_repeat(F.lit(0.0), topic_count).alias("topic_masses"))
-    weights = term_shares(state).select(unused.columns).union(unused).groupBy("term_id").agg(summed)
+    weights = _term_shares(state, topic_count).union(unused).groupBy("term_id").agg(summed)
     mixtures = buckets.mixtures(state, np.dtype(float), topic_count) if keep_mixtures else None
     return Fitted(weights, fits, mixtures)
 
 
+def _first_inputs(buckets: CountBuckets, start: DataFrame) -> DataFrame:
+    """Each block with the starting masses of its ``own`` terms. A bucket's first block brings the ``common`` ones."""
+
+    def pack(terms: pa.Table) -> pa.Table:
+        parcel = _parcel(terms["term_id"].to_numpy(), to_matrix(terms["topic_masses"]))
+        return pa.Table.from_pylist([{"block": terms["block"][0], **parcel}])
+
+    homes = F.collect_set(F.col("block") % buckets.tasks).alias("buckets")
+    users = buckets.terms().groupBy("term_id").agg(F.min("block").alias("block"), F.count("*").alias("blocks"), homes)
+    used = checkpoint(users.join(start.hint("merge"), "term_id"))
+    own, common = (
+        rows.select("block", "term_id", "topic_masses").groupBy("block").applyInArrow(pack, f"block int, {_PARCEL}")
+        for rows in (used.where("blocks = 1"), used.where("blocks > 1").withColumn("block", F.explode("buckets")))
+    )
+    return _delivered(buckets, common, _delivered(buckets, own, buckets.with_masses(None), "own"), "common")
+
+
+def _next_inputs(buckets: CountBuckets, state: DataFrame, topic_count: int) -> DataFrame:
+    """Each block with its row of a state. A bucket's first block brings the answers to what the bucket sent."""
+
+    def answer(shard: Iterator[Row]) -> Iterator[tuple[int, bytes, bytes]]:
+        terms, masses = _added(parcels := sorted(shard, key=itemgetter("block")), topic_count)
+        for parcel in parcels:
+            yield parcel["block"], parcel["terms"], masses[np.searchsorted(terms, _terms_of(parcel))].tobytes()
+
+    sent = state.select((F.col("block") % buckets.tasks).alias("block"), F.inline("sent"))
+    # The RDD hides this second use of the state from the plan, which would else double with every iteration.
+    shards = sent.repartitionById(buckets.tasks, "shard").rdd
+    answers = state.sparkSession.createDataFrame(shards.mapPartitions(answer), f"block int, {_PARCEL}")
+    return _delivered(buckets, answers, buckets.with_masses(state.drop("sent", "totals")), "common")
+
+
+def _delivered(buckets: CountBuckets, parcels: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
+    """Add the array of the parcels that are addressed to each block, at most one from every shard."""
+    gathered = buckets.dealt(parcels).groupBy("block").agg(F.collect_list(F.struct("terms", "sums")).alias(name))
+    return blocks.join(gathered.hint("shuffle_hash"), "block", "left")
+
+
 def _iterate(
-    blocks: DataFrame, fetched: DataFrame, totals: np.ndarray, doc_smoothing: float, term_smoothing: float
+    blocks: DataFrame, shards: int, totals: np.ndarray, doc_smoothing: float, term_smoothing: float
 ) -> DataFrame:
-    """Divide every count among the topics once, given the ``topic_masses`` of each block's terms."""
-
-    def step(stored: pa.Table, terms: pa.Table) -> pa.Table:
-        (row,) = stored.to_pylist()
-        block = CountBlock.from_bytes(row["counts"])
-        masses = list_values(terms.sort_by("term_id")["topic_masses"]).reshape(-1, len(totals))
-        by_document, by_term, fit = block.divide(row.get("masses"), doc_smoothing, (masses + term_smoothing) / totals)
-        documents = {"block": row["block"], "masses": by_document.tobytes(), "fits": [*row.get("fits", []), fit]}
-        kinds = [
-            pa.Table.from_pylist([documents], pa.schema(MASS_TYPES)),
-            pa.table({"term_id": block.terms, "topic_masses": from_matrix(by_term)}),
-        ]
-        return pa.concat_tables(kinds, promote_options="default")
-
-    return blocks.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(step, _STATE_SCHEMA)
+    """Divide every count among the topics once, giving the next state."""
+
+    def step(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            if not row["place"]:
+                terms, common = _added(row.pop("common") or [], len(totals))
+                sums, given = np.zeros_like(common), np.zeros_like(totals)
+            block, is_last = CountBlock.from_bytes(row["counts"]), row["following"] is None
+            own_terms, own = _added(row["own"] or [], len(totals))
+            is_own, masses = np.isin(block.terms, own_terms), np.empty((len(block.terms), len(totals)))
+            places = np.searchsorted(terms, block.terms[~is_own])
+            masses[is_own], masses[~is_own] = own, common[places]
+            factors = (masses + term_smoothing) / totals
+            by_document, by_term, fit = block.divide(row.get("masses"), doc_smoothing, factors)
+            sums[places] += by_term[~is_own]
+            given += by_term.sum(axis=0)
+            by_shard = rows_by_value(terms % shards) if is_last else []
+            yield {
+                "masses": by_document.tobytes(),
+                "fits": [*row.get("fits", []), fit],
+                "own": [_parcel(own_terms, by_term[is_own])],
+                "sent": [{"shard": shard, **_parcel(terms[chosen], sums[chosen])} for shard, chosen in by_shard],
+                "totals": given.tolist() if is_last else None,
+            }
+
+    return map_blocks(blocks, step, _STATE_SCHEMA)
+
+
+def _totals(state: DataFrame) -> np.ndarray:
+    return to_matrix(state.select("totals").dropna().toArrow()["totals"]).sum(axis=0)
+
+
+def _term_shares(state: DataFrame, topic_count: int) -> DataFrame:
+    """``(term_id, topic_masses)`` for every term in every parcel of a state."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in rows_of(batches):
+            terms, masses = _added([parcel], topic_count)
+            yield pa.record_batch({"term_id": terms, "topic_masses": from_matrix(masses)})
+
+    parcels = state.select(F.inline("own")).union(state.select(F.inline("sent")).drop("shard"))
+    return parcels.mapInArrow(unpack, "term_id int, topic_masses array<double>")
+
+
+def _parcel(terms: np.ndarray, masses: np.ndarray) -> dict:
+    return {"terms": terms.tobytes(), "sums": masses.astype(float, copy=False).tobytes()}
+
+
+def _terms_of(parcel: dict | Row) -> np.ndarray:
+    return np.frombuffer(parcel["terms"], np.int32)
+
+
+def _added(parcels: list[dict | Row], topic_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rising ids of the terms in some parcels, and the sum of each one's masses."""
+    terms = np.unique(np.concatenate([np.empty(0, np.int32), *map(_terms_of, parcels)]))
+    masses = np.zeros((len(terms), topic_count))
+    for parcel in parcels:
+        masses[np.searchsorted(terms, _terms_of(parcel))] += np.frombuffer(parcel["sums"]).reshape(-1, topic_count)
+    return terms, masses
