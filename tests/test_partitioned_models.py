@@ -17,6 +17,7 @@ from topicloom.operators.em import ExpectationMaximization
 from topicloom.operators.inference import Scorer
 from topicloom.operators.mixtures import explode_weights
 from topicloom.operators.online import OnlineVariational
+from topicloom.operators.terms import Tokenizer
 from topicloom.operators.topics import term_masses, term_weights, top_terms
 from topicloom.operators.vocabulary import ALL_TERMS
 from topicloom.sources.files import VersionedFolder
@@ -76,6 +77,16 @@ def test_online_batches_without_a_term_leave_the_topics_alone(spark):
     assert matrix_of(weights) == pytest.approx(method.fit(vectors, START), rel=1e-5)
 
 
+def test_a_model_that_would_crowd_the_driver_is_trained_in_parts(spark):
+    words = "array_join(transform(sequence(0, 599), place -> concat('w', id * 500 + place)), ' ') AS text"
+    documents = spark.range(210, numPartitions=3).selectExpr(words)
+    trained = jobs.train(documents, Tokenizer(), replace(OPTIONS, topic_count=20))
+    assert isinstance(trained.model, PartitionedModel)
+    error = "max(abs(aggregate(topic_masses, 0D, (total, mass) -> total + mass) / term_count - 1))"
+    terms, worst = trained.model.terms.join(trained.term_counts, "term_id").selectExpr("count(*)", error).first()
+    assert terms == 105_100 and worst < 1e-9
+
+
 def test_a_tiny_limit_partitions_an_online_model_too(spark, inputs, output, configure):
     corpus, options = (inputs.corpus(), inputs.tokenizer()), replace(OPTIONS, method="online")
     whole = jobs.train(*corpus, options).model
