@@ -18,6 +18,7 @@ _SPLIT_SAMPLE = 512
 _PROBES = 16
 _PAIRS_PER_STEP = 4096
 _QUERIES_PER_STEP = 512
+_QUERIES_PER_WALK = 16_384
 
 
 class KdTree:
@@ -168,12 +169,20 @@ class ExactSearch:
     def __call__(self, queries: np.ndarray, reach: np.ndarray) -> pa.ListArray:
         """Each query's neighbours, looking no further than its squared ``reach``.
 
-        Floating-point distances only shortlist, with a margin for their error; integers decide.
+        Queries walk the leaves a bounded number at a time, close ones together, so more of them need no more room.
         """
+        home = self._regions.home_of(queries)
+        order = np.argsort(home, kind="stable")
+        walks = np.array_split(order, len(order) // _QUERIES_PER_WALK + 1)
+        hits = pa.concat_arrays([self._walk(queries[rows], reach[rows], home[rows]) for rows in walks])
+        return hits.take(np.argsort(order))
+
+    def _walk(self, queries: np.ndarray, reach: np.ndarray, home: np.ndarray) -> pa.ListArray:
+        """Floating-point distances only shortlist, with a margin for their error; integers decide."""
         points = queries.astype(float)
         norms = np.square(points).sum(axis=1)
         margin = 8 * (points.shape[1] + 2) * np.finfo(float).eps * (norms + self._norms.max())
-        shortlist, home = _Shortlist(self._k, reach, margin), self._regions.home_of(points)
+        shortlist = _Shortlist(self._k, reach, margin)
         # Every query's own leaf comes first, as it usually shrinks the reach the most.
         for leaf, visitors in chain(rows_by_value(home), self._regions.reached(points, shortlist.reach, home)):
             members = self._members[leaf]
