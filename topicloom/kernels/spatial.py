@@ -154,17 +154,23 @@ class ExactSearch:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaves: tuple[np.ndarray, Boxes] | None = None):
         self._ids, self._vectors, self._k = ids, vectors, k
-        self._norms = np.square(vectors, dtype=float).sum(axis=1)
+        self._norms = np.einsum("ij,ij->i", vectors, vectors, dtype=float)
         if leaves is None:
             self._regions = KdTree(vectors, LEAF_SIZE)
             members = self._regions.homes(vectors)
         else:
             sizes, self._regions = leaves
             members = enumerate(np.split(np.arange(len(ids)), np.cumsum(sizes)[:-1]))
-        # Only copies of one vector can overfill a leaf, and only the first k of them can be chosen.
-        self._members = {
-            leaf: rows if len(rows) <= LEAF_SIZE else rows[np.argsort(ids[rows])[:k]] for leaf, rows in members
-        }
+        self._members = {leaf: self._without_surplus_copies(rows) for leaf, rows in members}
+
+    def _without_surplus_copies(self, rows: np.ndarray) -> np.ndarray:
+        """Of equal vectors, only the ``k`` with the lowest ids can be chosen. The rest would crowd every shortlist."""
+        k, norms = self._k, np.sort(self._norms[rows])
+        if not (norms[k:] == norms[:-k]).any():
+            return rows
+        rows = rows[np.lexsort((self._ids[rows], *self._vectors[rows].T))]
+        is_surplus = (self._vectors[rows[k:]] == self._vectors[rows[:-k]]).all(axis=1)
+        return np.delete(rows, k + np.flatnonzero(is_surplus))
 
     def __call__(self, queries: np.ndarray, reach: np.ndarray) -> pa.ListArray:
         """Each query's neighbours, looking no further than its squared ``reach``.
