@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, and helpers for ragged data."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+_SLICE_BYTES = 1 << 19
+
 
 def list_lengths(lists: ArrowColumn) -> np.ndarray:
     """The length of every list, with 0 for a null."""
@@ -85,6 +87,12 @@ def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in zip(edges, edges[1:]))
 
 
+def in_slices(step: Callable[[pa.Array], pa.Array], texts: pa.Array, min_bytes: int = 0) -> pa.Array:
+    """Apply a step to a bounded amount of text at a time, as it may need many times the room of its input."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    return pa.concat_arrays([step(texts[rows]) for rows in chunks(sizes, max(_SLICE_BYTES, min_bytes))])
+
+
 def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Join consecutive batches until they hold at least that many rows, or run out."""
     pending = []

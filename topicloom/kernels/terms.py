@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.kernels.arrays import list_lengths, owners, to_lists
+from topicloom.kernels.arrays import in_slices, list_lengths, owners, to_lists
 
 # The characters up to U+0020, which are trimmed from both ends of a word.
 _PADDING = "".join(map(chr, range(0x21)))
@@ -22,6 +22,9 @@ class TermCounter:
 
     def known_terms(self, texts: pa.Array) -> pa.ListArray:
         """Each text's terms that the vocabulary has, in order and with repeats."""
+        return in_slices(self._known_terms, texts, self._terms.nbytes)
+
+    def _known_terms(self, texts: pa.Array) -> pa.ListArray:
         rows, entries = self._occurrences(texts)
         return to_lists(np.bincount(rows, minlength=len(texts)), self._terms.take(entries))
 
@@ -34,6 +37,10 @@ class TermCounter:
         return owners(list_lengths(pieces))[known], entries[known]
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
+        # Every slice hashes the vocabulary anew, so none is smaller than that.
+        return in_slices(self._counts, texts, self._terms.nbytes)
+
+    def _counts(self, texts: pa.Array) -> pa.StructArray:
         rows, entries = self._occurrences(texts)
         pairs, counts = np.unique(rows << 32 | self._term_ids[entries], return_counts=True)
         lengths = np.bincount(pairs >> 32, minlength=len(texts))

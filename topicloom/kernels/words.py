@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from topicloom.kernels.arrays import chunks, run_starts, to_lists
+from topicloom.kernels.arrays import chunks, in_slices, run_starts, to_lists
 
 # First and last code points of the Han blocks, and a pattern for one such character.
 HAN_RANGES = ((0x3400, 0x9FFF), (0x20000, 0x3FFFF))
@@ -211,15 +211,16 @@ def _follow(jumps: np.ndarray, inside: np.ndarray) -> np.ndarray:
 
 def _insert_spaces(texts: pa.Array, boundaries: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
     """Put a space at every boundary that does not touch one yet. Nulls stay null."""
-    rows = texts.fill_null("").to_pylist()
-    sizes = np.fromiter(map(len, rows), np.int64) + 1
-    result = []
-    for chunk in chunks(sizes, _CHUNK_CHARS):
-        chars = _code_points(f"{' '.join(rows[chunk])} ")
+
+    def with_spaces(some: pa.Array) -> pa.Array:
+        rows = some.fill_null("").to_pylist()
+        chars = _code_points(f"{' '.join(rows)} ")
         solid = chars != _SPACE
         cuts = np.flatnonzero(boundaries(chars) & solid & np.roll(solid, 1))
         spaced = np.insert(chars, cuts, _SPACE).tobytes().decode("utf-32-le")
-        ends = np.cumsum(sizes[chunk])
+        ends = np.cumsum(np.fromiter(map(len, rows), np.int64) + 1)
         ends = (ends + np.searchsorted(cuts, ends)).tolist()
-        result.extend(spaced[start : end - 1] for start, end in zip([0, *ends], ends))
-    return pa.array(result, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+        result = [spaced[start : end - 1] for start, end in zip([0, *ends], ends)]
+        return pa.array(result, pa.string(), mask=some.is_null().to_numpy(zero_copy_only=False))
+
+    return in_slices(with_spaces, texts)
