@@ -10,6 +10,8 @@ from topicloom.kernels.spatial import rank_pairs
 _SHIFT_STEP, _SHIFT_RANGE = 61_803, 100_000
 _SHIFTED_BITS = (2 * _SHIFT_RANGE).bit_length()
 
+_QUERIES_PER_STEP = 4096
+
 
 def z_keys(vectors: np.ndarray, bits: int) -> np.ndarray:
     """Byte strings holding the highest bit of every axis, then the next bit, and so on."""
@@ -47,7 +49,10 @@ def search_along_curve(
     require_one_length(queries.shape[1], vectors.shape[1])
     keys = shifted_keys(vectors, order, ids)
     by_key, width = np.argsort(keys), min(2 * per_side, len(keys))
-    places = np.searchsorted(keys[by_key], shifted_keys(queries, order))
-    windows = np.clip(places - per_side, 0, len(keys) - width)[:, None] + np.arange(width)
-    rows = np.repeat(np.arange(len(queries)), width)
-    return rank_pairs(queries, rows, by_key[windows.ravel()], ids, vectors, k)
+    keys, hits = keys[by_key], []
+    for asking in np.array_split(queries, len(queries) // _QUERIES_PER_STEP + 1):
+        places = np.searchsorted(keys, shifted_keys(asking, order))
+        windows = np.clip(places - per_side, 0, len(keys) - width)[:, None] + np.arange(width)
+        rows = np.repeat(np.arange(len(asking)), width)
+        hits.append(rank_pairs(asking, rows, by_key[windows.ravel()], ids, vectors, k))
+    return pa.concat_arrays(hits)
