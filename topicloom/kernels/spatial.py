@@ -187,7 +187,7 @@ class ExactSearch:
         """Floating-point distances only shortlist, with a margin for their error; integers decide."""
         points = queries.astype(float)
         norms = np.square(points).sum(axis=1)
-        margin = 8 * (points.shape[1] + 2) * np.finfo(float).eps * (norms + self._norms.max())
+        margin = _margin(points.shape[1], norms + self._norms.max())
         shortlist = _Shortlist(self._k, reach, margin)
         # Every query's own leaf comes first, as it usually shrinks the reach the most.
         for leaf, visitors in chain(rows_by_value(home), self._regions.reached(points, shortlist.reach, home)):
@@ -226,6 +226,22 @@ class _Shortlist:
         return rows[kept], members[kept]
 
 
+def nearest_allowed(
+    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int
+) -> pa.ListArray:
+    """For each query, the ``k`` nearest of a few vectors, among those that its row of ``allowed`` marks."""
+    own, others = (np.square(side, dtype=float).sum(axis=1) for side in (queries, vectors))
+    squares = np.where(allowed, others - 2.0 * queries @ vectors.T, np.inf)
+    last = min(k, len(ids)) - 1
+    reach = np.partition(squares, last, axis=1)[:, last] + _margin(queries.shape[1], own + others.max())
+    return rank_pairs(queries, *np.nonzero(allowed & (squares <= reach[:, None])), ids, vectors, k)
+
+
+def _margin(dimensions: int, norms: np.ndarray) -> np.ndarray:
+    """More than the floating-point error of a squared distance, given the sum of both vectors' squared norms."""
+    return 8 * (dimensions + 2) * np.finfo(float).eps * norms
+
+
 def rank_pairs(
     queries: np.ndarray, rows: np.ndarray, members: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> pa.ListArray:

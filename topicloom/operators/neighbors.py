@@ -45,13 +45,7 @@ class NeighborIndex(ABC):
         """
         reach = F.lit(None) if within is None else F.pow(within * SCALE, 2) * SAFETY
         answered = self.with_hits(queries.withColumn("reach", F.coalesce(reach, F.lit(math.inf))))
-        neighbors = F.transform(
-            "hits",
-            lambda hit: F.struct(
-                to_distance(squared_distance_of(hit)).alias("distance"), hit.neighbor_id.alias("neighbor_id")
-            ),
-        )
-        return answered.withColumn("neighbors", neighbors).drop("reach", "hits")
+        return answered.withColumn("neighbors", as_neighbors("hits")).drop("reach", "hits")
 
     @abstractmethod
     def with_hits(self, queries: DataFrame) -> DataFrame:
@@ -86,6 +80,15 @@ def join_hits(queries: DataFrame, hits: DataFrame) -> DataFrame:
     return queries.join(hits, "id", "left").withColumn("hits", F.coalesce("hits", F.array()))
 
 
+def as_neighbors(hits: str) -> Column:
+    """The ``(distance, neighbor_id)`` of each hit."""
+
+    def neighbor(hit: Column) -> Column:
+        return F.struct(to_distance(squared_distance_of(hit)).alias("distance"), hit.neighbor_id.alias("neighbor_id"))
+
+    return F.transform(hits, neighbor)
+
+
 def squared_distance_of(hit: Column) -> Column:
     """A hit's squared distance as a double."""
     return hit.high * float(1 << 32) + hit.low

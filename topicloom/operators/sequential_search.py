@@ -3,17 +3,27 @@
 Every version of a point is current for an interval of turns. That interval is cut into aligned blocks
 whose lengths are powers of two, and a turn lies in one block of each length. So an arrival meets each
 version that is current for it in exactly one block, and the whole sequence is a single grouped search.
+
+Short blocks would make two groups per arrival, so none is shorter than a window of turns. The few versions
+that begin or end inside a window are compared with its arrivals directly, at most two for each of its turns.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small
+from topicloom.cluster import broadcast_if_small, checkpoint
+from topicloom.kernels.arrays import to_matrix
+from topicloom.kernels.spatial import nearest_allowed
 from topicloom.operators.exact_search import exact_index
+from topicloom.operators.neighbors import HITS, as_neighbors
 from topicloom.operators.ranking import number_rows
 
 _LEVELS = 64
 
+# A window has two to the power of this many turns.
+_WINDOW_LEVEL = 10
+
 
 def search_in_turn(stored: DataFrame, arrivals: DataFrame, k: int, *order: str) -> DataFrame:
     """Add each arrival's ``neighbors`` among the points as all earlier arrivals left them.
@@ -22,7 +32,7 @@ def search_in_turn(stored: DataFrame, arrivals: DataFrame, k: int, *order: str)
     if there is one. ``order`` must leave no ties.
     """
     arrivals = number_rows(arrivals, "turn", *order)
-    top = arrivals.count().bit_length()
+    top = max(arrivals.count().bit_length(), _WINDOW_LEVEL)
     forever = F.lit(1 << top).cast("long")
 
     # Neighbouring rows in this order are consecutive versions. Unlike a window, it spreads a hot id.
@@ -35,19 +45,45 @@ def search_in_turn(stored: DataFrame, arrivals: DataFrame, k: int, *order: str)
     untouched = (F.col("since") == 0) & F.col("until").isNull()
     blocks = _blocks(F.col("since"), F.coalesce("until", forever), top)
     groups = F.explode(F.when(untouched, F.array(F.lit(top))).otherwise(blocks))
-    versions = old.union(fresh).select("id", groups.alias("group"), "vector")
+    versions = old.union(checkpoint(fresh))
+    index = exact_index(versions.select("id", groups.alias("group"), "vector"), k)
 
-    asking = arrivals.select("turn", "vector", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("level"))
+    asking = arrivals.select("turn", "vector", F.explode(_levels(top)).alias("level"))
     asking = asking.selectExpr(
         "turn", "vector", f"turn * {_LEVELS} + level AS id", f"shiftright(turn, level) * {_LEVELS} + level AS group"
     )
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
-    found = exact_index(versions, k).search(asking).groupBy("turn").agg(nearest.alias("neighbors"))
-    return arrivals.join(found, "turn").drop("turn")
+    found = index.search(asking).select("turn", "neighbors").union(_inside_windows(versions, arrivals, k))
+    return arrivals.join(found.groupBy("turn").agg(nearest.alias("neighbors")), "turn").drop("turn")
+
+
+def _inside_windows(versions: DataFrame, arrivals: DataFrame, k: int) -> DataFrame:
+    """Each ``turn``'s ``neighbors`` among the versions that are current for it, but not for its whole window."""
+    width, never = 1 << _WINDOW_LEVEL, 1 << 62
+
+    def search(asking: pa.Table, points: pa.Table) -> pa.Table:
+        if not len(asking) or not len(points):
+            return pa.table({})
+        turns, ids = asking["turn"].to_numpy()[:, None], points["id"].to_numpy()
+        current = (points["since"].to_numpy() <= turns) & (turns < points["until"].fill_null(never).to_numpy())
+        hits = nearest_allowed(to_matrix(asking["vector"]), ids, to_matrix(points["vector"]), current, k)
+        return pa.table({"turn": asking["turn"], "hits": hits})
+
+    ends = (F.expr(f"if({end} % {width} > 0, {end} DIV {width}, NULL)") for end in ("since", "until"))
+    points = versions.withColumn("window", F.explode(F.array_distinct(F.array_compact(F.array(*ends)))))
+    asking = arrivals.selectExpr("turn", "vector", f"turn DIV {width} AS window")
+    # Fresh column identities let Spark tell the sides apart, as both come from the arrivals.
+    asking, points = (side.toDF(*side.columns).groupBy("window") for side in (asking, points))
+    found = asking.cogroup(points).applyInArrow(search, f"turn bigint, hits {HITS}")
+    return found.select("turn", as_neighbors("hits").alias("neighbors"))
+
+
+def _levels(top: int) -> Column:
+    return F.sequence(F.lit(_WINDOW_LEVEL), F.lit(top))
 
 
 def _blocks(since: Column, until: Column, top: int) -> Column:
-    """The fewest blocks that make up the turns from ``since`` up to ``until``, at most two per level."""
+    """The fewest blocks that make up the whole windows from ``since`` up to ``until``, at most two per level."""
 
     def at_level(level: Column) -> Column:
         first = F.call_function("shiftright", since - 1, level) + 1
@@ -55,4 +91,4 @@ def _blocks(since: Column, until: Column, top: int) -> Column:
         edges = F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1)
         return F.array(*(F.when(first < end, edge * _LEVELS + level) for edge in edges))
 
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(top)), at_level)))
+    return F.array_compact(F.flatten(F.transform(_levels(top), at_level)))
