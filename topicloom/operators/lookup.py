@@ -1,15 +1,22 @@
 """Steps that consult a word table for every text, whatever the size of that table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from topicloom.cluster import checkpoint, collect_if_small, share
+from topicloom.kernels.arrays import run_starts
 
 Step = Callable[[pa.Array], pa.Array]
 
+# How much text fetches its words together. Short texts count for more, which also bounds the rows.
+_PORTION_BYTES = 8 << 20
+_MIN_TEXT_BYTES = 256
+
 
 def with_matches(rows: DataFrame, candidates: Column, table: DataFrame) -> DataFrame:
     """Add ``matches``: the entries of ``table`` whose first column is among a row's candidates.
@@ -31,7 +38,8 @@ class Lookup:
     """A vectorized step over the ``text`` column, built by ``build`` from a table of words.
 
     A small table is broadcast, and the step needs no shuffle. A large one is joined to the words
-    that ``candidates`` finds in each text, and the step is built from the matches of each batch.
+    that ``candidates`` finds in each portion of the texts, and the step is built from a portion's matches.
+    A portion fetches a word once, however many of its texts hold it.
     """
 
     def __init__(
@@ -48,19 +56,46 @@ class Lookup:
         self._step = None if entries is None else share(table.sparkSession, build(entries))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        step, build = self._step, self._build
+        step = self._step
 
         def from_broadcast(texts: pa.Array) -> pa.Array:
             return step.value(texts)
 
-        def from_matches(texts: pa.Array, matches: pa.Array) -> pa.Array:
-            entries = pa.Table.from_struct_array(matches.flatten())
-            distinct = entries.group_by(entries.column_names, use_threads=False).aggregate([])
-            return build(distinct)(texts)
-
-        if step is not None:
-            result = F.arrow_udf(from_broadcast, self._output_type)("text")
-            return rows.withColumn(self._output, result)
-        matched = with_matches(rows, self._candidates(F.col("text")), self._table)
-        result = F.arrow_udf(from_matches, self._output_type)("text", "matches")
-        return matched.withColumn(self._output, result).drop("matches")
+        if step is None:
+            return self._by_portion(rows)
+        return rows.withColumn(self._output, F.arrow_udf(from_broadcast, self._output_type)("text"))
+
+    def _by_portion(self, rows: DataFrame) -> DataFrame:
+        build, key = self._build, self._table.columns[0]
+
+        def from_matches(texts: pa.Table, matches: pa.Table) -> pa.Table:
+            step = build(matches.drop_columns("portion"))
+            return texts.append_column("looked_up", step(texts["text"].combine_chunks()))
+
+        place = F.struct(F.spark_partition_id().alias("source"), _run_of(F.col("text")).alias("run"))
+        rows = checkpoint(rows.withColumn("portion", place))
+        # The step is costly per byte, so portions are dealt as evenly as the rows were, and not by adaptive execution.
+        tasks = max(rows.rdd.getNumPartitions(), 1)
+        rows = rows.withColumn("portion", F.col("portion.source") + F.col("portion.run") * tasks)
+        wanted = rows.select("portion", F.explode_outer(self._candidates(F.col("text"))).alias(key)).distinct()
+        fetched = wanted.join(self._table.distinct().hint("merge"), key)
+        # Fresh column identities let Spark tell the sides apart.
+        texts, matches = (side.toDF(*side.columns).repartitionById(tasks, "portion") for side in (rows, fetched))
+        schema = StructType(list(rows.schema)).add("looked_up", DataType.fromDDL(self._output_type))
+        done = texts.groupBy("portion").cogroup(matches.groupBy("portion")).applyInArrow(from_matches, schema)
+        return done.withColumn(self._output, F.col("looked_up")).drop("portion", "looked_up")
+
+
+def _run_of(text: Column) -> Column:
+    """Numbers the runs of a partition's rows that hold a bounded amount of text."""
+    portion_bytes = _PORTION_BYTES
+
+    @F.arrow_udf("int")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = 0
+        for batch in batches:
+            sizes = batch.to_numpy().astype(np.int64)
+            yield pa.array((seen + run_starts(sizes)) // portion_bytes, pa.int32())
+            seen += sizes.sum()
+
+    return run.asNondeterministic()(F.greatest(F.octet_length(text), F.lit(_MIN_TEXT_BYTES)))
