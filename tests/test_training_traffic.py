@@ -7,9 +7,14 @@ import pytest
 
 from tests import brute_force
 from tests.compare import column
-from tests.test_topic_models import COUNTS, SPARSE_ROWS, START
+from tests.test_topic_models import COUNTS, SPARSE_ROWS, START, dense_result
 from tests.traffic import bytes_moved
+from topicloom.jobs.training import compare_topic_counts, measure_likelihood, train
+from topicloom.limits import TRAINING_WEIGHTS
+from topicloom.operators import count_buckets
 from topicloom.operators.em import ExpectationMaximization
+from topicloom.operators.terms import Tokenizer
+from topicloom.operators.training import TrainingOptions
 
 
 @pytest.fixture
@@ -37,3 +42,41 @@ def test_a_run_that_stores_its_state_on_the_way_equals_dense_arrays(spark, vecto
     mixtures = np.array(column(fitted.mixtures.orderBy("number"), "theta"))
     assert mixtures == pytest.approx(steps[-1][1] / np.maximum(COUNTS.sum(axis=1, keepdims=True), 1))
     assert fitted.mixtures.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_neither_partial_sums_nor_the_last_state_are_stored(vectors, monkeypatch):
+    stored = []
+
+    def recording(rows, checkpoint=count_buckets.checkpoint):
+        stored.append(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(count_buckets, "checkpoint", recording)
+    monkeypatch.setattr(count_buckets, "_MAX_LINEAGE", 2)
+    fitted = ExpectationMaximization(4, 3.5, 1.1).fit(vectors, START)
+    assert stored == [["block", "masses", "fits"]]
+    assert fitted.weights == dense_result(4)
+
+
+@pytest.fixture
+def documents(spark):
+    words = np.random.default_rng(0).integers(0, 200, (4000, 60))
+    return spark.createDataFrame([(" ".join(f"w{word}" for word in row),) for row in words], "text string").coalesce(2)
+
+
+def test_further_topic_counts_do_not_shuffle_the_corpus_again(spark, documents):
+    arguments = documents, documents.limit(5), Tokenizer(), TrainingOptions(iterations=1)
+    one, three = (bytes_moved(spark, lambda: compare_topic_counts(*arguments, counts)) for counts in ([2], [2, 3, 4]))
+    assert 0 < three < 1.2 * one
+
+
+def test_a_broadcast_and_a_partitioned_model_fit_shared_counts_as_they_fit_their_own(spark, documents, configure):
+    configure(TRAINING_WEIGHTS.key, 500)
+    spark.catalog.clearCache()
+    held_out = documents.limit(5)
+    compared = compare_topic_counts(documents, held_out, Tokenizer(), TrainingOptions(iterations=2), [2, 3]).collect()
+    assert len(compared) == 2 and spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    for row in compared:
+        model = train(documents, Tokenizer(), TrainingOptions(row.topic_count, iterations=2)).model
+        alone = measure_likelihood(held_out, model).first()
+        assert row.log_likelihood_per_token == pytest.approx(alone.log_likelihood / alone.token_count, rel=1e-12)
