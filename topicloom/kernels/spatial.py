@@ -173,15 +173,18 @@ class ExactSearch:
         return np.delete(rows, k + np.flatnonzero(is_surplus))
 
     def __call__(self, queries: np.ndarray, reach: np.ndarray) -> pa.ListArray:
-        """Each query's neighbours, looking no further than its squared ``reach``.
+        """Each query's neighbours, looking no further than its squared ``reach``."""
+        rows, hits = zip(*self.in_parts(queries, reach))
+        return pa.concat_arrays(hits).take(np.argsort(np.concatenate(rows)))
+
+    def in_parts(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+        """Some rows of ``queries`` with their neighbours, until every row has had its turn.
 
         Queries walk the leaves a bounded number at a time, close ones together, so more of them need no more room.
         """
         home = self._regions.home_of(queries)
-        order = np.argsort(home, kind="stable")
-        walks = np.array_split(order, len(order) // _QUERIES_PER_WALK + 1)
-        hits = pa.concat_arrays([self._walk(queries[rows], reach[rows], home[rows]) for rows in walks])
-        return hits.take(np.argsort(order))
+        for rows in np.array_split(np.argsort(home, kind="stable"), len(home) // _QUERIES_PER_WALK + 1):
+            yield rows, self._walk(queries[rows], reach[rows], home[rows])
 
     def _walk(self, queries: np.ndarray, reach: np.ndarray, home: np.ndarray) -> pa.ListArray:
         """Floating-point distances only shortlist, with a margin for their error; integers decide."""

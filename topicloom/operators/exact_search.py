@@ -126,7 +126,7 @@ class ScanningIndex(NeighborIndex):
         return checkpoint(self._points.mapInArrow(build, "searches binary"))
 
     def _scan(self, queries: pa.Table) -> DataFrame:
-        """Every query's hits within each portion of the points."""
+        """Every query's hits within each portion of the points. A task sends them on as it finds them."""
         spark = self._points.sparkSession
         ids, reach = queries["id"].to_numpy(), queries["reach"].to_numpy()
         groups = by_group(queries["group"], queries["vector"])
@@ -137,7 +137,8 @@ class ScanningIndex(NeighborIndex):
                 for group, search in cloudpickle.loads(stored.as_buffer()).items():
                     if group in asking.value:
                         query_ids, vectors, radii = asking.value[group]
-                        yield pa.record_batch({"id": query_ids, "hits": search(vectors, radii)})
+                        for rows, hits in search.in_parts(vectors, radii):
+                            yield pa.record_batch({"id": query_ids[rows], "hits": hits})
 
         return self._trees.mapInArrow(scan, f"id bigint, hits {HITS}")
 
