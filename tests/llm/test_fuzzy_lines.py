@@ -58,6 +58,16 @@ def test_two_texts_share_a_vote_for_each_shingle_that_they_share(spark, similari
         assert len(votes[one] & votes[other]) == len(shingles[one] & shingles[other])
 
 
+def test_votes_are_hashed_in_compiled_code_and_miss_no_shingle_at_any_length(spark):
+    random = Prose().random
+    texts = [[random.randrange(1 << 31) for _ in range(count)] for count in (*range(1, 34), 127, 128, 129, 130, 1000)]
+    rows = [(words, [(words * 4)[start : start + 4] for start in range(len(words))]) for words in texts]
+    voted = simhash.with_votes(spark.createDataFrame(rows, "words array<int>, shingles array<array<int>>"), 0.8)
+    assert "xxhash64" in physical_plan(voted).partition("lambdafunction")[0]
+    hashed = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    assert column(voted.withColumn("agrees", F.col("votes") == hashed), "agrees") == [True] * len(texts)
+
+
 def test_splitting_a_plain_line_finds_the_same_words_as_the_pattern(spark):
     characters = [*map(chr, range(0x180)), "\u0301", "Σ", "語", "の", "\u3000", "😀"]
     lines = [form.format(character) for character in characters for form in ("{0}", "Ab{0}c, {0}.d  e{0}", " {0}1.")]

@@ -50,7 +50,9 @@ def stars(entries: DataFrame, probes: DataFrame, similarity: float) -> DataFrame
     bucket, length, is_small = Window.partitionBy("bucket"), F.col("length"), F.col("known").isNull()
     shorter, longer = (neighbour(length).over(bucket.orderBy(length)) for neighbour in (F.lag, F.lead))
     below, above = (b - a <= allowed_edits(b, similarity) for a, b in ((shorter, length), (length, longer)))
-    staying = spread.withColumn("stays", below | above | ~is_small).where("stays")
+    # Most buckets have one member. They leave after a sort by bucket alone, which is a fast radix sort.
+    shared = spread.withColumn("members", F.count("*").over(bucket)).where((F.col("members") > 1) | ~is_small)
+    staying = shared.withColumn("stays", below | above | ~is_small).where("stays")
     pivot = F.coalesce("known", F.min(F.when(is_small, F.col("tag"))).over(bucket))
     return checkpoint(staying.select(pivot.alias("pivot"), "tag").where("pivot != tag").distinct())
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.once import let, with_column_once
+from topicloom.functions.unrolled import map_places
 from topicloom.llm.edit_distance import allowed_edits
 
 BLOCKS, BLOCK_BITS = 9, 48
@@ -34,12 +35,14 @@ def with_votes(texts: DataFrame, similarity: float) -> DataFrame:
     Shingles are as wide as they can be, if the edits that ``similarity`` allows are never to spoil them all.
     """
     width = max((words for words in range(2, SHINGLE_WORDS + 1) if words * (1 - similarity) < 1 - 1e-6), default=1)
-    words, count = F.col("words"), F.size("words")
-    turned = {f"ahead{by}": F.concat(F.slice(words, by + 1, count), F.slice(words, 1, by)) for by in range(width)}
-    # As columns of their own, the turned arrays are made by compiled code, and only once.
-    rows = texts.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in turned.items())))))
-    votes = F.transform(words, lambda _, place: F.xxhash64(*(F.col(name)[place] for name in turned)))
-    return rows.withColumn("votes", F.sort_array(votes)).drop(*turned)
+
+    def vote(place: str) -> str:
+        shingle = (f"get(ring, {place} + {ahead})" for ahead in range(width))
+        return f"xxhash64({', '.join(shingle)})"
+
+    # A text that is shorter than a shingle runs round several times.
+    rows = with_column_once(texts, "ring", F.concat("words", *[F.slice("words", 1, width - 1)] * (width - 1)))
+    return rows.withColumn("votes", F.sort_array(map_places("words", vote))).drop("ring")
 
 
 def buckets_of(texts: DataFrame, similarity: float, exact: bool = False) -> DataFrame:
